@@ -22,3 +22,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal. `F.lit` would build an expression for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def first_with_highest(labels: list[str], scores: Column) -> Column:
+    """struct(label, score) for the highest in an array of scores, one per label; null if all are null."""
+
+    def winner(bound: Column) -> Column:
+        highest = F.array_max(bound)
+        label = F.element_at(constant(labels, "array<string>"), F.array_position(bound, highest).cast("int"))
+        return F.when(highest.isNotNull(), F.struct(label.alias("label"), highest.alias("score")))
+
+    return let(scores, winner)

@@ -9,11 +9,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import ColumnOrName, as_column, let
+from tallyword.functions.columns import ColumnOrName, as_column, constant, let
 
 WORD = r"\p{L}+"
 TERM = r"[\p{L}\p{N}]+"
 
+# An English negation and the one or two words after it.
+_NEGATED_PHRASE = r"(?i)(?:\b(?:neither|never|no|nor|not|without)|n['’]t)(?:\h+\p{L}+){1,2}"
+
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text, in order."""
@@ -35,9 +38,31 @@ def count_spaces(text: ColumnOrName) -> Column:
     return F.regexp_count(text, F.lit(" "))
 
 
+def only_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
+    """The elements of an array that are in `vocabulary`, repeats included."""
+    known = constant(sorted(vocabulary), "array<string>")
+    return let(
+        tokens,
+        lambda bound: let(
+            F.array_intersect(bound, known),
+            lambda present: F.filter(bound, lambda token: F.array_contains(present, token)),
+        ),
+    )
+
+
 def count_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
     """How many elements of an array are in `vocabulary`, repeats included."""
-    return F.size(F.filter(tokens, lambda token: token.isin(*vocabulary)))
+    return F.array_size(only_among(tokens, vocabulary))
+
+
+def negated_phrases(text: ColumnOrName) -> Column:
+    """The parts of an English text that are negated, such as "not very good"."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_NEGATED_PHRASE), 0), " ")
+
+
+def without_negated_phrases(text: ColumnOrName) -> Column:
+    """An English text less the parts that are negated."""
+    return F.regexp_replace(text, _NEGATED_PHRASE, " ")
 
 
 def has_letter(text: ColumnOrName) -> Column:

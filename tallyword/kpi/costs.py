@@ -29,9 +29,9 @@ def line_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sum("line_total").alias("revenue"), F.sum(line_cost()).alias("cogs"))
 
 
-def matched_totals(months: DataFrame, totals: DataFrame) -> DataFrame:
-    """`line_totals` placed in `order_months`, multiplied as if every order had been paired with every line."""
-    return months.join(totals, "order_id").select(
+def matched_totals(matches: DataFrame) -> DataFrame:
+    """From `order_months` joined to `line_totals`, the totals as if every order had been paired with every line."""
+    return matches.select(
         "location_id",
         "month",
         (F.col("revenue") * F.col("order_rows")).alias("total_revenue"),
@@ -39,11 +39,12 @@ def matched_totals(months: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def add_up_food_cost(parts: DataFrame) -> DataFrame:
+def add_up_food_cost(parts: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Food cost per restaurant and month from any number of partial totals."""
+    totals = [money_sum(name).alias(name) for name in ("total_revenue", "total_cogs")]
     return (
         parts.groupBy("location_id", "month")
-        .agg(money_sum("total_revenue").alias("total_revenue"), money_sum("total_cogs").alias("total_cogs"))
+        .agg(*totals, *more_aggregates)
         .withColumn("food_cost_percentage", percentage("total_cogs", "total_revenue"))
     )
 
@@ -53,7 +54,7 @@ def food_cost_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Both sides are reduced per order id before they meet, so a much-repeated id makes neither pairs nor a hot task.
     """
-    return add_up_food_cost(matched_totals(order_months(orders), line_totals(lines)))
+    return add_up_food_cost(matched_totals(order_months(orders).join(line_totals(lines), "order_id")))
 
 
 def labor_analysis(orders: DataFrame, shifts: DataFrame) -> DataFrame:

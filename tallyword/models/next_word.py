@@ -1,0 +1,36 @@
+"""A small language model: a table of which words follow which, per prompt."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from hashlib import md5
+
+from tallyword.models.chat import ChatModel, Message, Options, last_user_message
+
+# No word is empty, so the empty string can mark the start and the end of a reply, and stand for any prompt.
+BOUNDARY = ""
+ANY_PROMPT = ""
+
+
+@dataclass(frozen=True)
+class NextWordModel(ChatModel):
+    """`successors` maps (MD5 of a prompt, word before last, last word) to next words, likeliest first.
+
+    Replies are built greedily. No step is taken twice, which keeps them from going in circles. A prompt that was
+    not seen in training gets what was learned from all prompts together.
+    """
+
+    successors: Mapping[tuple[str, str, str], Sequence[str]]
+    default_length: int = 100
+
+    def reply(self, messages: Sequence[Message], options: Options) -> str:
+        prompt = md5(last_user_message(messages).encode(), usedforsecurity=False).hexdigest()
+        said, taken = [BOUNDARY, BOUNDARY], set()
+        for _ in range(options.max_tokens or self.default_length):
+            context = tuple(said[-2:])
+            choices = self.successors.get((prompt, *context)) or self.successors.get((ANY_PROMPT, *context), ())
+            word = next((word for word in choices if (context, word) not in taken), BOUNDARY)
+            if word == BOUNDARY:
+                break
+            taken.add((context, word))
+            said.append(word)
+        return " ".join(said[2:])

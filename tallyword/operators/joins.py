@@ -26,26 +26,28 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Inner or left join `rows` to a `lookup` that has one or a few rows per key and may be of any size.
 
-    A lookup under the session's broadcast threshold is left for Spark to broadcast. Beyond it, a sample finds the
+    If either side is under the session's broadcast threshold, this is a plain join. Beyond that, a sample finds the
     keys with more than `hot_key_rows` rows. Their rows are dealt out over many tasks, each of which gets a copy of
     the matching lookup rows. The sample affects only the balance of the join, never its result.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot_keys = [] if estimated_bytes(lookup) <= threshold else _hot_keys(rows, key, hot_key_rows)
-    if not hot_keys:
-        return rows.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
+    is_small = estimated_bytes(lookup) <= threshold or estimated_bytes(rows) <= threshold
+    hot_hashes = [] if is_small else _hashes_of_hot_keys(rows, keys, hot_key_rows)
+    if not hot_hashes:
+        return rows.join(lookup, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> list:
+def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows)
-    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
     frequent = sightings.where(F.col("count") >= hot_key_rows * fraction)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).collect()]
+    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).collect()]

@@ -49,9 +49,9 @@ def format_id(prefix: str, number: ColumnOrName, digits: int) -> Column:
     return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0"))
 
 
-def append_with_ids(table: Table, rows: DataFrame, id_column: str, load_id: str) -> None:
+def append_with_ids(table: Table, rows: DataFrame, id_column: str, load_id: str | None = None) -> None:
     """Append `rows` with auto-increment ids above all stored ones. Repeating a finished load adds nothing."""
-    if table.holds(load_id):
+    if load_id and table.holds(load_id):
         return
     highest = table.read().agg(F.max(id_column)).first()[0] if table.exists() else None
     numbered = number_rows(rows, id_column, start=(highest or 0) + 1)

@@ -31,7 +31,8 @@ def parse_csv(files: DataFrame, spec: TableSpec) -> DataFrame:
         F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_number", "raw_record"),
     ).where(F.col("record_number") > 0)
     fields = F.regexp_extract_all(F.concat("raw_record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    texts = records.withColumn("_fields", fields).withColumns(
+    # Coming from a generator, the fields are cut once; a plain column would be inlined into every later filter.
+    texts = records.withColumn("_fields", F.explode(F.array(fields))).withColumns(
         {column.name: _unquote(F.get("_fields", position)) for position, column in enumerate(spec.schema)}
     )
     return texts.withColumn("reject_reason", _problem(spec)).select(

@@ -27,7 +27,6 @@ INPUT_COLUMNS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "events": "event_id bigint, event_type string, props string",
-    "pages": "page_id bigint, url string, html string",
 }
 
 
