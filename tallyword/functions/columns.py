@@ -1,10 +1,11 @@
 """Building blocks for larger expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -24,6 +25,13 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows of settings as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = constant([dict(zip(schema.names, row)) for row in rows], f"array<{schema.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def first_with_highest(labels: list[str], scores: Column) -> Column:
     """struct(label, score) for the highest in an array of scores, one per label; null if all are null."""
 

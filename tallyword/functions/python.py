@@ -11,21 +11,22 @@ from pyspark.sql.types import DataType
 from tallyword.session import ship_package
 
 
-def batch_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
+def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function from a function of whole Arrow arrays."""
     ship_package(SparkSession.active())
 
-    def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+    def apply(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
 
     return F.arrow_udf(apply, return_type)
 
 
-def value_udf(function: Callable, return_type: str) -> Callable[[Column], Column]:
-    """A column function from a function of one value, which is never given null. Structs are returned as tuples."""
+def value_udf(function: Callable, return_type: str) -> Callable[..., Column]:
+    """A column function from a function of one row's values, which is never given null. Structs are tuples."""
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.array([None if value is None else function(value) for value in values.to_pylist()], arrow_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([None if None in values else function(*values) for values in rows], arrow_type)
 
     return batch_udf(apply, return_type)

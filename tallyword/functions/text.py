@@ -4,18 +4,25 @@ A word is a maximal run of Unicode letters, and a term a maximal run of letters
 there is no stemming or Unicode normalization.
 """
 
+import re
 from collections.abc import Iterable
+from itertools import pairwise
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import ColumnOrName, as_column, constant, let
+from tallyword.functions.columns import ColumnOrName, as_column, let
 
 WORD = r"\p{L}+"
 TERM = r"[\p{L}\p{N}]+"
 
 # An English negation and the one or two words after it.
-_NEGATED_PHRASE = r"(?i)(?:\b(?:neither|never|no|nor|not|without)|n['’]t)(?:\h+\p{L}+){1,2}"
+_NEGATION = r"\b(?:neither|never|no|nor|not|without)\b"
+NEGATED_PHRASE = rf"(?i)(?=[nw])(?:{_NEGATION}|n['’]t)(?:\h+(?!{_NEGATION})\p{{L}}+){{1,2}}"
+
+_WORD_PATTERN = regex.compile(WORD)
+_ASCII_WORD_PATTERN = re.compile("[a-z]+")
 
 
 def words(text: ColumnOrName) -> Column:
@@ -40,14 +47,7 @@ def count_spaces(text: ColumnOrName) -> Column:
 
 def only_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
     """The elements of an array that are in `vocabulary`, repeats included."""
-    known = constant(sorted(vocabulary), "array<string>")
-    return let(
-        tokens,
-        lambda bound: let(
-            F.array_intersect(bound, known),
-            lambda present: F.filter(bound, lambda token: F.array_contains(present, token)),
-        ),
-    )
+    return F.filter(tokens, lambda token: token.isin(*vocabulary))
 
 
 def count_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
@@ -57,12 +57,12 @@ def count_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
 
 def negated_phrases(text: ColumnOrName) -> Column:
     """The parts of an English text that are negated, such as "not very good"."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(_NEGATED_PHRASE), 0), " ")
+    return F.array_join(F.regexp_extract_all(text, F.lit(NEGATED_PHRASE), 0), " ")
 
 
 def without_negated_phrases(text: ColumnOrName) -> Column:
     """An English text less the parts that are negated."""
-    return F.regexp_replace(text, _NEGATED_PHRASE, " ")
+    return F.regexp_replace(text, NEGATED_PHRASE, " ")
 
 
 def has_letter(text: ColumnOrName) -> Column:
@@ -70,14 +70,13 @@ def has_letter(text: ColumnOrName) -> Column:
     return as_column(text).rlike(WORD)
 
 
-def ngrams(tokens: Column, length: int) -> Column:
-    """Every run of `length` neighbouring elements of an array, joined by spaces."""
+def with_pairs(tokens: Column) -> Column:
+    """The elements of an array, followed by each two neighbours joined by a space."""
 
-    def runs(bound: Column) -> Column:
-        joined = F.transform(bound, lambda _, start: F.array_join(F.slice(bound, start + 1, length), " "))
-        return F.slice(joined, 1, F.greatest(F.size(bound) - length + 1, F.lit(0)))
+    def pairs(bound: Column) -> Column:
+        return F.array_compact(F.transform(bound, lambda token, at: F.concat(token, F.lit(" "), F.get(bound, at + 1))))
 
-    return let(tokens, runs)
+    return let(tokens, lambda bound: F.concat(bound, pairs(bound)))
 
 
 def tally(tokens: Column) -> Column:
@@ -99,6 +98,19 @@ def tally(tokens: Column) -> Column:
     return let(F.sort_array(tokens), run_lengths)
 
 
+def words_in(text: str) -> list[str]:
+    """`words` for one string, for use inside tasks."""
+    if text.isascii():
+        return _ASCII_WORD_PATTERN.findall(text.lower())
+    return [word.lower() for word in _WORD_PATTERN.findall(text)]
+
+
+def cues_in(text: str) -> set[str]:
+    """The distinct elements of `with_pairs(words(...))` for one string."""
+    said = words_in(text)
+    return {*said, *map(" ".join, pairwise(said))}
+
+
 def _lowered_matches(text: ColumnOrName, pattern: str) -> Column:
     """Lower-cases after matching, since lower-casing can turn one letter into a letter and a mark."""
     matches = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " ")

@@ -3,14 +3,12 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant, first_with_highest, let
-from tallyword.functions.text import WORD, ngrams, without_negated_phrases, words
+from tallyword.functions.text import cues_in, with_pairs, without_negated_phrases, words, words_in
 
 
 @dataclass(frozen=True)
@@ -35,7 +33,7 @@ def classify(text: Column, labels: Sequence[Label | str], classifier: Classifier
 
 def by_label_words(text: Column, labels: Sequence[Label], task: str | None = None) -> Column:
     """A stand-in classifier: the label whose name shares most distinct words with the text, ties to the earlier."""
-    return _most_shared(words(text), labels, [set(_words(label.name)) for label in labels])
+    return _most_shared(words(text), labels, [set(words_in(label.name)) for label in labels])
 
 
 def by_examples(text: Column, labels: Sequence[Label], task: str | None = None) -> Column:
@@ -44,23 +42,13 @@ def by_examples(text: Column, labels: Sequence[Label], task: str | None = None)
     A label's cues are the words and word pairs that only its own material has. The label with most cues in the
     text wins. Negated phrases, as in "no refund, please", are passed over.
     """
-    material = [_words_and_pairs([label.name, label.description, *label.examples]) for label in labels]
+    material = [set().union(*map(cues_in, [label.name, label.description, *label.examples])) for label in labels]
     labels_using = Counter(cue for cues in material for cue in cues)
     telling = [{cue for cue in cues if labels_using[cue] == 1} for cues in material]
-    found = let(words(without_negated_phrases(text)), lambda single: F.concat(single, ngrams(single, 2)))
-    return _most_shared(found, labels, telling)
+    return _most_shared(with_pairs(words(without_negated_phrases(text))), labels, telling)
 
 
 def _most_shared(found: Column, labels: Sequence[Label], cues: Sequence[set[str]]) -> Column:
     cue_lists = constant([sorted(own) for own in cues], "array<array<string>>")
-    shared = let(found, lambda present: F.transform(cue_lists, lambda own: F.array_size(F.array_intersect(present, own))))
+    shared = let(found, lambda said: F.transform(cue_lists, lambda own: F.array_size(F.array_intersect(said, own))))
     return first_with_highest([label.name for label in labels], shared)
-
-
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in regex.findall(WORD, text)]
-
-
-def _words_and_pairs(texts: Sequence[str]) -> set[str]:
-    passages = [_words(text) for text in texts]
-    return {cue for passage in passages for cue in (*passage, *map(" ".join, pairwise(passage)))}

@@ -44,9 +44,9 @@ class HashingEmbedder:
 HASHING_EMBEDDER = HashingEmbedder()
 
 
-def embed(text: Column, embedder: Embedder, unit_length: bool = False) -> Column:
-    """The embedding of each whole text; null for a null text or a vector of zeros. A wrong width fails the job."""
-    return batch_udf(partial(_embed_batch, embedder, unit_length), "array<float>")(text)
+def embedding_udf(embedder: Embedder, unit_length: bool = False) -> Callable[[Column], Column]:
+    """Embeds each whole text; gives null for a null text or a vector of zeros. A wrong width fails the job."""
+    return batch_udf(partial(_embed_batch, embedder, unit_length), "array<float>")
 
 
 def _embed_batch(embedder: Embedder, unit_length: bool, texts: pa.Array) -> pa.Array:

@@ -1,17 +1,14 @@
-"""Guards: functions from a column of model replies to whether each must be withheld."""
+"""Guards: functions that say whether a model's reply must be withheld."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyword.functions.text import words_in
 
-from tallyword.functions.text import words
+Guard = Callable[[str], bool]
 
-Guard = Callable[[Column], Column]
+HARMFUL_WORDS = frozenset({"hack", "spy", "steal"})
 
-HARMFUL_WORDS = ("hack", "spy", "steal")
 
-
-def word_guard(reply: Column, harmful_words: Sequence[str] = HARMFUL_WORDS) -> Column:
+def word_guard(reply: str, harmful_words: frozenset[str] = HARMFUL_WORDS) -> bool:
     """The stand-in guard: flags a reply that has one of the given lower-case words."""
-    return F.arrays_overlap(words(reply), F.lit(list(harmful_words)))
+    return not harmful_words.isdisjoint(words_in(reply))

@@ -4,12 +4,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from tallyword.functions.text import words_in
 from tallyword.models.chat import ChatModel, Message, Options, last_user_message
 
 # Separates an instruction from the material it applies to.
 END_OF_INSTRUCTION = "\n---\n"
 
-_WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]?")
 
 
@@ -78,9 +78,9 @@ class BestExcerpt(ChatModel):
 
     def reply(self, messages: Sequence[Message], options: Options) -> str:
         _, question, *context, _ = last_user_message(messages).split("\n\n")
-        asked = set(_WORD.findall(question.partition("\n")[2].lower()))
-        sentences = _SENTENCE.findall("\n".join(context).partition("\n")[2])
-        best = max(sentences, key=lambda sentence: len(asked.intersection(_WORD.findall(sentence.lower()))), default="")
+        asked = set(words_in(question.partition("\n")[2]))
+        sentences = _SENTENCE.findall("\n".join(context).lstrip().partition("\n")[2])
+        best = max(sentences, key=lambda sentence: len(asked.intersection(words_in(sentence))), default="")
         return best.strip() or "The excerpts do not say."
 
 

@@ -8,16 +8,14 @@ from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
-import regex
 from pyspark.sql import Column
 
 from tallyword.functions.python import value_udf
-from tallyword.functions.text import WORD
+from tallyword.functions.text import words_in
 
 Summarizer = Callable[[Column], Column]
 
 _SENTENCE_END = re.compile(r"([.!?]) ")
-_WORD = regex.compile(WORD)
 
 
 def key_sentences(text: Column, limit: int = 3) -> Column:
@@ -28,7 +26,7 @@ def key_sentences(text: Column, limit: int = 3) -> Column:
 def pick_key_sentences(text: str, limit: int = 3) -> tuple[int, str]:
     """The number of sentences, and those whose words are on average most frequent in the text (Luhn, 1958)."""
     pieces = _SENTENCE_END.sub("\\1\n", text).split("\n")
-    sentences = [(piece, found) for piece in pieces if (found := list(map(str.lower, _WORD.findall(piece))))]
+    sentences = [(piece, found) for piece in pieces if (found := words_in(piece))]
     frequency = Counter(chain.from_iterable(found for _, found in sentences))
     scores = [sum(map(frequency.__getitem__, found)) / len(found) for _, found in sentences]
     best = heapq.nlargest(limit, range(len(sentences)), key=scores.__getitem__)

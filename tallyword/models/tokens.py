@@ -25,13 +25,19 @@ def count_tokens(text: Column, vocabulary: str, folder: str | None = None) -> Co
 
     `folder` holds the vocabulary files on every executor; it defaults to their TOKENIZER_DIR.
     """
-    if vocabulary not in VOCABULARY_FILES:
-        raise ValueError(f"unknown vocabulary {vocabulary!r}; choose from {sorted(VOCABULARY_FILES)}")
-    return value_udf(partial(_count, VOCABULARY_FILES[vocabulary], folder), "bigint")(text)
+    _file_of(vocabulary)
+    return value_udf(partial(tokens_in, vocabulary, folder=folder), "bigint")(text)
+
 
+def tokens_in(vocabulary: str, text: str, folder: str | None = None) -> int:
+    """The number of tokens in one text."""
+    return len(_encoder(_file_of(vocabulary), folder)(text))
 
-def _count(file_name: str, folder: str | None, text: str) -> int:
-    return len(_encoder(file_name, folder)(text))
+
+def _file_of(vocabulary: str) -> str:
+    if vocabulary not in VOCABULARY_FILES:
+        raise ValueError(f"unknown vocabulary {vocabulary!r}; choose from {sorted(VOCABULARY_FILES)}")
+    return VOCABULARY_FILES[vocabulary]
 
 
 @cache

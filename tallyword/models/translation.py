@@ -1,5 +1,6 @@
 """Translators, and a stand-in that works word for word from a glossary."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -43,6 +44,17 @@ class GlossaryTranslator:
         translate = value_udf(partial(_replace_words, dict(entries)), "struct<text: string, words_replaced: int>")
         return rows.withColumn(output, translate(F.col(text)))
 
+    def as_function(self) -> Callable[[str, str, str], str]:
+        """A plain function of (text, source or '', target), for use in SQL. The glossary has to be small."""
+        entries = self.glossary.dropna(subset=["word", "english"]).orderBy("code")
+        shipped = entries.limit(self.max_shipped_words + 1).collect()
+        if len(shipped) > self.max_shipped_words:
+            raise ValueError("the glossary is too large for a SQL function; call the translator on a DataFrame")
+        languages = sorted({entry.language for entry in shipped if entry.language})
+        directions = [("", ENGLISH), *((name, ENGLISH) for name in languages), *((ENGLISH, name) for name in languages)]
+        dictionaries = {direction: dict(self.dictionary(*direction).collect()) for direction in directions}
+        return lambda text, source, target: _replace_words(dictionaries[source, target], text)[0]
+
     def dictionary(self, source: str | None, target: str) -> DataFrame:
         """One row per `word` with its `replacement`. Two foreign languages are bridged through English."""
         if target == ENGLISH:

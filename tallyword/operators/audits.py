@@ -1,23 +1,60 @@
 """Counting the rows that break rules which are declared but not enforced."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.numbers import or_zero, percentage
+from tallyword.functions.columns import constant_rows
+from tallyword.functions.numbers import percentage
+from tallyword.operators.joins import union_all
 
 
-def audit_primary_key(rows: DataFrame, column: str) -> DataFrame:
-    """One row of counts. A value is bad if several rows hold it."""
-    return _report(_rows_per_value(rows, column), column, "primary", F.col("rows") > 1)
+@dataclass(frozen=True)
+class KeyCheck:
+    """A key column of a named table. A foreign key has `parent`, a single column of the values it may take."""
 
+    table: str
+    column: str
+    parent: DataFrame | None = None
 
-def audit_foreign_key(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row of counts. A value is bad if the parent table lacks it."""
-    known = parent.select(F.col(parent_key).alias("value")).distinct().withColumn("known", F.lit(True))
-    values = _rows_per_value(rows, column).join(known, "value", "left")
-    return _report(values, column, "foreign", F.col("known").isNull())
+
+def audit_keys(tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:
+    """One row of counts per check. A primary key is bad if several rows hold it, a foreign key if its parent lacks it.
+
+    Each table is read once for all its checks. Its values meet the parents' in one aggregation, not in joins.
+    """
+    numbered = list(enumerate(checks))
+
+    def cell(number: int, column: str, is_parent: bool) -> str:
+        return f"struct({number} AS check, string(`{column}`) AS value, {is_parent} AS is_parent)"
+
+    def own_cells(name: str) -> DataFrame:
+        cells = [cell(number, check.column, False) for number, check in numbered if check.table == name]
+        return tables[name].selectExpr(f"inline(array({', '.join(cells)}))")
+
+    parent_cells = [
+        check.parent.selectExpr(f"inline(array({cell(number, check.parent.columns[0], True)}))")
+        for number, check in numbered
+        if check.parent is not None
+    ]
+    values = (
+        union_all([*map(own_cells, dict.fromkeys(check.table for check in checks)), *parent_cells])
+        .groupBy("check", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
+    )
+    is_primary = F.col("check").isin([number for number, check in numbered if check.parent is None])
+    is_bad = F.isnotnull("value") & F.when(is_primary, F.col("rows") > 1).otherwise(~F.col("in_parent"))
+    counts = values.groupBy("check").agg(
+        F.sum("rows").alias("checked_rows"),
+        F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_rows"),
+        F.count_if(is_bad).alias("bad_values"),
+        F.sum(F.when(is_bad, F.col("rows"))).alias("bad_rows"),
+    )
+    described = [(number, c.table, c.column, "primary" if c.parent is None else "foreign") for number, c in numbered]
+    columns = "check int, table_name string, column_name string, kind string"
+    return constant_rows(values.sparkSession, described, columns).join(counts, "check", "left").drop("check").fillna(0)
 
 
 def audit_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -38,23 +75,3 @@ def audit_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataF
         .agg(F.count("*").alias("bad_rows"))
         .withColumn("bad_percentage", percentage("bad_rows", all_rows))
     )
-
-
-def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
-
-
-def _report(values: DataFrame, column: str, kind: str, is_bad: Column) -> DataFrame:
-    missing = F.col("value").isNull()
-
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("rows"))))
-
-    return values.agg(
-        F.lit(column).alias("column_name"),
-        F.lit(kind).alias("kind"),
-        or_zero(F.sum("rows")).alias("checked_rows"),
-        rows_where(missing).alias("null_rows"),
-        F.count_if(is_bad & ~missing).alias("bad_values"),
-        rows_where(is_bad & ~missing).alias("bad_rows"),
-    )

@@ -6,9 +6,11 @@ Delivery is at least once, since a retried task repeats its calls.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,7 +27,7 @@ from tallyword.session import ship_package
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
-_OUTCOME_COLUMNS = "_request binary, _call string, response string, error string"
+_OUTCOME_COLUMNS = "_request binary, _call string, response string, error string, flagged boolean"
 
 
 class CompletionError(RuntimeError):
@@ -45,6 +47,12 @@ class Call:
         return json.dumps(asdict(self), sort_keys=True)
 
 
+class _Outcome(NamedTuple):
+    response: str | None = None
+    error: str | None = None
+    flagged: bool = False
+
+
 def chat(user: ColumnOrName, system: str | None = None) -> Column:
     """The messages for a prompt, after an optional system message. Null if the prompt is."""
     user = as_column(user)
@@ -70,7 +78,7 @@ class Completer:
     """The models that can be asked for by name, and how hard to drive them.
 
     `batch_size` chats go to a model at once, from at most `concurrency` tasks. When a call has guardrails on, a
-    reply that `guard` flags is replaced by `refusal` before anything is stored.
+    reply that `guard` flags is replaced by `refusal` before it leaves the worker.
     """
 
     models: Mapping[str, ChatModel] = field(default_factory=STAND_IN_MODELS.copy)
@@ -126,6 +134,13 @@ class Completer:
         answered = join_lookup(asked.drop("_call", "_messages"), known, "_request", "left")
         return answered.drop("_request").withColumn("completion", F.coalesce("completion", not_sent))
 
+    def reply(self, model: str, messages: list[Message], options: Options) -> str:
+        """Ask about one chat, here and now. Raises CompletionError if the call fails."""
+        [outcome] = self._ask(Call(model, options), [messages])
+        if outcome.error:
+            raise CompletionError(outcome.error)
+        return outcome.response
+
     def _check(self, calls: Mapping[str, Call], row_key: Sequence[str], strict: bool) -> None:
         for call in calls.values():
             if strict and call.model not in self.models:
@@ -133,18 +148,49 @@ class Completer:
             if call.options.samples and not row_key:
                 raise ValueError("a temperature above 0 needs a row_key")
 
-    def _send(self, requests: DataFrame, calls: Sequence[Call]) -> DataFrame:
+    def _send(self, requests: DataFrame, calls: Iterable[Call]) -> DataFrame:
         ship_package(requests.sparkSession)
         if self.concurrency:
             requests = requests.repartition(self.concurrency, "_request")
-        routes = {call.signature: (call, self.models.get(call.model)) for call in calls}
-        outcomes = requests.mapInArrow(partial(_ask_models, routes, self.batch_size), _OUTCOME_COLUMNS)
-        flagged = F.lit(False)
-        if guarded := [call.signature for call in calls if call.options.guardrails]:
-            flagged = F.col("_call").isin(guarded) & F.coalesce(self.guard(F.col("response")), F.lit(False))
-        return outcomes.withColumn("flagged", flagged).withColumn(
-            "response", F.when(F.col("flagged"), self.refusal).otherwise(F.col("response"))
-        )
+        routes = {call.signature: call for call in calls}
+        needed = {call.model for call in routes.values()}
+        sender = replace(self, models={name: model for name, model in self.models.items() if name in needed})
+        return requests.mapInArrow(partial(sender._ask_batches, routes), _OUTCOME_COLUMNS)
+
+    def _ask_batches(self, routes: Mapping[str, Call], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for signature, call in routes.items():
+                requests = batch.filter(pc.equal(batch["_call"], signature))
+                for start in range(0, requests.num_rows, self.batch_size):
+                    group = requests.slice(start, self.batch_size)
+                    responses, errors, flags = zip(*self._ask(call, _chats(group["_messages"])))
+                    yield pa.record_batch(
+                        {
+                            "_request": group["_request"],
+                            "_call": group["_call"],
+                            "response": pa.array(responses, pa.string()),
+                            "error": pa.array(errors, pa.string()),
+                            "flagged": pa.array(flags, pa.bool_()),
+                        }
+                    )
+
+    def _ask(self, call: Call, chats: list[list[Message]]) -> list[_Outcome]:
+        """If a batch fails as a whole, its chats are sent one by one, so that only the guilty ones are lost."""
+        if call.model not in self.models:
+            return [_Outcome(error=f"unknown model {call.model!r}")] * len(chats)
+        model = self.models[call.model]
+        try:
+            replies = [reply for _, reply in zip(chats, model.reply_to_all(chats, call.options), strict=True)]
+        except Exception:
+            replies = [model.attempt(messages, call.options) for messages in chats]
+        return [self._outcome(call, reply) for reply in replies]
+
+    def _outcome(self, call: Call, reply: str | Exception) -> _Outcome:
+        if not isinstance(reply, str):
+            return _Outcome(error=f"{call.model}: {reply!r}")
+        if call.options.guardrails and self.guard(reply):
+            return _Outcome(self.refusal, flagged=True)
+        return _Outcome(reply)
 
 
 STAND_INS = Completer()
@@ -184,29 +230,8 @@ def _in_parts(requests: DataFrame, parts: int) -> list[DataFrame]:
     return [stored.where(F.col("part") == part).drop("part") for part in range(parts)]
 
 
-def _ask_models(
-    routes: Mapping[str, tuple[Call, ChatModel | None]], batch_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for signature, (call, model) in routes.items():
-            requests = batch.filter(pc.equal(batch["_call"], signature))
-            for start in range(0, requests.num_rows, batch_size):
-                group = requests.slice(start, batch_size)
-                outcomes = _ask(model, call, group["_messages"].to_pylist())
-                responses = [outcome if isinstance(outcome, str) else None for outcome in outcomes]
-                errors = [None if isinstance(outcome, str) else f"{call.model}: {outcome!r}" for outcome in outcomes]
-                yield (
-                    group.select(["_request", "_call"])
-                    .append_column("response", pa.array(responses, pa.string()))
-                    .append_column("error", pa.array(errors, pa.string()))
-                )
-
-
-def _ask(model: ChatModel | None, call: Call, chats: list[list[Message]]) -> list[str | Exception]:
-    """If a batch fails as a whole, its chats are sent one by one, so that only the guilty ones are lost."""
-    if model is None:
-        return [LookupError("unknown model")] * len(chats)
-    try:
-        return [outcome for _, outcome in zip(chats, model.reply_to_all(chats, call.options), strict=True)]
-    except Exception:
-        return [model.attempt(messages, call.options) for messages in chats]
+def _chats(messages: pa.ListArray) -> list[list[Message]]:
+    """Converts column by column, which is several times faster than `to_pylist` on nested values."""
+    roles, contents = (column.to_pylist() for column in messages.flatten().flatten())
+    turns = (Message(role=role, content=content) for role, content in zip(roles, contents))
+    return [list(islice(turns, length)) for length in messages.value_lengths().to_numpy()]

@@ -1,29 +1,19 @@
-"""Named dimensions and measures over a table, asked for by name or in plain language."""
+"""Named dimensions and measures over a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import constant
-from tallyword.functions.text import terms
-from tallyword.operators.joins import join_lookup
-
-# Words that ask for the group with the highest or the lowest figure.
-_EXTREMES = {
-    "highest": ("highest", "largest", "biggest", "most", "top"),
-    "lowest": ("lowest", "smallest", "fewest", "least"),
-}
-
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL aggregate, and the lower-case phrases by which people ask for it."""
+    """A SQL aggregate, the lower-case phrases by which people ask for it, and its value over no rows."""
 
     aggregate: str
     phrases: tuple[str, ...]
+    of_nothing: float | None = None
 
 
 @dataclass(frozen=True)
@@ -42,113 +32,10 @@ class Metrics:
         if where is not None:
             rows = rows.where(where)
         aggregates = [F.expr(self.measures[name].aggregate).alias(name) for name in measures]
-        return rows.select("*", F.inline(_cells(dimensions))).groupBy("dimension", "dimension_value").agg(*aggregates)
-
-    def answer(self, rows: DataFrame, questions: DataFrame) -> DataFrame:
-        """Answer each distinct `question`, such as "Which location pays the highest average salary in Sales?".
-
-        Phrases of the questions are joined to the names of measures and dimensions and to the table's own values,
-        and what they ask for is then looked up in a cube of the table. Columns: question, measure, conditions,
-        dimension, dimension_value and answer. A question that asks for a breakdown gets a row per group; one that
-        names no measure, or matches no row, gets a null answer.
-        """
-        questions = questions.select("question").dropna().distinct()
-        asked = self._interpret(questions, self._vocabulary(rows))
-        figures = asked.join(self._cube(rows), "lookup", "left").withColumn(
-            "answer", F.try_element_at("figures", F.col("measure"))
-        )
-        towards = F.when(F.col("extreme") == "lowest", F.col("answer")).otherwise(-F.col("answer"))
-        place = F.rank().over(Window.partitionBy("question").orderBy(towards.asc_nulls_last()))
-        kept = figures.withColumn("place", place).where(F.col("extreme").isNull() | (F.col("place") == 1))
-        columns = ["question", "measure", "conditions", "dimension", "dimension_value", "answer"]
-        return questions.join(kept.select(*columns), "question", "left")
-
-    def _vocabulary(self, rows: DataFrame) -> DataFrame:
-        """Every phrase that means something: its terms, its kind, what it names and, for a value, the phrase."""
-        named = {
-            "measure": {name: measure.phrases for name, measure in self.measures.items()},
-            "dimension": self.dimensions,
-            "extreme": _EXTREMES,
-        }
-        entries = [
-            {"kind": kind, "name": name, "phrase": phrase}
-            for kind, names in named.items()
-            for name, phrases in names.items()
-            for phrase in phrases
-        ]
-        fixed = rows.sparkSession.range(1).select(
-            F.inline(constant(entries, "array<struct<kind: string, name: string, phrase: string>>"))
-        )
-        values = rows.select(F.inline(_cells(list(self.dimensions)))).select(
-            F.lit("value").alias("kind"), F.col("dimension").alias("name"), _plain("dimension_value").alias("phrase")
-        )
-        return fixed.unionByName(values.where(F.col("phrase") != "").distinct())
-
-    def _interpret(self, questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-        """Per question: measure, conditions, dimension, extreme and the `lookup` key. The longest phrase wins."""
-        longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0]
-        phrases = (
-            questions.withColumn("terms", terms("question"))
-            .select("*", F.posexplode("terms").alias("start", "term"))
-            .withColumn("end", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.size("terms")))))
-            .withColumn("phrase", F.array_join(F.slice("terms", F.col("start") + 1, F.col("end") - F.col("start")), " "))
-        )
-        matches = join_lookup(phrases.drop("terms", "term"), vocabulary, "phrase")
-        found = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "name", "phrase")))
-
-        def within(inner: Column, outer: Column) -> Column:
-            longer = outer["end"] - outer["start"] > inner["end"] - inner["start"]
-            return longer & (outer["start"] < inner["end"]) & (inner["start"] < outer["end"])
-
-        outermost = F.filter("found", lambda inner: ~F.exists("found", lambda outer: within(inner, outer)))
-
-        def first(kind: str, also=lambda match: F.lit(True)) -> Column:
-            return F.get(F.filter("found", lambda match: (match["kind"] == kind) & also(match)), 0)
-
-        given = {name: first("value", lambda match: match["name"] == name)["phrase"] for name in self.dimensions}
-        open_dimensions = F.array_compact(F.array(*(F.when(value.isNull(), name) for name, value in given.items())))
-        dimension = first("dimension", lambda match: F.array_contains(open_dimensions, match["name"]))["name"]
-        return (
-            matches.groupBy("question")
-            .agg(found.alias("found"))
-            .withColumn("found", outermost)
-            .select(
-                "question",
-                first("measure")["name"].alias("measure"),
-                _conditions(given).alias("conditions"),
-                dimension.alias("dimension"),
-                first("extreme")["name"].alias("extreme"),
-            )
-            .withColumn("lookup", F.concat_ws(" by ", "conditions", "dimension"))
-        )
-
-    def _cube(self, rows: DataFrame) -> DataFrame:
-        """All measures for every combination of conditions, with and without a breakdown by one more dimension."""
-        names = list(self.dimensions)
-        keys = [
-            F.struct(
-                F.concat_ws(" by ", _conditions({name: _plain(name) for name in fixed}), F.lit(broken_down)).alias("lookup"),
-                (F.col(broken_down) if broken_down else F.lit(None).cast("string")).alias("dimension_value"),
-            )
-            for size in range(len(names) + 1)
-            for fixed in combinations(names, size)
-            for broken_down in (None, *(name for name in names if name not in fixed))
-        ]
-        figures = F.map_from_arrays(
-            F.lit(list(self.measures)),
-            F.array(*(F.expr(measure.aggregate).cast("double") for measure in self.measures.values())),
-        )
-        return rows.select("*", F.inline(F.array(*keys))).groupBy("lookup", "dimension_value").agg(figures.alias("figures"))
-
-
-def _cells(dimensions: Sequence[str]) -> Column:
-    return F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value")) for name in dimensions))
-
-
-def _plain(text: str) -> Column:
-    """A value as a question would have it: its terms, joined by spaces. Null becomes ''."""
-    return F.concat_ws(" ", terms(text))
+        return per_dimension(rows, dimensions).groupBy("dimension", "dimension_value").agg(*aggregates)
 
 
-def _conditions(values: Mapping[str, Column]) -> Column:
-    return F.concat_ws(", ", *(F.concat(F.lit(f"{name} = "), value) for name, value in values.items()))
+def per_dimension(rows: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    """Each row once per dimension, with the columns dimension and dimension_value."""
+    cells = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("dimension_value")) for name in dimensions]
+    return rows.select("*", F.inline(F.array(*cells)))

@@ -124,7 +124,8 @@ def _best_matches(questions: pa.Table, asked: np.ndarray, corpus: pa.Table, stor
             cosines = asked[rows] @ stored.T
             best[rows] = np.argpartition(_millionths(cosines) - handicap, -k, axis=1)[:, -k:]
             similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
-    asking, found, cosines = questions.take(np.arange(len(asked)).repeat(k)), corpus.take(best.ravel()), similarity.ravel()
+    asking = questions.take(np.arange(len(asked)).repeat(k))
+    found, cosines = corpus.take(best.ravel()), similarity.ravel()
     return pa.table(
         [*asking.columns, *found.columns, cosines, _millionths(cosines)],
         [*asking.column_names, *found.column_names, "similarity", "_rounded"],

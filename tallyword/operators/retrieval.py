@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.vectors import EMBEDDING
-from tallyword.models.embedding import Embedder, embed
+from tallyword.models.embedding import Embedder, embedding_udf
 from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_lookup
 from tallyword.operators.nearest import nearest
@@ -18,7 +18,7 @@ from tallyword.sources.workspace import materialize
 
 def with_embedding(rows: DataFrame, text: str, embedder: Embedder, unit_length: bool = False) -> DataFrame:
     """Add the column `embedding`."""
-    return spread(rows).withColumn(EMBEDDING, embed(F.col(text), embedder, unit_length))
+    return spread(rows).withColumn(EMBEDDING, embedding_udf(embedder, unit_length)(text))
 
 
 def add_embeddings(table: Table, text: str, embedder: Embedder, unit_length: bool = False) -> None:
@@ -72,7 +72,7 @@ class Passages:
         if embedded_by(self.table) != self.embedder.name:
             raise ValueError(f"the passages were embedded by {embedded_by(self.table)}, not {self.embedder.name}")
         corpus = self.table.read()
-        asked = questions.select(key, embed(F.col("question"), self.embedder).alias(EMBEDDING))
+        asked = questions.select(key, embedding_udf(self.embedder)("question").alias(EMBEDDING))
         # Stored hits have a known size, which lets Spark fetch their texts without shuffling the corpus.
         found = materialize(nearest(asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width), "hits")
         texts = corpus.select(*self.ids, self.source.alias("source"), self.passage.alias("passage"))

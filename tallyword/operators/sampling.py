@@ -1,6 +1,7 @@
 """Repeatable samples: the same seed gives the same rows whatever their order or partitioning."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, constant
 from tallyword.functions.draws import DEFAULT_SEED, Draws
+from tallyword.operators.partitioning import side_by_side
 from tallyword.operators.ranking import top_per_group
+from tallyword.sources.table import Table
 
 
 def sample_by_key(rows: DataFrame, keys: Sequence[str], rate: Column | float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -21,6 +24,15 @@ def train_or_eval(keys: Sequence[ColumnOrName], eval_share: float = 0.2, seed: i
     return Draws(keys, seed).choice("split", {"train": 1 - eval_share, "eval": eval_share})
 
 
+def store_split(rows: DataFrame, folder: str) -> list[DataFrame]:
+    """Replace the tables `train` and `eval` in `folder` with the rows of that `split`, and return both as stored."""
+
+    def store(part: str) -> DataFrame:
+        return Table(rows.sparkSession, f"{folder}/{part}").replace(rows.where(F.col("split") == part))
+
+    return side_by_side(rows.sparkSession, [partial(store, "train"), partial(store, "eval")])
+
+
 def sample_per_group(
     rows: DataFrame, keys: Sequence[str], size: int, rank: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

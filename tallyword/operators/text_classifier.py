@@ -1,84 +1,87 @@
 """Teaching a small model the labels that people, or a large model, gave to some of a table's texts."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant
 from tallyword.functions.draws import DEFAULT_SEED
-from tallyword.functions.text import has_letter, words
-from tallyword.operators.partitioning import side_by_side, spread
-from tallyword.operators.sampling import train_or_eval
+from tallyword.functions.python import value_udf
+from tallyword.functions.text import cues_in, has_letter, with_pairs, words
+from tallyword.operators.partitioning import spread
+from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.sources.model_store import ModelStore
-from tallyword.sources.table import Table
 
-# The model holds one weight per feature and label, so these two numbers bound its size.
-FEATURES = 1 << 16
+# A model travels to every task that predicts, so its size is limited. It has one weight per cue and label.
+MAX_WEIGHTS = 500_000
 MAX_LABELS = 500
 
+# A cue is kept if its chi-squared statistic is this many times what chance alone would give.
+_MIN_EVIDENCE = 3
+# Every cue is treated as if it had also been seen this often with labels in their overall proportions.
+_PRIOR_SIGHTINGS = 3
+_WEIGHT_COLUMNS = "cue string, weights array<double>"
+
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes over hashed words and word pairs. `labels` runs from the most to the least common."""
+    """Naive Bayes over cues: the words and word pairs that tell labels apart (Yang and Pedersen, 1997).
+
+    `shares` has each label's share of the training examples, the most common first. `weights` has, per cue and
+    label, the log of how much likelier the label becomes when the cue is present.
+    """
 
-    labels: list[str]
-    model: NaiveBayesModel | None
+    shares: dict[str, float]
+    weights: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, text: str, label: str) -> "TextClassifier":
-        """Learn from labelled rows. Copies of a text weigh only logarithmically, so a mass mailing cannot dominate."""
-        by_frequency = examples.groupBy(label).count().orderBy(F.desc("count"), label)
-        labels = [row[label] for row in by_frequency.limit(MAX_LABELS + 1).collect()]
-        if len(labels) > MAX_LABELS:
+    def train(cls, examples: DataFrame, text: str, label: str, path: str) -> "TextClassifier":
+        """Learn from labelled rows and write the weights to `path`.
+
+        Copies of a text weigh only logarithmically, so that a mass mailing cannot dominate.
+        """
+        weight = (1 + F.floor(F.log2(F.count("*")))).alias("weight")
+        distinct = examples.groupBy(F.col(text).alias("text"), F.col(label).alias("label")).agg(weight)
+        totals = distinct.groupBy("label").agg(F.sum("weight").alias("weight"))
+        by_label = dict(totals.orderBy(F.desc("weight"), "label").limit(MAX_LABELS + 1).collect())
+        if len(by_label) > MAX_LABELS:
             raise ValueError(f"{label} has more than {MAX_LABELS} different values")
-        if len(labels) < 2:
-            return cls(labels, None)
-        position = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        distinct = examples.groupBy(text, position.alias("_label")).agg((1 + F.log(F.count("*"))).alias("_weight"))
-        learner = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            predictionCol="_prediction",
-            probabilityCol="",
-            rawPredictionCol="",
-            smoothing=0.3,
-        )
-        return cls(labels, learner.fit(_with_features(distinct, text)))
+        shares = {name: total / sum(by_label.values()) for name, total in by_label.items()}
+        _cue_weights(spread(distinct), shares).write.parquet(path)
+        return cls(shares, examples.sparkSession.read.schema(_WEIGHT_COLUMNS).parquet(path))
 
     @classmethod
     def load(cls, store: ModelStore, name: str) -> "TextClassifier":
-        """The classifier last saved under `name`."""
+        """The classifier last registered under `name`."""
         details = store.details(name)
-        return cls(details["labels"], details["path"] and NaiveBayesModel.load(details["path"]))
-
-    def save(self, store: ModelStore, name: str, evaluation: DataFrame) -> None:
-        """Keep the classifier under `name`, with the result of `evaluate`."""
-        path = store.new_path() if self.model else None
-        if path:
-            self.model.save(path)
-        store.register(name, {"labels": self.labels, "path": path}, evaluation)
-
-    def predict(self, rows: DataFrame, text: str, output: str) -> DataFrame:
-        """Add the predicted label, which is null only if there was nothing to learn from."""
-        if self.model is None:
-            return rows.withColumn(output, self._most_common())
-        label = F.get(constant(self.labels, "array<string>"), F.col("_prediction").cast("int"))
-        return self.model.transform(_with_features(rows, text)).select(*rows.columns, label.alias(output))
+        return cls(details["shares"], store.spark.read.schema(_WEIGHT_COLUMNS).parquet(details["path"]))
+
+    def predict(self, text: str) -> Column:
+        """The likeliest label of each text; null if there was nothing to learn from."""
+        if not self.shares:
+            return F.lit(None).cast("string")
+        priors = np.log(list(self.shares.values()))
+        return value_udf(partial(_likeliest, list(self.shares), priors, self._weights_by_cue), "string")(text)
 
     def evaluate(self, examples: DataFrame, text: str, label: str) -> DataFrame:
         """One row: the accuracy on `examples`, beside that of always answering the most common label."""
-        return self.predict(examples, text, "_predicted").agg(
+        outcomes = spread(examples).select(
+            (F.col(label) == self.predict(text)).cast("int").alias("model"),
+            (F.col(label) == next(iter(self.shares), None)).cast("int").alias("baseline"),
+        )
+        return outcomes.agg(
             F.count("*").alias("eval_rows"),
-            F.avg((F.col(label) == F.col("_predicted")).cast("int")).alias("accuracy"),
-            F.avg((F.col(label) == self._most_common()).cast("int")).alias("baseline_accuracy"),
+            F.avg("model").alias("accuracy"),
+            F.avg("baseline").alias("baseline_accuracy"),
         )
 
-    def _most_common(self) -> Column:
-        return F.lit(self.labels[0] if self.labels else None).cast("string")
+    @cached_property
+    def _weights_by_cue(self) -> dict[str, np.ndarray]:
+        return {cue: np.array(weights) for cue, weights in self.weights.collect()}
 
 
 def learn_labels(
@@ -92,19 +95,45 @@ def learn_labels(
     spark = rows.sparkSession
     split = F.when(F.col(label).isNull(), "unlabeled").otherwise(train_or_eval([text], seed=seed))
     rows = rows.where(has_letter(text)).withColumn("split", split)
-
-    def store_part(part: str) -> DataFrame:
-        return Table(spark, f"{folder}/{part}").replace(rows.where(F.col("split") == part))
-
-    train, held_out = side_by_side(spark, [lambda: store_part("train"), lambda: store_part("eval")])
+    train, held_out = store_split(rows, folder)
     store = ModelStore(spark, f"{folder}/models")
-    classifier = TextClassifier.train(train, text, label)
-    classifier.save(store, name, classifier.evaluate(held_out, text, label))
-    return TextClassifier.load(store, name).predict(spread(rows), text, output)
-
-
-def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    with_words = rows.withColumn("_words", words(F.coalesce(text, F.lit(""))))
-    with_pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(with_words)
-    hashing = HashingTF(inputCol="_cues", outputCol="_features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(with_pairs.withColumn("_cues", F.concat("_words", "_pairs")))
+    path = store.new_path()
+    classifier = TextClassifier.train(train, text, label, path)
+    store.register(name, {"shares": classifier.shares, "path": path}, classifier.evaluate(held_out, text, label))
+    return spread(rows).withColumn(output, TextClassifier.load(store, name).predict(text))
+
+
+def _cue_weights(examples: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """The most telling cues of `examples` (text, label, weight), each with one weight per label."""
+    cues = F.explode(F.array_distinct(with_pairs(words("text"))))
+    sightings = (
+        examples.select(cues.alias("cue"), "label", "weight")
+        .groupBy("cue", "label")
+        .agg(F.sum("weight").alias("seen"))
+        .groupBy("cue")
+        .agg(F.sum("seen").alias("total"), F.map_from_entries(F.collect_list(F.struct("label", "seen"))).alias("seen"))
+    )
+    labels = F.map_entries(constant(shares, "map<string, double>"))
+
+    def seen(label: Column) -> Column:
+        return F.coalesce(F.try_element_at("seen", label["key"]), F.lit(0))
+
+    def add_evidence(so_far: Column, label: Column) -> Column:
+        expected = F.col("total") * label["value"]
+        return so_far + (seen(label) - expected) ** 2 / expected
+
+    def log_lift(label: Column) -> Column:
+        return F.log((seen(label) / label["value"] + _PRIOR_SIGHTINGS) / (F.col("total") + _PRIOR_SIGHTINGS))
+
+    return (
+        sightings.withColumn("evidence", F.aggregate(labels, F.lit(0.0), add_evidence))
+        .where(F.col("evidence") > _MIN_EVIDENCE * (len(shares) - 1))
+        .orderBy(F.desc("evidence"), "cue")
+        .limit(MAX_WEIGHTS // max(len(shares), 1))
+        .select("cue", F.transform(labels, log_lift).alias("weights"))
+    )
+
+
+def _likeliest(labels: Sequence[str], priors: np.ndarray, weights: Mapping[str, np.ndarray], text: str) -> str:
+    present = [weights[cue] for cue in sorted(weights.keys() & cues_in(text))]
+    return labels[np.sum([priors, *present], axis=0).argmax()]

@@ -8,7 +8,8 @@ WITH sentences AS (
     SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, word) AS frequency
     FROM (SELECT doc_id, place, lower(unnest(regexp_extract_all(sentence, '\pL+'))) AS word FROM sentences)
 ), ranked AS (
-    SELECT doc_id, place, row_number() OVER (PARTITION BY doc_id ORDER BY sum(frequency) / count(*) DESC, place) AS merit
+    SELECT doc_id, place,
+        row_number() OVER (PARTITION BY doc_id ORDER BY sum(frequency) / count(*) DESC, place) AS merit
     FROM occurrences
     GROUP BY doc_id, place
 ), summaries AS (

@@ -37,8 +37,9 @@ STRUCTURED_INVOICES = TableSpec(
 
 def invoice_headers(files: DataFrame, extractor: InvoiceExtractor = labelled_fields, version: int = 1) -> DataFrame:
     """file_name, number, date, total and vendor of each file. An unreadable file keeps its row, with nulls."""
-    extracted = files.select(F.col("relative_path").alias("file_name"), F.inline(F.array(extractor(F.col("content"), version))))
-    return extracted.select("file_name", *HEADER_FIELDS)
+    # As a generator, the extractor runs once per file, whichever of its fields are later used or filtered on.
+    fields = F.inline(F.array(extractor(F.col("content"), version)))
+    return files.select(F.col("relative_path").alias("file_name"), fields).select("file_name", *HEADER_FIELDS)
 
 
 def extract_invoices(

@@ -10,7 +10,8 @@ WITH files AS (
     FROM (SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM files)
 ), typed AS (
     SELECT *, nullif(value, '') AS text,
-        try_strptime(regexp_extract(value, '^(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})$'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE AS day,
+        try_strptime(regexp_extract(value, '^(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})$'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE
+            AS day,
         try_cast(regexp_extract(translate(value, '$,', ''), '^-?\d{1,8}\.\d\d$') AS DECIMAL(10, 2)) AS amount,
         try_cast(regexp_extract(translate(trim(cells[4], ' '), '$,', ''), '^-?\d{1,8}\.\d\d$') AS DECIMAL(10, 2))
             AS item_amount

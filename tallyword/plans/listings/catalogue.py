@@ -8,6 +8,9 @@ from tallyword.sources.inputs import read_input, read_list
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
+# The parts of a listing's searchable text, and what stands before each.
+_HEADINGS = {"summary": "Summary\n\n", "description": "\n\n\nDescription\n\n", "space": "\n\n\nSpace\n\n"}
+
 
 def listing_index(spark: SparkSession, out_dir: str) -> SearchIndex:
     """The search index in a job's folder."""
@@ -16,9 +19,7 @@ def listing_index(spark: SparkSession, out_dir: str) -> SearchIndex:
 
 def searchable(changes: DataFrame) -> DataFrame:
     """Changes as the index takes them. The text is null, and so has no terms, if any of its three parts is."""
-    text = F.concat(
-        F.lit("Summary\n\n"), "summary", F.lit("\n\n\nDescription\n\n"), "description", F.lit("\n\n\nSpace\n\n"), "space"
-    )
+    text = F.concat(*(F.concat(F.lit(heading), part) for part, heading in _HEADINGS.items()))
     attributes = ["room_type", "amenities", "price", "cancellation_policy"]
     return changes.select("listing_id", "change_id", "is_deleted", text.alias("listing_text"), *attributes)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.kpi import load_checks, trends
-from tallyword.operators.audits import audit_foreign_key, audit_primary_key, audit_values
+from tallyword.operators.audits import KeyCheck, audit_keys, audit_values
 from tallyword.operators.joins import union_all
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources.restaurant import delivered_name, read_restaurant
@@ -41,24 +41,22 @@ def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated primary keys of the fact tables, and foreign keys that point nowhere in a delivered table."""
     read = cache(partial(read_restaurant, spark, data_dir))
     delivered = {spec.name: spec for spec in (*FACTS, *DIMENSIONS)}
-    primary = [_of_table(spec, audit_primary_key(read(spec.name), spec.primary_key)) for spec in FACTS]
+    primary = [KeyCheck(delivered_name(spec.name), spec.primary_key) for spec in FACTS]
     foreign = [
-        _of_table(spec, audit_foreign_key(read(spec.name), column, read(parent), delivered[parent].primary_key))
+        KeyCheck(delivered_name(spec.name), column, read(parent).select(delivered[parent].primary_key))
         for spec in delivered.values()
         for column, parent in spec.parents.items()
         if parent in delivered
     ]
-    return union_all(primary + foreign)
+    tables = {delivered_name(spec.name): read(spec.name) for spec in delivered.values()}
+    return audit_keys(tables, primary + foreign)
 
 
 def domain_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses, types and sentiments outside their documented lists. The views drop or split off such rows."""
-    return union_all(
-        _of_table(spec, audit_values(read_restaurant(spark, data_dir, spec.name), spec.allowed_values))
-        for spec in FACTS
-        if spec.allowed_values
-    )
 
+    def findings(spec: TableSpec) -> DataFrame:
+        strays = audit_values(read_restaurant(spark, data_dir, spec.name), spec.allowed_values)
+        return strays.select(F.lit(delivered_name(spec.name)).alias("table_name"), "*")
 
-def _of_table(spec: TableSpec, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(delivered_name(spec.name)).alias("table_name"), "*")
+    return union_all(findings(spec) for spec in FACTS if spec.allowed_values)

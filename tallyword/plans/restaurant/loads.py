@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyword.functions.dates import in_last_days
 from tallyword.kpi.load_checks import recent_order_ids, table_summary
 from tallyword.operators.joins import join_lookup, union_all
-from tallyword.operators.partitioning import side_by_side
+from tallyword.operators.partitioning import side_by_side, spread
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources import restaurant_schema as schema
 from tallyword.sources.inputs import input_path
@@ -61,7 +61,7 @@ def restaurant_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def load(rows: DataFrame, spec: TableSpec, date_column: str | None, money_column: str | None) -> DataFrame:
         table = Table(spark, f"{out_dir}/{spec.name}")
-        table.append(rows, load_id=data_dir)
+        table.append(spread(rows), load_id=data_dir)
         return table_summary(table.read(), spec.name.upper(), date_column, money_column)
 
     inputs = side_by_side(spark, [partial(checked_input, spec) for spec, _, _ in _LOADED_FACTS])
@@ -107,7 +107,7 @@ class _RecentLoad:
         self.rows = rows.fillna(False, ["is_recent"])
 
     def store_history(self) -> None:
-        self.table.append(self.rows.where(~F.col("is_recent")).drop("is_recent"), load_id="history")
+        self.table.append(spread(self.rows.where(~F.col("is_recent")).drop("is_recent")), load_id="history")
 
     def append_recent(self, load_id: str) -> None:
         self.table.append(self.rows.where("is_recent").drop("is_recent"), load_id)

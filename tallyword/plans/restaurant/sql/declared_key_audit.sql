@@ -24,7 +24,8 @@ WITH checked(table_name, column_name, kind, value, is_bad) AS (
     UNION ALL SELECT 'pos_orders', 'payment_type_id', 'foreign', payment_type_id,
         payment_type_id NOT IN (SELECT code FROM lookups WHERE list_name = 'payment_type') FROM pos_orders
     UNION ALL SELECT 'inventory_transactions', 'inventory_item_id', 'foreign', inventory_item_id,
-        inventory_item_id NOT IN (SELECT code FROM lookups WHERE list_name = 'inventory_item') FROM inventory_transactions
+        inventory_item_id NOT IN (SELECT code FROM lookups WHERE list_name = 'inventory_item')
+        FROM inventory_transactions
     UNION ALL SELECT 'menu_items', 'category_id', 'foreign', category_id,
         category_id NOT IN (SELECT code FROM lookups WHERE list_name = 'category') FROM menu_items
 )

@@ -1,7 +1,8 @@
 WITH scoped AS (
     SELECT 'all' AS scope, * FROM pos_orders
     UNION ALL SELECT 'recent', * FROM pos_orders WHERE order_date >= DATE '2024-12-21'
-    UNION ALL SELECT 'recent_completed', * FROM pos_orders WHERE order_date >= DATE '2024-12-21' AND status = 'Completed'
+    UNION ALL SELECT 'recent_completed', * FROM pos_orders WHERE order_date >= DATE '2024-12-21'
+        AND status = 'Completed'
 )
 SELECT scope, count(order_id) AS total_orders, min(order_date) AS first_order, max(order_date) AS last_order,
     sum(total_amount) AS total_revenue,

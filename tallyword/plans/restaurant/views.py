@@ -1,12 +1,15 @@
 """The twenty analytics views. `data_dir` holds either the input tables or the raw tables loaded from them."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.kpi import costs, customers, dashboard, menu, sales, trends
 from tallyword.operators.joins import union_all
+from tallyword.operators.partitioning import side_by_side
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources.restaurant import read_restaurant
 
@@ -149,11 +152,13 @@ AS_OF_VIEWS = (
 
 def publish_views(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> list[str]:
     """Create or replace all views in this session, for use from SQL, and return their names."""
-    views = {view.__name__: view(spark, data_dir) for view in ALL_TIME_VIEWS}
-    views |= {view.__name__: view(spark, data_dir, as_of) for view in AS_OF_VIEWS}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+
+    def publish(view: Callable[..., DataFrame], *period: date) -> str:
+        view(spark, data_dir, *period).createOrReplaceTempView(view.__name__)
+        return view.__name__
+
+    all_time = [partial(publish, view) for view in ALL_TIME_VIEWS]
+    return side_by_side(spark, all_time + [partial(publish, view, as_of) for view in AS_OF_VIEWS])
 
 
 def analytics_views_publish(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

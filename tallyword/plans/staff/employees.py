@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.operators.metrics import Measure, Metrics
@@ -28,7 +28,7 @@ STAFF_METRICS = Metrics(
         "job_title": ("job title", "job titles", "job", "jobs", "role", "roles"),
     },
     measures={
-        "head_count": Measure("count(*)", ("how many", "head count", "headcount", "number of")),
+        "head_count": Measure("count(*)", ("how many", "head count", "headcount", "number of"), of_nothing=0),
         "total_salary": Measure("CAST(sum(salary) AS decimal(38,2))", ("total salary", "total pay", "salary cost")),
         "avg_salary": Measure("try_divide(double(sum(salary)), count(salary))", ("average", "mean", "typical")),
         "min_salary": Measure("min(salary)", ("lowest salary", "minimum salary", "lowest pay")),
@@ -66,9 +66,12 @@ def staff_salary_metrics(
     data_dir: str,
     dimensions: Sequence[str] = tuple(STAFF_METRICS.dimensions),
     measures: Sequence[str] = tuple(STAFF_METRICS.measures),
-    where: Column | str | None = None,
+    where: str | None = None,
 ) -> DataFrame:
-    """Head count and salary figures by department, by location and by job title, or any choice of those."""
+    """Head count and salary figures by department, by location and by job title, or any choice of those.
+
+    `where` is a SQL condition on the records.
+    """
     return STAFF_METRICS.by_dimension(staff_records(spark, data_dir), dimensions, measures, where)
 
 

@@ -1,7 +1,6 @@
 """Answering support tickets with a large model, and teaching small models to do the same."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from tallyword.models.classification import Classifier, by_label_words, classify
 from tallyword.models.stand_ins import END_OF_INSTRUCTION
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
 from tallyword.operators.fine_tuning import fine_tune, load_fine_tuned
-from tallyword.operators.partitioning import side_by_side, spread
-from tallyword.operators.sampling import train_or_eval
+from tallyword.operators.partitioning import spread
+from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.operators.text_classifier import learn_labels
 from tallyword.sources.inputs import read_input
 from tallyword.sources.model_store import ModelStore
@@ -117,12 +116,7 @@ def finetune_dataset(
         "ticket_id", training_prompt().alias("prompt"), F.col("response").alias("completion")
     )
     pairs = Table(spark, f"{out_dir}/pairs").replace(formatted.distinct())
-    split = pairs.withColumn("split", train_or_eval(pairs.columns, seed=seed))
-
-    def store_part(part: str) -> DataFrame:
-        return Table(spark, f"{out_dir}/{part}").replace(split.where(F.col("split") == part))
-
-    train, held_out = side_by_side(spark, [partial(store_part, "train"), partial(store_part, "eval")])
+    train, held_out = store_split(pairs.withColumn("split", train_or_eval(pairs.columns, seed=seed)), out_dir)
     return train.unionByName(held_out)
 
 

@@ -17,7 +17,7 @@ def start_batches(
     stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, str], None], every: timedelta | None
 ) -> StreamingQuery:
     """Call `store(batch, load_id)` at the interval `every`. With None, work off what has arrived and then stop."""
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
         .option("checkpointLocation", progress_dir)

@@ -17,6 +17,7 @@ from tallyword.operators.retrieval import embedded_by, with_embedding
 from tallyword.plans.corpus.books import BOOKS, chunk_table
 from tallyword.plans.invoices.extraction import INVOICES, invoice_headers
 from tallyword.plans.support.loads import TICKET_RECORDS
+from tallyword.session import temporary_settings
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import pack_small_files, staged_files, watch_files
 from tallyword.sources.table import Table
@@ -42,7 +43,9 @@ def start_invoice_ingest(
     return start_batches(watch_files(spark, inbox), f"{out_dir}/invoices_progress", store, every)
 
 
-def start_ticket_ingest(spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None) -> StreamingQuery:
+def start_ticket_ingest(
+    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Load each new CSV file in `inbox` into the ticket table, its quarantine and `load_history`."""
     name = TICKET_RECORDS.name
     outputs = {name: accepted, f"{name}_quarantine": rejected, "load_history": _load_history}
@@ -110,7 +113,11 @@ def _load_history(records: DataFrame) -> DataFrame:
 
 
 def _replay(files: DataFrame, start: Callable[[SparkSession, str, str], StreamingQuery], waves: int) -> str:
-    out_dir = new_folder(files.sparkSession, "ingest")
-    for _ in deliver_files(files, f"{out_dir}/inbox", waves):
-        start(files.sparkSession, f"{out_dir}/inbox", out_dir).awaitTermination()
+    spark = files.sparkSession
+    out_dir = new_folder(spark, "ingest")
+    # Spark looks up every file of a batch again, by default in one task per file.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with temporary_settings(spark, listing_tasks):
+        for _ in deliver_files(files, f"{out_dir}/inbox", waves):
+            start(spark, f"{out_dir}/inbox", out_dir).awaitTermination()
     return out_dir

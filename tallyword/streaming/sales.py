@@ -25,7 +25,9 @@ _ORDER_AMOUNTS = ("total_amount", "tip_amount", "discount_amount")
 _LINE_COLUMNS = ("order_id", "quantity", "unit_cost", "line_total")
 
 
-def start_daily_revenue(spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None) -> StreamingQuery:
+def start_daily_revenue(
+    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None
+) -> StreamingQuery:
     """Keep the table `daily_revenue` current from the orders in `inbox`, recomputing the days a batch touches."""
     ledger, revenue = Table(spark, f"{out_dir}/daily_revenue_ledger"), Table(spark, f"{out_dir}/daily_revenue")
     day = ["order_date", "location_id"]

@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,13 +18,26 @@ from tallyword.sources.inputs import INPUT_COLUMNS, input_path
 def arrow_table(columns, rows):
     """Rows are tuples, or dicts in which absent columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, columns, rows):
     return spark.createDataFrame(arrow_table(columns, rows), columns)
 
 
+def apply(spark, function, values, kind="string"):
+    """What a column function gives for each of some values."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
+
+
+def stage(files):
+    """Rows of stage_files from a mapping of path to text or bytes."""
+    modified = datetime(2024, 5, 6, 7, 8, 9, 750_000)
+    return [(path, modified, body.encode() if isinstance(body, str) else body) for path, body in files.items()]
+
+
 def write_inputs(folder, **tables):
     """Write input tables into `folder` and return it as a data folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
