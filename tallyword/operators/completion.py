@@ -27,7 +27,7 @@ from tallyword.session import ship_package
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
-_OUTCOME_COLUMNS = "_request binary, _call string, response string, error string, flagged boolean"
+_OUTCOME_COLUMNS = "_request binary, _call string, count bigint, response string, error string, flagged boolean"
 
 
 class CompletionError(RuntimeError):
@@ -118,8 +118,11 @@ class Completer:
         run = uuid4().hex
         asked = _with_requests(rows, messages, calls, label, row_key)
 
-        pending = asked.where(F.col("_messages").isNotNull()).select("_request", "_call", "_messages")
-        pending = pending.dropDuplicates(["_request"])
+        pending = (
+            asked.where(F.col("_messages").isNotNull())
+            .groupBy("_request")
+            .agg(F.first("_call").alias("_call"), F.first("_messages").alias("_messages"), F.count("*").alias("count"))
+        )
         if replies.exists():
             pending = pending.join(replies.read().where(F.col("error").isNull()), "_request", "left_anti")
         for part in _in_parts(pending, commits):
@@ -131,7 +134,7 @@ class Completer:
         outcomes = replies.read().where(F.col("error").isNull() | (F.col("run") == run))
         known = outcomes.select("_request", F.struct("response", "error", "flagged").alias("completion"))
         not_sent = constant({"flagged": False}, "struct<response: string, error: string, flagged: boolean>")
-        answered = join_lookup(asked.drop("_call", "_messages"), known, "_request", "left")
+        answered = join_lookup(asked.drop("_call", "_messages"), known, "_request", "left", rows_per_key=outcomes)
         return answered.drop("_request").withColumn("completion", F.coalesce("completion", not_sent))
 
     def reply(self, model: str, messages: list[Message], options: Options) -> str:
@@ -168,6 +171,7 @@ class Completer:
                         {
                             "_request": group["_request"],
                             "_call": group["_call"],
+                            "count": group["count"],
                             "response": pa.array(responses, pa.string()),
                             "error": pa.array(errors, pa.string()),
                             "flagged": pa.array(flags, pa.bool_()),

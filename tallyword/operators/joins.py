@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.operators.partitioning import estimated_bytes
+from tallyword.operators.partitioning import fits_broadcast
 
 HOT_KEY_ROWS = 100_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
@@ -26,28 +26,33 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    rows_per_key: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Inner or left join `rows` to a `lookup` that has one or a few rows per key and may be of any size.
 
-    If either side is under the session's broadcast threshold, this is a plain join. Beyond that, a sample finds the
-    keys with more than `hot_key_rows` rows. Their rows are dealt out over many tasks, each of which gets a copy of
-    the matching lookup rows. The sample affects only the balance of the join, never its result.
+    If either side is under the session's broadcast threshold, this is a plain join. Beyond that, null and the keys
+    with `hot_key_rows` rows or more are salted: their rows are dealt out over many tasks, each of which gets a copy
+    of the matching lookup rows. Hot keys are found by sampling, unless the caller knows `rows_per_key` (the keys and
+    `count`). Either way they affect only the balance of the join, never its result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    is_small = estimated_bytes(lookup) <= threshold or estimated_bytes(rows) <= threshold
-    hot_hashes = [] if is_small else _hashes_of_hot_keys(rows, keys, hot_key_rows)
-    if not hot_hashes:
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    if rows_per_key is None:
+        fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        rows_per_key = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+    hottest = rows_per_key.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
+    hot_hashes = [key_hash for (key_hash,) in hottest.select(F.xxhash64(*keys)).collect()]
+    if not hot_hashes and how == "inner":
+        return rows.join(lookup, keys)
+
+    is_hot = F.xxhash64(*keys).isin(hot_hashes) | F.isnull(keys[0])
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> list[int]:
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    frequent = sightings.where(F.col("count") >= hot_key_rows * fraction)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS).collect()]

@@ -20,6 +20,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 

@@ -60,21 +60,8 @@ def sample_children(
     rank: str,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """One row per child: each parent keeps each candidate with its chance, then up to `limit` of those at random.
-
-    The draw happens within the parent's row, so only the children that are kept ever become rows.
-    """
-    candidates = constant(
-        [{"value": value, "chance": chance} for value, chance in chances.items()],
-        "array<struct<value: string, chance: double>>",
-    )
-
-    def draws(candidate: Column) -> Draws:
-        return Draws([*keys, candidate["value"]], seed)
-
-    kept = F.filter(candidates, lambda candidate: draws(candidate).fraction("keep") < candidate["chance"])
-    shuffled = F.sort_array(
-        F.transform(kept, lambda candidate: F.struct(draws(candidate).bits("order"), candidate["value"].alias("value")))
-    )
-    children = parents.select("*", F.posexplode(F.slice(shuffled, 1, limit)["value"]).alias(rank, child))
-    return children.withColumn(rank, F.col(rank) + 1)
+    """One row per child: each parent keeps each of a few candidates with its chance, then up to `limit` of those."""
+    draws = Draws([*keys, child], seed)
+    offered = parents.select("*", F.explode(constant(chances, "map<string, double>")).alias(child, "_chance"))
+    kept = offered.where(draws.fraction("keep") < F.col("_chance")).drop("_chance")
+    return top_per_group(kept, keys, [draws.bits("order"), child], limit, rank)

@@ -1,5 +1,6 @@
 """A stored text search index that can follow a feed of changes, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,7 +76,8 @@ class SearchIndex:
         documents, postings = self._snapshot()
         attributes = documents.drop(self.key, self.version, self.text, "length").columns
         wanted = searches.withColumn("term", F.explode(F.array_distinct(terms("search_text")))).drop("search_text")
-        matches = self._live(documents, _with_terms_of(wanted, postings), [*attributes, "length"]).join(wanted, "term")
+        relevant = self._live(documents, _with_terms_of(wanted, postings), [*attributes, "length"])
+        matches = join_lookup(relevant, wanted, "term")
         if where is not None:
             matches = matches.where(where)
 
@@ -83,9 +85,9 @@ class SearchIndex:
         holding, occurrences = F.col("documents_with_term"), F.col("term_count")
         rarity = F.log(1 + (size - holding + 0.5) / (holding + 0.5))
         weight = (K1 + 1) * occurrences / (occurrences + K1 * (1 - B + B * F.col("length") / mean_length))
-        scores = matches.groupBy("search_id", self.key).agg(F.sum(rarity * weight).alias("score"))
+        scores = matches.groupBy("search_id", self.key, *attributes).agg(F.sum(rarity * weight).alias("score"))
         best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), self.key], limit, "hit_rank")
-        return best.join(documents, self.key).select("search_id", "hit_rank", self.key, "score", *attributes)
+        return best.select("search_id", "hit_rank", self.key, "score", *attributes)
 
     @property
     def _documents(self) -> Table:
@@ -110,7 +112,7 @@ class SearchIndex:
         postings = live.select(self.key, self.version, F.inline(tally(terms(self.text))))
         return postings.select("term", self.key, self.version, "term_count").sortWithinPartitions("term")
 
-    def _live(self, documents: DataFrame, postings: DataFrame, attributes) -> DataFrame:
+    def _live(self, documents: DataFrame, postings: DataFrame, attributes: Sequence[str]) -> DataFrame:
         current = postings.join(documents.select(self.key, self.version, *attributes), [self.key, self.version])
         holders = current.groupBy("term").agg(F.count("*").alias("documents_with_term"))
         return join_lookup(current, holders, "term", "left")

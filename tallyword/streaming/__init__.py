@@ -1,8 +1,8 @@
 """Jobs that keep stored tables current as rows or files arrive in a folder.
 
-Each `start_*` function returns a running query. It records its progress in its `out_dir` and picks up from there
-after a stop. Every batch is stored under its number, so a replayed batch changes nothing. There are no watermarks:
-nothing is dropped for being late.
+Given an interval, a `start_*` function returns a running query; without one, it catches up and returns. Either way
+it records its progress in its `out_dir` and picks up from there after a stop. Every batch is stored under its number,
+so a replayed batch changes nothing. There are no watermarks: nothing is dropped for being late.
 
 Beside each stands a job that replays an input table through it in waves, stopping and restarting in between. That
 backfills the stored tables, and shows that they come out the same as the batch jobs' results.

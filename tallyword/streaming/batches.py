@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyword.sources import storage
+
 
 def watch_rows(spark: SparkSession, inbox: str, columns: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the rows in the Parquet files below `inbox`, however old a file is when it turns up."""
@@ -16,11 +18,17 @@ def watch_rows(spark: SparkSession, inbox: str, columns: str, files_per_batch: i
 def start_batches(
     stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, str], None], every: timedelta | None
 ) -> StreamingQuery:
-    """Call `store(batch, load_id)` at the interval `every`. With None, work off what has arrived and then stop."""
-    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
-        .option("checkpointLocation", progress_dir)
-        .trigger(**trigger)
-        .start()
-    )
+    """Call `store(batch, load_id)` at the interval `every`. With None, work off what has arrived and return then.
+
+    If nothing has ever arrived by that time, an empty batch is stored, so that the tables are there to be read.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.option("checkpointLocation", progress_dir)
+    writer = writer.foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
+    if every:
+        return writer.trigger(processingTime=f"{every.total_seconds():f} seconds").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if not storage.last_match(spark, f"{progress_dir}/commits/*"):
+        store(spark.createDataFrame([], stream.schema), "nothing yet")
+    return query

@@ -119,5 +119,5 @@ def _replay(files: DataFrame, start: Callable[[SparkSession, str, str], Streamin
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with temporary_settings(spark, listing_tasks):
         for _ in deliver_files(files, f"{out_dir}/inbox", waves):
-            start(spark, f"{out_dir}/inbox", out_dir).awaitTermination()
+            start(spark, f"{out_dir}/inbox", out_dir)
     return out_dir

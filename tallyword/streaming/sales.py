@@ -84,7 +84,7 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str, waves: int = WAVES)
     out_dir = new_folder(spark, "daily-revenue")
     orders = read_input(spark, data_dir, "pos_orders").select(*_ORDER_KEYS, *_ORDER_AMOUNTS)
     for _ in deliver_rows(orders, f"{out_dir}/inbox", waves):
-        start_daily_revenue(spark, f"{out_dir}/inbox", out_dir).awaitTermination()
+        start_daily_revenue(spark, f"{out_dir}/inbox", out_dir)
     return Table(spark, f"{out_dir}/daily_revenue").read()
 
 
@@ -95,7 +95,7 @@ def food_cost_stream(spark: SparkSession, data_dir: str, waves: int = WAVES) ->
     orders = deliver_rows(read_input(spark, data_dir, "pos_orders").select(*_ORDER_KEYS), order_inbox, waves)
     lines = deliver_rows(read_input(spark, data_dir, "order_items").select(*_LINE_COLUMNS), line_inbox, waves)
     for _ in zip(orders, lines):
-        start_food_cost(spark, order_inbox, line_inbox, out_dir).awaitTermination()
+        start_food_cost(spark, order_inbox, line_inbox, out_dir)
     return Table(spark, f"{out_dir}/food_cost").read()
 
 

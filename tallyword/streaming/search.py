@@ -30,7 +30,7 @@ def search_index_refresh(spark: SparkSession, data_dir: str, waves: int = WAVES)
     """Replay the feed of changes as a stream, and return the stored index: one row per term and live listing."""
     out_dir = new_folder(spark, "listings")
     for _ in deliver_rows(read_input(spark, data_dir, "listing_changes"), f"{out_dir}/inbox", waves):
-        start_index_refresh(spark, f"{out_dir}/inbox", out_dir, target_lag=None).awaitTermination()
+        start_index_refresh(spark, f"{out_dir}/inbox", out_dir, target_lag=None)
     holders = F.col("documents_with_term").alias("listings_with_term")
     postings = listing_index(spark, out_dir).postings("room_type")
     return postings.select("term", "listing_id", "term_count", holders, "change_id", "room_type")

@@ -14,7 +14,7 @@ from tallyword.plans.listings.catalogue import listing_index
 from tallyword.sources.inputs import INPUT_COLUMNS
 from tallyword.sources.table import Table
 from tallyword.streaming import ingest, sales, search
-from tests.helpers import arrow_table, assert_matches_statement, frame, rows_of
+from tests.helpers import arrow_table, assert_matches_statement, frame, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -42,8 +42,8 @@ def crash_and_restart(monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died on purpose"):
             patch.setattr(Table, "_commit", commit_and_die)
-            start().awaitTermination()
-        start().awaitTermination()
+            start()
+        start()
 
     return run
 
@@ -70,7 +70,7 @@ def test_daily_revenue_counts_late_and_replayed_orders_once(spark, inbox, out_di
 
     today, long_ago = date(2025, 1, 20), date(2020, 1, 1)
     deliver(inbox, "pos_orders", [order("a", today, 10), order("u", None), order("b", date(2025, 1, 19))])
-    start().awaitTermination()
+    start()
     deliver(inbox, "pos_orders", [order("a", today, 20), order("late", long_ago), order("v", None)])
     crash_and_restart(start, dies_after)
     stored = Table(spark, f"{out_dir}/daily_revenue").read()
@@ -86,7 +86,7 @@ def test_food_cost_pairs_orders_and_lines_in_either_order(spark, inbox, out_dir,
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     deliver(inbox / "orders", "pos_orders", [order("order first", may), order("both", june)])
     deliver(inbox / "lines", "order_items", [line("line first", 100), line("both", 10)])
-    start().awaitTermination()
+    start()
     deliver(inbox / "orders", "pos_orders", [order("line first", None), order("both", june)])
     deliver(inbox / "lines", "order_items", [line("order first", 4), line("both", 1), line("never", 7)])
     crash_and_restart(start, dies_after)
@@ -99,7 +99,7 @@ def test_invoices_are_read_once_however_old_they_are(spark, inbox, out_dir, cras
         return ingest.start_invoice_ingest(spark, str(inbox), out_dir)
 
     (inbox / "new.txt").write_text("Invoice No: 1")
-    start().awaitTermination()
+    start()
     (inbox / "new.txt").write_text("Invoice No: overwritten")
     (inbox / "very old.txt").write_text("Invoice No: 2")
     os.utime(inbox / "very old.txt", (1, 1))
@@ -126,7 +126,7 @@ def test_retrieval_sees_a_book_as_soon_as_it_is_taken_in(spark, inbox, out_dir,
         return ingest.start_book_ingest(spark, str(inbox), out_dir)
 
     (inbox / "owls.txt").write_text("Owls hunt at night.")
-    start().awaitTermination()
+    start()
     (inbox / "bees.txt").write_text("\fBees make honey.")
     crash_and_restart(start, "book_chunks")
     questions = frame(spark, "question_id string, question string", [("1", "honey")])
@@ -144,3 +144,10 @@ def test_the_index_follows_its_feed_while_the_query_runs(spark, inbox, out_dir):
             assert terms == {summary, "summary", "description", "space"}
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    "job", [sales.food_cost_stream, ingest.ticket_stream_ingest, ingest.book_chunks_refresh, search.search_index_refresh]
+)
+def test_a_stream_to_which_nothing_came_leaves_an_empty_table(spark, tmp_path, job):
+    assert job(spark, write_inputs(tmp_path, pos_orders=[], order_items=[], stage_files=[], listing_changes=[])).isEmpty()
