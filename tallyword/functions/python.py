@@ -1,8 +1,11 @@
 """Running small Python helpers over Arrow batches."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -10,15 +13,22 @@ from pyspark.sql.types import DataType
 
 from tallyword.session import ship_package
 
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
-def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """A column function from a function of whole Arrow arrays."""
-    ship_package(SparkSession.active())
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function from a function of an array of texts, which gets a few megabytes without nulls or repeats."""
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
+
+    def apply(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        distinct = encoded.dictionary
+        portions = np.cumsum(pc.binary_length(distinct), dtype=np.int64) // _TEXT_BYTES_AT_ONCE
+        bounds = [*np.flatnonzero(np.diff(portions, prepend=-1)), len(distinct)]
+        results = [function(distinct[start:end]).cast(arrow_type) for start, end in pairwise(bounds)]
+        return pa.chunked_array(results, arrow_type).combine_chunks().take(encoded.indices)
 
-    return F.arrow_udf(apply, return_type)
+    return _shipped_udf(apply, return_type)
 
 
 def value_udf(function: Callable, return_type: str) -> Callable[..., Column]:
@@ -29,4 +39,9 @@ def value_udf(function: Callable, return_type: str) -> Callable[..., Column]:
         rows = zip(*(column.to_pylist() for column in columns))
         return pa.array([None if None in values else function(*values) for values in rows], arrow_type)
 
-    return batch_udf(apply, return_type)
+    return _shipped_udf(apply, return_type)
+
+
+def _shipped_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    ship_package(SparkSession.active())
+    return F.arrow_udf(function, return_type)

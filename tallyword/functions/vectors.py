@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName
@@ -11,6 +11,11 @@ from tallyword.functions.columns import ColumnOrName
 EMBEDDING = "embedding"
 
 
+def id_columns(vectors: DataFrame) -> list[str]:
+    """The columns that identify a row in a table of vectors."""
+    return [name for name in vectors.columns if name not in (EMBEDDING, "cells")]
+
+
 def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The cosine of two vectors of a row; null if either is all zeros. Different widths fail the query."""
 
@@ -34,10 +39,23 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[pa.Table
     return _keep(rows, pa.array(usable)), matrix
 
 
+def packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its floats. Spark stores and shuffles those many times faster than an array."""
+    values = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, values]).cast(pa.binary())
+
+
+def unpacked(rows: pa.Table, width: int) -> np.ndarray:
+    """The unit vectors of rows whose embeddings are packed."""
+    return to_unit_length(np.frombuffer(b"".join(rows[EMBEDDING].to_numpy()), np.float32).reshape(-1, width))
+
+
 def to_unit_length(matrix: np.ndarray) -> np.ndarray:
     """Each row divided by its length. Rows of zeros stay as they are."""
-    lengths = np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    matrix = matrix.astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    matrix /= np.where(lengths > 0, lengths, 1)[:, None]
+    return matrix
 
 
 def to_list_array(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:

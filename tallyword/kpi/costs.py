@@ -18,19 +18,13 @@ def line_cost() -> Column:
     return F.col("quantity") * F.col("unit_cost")
 
 
-def order_months(orders: DataFrame) -> DataFrame:
-    """How many completed orders bear each order id in each restaurant and month."""
-    keys = ["order_id", "location_id", month_of("order_date").alias("month")]
-    return completed(orders).groupBy(*keys).agg(F.count("*").alias("order_rows"))
-
-
-def line_totals(lines: DataFrame) -> DataFrame:
-    """Revenue and cost of goods of all lines that bear each order id."""
-    return lines.groupBy("order_id").agg(F.sum("line_total").alias("revenue"), F.sum(line_cost()).alias("cogs"))
+def line_sums() -> list[Column]:
+    """The aggregates `revenue` and `cogs`, the cost of goods, of a group of lines."""
+    return [F.sum("line_total").alias("revenue"), F.sum(line_cost()).alias("cogs")]
 
 
 def matched_totals(matches: DataFrame) -> DataFrame:
-    """From `order_months` joined to `line_totals`, the totals as if every order had been paired with every line."""
+    """From an id's number of `order_rows` and its `line_sums`, the totals as if every order had met every line."""
     return matches.select(
         "location_id",
         "month",
@@ -54,7 +48,10 @@ def food_cost_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Both sides are reduced per order id before they meet, so a much-repeated id makes neither pairs nor a hot task.
     """
-    return add_up_food_cost(matched_totals(order_months(orders).join(line_totals(lines), "order_id")))
+    keys = ["order_id", "location_id", month_of("order_date").alias("month")]
+    placed = completed(orders).groupBy(*keys).agg(F.count("*").alias("order_rows"))
+    sold = lines.groupBy("order_id").agg(*line_sums())
+    return add_up_food_cost(matched_totals(placed.join(sold, "order_id")))
 
 
 def labor_analysis(orders: DataFrame, shifts: DataFrame) -> DataFrame:

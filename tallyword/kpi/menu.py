@@ -12,18 +12,14 @@ from tallyword.kpi.sales import completed
 from tallyword.operators.joins import join_lookup
 
 
-def menu_with_categories(menu_items: DataFrame, categories: DataFrame) -> DataFrame:
-    """item_id, category_id, category_name and whether that category exists, for every dish."""
-    names = categories.select("category_id", "category_name", F.lit(True).alias("known_category"))
-    return menu_items.select("item_id", "category_id").join(names, "category_id", "left")
-
-
-def top_items(orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: date, months: int = 1) -> DataFrame:
+def top_items(
+    orders: DataFrame, lines: DataFrame, dishes: DataFrame, categories: DataFrame, as_of: date, months: int = 1
+) -> DataFrame:
     """Units, revenue, cost and gross profit of everything recently sold, best first, under the name rung up."""
     priced_lines = _total(F.col("unit_price").isNotNull().cast("int"))
-    return (
-        _sold_lines(orders, lines, menu, as_of, months)
-        .groupBy("item_name", "category_id", "category_name")
+    figures = (
+        _sold_lines(orders, lines, dishes, as_of, months)
+        .groupBy("item_name", "category_id")
         .agg(
             _units().alias("total_sold"),
             _revenue().alias("total_revenue"),
@@ -32,17 +28,23 @@ def top_items(orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: date,
             ratio(_total(F.col("unit_price")), priced_lines).alias("avg_price"),
             F.count_distinct("order_id").alias("num_orders"),
         )
-        .orderBy(F.desc("total_revenue"), "item_name", "category_id")
     )
+    return _with_category_names(figures, categories).orderBy(F.desc("total_revenue"), "item_name", "category_id")
 
 
 def slow_moving_items(
-    orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: date, months: int = 3, fewer_than: int = 10
+    orders: DataFrame,
+    lines: DataFrame,
+    dishes: DataFrame,
+    categories: DataFrame,
+    as_of: date,
+    months: int = 3,
+    fewer_than: int = 10,
 ) -> DataFrame:
     """Dishes that sold recently, but fewer than `fewer_than` units, slowest first."""
-    return (
-        _sold_lines(orders, lines, menu, as_of, months)
-        .groupBy("item_name", "category_id", "category_name")
+    figures = (
+        _sold_lines(orders, lines, dishes, as_of, months)
+        .groupBy("item_name", "category_id")
         .agg(
             _units().alias("total_sold"),
             _revenue().alias("total_revenue"),
@@ -50,18 +52,17 @@ def slow_moving_items(
             F.datediff(F.max("last_date"), F.min("first_date")).alias("days_active"),
         )
         .where(F.col("total_sold") < fewer_than)
-        .orderBy("total_sold", "item_name", "category_id")
     )
+    return _with_category_names(figures, categories).orderBy("total_sold", "item_name", "category_id")
 
 
 def category_performance(
-    orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: date, months: int = 1
+    orders: DataFrame, lines: DataFrame, dishes: DataFrame, categories: DataFrame, as_of: date, months: int = 1
 ) -> DataFrame:
     """Recent units, revenue, profit and margin per menu category. Lines outside known categories are left out."""
-    return (
-        _sold_lines(orders, lines, menu, as_of, months)
-        .where("known_category")
-        .groupBy("category_name", "category_id")
+    figures = (
+        _sold_lines(orders, lines, dishes, as_of, months)
+        .groupBy("category_id")
         .agg(
             F.count_distinct("order_id").alias("orders_with_category"),
             _units().alias("total_items_sold"),
@@ -70,12 +71,13 @@ def category_performance(
             (_revenue() - _cost()).alias("gross_profit"),
         )
         .withColumn("profit_margin_percentage", percentage("gross_profit", "total_revenue"))
-        .orderBy(F.desc("total_revenue"), "category_id")
     )
+    named = figures.join(categories, "category_id").select("category_name", *figures.columns)
+    return named.orderBy(F.desc("total_revenue"), "category_id")
 
 
-def _sold_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: date, months: int) -> DataFrame:
-    """The lines of recent completed orders, each once.
+def _sold_lines(orders: DataFrame, lines: DataFrame, dishes: DataFrame, as_of: date, months: int) -> DataFrame:
+    """The lines of recent completed orders, each once, with the category_id of its dish.
 
     A line counts for every order that bears its order id. It carries that number as `order_rows` instead of being
     repeated, so an id shared by many orders and many lines cannot multiply rows.
@@ -90,7 +92,13 @@ def _sold_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame, as_of: dat
             F.max("order_date").alias("last_date"),
         )
     )
-    return join_lookup(join_lookup(lines, recent, "order_id"), menu, "item_id", "left")
+    sold = join_lookup(lines, recent, "order_id")
+    return join_lookup(sold, dishes.select("item_id", "category_id"), "item_id", "left")
+
+
+def _with_category_names(figures: DataFrame, categories: DataFrame) -> DataFrame:
+    keys = ["item_name", "category_id"]
+    return figures.join(categories, "category_id", "left").select(*keys, "category_name", *figures.drop(*keys).columns)
 
 
 def _total(value: Column) -> Column:

@@ -21,16 +21,17 @@ def completed(orders: DataFrame) -> DataFrame:
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
     """Revenue, distinct orders, tips and discounts per restaurant and day."""
-    return (
-        completed(orders)
-        .groupBy("location_id", F.col("order_date").alias("transaction_date"))
-        .agg(
-            F.count_distinct("order_id").alias("num_orders"),
-            money_sum("total_amount").alias("daily_revenue"),
-            mean("total_amount").alias("avg_order_value"),
-            money_sum("tip_amount").alias("total_tips"),
-            money_sum("discount_amount").alias("total_discounts"),
-        )
+    return daily_totals(completed(orders), num_orders=F.count_distinct("order_id"))
+
+
+def daily_totals(rows: DataFrame, num_orders: Column) -> DataFrame:
+    """The figures of `daily_revenue` over all `rows`. Streams count their orders in another way than batches."""
+    return rows.groupBy("location_id", F.col("order_date").alias("transaction_date")).agg(
+        num_orders.alias("num_orders"),
+        money_sum("total_amount").alias("daily_revenue"),
+        mean("total_amount").alias("avg_order_value"),
+        money_sum("tip_amount").alias("total_tips"),
+        money_sum("discount_amount").alias("total_discounts"),
     )
 
 

@@ -5,13 +5,15 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyword.functions.word_batch import as_strings
 from tallyword.models.chat import ChatModel, Message, Options, last_user_message
 from tallyword.models.summary import pick_key_sentences
 
-_CALLER_LINE = re.compile(r"^\s*customer:(.*)", re.IGNORECASE | re.MULTILINE)
+_CALLER_LINE = re.compile(r"^[ \t]*customer:(.*)", re.IGNORECASE | re.MULTILINE)
 _TERM = re.compile(r"[^\W_]+")
 
 
@@ -37,13 +39,19 @@ class CallNotes(ChatModel):
         return cls(most_logged("product", max_products), most_logged("damage_type", max_defects))
 
     def reply(self, messages: Sequence[Message], options: Options) -> str:
-        call = last_user_message(messages)
-        lowered = call.lower()
+        return self.reply_to_all([messages], options)[0]
+
+    def reply_to_all(self, chats: Sequence[Sequence[Message]], options: Options) -> list[str]:
+        calls = [last_user_message(messages) for messages in chats]
+        summaries = pick_key_sentences(pa.array(map(_callers_part, calls), pa.large_string())).field("summary")
+        return [self._notes(call.lower(), summary) for call, summary in zip(calls, as_strings(summaries))]
+
+    def _notes(self, lowered: str, summary: str) -> str:
         mentioned = set(_TERM.findall(lowered))
         notes = {
             "product_name": self._product(lowered, mentioned),
             "defect": self._defect(mentioned),
-            "summary": self._summary(call),
+            "summary": " ".join(summary.split()[: self.max_summary_words]),
         }
         return json.dumps({name: value for name, value in notes.items() if value}, ensure_ascii=False)
 
@@ -56,6 +64,8 @@ class CallNotes(ChatModel):
         best = max(covered, key=covered.get, default=None)
         return best if best and covered[best] > 0.5 else None
 
-    def _summary(self, call: str) -> str:
-        summary = pick_key_sentences("\n".join(_CALLER_LINE.findall(call)))[1] or pick_key_sentences(call)[1]
-        return " ".join(summary.split()[: self.max_summary_words])
+
+def _callers_part(call: str) -> str:
+    """The customer's lines, or the whole call if those have nothing to read."""
+    said = "\n".join(_CALLER_LINE.findall(call))
+    return said if any(map(str.isalpha, said)) else call

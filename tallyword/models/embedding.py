@@ -1,9 +1,8 @@
 """Embedding models, and a stand-in that hashes terms."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 from hashlib import md5
 from typing import Protocol
 
@@ -11,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tallyword.functions.python import batch_udf
+from tallyword.functions.python import text_udf
 from tallyword.functions.vectors import to_list_array, to_unit_length
-
-_TERM = re.compile(r"[^\W_]+")
+from tallyword.functions.word_batch import WordBatch, as_strings
 
 
 class Embedder(Protocol):
@@ -34,11 +32,10 @@ class HashingEmbedder:
     width: int = 768
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        slot_of = _slot_finder(self.width)
-        counts = np.zeros((len(texts), self.width), np.float32)
-        for row, text in enumerate(texts):
-            counts[row] = np.bincount(np.fromiter(map(slot_of, _TERM.findall(text)), np.intp), minlength=self.width)
-        return counts
+        terms = WordBatch(pa.array(texts, pa.large_string()), digits=True)
+        slots = np.fromiter(map(_term_hash, as_strings(terms.vocabulary)), np.int64) % self.width
+        counts = np.bincount(terms.rows * self.width + slots[terms.codes], minlength=len(texts) * self.width)
+        return counts.reshape(-1, self.width).astype(np.float32)
 
 
 HASHING_EMBEDDER = HashingEmbedder()
@@ -46,25 +43,18 @@ HASHING_EMBEDDER = HashingEmbedder()
 
 def embedding_udf(embedder: Embedder, unit_length: bool = False) -> Callable[[Column], Column]:
     """Embeds each whole text; gives null for a null text or a vector of zeros. A wrong width fails the job."""
-    return batch_udf(partial(_embed_batch, embedder, unit_length), "array<float>")
+    return text_udf(partial(_embed, embedder, unit_length), "array<float>")
 
 
-def _embed_batch(embedder: Embedder, unit_length: bool, texts: pa.Array) -> pa.Array:
-    given = texts.drop_null().to_pylist()
-    matrix = np.asarray(embedder(given)) if given else np.zeros((0, embedder.width))
-    if matrix.shape != (len(given), embedder.width):
-        raise ValueError(f"{embedder.name} gave shape {matrix.shape} for {len(given)} texts of width {embedder.width}")
+def _embed(embedder: Embedder, unit_length: bool, texts: pa.Array) -> pa.Array:
+    matrix = np.asarray(embedder(as_strings(texts)))
+    if matrix.shape != (len(texts), embedder.width):
+        raise ValueError(f"{embedder.name} gave shape {matrix.shape} for {len(texts)} texts of width {embedder.width}")
     has_direction = matrix.any(axis=1)
-    present = texts.is_valid().to_numpy(zero_copy_only=False)
-    present[present] = has_direction
     matrix = matrix[has_direction]
-    return to_list_array((to_unit_length(matrix) if unit_length else matrix).astype(np.float32), present)
-
+    return to_list_array(np.asarray(to_unit_length(matrix) if unit_length else matrix, np.float32), has_direction)
 
-@cache
-def _slot_finder(width: int) -> Callable[[str], int]:
-    @lru_cache(maxsize=1 << 19)
-    def slot_of(term: str) -> int:
-        return int.from_bytes(md5(term.lower().encode(), usedforsecurity=False).digest()[:4]) % width
 
-    return slot_of
+@lru_cache(maxsize=1 << 19)
+def _term_hash(term: str) -> int:
+    return int.from_bytes(md5(term.encode(), usedforsecurity=False).digest()[:4])

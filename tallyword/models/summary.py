@@ -1,33 +1,43 @@
 """Summarizers: functions from a text column to struct(sentence_count, summary)."""
 
-import heapq
-import re
-import string
-from collections import Counter
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tallyword.functions.python import value_udf
-from tallyword.functions.text import words_in
+from tallyword.functions.python import text_udf
+from tallyword.functions.word_batch import WordBatch
 
 Summarizer = Callable[[Column], Column]
 
-_SENTENCE_END = re.compile(r"([.!?]) ")
-
 
 def key_sentences(text: Column, limit: int = 3) -> Column:
     """The stand-in summarizer. A text is scored against itself only, so this needs no shuffle."""
-    return value_udf(partial(pick_key_sentences, limit=limit), "struct<sentence_count: int, summary: string>")(text)
-
-
-def pick_key_sentences(text: str, limit: int = 3) -> tuple[int, str]:
-    """The number of sentences, and those whose words are on average most frequent in the text (Luhn, 1958)."""
-    pieces = _SENTENCE_END.sub("\\1\n", text).split("\n")
-    sentences = [(piece, found) for piece in pieces if (found := words_in(piece))]
-    frequency = Counter(chain.from_iterable(found for _, found in sentences))
-    scores = [sum(map(frequency.__getitem__, found)) / len(found) for _, found in sentences]
-    best = heapq.nlargest(limit, range(len(sentences)), key=scores.__getitem__)
-    return len(sentences), " ".join(sentences[position][0].strip(string.whitespace) for position in sorted(best))
+    return text_udf(partial(pick_key_sentences, limit=limit), "struct<sentence_count: int, summary: string>")(text)
+
+
+def pick_key_sentences(texts: pa.Array, limit: int = 3) -> pa.StructArray:
+    """Per text, the number of sentences and those whose words are on average most frequent in it (Luhn, 1958).
+
+    A sentence ends at a line feed, or at a space after '.', '!' or '?'. Ties go to the earlier sentence.
+    """
+    for mark in ".!?":
+        texts = pc.replace_substring(texts, f"{mark} ", f"{mark}\n")
+    lines = pc.split_pattern(texts, "\n")
+    pieces = pc.ascii_trim_whitespace(lines.flatten())
+    words = WordBatch(pieces)
+    sentences, lengths = np.unique(words.rows, return_counts=True)
+    text_of_piece = pc.list_parent_indices(lines).to_numpy()
+    scores = np.bincount(words.rows, words.frequencies(text_of_piece))[sentences] / lengths
+
+    owners = text_of_piece[sentences]
+    best_first = np.lexsort((-scores, owners))
+    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    chosen = np.sort(sentences[best_first[places < limit]])
+    counts = np.bincount(owners, minlength=len(texts))
+    summaries = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts.clip(max=limit))), pieces.take(chosen))
+    joined = pc.binary_join(summaries, pa.scalar(" ", pieces.type))
+    return pa.StructArray.from_arrays([counts, joined], ["sentence_count", "summary"])

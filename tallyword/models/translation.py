@@ -5,19 +5,19 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-import regex
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import let
-from tallyword.functions.python import value_udf
-from tallyword.functions.text import WORD, words
+from tallyword.functions.python import text_udf
+from tallyword.functions.text import words
+from tallyword.functions.word_batch import WordBatch, as_strings
 from tallyword.operators.joins import join_lookup
 
 ENGLISH = "en"
 
-_AROUND_WORDS = regex.compile(f"({WORD})")
-
 
 class Translator(Protocol):
     """Adds the column `output`, a struct(text, words_replaced). A `source` of None means any language."""
@@ -41,7 +41,7 @@ class GlossaryTranslator:
         entries = dictionary.limit(self.max_shipped_words + 1).collect()
         if len(entries) > self.max_shipped_words:
             return _translate_by_join(rows, text, output, dictionary)
-        translate = value_udf(partial(_replace_words, dict(entries)), "struct<text: string, words_replaced: int>")
+        translate = text_udf(partial(_replace_words, dict(entries)), "struct<text: string, words_replaced: int>")
         return rows.withColumn(output, translate(F.col(text)))
 
     def as_function(self) -> Callable[[str, str, str], str]:
@@ -53,7 +53,7 @@ class GlossaryTranslator:
         languages = sorted({entry.language for entry in shipped if entry.language})
         directions = [("", ENGLISH), *((name, ENGLISH) for name in languages), *((ENGLISH, name) for name in languages)]
         dictionaries = {direction: dict(self.dictionary(*direction).collect()) for direction in directions}
-        return lambda text, source, target: _replace_words(dictionaries[source, target], text)[0]
+        return lambda text, source, target: _replace_words(dictionaries[source, target], pa.array([text]))[0][0].as_py()
 
     def dictionary(self, source: str | None, target: str) -> DataFrame:
         """One row per `word` with its `replacement`. Two foreign languages are bridged through English."""
@@ -73,11 +73,12 @@ class GlossaryTranslator:
         return entries.groupBy(word).agg(F.min_by(replacement, "code")).toDF("word", "replacement")
 
 
-def _replace_words(dictionary: dict[str, str], text: str) -> tuple[str, int]:
-    pieces = _AROUND_WORDS.split(text)
-    found = list(map(dictionary.get, map(str.lower, pieces[1::2])))
-    pieces[1::2] = [old if new is None else new for old, new in zip(pieces[1::2], found)]
-    return "".join(pieces), len(found) - found.count(None)
+def _replace_words(dictionary: dict[str, str], texts: pa.Array) -> pa.StructArray:
+    said = WordBatch(texts)
+    replacements = pa.array(map(dictionary.get, as_strings(said.vocabulary)), pa.string())
+    replaced = replacements.is_valid().to_numpy(zero_copy_only=False)[said.codes]
+    counts = np.bincount(said.rows[replaced], minlength=len(texts))
+    return pa.StructArray.from_arrays([said.replaced(replacements), counts], ["text", "words_replaced"])
 
 
 def _translate_by_join(rows: DataFrame, text: str, output: str, dictionary: DataFrame) -> DataFrame:

@@ -27,20 +27,18 @@ def audit_keys(tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck]) -> D
     """
     numbered = list(enumerate(checks))
 
-    def cell(number: int, column: str, is_parent: bool) -> str:
-        return f"struct({number} AS check, string(`{column}`) AS value, {is_parent} AS is_parent)"
+    def cells(rows: DataFrame, columns: Mapping[int, str], is_parent: bool) -> DataFrame:
+        values = [F.col(column).cast("string").alias(str(number)) for number, column in columns.items()]
+        unpivoted = rows.select(*values).unpivot([], None, "check", "value")
+        return unpivoted.select(F.col("check").cast("int"), "value", F.lit(is_parent).alias("is_parent"))
 
-    def own_cells(name: str) -> DataFrame:
-        cells = [cell(number, check.column, False) for number, check in numbered if check.table == name]
-        return tables[name].selectExpr(f"inline(array({', '.join(cells)}))")
-
-    parent_cells = [
-        check.parent.selectExpr(f"inline(array({cell(number, check.parent.columns[0], True)}))")
-        for number, check in numbered
-        if check.parent is not None
+    own_cells = [
+        cells(tables[name], {number: check.column for number, check in numbered if check.table == name}, False)
+        for name in dict.fromkeys(check.table for check in checks)
     ]
+    parent_cells = [cells(c.parent, {number: c.parent.columns[0]}, True) for number, c in numbered if c.parent]
     values = (
-        union_all([*map(own_cells, dict.fromkeys(check.table for check in checks)), *parent_cells])
+        union_all(own_cells + parent_cells)
         .groupBy("check", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
     )

@@ -19,25 +19,28 @@ from tallyword.session import ship_package
 
 # All centres travel to every task, so their number times their width is limited: 2^24 values are 128 MB.
 MAX_CENTRE_VALUES = 1 << 24
+# How many vectors centres are first fitted to.
+SAMPLE_ROWS = 4_096
 
-_SEED_SAMPLE_ROWS = 4_096
 _SEED_PASSES = 20
 _FIXED_POINT = 1 << 24
 _SCORES_AT_ONCE = 1 << 22
 
 
 def seed_centres(vectors: DataFrame, width: int, cells: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """Up to `cells` unit centres, fitted to a sample of fixed size. Each is the nearest centre of some vector."""
+    """Up to `cells` unit centres, fitted to a sample of fixed size."""
     if cells * width > MAX_CENTRE_VALUES:
         raise ValueError(f"{cells} centres of width {width} are too many to send to every task")
-    size = max(_SEED_SAMPLE_ROWS, cells)
+    size = max(SAMPLE_ROWS, cells)
     present = vectors.where(F.array_size(EMBEDDING) == width)
     draw = Draws(vectors.drop(EMBEDDING).columns, seed).fraction("seeds")
     thinned = present.where(draw * present.count() < 2 * size)
     _, sample = unit_vectors(thinned.orderBy(draw).limit(size).select(EMBEDDING).toArrow(), width)
-    if not len(sample):
-        return sample
+    return fit_centres(sample, cells) if len(sample) else sample
 
+
+def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """Up to `cells` unit centres for some unit vectors in random order. Each is the nearest centre of one of them."""
     first_of_each = {vector.tobytes(): vector for vector in sample}
     centres = np.array(list(first_of_each.values())[:cells])
     owners = _nearest(sample, centres)
@@ -68,10 +71,24 @@ def settle_cells(
     raise RuntimeError(f"the cells did not settle in {max_passes} passes")
 
 
-def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """The usable vectors with `cells`: the numbers of their `count` nearest centres."""
-    ship_package(vectors.sparkSession)
-    return vectors.mapInArrow(partial(_route, centres, count), _extended(vectors, "cells array<int>"))
+def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """For each unit vector, the positions of its `count` nearest centres, or of all if there are fewer."""
+    count = min(count, len(centres))
+    if count == 1:
+        return _nearest(matrix, centres)[:, None]
+    return np.argpartition(_scores(matrix, centres), -count, axis=1)[:, -count:]
+
+
+def scorable_pieces(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Usable rows with their unit vectors, few enough at a time to be scored against all centres."""
+    step = max(1, _SCORES_AT_ONCE // max(len(centres), 1))
+    for batch in batches:
+        for start in range(0, batch.num_rows, step):
+            rows, matrix = unit_vectors(batch.slice(start, step), centres.shape[1])
+            if len(matrix):
+                yield rows, matrix
 
 
 def centre_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
@@ -104,7 +121,7 @@ def _tally(
 ) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(current.shape, np.int64)
     members, unsettled = np.zeros((2, len(current)), np.int64)
-    for _, matrix in _pieces(batches, current):
+    for _, matrix in scorable_pieces(batches, current):
         owners = _nearest(matrix, current)
         gain = np.einsum("ij,ij->i", matrix, current[owners] - current[_nearest(matrix, earlier)])
         cells, sums = _sums(np.rint(matrix * _FIXED_POINT).astype(np.int64), owners)
@@ -118,32 +135,12 @@ def _tally(
 
 
 def _place(dividing: np.ndarray, centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, matrix in _pieces(batches, centres):
+    for rows, matrix in scorable_pieces(batches, centres):
         owners = _nearest(matrix, dividing)
         similarity = np.einsum("ij,ij->i", matrix, centres[owners])
         yield rows.append_column("cell", pa.array(owners, pa.int32())).append_column("similarity", pa.array(similarity))
 
 
-def _route(centres: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    count = min(count, len(centres))
-    for rows, matrix in _pieces(batches, centres):
-        if count == 1:
-            cells = _nearest(matrix, centres)[:, None]
-        else:
-            cells = np.argpartition(_scores(matrix, centres), -count, axis=1)[:, -count:]
-        yield rows.append_column("cells", to_list_array(cells.astype(np.int32)))
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Usable rows with their unit vectors, few enough at a time to be scored against all centres."""
-    step = max(1, _SCORES_AT_ONCE // max(len(centres), 1))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            rows, matrix = unit_vectors(batch.slice(start, step), centres.shape[1])
-            if len(matrix):
-                yield rows, matrix
-
-
 def _scores(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Rounded, because the last bits of a product can depend on where in the batch a vector stands."""
     return np.round(matrix @ centres.T, 9)

@@ -15,10 +15,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, as_column, constant
+from tallyword.functions.word_batch import as_strings
 from tallyword.models.chat import ROLES, ChatModel, Message, Options
 from tallyword.models.guard import Guard, word_guard
 from tallyword.models.stand_ins import STAND_IN_MODELS
@@ -27,6 +28,10 @@ from tallyword.session import ship_package
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
+# A history is one model input and one row. This is far beyond what a model reads, and well within what a task holds.
+MAX_HISTORY_BYTES = 512 << 20
+
+_BYTES_AROUND_A_TURN = 64
 _OUTCOME_COLUMNS = "_request binary, _call string, count bigint, response string, error string, flagged boolean"
 
 
@@ -61,13 +66,16 @@ def chat(user: ColumnOrName, system: str | None = None) -> Column:
     return F.when(user.isNotNull(), F.array(*messages))
 
 
-def chat_histories(turns: DataFrame, key: str) -> DataFrame:
+def chat_histories(turns: DataFrame, key: str, max_bytes: int = MAX_HISTORY_BYTES) -> DataFrame:
     """One row of ordered `messages` per conversation, from rows of turn, role and text.
 
-    Rows without text or with an unknown role are left out, and unnumbered turns come last. A history is one model
-    input, so it has to fit in one row.
+    Rows without text or with an unknown role are left out, and unnumbered turns come last. Conversations are measured
+    before any is gathered. One that exceeds `max_bytes` cannot be sent whole, and raises ValueError.
     """
     usable = F.col("role").isin(*ROLES) & F.col("text").isNotNull()
+    sizes = turns.where(usable).groupBy(key).agg(F.sum(F.octet_length("text") + _BYTES_AROUND_A_TURN).alias("bytes"))
+    if too_long := sizes.where(F.col("bytes") > max_bytes).orderBy(F.desc("bytes")).first():
+        raise ValueError(f"conversation {too_long[key]!r} takes {too_long.bytes} bytes; the limit is {max_bytes}")
     in_order = F.sort_array(F.collect_list(F.when(usable, F.struct(F.isnull("turn"), "turn", "role", "text"))))
     messages = F.transform(in_order, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
     return turns.groupBy(key).agg(messages.alias("messages"))
@@ -115,26 +123,30 @@ class Completer:
         self._check(calls, row_key, strict)
         spark = rows.sparkSession
         replies = Table(spark, store or new_folder(spark, "replies"))
-        run = uuid4().hex
-        asked = _with_requests(rows, messages, calls, label, row_key)
+        run, resuming = uuid4().hex, replies.exists()
+        prompted = _with_prompts(rows, messages, calls, row_key)
 
-        pending = (
-            asked.where(F.col("_messages").isNotNull())
-            .groupBy("_request")
-            .agg(F.first("_call").alias("_call"), F.first("_messages").alias("_messages"), F.count("*").alias("count"))
+        prompts = (
+            prompted.where(F.col("_messages").isNotNull())
+            .groupBy("_prompt", "_samples")
+            .agg(F.first("_messages").alias("_messages"), F.count("*").alias("count"))
         )
-        if replies.exists():
+        pending = _with_requests(prompts, {call.signature: call for call in calls.values()}, "_call")
+        if resuming:
             pending = pending.join(replies.read().where(F.col("error").isNull()), "_request", "left_anti")
         for part in _in_parts(pending, commits):
-            replies.append(self._send(part, list(calls.values())).withColumn("run", F.lit(run)))
-            failures = replies.read().where((F.col("run") == run) & F.col("error").isNotNull())
-            if strict and (failure := failures.agg(F.min("error")).first()[0]):
+            failures = Observation()
+            sent = self._send(part, calls.values()).observe(failures, F.min("error").alias("error"))
+            replies.append(sent.withColumn("run", F.lit(run)))
+            if strict and (failure := failures.get.get("error")):
                 raise CompletionError(failure)
 
         outcomes = replies.read().where(F.col("error").isNull() | (F.col("run") == run))
         known = outcomes.select("_request", F.struct("response", "error", "flagged").alias("completion"))
         not_sent = constant({"flagged": False}, "struct<response: string, error: string, flagged: boolean>")
-        answered = join_lookup(asked.drop("_call", "_messages"), known, "_request", "left", rows_per_key=outcomes)
+        asked = _with_requests(prompted.drop("_messages"), calls, label)
+        # The counts that earlier runs stored say nothing about which prompts are common among these rows.
+        answered = join_lookup(asked, known, "_request", "left", rows_per_key=None if resuming else outcomes)
         return answered.drop("_request").withColumn("completion", F.coalesce("completion", not_sent))
 
     def reply(self, model: str, messages: list[Message], options: Options) -> str:
@@ -205,21 +217,30 @@ def reply_store(out_dir: str | None) -> str | None:
     return out_dir and f"{out_dir}/replies"
 
 
-def _with_requests(
-    rows: DataFrame, messages: Column, calls: Mapping[str, Call], label: str, row_key: Sequence[str]
-) -> DataFrame:
-    """Repeat each row per call, with `_request`: a digest of everything that its reply depends on."""
-    variants = constant(
-        [{label: name, "_call": call.signature, "_samples": call.options.samples} for name, call in calls.items()],
-        f"array<struct<{label}: string, _call: string, _samples: boolean>>",
-    )
+def _with_prompts(rows: DataFrame, messages: Column, calls: Mapping[str, Call], row_key: Sequence[str]) -> DataFrame:
+    """Add `_messages` and their digest `_prompt`. For calls that sample, a row comes again with its key added to it."""
+    framed = F.transform("_messages", lambda m: F.concat_ws(" ", m["role"], F.octet_length(m["content"]), m["content"]))
     own_row = F.when(F.col("_samples"), F.to_json(F.struct(*row_key))).otherwise("") if row_key else F.lit("")
     return (
         rows.withColumn("_messages", messages)
-        .withColumn("_digest", F.sha2(F.to_json("_messages"), 256))
-        .select("*", F.inline(variants))
-        .withColumn("_request", F.unhex(F.sha2(F.concat("_digest", "_call", own_row), 256)))
-        .drop("_digest", "_samples")
+        .withColumn("_prompt", F.sha2(F.array_join(framed, "\n"), 256))
+        .withColumn("_samples", F.explode(F.lit(sorted({call.options.samples for call in calls.values()}))))
+        .withColumn("_prompt", F.concat("_prompt", own_row))
+    )
+
+
+def _with_requests(prompted: DataFrame, calls: Mapping[str, Call], label: str) -> DataFrame:
+    """Repeat each row per call, with the call's key in `label` and `_request`: a digest of all that decides a reply."""
+
+    def variants(samples: bool) -> Column:
+        signatures = {name: call.signature for name, call in calls.items() if call.options.samples == samples}
+        return constant(signatures, "map<string, string>")
+
+    fitting = F.when(F.col("_samples"), variants(True)).otherwise(variants(False))
+    return (
+        prompted.select("*", F.explode(fitting).alias(label, "_signature"))
+        .withColumn("_request", F.unhex(F.sha2(F.concat("_prompt", "_signature"), 256)))
+        .drop("_prompt", "_samples", "_signature")
     )
 
 
@@ -236,6 +257,6 @@ def _in_parts(requests: DataFrame, parts: int) -> list[DataFrame]:
 
 def _chats(messages: pa.ListArray) -> list[list[Message]]:
     """Converts column by column, which is several times faster than `to_pylist` on nested values."""
-    roles, contents = (column.to_pylist() for column in messages.flatten().flatten())
+    roles, contents = map(as_strings, messages.flatten().flatten())
     turns = (Message(role=role, content=content) for role, content in zip(roles, contents))
     return [list(islice(turns, length)) for length in messages.value_lengths().to_numpy()]

@@ -1,8 +1,8 @@
 """The nearest stored vectors for each of many questions, by cosine.
 
-Both inputs have the column `embedding`; their other columns identify the row and must not share names. A vector
-that lacks `width` finite values, or is all zeros, never matches. Results have the questions' columns, hit_rank, the
-corpus's columns and similarity. They are ranked by cosine rounded to six places, ties to the lower id.
+Both inputs have the column `embedding`, an array of floats; their other columns identify the row and must not share
+names. A vector that lacks `width` finite values, or is all zeros, never matches. Results have the questions' columns,
+hit_rank, the corpus's columns and similarity. They are ranked by cosine rounded to six places, ties to the lower id.
 
 Scores are matrix products inside tasks, which emit only their best `k` per question. Pairs never become rows.
 """
@@ -19,16 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyword.functions.vectors import EMBEDDING, unit_vectors
-from tallyword.operators.cells import MAX_CENTRE_VALUES, seed_centres, with_nearest_cells
+from tallyword.functions.vectors import EMBEDDING, id_columns, unit_vectors, unpacked
+from tallyword.operators.cell_tree import FAN_OUT, descend, split_cells, with_nearest_cells
+from tallyword.operators.cells import seed_centres
+from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.partitioning import side_by_side
 from tallyword.operators.ranking import top_per_group
+from tallyword.operators.tiles import compare_in_tiles
 from tallyword.session import ship_package
 from tallyword.sources.workspace import materialize
 
 # The most vector values that are broadcast, or that one side of a tile is meant to hold: 32 MB.
 BLOCK_VALUES = 1 << 23
+# A cell with more corpus rows than this is split into smaller ones.
+CELL_ROWS = 4_096
 
+_MAX_SPLITS = 5
+_PROBES_PER_SPLIT = 2
 _SCORES_AT_ONCE = 1 << 21
 
 
@@ -46,60 +53,68 @@ def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_v
         search = partial(_search_batches, spark.sparkContext.broadcast(first_block), k, width)
         candidates = corpus.mapInArrow(search, _candidate_columns(questions, corpus))
     else:
-        one_cell = F.array(F.lit(0))
-        sides = questions.withColumn("cells", one_cell), corpus.withColumn("cells", one_cell)
-        candidates = _search_cells(*sides, k, width, block_rows)
+        in_one_cell = [with_nearest_cells(side, np.ones((1, width)), 1) for side in (questions, corpus)]
+        candidates = _search_cells(*_stored(*in_one_cell), k, width, block_rows)
     return _ranked(candidates, questions, corpus, k)
 
 
 def approximately_nearest(
-    questions: DataFrame, corpus: DataFrame, k: int, width: int, probes: int = 4, block_values: int = BLOCK_VALUES
+    questions: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    width: int,
+    probes: int = 4,
+    cell_rows: int = CELL_ROWS,
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """`k` near corpus rows of each question, with their true cosines, when both sides are too large for `nearest`.
 
-    The n corpus rows are grouped into about √n cells, and a question is compared only with the rows of its `probes`
-    nearest cells. No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus
-    is read several times, so pass stored vectors.
+    The corpus is grouped into cells of similar vectors, and a question goes only to its `probes` nearest. A cell of
+    more than `cell_rows` rows is split in the same way, and its questions go on to their two nearest parts. So a
+    corpus 256 times as large costs each question about twice the work.
+
+    No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
+    times, so pass stored vectors.
     """
-    cells = max(1, min(math.isqrt(corpus.count()), MAX_CENTRE_VALUES // width))
-    centres = seed_centres(corpus, width, cells)
+    block_rows = max(1, block_values // width)
+    centres = seed_centres(corpus, width, max(1, min(math.isqrt(corpus.count()), FAN_OUT)))
     if not len(centres):
         return nearest(questions.limit(0), corpus, k, width)
-    routed = with_nearest_cells(questions, centres, max(probes, k)), with_nearest_cells(corpus, centres, 1)
-    sides = side_by_side(corpus.sparkSession, [partial(materialize, side, "cells") for side in routed])
-    return _ranked(_search_cells(*sides, k, width, max(1, block_values // width)), questions, corpus, k)
+    asked, placed = _stored(
+        with_nearest_cells(questions, centres, max(probes, k)), _first_copies(with_nearest_cells(corpus, centres, 1), k)
+    )
+    candidates = []
+    for _ in range(_MAX_SPLITS):
+        members = placed.withColumn("cell", F.col("cells")[0])
+        crowded = materialize(members.groupBy("cell").count().where(F.col("count") > cell_rows), "crowded-cells")
+        if crowded.isEmpty():
+            break
+        sized = join_lookup(members, crowded, "cell", "left", rows_per_key=crowded)
+        roomy = sized.where(F.isnull("count")).select(placed.columns)
+        candidates.append(_search_cells(asked, roomy, k, width, block_rows))
+        parts = materialize(split_cells(sized.where(F.isnotnull("count")), width, cell_rows), "cell-parts")
+        asked, placed = _stored(
+            descend(asked, parts, _PROBES_PER_SPLIT, width, block_rows), descend(placed, parts, 1, width, block_rows)
+        )
+    candidates.append(_search_cells(asked, placed, k, width, block_rows))
+    return _ranked(union_all(candidates), questions, corpus, k)
 
 
-def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_rows: int) -> DataFrame:
-    """Compare the rows that share one of their `cells`. A crowded cell is cut into as many tiles as it needs."""
-
-    def by_cell(side: DataFrame) -> DataFrame:
-        return side.withColumn("cell", F.explode("cells")).drop("cells")
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return by_cell(side).groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
-
-    # One row per cell, and the number of cells is bounded by MAX_CENTRE_VALUES.
-    grid = F.broadcast(blocks(questions, "question_block").join(blocks(corpus, "corpus_block"), "cell"))
-    tile = ["cell", "question_block", "corpus_block"]
-
-    def tiled(side: DataFrame, own: str, other: str):
-        return (
-            by_cell(side)
-            .join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64(*_ids(side)), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*_ids(side), EMBEDDING, *tile)
-            .groupBy(*tile)
-        )
+def _stored(*sides: DataFrame) -> list[DataFrame]:
+    return side_by_side(sides[0].sparkSession, [partial(materialize, side, "cells") for side in sides])
+
 
+def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Equal vectors cannot be split up, but since ties go to the lower id, only the first `k` can ever be hits."""
+    digested = corpus.withColumn("_digest", F.xxhash64(EMBEDDING))
+    return top_per_group(digested, ["_digest"], id_columns(corpus), k, "_copy").select(corpus.columns)
+
+
+def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_rows: int) -> DataFrame:
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return _best_matches(
-            *unit_vectors(asked.drop_columns(tile), width), *unit_vectors(stored.drop_columns(tile), width), k
-        )
+        return _best_matches(asked, unpacked(asked, width), stored, unpacked(stored, width), k)
 
-    tiles = tiled(questions, "question_block", "corpus_block").cogroup(tiled(corpus, "corpus_block", "question_block"))
-    return tiles.applyInArrow(search_tile, _candidate_columns(questions, corpus))
+    return compare_in_tiles(questions, corpus, search_tile, _candidate_columns(questions, corpus), block_rows)
 
 
 def _search_batches(
@@ -113,19 +128,21 @@ def _search_batches(
 def _best_matches(questions: pa.Table, asked: np.ndarray, corpus: pa.Table, stored: np.ndarray, k: int) -> pa.Table:
     """The best `k` of some corpus rows for each of some questions, given the unit vectors of both."""
     questions, corpus = questions.drop_columns(EMBEDDING), corpus.drop_columns(EMBEDDING)
-    k = min(k, len(stored))
+    # In this order the first of several best scores, which is the one that argmax finds, has the lowest id.
+    by_id = pc.sort_indices(corpus, [(name, "ascending") for name in corpus.column_names]).to_numpy()
+    stored, k = stored[by_id], min(k, len(stored))
     best, similarity = np.empty((len(asked), k), np.int64), np.empty((len(asked), k))
-    if k:
-        by_id = pc.sort_indices(corpus, [(name, "ascending") for name in corpus.column_names]).to_numpy()
-        handicap = np.argsort(by_id) / len(stored)
-        step = max(1, _SCORES_AT_ONCE // len(stored))
-        for start in range(0, len(asked), step):
-            rows = slice(start, start + step)
-            cosines = asked[rows] @ stored.T
-            best[rows] = np.argpartition(_millionths(cosines) - handicap, -k, axis=1)[:, -k:]
-            similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
+    step = max(1, _SCORES_AT_ONCE // max(len(stored), 1))
+    for start in range(0, len(asked), step):
+        rows = slice(start, start + step)
+        cosines = asked[rows] @ stored.T
+        scores = _millionths(cosines)
+        for rank in range(k):
+            best[rows, rank] = scores.argmax(axis=1)
+            np.put_along_axis(scores, best[rows, [rank]], -np.inf, axis=1)
+        similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
     asking = questions.take(np.arange(len(asked)).repeat(k))
-    found, cosines = corpus.take(best.ravel()), similarity.ravel()
+    found, cosines = corpus.take(by_id[best.ravel()]), similarity.ravel()
     return pa.table(
         [*asking.columns, *found.columns, cosines, _millionths(cosines)],
         [*asking.column_names, *found.column_names, "similarity", "_rounded"],
@@ -133,18 +150,15 @@ def _best_matches(questions: pa.Table, asked: np.ndarray, corpus: pa.Table, stor
 
 
 def _millionths(cosines: np.ndarray) -> np.ndarray:
-    return np.floor(cosines * 1e6 + 0.5)
+    scaled = cosines * 1e6 + 0.5
+    return np.floor(scaled, out=scaled)
 
 
 def _ranked(candidates: DataFrame, questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(candidates, _ids(questions), [F.desc("_rounded"), *_ids(corpus)], k, "hit_rank")
-    return best.select(*_ids(questions), "hit_rank", *_ids(corpus), "similarity")
-
-
-def _ids(side: DataFrame) -> list[str]:
-    return [name for name in side.columns if name not in (EMBEDDING, "cells")]
+    best = top_per_group(candidates, id_columns(questions), [F.desc("_rounded"), *id_columns(corpus)], k, "hit_rank")
+    return best.select(*id_columns(questions), "hit_rank", *id_columns(corpus), "similarity")
 
 
 def _candidate_columns(questions: DataFrame, corpus: DataFrame) -> StructType:
-    ids = [side.schema[name] for side in (questions, corpus) for name in _ids(side)]
+    ids = [side.schema[name] for side in (questions, corpus) for name in id_columns(side)]
     return StructType([*ids, *StructType.fromDDL("similarity double, _rounded double")])

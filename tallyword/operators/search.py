@@ -11,6 +11,7 @@ from tallyword.operators.joins import join_lookup
 from tallyword.operators.partitioning import spread
 from tallyword.operators.ranking import first_per_group, top_per_group
 from tallyword.sources.table import Table
+from tallyword.sources.workspace import materialize
 
 # BM25's saturation of repeated terms, and how strongly it corrects for length.
 K1, B = 1.2, 0.75
@@ -114,8 +115,9 @@ class SearchIndex:
 
     def _live(self, documents: DataFrame, postings: DataFrame, attributes: Sequence[str]) -> DataFrame:
         current = postings.join(documents.select(self.key, self.version, *attributes), [self.key, self.version])
-        holders = current.groupBy("term").agg(F.count("*").alias("documents_with_term"))
-        return join_lookup(current, holders, "term", "left")
+        holders = materialize(current.groupBy("term").count(), "terms")
+        counts = holders.withColumnRenamed("count", "documents_with_term")
+        return join_lookup(current, counts, "term", "left", rows_per_key=holders)
 
 
 def _with_terms_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Teaching a small model the labels that people, or a large model, gave to some of a table's texts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant
 from tallyword.functions.draws import DEFAULT_SEED
-from tallyword.functions.python import value_udf
-from tallyword.functions.text import cues_in, has_letter, with_pairs, words
+from tallyword.functions.python import text_udf
+from tallyword.functions.text import has_letter, with_pairs, words
+from tallyword.functions.word_batch import WordBatch
 from tallyword.operators.partitioning import spread
 from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.sources.model_store import ModelStore
@@ -65,7 +67,7 @@ class TextClassifier:
         if not self.shares:
             return F.lit(None).cast("string")
         priors = np.log(list(self.shares.values()))
-        return value_udf(partial(_likeliest, list(self.shares), priors, self._weights_by_cue), "string")(text)
+        return text_udf(partial(_likeliest, list(self.shares), priors, *self._cues_and_weights), "string")(text)
 
     def evaluate(self, examples: DataFrame, text: str, label: str) -> DataFrame:
         """One row: the accuracy on `examples`, beside that of always answering the most common label."""
@@ -80,8 +82,10 @@ class TextClassifier:
         )
 
     @cached_property
-    def _weights_by_cue(self) -> dict[str, np.ndarray]:
-        return {cue: np.array(weights) for cue, weights in self.weights.collect()}
+    def _cues_and_weights(self) -> tuple[pa.Array, np.ndarray]:
+        """The model in memory, which MAX_WEIGHTS keeps small."""
+        cues, weights = (column.combine_chunks() for column in self.weights.toArrow().sort_by("cue").columns)
+        return cues, weights.flatten().to_numpy().reshape(-1, len(self.shares))
 
 
 def learn_labels(
@@ -134,6 +138,7 @@ def _cue_weights(examples: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     )
 
 
-def _likeliest(labels: Sequence[str], priors: np.ndarray, weights: Mapping[str, np.ndarray], text: str) -> str:
-    present = [weights[cue] for cue in sorted(weights.keys() & cues_in(text))]
-    return labels[np.sum([priors, *present], axis=0).argmax()]
+def _likeliest(labels: list[str], priors: np.ndarray, cues: pa.Array, weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    rows, found = WordBatch(texts).find(cues)
+    evidence = np.column_stack([np.bincount(rows, of_label[found], len(texts)) for of_label in weights.T])
+    return pa.array(labels).take((priors + evidence).argmax(axis=1))

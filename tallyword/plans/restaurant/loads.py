@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.dates import in_last_days
-from tallyword.kpi.load_checks import recent_order_ids, table_summary
+from tallyword.kpi.load_checks import append_summary, recent_order_ids, table_summary
 from tallyword.operators.joins import join_lookup, union_all
-from tallyword.operators.partitioning import side_by_side, spread
+from tallyword.operators.partitioning import side_by_side
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources import restaurant_schema as schema
 from tallyword.sources.inputs import input_path
 from tallyword.sources.restaurant import delivered_name, read_restaurant
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import materialize, new_folder
 
 # The fact tables that are loaded, each with the date and money column that its summary reports.
 _LOADED_FACTS = (
@@ -61,7 +61,7 @@ def restaurant_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def load(rows: DataFrame, spec: TableSpec, date_column: str | None, money_column: str | None) -> DataFrame:
         table = Table(spark, f"{out_dir}/{spec.name}")
-        table.append(spread(rows), load_id=data_dir)
+        table.append(rows, load_id=data_dir)
         return table_summary(table.read(), spec.name.upper(), date_column, money_column)
 
     inputs = side_by_side(spark, [partial(checked_input, spec) for spec, _, _ in _LOADED_FACTS])
@@ -83,51 +83,25 @@ def recent_orders_append(
     out_dir = out_dir or new_folder(spark, "restaurant")
     orders = read_restaurant(spark, data_dir, "orders")
     lines = read_restaurant(spark, data_dir, "order_items")
-    loads = [
-        _RecentLoad(schema.ORDERS, out_dir, orders.withColumn("is_recent", in_last_days("order_date", days, as_of))),
-        _RecentLoad(
-            schema.ORDER_ITEMS, out_dir, join_lookup(lines, recent_order_ids(orders, as_of, days), "order_id", "left")
-        ),
-    ]
-    for load in loads:
-        if truncate_first and load.table.exists():
-            load.table.truncate()
-    side_by_side(spark, [load.store_history for load in loads])
-    for load in loads:
-        load.append_recent(load_id=f"{days} days to {as_of}")
-    return union_all(load.report() for load in loads)
-
-
-class _RecentLoad:
-    """One table's part in `recent_orders_append`. `rows` has the table's columns and `is_recent`."""
-
-    def __init__(self, spec: TableSpec, out_dir: str, rows: DataFrame):
-        self.spec = spec
-        self.table = Table(rows.sparkSession, f"{out_dir}/{spec.name}")
-        self.rows = rows.fillna(False, ["is_recent"])
-
-    def store_history(self) -> None:
-        self.table.append(spread(self.rows.where(~F.col("is_recent")).drop("is_recent")), load_id="history")
-
-    def append_recent(self, load_id: str) -> None:
-        self.table.append(self.rows.where("is_recent").drop("is_recent"), load_id)
-
-    def report(self) -> DataFrame:
-        """The counts of the input beside those of the stored table; fails if they do not add up."""
-        per_id = self.rows.groupBy(self.spec.primary_key).agg(
-            F.count_if(~F.col("is_recent")).alias("before"), F.count_if("is_recent").alias("added")
-        )
-        before, added = (F.coalesce(F.sum(name), F.lit(0)) for name in ("before", "added"))
-        counts = per_id.agg(
-            before.alias("rows_before"),
-            added.alias("rows_added"),
-            F.count_if((F.col("before") > 0) & (F.col("added") > 0)).alias("reused_ids"),
-        ).withColumn("stored", self.table.read().agg(F.count("*")).scalar())
-        verified = F.when(F.col("stored") == F.col("rows_before") + F.col("rows_added"), F.col("stored")).otherwise(
-            F.raise_error(f"{self.spec.name} holds other rows than its history and the recent load")
-        )
-        name = F.lit(self.spec.name.upper()).alias("table_name")
-        return counts.select(name, "rows_before", "rows_added", verified.alias("rows_after"), "reused_ids")
+    recent_ids = materialize(recent_order_ids(orders, as_of, days), "recent-ids")
+    delivered = {
+        "orders": orders.withColumn("is_recent", in_last_days("order_date", days, as_of)),
+        "order_items": join_lookup(lines, recent_ids, "order_id", "left"),
+    }
+    tables = {name: Table(spark, f"{out_dir}/{name}") for name in delivered}
+    for table in tables.values():
+        if truncate_first and table.exists():
+            table.truncate()
+
+    def store(name: str, condition: str, load_id: str) -> DataFrame:
+        return tables[name].append(delivered[name].where(condition).drop("is_recent"), load_id)
+
+    histories = side_by_side(spark, [partial(store, name, "is_recent IS NOT TRUE", "history") for name in tables])
+    additions = [store(name, "is_recent", f"{days} days to {as_of}") for name in tables]
+    return union_all(
+        append_summary(name.upper(), history, added, tables[name].read(), schema.RAW_TABLES[name].primary_key)
+        for name, history, added in zip(tables, histories, additions)
+    )
 
 
 def _entries(rows: DataFrame, spec: TableSpec) -> DataFrame:

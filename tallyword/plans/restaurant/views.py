@@ -19,8 +19,7 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def _orders_lines_and_menu(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    dishes = menu.menu_with_categories(*_tables(spark, data_dir, "menu_items", "categories"))
-    return [*_tables(spark, data_dir, "orders", "order_items"), dishes]
+    return _tables(spark, data_dir, "orders", "order_items", "menu_items", "categories")
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

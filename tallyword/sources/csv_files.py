@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from tallyword.functions.parsing import parse_decimal, parse_iso_date
-from tallyword.operators.partitioning import cached
+from tallyword.operators.partitioning import cached, spread
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
 
@@ -32,7 +32,7 @@ def parse_csv(files: DataFrame, spec: TableSpec) -> DataFrame:
     ).where(F.col("record_number") > 0)
     fields = F.regexp_extract_all(F.concat("raw_record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     # Coming from a generator, the fields are cut once; a plain column would be inlined into every later filter.
-    texts = records.withColumn("_fields", F.explode(F.array(fields))).withColumns(
+    texts = spread(records).withColumn("_fields", F.explode(F.array(fields))).withColumns(
         {column.name: _unquote(F.get("_fields", position)) for position, column in enumerate(spec.schema)}
     )
     return texts.withColumn("reject_reason", _problem(spec)).select(

@@ -68,7 +68,8 @@ def export_files(files: DataFrame, root: str) -> None:
     storage.make_folder(spark, root)
     micros = F.timestamp_diff("MICROSECOND", F.expr(UNIX_EPOCH), "last_modified")
     rows = spread(files.select("relative_path", micros.alias("modified_micros"), "content"))
-    rows.mapInArrow(partial(_write_files, storage.uri(spark, root)), "unused int").collect()
+    writing = rows.mapInArrow(partial(_write_files, storage.uri(spark, root)), "unused int")
+    writing.write.format("noop").mode("append").save()
 
 
 def staged_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:

@@ -22,12 +22,12 @@ from tallyword.sources import storage
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, its data, the loads that went into it and notes left by its writer."""
+    """One state of a table: its columns, its data, the folder that each load wrote and notes left by its writer."""
 
     number: int = 0
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
+    loads: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
@@ -87,13 +87,15 @@ class Table:
             rows = change(self.read(current.number))
             self._commit(replace(current, schema=rows.schema.jsonValue(), paths=[self._write(rows)]), load_id, notes)
 
-    def append(self, rows: DataFrame, load_id: str | None = None, **notes) -> None:
-        """Add `rows`, matching columns by name. The first append to a new table sets its columns."""
+    def append(self, rows: DataFrame, load_id: str | None = None, **notes) -> DataFrame:
+        """Add `rows`, matching columns by name, and return them as stored. A new table takes on their columns."""
         current = self.version()
-        if load_id not in current.loads:
-            schema = current.schema or rows.schema.jsonValue()
-            paths = [*current.paths, self._write(_in_table_order(rows, schema))]
-            self._commit(replace(current, schema=schema, paths=paths), load_id, notes)
+        schema = current.schema or rows.schema.jsonValue()
+        folder = current.loads.get(load_id)
+        if folder is None:
+            folder = self._write(_in_table_order(rows, schema))
+            self._commit(replace(current, schema=schema, paths=[*current.paths, folder]), load_id, notes)
+        return self._scan(schema, [folder])
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], newest_by: str | None = None, load_id: str | None = None
@@ -147,7 +149,7 @@ class Table:
 
     def _commit(self, state: Version, load_id: str | None = None, notes: dict | None = None) -> None:
         """Publish `state` as the successor of the version it was derived from; fails if there already is one."""
-        loads = state.loads if load_id is None else [*state.loads, load_id]
+        loads = state.loads if load_id is None else {**state.loads, load_id: state.paths[-1]}
         successor = replace(state, number=state.number + 1, loads=loads, notes={**state.notes, **(notes or {})})
         draft = f"{self.path}/versions/{uuid4().hex}.draft"
         storage.write_new_file(self.spark, draft, json.dumps(asdict(successor)).encode())

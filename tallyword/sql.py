@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallyword.functions.python import value_udf
+from tallyword.functions.python import text_udf, value_udf
 from tallyword.functions.text import NEGATED_PHRASE, WORD
 from tallyword.models.chat import Message, Options
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder, embedding_udf
@@ -86,7 +86,7 @@ def register_functions(
     complete = partial(_complete, completer)
     spark.udf.register("complete", value_udf(complete, "string"))
     spark.udf.register("try_complete", value_udf(partial(_or_null, complete), "string"))
-    spark.udf.register("summarize", value_udf(lambda text: pick_key_sentences(text)[1], "string"))
+    spark.udf.register("summarize", text_udf(lambda texts: pick_key_sentences(texts).field("summary"), "string"))
     spark.udf.register("count_tokens", value_udf(tokens_in, "bigint"))
     spark.udf.register("embed_text", embedding_udf(embedder))
     if translator:

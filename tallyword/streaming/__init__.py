@@ -5,5 +5,5 @@ it records its progress in its `out_dir` and picks up from there after a stop. E
 so a replayed batch changes nothing. There are no watermarks: nothing is dropped for being late.
 
 Beside each stands a job that replays an input table through it in waves, stopping and restarting in between. That
-backfills the stored tables, and shows that they come out the same as the batch jobs' results.
+backfills the tables in its `out_dir`. The stream can then go on from the inbox there, as new files are put into it.
 """

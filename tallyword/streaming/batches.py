@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyword.sources import storage
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def watch_rows(spark: SparkSession, inbox: str, columns: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the rows in the Parquet files below `inbox`, however old a file is when it turns up."""
@@ -15,15 +17,25 @@ def watch_rows(spark: SparkSession, inbox: str, columns: str, files_per_batch: i
     return spark.readStream.schema(columns).options(**options).parquet(inbox)
 
 
+def state_on_disk(partitions: int) -> dict[str, object]:
+    """Settings under which a new query's state may outgrow memory. The query keeps them for good."""
+    return {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    }
+
+
 def start_batches(
     stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, str], None], every: timedelta | None
 ) -> StreamingQuery:
     """Call `store(batch, load_id)` at the interval `every`. With None, work off what has arrived and return then.
 
-    If nothing has ever arrived by that time, an empty batch is stored, so that the tables are there to be read.
+    Of an aggregation, a batch has the groups that changed. If nothing has ever arrived by the time of returning, an
+    empty batch is stored, so that the tables are there to be read.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.option("checkpointLocation", progress_dir)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
     writer = writer.foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
     if every:
         return writer.trigger(processingTime=f"{every.total_seconds():f} seconds").start()

@@ -81,21 +81,27 @@ def start_book_ingest(
     return start_batches(watch_files(spark, inbox), f"{out_dir}/book_chunks_progress", store, every)
 
 
-def invoice_stream_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def invoice_stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the staged invoices as arriving files, and return the stored invoice table."""
-    out_dir = _replay(staged_files(spark, data_dir, INVOICES), start_invoice_ingest, waves)
+    out_dir = _replay(staged_files(spark, data_dir, INVOICES), start_invoice_ingest, out_dir, waves)
     return Table(spark, f"{out_dir}/invoices").read()
 
 
-def ticket_stream_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def ticket_stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the staged ticket files as arriving files, and return how many records of each were loaded or rejected."""
-    out_dir = _replay(staged_files(spark, data_dir, "tickets/"), start_ticket_ingest, waves)
+    out_dir = _replay(staged_files(spark, data_dir, "tickets/"), start_ticket_ingest, out_dir, waves)
     return Table(spark, f"{out_dir}/load_history").read()
 
 
-def book_chunks_refresh(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def book_chunks_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the staged books as arriving files, and describe each stored page and its embedding."""
-    out_dir = _replay(staged_files(spark, data_dir, BOOKS), start_book_ingest, waves)
+    out_dir = _replay(staged_files(spark, data_dir, BOOKS), start_book_ingest, out_dir, waves)
     filled = F.array_size(F.array_remove("embedding", F.lit(0).cast("float")))
     return chunk_table(spark, out_dir).read().select(
         "doc_path",
@@ -112,9 +118,9 @@ def _load_history(records: DataFrame) -> DataFrame:
     )
 
 
-def _replay(files: DataFrame, start: Callable[[SparkSession, str, str], StreamingQuery], waves: int) -> str:
+def _replay(files: DataFrame, start: Callable[..., StreamingQuery], out_dir: str | None, waves: int) -> str:
     spark = files.sparkSession
-    out_dir = new_folder(spark, "ingest")
+    out_dir = out_dir or new_folder(spark, "ingest")
     # Spark looks up every file of a batch again, by default in one task per file.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with temporary_settings(spark, listing_tasks):

@@ -13,14 +13,15 @@ WAVES = 3
 
 
 def deliver_rows(rows: DataFrame, inbox: str, waves: int = WAVES) -> Iterator[int]:
-    """Put `rows` into `inbox` as Parquet files, one more wave at each step of the iteration."""
+    """Put `rows` into `inbox` as Parquet files, one more wave at each step of the iteration, unless it is there."""
     spark = rows.sparkSession
     waiting = new_folder(spark, "waves")
     rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves))).write.partitionBy("wave").parquet(waiting)
     storage.make_folder(spark, inbox)
     for wave in range(waves):
-        if storage.exists(spark, f"{waiting}/wave={wave}"):
-            storage.move(spark, f"{waiting}/wave={wave}", f"{inbox}/wave-{wave}")
+        source, destination = f"{waiting}/wave={wave}", f"{inbox}/wave-{wave}"
+        if storage.exists(spark, source) and not storage.exists(spark, destination):
+            storage.move(spark, source, destination)
         yield wave
 
 

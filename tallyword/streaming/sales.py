@@ -1,23 +1,22 @@
 """Daily revenue and monthly food cost, kept current from streams of orders and lines.
 
-An exact distinct count and a join without a time limit both have to remember every order id. That memory is a
-Parquet ledger and not Spark's state store, so it can outgrow the executors, and a batch reads only the part of it
-that its dates or ids can touch.
+An exact distinct count and a join without a time limit both have to remember every order id, however old.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyword.functions.dates import month_of
 from tallyword.kpi import costs, sales
-from tallyword.operators.joins import same_keys
+from tallyword.session import temporary_settings
 from tallyword.sources.inputs import read_input
 from tallyword.sources.restaurant_schema import ORDER_ITEMS, ORDERS
 from tallyword.sources.table import Table
-from tallyword.sources.workspace import new_folder
-from tallyword.streaming.batches import start_batches, watch_rows
+from tallyword.sources.workspace import materialize, new_folder
+from tallyword.streaming.batches import start_batches, state_on_disk, watch_rows
 from tallyword.streaming.replay import WAVES, deliver_rows
 
 _ORDER_KEYS = ("order_id", "location_id", "order_date", "status")
@@ -26,25 +25,25 @@ _LINE_COLUMNS = ("order_id", "quantity", "unit_cost", "line_total")
 
 
 def start_daily_revenue(
-    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None
+    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep the table `daily_revenue` current from the orders in `inbox`, recomputing the days a batch touches."""
-    ledger, revenue = Table(spark, f"{out_dir}/daily_revenue_ledger"), Table(spark, f"{out_dir}/daily_revenue")
-    day = ["order_date", "location_id"]
+    """Keep the table `daily_revenue` current from the orders in `inbox`, by upserting the days that a batch changes.
 
-    def store(orders: DataFrame, load_id: str) -> None:
-        ledger.append(orders.withColumn("load_id", F.lit(load_id)).sortWithinPartitions("order_date"), load_id)
-        recorded = ledger.read()
-        new = recorded.where(F.col("load_id") == load_id)
-        affected = (
-            recorded.where(_within_range_of(new, "order_date"))
-            .alias("recorded")
-            .join(new.select(*day).distinct().alias("new"), same_keys("recorded", "new", day), "left_semi")
-        )
-        revenue.upsert(sales.daily_revenue(affected), ["transaction_date", "location_id"], load_id=load_id)
+    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again.
+    """
+    revenue = Table(spark, f"{out_dir}/daily_revenue")
+    day = ["location_id", "order_date"]
+    orders = sales.completed(watch_rows(spark, inbox, ORDERS.columns))
+    new_ids = orders.select(*day, "order_id").dropDuplicates()
+    events = orders.select(*day, *_ORDER_AMOUNTS).unionByName(new_ids, allowMissingColumns=True)
+    totals = sales.daily_totals(events, num_orders=F.count("order_id"))
+
+    def store(changed: DataFrame, load_id: str) -> None:
+        # Computing a batch is what advances the state, so that has to happen exactly once, even on a replay.
+        revenue.upsert(materialize(changed, "changed-days"), ["transaction_date", "location_id"], load_id=load_id)
 
-    orders = sales.completed(watch_rows(spark, inbox, ORDERS.columns)).select(*_ORDER_KEYS, *_ORDER_AMOUNTS)
-    return start_batches(orders, f"{out_dir}/daily_revenue_progress", store, every)
+    with temporary_settings(spark, state_on_disk(state_partitions or spark.sparkContext.defaultParallelism)):
+        return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every)
 
 
 def start_food_cost(
@@ -52,45 +51,47 @@ def start_food_cost(
 ) -> StreamingQuery:
     """Keep the table `food_cost` current from orders and lines that arrive separately, in either order.
 
-    A batch adds its orders against all lines so far, and its lines against the earlier orders. So each pair of an
-    order and a line is counted once, when the later of the two arrives.
+    A stream-to-stream join would emit every pair of an order and a line, which a much-repeated id makes quadratic.
+    Instead each batch is reduced per order id into a ledger. Its orders then meet all lines so far, and its lines
+    the earlier orders, so a pair is counted once, when the later of the two arrives.
     """
     ledger, food_cost = Table(spark, f"{out_dir}/food_cost_ledger"), Table(spark, f"{out_dir}/food_cost")
     month = ["month", "location_id"]
-    is_line = F.col("order_rows").isNull()
+
+    def matches(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
+        placed = with_orders.where("is_order").select("order_id", *month, "order_rows")
+        return placed.join(with_lines.where("NOT is_order").select("order_id", "revenue", "cogs"), "order_id")
 
     def store(arrivals: DataFrame, load_id: str) -> None:
-        reduced = costs.order_months(arrivals.where("is_order")).unionByName(
-            costs.line_totals(arrivals.where(~F.col("is_order"))), allowMissingColumns=True
-        )
-        ledger.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
-
-        is_new = F.col("load_id") == load_id
-        recorded = ledger.read()
-        related = recorded.where(_within_range_of(recorded.where(is_new), "order_id"))
-        orders = related.where(~is_line).select("order_id", *month, "order_rows", is_new.alias("new_order"))
-        lines = related.where(is_line).select("order_id", "revenue", "cogs", is_new.alias("new_lines"))
-        added = costs.matched_totals(orders.join(lines, "order_id").where(F.col("new_order") | F.col("new_lines")))
-        food_cost.upsert(_added_to_stored(added, food_cost), month, load_id=load_id)
-
-    orders = watch_rows(spark, order_inbox, ORDERS.columns).select(*_ORDER_KEYS, F.lit(True).alias("is_order"))
+        per_id = arrivals.groupBy("is_order", "order_id", *month)
+        reduced = per_id.agg(F.count_if("is_order").alias("order_rows"), *costs.line_sums())
+        new = ledger.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
+        so_far = ledger.read()
+        added = matches(new, so_far).union(matches(so_far.where(F.col("load_id") != load_id), new))
+        food_cost.upsert(_added_to_stored(costs.matched_totals(added), food_cost), month, load_id=load_id)
+
+    orders = sales.completed(watch_rows(spark, order_inbox, ORDERS.columns)).select(
+        "order_id", "location_id", month_of("order_date").alias("month"), F.lit(True).alias("is_order")
+    )
     lines = watch_rows(spark, line_inbox, ORDER_ITEMS.columns).select(*_LINE_COLUMNS, F.lit(False).alias("is_order"))
     arrivals = orders.unionByName(lines, allowMissingColumns=True)
     return start_batches(arrivals, f"{out_dir}/food_cost_progress", store, every)
 
 
-def daily_revenue_stream(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def daily_revenue_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay all orders as a stream, and return the stored revenue per restaurant and day."""
-    out_dir = new_folder(spark, "daily-revenue")
+    out_dir = out_dir or new_folder(spark, "daily-revenue")
     orders = read_input(spark, data_dir, "pos_orders").select(*_ORDER_KEYS, *_ORDER_AMOUNTS)
     for _ in deliver_rows(orders, f"{out_dir}/inbox", waves):
         start_daily_revenue(spark, f"{out_dir}/inbox", out_dir)
     return Table(spark, f"{out_dir}/daily_revenue").read()
 
 
-def food_cost_stream(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def food_cost_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES) -> DataFrame:
     """Replay all orders and lines as two streams, and return the stored food cost per restaurant and month."""
-    out_dir = new_folder(spark, "food-cost")
+    out_dir = out_dir or new_folder(spark, "food-cost")
     order_inbox, line_inbox = f"{out_dir}/order_inbox", f"{out_dir}/line_inbox"
     orders = deliver_rows(read_input(spark, data_dir, "pos_orders").select(*_ORDER_KEYS), order_inbox, waves)
     lines = deliver_rows(read_input(spark, data_dir, "order_items").select(*_LINE_COLUMNS), line_inbox, waves)
@@ -99,13 +100,6 @@ def food_cost_stream(spark: SparkSession, data_dir: str, waves: int = WAVES) ->
     return Table(spark, f"{out_dir}/food_cost").read()
 
 
-def _within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter that lets through every value of `column` in `rows`, and by which Parquet can skip row groups."""
-    low, high, has_null = rows.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
-    within = F.col(column).between(low, high)
-    return within | F.isnull(column) if has_null else within
-
-
 def _added_to_stored(added: DataFrame, food_cost: Table) -> DataFrame:
     """The new totals of the months to which something is added."""
     parts = added.withColumn("changed", F.lit(True))

@@ -26,9 +26,11 @@ def start_index_refresh(
     return start_batches(changes, f"{out_dir}/search_index_progress", update, target_lag and target_lag / 2)
 
 
-def search_index_refresh(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+def search_index_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
+) -> DataFrame:
     """Replay the feed of changes as a stream, and return the stored index: one row per term and live listing."""
-    out_dir = new_folder(spark, "listings")
+    out_dir = out_dir or new_folder(spark, "listings")
     for _ in deliver_rows(read_input(spark, data_dir, "listing_changes"), f"{out_dir}/inbox", waves):
         start_index_refresh(spark, f"{out_dir}/inbox", out_dir, target_lag=None)
     holders = F.col("documents_with_term").alias("listings_with_term")

@@ -115,6 +115,21 @@ def test_histories_are_ordered_and_leave_out_unusable_turns(spark):
     assert histories[2] == []
 
 
+def test_a_history_too_long_to_send_is_named_and_never_gathered(spark):
+    turns = [(1, 0, "user", "short"), *((2, turn, "user", "long " * 20) for turn in range(10))]
+    rows = frame(spark, "id int, turn int, role string, text string", turns)
+    with pytest.raises(ValueError, match="conversation 2 takes"):
+        chat_histories(rows, "id", max_bytes=1_000)
+
+
+def test_two_names_for_the_same_call_share_its_replies(spark, recorder):
+    rows = frame(spark, "prompt string", [("a",)])
+    calls = {"first": Call("m"), "second": Call("m")}
+    answered = Completer({"m": recorder()}).complete_each(rows, chat("prompt"), calls, "name")
+    assert rows_of(answered, "name", "completion.response") == [("first", "A"), ("second", "A")]
+    assert recorder.prompts() == ["a"]
+
+
 def test_follow_up_flags_come_from_one_word_replies(spark, recorder, tmp_path):
     replies = [" yes\n", "No", "Yes, call them", None]
     data_dir = write_inputs(tmp_path, call_transcripts=[{"call_id": n, "transcript": r} for n, r in enumerate(replies)])

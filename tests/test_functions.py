@@ -8,6 +8,8 @@ from decimal import Decimal
 from fractions import Fraction
 
 import hypothesis
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import strategies as st
@@ -18,6 +20,7 @@ from pyspark.sql.types import DecimalType
 from tallyword.functions import dates, numbers, parsing, text
 from tallyword.functions.semi_structured import parse_object, string_member
 from tallyword.functions.vectors import cosine_similarity
+from tallyword.functions.word_batch import WordBatch, as_strings
 from tests.helpers import apply, frame
 
 
@@ -90,6 +93,26 @@ def test_words_terms_pairs_and_tallies_match_python(spark, texts):
         assert tally == sorted(Counter(terms).items()) and count == len(terms)
 
 
+@hypothesis.settings(deadline=None, database=None)
+@hypothesis.given(st.lists(st.text("aAbé İΣσ谢2²_'-.\t\n\xa0\u0301🙂", max_size=12), max_size=8), st.booleans())
+def test_a_batch_is_cut_like_each_of_its_texts(texts, digits):
+    pattern = text.TERM if digits else text.WORD
+    expected = [[word.lower() for word in regex.findall(pattern, given)] for given in texts]
+    batch = WordBatch(pa.array(["before", *texts, "after"])[1:-1], digits)
+    vocabulary = as_strings(batch.vocabulary)
+    found = [(row, vocabulary[code]) for row, code in zip(batch.rows, batch.codes)]
+    assert found == [(row, word) for row, words in enumerate(expected) for word in words]
+    assert list(batch.frequencies(np.arange(len(texts)))) == [words.count(w) for words in expected for w in words]
+
+    replaced = batch.replaced(pa.array(["<>" if word == "a" else None for word in vocabulary], pa.string()))
+    assert as_strings(replaced) == [regex.sub(pattern, lambda m: "<>" if m[0] in ("a", "A") else m[0], t) for t in texts]
+
+    phrases = ["a b", "b", "a a"]
+    spaced = [f" {' '.join(words)} " for words in expected]
+    having = [(row, at) for row, said in enumerate(spaced) for at, phrase in enumerate(phrases) if f" {phrase} " in said]
+    assert list(zip(*batch.find(pa.array(phrases)))) == having
+
+
 def test_only_whole_json_objects_are_parsed(spark):
     objects = ['{"a": "x"}', ' \n{"a": "x", "b": [1]} ']
     others = ['{"a": "x"} tail', '{"a": "x"}]', '{"a": "x"},1', '{"a": "x", "a": "y"}']

@@ -51,7 +51,8 @@ def test_an_id_shared_by_many_orders_and_lines_makes_no_pairs(spark):
         "'same' AS order_id", "'i' AS item_id", "'Soup' AS item_name", "1 AS quantity"
     )
     lines = lines.withColumns({name: F.lit(Decimal("2.00")) for name in ("unit_price", "unit_cost", "line_total")})
-    dishes = frame(spark, "item_id string, category_id string, category_name string", [])
+    dishes = frame(spark, "item_id string, category_id string", [])
+    categories = frame(spark, "category_id string, category_name string", [])
     assert costs.food_cost_summary(orders, lines).first().total_revenue == 2 * copies**2
-    best = menu.top_items(orders, lines, dishes, date(2025, 1, 20)).first()
+    best = menu.top_items(orders, lines, dishes, categories, date(2025, 1, 20)).first()
     assert (best.total_sold, best.num_orders, best.avg_price) == (copies**2, 1, 2.0)

@@ -74,6 +74,20 @@ def test_a_crowded_cell_gives_the_same_hits_when_it_is_cut_into_tiles(spark):
     assert rows_of(tiled.drop("similarity")) == rows_of(whole.drop("similarity")) and whole.count() == 150
 
 
+def test_crowded_cells_are_split_again_and_again_without_losing_the_close_rows(spark):
+    chance = np.random.default_rng(7)
+    stored = np.vstack([chance.normal(size=(1_000, 4)), 1 + chance.normal(size=(1_000, 4)) / 50, np.ones((1_000, 4))])
+    asked = np.vstack([np.ones((1, 4)), stored[:2_000:20]])
+    corpus = vector_frame(spark, "row", stored.tolist() + UNUSABLE)
+    hits = rows_of(approximately_nearest(vector_frame(spark, "question", asked.tolist()), corpus, 3, 4, cell_rows=8))
+
+    assert [hit[:2] for hit in hits] == [(question, rank) for question in range(len(asked)) for rank in (1, 2, 3)]
+    assert len({(question, row) for question, _, row, _ in hits}) == len(hits)
+    assert [similarity for _, rank, _, similarity in hits if rank == 1] == pytest.approx([1] * len(asked))
+    cosines = asked @ stored.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
+    assert sum(hit[-1] for hit in hits) > 0.999 * np.sort(cosines)[:, -3:].sum()
+
+
 def test_approximate_hits_are_nearly_as_good_as_the_best(spark, any_data):
     pages = {key: hashed(text) for key, text in book_pages(any_data).items()}
     matrix = np.array([vector for vector in pages.values() if vector is not None])

@@ -30,14 +30,16 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def crash_and_restart(monkeypatch):
-    """Run a stream so that it dies right after storing a batch in the named table, then run it again."""
+    """Run a stream so that it dies just before or after storing a batch in the named table, then run it again."""
 
-    def run(start, table_name):
+    def run(start, table_name, moment="after"):
         commit = Table._commit
 
         def commit_and_die(table, *arguments):
-            commit(table, *arguments)
-            if table.path.endswith(table_name):
+            is_fatal = table.path.endswith(table_name)
+            if moment == "after" or not is_fatal:
+                commit(table, *arguments)
+            if is_fatal:
                 raise InterruptedError("died on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died on purpose"):
@@ -63,8 +65,8 @@ def line(order_id, total):
     return {"order_id": order_id, "quantity": 1, "unit_cost": Decimal(1), "line_total": Decimal(total)}
 
 
-@pytest.mark.parametrize("dies_after", ["daily_revenue_ledger", "daily_revenue"])
-def test_daily_revenue_counts_late_and_replayed_orders_once(spark, inbox, out_dir, crash_and_restart, dies_after):
+@pytest.mark.parametrize("moment", ["before", "after"])
+def test_daily_revenue_counts_late_and_replayed_orders_once(spark, inbox, out_dir, crash_and_restart, moment):
     def start():
         return sales.start_daily_revenue(spark, str(inbox), out_dir)
 
@@ -72,7 +74,9 @@ def test_daily_revenue_counts_late_and_replayed_orders_once(spark, inbox, out_di
     deliver(inbox, "pos_orders", [order("a", today, 10), order("u", None), order("b", date(2025, 1, 19))])
     start()
     deliver(inbox, "pos_orders", [order("a", today, 20), order("late", long_ago), order("v", None)])
-    crash_and_restart(start, dies_after)
+    crash_and_restart(start, "daily_revenue", moment)
+    deliver(inbox, "pos_orders", [order("late", long_ago, 0), order("v", None, 0)])
+    start()
     stored = Table(spark, f"{out_dir}/daily_revenue").read()
     revenue = rows_of(stored, "transaction_date", "num_orders", "daily_revenue")
     assert revenue == [(long_ago, 1, 1), (date(2025, 1, 19), 1, 1), (today, 1, 30), (None, 2, 2)]
@@ -146,8 +150,22 @@ def test_the_index_follows_its_feed_while_the_query_runs(spark, inbox, out_dir):
         query.stop()
 
 
+@pytest.mark.parametrize("job", [sales.daily_revenue_stream, ingest.invoice_stream_ingest])
+def test_a_backfill_that_is_run_again_adds_nothing(spark, tiny_data, out_dir, job):
+    first = rows_of(job(spark, tiny_data, out_dir, waves=2))
+    assert first and rows_of(job(spark, tiny_data, out_dir, waves=2)) == first
+
+
 @pytest.mark.parametrize(
-    "job", [sales.food_cost_stream, ingest.ticket_stream_ingest, ingest.book_chunks_refresh, search.search_index_refresh]
+    "job",
+    [
+        sales.daily_revenue_stream,
+        sales.food_cost_stream,
+        ingest.ticket_stream_ingest,
+        ingest.book_chunks_refresh,
+        search.search_index_refresh,
+    ],
 )
 def test_a_stream_to_which_nothing_came_leaves_an_empty_table(spark, tmp_path, job):
-    assert job(spark, write_inputs(tmp_path, pos_orders=[], order_items=[], stage_files=[], listing_changes=[])).isEmpty()
+    data_dir = write_inputs(tmp_path, pos_orders=[], order_items=[], stage_files=[], listing_changes=[])
+    assert job(spark, data_dir).isEmpty()
