@@ -1,32 +1,45 @@
-"""All jobs by name."""
+"""All jobs and streams by name."""
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyword import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in `plans` and `streaming` that makes a DataFrame from just (spark, data_dir)."""
+    return {f.__name__: f for f in _functions_returning(DataFrame) if required_arguments(f) == ["spark", "data_dir"]}
+
+
+def streams() -> dict[str, Callable[..., StreamingQuery]]:
+    """Every function `start_<name>` that starts a stream in a session."""
+    starters = [f for f in _functions_returning(StreamingQuery) if required_arguments(f)[0] == "spark"]
+    return {start.__name__.removeprefix("start_"): start for start in starters}
+
+
+def required_arguments(function: Callable) -> list[str]:
+    """The names of the parameters that have no default."""
+    parameters = inspect.signature(function).parameters
+    return [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+
+
+@cache
+def _functions_returning(kind: type) -> list[Callable]:
     modules = [
         import_module(found.name)
         for package in (plans, streaming)
         for found in walk_packages(package.__path__, f"{package.__name__}.")
     ]
-    return {
-        name: function
+    return [
+        function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
-    }
-
-
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.signature(function).return_annotation is kind
+    ]

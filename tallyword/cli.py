@@ -1,74 +1,112 @@
-"""The command line: list the jobs, run one, or query the views in SQL."""
+"""The command line: list the jobs, run one, follow a stream, or query tables and views in SQL."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyword.catalog import jobs
+from tallyword.catalog import jobs, required_arguments, streams
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.session import start_session
 from tallyword.sql import open_for_sql
 
+# How a value is read, by the type of its parameter. Any other type is read as JSON.
+_READERS = {
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+    timedelta | None: lambda seconds: timedelta(seconds=float(seconds)),
+}
+
+
+class _UsageError(Exception):
+    """The arguments do not fit the job."""
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments` give, by default those of the process."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    if given.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-    elif given.command == "run":
-        job = jobs()[given.job]
-        try:
-            settings = dict(_setting(job, text) for text in given.settings)
-        except ValueError as problem:
-            parser.error(str(problem))
-        _deliver(job(start_session(given.master), given.data_dir, **settings), given)
-    else:
-        spark = start_session(given.master)
-        open_for_sql(spark, given.data_dir, given.as_of)
-        _deliver(spark.sql(given.query), given)
+    try:
+        given.command(given)
+    except _UsageError as problem:
+        parser.error(str(problem))
+
+
+def _list(given: argparse.Namespace) -> None:
+    for heading, functions in {"Jobs to run:": jobs(), "\nStreams to follow:": streams()}.items():
+        print(heading)
+        for name, function in functions.items():
+            print(f"  {name:30} {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _run(given: argparse.Namespace) -> None:
+    job = jobs()[given.job]
+    settings = _settings(job, given.settings, supplied=("spark", "data_dir"))
+    _deliver(job(start_session(given.master), given.data_dir, **settings), given)
+
+
+def _follow(given: argparse.Namespace) -> None:
+    start = streams()[given.stream]
+    settings = _settings(start, given.settings, supplied=("spark",))
+    start(start_session(given.master), **settings).awaitTermination()
+
+
+def _sql(given: argparse.Namespace) -> None:
+    spark = start_session(given.master)
+    open_for_sql(spark, given.data_dir, given.as_of)
+    _deliver(spark.sql(given.query, args=dict(given.settings)), given)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master; by default whatever spark-submit sets")
-    shared.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    shared.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default whatever spark-submit sets")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    pairs = {"nargs": "*", "metavar": "name=value", "type": lambda text: text.partition("=")[::2]}
 
     parser = argparse.ArgumentParser(prog="tallyword", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs and streams").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    run = commands.add_parser("run", parents=[session, result], help="run a job")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
-    run.add_argument("settings", nargs="*", metavar="name=value", help="arguments of the job, such as as_of=2025-01-20")
+    run.add_argument("settings", **pairs, help="arguments of the job, such as as_of=2025-01-20")
+    run.set_defaults(command=_run)
+
+    follow = commands.add_parser("follow", parents=[session], help="keep tables current from an inbox")
+    follow.add_argument("stream", choices=streams())
+    follow.add_argument("settings", **pairs, help="arguments of the stream; intervals are in seconds")
+    follow.set_defaults(command=_follow)
 
-    sql = commands.add_parser("sql", parents=[shared], help="query the input tables and views in Spark SQL")
-    sql.add_argument("data_dir", help="the folder of input tables")
+    sql = commands.add_parser("sql", parents=[session, result], help="query tables and views in Spark SQL")
+    sql.add_argument("data_dir", help="a folder of input tables or of stored tables")
     sql.add_argument("query")
+    sql.add_argument("settings", **pairs, help="values for the query's :name parameters")
     sql.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="the day the views are for")
+    sql.set_defaults(command=_sql)
     return parser
 
 
-def _setting(job: Callable, text: str) -> tuple[str, object]:
-    """Read `name=value` as an argument of `job`: text as it is, dates in ISO form and anything else as JSON."""
-    name, _, value = text.partition("=")
-    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
-    if name not in parameters:
-        raise ValueError(f"{job.__name__} has no argument {name!r}; it takes {', '.join(parameters) or 'none'}")
-    kind = parameters[name].annotation
-    if kind in (str, str | None):
-        return name, value
-    try:
-        return name, date.fromisoformat(value) if kind is date else json.loads(value)
-    except ValueError:
-        raise ValueError(f"cannot read {value!r} as a value for {name}") from None
+def _settings(function: Callable, pairs: Sequence[tuple[str, str]], supplied: Sequence[str]) -> dict[str, object]:
+    """Read names and values as the arguments of `function`, apart from those that the command supplies itself."""
+    parameters = {name: p for name, p in inspect.signature(function).parameters.items() if name not in supplied}
+    settings = {}
+    for name, value in pairs:
+        if name not in parameters:
+            raise _UsageError(f"{function.__name__} has no argument {name!r}; it takes {', '.join(parameters) or 'none'}")
+        try:
+            settings[name] = _READERS.get(parameters[name].annotation, json.loads)(value)
+        except ValueError:
+            raise _UsageError(f"cannot read {value!r} as a value for {name}") from None
+    if missing := [name for name in required_arguments(function) if name in parameters and name not in settings]:
+        raise _UsageError(f"{function.__name__} needs {', '.join(missing)}")
+    return settings
 
 
 def _deliver(result: DataFrame, given: argparse.Namespace) -> None:

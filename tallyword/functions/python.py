@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 
 from tallyword.session import ship_package
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+# Even a short text can have a large result, so each counts for a kilobyte more than it has.
+_BYTES_AT_ONCE, _BYTES_PER_RESULT = 2 << 20, 1 << 10
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[..., Column]:
@@ -23,7 +24,7 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
     def apply(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary
-        portions = np.cumsum(pc.binary_length(distinct), dtype=np.int64) // _TEXT_BYTES_AT_ONCE
+        portions = np.cumsum(pc.add(pc.binary_length(distinct), _BYTES_PER_RESULT)) // _BYTES_AT_ONCE
         bounds = [*np.flatnonzero(np.diff(portions, prepend=-1)), len(distinct)]
         results = [function(distinct[start:end]).cast(arrow_type) for start, end in pairwise(bounds)]
         return pa.chunked_array(results, arrow_type).combine_chunks().take(encoded.indices)

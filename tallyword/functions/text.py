@@ -74,7 +74,8 @@ def with_pairs(tokens: Column) -> Column:
     """The elements of an array, followed by each two neighbours joined by a space."""
 
     def pairs(bound: Column) -> Column:
-        return F.array_compact(F.transform(bound, lambda token, at: F.concat(token, F.lit(" "), F.get(bound, at + 1))))
+        seconds = F.slice(bound, 2, F.array_size(bound))
+        return F.transform(seconds, lambda second, at: F.concat_ws(" ", bound[at], second))
 
     return let(tokens, lambda bound: F.concat(bound, pairs(bound)))
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyword.functions.columns import ColumnOrName
 
@@ -45,9 +46,21 @@ def packed(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, values]).cast(pa.binary())
 
 
-def unpacked(rows: pa.Table, width: int) -> np.ndarray:
+def repacked(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Rows of usable vectors, with each embedding packed as it is."""
+    matrix = rows[EMBEDDING].flatten().to_numpy().reshape(-1, width)
+    return rows.set_column(rows.column_names.index(EMBEDDING), EMBEDDING, packed(matrix))
+
+
+def packed_schema(vectors: DataFrame) -> StructType:
+    """The columns that a table of vectors has once it is packed."""
+    return vectors.withColumn(EMBEDDING, F.lit(None).cast("binary")).schema
+
+
+def unpacked(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """The unit vectors of rows whose embeddings are packed."""
-    return to_unit_length(np.frombuffer(b"".join(rows[EMBEDDING].to_numpy()), np.float32).reshape(-1, width))
+    values = b"".join(rows[EMBEDDING].to_numpy(zero_copy_only=False))
+    return to_unit_length(np.frombuffer(values, np.float32).reshape(-1, width))
 
 
 def to_unit_length(matrix: np.ndarray) -> np.ndarray:

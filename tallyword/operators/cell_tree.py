@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType
 
 from tallyword.functions.draws import Draws
-from tallyword.functions.vectors import EMBEDDING, id_columns, packed, to_list_array, unpacked
+from tallyword.functions.vectors import EMBEDDING, id_columns, packed, packed_schema, repacked, to_list_array, unpacked
 from tallyword.operators.cells import SAMPLE_ROWS, fit_centres, nearest_centres, scorable_pieces
 from tallyword.operators.tiles import compare_in_tiles
 from tallyword.session import ship_package
@@ -30,8 +30,8 @@ _HEADROOM = 4
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """Route each usable vector to its `count` nearest `centres`."""
     ship_package(vectors.sparkSession)
-    columns = [*vectors.drop(EMBEDDING).schema, *StructType.fromDDL(f"{EMBEDDING} binary, cells array<bigint>")]
-    return vectors.mapInArrow(partial(_route, centres, count), StructType(columns))
+    columns = packed_schema(vectors).add("cells", ArrayType(LongType()))
+    return vectors.mapInArrow(partial(_route, centres, count), columns)
 
 
 def split_cells(members: DataFrame, width: int, cell_rows: int) -> DataFrame:
@@ -67,6 +67,5 @@ def descend(routed: DataFrame, parts: DataFrame, count: int, width: int, block_r
 
 def _route(centres: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, matrix in scorable_pieces(batches, centres):
-        as_given = rows[EMBEDDING].flatten().to_numpy().reshape(matrix.shape)
         cells = to_list_array(nearest_centres(matrix, centres, count))
-        yield rows.drop_columns(EMBEDDING).append_column(EMBEDDING, packed(as_given)).append_column("cells", cells)
+        yield repacked(rows, centres.shape[1]).append_column("cells", cells)

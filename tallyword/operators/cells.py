@@ -24,7 +24,7 @@ SAMPLE_ROWS = 4_096
 
 _SEED_PASSES = 20
 _FIXED_POINT = 1 << 24
-_SCORES_AT_ONCE = 1 << 22
+_VALUES_AT_ONCE = 1 << 20
 
 
 def seed_centres(vectors: DataFrame, width: int, cells: int, seed: int = DEFAULT_SEED) -> np.ndarray:
@@ -83,7 +83,7 @@ def scorable_pieces(
     batches: Iterator[pa.RecordBatch], centres: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Usable rows with their unit vectors, few enough at a time to be scored against all centres."""
-    step = max(1, _SCORES_AT_ONCE // max(len(centres), 1))
+    step = max(1, _VALUES_AT_ONCE // sum(centres.shape))
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             rows, matrix = unit_vectors(batch.slice(start, step), centres.shape[1])

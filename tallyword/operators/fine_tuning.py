@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.numbers import or_zero, ratio
 from tallyword.models.next_word import ANY_PROMPT, BOUNDARY, NextWordModel
+from tallyword.operators.partitioning import spread
 from tallyword.operators.ranking import top_per_group
 from tallyword.sources.model_store import ModelStore
 
@@ -43,16 +44,11 @@ def load_fine_tuned(store: ModelStore, name: str) -> NextWordModel:
 def _word_triples(pairs: DataFrame) -> DataFrame:
     """How often each word, or the end, follows each two words in the completions of each prompt."""
     said = F.regexp_extract_all("completion", F.lit(r"\S+"), 0)
-    padded = pairs.select(F.md5("prompt").alias("prompt_key"), F.array_append(said, BOUNDARY).alias("said"))
-    triples = F.transform(
-        "said",
-        lambda word, at: F.struct(
-            F.coalesce(F.get("said", at - 2), F.lit(BOUNDARY)).alias("before_last"),
-            F.coalesce(F.get("said", at - 1), F.lit(BOUNDARY)).alias("last"),
-            word.alias("word"),
-        ),
-    )
-    return padded.select("prompt_key", F.inline(triples)).groupBy(*_CONTEXT, "word").count()
+    padded = F.concat(F.lit([BOUNDARY, BOUNDARY]), said, F.lit([BOUNDARY]))
+    names = ("before_last", "last", "word")
+    shifted = [F.slice("said", start, F.size("said") - 2).alias(name) for start, name in enumerate(names, start=1)]
+    completions = spread(pairs).select(F.md5("prompt").alias("prompt_key"), padded.alias("said"))
+    return completions.select("prompt_key", F.inline(F.arrays_zip(*shifted))).groupBy(*_CONTEXT, "word").count()
 
 
 def _evaluate(weights: DataFrame, held_out: DataFrame) -> DataFrame:

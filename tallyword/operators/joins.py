@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyword.operators.partitioning import fits_broadcast
 
-HOT_KEY_ROWS = 100_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
+HOT_KEY_ROWS = 20_000
+_SIGHTINGS_OF_A_HOT_KEY = 50
 _MAX_SALTED_KEYS = 1_000
-_SALTS = 1_024
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -52,7 +51,8 @@ def join_lookup(
     if not hot_hashes and how == "inner":
         return rows.join(lookup, keys)
 
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(hot_hashes) | F.isnull(keys[0])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

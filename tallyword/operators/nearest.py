@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyword.functions.vectors import EMBEDDING, id_columns, unit_vectors, unpacked
+from tallyword.functions.vectors import EMBEDDING, id_columns, packed_schema, repacked, unit_vectors, unpacked
 from tallyword.operators.cell_tree import FAN_OUT, descend, split_cells, with_nearest_cells
 from tallyword.operators.cells import seed_centres
 from tallyword.operators.joins import join_lookup, union_all
@@ -36,7 +36,7 @@ CELL_ROWS = 4_096
 
 _MAX_SPLITS = 5
 _PROBES_PER_SPLIT = 2
-_SCORES_AT_ONCE = 1 << 21
+_VALUES_AT_ONCE = 1 << 21
 
 
 def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES) -> DataFrame:
@@ -49,13 +49,24 @@ def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_v
     ship_package(spark)
     block_rows = max(1, block_values // width)
     first_block = questions.limit(block_rows + 1).toArrow()
-    if first_block.num_rows <= block_rows:
-        search = partial(_search_batches, spark.sparkContext.broadcast(first_block), k, width)
-        candidates = corpus.mapInArrow(search, _candidate_columns(questions, corpus))
-    else:
-        in_one_cell = [with_nearest_cells(side, np.ones((1, width)), 1) for side in (questions, corpus)]
-        candidates = _search_cells(*_stored(*in_one_cell), k, width, block_rows)
-    return _ranked(candidates, questions, corpus, k)
+    if first_block.num_rows > block_rows:
+        in_one_cell = [side.withColumn("cells", F.lit([0])) for side in (questions, corpus)]
+        return nearest_within(*in_one_cell, k, width, block_values)
+    search = partial(_search_batches, spark.sparkContext.broadcast(first_block), k, width)
+    return _ranked(corpus.mapInArrow(search, _candidate_columns(questions, corpus)), questions, corpus, k)
+
+
+def nearest_within(
+    questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES
+) -> DataFrame:
+    """The exact `k` nearest among the corpus rows whose `cells`, an array of numbers, hold the question's one cell."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)
+
+    ship_package(corpus.sparkSession)
+    sides = _stored(*(side.mapInArrow(pack, packed_schema(side)) for side in (questions, corpus)))
+    return _ranked(_search_cells(*sides, k, width, max(1, block_values // width)), questions, corpus, k)
 
 
 def approximately_nearest(
@@ -112,7 +123,9 @@ def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
 
 def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_rows: int) -> DataFrame:
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return _best_matches(asked, unpacked(asked, width), stored, unpacked(stored, width), k)
+        block = _Block(stored, unpacked(stored, width))
+        pieces = asked.to_batches(block.questions_at_once)
+        return pa.concat_tables([block.best_matches(piece, unpacked(piece, width), k) for piece in pieces or [asked]])
 
     return compare_in_tiles(questions, corpus, search_tile, _candidate_columns(questions, corpus), block_rows)
 
@@ -120,33 +133,37 @@ def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, b
 def _search_batches(
     questions: Broadcast, k: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    asked = unit_vectors(questions.value, width)
+    asked, vectors = unit_vectors(questions.value, width)
     for batch in batches:
-        yield from _best_matches(*asked, *unit_vectors(pa.Table.from_batches([batch]), width), k).to_batches()
-
-
-def _best_matches(questions: pa.Table, asked: np.ndarray, corpus: pa.Table, stored: np.ndarray, k: int) -> pa.Table:
-    """The best `k` of some corpus rows for each of some questions, given the unit vectors of both."""
-    questions, corpus = questions.drop_columns(EMBEDDING), corpus.drop_columns(EMBEDDING)
-    # In this order the first of several best scores, which is the one that argmax finds, has the lowest id.
-    by_id = pc.sort_indices(corpus, [(name, "ascending") for name in corpus.column_names]).to_numpy()
-    stored, k = stored[by_id], min(k, len(stored))
-    best, similarity = np.empty((len(asked), k), np.int64), np.empty((len(asked), k))
-    step = max(1, _SCORES_AT_ONCE // max(len(stored), 1))
-    for start in range(0, len(asked), step):
-        rows = slice(start, start + step)
-        cosines = asked[rows] @ stored.T
+        block = _Block(*unit_vectors(pa.table(batch), width))
+        for start in range(0, len(vectors), block.questions_at_once):
+            piece = slice(start, start + block.questions_at_once)
+            yield from block.best_matches(asked[piece], vectors[piece], k).to_batches()
+
+
+class _Block:
+    """Some corpus rows and their unit vectors, in the order of their ids so that the first best score wins a tie."""
+
+    def __init__(self, rows: pa.Table, vectors: np.ndarray):
+        ids = rows.drop_columns(EMBEDDING)
+        order = pc.sort_indices(ids, [(name, "ascending") for name in ids.column_names])
+        self.ids, self.vectors = ids.take(order), vectors[order]
+        self.questions_at_once = max(1, _VALUES_AT_ONCE // sum(vectors.shape))
+
+    def best_matches(self, questions: pa.Table | pa.RecordBatch, vectors: np.ndarray, k: int) -> pa.Table:
+        """The best `k` rows for each of some questions, given their unit vectors."""
+        cosines = vectors @ self.vectors.T
         scores = _millionths(cosines)
-        for rank in range(k):
-            best[rows, rank] = scores.argmax(axis=1)
-            np.put_along_axis(scores, best[rows, [rank]], -np.inf, axis=1)
-        similarity[rows] = np.take_along_axis(cosines, best[rows], axis=1)
-    asking = questions.take(np.arange(len(asked)).repeat(k))
-    found, cosines = corpus.take(by_id[best.ravel()]), similarity.ravel()
-    return pa.table(
-        [*asking.columns, *found.columns, cosines, _millionths(cosines)],
-        [*asking.column_names, *found.column_names, "similarity", "_rounded"],
-    )
+        best = np.empty((len(vectors), min(k, len(self.vectors))), np.int64)
+        for rank in range(best.shape[1]):
+            best[:, rank] = scores.argmax(axis=1)
+            np.put_along_axis(scores, best[:, [rank]], -np.inf, axis=1)
+        asking = questions.drop_columns(EMBEDDING).take(np.arange(len(vectors)).repeat(best.shape[1]))
+        found, similarity = self.ids.take(best.ravel()), np.take_along_axis(cosines, best, axis=1).ravel()
+        return pa.table(
+            [*asking.columns, *found.columns, similarity, _millionths(similarity)],
+            [*asking.column_names, *found.column_names, "similarity", "_rounded"],
+        )
 
 
 def _millionths(cosines: np.ndarray) -> np.ndarray:

@@ -4,13 +4,17 @@ Spark applies a rank limit within each task before the shuffle, so even a group
 only `limit` rows per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName
 
+# How far rank fusion evens out the first ranks, as proposed by its authors.
+_FUSION_OFFSET = 60
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
@@ -23,3 +27,15 @@ def top_per_group(
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group in the given order."""
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
+
+
+def fuse_rankings(rankings: Mapping[str, DataFrame], query: str, item: str) -> DataFrame:
+    """Merge short lists of hits (`query`, `item`, hit_rank) by reciprocal rank fusion (Cormack et al., 2009).
+
+    Every hit of any list is kept, with a new hit_rank, its score, and its rank in each list under that list's name.
+    """
+    named = [hits.select(query, item, F.col("hit_rank").alias(name)) for name, hits in rankings.items()]
+    merged = reduce(lambda left, right: left.join(right, [query, item], "full"), named)
+    score = sum(F.coalesce(1 / (_FUSION_OFFSET + F.col(name)), F.lit(0.0)) for name in rankings)
+    position = F.row_number().over(Window.partitionBy(query).orderBy(score.desc(), item))
+    return merged.select(query, position.alias("hit_rank"), item, score.alias("score"), *rankings)

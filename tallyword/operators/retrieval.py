@@ -23,13 +23,15 @@ def with_embedding(rows: DataFrame, text: str, embedder: Embedder, unit_length:
 
 def add_embeddings(table: Table, text: str, embedder: Embedder, unit_length: bool = False) -> None:
     """Fill a stored table's `embedding` column and note the model, unless that model has already filled it."""
-    if embedded_by(table) != embedder.name:
+    if table.version().notes.get("embedder") != embedder.name:
         table.rewrite(lambda rows: with_embedding(rows, text, embedder, unit_length), embedder=embedder.name)
 
 
-def embedded_by(table: Table) -> str | None:
-    """The name of the model whose vectors a table holds."""
-    return table.version().notes.get("embedder")
+def append_embedded(table: Table, rows: DataFrame, text: str, embedder: Embedder, load_id: str | None = None) -> None:
+    """Append `rows` with their embeddings to a table that is new or was embedded by the same model."""
+    if table.exists():
+        _require_embedder(table, embedder)
+    table.append(with_embedding(rows, text, embedder), load_id, embedder=embedder.name)
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,7 @@ class Passages:
 
     def retrieve(self, questions: DataFrame, key: str, hits: int) -> DataFrame:
         """`questions` (`key`, question) with the `sources` and `context` of their nearest rows; '' without any."""
-        if embedded_by(self.table) != self.embedder.name:
-            raise ValueError(f"the passages were embedded by {embedded_by(self.table)}, not {self.embedder.name}")
+        _require_embedder(self.table, self.embedder)
         corpus = self.table.read()
         asked = questions.select(key, embedding_udf(self.embedder)("question").alias(EMBEDDING))
         # Stored hits have a known size, which lets Spark fetch their texts without shuffling the corpus.
@@ -91,3 +92,9 @@ class Passages:
         prompts = materialize(self.retrieve(questions, key, hits), "contexts").withColumn("prompt", prompt)
         answered = completer.complete(prompts, chat("prompt"), Call(model))
         return answered.select(key, "sources", "context", "prompt", F.col("completion.response").alias("answer"))
+
+
+def _require_embedder(table: Table, embedder: Embedder) -> None:
+    """The vectors of different models cannot be compared, even if they have the same width."""
+    if (used := table.version().notes.get("embedder")) != embedder.name:
+        raise ValueError(f"{table.path} was embedded by {used}, not {embedder.name}")

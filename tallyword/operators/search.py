@@ -86,7 +86,9 @@ class SearchIndex:
         holding, occurrences = F.col("documents_with_term"), F.col("term_count")
         rarity = F.log(1 + (size - holding + 0.5) / (holding + 0.5))
         weight = (K1 + 1) * occurrences / (occurrences + K1 * (1 - B + B * F.col("length") / mean_length))
-        scores = matches.groupBy("search_id", self.key, *attributes).agg(F.sum(rarity * weight).alias("score"))
+        # With the version among its keys, the sum can stay in the partitions in which postings met their documents.
+        per_hit = matches.groupBy("search_id", self.key, self.version, *attributes)
+        scores = per_hit.agg(F.sum(rarity * weight).alias("score"))
         best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), self.key], limit, "hit_rank")
         return best.select("search_id", "hit_rank", self.key, "score", *attributes)
 

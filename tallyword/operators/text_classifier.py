@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant
 from tallyword.functions.draws import DEFAULT_SEED
+from tallyword.functions.numbers import ratio
 from tallyword.functions.python import text_udf
 from tallyword.functions.text import has_letter, with_pairs, words
 from tallyword.functions.word_batch import WordBatch
@@ -107,6 +108,23 @@ def learn_labels(
     return spread(rows).withColumn(output, TextClassifier.load(store, name).predict(text))
 
 
+def label_scores(outcomes: DataFrame, given: str, predicted: str) -> DataFrame:
+    """Per label: the rows that were given it, predicted as it and both, and from those precision and recall."""
+    labels = F.explode(F.array_compact(F.array_distinct(F.array(given, predicted)))).alias("_label")
+    is_given, is_predicted = F.col(given) == F.col("_label"), F.col(predicted) == F.col("_label")
+    return (
+        outcomes.select(given, predicted, labels)
+        .groupBy(F.col("_label").alias("label"))
+        .agg(
+            F.count_if(is_given).alias("labeled_rows"),
+            F.count_if(is_predicted).alias("predicted_rows"),
+            F.count_if(is_given & is_predicted).alias("correct_rows"),
+        )
+        .withColumn("precision", ratio("correct_rows", "predicted_rows"))
+        .withColumn("recall", ratio("correct_rows", "labeled_rows"))
+    )
+
+
 def _cue_weights(examples: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """The most telling cues of `examples` (text, label, weight), each with one weight per label."""
     cues = F.explode(F.array_distinct(with_pairs(words("text"))))

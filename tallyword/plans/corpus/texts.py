@@ -14,7 +14,7 @@ from tallyword.operators.completion import STAND_INS, Call, Completer, chat, rep
 from tallyword.operators.json_profile import profile_keys
 from tallyword.operators.nearest import nearest
 from tallyword.operators.partitioning import side_by_side, spread
-from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, with_embedding
+from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, append_embedded
 from tallyword.plans.corpus import ANSWER_TEMPLATE
 from tallyword.sources.inputs import read_input
 from tallyword.sources.table import Table
@@ -71,8 +71,7 @@ def rag_text_answer(
 ) -> DataFrame:
     """Answer each question in `benchmark` from its nearest documents, which are embedded once per `out_dir`."""
     table = Table(spark, f"{out_dir or new_folder(spark, 'corpus')}/documents")
-    embedded = with_embedding(read_input(spark, data_dir, "documents"), "text", embedder)
-    table.append(embedded, "loaded", embedder=embedder.name)
+    append_embedded(table, read_input(spark, data_dir, "documents"), "text", embedder, "loaded")
     passage = F.concat(F.lit("Law "), "doc_id", F.lit(" - "), "source", F.lit(": "), "text")
     passages = Passages(table, embedder, ["doc_id"], F.col("doc_id").cast("string"), ",", passage)
     questions = read_input(spark, data_dir, "benchmark").withColumnRenamed("text", "question")

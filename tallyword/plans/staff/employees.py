@@ -15,6 +15,8 @@ from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
+STAFF = "staff/"
+
 STAFF_RECORDS = TableSpec(
     "employees",
     """first_name string, last_name string, department string, job_title string, salary decimal(10,2),
@@ -39,7 +41,7 @@ STAFF_METRICS = Metrics(
 
 def staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all staff files."""
-    return accepted(parse_csv(_staff_files(spark, data_dir), STAFF_RECORDS)).drop("source_file")
+    return accepted(parse_csv(staged_files(spark, data_dir, STAFF, ".csv"), STAFF_RECORDS)).drop("source_file")
 
 
 def staff_load(
@@ -51,7 +53,7 @@ def staff_load(
     """
     out_dir = out_dir or new_folder(spark, "staff")
     employees, quarantine = Table(spark, f"{out_dir}/employees"), Table(spark, f"{out_dir}/employees_quarantine")
-    files = _staff_files(spark, data_dir)
+    files = staged_files(spark, data_dir, STAFF, ".csv")
     is_older = F.col("last_modified") < F.lit(second_load_from).cast("timestamp_ntz")
     for number, load in enumerate([files.where(is_older), files.where(~is_older)], start=1):
         with cached(parse_csv(load, STAFF_RECORDS)) as records:
@@ -73,7 +75,3 @@ def staff_salary_metrics(
     `where` is a SQL condition on the records.
     """
     return STAFF_METRICS.by_dimension(staff_records(spark, data_dir), dimensions, measures, where)
-
-
-def _staff_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_files(spark, data_dir, "staff/").where(F.col("relative_path").endswith(".csv"))

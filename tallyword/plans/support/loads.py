@@ -7,6 +7,8 @@ from tallyword.sources.files import read_files, unpack_stage
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.workspace import new_folder
 
+CALLS, TICKETS = "calls/", "tickets/"
+
 CALL_RECORDS = TableSpec(
     "call_transcripts",
     """date_created date, language string, country string, product string, category string, damage_type string,
@@ -26,11 +28,11 @@ TICKET_RECORDS = TableSpec(
 
 def transcripts_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored calls with the good records of the staged CSV files; bad records go to a quarantine."""
-    files = read_files(spark, unpack_stage(spark, data_dir, "calls/"), "*.csv")
+    files = read_files(spark, unpack_stage(spark, data_dir, CALLS), "*.csv")
     return load_csv(files, CALL_RECORDS, out_dir or new_folder(spark, "calls"))
 
 
 def tickets_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored tickets with the good records of the staged CSV files; bad records go to a quarantine."""
-    files = read_files(spark, unpack_stage(spark, data_dir, "tickets/"), "*.csv")
+    files = read_files(spark, unpack_stage(spark, data_dir, TICKETS), "*.csv")
     return load_csv(files, TICKET_RECORDS, out_dir or new_folder(spark, "tickets"))

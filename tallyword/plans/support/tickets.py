@@ -13,7 +13,7 @@ from tallyword.operators.completion import STAND_INS, Call, Completer, chat, rep
 from tallyword.operators.fine_tuning import fine_tune, load_fine_tuned
 from tallyword.operators.partitioning import spread
 from tallyword.operators.sampling import store_split, train_or_eval
-from tallyword.operators.text_classifier import learn_labels
+from tallyword.operators.text_classifier import label_scores, learn_labels
 from tallyword.sources.inputs import read_input
 from tallyword.sources.model_store import ModelStore
 from tallyword.sources.table import Table
@@ -59,6 +59,20 @@ def respond(categorized: DataFrame, instruction: str, model: str, completer: Com
     return _responses(completer.complete(categorized, chat(prompt), Call(model), store=store))
 
 
+def store_training_set(
+    taught: DataFrame, out_dir: str, append: bool = False, seed: int = DEFAULT_SEED
+) -> list[DataFrame]:
+    """Store the `responses` that fit their channel, the `pairs` made of them, and return their `train` and `eval`."""
+    spark = taught.sparkSession
+    responses = Table(spark, f"{out_dir}/responses")
+    (responses.append if append else responses.replace)(taught.where(fits_channel()))
+    formatted = responses.read().select(
+        "ticket_id", training_prompt().alias("prompt"), F.col("response").alias("completion")
+    )
+    pairs = Table(spark, f"{out_dir}/pairs").replace(formatted.distinct())
+    return store_split(pairs.withColumn("split", train_or_eval(pairs.columns, seed=seed)), out_dir)
+
+
 def ticket_responses(
     spark: SparkSession,
     data_dir: str,
@@ -105,18 +119,9 @@ def finetune_dataset(
     the last two. A restart with the same `out_dir` does not ask the teacher again.
     """
     out_dir = out_dir or new_folder(spark, "finetune")
-    tickets = read_input(spark, data_dir, "support_tickets")
-    usable = tickets.where(F.col("request").isNotNull() & F.col("contact_preference").isin(TEXT_MESSAGE, EMAIL))
-    categorized = categorize(usable, TICKET_CATEGORIES, classifier)
+    categorized = categorize(_teachable(read_input(spark, data_dir, "support_tickets")), TICKET_CATEGORIES, classifier)
     taught = respond(categorized, RESPONSE_INSTRUCTION, teacher, completer, reply_store(out_dir))
-
-    responses = Table(spark, f"{out_dir}/responses")
-    (responses.append if append else responses.replace)(taught.where(fits_channel()))
-    formatted = responses.read().select(
-        "ticket_id", training_prompt().alias("prompt"), F.col("response").alias("completion")
-    )
-    pairs = Table(spark, f"{out_dir}/pairs").replace(formatted.distinct())
-    train, held_out = store_split(pairs.withColumn("split", train_or_eval(pairs.columns, seed=seed)), out_dir)
+    train, held_out = store_training_set(taught, out_dir, append, seed)
     return train.unionByName(held_out)
 
 
@@ -129,14 +134,20 @@ def finetune_response_model(
     classifier: Classifier = by_label_words,
     completer: Completer = STAND_INS,
 ) -> DataFrame:
-    """Fit a small next-word model to the stored training set, then answer all tickets with it by name."""
+    """Fit a small next-word model to a training set, then answer all tickets with it by name.
+
+    The training set is the one that `finetune_dataset` left in `out_dir`. If there is none, it is built first.
+    """
     out_dir = out_dir or new_folder(spark, "finetune")
-    finetune_dataset(spark, data_dir, out_dir, teacher, classifier, completer)
+    categorized = categorize(read_input(spark, data_dir, "support_tickets"), TICKET_CATEGORIES, classifier)
+    train, held_out = Table(spark, f"{out_dir}/train"), Table(spark, f"{out_dir}/eval")
+    if not (train.exists() and held_out.exists()):
+        taught = respond(_teachable(categorized), RESPONSE_INSTRUCTION, teacher, completer, reply_store(out_dir))
+        store_training_set(taught, out_dir)
     store = ModelStore(spark, f"{out_dir}/models")
-    fine_tune(Table(spark, f"{out_dir}/train").read(), Table(spark, f"{out_dir}/eval").read(), store, name)
+    fine_tune(train.read(), held_out.read(), store, name)
 
     tuned = Completer({name: load_fine_tuned(store, name)})
-    categorized = categorize(read_input(spark, data_dir, "support_tickets"), TICKET_CATEGORIES, classifier)
     return _responses(tuned.complete(categorized, chat(training_prompt()), Call(name)))
 
 
@@ -153,6 +164,17 @@ def distill_ticket_classifier(
     return learn_labels(tickets, "request", "teacher_label", "predicted_label", name, folder, seed)
 
 
+def ticket_classifier_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out precision and recall of the small ticket classifier per category, to see where it can be trusted."""
+    held_out = distill_ticket_classifier(spark, data_dir, out_dir).where(F.col("split") == "eval")
+    return label_scores(held_out, "teacher_label", "predicted_label")
+
+
+def _teachable(tickets: DataFrame) -> DataFrame:
+    """The tickets whose response can end up in a training set. The teacher is not paid for the others."""
+    return tickets.where(F.col("request").isNotNull() & F.col("contact_preference").isin(TEXT_MESSAGE, EMAIL))
+
+
 def _responses(answered: DataFrame) -> DataFrame:
     response = F.btrim("completion.response", F.lit("\n")).alias("response")
     return answered.select("ticket_id", "ticket_category", "contact_preference", response)

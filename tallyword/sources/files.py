@@ -72,9 +72,10 @@ def export_files(files: DataFrame, root: str) -> None:
     writing.write.format("noop").mode("append").save()
 
 
-def staged_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """The rows of the `stage_files` input whose path starts with `folder`."""
-    return read_input(spark, data_dir, "stage_files").where(F.col("relative_path").startswith(folder))
+def staged_files(spark: SparkSession, data_dir: str, folder: str = "", ending: str = "") -> DataFrame:
+    """The rows of the `stage_files` input whose path starts with `folder` and has the given `ending`."""
+    path = F.col("relative_path")
+    return read_input(spark, data_dir, "stage_files").where(path.startswith(folder) & path.endswith(ending))
 
 
 def unpack_stage(spark: SparkSession, data_dir: str, folder: str = "") -> str:

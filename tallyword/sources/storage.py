@@ -32,11 +32,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order."""
+    file_system, target = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob, or None if there is none."""
     file_system, target = _locate(spark, pattern)
-    matches = file_system.globStatus(target)
-    return matches[-1].getPath().toString() if matches else None
+    found = file_system.globStatus(target)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

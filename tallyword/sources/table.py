@@ -7,6 +7,7 @@ earlier versions stay valid. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -19,6 +20,8 @@ from tallyword.operators.joins import same_keys
 from tallyword.operators.ranking import first_per_group
 from tallyword.sources import storage
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -65,6 +68,12 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(state.schema, state.paths)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version has no use for: those of replaced versions and of failed writes."""
+        current = self.version()
+        used = {path.partition("/")[0] for path in current.paths}
+        return [path for path in storage.matches(self.spark, f"{self.path}/data/*") if _relative(path) not in used]
+
     def create(self, schema: StructType) -> None:
         """Start afresh with these columns and no rows."""
         self._commit(Version(self.version().number, schema.jsonValue()))
@@ -154,11 +163,18 @@ class Table:
         draft = f"{self.path}/versions/{uuid4().hex}.draft"
         storage.write_new_file(self.spark, draft, json.dumps(asdict(successor)).encode())
         storage.move(self.spark, draft, self._record_path(successor.number))
+        logger.info("%s is at version %d (load %r)", self.path, successor.number, load_id)
 
     def _record_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
 
+def tables_in(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """The stored tables directly below `folder`, by name."""
+    names = [path.split("/")[-2] for path in storage.matches(spark, f"{folder}/*/versions")]
+    return {name: table for name in names if (table := Table(spark, f"{folder}/{name}")).exists()}
+
+
 def _relative(file_uri: str) -> str:
     return file_uri.rpartition("/data/")[2]
 

@@ -25,6 +25,8 @@ from tallyword.plans.restaurant.views import publish_views
 from tallyword.plans.support.translation import glossary_translator
 from tallyword.sources import storage
 from tallyword.sources.inputs import INPUT_COLUMNS, input_path, read_input
+from tallyword.sources.restaurant_schema import RAW_TABLES
+from tallyword.sources.table import tables_in
 
 # Functions that Spark inlines into the query: name -> (parameters, body). Later ones use earlier ones.
 _EXPRESSIONS = {
@@ -59,11 +61,17 @@ _EXPRESSIONS = {
 
 
 def open_for_sql(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Make the input tables that `data_dir` has, the restaurant views and all functions available to `spark.sql`."""
+    """Make the tables in a folder, the restaurant views over them and all functions available to `spark.sql`.
+
+    `data_dir` may hold input tables, or be the `out_dir` in which jobs have stored theirs.
+    """
     present = [name for name in INPUT_COLUMNS if storage.exists(spark, input_path(data_dir, name))]
+    stored = tables_in(spark, data_dir)
     for name in present:
         read_input(spark, data_dir, name).createOrReplaceTempView(name)
-    if "pos_orders" in present:
+    for name, table in stored.items():
+        table.read().createOrReplaceTempView(f"`{name}`")
+    if "pos_orders" in present or RAW_TABLES.keys() <= stored.keys():
         publish_views(spark, data_dir, as_of)
     register_functions(spark, translator=glossary_translator(spark, data_dir) if "lookups" in present else None)
 

@@ -1,8 +1,9 @@
 """Starting streams that hand each batch to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,20 @@ def watch_rows(spark: SparkSession, inbox: str, columns: str, files_per_batch: i
     return spark.readStream.schema(columns).options(**options).parquet(inbox)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it comes.
+
+    Unlike an aggregation, deduplicating a stream shuffles every row, so all copies of one row would go to one task.
+    Copies that are read together are therefore merged beforehand.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+
+
 def state_on_disk(partitions: int) -> dict[str, object]:
     """Settings under which a new query's state may outgrow memory. The query keeps them for good."""
     return {

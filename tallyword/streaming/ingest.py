@@ -13,10 +13,10 @@ from tallyword.models.invoice_fields import InvoiceExtractor, labelled_fields
 from tallyword.models.pages import PageExtractor, form_feed_pages
 from tallyword.operators.documents import chunk_pages, parse_files
 from tallyword.operators.partitioning import cached, side_by_side
-from tallyword.operators.retrieval import embedded_by, with_embedding
+from tallyword.operators.retrieval import append_embedded
 from tallyword.plans.corpus.books import BOOKS, chunk_table
 from tallyword.plans.invoices.extraction import INVOICES, invoice_headers
-from tallyword.plans.support.loads import TICKET_RECORDS
+from tallyword.plans.support.loads import TICKET_RECORDS, TICKETS
 from tallyword.session import temporary_settings
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import pack_small_files, staged_files, watch_files
@@ -71,12 +71,10 @@ def start_book_ingest(
 ) -> StreamingQuery:
     """Append the embedded pages of each new book in `inbox` to the table that retrieval from `out_dir` reads."""
     chunks = chunk_table(spark, out_dir)
-    if chunks.exists() and embedded_by(chunks) != embedder.name:
-        raise ValueError(f"the stored pages were embedded by {embedded_by(chunks)}, not {embedder.name}")
 
     def store(files: DataFrame, load_id: str) -> None:
         pages = chunk_pages(parse_files(pack_small_files(files), extractor))
-        chunks.append(with_embedding(pages, "chunk_text", embedder), load_id, embedder=embedder.name)
+        append_embedded(chunks, pages, "chunk_text", embedder, load_id)
 
     return start_batches(watch_files(spark, inbox), f"{out_dir}/book_chunks_progress", store, every)
 
@@ -93,7 +91,7 @@ def ticket_stream_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = WAVES
 ) -> DataFrame:
     """Replay the staged ticket files as arriving files, and return how many records of each were loaded or rejected."""
-    out_dir = _replay(staged_files(spark, data_dir, "tickets/"), start_ticket_ingest, out_dir, waves)
+    out_dir = _replay(staged_files(spark, data_dir, TICKETS), start_ticket_ingest, out_dir, waves)
     return Table(spark, f"{out_dir}/load_history").read()
 
 

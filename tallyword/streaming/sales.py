@@ -16,7 +16,7 @@ from tallyword.sources.inputs import read_input
 from tallyword.sources.restaurant_schema import ORDER_ITEMS, ORDERS
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize, new_folder
-from tallyword.streaming.batches import start_batches, state_on_disk, watch_rows
+from tallyword.streaming.batches import first_sightings, start_batches, state_on_disk, watch_rows
 from tallyword.streaming.replay import WAVES, deliver_rows
 
 _ORDER_KEYS = ("order_id", "location_id", "order_date", "status")
@@ -34,7 +34,7 @@ def start_daily_revenue(
     revenue = Table(spark, f"{out_dir}/daily_revenue")
     day = ["location_id", "order_date"]
     orders = sales.completed(watch_rows(spark, inbox, ORDERS.columns))
-    new_ids = orders.select(*day, "order_id").dropDuplicates()
+    new_ids = first_sightings(orders.select(*day, "order_id"))
     events = orders.select(*day, *_ORDER_AMOUNTS).unionByName(new_ids, allowMissingColumns=True)
     totals = sales.daily_totals(events, num_orders=F.count("order_id"))
 

@@ -2,11 +2,14 @@
 
 import math
 from datetime import datetime
+from hashlib import md5
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import regex
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +69,21 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def hashed(text):
+    """The unit vector of a text, or None if it has no terms."""
+    terms = regex.findall(r"[\p{L}\p{N}]+", text or "")
+    counts = np.bincount([int(md5(t.lower().encode()).hexdigest()[:8], 16) % 768 for t in terms], minlength=768)
+    return counts / np.linalg.norm(counts) if terms else None
+
+
+def best_by_brute_force(question, corpus, k):
+    """The ids of the k nearest of some unit vectors."""
+    if question is None:
+        return []
+    scored = [(-round(float(question @ vector), 6), key) for key, vector in corpus.items() if vector is not None]
+    return [key for _, key in sorted(scored)[:k]]
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables hold the same rows, in any order, in the columns of `expected`."""
     assert [name for name in actual.column_names if name in expected.column_names] == expected.column_names

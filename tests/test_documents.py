@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyword.models.pages import python_extractor
 from tallyword.plans.corpus import books, texts
-from tallyword.plans.invoices import extraction
+from tallyword.plans.invoices import extraction, review
 from tallyword.sources.table import Table
 from tests.helpers import assert_matches_statement, rows_of, stage, write_inputs
 
@@ -97,6 +97,25 @@ def test_reloading_invoices_keeps_their_ids_and_line_order(spark, store, tmp_pat
     assert full.upload_date < full.processed_date
 
 
+def test_doubtful_invoices_are_queued_with_each_of_their_problems(spark, tmp_path):
+    fine = "Vendor: Acme\nInvoice No: 1\nDate: 2024-02-01\nTotal: 5.00\nLeek | 1 | 4.00 | 4.00\n"
+    files = {
+        "invoices/a": fine,
+        "invoices/b": fine.upper(),
+        "invoices/c": "Total: 3.00\nDue Date: 2024-01-01\n" + fine,
+        "invoices/d": "Vendor:\n" + fine,
+        "invoices/e": SCAN,
+    }
+    assert rows_of(review.invoice_review_queue(spark, write_inputs(tmp_path, stage_files=stage(files)))) == [
+        ("invoices/b", "billed twice", "invoices/a"),
+        ("invoices/c", "due before its date", "invoices/a"),
+        ("invoices/c", "lines exceed the total", "invoices/a"),
+        ("invoices/c", "number reused", "invoices/a"),
+        ("invoices/d", "no vendor_name", None),
+        ("invoices/e", "unreadable", None),
+    ]
+
+
 def test_json_profiles_count_keys_and_plain_integers(spark, tmp_path):
     counted = ['{"k": -7, "K": 1, "a.b": null}', '{"k": 1.0}', '{"k": "3"}', '{"k": 1e2}', '{"k": 1234567890}']
     counted += ['{"k": 999999999}', '{"k": true}', '{"k": [1]}']

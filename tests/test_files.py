@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime
 from decimal import Decimal
 
+from tallyword.plans.stage.inspection import csv_dry_run
 from tallyword.plans.support.loads import tickets_csv_load
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import export_files, list_files, read_files
@@ -103,3 +104,17 @@ def test_loading_again_doubles_neither_table(spark, tmp_path):
         loaded = tickets_csv_load(spark, data_dir, out_dir)
         assert rows_of(loaded, "source_file", "ticket_id") == [("tickets/a.csv", "1")]
     assert rows_of(Table(spark, f"{out_dir}/support_tickets_quarantine").read(), "raw_record") == [("short",)]
+
+
+def test_a_dry_run_counts_what_a_load_would_take_and_reject(spark, tmp_path):
+    files = {
+        "tickets/a.csv": "h\n1,,,,help,Email\nshort\nshort\n",
+        "tickets/b.csv": "h\nshort\n",
+        "tickets/notes.txt": "h\nshort\n",
+        "staff/a.csv": "h\n,,,,a lot,,,\n",
+    }
+    assert rows_of(csv_dry_run(spark, write_inputs(tmp_path, stage_files=stage(files)))) == [
+        ("employees", "salary is not a valid decimal(10,2)", 1, 1, "staff/a.csv", 1),
+        ("support_tickets", "accepted", 1, 1, "tickets/a.csv", 1),
+        ("support_tickets", "has 1 fields instead of 6", 3, 2, "tickets/a.csv", 2),
+    ]

@@ -1,11 +1,9 @@
 """Embeddings, nearest neighbours, cells and answers against brute force."""
 
 from dataclasses import replace
-from hashlib import md5
 
 import numpy as np
 import pytest
-import regex
 
 from tallyword.models.embedding import HashingEmbedder
 from tallyword.operators.cells import seed_centres, settle_cells
@@ -14,26 +12,11 @@ from tallyword.plans.corpus import books, texts
 from tallyword.plans.statements import statement
 from tallyword.sources.inputs import read_input, read_list
 from tallyword.sources.table import Table
-from tests.helpers import frame, rows_of, run_sql, stage, write_inputs
+from tests.helpers import best_by_brute_force, frame, hashed, rows_of, run_sql, stage, write_inputs
 
 UNUSABLE = [None, [], [1.0], [0.0] * 4, [1.0, None, 0.0, 0.0], [1.0, float("nan"), 0.0, 0.0], [float("inf"), 0, 0, 0]]
 
 
-def hashed(text):
-    """The unit vector of a text, or None if it has no terms."""
-    terms = regex.findall(r"[\p{L}\p{N}]+", text or "")
-    counts = np.bincount([int(md5(t.lower().encode()).hexdigest()[:8], 16) % 768 for t in terms], minlength=768)
-    return counts / np.linalg.norm(counts) if terms else None
-
-
-def best_by_brute_force(question, corpus, k):
-    """The ids of the k nearest of some unit vectors."""
-    if question is None:
-        return []
-    scored = [(-round(float(question @ vector), 6), key) for key, vector in corpus.items() if vector is not None]
-    return [key for _, key in sorted(scored)[:k]]
-
-
 def vector_frame(spark, key, vectors):
     return frame(spark, f"{key} int, embedding array<float>", list(enumerate(vectors))).repartition(3)
 

@@ -4,9 +4,10 @@ import pytest
 
 from tallyword.operators import search
 from tallyword.plans.listings import catalogue
+from tallyword.plans.listings.hybrid import listing_hybrid_search
 from tallyword.sources.inputs import INPUT_COLUMNS
 from tallyword.sources.table import Table
-from tests.helpers import assert_matches_statement, frame, rows_of, write_inputs
+from tests.helpers import assert_matches_statement, best_by_brute_force, frame, hashed, rows_of, write_inputs
 
 
 def change(change_id, listing_id, summary=None, deleted=False, **attributes):
@@ -74,3 +75,23 @@ def test_filters_narrow_the_hits_but_not_the_weights(spark, tmp_path, monkeypatc
     ranking = rows_of(hits, "search_id", "hit_rank", "listing_id")
     assert ranking == [("any", 1, 1), ("any", 2, 3), ("bunk", 1, 1), ("wifi", 1, 3)]
     assert_matches_statement(hits, "listing_search", data_dir)
+
+
+def test_hybrid_search_merges_two_exact_filtered_rankings(spark, any_data, tmp_path):
+    hits = listing_hybrid_search(spark, any_data, str(tmp_path)).orderBy("hit_rank").collect()
+    by_keyword = rows_of(catalogue.listing_search(spark, any_data, str(tmp_path)), "search_id", "hit_rank", "listing_id")
+    assert sorted((hit.search_id, hit.keyword_rank, hit.listing_id) for hit in hits if hit.keyword_rank) == by_keyword
+
+    listings = catalogue.listing_index(spark, str(tmp_path)).documents().collect()
+    vectors = {listing.listing_id: hashed(listing.listing_text) for listing in listings}
+    for search_id, text, room_type, amenity in catalogue.kept_searches(spark, any_data).collect():
+        passing = {
+            listing.listing_id: vectors[listing.listing_id]
+            for listing in listings
+            if room_type in (None, listing.room_type) and amenity in (None, *(listing.amenities or ()))
+        }
+        own = [hit for hit in hits if hit.search_id == search_id]
+        by_vector = sorted((hit.vector_rank, hit.listing_id) for hit in own if hit.vector_rank)
+        assert by_vector == list(enumerate(best_by_brute_force(hashed(text), passing, 10), start=1))
+        scores = [sum(1 / (60 + rank) for rank in hit[-2:] if rank) for hit in own]
+        assert [hit.score for hit in own] == scores == sorted(scores, reverse=True)

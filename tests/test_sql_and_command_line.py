@@ -72,6 +72,17 @@ def test_a_job_takes_its_arguments_from_the_command_line(spark, tiny_data, tmp_p
     assert str(spark.read.parquet(str(tmp_path / "result")).agg(F.max("calendar_date")).first()[0]) == "2024-06-30"
 
 
+def test_a_stream_is_caught_up_and_its_table_queried_with_a_parameter(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.txt").write_text("Vendor: O'Leek\nTotal: 12.34")
+    main(["follow", "invoice_ingest", f"inbox={tmp_path}/inbox", f"out_dir={tmp_path}/out"])
+    main(["sql", f"{tmp_path}/out", "SELECT total_amount FROM invoices WHERE vendor_name = :vendor", "vendor=O'Leek"])
+    assert "12.34" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["follow", "invoice_ingest", "every=60"])
+    assert "needs inbox, out_dir" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("setting, complaint", [("day=1", "it takes as_of"), ("as_of=June", "cannot read 'June'")])
 def test_bad_arguments_are_explained(tiny_data, capsys, setting, complaint):
     with pytest.raises(SystemExit):

@@ -36,6 +36,19 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
     assert table.read().count() == 102
 
 
+def test_a_repeated_append_returns_the_rows_that_were_stored_the_first_time(spark, table):
+    table.append(spark.range(1), "first")
+    for rows in (spark.range(5, 7), spark.range(9)):
+        assert rows_of(table.append(rows, "second")) == [(5,), (6,)]
+
+
+def test_the_folders_of_replaced_versions_are_reported_as_unused(spark, table):
+    [old_file] = table.append(spark.range(1, numPartitions=1)).inputFiles()
+    assert table.unused_folders() == []
+    table.replace(spark.range(2))
+    assert [folder.split("/")[-1] for folder in table.unused_folders()] == [old_file.split("/")[-2]]
+
+
 def test_appends_match_columns_by_name_and_type(spark, table):
     table.append(frame(spark, "a int, b string", [(1, "x")]))
     table.append(frame(spark, "b string, a int", [("y", 2)]))

@@ -3,9 +3,10 @@
 import pytest
 
 from tallyword.plans.corpus import books, texts
-from tallyword.plans.invoices import extraction
+from tallyword.plans.invoices import extraction, review
 from tallyword.plans.listings import catalogue
 from tallyword.plans.staff import employees
+from tallyword.plans.stage import inspection
 from tallyword.plans.support import completions, labels, loads, tickets, translation
 from tallyword.streaming import ingest, sales, search
 from tests.helpers import assert_matches_statement
@@ -26,6 +27,7 @@ SAME_NAME = [
     employees.staff_salary_metrics,
     extraction.extract_invoices,
     extraction.invoice_vendor_spend,
+    review.invoice_review_queue,
     catalogue.listing_search_index,
     catalogue.listing_search,
     texts.bulk_complete,
@@ -42,7 +44,7 @@ OTHER_NAME = {
     employees.staff_load: "staff_records",
     extraction.invoices_structured_load: "invoice_details",
     catalogue.listings_upsert: "current_listings",
-    books.file_listing: "staged_file_sizes",
+    inspection.file_listing: "staged_file_sizes",
     ingest.invoice_stream_ingest: "invoice_headers",
     sales.daily_revenue_stream: "daily_revenue",
     sales.food_cost_stream: "food_cost_summary",

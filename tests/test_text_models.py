@@ -16,7 +16,7 @@ from tallyword.models.sentiment import lexicon_sentiment
 from tallyword.models.summary import key_sentences
 from tallyword.models.translation import GlossaryTranslator
 from tallyword.operators.fine_tuning import fine_tune, load_fine_tuned
-from tallyword.operators.text_classifier import learn_labels
+from tallyword.operators.text_classifier import label_scores, learn_labels
 from tallyword.plans.support import completions, labels, tickets, translation
 from tallyword.sources.inputs import read_input
 from tallyword.sources.model_store import ModelStore
@@ -183,6 +183,19 @@ def test_learning_from_no_label_or_one(spark, tmp_path, label, predicted):
     assert rows_of(result, "text", "guess") == [(text, predicted) for text in "abcdefgh"]
 
 
+def test_labels_are_scored_whether_they_were_given_or_predicted(spark):
+    outcomes = frame(spark, "label string, guess string", [("a", "a"), ("a", "b"), ("a", None), ("c", "a")])
+    scores = [("a", 3, 2, 1, 1 / 2, 1 / 3), ("b", 0, 1, 0, 0, None), ("c", 1, 0, 0, None, 0)]
+    assert rows_of(label_scores(outcomes, "label", "guess")) == scores
+
+
+def test_the_report_per_category_adds_up_to_the_recorded_accuracy(spark, small_data, tmp_path):
+    report = tickets.ticket_classifier_report(spark, small_data, str(tmp_path)).collect()
+    record = ModelStore(spark, f"{tmp_path}/models").history().first()
+    assert sum(row.labeled_rows for row in report) == sum(row.predicted_rows for row in report) == record.eval_rows
+    assert sum(row.correct_rows for row in report) == pytest.approx(record.accuracy * record.eval_rows)
+
+
 def test_a_tuned_model_answers_as_it_was_taught(spark, tmp_path):
     pairs = [("greet", "good day to you")] * 3 + [("greet", "good night"), ("part", "good bye")]
     pairs += [("loop", "la la la la la la la")]
