@@ -13,7 +13,7 @@ from tallyword import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that makes a DataFrame from just (spark, data_dir)."""
+    """The public functions in `plans` and `streaming` that make a DataFrame from (spark, data_dir), less readers."""
     return {f.__name__: f for f in _functions_returning(DataFrame) if required_arguments(f) == ["spark", "data_dir"]}
 
 
@@ -40,6 +40,8 @@ def _functions_returning(kind: type) -> list[Callable]:
         function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if inspect.signature(function).return_annotation is kind
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+        and inspect.signature(function).return_annotation is kind
     ]

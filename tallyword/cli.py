@@ -99,7 +99,8 @@ def _settings(function: Callable, pairs: Sequence[tuple[str, str]], supplied: Se
     settings = {}
     for name, value in pairs:
         if name not in parameters:
-            raise _UsageError(f"{function.__name__} has no argument {name!r}; it takes {', '.join(parameters) or 'none'}")
+            known = ", ".join(parameters) or "none"
+            raise _UsageError(f"{function.__name__} has no argument {name!r}; it takes {known}")
         try:
             settings[name] = _READERS.get(parameters[name].annotation, json.loads)(value)
         except ValueError:

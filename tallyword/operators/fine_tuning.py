@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyword.functions.numbers import or_zero, ratio
 from tallyword.models.next_word import ANY_PROMPT, BOUNDARY, NextWordModel
 from tallyword.operators.partitioning import spread
-from tallyword.operators.ranking import top_per_group
+from tallyword.operators.ranking import top_per_group, top_rows
 from tallyword.sources.model_store import ModelStore
 
 _CONTEXT = ["prompt_key", "before_last", "last"]
@@ -30,7 +30,7 @@ def fine_tune(train: DataFrame, held_out: DataFrame, store: ModelStore, name: st
         F.sum("count").alias("support"),
     )
     path = store.new_path()
-    weights.orderBy(F.desc("support"), *_CONTEXT).limit(contexts).write.parquet(path)
+    top_rows(weights, [F.desc("support"), *_CONTEXT], contexts).write.parquet(path)
     saved = store.spark.read.schema(weights.schema).parquet(path)
     store.register(name, {"path": path}, _evaluate(saved, held_out))
 

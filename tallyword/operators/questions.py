@@ -31,7 +31,7 @@ def answer_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) ->
     that asks for a breakdown gets a row per group. One that names no measure gets a null answer.
     """
     questions = questions.select("question").dropna().distinct()
-    asked = _interpret(_phrases_found(questions, _vocabulary(rows, metrics)), metrics)
+    asked = _interpret(_phrases_found(questions, materialize(_vocabulary(rows, metrics), "vocabulary")), metrics)
     of_nothing = constant({name: m.of_nothing for name, m in metrics.measures.items()}, "map<string, double>")
     answer = F.try_element_at(F.coalesce("figures", of_nothing), F.col("measure"))
     answers = asked.join(_cube(rows, metrics), "lookup", "left").withColumn("answer", answer).drop("lookup", "figures")
@@ -59,12 +59,14 @@ def _vocabulary(rows: DataFrame, metrics: Metrics) -> DataFrame:
 
 def _phrases_found(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per question, the array `found` of its known phrases in order. Of overlapping phrases the longest stays."""
-    longest = vocabulary.agg(F.max(F.size(F.split("phrase", " ")))).first()[0]
-    start, length = F.col("start"), F.col("length")
+    start, length, words = F.col("start"), F.col("length"), F.split("phrase", " ")
+    # Only those stretches of a question are spelled out that begin like a phrase and are as long.
+    openings = vocabulary.select(words[0].alias("first_term"), F.size(words).alias("length")).distinct()
+    worded = questions.withColumn("terms", terms("question"))
+    places = worded.select("*", F.posexplode("terms").alias("start", "first_term"))
     phrases = (
-        questions.withColumn("terms", terms("question"))
-        .select("*", F.posexplode("terms").alias("start", "first_term"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("terms") - start))))
+        join_lookup(places, openings, "first_term")
+        .where(start + length <= F.size("terms"))
         .select("question", start, length, F.array_join(F.slice("terms", start + 1, length), " ").alias("phrase"))
     )
     found = F.sort_array(F.collect_set(F.struct("start", "length", "kind", "name", "phrase")))

@@ -1,4 +1,4 @@
-"""The best rows of each group.
+"""The best rows of a table or of each group.
 
 Spark applies a rank limit within each task before the shuffle, so even a group that holds most of a table sends on
 only `limit` rows per task.
@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName
 
+_MAX_MERGED_ROWS = 100_000_000
 # How far rank fusion evens out the first ranks, as proposed by its authors.
 _FUSION_OFFSET = 60
 
 
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first `limit` rows, where that is a large number. One task merges those of the others, so they are few."""
+    return rows.coalesce(max(1, _MAX_MERGED_ROWS // limit)).orderBy(*order).limit(limit)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:

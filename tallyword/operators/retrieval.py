@@ -22,16 +22,18 @@ def with_embedding(rows: DataFrame, text: str, embedder: Embedder, unit_length:
 
 
 def add_embeddings(table: Table, text: str, embedder: Embedder, unit_length: bool = False) -> None:
-    """Fill a stored table's `embedding` column and note the model, unless that model has already filled it."""
-    if table.version().notes.get("embedder") != embedder.name:
-        table.rewrite(lambda rows: with_embedding(rows, text, embedder, unit_length), embedder=embedder.name)
+    """Fill a stored table's `embedding` column and note the model, unless it already holds such vectors."""
+    wanted = {"embedder": embedder.name, "unit_length": unit_length}
+    noted = table.version().notes
+    if noted.get("embedder") != embedder.name or (unit_length and not noted.get("unit_length")):
+        table.rewrite(lambda rows: with_embedding(rows, text, embedder, unit_length), **wanted)
 
 
 def append_embedded(table: Table, rows: DataFrame, text: str, embedder: Embedder, load_id: str | None = None) -> None:
     """Append `rows` with their embeddings to a table that is new or was embedded by the same model."""
     if table.exists():
         _require_embedder(table, embedder)
-    table.append(with_embedding(rows, text, embedder), load_id, embedder=embedder.name)
+    table.append(with_embedding(rows, text, embedder), load_id, embedder=embedder.name, unit_length=False)
 
 
 @dataclass(frozen=True)
@@ -84,14 +86,15 @@ class Passages:
         )
         return questions.join(contexts, key, "left").fillna("", ["sources", "context"])
 
-    def answer(
-        self, questions: DataFrame, key: str, hits: int, template: PromptTemplate, model: str, completer: Completer
-    ) -> DataFrame:
-        """`key`, sources, context, prompt and answer for each of `questions` (`key`, question)."""
-        prompt = template.fill(F.col("question"), F.col("context"))
-        prompts = materialize(self.retrieve(questions, key, hits), "contexts").withColumn("prompt", prompt)
-        answered = completer.complete(prompts, chat("prompt"), Call(model))
-        return answered.select(key, "sources", "context", "prompt", F.col("completion.response").alias("answer"))
+
+def answer_in_context(
+    retrieved: DataFrame, template: PromptTemplate, model: str, completer: Completer, store: str | None = None
+) -> DataFrame:
+    """Replace the question in each row that `Passages.retrieve` gave with its prompt and the model's answer."""
+    prompt = template.fill(F.col("question"), F.col("context"))
+    prompts = materialize(retrieved, "contexts").withColumn("prompt", prompt)
+    answered = completer.complete(prompts, chat("prompt"), Call(model), store=store)
+    return answered.withColumn("answer", F.col("completion.response")).drop("question", "completion")
 
 
 def _require_embedder(table: Table, embedder: Embedder) -> None:

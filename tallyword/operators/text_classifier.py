@@ -16,6 +16,7 @@ from tallyword.functions.python import text_udf
 from tallyword.functions.text import has_letter, with_pairs, words
 from tallyword.functions.word_batch import WordBatch
 from tallyword.operators.partitioning import spread
+from tallyword.operators.ranking import top_rows
 from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.sources.model_store import ModelStore
 
@@ -147,13 +148,10 @@ def _cue_weights(examples: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     def log_lift(label: Column) -> Column:
         return F.log((seen(label) / label["value"] + _PRIOR_SIGHTINGS) / (F.col("total") + _PRIOR_SIGHTINGS))
 
-    return (
-        sightings.withColumn("evidence", F.aggregate(labels, F.lit(0.0), add_evidence))
-        .where(F.col("evidence") > _MIN_EVIDENCE * (len(shares) - 1))
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(MAX_WEIGHTS // max(len(shares), 1))
-        .select("cue", F.transform(labels, log_lift).alias("weights"))
-    )
+    weighed = sightings.withColumn("evidence", F.aggregate(labels, F.lit(0.0), add_evidence))
+    telling = weighed.where(F.col("evidence") > _MIN_EVIDENCE * (len(shares) - 1))
+    kept = top_rows(telling, [F.desc("evidence"), "cue"], MAX_WEIGHTS // max(len(shares), 1))
+    return kept.select("cue", F.transform(labels, log_lift).alias("weights"))
 
 
 def _likeliest(labels: list[str], priors: np.ndarray, cues: pa.Array, weights: np.ndarray, texts: pa.Array) -> pa.Array:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyword.functions.vectors import EMBEDDING
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.models.pages import PageExtractor, form_feed_pages
-from tallyword.operators.completion import STAND_INS, Completer
+from tallyword.operators.completion import STAND_INS, Completer, reply_store
 from tallyword.operators.documents import chunk_pages, describe_parsed, layout_blocks, parse_files
 from tallyword.operators.nearest import approximately_nearest
 from tallyword.operators.partitioning import spread
-from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, with_embedding
+from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, answer_in_context, with_embedding
 from tallyword.plans.corpus import ANSWER_TEMPLATE
 from tallyword.sources.files import read_files, staged_files, unpack_stage
 from tallyword.sources.inputs import read_input, read_list
@@ -40,7 +40,8 @@ def parse_documents(
 ) -> DataFrame:
     """Parse every book file into a stored value of numbered pages, and describe what was stored."""
     files = read_files(spark, unpack_stage(spark, data_dir, BOOKS), name_filter)
-    return describe_parsed(_store_parsed(files, out_dir or new_folder(spark, "books"), extractor))
+    parsed = _parsed_table(spark, out_dir or new_folder(spark, "books"))
+    return describe_parsed(parsed.replace(parse_files(files, extractor)))
 
 
 def parse_scanned_documents(spark: SparkSession, data_dir: str, scan_reader: PageExtractor | None = None) -> DataFrame:
@@ -58,12 +59,15 @@ def parse_scanned_documents(spark: SparkSession, data_dir: str, scan_reader: Pag
     return layout_blocks(parse_files(spread(files), text_or_scan))
 
 
-def page_chunks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, extractor: PageExtractor = form_feed_pages
-) -> DataFrame:
-    """Replace the stored chunks with one per non-empty book page."""
-    parsed = parse_files(staged_files(spark, data_dir, BOOKS), extractor)
-    return chunk_table(spark, out_dir or new_folder(spark, "books")).replace(chunk_pages(parsed))
+def page_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the stored chunks with one per non-empty page of the parsed books.
+
+    Those are the books that `parse_documents` left in `out_dir`, or else all that are plain text.
+    """
+    out_dir = out_dir or new_folder(spark, "books")
+    stored = _parsed_table(spark, out_dir)
+    parsed = stored.read() if stored.exists() else parse_files(staged_files(spark, data_dir, BOOKS), form_feed_pages)
+    return chunk_table(spark, out_dir).replace(chunk_pages(parsed))
 
 
 def rag_book_answer(
@@ -80,8 +84,8 @@ def rag_book_answer(
     """Answer `questions` (question_id, question), by default the hand-kept ones, from their nearest book pages."""
     if questions is None:
         questions = read_list(spark, data_dir, "question", question_id="code", question="name")
-    pages = book_library(spark, data_dir, out_dir, embedder)
-    return pages.answer(questions, "question_id", hits, template, model, completer)
+    retrieved = book_library(spark, data_dir, out_dir, embedder).retrieve(questions, "question_id", hits)
+    return answer_in_context(retrieved, template, model, completer, reply_store(out_dir))
 
 
 def rag_book_plan(
@@ -96,7 +100,8 @@ def rag_book_plan(
 ) -> DataFrame:
     """For each personal goal, have a model write a daily script and a five-step plan from the nearest book pages."""
     goals = read_list(spark, data_dir, "goal", goal_id="code", question="name")
-    return book_library(spark, data_dir, out_dir, embedder).answer(goals, "goal_id", hits, template, model, completer)
+    retrieved = book_library(spark, data_dir, out_dir, embedder).retrieve(goals, "goal_id", hits)
+    return answer_in_context(retrieved, template, model, completer, reply_store(out_dir))
 
 
 def ticket_page_retrieval_approx(
@@ -114,19 +119,14 @@ def ticket_page_retrieval_approx(
     return approximately_nearest(with_embedding(requests, "request", embedder), corpus, hits, embedder.width, probes)
 
 
-def book_library(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    embedder: Embedder,
-    extractor: PageExtractor = form_feed_pages,
-) -> Passages:
+def book_library(spark: SparkSession, data_dir: str, out_dir: str | None, embedder: Embedder) -> Passages:
     """The embedded pages in `out_dir`. Books are parsed, chunked and embedded only as far as that is still to do."""
     out_dir = out_dir or new_folder(spark, "books")
-    chunks = chunk_table(spark, out_dir)
+    parsed, chunks = _parsed_table(spark, out_dir), chunk_table(spark, out_dir)
     if not chunks.exists():
-        files = read_files(spark, unpack_stage(spark, data_dir, BOOKS))
-        chunks.replace(chunk_pages(_store_parsed(files, out_dir, extractor)))
+        if not parsed.exists():
+            parsed.replace(parse_files(read_files(spark, unpack_stage(spark, data_dir, BOOKS)), form_feed_pages))
+        chunks.replace(chunk_pages(parsed.read()))
     add_embeddings(chunks, "chunk_text", embedder)
     source = F.concat("doc_path", F.lit("#"), "page_num")
     passage = F.concat(F.lit("Page "), "page_num", F.lit(": "), "chunk_text")
@@ -138,5 +138,5 @@ def chunk_table(spark: SparkSession, out_dir: str) -> Table:
     return Table(spark, f"{out_dir}/book_chunks")
 
 
-def _store_parsed(files: DataFrame, out_dir: str, extractor: PageExtractor) -> DataFrame:
-    return Table(files.sparkSession, f"{out_dir}/documents_parsed").replace(parse_files(files, extractor))
+def _parsed_table(spark: SparkSession, out_dir: str) -> Table:
+    return Table(spark, f"{out_dir}/documents_parsed")

@@ -14,7 +14,7 @@ from tallyword.operators.completion import STAND_INS, Call, Completer, chat, rep
 from tallyword.operators.json_profile import profile_keys
 from tallyword.operators.nearest import nearest
 from tallyword.operators.partitioning import side_by_side, spread
-from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, append_embedded
+from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, answer_in_context, append_embedded
 from tallyword.plans.corpus import ANSWER_TEMPLATE
 from tallyword.sources.inputs import read_input
 from tallyword.sources.table import Table
@@ -54,7 +54,8 @@ def embed_corpus(
 ) -> DataFrame:
     """Store the documents, then add a column of unit-length embeddings to that table."""
     table = Table(spark, f"{out_dir or new_folder(spark, 'corpus')}/documents")
-    table.append(spread(read_input(spark, data_dir, "documents")), "loaded")
+    if not table.exists():
+        table.replace(read_input(spark, data_dir, "documents"))
     add_embeddings(table, "text", embedder, unit_length=True)
     return table.read().select("doc_id", count_terms("text").alias("token_count"), "embedding")
 
@@ -71,12 +72,15 @@ def rag_text_answer(
 ) -> DataFrame:
     """Answer each question in `benchmark` from its nearest documents, which are embedded once per `out_dir`."""
     table = Table(spark, f"{out_dir or new_folder(spark, 'corpus')}/documents")
-    append_embedded(table, read_input(spark, data_dir, "documents"), "text", embedder, "loaded")
+    if table.exists():
+        add_embeddings(table, "text", embedder)
+    else:
+        append_embedded(table, read_input(spark, data_dir, "documents"), "text", embedder)
     passage = F.concat(F.lit("Law "), "doc_id", F.lit(" - "), "source", F.lit(": "), "text")
     passages = Passages(table, embedder, ["doc_id"], F.col("doc_id").cast("string"), ",", passage)
     questions = read_input(spark, data_dir, "benchmark").withColumnRenamed("text", "question")
-    answers = passages.answer(questions, "item_id", hits, template, model, completer)
-    return answers.withColumnRenamed("sources", "hit_ids")
+    retrieved = passages.retrieve(questions, "item_id", hits).withColumnRenamed("sources", "hit_ids")
+    return answer_in_context(retrieved, template, model, completer, reply_store(out_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, questions: DataFrame, width: int, k: int = 5) -> DataFrame:

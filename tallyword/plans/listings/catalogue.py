@@ -24,7 +24,7 @@ def searchable(changes: DataFrame) -> DataFrame:
     return changes.select("listing_id", "change_id", "is_deleted", text.alias("listing_text"), *attributes)
 
 
-def kept_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept searches: search_id, search_text, and wanted_room_type and wanted_amenity, null for any."""
     columns = {"search_id": "code", "search_text": "name", "wanted_room_type": "detail", "wanted_amenity": "extra"}
     return read_list(spark, data_dir, "search", **columns)
@@ -63,12 +63,12 @@ def listing_search(
 ) -> DataFrame:
     """The best listings for each search, from the index in `out_dir`, which is built first if it is not there.
 
-    `searches` has the columns of `kept_searches`, which are the default.
+    `searches` has the columns of `read_searches`, which are the default.
     """
     index = listing_index(spark, out_dir or new_folder(spark, "listings"))
     if not index.exists():
         index.rebuild(searchable(read_input(spark, data_dir, "listing_changes")))
-    searches = kept_searches(spark, data_dir) if searches is None else searches
+    searches = read_searches(spark, data_dir) if searches is None else searches
     right_room = F.isnull("wanted_room_type") | (F.col("room_type") == F.col("wanted_room_type"))
     equipped = F.isnull("wanted_amenity") | F.array_contains("amenities", F.col("wanted_amenity"))
     return index.search(searches, right_room & equipped, limit).drop("amenities")

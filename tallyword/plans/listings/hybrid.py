@@ -8,7 +8,7 @@ from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.operators.nearest import nearest_within
 from tallyword.operators.ranking import fuse_rankings
 from tallyword.operators.retrieval import append_embedded, with_embedding
-from tallyword.plans.listings.catalogue import kept_searches, listing_index, listing_search
+from tallyword.plans.listings.catalogue import listing_index, listing_search, read_searches
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
@@ -27,7 +27,7 @@ def listing_hybrid_search(
     keep to the search's filters. Columns: search_id, hit_rank, listing_id, score, keyword_rank and vector_rank.
     """
     out_dir = out_dir or new_folder(spark, "listings")
-    searches = kept_searches(spark, data_dir) if searches is None else searches
+    searches = read_searches(spark, data_dir) if searches is None else searches
     by_keyword = listing_search(spark, data_dir, out_dir, searches, limit)
 
     own_filter = F.array(_filter_number(F.col("wanted_room_type"), F.col("wanted_amenity")))

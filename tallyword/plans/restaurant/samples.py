@@ -12,6 +12,7 @@ from tallyword.operators import sampling
 from tallyword.operators.numbering import format_id, number_in_order
 from tallyword.sources.restaurant import read_restaurant
 
+# How often each order type and each status is drawn.
 ORDER_TYPE_CHANCES = {"Delivery": 0.2, "Takeout": 0.3, "Dine-in": 0.5}
 STATUS_CHANCES = {"Completed": 0.97, "Cancelled": 0.03}
 

@@ -39,7 +39,7 @@ STAFF_METRICS = Metrics(
 )
 
 
-def staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all staff files."""
     return accepted(parse_csv(staged_files(spark, data_dir, STAFF, ".csv"), STAFF_RECORDS)).drop("source_file")
 
@@ -74,4 +74,4 @@ def staff_salary_metrics(
 
     `where` is a SQL condition on the records.
     """
-    return STAFF_METRICS.by_dimension(staff_records(spark, data_dir), dimensions, measures, where)
+    return STAFF_METRICS.by_dimension(read_staff(spark, data_dir), dimensions, measures, where)

@@ -1,4 +1,4 @@
-"""Loading the CSV exports of calls and tickets."""
+"""Loading the CSV exports of calls and tickets. The other support jobs can read the `out_dir` as their data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +29,7 @@ TICKET_RECORDS = TableSpec(
 def transcripts_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored calls with the good records of the staged CSV files; bad records go to a quarantine."""
     files = read_files(spark, unpack_stage(spark, data_dir, CALLS), "*.csv")
-    return load_csv(files, CALL_RECORDS, out_dir or new_folder(spark, "calls"))
+    return load_csv(files, CALL_RECORDS, out_dir or new_folder(spark, "calls"), id_column="call_id").drop("call_id")
 
 
 def tickets_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

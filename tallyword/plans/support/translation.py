@@ -50,7 +50,7 @@ def summarize_caller(transcript: Column) -> Column:
 def translate_transcripts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, translator: Translator | None = None
 ) -> DataFrame:
-    """Store the calls, then replace that table with itself plus their English text."""
+    """Replace the calls in `out_dir` with themselves plus their English text. If there are none, store them first."""
     calls = _translated_table(spark, data_dir, out_dir, translator)
     return calls.read().select("call_id", "en_transcript", "words_replaced")
 
@@ -142,6 +142,7 @@ def intent_labels(spark: SparkSession, data_dir: str) -> list[Label]:
 
 def _translated_table(spark: SparkSession, data_dir: str, out_dir: str | None, translator: Translator | None) -> Table:
     calls = Table(spark, f"{out_dir or new_folder(spark, 'calls')}/call_transcripts")
-    calls.append(read_input(spark, data_dir, "call_transcripts"), "loaded")
+    if not calls.exists():
+        calls.replace(read_input(spark, data_dir, "call_transcripts"))
     calls.rewrite(lambda rows: in_english(rows, translator or glossary_translator(spark, data_dir)), "translated")
     return calls

@@ -55,12 +55,17 @@ def rejected(records: DataFrame) -> DataFrame:
     return bad.select("source_file", "record_number", "reject_reason", "raw_record")
 
 
-def load_csv(files: DataFrame, spec: TableSpec, folder: str) -> DataFrame:
-    """Replace the tables `<name>` and `<name>_quarantine` in `folder` with the records of `files`; return the first."""
+def load_csv(files: DataFrame, spec: TableSpec, folder: str, id_column: str | None = None) -> DataFrame:
+    """Replace the tables `<name>` and `<name>_quarantine` in `folder` with the records of `files`; return the first.
+
+    With `id_column`, each good record gets a number that is unique within the table.
+    """
     spark = files.sparkSession
     with cached(parse_csv(files, spec)) as records:
         Table(spark, f"{folder}/{spec.name}_quarantine").replace(rejected(records))
-        return Table(spark, f"{folder}/{spec.name}").replace(accepted(records))
+        good = accepted(records)
+        numbered = good.withColumn(id_column, F.monotonically_increasing_id()) if id_column else good
+        return Table(spark, f"{folder}/{spec.name}").replace(numbered)
 
 
 def _unquote(field: Column) -> Column:

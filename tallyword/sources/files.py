@@ -9,8 +9,9 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyword.functions.dates import UNIX_EPOCH
 from tallyword.operators.partitioning import estimated_bytes, spread
@@ -44,10 +45,12 @@ def watch_files(
     spark: SparkSession, root: str, name_filter: str | None = None, files_per_batch: int = 100_000
 ) -> DataFrame:
     """A stream of the files below `root`, each path once, however old the file is when it turns up."""
-    reader = spark.readStream.schema(_BINARY_FILE_COLUMNS).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return _scan(spark, reader, root, name_filter)
+    return _scan(spark, _arrivals(spark, _BINARY_FILE_COLUMNS, files_per_batch), root, name_filter)
+
+
+def watch_rows(spark: SparkSession, root: str, columns: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the rows in the Parquet files below `root`, however old a file is when it turns up."""
+    return _arrivals(spark, columns, files_per_batch).parquet(root, recursiveFileLookup=True)
 
 
 def pack_small_files(files: DataFrame) -> DataFrame:
@@ -85,7 +88,14 @@ def unpack_stage(spark: SparkSession, data_dir: str, folder: str = "") -> str:
     return root
 
 
-def _scan(spark: SparkSession, reader, root: str, name_filter: str | None) -> DataFrame:
+def _arrivals(spark: SparkSession, columns: str, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would ignore files that are a week older than the newest one. Here it takes 10,000 years."""
+    return spark.readStream.schema(columns).options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d")
+
+
+def _scan(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, name_filter: str | None
+) -> DataFrame:
     files = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_filter or "*").load(root)
     on_disk = F.substr("path", F.lit(len(storage.full_path(spark, root).rstrip("/")) + 2))
     decoded = F.try_url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))

@@ -1,9 +1,14 @@
-"""The input tables: one Parquet file or folder `<name>.parquet` each, side by side in a data folder."""
+"""The input tables: one Parquet file or folder `<name>.parquet` each, side by side in a data folder.
+
+A table that a job has stored in that folder under the same name takes its place, so one job can feed another.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyword.sources import restaurant_schema
+from tallyword.sources.table import Table
 
 INPUT_COLUMNS = {
     "pos_orders": restaurant_schema.ORDERS.columns,
@@ -37,6 +42,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared columns, which spares a job that would read them from the files."""
+    stored = Table(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.read().to(StructType.fromDDL(INPUT_COLUMNS[name]))
     return spark.read.schema(INPUT_COLUMNS[name]).parquet(input_path(data_dir, name))
 
 

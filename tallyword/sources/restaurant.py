@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyword.sources.inputs import read_input, read_list
+from tallyword.sources.inputs import INPUT_COLUMNS, read_input, read_list
 from tallyword.sources.table import Table
 
 # Raw tables that are delivered as lists within `lookups`: the list's name, and which column holds what.
@@ -23,6 +23,8 @@ def delivered_name(table: str) -> str:
 
 def read_restaurant(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A restaurant table by its raw name. `folder` holds either the stored raw tables or the input tables."""
+    if table in INPUT_COLUMNS:
+        return read_input(spark, folder, table)
     stored = Table(spark, f"{folder}/{table}")
     if stored.exists():
         return stored.read()

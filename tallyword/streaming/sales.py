@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyword.functions.dates import month_of
 from tallyword.kpi import costs, sales
 from tallyword.session import temporary_settings
+from tallyword.sources.files import watch_rows
 from tallyword.sources.inputs import read_input
 from tallyword.sources.restaurant_schema import ORDER_ITEMS, ORDERS
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize, new_folder
-from tallyword.streaming.batches import first_sightings, start_batches, state_on_disk, watch_rows
+from tallyword.streaming.batches import first_sightings, start_batches, state_on_disk
 from tallyword.streaming.replay import WAVES, deliver_rows
 
 _ORDER_KEYS = ("order_id", "location_id", "order_date", "status")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyword.plans.listings.catalogue import listing_index, searchable
+from tallyword.sources.files import watch_rows
 from tallyword.sources.inputs import INPUT_COLUMNS, read_input
 from tallyword.sources.workspace import new_folder
-from tallyword.streaming.batches import start_batches, watch_rows
+from tallyword.streaming.batches import start_batches
 from tallyword.streaming.replay import WAVES, deliver_rows
 
 

@@ -79,12 +79,12 @@ def test_filters_narrow_the_hits_but_not_the_weights(spark, tmp_path, monkeypatc
 
 def test_hybrid_search_merges_two_exact_filtered_rankings(spark, any_data, tmp_path):
     hits = listing_hybrid_search(spark, any_data, str(tmp_path)).orderBy("hit_rank").collect()
-    by_keyword = rows_of(catalogue.listing_search(spark, any_data, str(tmp_path)), "search_id", "hit_rank", "listing_id")
+    by_keyword = [hit[:3] for hit in rows_of(catalogue.listing_search(spark, any_data, str(tmp_path)))]
     assert sorted((hit.search_id, hit.keyword_rank, hit.listing_id) for hit in hits if hit.keyword_rank) == by_keyword
 
     listings = catalogue.listing_index(spark, str(tmp_path)).documents().collect()
     vectors = {listing.listing_id: hashed(listing.listing_text) for listing in listings}
-    for search_id, text, room_type, amenity in catalogue.kept_searches(spark, any_data).collect():
+    for search_id, text, room_type, amenity in catalogue.read_searches(spark, any_data).collect():
         passing = {
             listing.listing_id: vectors[listing.listing_id]
             for listing in listings

@@ -39,6 +39,15 @@ def test_metrics_can_be_chosen_and_filtered(staff):
         STAFF_METRICS.by_dimension(staff, ["age"], ["bonus"])
 
 
+def test_a_very_long_value_is_still_found_in_a_question(spark):
+    name = " ".join(f"word{number}" for number in range(3_000))
+    rows = frame(spark, "department string, location string, job_title string, salary decimal(10,2)", [(name,)])
+    questions = frame(spark, "question string", [(f"How many work in {name}?",)])
+    assert rows_of(answer_questions(questions, rows, STAFF_METRICS), "conditions", "answer") == [
+        (f"department = {name}", 1)
+    ]
+
+
 def test_plain_questions_are_answered(spark, staff):
     expected = {
         "How many people are there?": [(None, 5)],

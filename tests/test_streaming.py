@@ -103,6 +103,7 @@ def test_invoices_are_read_once_however_old_they_are(spark, inbox, out_dir, cras
         return ingest.start_invoice_ingest(spark, str(inbox), out_dir)
 
     (inbox / "new.txt").write_text("Invoice No: 1")
+    os.utime(inbox / "new.txt", (5 * 10**9, 5 * 10**9))
     start()
     (inbox / "new.txt").write_text("Invoice No: overwritten")
     (inbox / "very old.txt").write_text("Invoice No: 2")
