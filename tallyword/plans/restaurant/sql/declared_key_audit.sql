@@ -1,3 +1,4 @@
+-- Holds for tables that have rows. For an empty one the job reports zeros, and this nothing.
 WITH checked(table_name, column_name, kind, value, is_bad) AS (
     SELECT 'pos_orders', 'order_id', 'primary', order_id,
         count(*) OVER (PARTITION BY order_id) > 1 FROM pos_orders

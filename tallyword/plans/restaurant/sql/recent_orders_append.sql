@@ -8,6 +8,7 @@ WITH loaded(table_name, id, is_new) AS (
     SELECT *, count(DISTINCT is_new) OVER (PARTITION BY table_name, id) = 2 AS is_reused FROM loaded
 )
 SELECT table_name, count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_added,
-    count(*) AS rows_after, count(DISTINCT id) FILTER (is_reused) AS reused_ids
-FROM marked
+    count(is_new) AS rows_after, count(DISTINCT id) FILTER (is_reused) AS reused_ids
+FROM (VALUES ('ORDERS'), ('ORDER_ITEMS')) AS names(table_name)
+LEFT JOIN marked USING (table_name)
 GROUP BY ALL
