@@ -42,7 +42,7 @@ def count_terms(text: ColumnOrName) -> Column:
 
 def count_spaces(text: ColumnOrName) -> Column:
     """How many plain spaces a text has."""
-    return F.regexp_count(text, F.lit(" "))
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
 
 def only_among(tokens: Column, vocabulary: Iterable[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyword.functions.dates import consecutive_days, in_last_days
 from tallyword.functions.numbers import MONEY, money_sum, or_zero, rounded_mean
 from tallyword.kpi.sales import is_completed
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_salted
 
 
 def table_summary(rows: DataFrame, name: str, date_column: str | None, money_column: str | None) -> DataFrame:
@@ -28,7 +28,7 @@ def append_summary(name: str, history: DataFrame, added: DataFrame, stored: Data
     """One row: a table's size before and after an append, and how many ids it reused. Fails unless they add up."""
     before, more, after = (rows.agg(F.count("*")).scalar() for rows in (history, added, stored))
     mismatch = F.raise_error(f"{name} holds other rows than its history and the recent load")
-    reused = join_lookup(history.select(key), added.select(key).distinct(), key)
+    reused = join_salted(history.select(key), added.select(key).distinct(), key)
     return reused.agg(F.count_distinct(key).alias("reused_ids")).select(
         F.lit(name).alias("table_name"),
         before.alias("rows_before"),

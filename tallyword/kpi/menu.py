@@ -9,7 +9,7 @@ from tallyword.functions.dates import in_last_months
 from tallyword.functions.numbers import MONEY, percentage, ratio
 from tallyword.kpi.costs import line_cost
 from tallyword.kpi.sales import completed
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, join_salted
 
 
 def top_items(
@@ -92,7 +92,7 @@ def _sold_lines(orders: DataFrame, lines: DataFrame, dishes: DataFrame, as_of: d
             F.max("order_date").alias("last_date"),
         )
     )
-    sold = join_lookup(lines, recent, "order_id")
+    sold = join_salted(lines, recent, "order_id")
     return join_lookup(sold, dishes.select("item_id", "category_id"), "item_id", "left")
 
 

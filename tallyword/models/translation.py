@@ -14,7 +14,7 @@ from tallyword.functions.columns import let
 from tallyword.functions.python import text_udf
 from tallyword.functions.text import words
 from tallyword.functions.word_batch import WordBatch, as_strings
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, join_salted
 
 ENGLISH = "en"
 
@@ -101,4 +101,4 @@ def _translate_by_join(rows: DataFrame, text: str, output: str, dictionary: Data
         )
 
     result = F.when(F.col(text).isNotNull(), let(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), translated))
-    return join_lookup(keyed, own_words, "_digest", "left").withColumn(output, result).drop("_digest", "_own")
+    return join_salted(keyed, own_words, "_digest", "left").withColumn(output, result).drop("_digest", "_own")

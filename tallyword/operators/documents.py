@@ -64,9 +64,9 @@ def layout_blocks(documents: DataFrame) -> DataFrame:
         .when(_most_lines(text, r"\A\h*\p{L}+(?: \p{L}+)?\h*:"), "fields")
         .otherwise("paragraph")
     )
-    blocks = documents.select(
-        "doc_path", F.isnotnull("parsed").alias("readable"), F.inline_outer(F.flatten(F.transform(_pages(), blocks_of)))
-    )
+    # Selected beside the generator, `readable` would be computed after it, from a copy of the document in every block.
+    opened = documents.select("doc_path", F.isnotnull("parsed").alias("readable"), _pages().alias("pages"))
+    blocks = opened.select("doc_path", "readable", F.inline_outer(F.flatten(F.transform("pages", blocks_of))))
     return blocks.select("doc_path", "page_num", "block_num", kind.alias("block_type"), "block_text")
 
 

@@ -25,6 +25,18 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", **salting
+) -> DataFrame:
+    """Inner or left join `rows` to a stored `lookup` that has one or a few rows per key and may be of any size.
+
+    It is broadcast if its files are under the session's broadcast threshold, and otherwise goes to `join_salted`.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on if isinstance(on, str) else list(on), how)
+    return join_salted(rows, lookup, on, how, **salting)
+
+
+def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
@@ -32,15 +44,14 @@ def join_lookup(
     rows_per_key: DataFrame | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Inner or left join `rows` to a `lookup` that has one or a few rows per key and may be of any size.
+    """`join_lookup` for a lookup that is large, or whose size is not known until it has been computed.
 
-    If either side is under the session's broadcast threshold, this is a plain join. Beyond that, null and the keys
-    with `hot_key_rows` rows or more are salted: their rows are dealt out over many tasks, each of which gets a copy
-    of the matching lookup rows. Hot keys are found by sampling, unless the caller knows `rows_per_key` (the keys and
-    `count`). Either way they affect only the balance of the join, never its result.
+    Null and the keys with `hot_key_rows` rows or more are salted: their rows are dealt out over many tasks, each of
+    which gets a copy of the matching lookup rows. Hot keys are found by sampling, unless the caller knows
+    `rows_per_key` (the keys and `count`). Either way they affect only the balance of the join, never its result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    if fits_broadcast(rows):
         return rows.join(lookup, keys, how)
     if rows_per_key is None:
         fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyword.functions.vectors import EMBEDDING
 from tallyword.models.embedding import Embedder, embedding_udf
 from tallyword.operators.completion import Call, Completer, chat
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_salted
 from tallyword.operators.nearest import nearest
 from tallyword.operators.partitioning import spread
 from tallyword.sources.table import Table
@@ -80,7 +80,7 @@ class Passages:
         found = materialize(nearest(asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width), "hits")
         texts = corpus.select(*self.ids, self.source.alias("source"), self.passage.alias("passage"))
         in_rank_order = F.sort_array(F.collect_list(F.struct("hit_rank", "source", "passage")))
-        contexts = join_lookup(found, texts, self.ids).groupBy(key).agg(
+        contexts = join_salted(found, texts, self.ids).groupBy(key).agg(
             F.array_join(in_rank_order["source"], self.source_separator).alias("sources"),
             F.array_join(in_rank_order["passage"], "\n\n").alias("context"),
         )

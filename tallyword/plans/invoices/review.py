@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_salted
 from tallyword.operators.ranking import first_per_group
 from tallyword.plans.invoices.extraction import HEADER_FIELDS, invoices_structured_load
 
@@ -29,7 +29,7 @@ def invoice_review_queue(spark: SparkSession, data_dir: str, out_dir: str | None
             F.when(is_repeat, F.when(same_total, "billed twice").otherwise("number reused")),
         ),
     )
-    return join_lookup(invoices, firsts, billing, "left").select(
+    return join_salted(invoices, firsts, billing, "left").select(
         "file_name",
         F.explode(F.array_compact(problems)).alias("problem"),
         F.when(is_repeat, F.col("first_file")).alias("same_as"),

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyword.operators.partitioning import spread
 from tallyword.sources import storage
 from tallyword.sources.files import export_files
 from tallyword.sources.workspace import new_folder
@@ -16,7 +17,8 @@ def deliver_rows(rows: DataFrame, inbox: str, waves: int = WAVES) -> Iterator[in
     """Put `rows` into `inbox` as Parquet files, one more wave at each step of the iteration, unless it is there."""
     spark = rows.sparkSession
     waiting = new_folder(spark, "waves")
-    rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves))).write.partitionBy("wave").parquet(waiting)
+    dealt = spread(rows).withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
+    dealt.write.partitionBy("wave").parquet(waiting)
     storage.make_folder(spark, inbox)
     for wave in range(waves):
         source, destination = f"{waiting}/wave={wave}", f"{inbox}/wave-{wave}"

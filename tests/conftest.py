@@ -1,10 +1,11 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallyword.session import start_session
+from tallyword.session import start_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,13 +37,5 @@ def any_data(request):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(temporary_settings(spark, values))

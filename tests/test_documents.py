@@ -67,6 +67,12 @@ def test_pages_are_broken_into_layout_blocks(spark, store):
     assert rows_of(invoice, "block_num", "block_type") == [(0, "fields"), (1, "table"), (2, "fields")]
 
 
+def test_a_book_of_very_many_pages_is_broken_down_whole(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, stage_files=stage({"books/long.txt": "# Title\n\nSome text.\f" * 100_000}))
+    kinds = books.parse_scanned_documents(spark, data_dir).groupBy("block_type").count()
+    assert rows_of(kinds) == [("heading", 100_000), ("paragraph", 100_000)]
+
+
 def test_only_scans_go_to_the_scan_reader(spark, store):
     blocks = books.parse_scanned_documents(spark, store, python_extractor(lambda content: ["recognized"]))
     recognized = blocks.where(F.col("block_text") == "recognized")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyword.kpi import costs, menu
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.numbering import number_in_order
 from tests.helpers import frame, rows_of
 
@@ -35,6 +35,13 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, hot_value, how):
     assert largest_task_share(joined) < 0.25 < largest_task_share(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("join", [join_lookup, join_salted])
+def test_a_hot_key_stays_shared_when_a_lookup_turns_out_larger_than_estimated(spark, settings, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1"})
+    lookup = spark.range(2_000).groupBy((F.col("id") % 1_000).alias("key")).count()
+    assert largest_task_share(join(skewed(spark, 7), lookup, "key", hot_key_rows=1_000)) < 0.3
+
+
 def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
     numbered = number_in_order(skewed(spark, 7).select("key"), ["key"], "number")
     numbers, keys = zip(*rows_of(numbered, "number", "key"))
