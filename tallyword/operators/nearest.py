@@ -35,7 +35,7 @@ BLOCK_VALUES = 1 << 23
 CELL_ROWS = 4_096
 
 _MAX_SPLITS = 5
-_PROBES_PER_SPLIT = 2
+_PROBES_PER_SPLIT = 3
 _VALUES_AT_ONCE = 1 << 21
 
 
@@ -81,8 +81,8 @@ def approximately_nearest(
     """`k` near corpus rows of each question, with their true cosines, when both sides are too large for `nearest`.
 
     The corpus is grouped into cells of similar vectors, and a question goes only to its `probes` nearest. A cell of
-    more than `cell_rows` rows is split in the same way, and its questions go on to their two nearest parts. So a
-    corpus 256 times as large costs each question about twice the work.
+    more than `cell_rows` rows is split in the same way, and its questions go on to their three nearest parts. So
+    a corpus 256 times as large costs each question about three times the work.
 
     No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
     times, so pass stored vectors.

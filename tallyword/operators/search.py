@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.text import count_terms, tally, terms
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.partitioning import spread
 from tallyword.operators.ranking import first_per_group, top_per_group
 from tallyword.sources.table import Table
@@ -17,20 +17,19 @@ from tallyword.sources.workspace import materialize
 K1, B = 1.2, 0.75
 
 _MAX_PUSHED_DOWN_TERMS = 1_000
-_REBUILD = "rebuild"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Two tables in `folder`: the latest version of each document, and the postings of terms.
+    """Three tables in `folder`: versions of documents, the postings of their terms, and the versions since retired.
 
     A change has the columns named by `key`, `version` (higher is newer) and `text`, and `is_deleted`. Its other columns
     are stored as attributes to filter by and to return. Deleted documents stay as markers, so that an older change
     cannot revive them.
 
-    Postings are only ever added, each marked with its document's version, and count while that version is current.
-    They are committed last and name the version of the document table they belong to, so readers never see half a
-    change.
+    An update only adds to the tables, so what it writes is as small as its batch. After `updates_per_compaction`
+    of them, what is retired is cleared out. Postings are committed last and name the versions of the other two
+    tables that they belong to, so readers never see half a change.
     """
 
     spark: SparkSession
@@ -38,35 +37,53 @@ class SearchIndex:
     key: str
     version: str
     text: str
+    updates_per_compaction: int = 200
 
     def exists(self) -> bool:
         """Whether anything was ever indexed."""
-        return self._postings.exists()
+        return self._table("postings").exists()
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the whole index with one over the latest change of each document."""
-        latest = first_per_group(changes, [self.key], [F.desc(self.version)])
-        documents = self._documents.replace(self._prepared(spread(latest), _REBUILD))
-        self._postings.replace(self._postings_of(documents), documents=self._documents.version().number)
+        documents = self._table("documents").replace(self._measured(spread(self._latest(changes))))
+        self._table("retired").create(documents.select(self._versioned).schema)
+        self._table("postings").replace(self._postings_of(documents), **self._companions())
 
     def update(self, changes: DataFrame, load_id: str) -> None:
         """Apply a batch of changes, which may be late or repeated. Only documents that it changes are indexed."""
-        self._documents.upsert(self._prepared(changes, load_id), [self.key], self.version, load_id)
-        changed = self._documents.read().where(F.col("indexed_by") == load_id)
-        self._postings.append(self._postings_of(changed), load_id, documents=self._documents.version().number)
+        documents, postings = self._table("documents"), self._table("postings")
+        newer = self._latest(changes)
+        if documents.exists():
+            known = documents.read().join(changes.select(self.key).distinct(), self.key, "left_semi")
+            highest = known.groupBy(self.key).agg(F.max(self.version).alias("_known"))
+            is_newer = F.isnull("_known") | (F.col(self.version) > F.col("_known"))
+            newer = newer.join(highest, self.key, "left").where(is_newer).drop("_known")
+        added = documents.append(self._measured(newer), load_id)
+
+        successors = added.select(self.key, F.col(self.version).alias("_successor"))
+        replaced = documents.read().join(successors, self.key).where(F.col(self.version) < F.col("_successor"))
+        self._table("retired").append(self._latest(replaced.select(self._versioned)), load_id)
+        postings.append(self._postings_of(added), load_id, **self._companions())
+        if len(postings.version().paths) > self.updates_per_compaction:
+            self.compact()
 
     def compact(self) -> None:
-        """Drop the postings of replaced and deleted versions, and put each term's postings together."""
-        live = self.postings().select("term", self.key, self.version, "term_count")
-        self._postings.rewrite(lambda _: live.repartitionByRange("term", self.key).sortWithinPartitions("term"))
+        """Drop the retired versions and their postings, and put each term's postings together."""
+        if self._table("documents").version().loads.keys() != self._table("postings").version().loads.keys():
+            raise RuntimeError("an update was stopped halfway; repeat it before compacting")
+        documents, postings = self._snapshot()
+        self._table("documents").rewrite(lambda _: documents)
+        by_term = postings.repartitionByRange("term", self.key).sortWithinPartitions("term")
+        self._table("postings").rewrite(lambda _: by_term, **self._companions())
+        self._table("retired").rewrite(lambda retired: retired.limit(0))
 
     def documents(self) -> DataFrame:
         """The live documents, each with its `length` in terms."""
-        return self._snapshot()[0]
+        return _live(self._snapshot()[0])
 
     def postings(self, *attributes: str) -> DataFrame:
-        """One row per term and live document: term, key, version, term_count, documents_with_term and `attributes`."""
-        return self._live(*self._snapshot(), attributes)
+        """Per term and live document: term, key, version, term_count, length, documents_with_term and `attributes`."""
+        return self._annotated(*self._snapshot(), attributes)
 
     def search(self, searches: DataFrame, where: Column | None = None, limit: int = 10) -> DataFrame:
         """The best documents for each of `searches` (search_id, search_text), with hit_rank, score and attributes.
@@ -75,51 +92,60 @@ class SearchIndex:
         from which the weights come. Scores are ranked to six places, ties to the lower key.
         """
         documents, postings = self._snapshot()
-        attributes = documents.drop(self.key, self.version, self.text, "length").columns
+        attributes = _live(documents).drop(*self._versioned, self.text, "length").columns
         wanted = searches.withColumn("term", F.explode(F.array_distinct(terms("search_text")))).drop("search_text")
-        relevant = self._live(documents, _with_terms_of(wanted, postings), [*attributes, "length"])
-        matches = join_lookup(relevant, wanted, "term")
+        matches = join_lookup(self._annotated(documents, _with_terms_of(wanted, postings), attributes), wanted, "term")
         if where is not None:
             matches = matches.where(where)
 
-        size, mean_length = documents.where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first()
+        size, mean_length = _live(documents).where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first()
         holding, occurrences = F.col("documents_with_term"), F.col("term_count")
         rarity = F.log(1 + (size - holding + 0.5) / (holding + 0.5))
         weight = (K1 + 1) * occurrences / (occurrences + K1 * (1 - B + B * F.col("length") / mean_length))
         # With the version among its keys, the sum can stay in the partitions in which postings met their documents.
-        per_hit = matches.groupBy("search_id", self.key, self.version, *attributes)
-        scores = per_hit.agg(F.sum(rarity * weight).alias("score"))
+        scores = matches.groupBy("search_id", *self._versioned, *attributes).agg(F.sum(rarity * weight).alias("score"))
         best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), self.key], limit, "hit_rank")
         return best.select("search_id", "hit_rank", self.key, "score", *attributes)
 
     @property
-    def _documents(self) -> Table:
-        return Table(self.spark, f"{self.folder}/documents")
+    def _versioned(self) -> list[str]:
+        return [self.key, self.version]
 
-    @property
-    def _postings(self) -> Table:
-        return Table(self.spark, f"{self.folder}/postings")
+    def _table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}")
+
+    def _companions(self) -> dict[str, int]:
+        return {name: self._table(name).version().number for name in ("documents", "retired")}
+
+    def _snapshot(self) -> list[DataFrame]:
+        """The documents and the postings as of the last complete change, less those of retired versions."""
+        committed = self._table("postings").version()
+        postings = self._table("postings").read(committed.number or None)
+        documents, retired = (self._table(name).read(committed.notes[name]) for name in ("documents", "retired"))
+        return [rows.join(retired, self._versioned, "left_anti").select(rows.columns) for rows in (documents, postings)]
 
-    def _snapshot(self) -> tuple[DataFrame, DataFrame]:
-        committed = self._postings.version()
-        postings = self._postings.read(committed.number or None)
-        documents = self._documents.read(committed.notes["documents"])
-        return documents.where(~F.col("is_deleted")).drop("is_deleted", "indexed_by"), postings
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, [self.key], [F.desc(self.version)])
 
-    def _prepared(self, changes: DataFrame, load_id: str) -> DataFrame:
-        return changes.withColumns({"length": count_terms(self.text), "indexed_by": F.lit(load_id)})
+    def _measured(self, documents: DataFrame) -> DataFrame:
+        return documents.withColumn("length", count_terms(self.text))
 
     def _postings_of(self, documents: DataFrame) -> DataFrame:
         """Made without a shuffle. Sorting by term lets a search skip most pages of each file."""
-        live = documents.where(~F.col("is_deleted"))
-        postings = live.select(self.key, self.version, F.inline(tally(terms(self.text))))
-        return postings.select("term", self.key, self.version, "term_count").sortWithinPartitions("term")
-
-    def _live(self, documents: DataFrame, postings: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        current = postings.join(documents.select(self.key, self.version, *attributes), [self.key, self.version])
-        holders = materialize(current.groupBy("term").count(), "terms")
+        postings = _live(documents).select(*self._versioned, "length", F.inline(tally(terms(self.text))))
+        return postings.select("term", *self._versioned, "term_count", "length").sortWithinPartitions("term")
+
+    def _annotated(self, documents: DataFrame, postings: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        holders = materialize(postings.groupBy("term").count(), "terms")
+        # These are left joins so that the postings, which compress very well, are never the side that is broadcast.
+        if attributes:
+            postings = postings.join(documents.select(*self._versioned, *attributes), self._versioned, "left")
         counts = holders.withColumnRenamed("count", "documents_with_term")
-        return join_lookup(current, counts, "term", "left", rows_per_key=holders)
+        return join_lookup(postings, counts, "term", "left", rows_per_key=holders)
+
+
+def _live(documents: DataFrame) -> DataFrame:
+    return documents.where(~F.col("is_deleted")).drop("is_deleted")
 
 
 def _with_terms_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:
@@ -128,4 +154,4 @@ def _with_terms_of(wanted: DataFrame, postings: DataFrame) -> DataFrame:
     listed = [row.term for row in distinct.limit(_MAX_PUSHED_DOWN_TERMS + 1).collect()]
     if len(listed) <= _MAX_PUSHED_DOWN_TERMS:
         return postings.where(F.col("term").isin(listed))
-    return join_lookup(postings, distinct, "term")
+    return join_salted(postings, distinct, "term")

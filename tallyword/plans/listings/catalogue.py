@@ -49,7 +49,7 @@ def listing_search_index(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rebuild the search index over the live listings, and return one row per term and listing."""
     index = listing_index(spark, out_dir or new_folder(spark, "listings"))
     index.rebuild(searchable(read_input(spark, data_dir, "listing_changes")))
-    return index.postings("length").select(
+    return index.postings().select(
         "term",
         "listing_id",
         "term_count",

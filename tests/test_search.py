@@ -1,5 +1,7 @@
 """The listing table and its search index under late, repeated and deleting changes."""
 
+from dataclasses import replace
+
 import pytest
 
 from tallyword.operators import search
@@ -48,14 +50,35 @@ def test_an_updated_index_equals_a_rebuild_before_and_after_compaction(spark, tm
     assert rows_of(index.postings()) == updated
 
 
-def test_half_an_update_is_invisible_and_can_be_finished(spark, tmp_path, monkeypatch):
+def test_an_update_writes_only_what_changed_until_it_is_time_to_compact(spark, tmp_path):
+    index = replace(catalogue.listing_index(spark, str(tmp_path)), updates_per_compaction=2)
+    stored = Table(spark, f"{index.folder}/documents")
+    index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old"), change(2, 2, "at rest")])))
+    files = set(stored.read().inputFiles())
+    index.update(catalogue.searchable(feed(spark, [change(3, 1, "new"), change(0, 2, "late")])), "first")
+    assert files < set(stored.read().inputFiles()) and rows_of(stored.read(), "change_id") == [(1,), (2,), (3,)]
+    index.update(catalogue.searchable(feed(spark, [change(4, 1, deleted=True)])), "second")
+    assert rows_of(stored.read(), "change_id") == [(2,), (4,)] and rows_of(index.documents(), "listing_id") == [(2,)]
+
+
+@pytest.mark.parametrize("stops_at", ["retired", "postings"])
+def test_half_an_update_is_invisible_and_can_be_finished(spark, tmp_path, monkeypatch, stops_at):
     index = catalogue.listing_index(spark, str(tmp_path))
     index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old")])))
     before, newer = rows_of(index.postings()), catalogue.searchable(feed(spark, [change(2, 1, "new")]))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "append", lambda *_, **__: 1 / 0)
+    append = Table.append
+
+    def append_or_stop(table, *arguments, **notes):
+        if table.path.endswith(stops_at):
+            raise InterruptedError
+        return append(table, *arguments, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_or_stop)
         index.update(newer, "batch")
     assert rows_of(index.postings()) == before
+    with pytest.raises(RuntimeError, match="halfway"):
+        index.compact()
     index.update(newer, "batch")
     assert rows_of(index.postings(), "term") == [("description",), ("new",), ("space",), ("summary",)]
 
