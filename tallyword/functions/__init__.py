@@ -1 +1 @@
-"""Column expressions that Spark does not have in the form the jobs need."""
+"""Column expressions that Spark does not have in the form the jobs need, and helpers for Arrow batches."""

@@ -46,14 +46,16 @@ class GlossaryTranslator:
 
     def as_function(self) -> Callable[[str, str, str], str]:
         """A plain function of (text, source or '', target), for use in SQL. The glossary has to be small."""
-        entries = self.glossary.dropna(subset=["word", "english"]).orderBy("code")
-        shipped = entries.limit(self.max_shipped_words + 1).collect()
-        if len(shipped) > self.max_shipped_words:
+        if self.glossary.count() > self.max_shipped_words:
             raise ValueError("the glossary is too large for a SQL function; call the translator on a DataFrame")
-        languages = sorted({entry.language for entry in shipped if entry.language})
-        directions = [("", ENGLISH), *((name, ENGLISH) for name in languages), *((ENGLISH, name) for name in languages)]
+        languages = [name for (name,) in self.glossary.select("language").dropna().distinct().collect()]
+        directions = [(name, ENGLISH) for name in ("", *languages)] + [(ENGLISH, name) for name in languages]
         dictionaries = {direction: dict(self.dictionary(*direction).collect()) for direction in directions}
-        return lambda text, source, target: _replace_words(dictionaries[source, target], pa.array([text]))[0][0].as_py()
+
+        def translate(text: str, source: str, target: str) -> str:
+            return _replace_words(dictionaries[source, target], pa.array([text]))[0]["text"].as_py()
+
+        return translate
 
     def dictionary(self, source: str | None, target: str) -> DataFrame:
         """One row per `word` with its `replacement`. Two foreign languages are bridged through English."""

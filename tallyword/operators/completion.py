@@ -15,7 +15,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, as_column, constant
@@ -135,11 +135,9 @@ class Completer:
         if resuming:
             pending = pending.join(replies.read().where(F.col("error").isNull()), "_request", "left_anti")
         for part in _in_parts(pending, commits):
-            failures = Observation()
-            sent = self._send(part, calls.values()).observe(failures, F.min("error").alias("error"))
-            replies.append(sent.withColumn("run", F.lit(run)))
-            if strict and (failure := failures.get.get("error")):
-                raise CompletionError(failure)
+            stored = replies.append(self._send(part, calls.values()).withColumn("run", F.lit(run)))
+            if strict and (failure := stored.where(F.isnotnull("error")).select("error").orderBy("error").first()):
+                raise CompletionError(failure.error)
 
         outcomes = replies.read().where(F.col("error").isNull() | (F.col("run") == run))
         known = outcomes.select("_request", F.struct("response", "error", "flagged").alias("completion"))

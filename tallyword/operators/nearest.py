@@ -60,13 +60,21 @@ def nearest_within(
     questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The exact `k` nearest among the corpus rows whose `cells`, an array of numbers, hold the question's one cell."""
+    sides = _stored(_packed(questions, width), _packed(corpus, width))
+    return _ranked(_search_cells(*sides, k, width, block_values), questions, corpus, k)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)
 
-    ship_package(corpus.sparkSession)
-    sides = _stored(*(side.mapInArrow(pack, packed_schema(side)) for side in (questions, corpus)))
-    return _ranked(_search_cells(*sides, k, width, max(1, block_values // width)), questions, corpus, k)
+def nearest_in_index(questions: DataFrame, corpus: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
+    """The `k` nearest among the corpus rows whose `cell` has one of the question's `probes` nearest unit `centres`.
+
+    Cells that no question probes are filtered out at the scan.
+    """
+    width = centres.shape[1]
+    asked = materialize(with_nearest_cells(questions, centres, probes), "cells")
+    probed = [cell for (cell,) in asked.select(F.explode("cells")).distinct().collect()]
+    members = corpus.where(F.col("cell").isin(probed)).withColumn("cells", F.array("cell")).drop("cell")
+    placed = materialize(_packed(members, width), "cells")
+    return _ranked(_search_cells(asked, placed, k, width, BLOCK_VALUES), questions, members, k)
 
 
 def approximately_nearest(
@@ -87,7 +95,6 @@ def approximately_nearest(
     No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
     times, so pass stored vectors.
     """
-    block_rows = max(1, block_values // width)
     centres = seed_centres(corpus, width, max(1, min(math.isqrt(corpus.count()), FAN_OUT)))
     if not len(centres):
         return nearest(questions.limit(0), corpus, k, width)
@@ -102,15 +109,24 @@ def approximately_nearest(
             break
         sized = join_lookup(members, crowded, "cell", "left", rows_per_key=crowded)
         roomy = sized.where(F.isnull("count")).select(placed.columns)
-        candidates.append(_search_cells(asked, roomy, k, width, block_rows))
+        candidates.append(_search_cells(asked, roomy, k, width, block_values))
         parts = materialize(split_cells(sized.where(F.isnotnull("count")), width, cell_rows), "cell-parts")
         asked, placed = _stored(
-            descend(asked, parts, _PROBES_PER_SPLIT, width, block_rows), descend(placed, parts, 1, width, block_rows)
+            descend(asked, parts, _PROBES_PER_SPLIT, width, block_values // width),
+            descend(placed, parts, 1, width, block_values // width),
         )
-    candidates.append(_search_cells(asked, placed, k, width, block_rows))
+    candidates.append(_search_cells(asked, placed, k, width, block_values))
     return _ranked(union_all(candidates), questions, corpus, k)
 
 
+def _packed(vectors: DataFrame, width: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)
+
+    ship_package(vectors.sparkSession)
+    return vectors.mapInArrow(pack, packed_schema(vectors))
+
+
 def _stored(*sides: DataFrame) -> list[DataFrame]:
     return side_by_side(sides[0].sparkSession, [partial(materialize, side, "cells") for side in sides])
 
@@ -121,12 +137,13 @@ def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
     return top_per_group(digested, ["_digest"], id_columns(corpus), k, "_copy").select(corpus.columns)
 
 
-def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_rows: int) -> DataFrame:
+def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int) -> DataFrame:
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         block = _Block(stored, unpacked(stored, width))
         pieces = asked.to_batches(block.questions_at_once)
         return pa.concat_tables([block.best_matches(piece, unpacked(piece, width), k) for piece in pieces or [asked]])
 
+    block_rows = max(1, block_values // width)
     return compare_in_tiles(questions, corpus, search_tile, _candidate_columns(questions, corpus), block_rows)
 
 

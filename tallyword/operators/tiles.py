@@ -28,7 +28,7 @@ def compare_in_tiles(
     """
 
     def by_cell(side: DataFrame) -> DataFrame:
-        return side.withColumn("cell", F.explode("cells")).drop("cells")
+        return side.withColumn("cell", F.explode(F.col("cells").cast("array<bigint>"))).drop("cells")
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return by_cell(side).groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
@@ -41,7 +41,7 @@ def compare_in_tiles(
             join_lookup(by_cell(side), grid, "cell", rows_per_key=sizes)
             .withColumn(own, F.pmod(F.xxhash64(*id_columns(side)), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*side.drop("cells").columns, *(F.col(name).alias(name) for name in _TILE))
+            .select(*side.drop("cells").columns, *_TILE)
             .groupBy(*_TILE)
         )
 

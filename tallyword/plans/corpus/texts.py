@@ -3,16 +3,18 @@
 import math
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.text import count_terms
+from tallyword.functions.vectors import to_unit_length
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.models.summary import Summarizer, key_sentences
 from tallyword.operators.cells import centre_table, seed_centres, settle_cells
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
 from tallyword.operators.json_profile import profile_keys
-from tallyword.operators.nearest import nearest
+from tallyword.operators.nearest import nearest, nearest_in_index
 from tallyword.operators.partitioning import side_by_side, spread
 from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, answer_in_context, append_embedded
 from tallyword.plans.corpus import ANSWER_TEMPLATE
@@ -109,6 +111,13 @@ def vector_index_cells(
     return stored.select("vec_id", "cell", "similarity")
 
 
+def search_vector_index(spark: SparkSession, index_dir: str, questions: DataFrame, k: int, probes: int) -> DataFrame:
+    """`k` near embeddings for each of `questions`, from `probes` cells of what `vector_index_cells` has stored."""
+    means = [centre for _, centre in sorted(Table(spark, f"{index_dir}/centres").read().collect())]
+    vectors = Table(spark, f"{index_dir}/vectors").read().drop("similarity")
+    return nearest_in_index(questions, vectors, to_unit_length(np.array(means)), k, probes)
+
+
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys the JSON properties of each event type have, and what they hold when read as integers."""
     events = spread(read_input(spark, data_dir, "events"))

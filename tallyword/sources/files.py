@@ -5,6 +5,7 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyword.functions.dates import UNIX_EPOCH
 from tallyword.operators.partitioning import estimated_bytes, spread
-from tallyword.session import ship_package
+from tallyword.session import ship_package, temporary_settings
 from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
 from tallyword.sources.workspace import new_folder
@@ -28,6 +29,16 @@ _SMALL_FILE_BYTES_PER_TASK = 4 << 20
 _NEEDS_ESCAPE = re.compile(r"(?<![^/])[._/]|[%:\\\x00-\x1f]|[_/]\Z|_(?=/)")
 
 
+def parallel_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which the executors list even a year's monthly folders, and do so in one task per core.
+
+    By default Spark lists up to 32 paths by itself, and beyond that starts a task for every single one.
+    """
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    cores = spark.sparkContext.defaultParallelism
+    return temporary_settings(spark, {f"{discovery}.threshold": 8, f"{discovery}.parallelism": cores})
+
+
 def list_files(spark: SparkSession, root: str, name_filter: str | None = None) -> DataFrame:
     """One row per non-empty file below `root`: relative_path, file_size, last_modified (UTC) and file_url.
 
@@ -96,7 +107,8 @@ def _arrivals(spark: SparkSession, columns: str, files_per_batch: int) -> DataSt
 def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, name_filter: str | None
 ) -> DataFrame:
-    files = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_filter or "*").load(root)
+    with parallel_listing(spark):
+        files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_filter or "*")
     on_disk = F.substr("path", F.lit(len(storage.full_path(spark, root).rstrip("/")) + 2))
     decoded = F.try_url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))
     return files.select(

@@ -1,12 +1,13 @@
 """Starting streams that hand each batch to a function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyword.session import temporary_settings
 from tallyword.sources import storage
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,19 +37,24 @@ def state_on_disk(partitions: int) -> dict[str, object]:
 
 
 def start_batches(
-    stream: DataFrame, progress_dir: str, store: Callable[[DataFrame, str], None], every: timedelta | None
+    stream: DataFrame,
+    progress_dir: str,
+    store: Callable[[DataFrame, str], None],
+    every: timedelta | None,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Call `store(batch, load_id)` at the interval `every`. With None, work off what has arrived and return then.
 
     Of an aggregation, a batch has the groups that changed. If nothing has ever arrived by the time of returning, an
-    empty batch is stored, so that the tables are there to be read.
+    empty batch is stored, so that the tables are there to be read. `settings` apply to this query alone.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
-    writer = writer.foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
+    trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
+    with temporary_settings(spark, settings or {}):
+        query = writer.start(outputMode="update", checkpointLocation=progress_dir)
     if every:
-        return writer.trigger(processingTime=f"{every.total_seconds():f} seconds").start()
-    query = writer.trigger(availableNow=True).start()
+        return query
     query.awaitTermination()
     if not storage.last_match(spark, f"{progress_dir}/commits/*"):
         store(spark.createDataFrame([], stream.schema), "nothing yet")

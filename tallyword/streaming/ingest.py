@@ -17,9 +17,8 @@ from tallyword.operators.retrieval import append_embedded
 from tallyword.plans.corpus.books import BOOKS, chunk_table
 from tallyword.plans.invoices.extraction import INVOICES, invoice_headers
 from tallyword.plans.support.loads import TICKET_RECORDS, TICKETS
-from tallyword.session import temporary_settings
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
-from tallyword.sources.files import pack_small_files, staged_files, watch_files
+from tallyword.sources.files import pack_small_files, parallel_listing, staged_files, watch_files
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 from tallyword.streaming.batches import start_batches
@@ -119,9 +118,7 @@ def _load_history(records: DataFrame) -> DataFrame:
 def _replay(files: DataFrame, start: Callable[..., StreamingQuery], out_dir: str | None, waves: int) -> str:
     spark = files.sparkSession
     out_dir = out_dir or new_folder(spark, "ingest")
-    # Spark looks up every file of a batch again, by default in one task per file.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with temporary_settings(spark, listing_tasks):
+    with parallel_listing(spark):
         for _ in deliver_files(files, f"{out_dir}/inbox", waves):
             start(spark, f"{out_dir}/inbox", out_dir)
     return out_dir

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyword.functions.dates import month_of
 from tallyword.kpi import costs, sales
-from tallyword.session import temporary_settings
 from tallyword.sources.files import watch_rows
 from tallyword.sources.inputs import read_input
 from tallyword.sources.restaurant_schema import ORDER_ITEMS, ORDERS
@@ -30,7 +29,8 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep the table `daily_revenue` current from the orders in `inbox`, by upserting the days that a batch changes.
 
-    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again.
+    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again. The first
+    start fixes the number of `state_partitions`, by default one per core.
     """
     revenue = Table(spark, f"{out_dir}/daily_revenue")
     day = ["location_id", "order_date"]
@@ -43,8 +43,8 @@ def start_daily_revenue(
         # Computing a batch is what advances the state, so that has to happen exactly once, even on a replay.
         revenue.upsert(materialize(changed, "changed-days"), ["transaction_date", "location_id"], load_id=load_id)
 
-    with temporary_settings(spark, state_on_disk(state_partitions or spark.sparkContext.defaultParallelism)):
-        return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every)
+    settings = state_on_disk(state_partitions or spark.sparkContext.defaultParallelism)
+    return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, settings)
 
 
 def start_food_cost(

@@ -1,7 +1,9 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from functools import cache
 
 import pytest
 
@@ -34,6 +36,19 @@ def any_data(request):
     return folder
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, request):
+    """Gives a job's rows in Arrow. A small job leaves most cores idle, so all those of one test run at once."""
+
+    @cache
+    def run_all(test, data_dir):
+        jobs = {item.callspec.params["job"] for item in request.session.items if item.function is test}
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
+
+    return lambda test, job, data_dir: run_all(test, data_dir)[job].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

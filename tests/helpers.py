@@ -95,8 +95,8 @@ def assert_same_rows(actual, expected):
             assert _close(got[name], wanted[name]), f"{name}: {got} != {wanted}"
 
 
-def assert_matches_statement(df, name, data_dir):
-    assert_same_rows(df.toArrow(), run_sql(statement(name), data_dir))
+def assert_matches_statement(rows, name, data_dir):
+    assert_same_rows(rows if isinstance(rows, pa.Table) else rows.toArrow(), run_sql(statement(name), data_dir))
 
 
 def assert_count_near(count, trials, chance):

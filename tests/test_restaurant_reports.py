@@ -25,8 +25,8 @@ WRITING = [
 
 
 @pytest.mark.parametrize("job", READ_ONLY + WRITING)
-def test_report_matches_its_statement(spark, any_data, job):
-    assert_matches_statement(job(spark, any_data), job.__name__, any_data)
+def test_report_matches_its_statement(request, result_of, any_data, job):
+    assert_matches_statement(result_of(request.function, job, any_data), job.__name__, any_data)
 
 
 @pytest.mark.parametrize(

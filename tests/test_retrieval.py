@@ -100,6 +100,15 @@ def test_stored_cells_have_settled(spark, any_data, tmp_path):
     assert np.allclose(stored_centres, means, atol=1e-7)
 
 
+def test_the_stored_index_is_exact_when_all_cells_are_probed(spark, tiny_data, tmp_path):
+    cell_of = dict(rows_of(texts.vector_index_cells(spark, tiny_data, str(tmp_path)), "vec_id", "cell"))
+    questions = vector_frame(spark, "question", np.random.default_rng(8).normal(size=(4, 64)).tolist())
+    exact = rows_of(texts.nearest_embeddings(spark, tiny_data, questions, 64).drop("similarity"))
+    assert rows_of(texts.search_vector_index(spark, str(tmp_path), questions, 5, probes=16).drop("similarity")) == exact
+    hits = texts.search_vector_index(spark, str(tmp_path), questions, 5, probes=1).collect()
+    assert len(hits) == 20 and len({(hit.question, cell_of[hit.vec_id]) for hit in hits}) == 4
+
+
 def test_cells_settle_from_poor_seeds_whatever_the_layout(spark):
     vectors = np.random.default_rng(6).normal(size=(60, 4)) * 0.1 + np.eye(4)[np.arange(60) % 2]
     rows = vector_frame(spark, "row", vectors.tolist() + UNUSABLE)

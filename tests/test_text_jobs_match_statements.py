@@ -52,5 +52,5 @@ OTHER_NAME = {
 
 
 @pytest.mark.parametrize("job", [*SAME_NAME, *OTHER_NAME])
-def test_job_matches_its_statement(spark, any_data, job):
-    assert_matches_statement(job(spark, any_data), OTHER_NAME.get(job, job.__name__), any_data)
+def test_job_matches_its_statement(request, result_of, any_data, job):
+    assert_matches_statement(result_of(request.function, job, any_data), OTHER_NAME.get(job, job.__name__), any_data)
