@@ -20,6 +20,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def fields_of(struct: Column) -> Column:
+    """For `select`: the fields of a struct as columns, computed once per row however many are used or filtered on."""
+    return F.inline(F.array(struct))
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal. `F.lit` would build an expression for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,4 +1,10 @@
-"""JSON text as variant values."""
+"""Reading JSON text strictly.
+
+Variants tell what type a value has, but no text is ever read from one: Spark decodes that in the JVM's default
+charset, which garbles it wherever the locale is not UTF-8.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,27 +12,33 @@ from pyspark.sql import functions as F
 from tallyword.functions.columns import ColumnOrName, as_column, let
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """A JSON object as a variant; null for other JSON, for invalid JSON and for objects that repeat a key.
+def only_objects(text: ColumnOrName) -> Column:
+    """The text if it is a JSON object; null for other JSON, for invalid JSON and for objects that repeat a key.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first element of an array,
+    Spark's parsers ignore whatever follows the first value. Parsing the text as the first element of an array,
     with its own digest as the second, makes sure that all of it is read.
     """
     text = as_column(text)
     digest = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
-    return let(
-        F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), pair),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == digest, F.variant_get(parsed, "$[0]", "variant")
-        ),
-    )
-
-
-def string_member(value: ColumnOrName, name: str) -> Column:
-    """A member of a variant object if it is a JSON string, otherwise null."""
-    member = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    is_whole = F.try_variant_get(pair, "$[1]", "bigint") == digest
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & is_whole, text)
+
+
+def members(text: ColumnOrName) -> Column:
+    """The members of a JSON object as a map of variants; null for any other text."""
+    return F.from_json(only_objects(text), "map<string, variant>")
+
+
+def string_members(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """A struct of some members of a JSON object. Each is null unless it is there and is a JSON string."""
+
+    def strings(parsed: Column) -> Column:
+        typed, spelled = parsed["typed"], parsed["spelled"]
+        return F.struct(*(F.when(F.schema_of_variant(typed[n]) == "STRING", spelled[n]).alias(n) for n in names))
+
+    readings = members(text).alias("typed"), F.from_json(text, "map<string, string>").alias("spelled")
+    return let(F.struct(*readings), strings)
 
 
 def small_integer(value: ColumnOrName) -> Column:

@@ -3,27 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import let
+from tallyword.functions.columns import fields_of, let
 from tallyword.models.pages import PageExtractor
 
 
 def parse_files(files: DataFrame, extractor: PageExtractor) -> DataFrame:
-    """doc_path and `parsed`, the variant {"pages": [{"index", "content"}, ...]}; null for an unreadable file."""
+    """doc_path and `parsed`, the nested value {pages: [{index, content}, ...]}; null for an unreadable file."""
     numbered = F.transform("pages", lambda content, index: F.struct(index.alias("index"), content.alias("content")))
-    parsed = F.when(F.col("pages").isNotNull(), F.to_variant_object(F.struct(numbered.alias("pages"))))
-    extracted = files.withColumn("pages", extractor(F.col("content")))
+    parsed = F.when(F.isnotnull("pages"), F.struct(numbered.alias("pages")))
+    extracted = files.select("relative_path", fields_of(F.struct(extractor(F.col("content")).alias("pages"))))
     return extracted.select(F.col("relative_path").alias("doc_path"), parsed.alias("parsed"))
 
 
 def describe_parsed(documents: DataFrame) -> DataFrame:
     """What each parsed value holds: its pages, first page, characters and the member names of its page objects."""
-    pages = F.col("pages")
-    members = F.variant_get("parsed", "$.pages", "array<map<string, variant>>")
+    pages = F.col("parsed.pages")
     characters = F.aggregate(
         pages["content"], F.lit(0).cast("long"), lambda total, text: total + F.coalesce(F.length(text), F.lit(0))
     )
-    member_names = F.array_distinct(F.flatten(F.transform(members, F.map_keys)))
-    return documents.withColumn("pages", _pages()).select(
+    member_names = F.json_object_keys(F.to_json(F.get(pages, 0), {"ignoreNullFields": "false"}))
+    return documents.select(
         "doc_path",
         pages.isNotNull().alias("parsed_ok"),
         F.array_size(pages).alias("page_count"),
@@ -35,7 +34,7 @@ def describe_parsed(documents: DataFrame) -> DataFrame:
 
 def chunk_pages(documents: DataFrame) -> DataFrame:
     """doc_path, page_num and chunk_text for each page that has at least one character."""
-    pages = documents.select("doc_path", F.inline(_pages()).alias("page_num", "chunk_text"))
+    pages = documents.select("doc_path", F.inline("parsed.pages").alias("page_num", "chunk_text"))
     return pages.where(F.col("chunk_text") != "")
 
 
@@ -65,15 +64,11 @@ def layout_blocks(documents: DataFrame) -> DataFrame:
         .otherwise("paragraph")
     )
     # Selected beside the generator, `readable` would be computed after it, from a copy of the document in every block.
-    opened = documents.select("doc_path", F.isnotnull("parsed").alias("readable"), _pages().alias("pages"))
+    opened = documents.select("doc_path", F.isnotnull("parsed").alias("readable"), "parsed.pages")
     blocks = opened.select("doc_path", "readable", F.inline_outer(F.flatten(F.transform("pages", blocks_of))))
     return blocks.select("doc_path", "page_num", "block_num", kind.alias("block_type"), "block_text")
 
 
-def _pages() -> Column:
-    return F.variant_get("parsed", "$.pages", "array<struct<index: int, content: string>>")
-
-
 def _most_lines(text: Column, pattern: str) -> Column:
     return let(
         F.split(text, "\n"), lambda lines: 2 * F.size(F.filter(lines, lambda line: line.rlike(pattern))) > F.size(lines)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.semi_structured import parse_object, small_integer
+from tallyword.functions.semi_structured import members, small_integer
 
 
 def profile_keys(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -13,9 +13,8 @@ def profile_keys(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 
     Rows that do not hold a JSON object are skipped.
     """
-    members = parse_object(column).cast("map<string, variant>")
     return (
-        rows.select(*by, F.explode(members).alias("json_key", "value"))
+        rows.select(*by, F.explode(members(column)).alias("json_key", "value"))
         .select(*by, "json_key", small_integer("value").alias("number"))
         .groupBy(*by, "json_key")
         .agg(

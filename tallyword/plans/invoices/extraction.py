@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.functions.columns import fields_of
 from tallyword.functions.dates import month_of
 from tallyword.functions.numbers import MONEY, money_sum, or_zero
 from tallyword.functions.parsing import decode_utf8
@@ -22,10 +23,10 @@ _ALL_FIELDS = """invoice_number string, vendor_name string, invoice_date date, d
     ship_to string, total_amount decimal(10,2),
     line_items array<struct<description: string, quantity: bigint, unit_price: decimal(10,2), amount: decimal(10,2)>>"""
 
-# The raw table also has an auto-increment invoice_id.
+# raw_data is whatever the extractor found, as JSON. The table also has an auto-increment invoice_id.
 RAW_INVOICES = TableSpec(
     "invoices_raw",
-    "file_name string, upload_date timestamp_ntz, file_text string, raw_data variant",
+    "file_name string, upload_date timestamp_ntz, file_text string, raw_data string",
     defaults={"upload_date": "localtimestamp()"},
 )
 STRUCTURED_INVOICES = TableSpec(
@@ -37,8 +38,7 @@ STRUCTURED_INVOICES = TableSpec(
 
 def invoice_headers(files: DataFrame, extractor: InvoiceExtractor = labelled_fields, version: int = 1) -> DataFrame:
     """file_name, number, date, total and vendor of each file. An unreadable file keeps its row, with nulls."""
-    # As a generator, the extractor runs once per file, whichever of its fields are later used or filtered on.
-    fields = F.inline(F.array(extractor(F.col("content"), version)))
+    fields = fields_of(extractor(F.col("content"), version))
     return files.select(F.col("relative_path").alias("file_name"), fields).select("file_name", *HEADER_FIELDS)
 
 
@@ -76,11 +76,11 @@ def invoices_structured_load(
     new_rows = files.select(
         "file_name",
         decode_utf8(content).alias("file_text"),
-        F.to_variant_object(extractor(content, version)).alias("raw_data"),
+        F.to_json(extractor(content, version)).alias("raw_data"),
     )
     append_with_ids(raw, RAW_INVOICES.conform(new_rows), "invoice_id")
 
-    fields = F.try_variant_get("raw_data", "$", f"struct<{_ALL_FIELDS}>")
+    fields = F.from_json("raw_data", _ALL_FIELDS)
     structured.create(STRUCTURED_INVOICES.schema)
     typed = raw.read().withColumn("fields", fields).select("file_name", "invoice_id", "fields.*")
     structured.append(STRUCTURED_INVOICES.conform(typed))

@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.functions.semi_structured import parse_object, string_member
+from tallyword.functions.columns import fields_of
+from tallyword.functions.semi_structured import string_members
 from tallyword.models.call_notes import CallNotes
 from tallyword.models.chat import Options
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, chat_histories, reply_store
@@ -61,11 +62,8 @@ def structured_summary(
     calls = read_input(spark, data_dir, "call_transcripts")
     completer = completer or Completer({"call-notes": CallNotes.learn(calls)})
     answered = completer.complete(calls, chat("transcript", NOTES_INSTRUCTION), Call(model), store=reply_store(out_dir))
-    return answered.withColumn("notes", parse_object("completion.response")).select(
-        "call_id",
-        F.col("completion.response").alias("raw_reply"),
-        *(string_member("notes", name).alias(name) for name in ("product_name", "defect", "summary")),
-    )
+    notes = string_members("completion.response", ["product_name", "defect", "summary"])
+    return answered.select("call_id", F.col("completion.response").alias("raw_reply"), fields_of(notes))
 
 
 def complete_options(

@@ -54,7 +54,7 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context in _shipped_to:
             return
-        archive = f"{new_folder(spark, 'code')}/tallyword.zip"
+        archive = f"{new_folder(spark, 'code')}/tallyword-modules.zip"
         storage.write_new_file(spark, archive, _zipped_package())
         context.addPyFile(storage.uri(spark, archive))
         _shipped_to.add(context)

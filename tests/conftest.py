@@ -12,7 +12,9 @@ from tallyword.session import start_session, temporary_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """A session whose JVM takes ASCII as its charset, as it does in a container without a locale."""
+    jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII"}
+    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
     session.sparkContext.setLogLevel("OFF")
     return session
 

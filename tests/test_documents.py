@@ -123,12 +123,13 @@ def test_doubtful_invoices_are_queued_with_each_of_their_problems(spark, tmp_pat
 
 
 def test_json_profiles_count_keys_and_plain_integers(spark, tmp_path):
-    counted = ['{"k": -7, "K": 1, "a.b": null}', '{"k": 1.0}', '{"k": "3"}', '{"k": 1e2}', '{"k": 1234567890}']
-    counted += ['{"k": 999999999}', '{"k": true}', '{"k": [1]}']
+    counted = ['{"k": -7, "K": 1, "a.b": null, "ä": {"k": 2}}', '{"k": 1.0}', '{"k": "3"}', '{"k": 1e2}']
+    counted += ['{"k": 1234567890}', '{"k": 999999999}', '{"k": true}', '{"k": [1]}']
     skipped = [None, "", "{", "[1]", "7", '{"k": 1, "k": 2}', '{"k": 1} x', '{"k": 01}']
     data_dir = write_inputs(tmp_path, events=[(0, None, props) for props in counted + skipped])
     assert rows_of(texts.json_key_profile(spark, data_dir)) == [
         (None, "K", 1, 1, 1),
         (None, "a.b", 1, 0, None),
         (None, "k", 8, 2, 999_999_992),
+        (None, "ä", 1, 0, None),
     ]

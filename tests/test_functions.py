@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyword.functions import dates, numbers, parsing, text
-from tallyword.functions.semi_structured import parse_object, string_member
+from tallyword.functions.semi_structured import only_objects, string_members
 from tallyword.functions.vectors import cosine_similarity
 from tallyword.functions.word_batch import WordBatch, as_strings
 from tests.helpers import apply, frame
@@ -117,9 +117,9 @@ def test_only_whole_json_objects_are_parsed(spark):
     objects = ['{"a": "x"}', ' \n{"a": "x", "b": [1]} ']
     others = ['{"a": "x"} tail', '{"a": "x"}]', '{"a": "x"},1', '{"a": "x", "a": "y"}']
     others += ['[{"a": "x"}]', "{'a': 1}", "", None]
-    assert apply(spark, lambda given: parse_object(given).isNotNull(), objects + others) == [True] * 2 + [False] * 8
-    members = ['{"a": "x"}', '{"a": 1}', '{"a": null}', '{"A": "x"}']
-    assert apply(spark, lambda given: string_member(parse_object(given), "a"), members) == ["x", None, None, None]
+    assert apply(spark, only_objects, objects + others) == objects + [None] * 8
+    members = ['{"a": "naïve", "é": 1, "è": 2}', '{"a": 1}', '{"a": null}', '{"A": "x"}', '{"a": "x"} tail']
+    assert apply(spark, lambda given: string_members(given, ["a"])["a"], members) == ["naïve", None, None, None, None]
 
 
 def test_cosine_of_two_columns(spark):
