@@ -11,15 +11,18 @@ from tallyword.functions.semi_structured import members, small_integer
 def profile_keys(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and top-level json_key: row_count, and the count and sum of the values that are small integers.
 
-    Rows that do not hold a JSON object are skipped.
+    Rows that do not hold a JSON object are skipped. Parsing a text costs several times as much as shuffling it, so
+    equal texts are counted first and parsed once.
     """
+    texts = rows.groupBy(*by, column).agg(F.count("*").alias("copies"))
+    number, copies = F.col("number"), F.col("copies")
     return (
-        rows.select(*by, F.explode(members(column)).alias("json_key", "value"))
-        .select(*by, "json_key", small_integer("value").alias("number"))
+        texts.select(*by, copies, F.explode(members(column)).alias("json_key", "value"))
+        .select(*by, copies, "json_key", small_integer("value").alias("number"))
         .groupBy(*by, "json_key")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count("number").alias("integer_count"),
-            F.sum("number").alias("integer_sum"),
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(number.isNotNull(), copies).otherwise(0)).alias("integer_count"),
+            F.sum(number * copies).alias("integer_sum"),
         )
     )

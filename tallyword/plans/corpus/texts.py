@@ -120,5 +120,5 @@ def search_vector_index(spark: SparkSession, index_dir: str, questions: DataFram
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys the JSON properties of each event type have, and what they hold when read as integers."""
-    events = spread(read_input(spark, data_dir, "events"))
+    events = read_input(spark, data_dir, "events")
     return profile_keys(events, "props", by=["event_type"]).withColumnRenamed("row_count", "event_count")

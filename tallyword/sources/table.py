@@ -22,6 +22,9 @@ from tallyword.sources import storage
 
 logger = logging.getLogger(__name__)
 
+# How the load ids of a stream begin. Only its last batch is ever replayed, so a table remembers just that one.
+STREAM_BATCH = "stream batch "
+
 
 @dataclass(frozen=True)
 class Version:
@@ -158,7 +161,7 @@ class Table:
 
     def _commit(self, state: Version, load_id: str | None = None, notes: dict | None = None) -> None:
         """Publish `state` as the successor of the version it was derived from; fails if there already is one."""
-        loads = state.loads if load_id is None else {**state.loads, load_id: state.paths[-1]}
+        loads = state.loads if load_id is None else _with_load(state.loads, load_id, state.paths[-1])
         successor = replace(state, number=state.number + 1, loads=loads, notes={**state.notes, **(notes or {})})
         draft = f"{self.path}/versions/{uuid4().hex}.draft"
         storage.write_new_file(self.spark, draft, json.dumps(asdict(successor)).encode())
@@ -175,6 +178,12 @@ def tables_in(spark: SparkSession, folder: str) -> dict[str, Table]:
     return {name: table for name in names if (table := Table(spark, f"{folder}/{name}")).exists()}
 
 
+def _with_load(loads: dict[str, str], load_id: str, folder: str) -> dict[str, str]:
+    if load_id.startswith(STREAM_BATCH):
+        loads = {earlier: own for earlier, own in loads.items() if not earlier.startswith(STREAM_BATCH)}
+    return {**loads, load_id: folder}
+
+
 def _relative(file_uri: str) -> str:
     return file_uri.rpartition("/data/")[2]
 

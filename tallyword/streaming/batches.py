@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyword.session import temporary_settings
 from tallyword.sources import storage
+from tallyword.sources.table import STREAM_BATCH
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,10 +28,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
 
 
-def state_on_disk(partitions: int) -> dict[str, object]:
-    """Settings under which a new query's state may outgrow memory. The query keeps them for good."""
+def state_on_disk(spark: SparkSession) -> dict[str, object]:
+    """Settings under which a new query's state may outgrow memory. The query keeps them for good.
+
+    Every shuffle partition gets a store of its own. Unless the session says how many, there is one per core.
+    """
+    partitions = "spark.sql.shuffle.partitions"
     return {
-        "spark.sql.shuffle.partitions": partitions,
+        partitions: spark.conf.get(partitions, None) or spark.sparkContext.defaultParallelism,
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     }
@@ -50,9 +55,9 @@ def start_batches(
     """
     spark = stream.sparkSession
     trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, f"batch {number}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{STREAM_BATCH}{number}"))
     with temporary_settings(spark, settings or {}):
-        query = writer.start(outputMode="update", checkpointLocation=progress_dir)
+        query = writer.trigger(**trigger).start(outputMode="update", checkpointLocation=progress_dir)
     if every:
         return query
     query.awaitTermination()

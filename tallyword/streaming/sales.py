@@ -25,12 +25,11 @@ _LINE_COLUMNS = ("order_id", "quantity", "unit_cost", "line_total")
 
 
 def start_daily_revenue(
-    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None, state_partitions: int | None = None
+    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the table `daily_revenue` current from the orders in `inbox`, by upserting the days that a batch changes.
 
-    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again. The first
-    start fixes the number of `state_partitions`, by default one per core.
+    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again.
     """
     revenue = Table(spark, f"{out_dir}/daily_revenue")
     day = ["location_id", "order_date"]
@@ -43,8 +42,7 @@ def start_daily_revenue(
         # Computing a batch is what advances the state, so that has to happen exactly once, even on a replay.
         revenue.upsert(materialize(changed, "changed-days"), ["transaction_date", "location_id"], load_id=load_id)
 
-    settings = state_on_disk(state_partitions or spark.sparkContext.defaultParallelism)
-    return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, settings)
+    return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, state_on_disk(spark))
 
 
 def start_food_cost(

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyword.session import temporary_settings
 from tallyword.sources.restaurant_schema import CATEGORIES
-from tallyword.sources.table import Table
+from tallyword.sources.table import STREAM_BATCH, Table
 from tallyword.sources.workspace import materialize, new_folder, shared_root
 from tests.helpers import frame, ordered, rows_of
 
@@ -42,6 +43,12 @@ def test_a_repeated_append_returns_the_rows_that_were_stored_the_first_time(spar
         assert rows_of(table.append(rows, "second")) == [(5,), (6,)]
 
 
+def test_of_a_stream_only_the_last_batch_is_remembered(spark, table):
+    for load_id in ("history", f"{STREAM_BATCH}0", f"{STREAM_BATCH}1", "correction", f"{STREAM_BATCH}1"):
+        table.append(spark.range(1), load_id)
+    assert list(table.version().loads) == ["history", f"{STREAM_BATCH}1", "correction"] and table.read().count() == 4
+
+
 def test_the_folders_of_replaced_versions_are_reported_as_unused(spark, table):
     [old_file] = table.append(spark.range(1, numPartitions=1)).inputFiles()
     assert table.unused_folders() == []
@@ -93,6 +100,13 @@ def test_absent_columns_take_their_default_but_given_nulls_stay(spark):
             CATEGORIES.conform(frame(spark, columns, []))
 
 
+def test_settings_are_put_back_as_they_were(spark):
+    changed = {"spark.sql.shuffle.partitions": 3, "spark.sql.files.maxRecordsPerFile": 5}
+    with pytest.raises(InterruptedError), temporary_settings(spark, changed):
+        raise InterruptedError
+    assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+
+
 def test_working_data_lies_below_the_shared_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
     pinned = materialize(spark.range(5).withColumn("draw", F.expr("uuid()")), "job")
