@@ -30,7 +30,7 @@ def answer_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) ->
     Columns: question, how it was understood (measure, conditions, dimension), dimension_value and answer. A question
     that asks for a breakdown gets a row per group. One that names no measure gets a null answer.
     """
-    questions = questions.select("question").dropna().distinct()
+    questions = materialize(questions.select("question").dropna().distinct(), "questions")
     asked = _interpret(_phrases_found(questions, materialize(_vocabulary(rows, metrics), "vocabulary")), metrics)
     of_nothing = constant({name: m.of_nothing for name, m in metrics.measures.items()}, "map<string, double>")
     answer = F.try_element_at(F.coalesce("figures", of_nothing), F.col("measure"))

@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.functions.columns import constant_rows
 from tallyword.operators.metrics import Measure, Metrics
 from tallyword.operators.numbering import append_with_ids
 from tallyword.operators.partitioning import cached
+from tallyword.operators.questions import answer_questions
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import staged_files
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import materialize, new_folder
 
 STAFF = "staff/"
 
@@ -38,6 +40,12 @@ STAFF_METRICS = Metrics(
     },
 )
 
+USUAL_QUESTIONS = (
+    "How many people work in each department?",
+    "Which location has the highest average salary?",
+    "What is the total salary by job title?",
+)
+
 
 def read_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all staff files."""
@@ -75,3 +83,15 @@ def staff_salary_metrics(
     `where` is a SQL condition on the records.
     """
     return STAFF_METRICS.by_dimension(read_staff(spark, data_dir), dimensions, measures, where)
+
+
+def staff_question_answers(
+    spark: SparkSession, data_dir: str, questions: DataFrame | Sequence[str] = USUAL_QUESTIONS
+) -> DataFrame:
+    """Answer plain-language questions about head count and salaries, and show how each was understood.
+
+    `questions` are a few texts, or a table of any size with the column `question`.
+    """
+    if not isinstance(questions, DataFrame):
+        questions = constant_rows(spark, [(question,) for question in questions], "question string")
+    return answer_questions(questions, materialize(read_staff(spark, data_dir), "staff"), STAFF_METRICS)

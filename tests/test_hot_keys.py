@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyword.kpi import costs, menu
+from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.numbering import number_in_order
+from tallyword.sources.table import Table
 from tests.helpers import frame, rows_of
 
 
@@ -42,6 +44,16 @@ def test_a_hot_key_stays_shared_when_a_lookup_turns_out_larger_than_estimated(sp
     assert largest_task_share(join(skewed(spark, 7), lookup, "key", hot_key_rows=1_000)) < 0.3
 
 
+def test_a_hot_prompt_is_sent_once_and_its_reply_handed_out_by_many_tasks(spark, tmp_path):
+    prompt = F.when(F.col("id") % 3 == 0, "same").otherwise((F.col("id") % 500).cast("string"))
+    rows = spark.range(120_000, numPartitions=64).withColumn("prompt", prompt)
+    for _ in ("first run", "rerun"):
+        answered = Completer().complete(rows, chat("prompt"), Call("echo"), store=str(tmp_path))
+        assert answered.where("completion.response = prompt").count() == 120_000
+        assert largest_task_share(answered) < 0.25
+    assert Table(spark, str(tmp_path)).read().count() == 501
+
+
 def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
     numbered = number_in_order(skewed(spark, 7).select("key"), ["key"], "number")
     numbers, keys = zip(*rows_of(numbered, "number", "key"))

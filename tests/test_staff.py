@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tallyword.operators.questions import answer_questions
-from tallyword.plans.staff.employees import STAFF_METRICS, staff_load
+from tallyword.plans.staff.employees import STAFF_METRICS, staff_load, staff_question_answers, staff_salary_metrics
 from tallyword.sources.table import Table
 from tests.helpers import frame, rows_of
 
@@ -39,6 +39,12 @@ def test_metrics_can_be_chosen_and_filtered(staff):
         STAFF_METRICS.by_dimension(staff, ["age"], ["bonus"])
 
 
+def test_a_question_gets_the_figures_of_the_report(spark, tiny_data):
+    answers = staff_question_answers(spark, tiny_data, ["Head count by office"])
+    report = staff_salary_metrics(spark, tiny_data, ["location"], ["head_count"])
+    assert rows_of(answers, "dimension_value", "answer") == rows_of(report, "dimension_value", "head_count") != []
+
+
 def test_a_very_long_value_is_still_found_in_a_question(spark):
     name = " ".join(f"word{number}" for number in range(3_000))
     rows = frame(spark, "department string, location string, job_title string, salary decimal(10,2)", [(name,)])
