@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MIN_BYTES_PER_TASK = 32 << 10
-_MAX_BYTES_PER_TASK = 64 << 20
 
 T = TypeVar("T")
 
@@ -25,15 +24,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = 64 << 20) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A few Parquet row groups would keep only a few cores busy. An input that is large enough to occupy every core
-    as it is read is returned unchanged, and so is never shuffled for this.
+    A few Parquet row groups would keep only a few cores busy. An input of `bytes_per_core` or more is taken to occupy
+    every core as it is read, and so is never shuffled for this.
     """
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not _MIN_BYTES_PER_TASK < size < cores * _MAX_BYTES_PER_TASK:
+    if not _MIN_BYTES_PER_TASK < size < cores * bytes_per_core:
         return rows
     return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)))
 

@@ -41,7 +41,7 @@ def bulk_complete(
     documents = read_input(spark, data_dir, "documents")
     commits = min(math.ceil(documents.count() / rows_per_commit), _MAX_COMMITS)
     prompt = chat(F.concat(F.lit(instruction), "text"))
-    answered = completer.complete(spread(documents), prompt, Call(model), store=reply_store(out_dir), commits=commits)
+    answered = completer.complete(documents, prompt, Call(model), store=reply_store(out_dir), commits=commits)
     return answered.select("doc_id", "completion.response")
 
 

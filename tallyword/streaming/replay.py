@@ -17,7 +17,7 @@ def deliver_rows(rows: DataFrame, inbox: str, waves: int = WAVES) -> Iterator[in
     """Put `rows` into `inbox` as Parquet files, one more wave at each step of the iteration, unless it is there."""
     spark = rows.sparkSession
     waiting = new_folder(spark, "waves")
-    dealt = spread(rows).withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
+    dealt = spread(rows, bytes_per_core=2 << 20).withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
     dealt.write.partitionBy("wave").parquet(waiting)
     storage.make_folder(spark, inbox)
     for wave in range(waves):
