@@ -119,6 +119,17 @@ def approximately_nearest(
     return _ranked(union_all(candidates), questions, corpus, k)
 
 
+def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: int, width: int) -> float:
+    """How much of the best possible similarity approximate `hits` reach for some of their `questions`.
+
+    It costs one exact search, so pass a sample. The share falls as the corpus grows, and more probes raise it.
+    """
+    found = hits.join(questions, id_columns(questions), "left_semi")
+    best = nearest(questions, corpus, k, width)
+    reached, possible = (rows.agg(F.sum("similarity")).first()[0] or 0.0 for rows in (found, best))
+    return reached / possible if possible else 1.0
+
+
 def _packed(vectors: DataFrame, width: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)

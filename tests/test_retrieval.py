@@ -7,7 +7,7 @@ import pytest
 
 from tallyword.models.embedding import HashingEmbedder
 from tallyword.operators.cells import seed_centres, settle_cells
-from tallyword.operators.nearest import approximately_nearest, nearest
+from tallyword.operators.nearest import approximately_nearest, nearest, share_of_best
 from tallyword.plans.corpus import books, texts
 from tallyword.plans.statements import statement
 from tallyword.sources.inputs import read_input, read_list
@@ -71,6 +71,12 @@ def test_crowded_cells_are_split_again_and_again_without_losing_the_close_rows(s
     assert sum(hit[-1] for hit in hits) > 0.999 * np.sort(cosines)[:, -3:].sum()
 
 
+def test_hits_are_measured_against_the_best_for_the_given_questions_only(spark):
+    corpus = vector_frame(spark, "row", [[1.0, 0.0], [3.0, 4.0]])
+    hits = frame(spark, "question int, row int, similarity double", [(0, 1, 0.6), (1, 0, 1.0)])
+    assert share_of_best(hits, vector_frame(spark, "question", [[2.0, 0.0]]), corpus, 1, 2) == pytest.approx(0.6)
+
+
 def test_approximate_hits_are_nearly_as_good_as_the_best(spark, any_data):
     pages = {key: hashed(text) for key, text in book_pages(any_data).items()}
     matrix = np.array([vector for vector in pages.values() if vector is not None])
