@@ -20,7 +20,7 @@ from tallyword.sources.workspace import materialize, new_folder
 STAFF = "staff/"
 
 STAFF_RECORDS = TableSpec(
-    "employees",
+    "staff",
     """first_name string, last_name string, department string, job_title string, salary decimal(10,2),
     joining_date date, location string, email string""",
 )
@@ -60,7 +60,7 @@ def staff_load(
     Stored ids never change, a finished load is not repeated, and bad records go to a quarantine.
     """
     out_dir = out_dir or new_folder(spark, "staff")
-    employees, quarantine = Table(spark, f"{out_dir}/employees"), Table(spark, f"{out_dir}/employees_quarantine")
+    employees, quarantine = Table(spark, f"{out_dir}/staff"), Table(spark, f"{out_dir}/staff_quarantine")
     files = staged_files(spark, data_dir, STAFF, ".csv")
     is_older = F.col("last_modified") < F.lit(second_load_from).cast("timestamp_ntz")
     for number, load in enumerate([files.where(is_older), files.where(~is_older)], start=1):

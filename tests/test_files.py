@@ -114,7 +114,7 @@ def test_a_dry_run_counts_what_a_load_would_take_and_reject(spark, tmp_path):
         "staff/a.csv": "h\n,,,,a lot,,,\n",
     }
     assert rows_of(csv_dry_run(spark, write_inputs(tmp_path, stage_files=stage(files)))) == [
-        ("employees", "salary is not a valid decimal(10,2)", 1, 1, "staff/a.csv", 1),
+        ("staff", "salary is not a valid decimal(10,2)", 1, 1, "staff/a.csv", 1),
         ("support_tickets", "accepted", 1, 1, "tickets/a.csv", 1),
         ("support_tickets", "has 1 fields instead of 6", 3, 2, "tickets/a.csv", 2),
     ]

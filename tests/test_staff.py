@@ -25,11 +25,11 @@ def staff(spark):
 
 def test_later_loads_get_higher_ids_and_are_not_repeated(spark, small_data, tmp_path):
     loaded = rows_of(staff_load(spark, small_data, str(tmp_path)))
-    quarantined = Table(spark, f"{tmp_path}/employees_quarantine").read().count()
+    quarantined = Table(spark, f"{tmp_path}/staff_quarantine").read().count()
     assert [row[0] for row in loaded] == list(range(1, len(loaded) + 1))
     assert [row[1] for row in loaded] == sorted(row[1] for row in loaded) and {row[1] for row in loaded} == {1, 2}
     assert rows_of(staff_load(spark, small_data, str(tmp_path))) == loaded
-    assert Table(spark, f"{tmp_path}/employees_quarantine").read().count() == quarantined > 0
+    assert Table(spark, f"{tmp_path}/staff_quarantine").read().count() == quarantined > 0
 
 
 def test_metrics_can_be_chosen_and_filtered(staff):
