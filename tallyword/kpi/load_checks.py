@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyword.functions.dates import consecutive_days, in_last_days
 from tallyword.functions.numbers import MONEY, money_sum, or_zero, rounded_mean
 from tallyword.kpi.sales import is_completed
-from tallyword.operators.joins import join_salted
 
 
 def table_summary(rows: DataFrame, name: str, date_column: str | None, money_column: str | None) -> DataFrame:
@@ -24,17 +23,16 @@ def table_summary(rows: DataFrame, name: str, date_column: str | None, money_col
     )
 
 
-def append_summary(name: str, history: DataFrame, added: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One row: a table's size before and after an append, and how many ids it reused. Fails unless they add up."""
-    before, more, after = (rows.agg(F.count("*")).scalar() for rows in (history, added, stored))
-    mismatch = F.raise_error(f"{name} holds other rows than its history and the recent load")
-    reused = join_salted(history.select(key), added.select(key).distinct(), key)
-    return reused.agg(F.count_distinct(key).alias("reused_ids")).select(
+def append_summary(name: str, history: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """One row: a table's size before and after an append, and how many ids it reused."""
+    marked = history.select(key, F.lit(False).alias("is_new")).union(added.select(key, F.lit(True)))
+    per_id = marked.groupBy(key).agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    return per_id.agg(
         F.lit(name).alias("table_name"),
-        before.alias("rows_before"),
-        more.alias("rows_added"),
-        F.when(after == before + more, after).otherwise(mismatch).alias("rows_after"),
-        "reused_ids",
+        or_zero(F.sum("old")).alias("rows_before"),
+        or_zero(F.sum("new")).alias("rows_added"),
+        or_zero(F.sum(F.col("old") + F.col("new"))).alias("rows_after"),
+        F.count_if(F.isnotnull(key) & (F.least("old", "new") > 0)).alias("reused_ids"),
     )
 
 

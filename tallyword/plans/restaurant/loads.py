@@ -1,5 +1,6 @@
 """Creating and filling the raw restaurant tables. Run these with one `out_dir`, then point the views at it."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -12,19 +13,20 @@ from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.partitioning import side_by_side
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources import restaurant_schema as schema
+from tallyword.sources.deliveries import Delivery
 from tallyword.sources.inputs import input_path
 from tallyword.sources.restaurant import delivered_name, read_restaurant
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize, new_folder
 
-# The fact tables that are loaded, each with the date and money column that its summary reports.
-_LOADED_FACTS = (
-    (schema.ORDERS, "order_date", "total_amount"),
-    (schema.ORDER_ITEMS, None, "line_total"),
-    (schema.EMPLOYEE_SCHEDULES, "shift_date", "labor_cost"),
-    (schema.CUSTOMER_REVIEWS, "review_date", None),
-)
+# The fact tables that are loaded, each with the money column that its summary reports.
+_LOADED_FACTS = {
+    "orders": "total_amount",
+    "order_items": "line_total",
+    "employee_schedules": "labor_cost",
+    "customer_reviews": None,
+}
 
 
 def restaurant_schema_setup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,20 +54,17 @@ def restaurant_schema_setup(spark: SparkSession, data_dir: str, out_dir: str | N
 def restaurant_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append orders, lines, shifts and reviews to the raw tables, and summarize each table as stored.
 
-    A delivery is known by its folder, so loading the same `data_dir` again only completes what is missing.
+    A delivery is known by its files, however its folder is spelled. Loading it again adds only what is missing.
     """
-    out_dir = out_dir or new_folder(spark, "restaurant")
-
-    def checked_input(spec: TableSpec) -> DataFrame:
-        return spec.conform(spark.read.parquet(input_path(data_dir, delivered_name(spec.name))))
+    deliveries = _deliveries(spark, data_dir, out_dir or new_folder(spark, "restaurant"), _LOADED_FACTS)
 
-    def load(rows: DataFrame, spec: TableSpec, date_column: str | None, money_column: str | None) -> DataFrame:
-        table = Table(spark, f"{out_dir}/{spec.name}")
-        table.append(rows, load_id=data_dir)
-        return table_summary(table.read(), spec.name.upper(), date_column, money_column)
+    def load(delivery: Delivery) -> DataFrame:
+        if delivery.missing is not None:
+            delivery.store(delivery.missing)
+        spec = delivery.spec
+        return table_summary(delivery.table.read(), spec.name.upper(), spec.dated_by, _LOADED_FACTS[spec.name])
 
-    inputs = side_by_side(spark, [partial(checked_input, spec) for spec, _, _ in _LOADED_FACTS])
-    return union_all(side_by_side(spark, [partial(load, rows, *fact) for rows, fact in zip(inputs, _LOADED_FACTS)]))
+    return union_all(side_by_side(spark, [partial(load, delivery) for delivery in deliveries]))
 
 
 def recent_orders_append(
@@ -78,32 +77,54 @@ def recent_orders_append(
 ) -> DataFrame:
     """Store the older orders and lines, append the last `days` days to them, and report counts and reused ids.
 
-    Repeating a finished append adds nothing. `truncate_first` empties both tables before anything is stored.
+    The input is the whole history. Rows that the tables already hold are not stored again, whichever job or day put
+    them there. If the tables hold rows that the input lacks, the job raises ValueError before it stores anything;
+    `truncate_first` empties them instead. The report divides the stored rows into the older and the recent ones.
     """
     out_dir = out_dir or new_folder(spark, "restaurant")
-    orders = read_restaurant(spark, data_dir, "orders")
-    lines = read_restaurant(spark, data_dir, "order_items")
-    recent_ids = materialize(recent_order_ids(orders, as_of, days), "recent-ids")
-    delivered = {
-        "orders": orders.withColumn("is_recent", in_last_days("order_date", days, as_of)),
-        "order_items": join_lookup(lines, recent_ids, "order_id", "left"),
-    }
-    tables = {name: Table(spark, f"{out_dir}/{name}") for name in delivered}
-    for table in tables.values():
+    names = ["orders", "order_items"]
+    for table in (Table(spark, f"{out_dir}/{name}") for name in names):
         if truncate_first and table.exists():
             table.truncate()
-
-    def store(name: str, condition: str, load_id: str) -> DataFrame:
-        return tables[name].append(delivered[name].where(condition).drop("is_recent"), load_id)
-
-    histories = side_by_side(spark, [partial(store, name, "is_recent IS NOT TRUE", "history") for name in tables])
-    additions = [store(name, "is_recent", f"{days} days to {as_of}") for name in tables]
+    orders, lines = deliveries = _deliveries(spark, data_dir, out_dir, names, repeats_history=True)
+    side_by_side(spark, [partial(_check_counts, delivery) for delivery in deliveries])
+    recent_ids = materialize(recent_order_ids(orders.rows, as_of, days), "recent-ids")
+
+    def older_and_recent(delivery: Delivery, rows: DataFrame) -> list[DataFrame]:
+        if delivery is lines:
+            marked = join_lookup(rows, recent_ids, "order_id", "left")
+        else:
+            marked = rows.withColumn("is_recent", in_last_days("order_date", days, as_of))
+        return [marked.where(condition).drop("is_recent") for condition in ("is_recent IS NOT TRUE", "is_recent")]
+
+    unstored = [(own, *older_and_recent(own, own.missing)) for own in deliveries if own.missing is not None]
+    side_by_side(spark, [partial(delivery.store, older, complete=False) for delivery, older, _ in unstored])
+    for delivery, _, recent in unstored:
+        delivery.store(recent)
     return union_all(
-        append_summary(name.upper(), history, added, tables[name].read(), schema.RAW_TABLES[name].primary_key)
-        for name, history, added in zip(tables, histories, additions)
+        append_summary(own.spec.name.upper(), *older_and_recent(own, own.table.read()), own.spec.primary_key)
+        for own in deliveries
     )
 
 
+def _deliveries(spark: SparkSession, data_dir: str, out_dir: str, names: Iterable[str], **options) -> list[Delivery]:
+    """All inputs are checked against their declared columns before any is stored."""
+
+    def delivery(name: str) -> Delivery:
+        path, table = input_path(data_dir, delivered_name(name)), Table(spark, f"{out_dir}/{name}")
+        return Delivery.at(path, table, schema.RAW_TABLES[name], **options)
+
+    return side_by_side(spark, [partial(delivery, name) for name in names])
+
+
+def _check_counts(delivery: Delivery) -> None:
+    """With the missing rows, the table must come to exactly the delivered ones."""
+    if delivery.table.version().paths:
+        missing = 0 if delivery.missing is None else delivery.missing.count()
+        if delivery.table.read().count() + missing != delivery.rows.count():
+            raise ValueError(f"{delivery.spec.name} holds other rows than its input")
+
+
 def _entries(rows: DataFrame, spec: TableSpec) -> DataFrame:
     name_column = next(column for column in rows.columns if column.endswith("_name"))
     is_active = F.col("is_active") if "is_active" in rows.columns else F.lit(None).cast("boolean")

@@ -23,11 +23,14 @@ INPUT_COLUMNS = {
         category string, damage_type string, transcript string""",
     "support_tickets": """ticket_id string, customer_name string, customer_email string, service_type string,
         request string, contact_preference string, teacher_label string""",
+    "reply_examples": "example_id bigint, request string, contact_preference string, reply string",
+    "staff_questions": "question_id bigint, question string",
     "stage_files": "relative_path string, last_modified timestamp_ntz, content binary",
     "listing_changes": """change_id bigint, listing_id bigint, changed_at timestamp_ntz, is_deleted boolean,
         room_type string, amenities array<string>, price decimal(10,2), cancellation_policy string, summary string,
         description string, space string""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",

@@ -1,8 +1,10 @@
 """Reading the restaurant tables, either as delivered or from the raw tables that the load jobs fill."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyword.sources.inputs import INPUT_COLUMNS, read_input, read_list
+from tallyword.sources.inputs import read_input, read_list
 from tallyword.sources.table import Table
 
 # Raw tables that are delivered as lists within `lookups`: the list's name, and which column holds what.
@@ -21,13 +23,14 @@ def delivered_name(table: str) -> str:
     return "pos_orders" if table == "orders" else table
 
 
-def read_restaurant(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A restaurant table by its raw name. `folder` holds either the stored raw tables or the input tables."""
-    if table in INPUT_COLUMNS:
-        return read_input(spark, folder, table)
+def read_restaurant(spark: SparkSession, folder: str, table: str, since: date | None = None) -> DataFrame:
+    """A restaurant table by its raw name. `folder` holds either the stored raw tables or the input tables.
+
+    With `since`, the caller has no use for undated or earlier rows, and stored months before it are not opened.
+    """
     stored = Table(spark, f"{folder}/{table}")
     if stored.exists():
-        return stored.read()
+        return stored.read(parts=lambda month: since is None or int(month) >= 100 * since.year + since.month)
     if table in _CODE_LISTS:
         list_name, columns = _CODE_LISTS[table]
         return read_list(spark, folder, list_name, **columns)

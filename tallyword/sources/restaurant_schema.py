@@ -67,6 +67,7 @@ ORDERS = TableSpec(
         "order_type": ("Dine-in", "Takeout", "Delivery", "Catering"),
         "status": ("Completed", "Cancelled", "Refunded"),
     },
+    dated_by="order_date",
 )
 
 ORDER_ITEMS = TableSpec(
@@ -85,6 +86,7 @@ EMPLOYEE_SCHEDULES = TableSpec(
     clock_out_time timestamp_ntz, hours_worked decimal(5,2), labor_cost decimal(10,2)""",
     primary_key="schedule_id",
     parents={"employee_id": "employees", "location_id": "locations"},
+    dated_by="shift_date",
 )
 
 INVENTORY_TRANSACTIONS = TableSpec(
@@ -95,6 +97,7 @@ INVENTORY_TRANSACTIONS = TableSpec(
     primary_key="transaction_id",
     parents={"location_id": "locations", "inventory_item_id": "inventory_items"},
     allowed_values={"transaction_type": ("Purchase", "Usage", "Waste", "Adjustment")},
+    dated_by="transaction_date",
 )
 
 CUSTOMER_REVIEWS = TableSpec(
@@ -104,6 +107,7 @@ CUSTOMER_REVIEWS = TableSpec(
     primary_key="review_id",
     parents={"location_id": "locations"},
     allowed_values={"sentiment": ("Positive", "Negative", "Neutral")},
+    dated_by="review_date",
 )
 
 DIMENSIONS = (LOCATIONS, MENU_ITEMS, CATEGORIES, PAYMENT_TYPES, INVENTORY_ITEMS)

@@ -14,7 +14,8 @@ class TableSpec:
     """A table's columns and rules.
 
     Loads apply `defaults` (SQL expressions) and `max_lengths` (in code points). `primary_key`, `parents` (column to
-    parent table) and `allowed_values` are not enforced; the audit jobs report on them.
+    parent table) and `allowed_values` are not enforced; the audit jobs report on them. A table that is `dated_by` a
+    column is stored by the month of that date.
     """
 
     name: str
@@ -24,6 +25,7 @@ class TableSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    dated_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -48,6 +50,12 @@ class TableSpec:
             )
         )
 
+    def month(self) -> Column | None:
+        """The part that a row is stored in: a number such as 202501, or 0 without a date."""
+        if not self.dated_by:
+            return None
+        return F.coalesce(100 * F.year(self.dated_by) + F.month(self.dated_by), F.lit(0))
+
     def length_problem(self) -> Column:
         """Says which value of a row is too long; null if none is."""
         problems = [

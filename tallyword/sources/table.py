@@ -4,6 +4,8 @@ Spark cannot overwrite a Parquet folder that it is reading, and a plain append t
 So every change is written to a fresh folder, and a small numbered JSON file then names the folders that make up
 the table. A job that stops before that file exists has changed nothing. Nothing is ever deleted, so DataFrames over
 earlier versions stay valid. A table has one writer at a time.
+
+A change may be split into parts, such as months, each in a subfolder. Readers can then leave parts out by name.
 """
 
 import json
@@ -12,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,8 @@ logger = logging.getLogger(__name__)
 # How the load ids of a stream begin. Only its last batch is ever replayed, so a table remembers just that one.
 STREAM_BATCH = "stream batch "
 
+_PART = "table_part"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -36,6 +40,11 @@ class Version:
     loads: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def whole_folders(self) -> int:
+        """How many of the changes that make up this version are not split into parts."""
+        return sum(_part_of(path) is None for path in self.paths)
+
 
 class Table:
     """A stored table at `path`.
@@ -64,12 +73,13 @@ class Table:
         """Whether the load or rewrite of this id is part of the table."""
         return load_id in self.version().loads
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the given version, by default the latest."""
+    def read(self, version: int | None = None, parts: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        """The rows of the given version, by default the latest, less the parts whose name `parts` refuses."""
         state = self.version(version)
         if state.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(state.schema, state.paths)
+        wanted = [path for path in state.paths if _part_of(path) is None or parts(_part_of(path))]
+        return self._scan(state.schema, wanted)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version has no use for: those of replaced versions and of failed writes."""
@@ -88,26 +98,33 @@ class Table:
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. They may be computed from the table itself."""
         current = self.version()
-        state = Version(current.number, rows.schema.jsonValue(), [self._write(rows)], notes=notes)
+        state = Version(current.number, rows.schema.jsonValue(), self._write(rows), notes=notes)
         self._commit(state)
         return self._scan(state.schema, state.paths)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], load_id: str | None = None, **notes) -> None:
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], load_id: str | None = None, part: Column | None = None, **notes
+    ) -> None:
         """Replace the table with `change` applied to it, for instance to add a column or to compact it."""
         current = self.version()
         if load_id not in current.loads:
             rows = change(self.read(current.number))
-            self._commit(replace(current, schema=rows.schema.jsonValue(), paths=[self._write(rows)]), load_id, notes)
+            state = replace(current, schema=rows.schema.jsonValue(), paths=self._write(rows, part, load_id))
+            self._commit(state, load_id, notes)
 
-    def append(self, rows: DataFrame, load_id: str | None = None, **notes) -> DataFrame:
+    def append(self, rows: DataFrame, load_id: str | None = None, part: Column | None = None, **notes) -> DataFrame:
         """Add `rows`, matching columns by name, and return them as stored. A new table takes on their columns."""
         current = self.version()
         schema = current.schema or rows.schema.jsonValue()
-        folder = current.loads.get(load_id)
-        if folder is None:
-            folder = self._write(_in_table_order(rows, schema))
-            self._commit(replace(current, schema=schema, paths=[*current.paths, folder]), load_id, notes)
-        return self._scan(schema, [folder])
+        if load_id in current.loads:
+            return self._scan(schema, [current.loads[load_id]])
+        written = self._write(_in_table_order(rows, schema), part, load_id)
+        self._commit(replace(current, schema=schema, paths=[*current.paths, *written]), load_id, notes)
+        return self._scan(schema, written)
+
+    def note(self, **notes) -> None:
+        """Leave notes without changing a row."""
+        self._commit(self.version(), None, notes)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], newest_by: str | None = None, load_id: str | None = None
@@ -135,7 +152,7 @@ class Table:
             .repartitionByRange(*keys)
         )
         merged = first_per_group(candidates, keys, precedence).drop("_incoming")
-        self._commit(replace(current, schema=schema, paths=[*untouched, self._write(merged)]), load_id)
+        self._commit(replace(current, schema=schema, paths=[*untouched, *self._write(merged)]), load_id)
 
     def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The files of `stored` that hold one of `keys`, and the others."""
@@ -154,10 +171,16 @@ class Table:
             return self.spark.range(0).select(*blanks).limit(0)
         return self.spark.read.schema(columns).parquet(*(f"{self.path}/data/{path}" for path in paths))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
+    def _write(self, rows: DataFrame, part: Column | None = None, load_id: str | None = None) -> list[str]:
+        folder = f"{self.path}/data/{uuid4().hex}"
+        if part is None:
+            rows.write.parquet(folder)
+            return [_relative(folder)]
+        if load_id is not None:
+            raise ValueError("a change with a load id cannot be split into parts")
+        # Rebalancing gathers a small part into one file, and shares a large one between tasks.
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        return [_relative(path) for path in storage.matches(self.spark, f"{folder}/{_PART}=*")]
 
     def _commit(self, state: Version, load_id: str | None = None, notes: dict | None = None) -> None:
         """Publish `state` as the successor of the version it was derived from; fails if there already is one."""
@@ -184,6 +207,10 @@ def _with_load(loads: dict[str, str], load_id: str, folder: str) -> dict[str, st
     return {**loads, load_id: folder}
 
 
+def _part_of(path: str) -> str | None:
+    return path.partition(f"/{_PART}=")[2].partition("/")[0] or None
+
+
 def _relative(file_uri: str) -> str:
     return file_uri.rpartition("/data/")[2]
 

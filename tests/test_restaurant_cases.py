@@ -134,14 +134,17 @@ def test_a_stopped_fact_load_is_completed_without_doubling(spark, chain, tmp_pat
     assert counts == [("CUSTOMER_REVIEWS", 0), ("EMPLOYEE_SCHEDULES", 2), ("ORDERS", 8), ("ORDER_ITEMS", 4)]
 
 
-def test_a_repeated_append_adds_nothing_and_stray_rows_are_noticed(spark, chain, tmp_path):
+def test_a_repeated_append_adds_nothing_and_stray_rows_stop_it_before_any_commit(spark, chain, tmp_path):
     expected = [("ORDERS", 4, 4, 8, 1), ("ORDER_ITEMS", 2, 2, 4, 0)]
     for _ in range(2):
         assert rows_of(loads.recent_orders_append(spark, chain, str(tmp_path))) == expected
-    orders = Table(spark, f"{tmp_path}/orders")
-    orders.append(orders.read())
-    with pytest.raises(Exception, match="holds other rows"):
-        loads.recent_orders_append(spark, chain, str(tmp_path)).collect()
+    orders, lines = (Table(spark, f"{tmp_path}/{name}") for name in ("orders", "order_items"))
+    orders.truncate()
+    lines.append(lines.read())
+    before = orders.version(), lines.version()
+    with pytest.raises(ValueError, match="order_items holds other rows"):
+        loads.recent_orders_append(spark, chain, str(tmp_path))
+    assert (orders.version(), lines.version()) == before
     assert rows_of(loads.recent_orders_append(spark, chain, str(tmp_path), truncate_first=True)) == expected
 
 
