@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.dates import month_of
-from tallyword.functions.numbers import mean, money_sum, or_zero, percentage
+from tallyword.functions.numbers import money_sum, or_zero, percentage, ratio
 from tallyword.kpi.sales import completed, daily_revenue
-from tallyword.operators.joins import join_lookup
 
 
 def line_cost() -> Column:
@@ -105,12 +104,16 @@ def purchases(transactions: DataFrame) -> DataFrame:
 def inventory_costs(transactions: DataFrame, inventory_items: DataFrame) -> DataFrame:
     """Purchases of known items per restaurant, month and category. The mean unit cost is not weighted by quantity."""
     categories = inventory_items.select("inventory_item_id", F.col("category").alias("inventory_category"))
+    per_item = purchases(transactions).groupBy("location_id", "month", "inventory_item_id").agg(
+        *(F.sum(name).alias(name) for name in ("total_cost", "quantity", "unit_cost")),
+        F.count("unit_cost").alias("priced"),
+    )
     return (
-        join_lookup(purchases(transactions), categories, "inventory_item_id")
+        per_item.join(categories, "inventory_item_id")
         .groupBy("location_id", "month", "inventory_category")
         .agg(
             money_sum("total_cost").alias("total_cost"),
             money_sum("quantity").alias("total_quantity"),
-            mean("unit_cost").alias("avg_unit_cost"),
+            ratio(F.sum("unit_cost"), F.sum("priced")).alias("avg_unit_cost"),
         )
     )

@@ -11,6 +11,7 @@ from tallyword.kpi.costs import labor_analysis, prime_cost
 from tallyword.kpi.customers import review_summary
 from tallyword.kpi.sales import completed
 from tallyword.kpi.trends import days_open
+from tallyword.operators.joins import narrowed_to
 
 _METRICS = (
     "mtd_revenue",
@@ -44,9 +45,9 @@ def executive_dashboard(
             F.count_distinct("customer_phone").alias("unique_customers"),
         )
     )
-    costs = prime_cost(
-        orders.where(in_month("order_date", as_of)), lines, shifts.where(in_month("shift_date", as_of))
-    ).select(
+    orders_of_month = completed(orders).where(in_month("order_date", as_of))
+    lines_of_month = narrowed_to(lines, orders_of_month, "order_id")
+    costs = prime_cost(orders_of_month, lines_of_month, shifts.where(in_month("shift_date", as_of))).select(
         "location_id",
         F.col("food_cost_percentage").alias("food_cost_pct"),
         F.col("prime_cost_percentage").alias("prime_cost_pct"),

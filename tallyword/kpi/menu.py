@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.dates import in_last_months
 from tallyword.functions.numbers import MONEY, percentage, ratio
-from tallyword.kpi.costs import line_cost
+from tallyword.kpi.costs import line_sums
 from tallyword.kpi.sales import completed
-from tallyword.operators.joins import join_lookup, join_salted
+from tallyword.operators.joins import narrowed_to
 
 
 def top_items(
     orders: DataFrame, lines: DataFrame, dishes: DataFrame, categories: DataFrame, as_of: date, months: int = 1
 ) -> DataFrame:
     """Units, revenue, cost and gross profit of everything recently sold, best first, under the name rung up."""
-    priced_lines = _total(F.col("unit_price").isNotNull().cast("int"))
     figures = (
         _sold_lines(orders, lines, dishes, as_of, months)
         .groupBy("item_name", "category_id")
@@ -25,7 +24,7 @@ def top_items(
             _revenue().alias("total_revenue"),
             _cost().alias("total_cost"),
             (_revenue() - _cost()).alias("gross_profit"),
-            ratio(_total(F.col("unit_price")), priced_lines).alias("avg_price"),
+            ratio(_total("prices"), _total("priced_lines")).alias("avg_price"),
             F.count_distinct("order_id").alias("num_orders"),
         )
     )
@@ -77,23 +76,28 @@ def category_performance(
 
 
 def _sold_lines(orders: DataFrame, lines: DataFrame, dishes: DataFrame, as_of: date, months: int) -> DataFrame:
-    """The lines of recent completed orders, each once, with the category_id of its dish.
+    """The sums of the lines of recent completed orders, per order id and item, with the category_id of its dish.
 
-    A line counts for every order that bears its order id. It carries that number as `order_rows` instead of being
-    repeated, so an id shared by many orders and many lines cannot multiply rows.
+    A line counts for every order that bears its order id. The sums carry that number as `order_rows`, and both sides
+    are reduced before they meet, so a much-repeated id makes neither pairs nor a hot task.
     """
-    recent = (
-        completed(orders)
-        .where(in_last_months("order_date", months, as_of))
-        .groupBy("order_id")
+    recent = completed(orders).where(in_last_months("order_date", months, as_of))
+    placed = recent.groupBy("order_id").agg(
+        F.count("*").alias("order_rows"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    sold = (
+        narrowed_to(lines, recent, "order_id")
+        .groupBy("order_id", "item_id", "item_name")
         .agg(
-            F.count("*").alias("order_rows"),
-            F.min("order_date").alias("first_date"),
-            F.max("order_date").alias("last_date"),
+            *line_sums(),
+            F.sum("quantity").alias("units"),
+            F.sum("unit_price").alias("prices"),
+            F.count("unit_price").alias("priced_lines"),
         )
     )
-    sold = join_salted(lines, recent, "order_id")
-    return join_lookup(sold, dishes.select("item_id", "category_id"), "item_id", "left")
+    return sold.join(placed, "order_id").join(dishes.select("item_id", "category_id"), "item_id", "left")
 
 
 def _with_category_names(figures: DataFrame, categories: DataFrame) -> DataFrame:
@@ -101,17 +105,17 @@ def _with_category_names(figures: DataFrame, categories: DataFrame) -> DataFrame
     return figures.join(categories, "category_id", "left").select(*keys, "category_name", *figures.drop(*keys).columns)
 
 
-def _total(value: Column) -> Column:
-    return F.sum(value * F.col("order_rows"))
+def _total(name: str) -> Column:
+    return F.sum(F.col(name) * F.col("order_rows"))
 
 
 def _units() -> Column:
-    return _total(F.col("quantity"))
+    return _total("units")
 
 
 def _revenue() -> Column:
-    return _total(F.col("line_total")).cast(MONEY)
+    return _total("revenue").cast(MONEY)
 
 
 def _cost() -> Column:
-    return _total(line_cost()).cast(MONEY)
+    return _total("cogs").cast(MONEY)

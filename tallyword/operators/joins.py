@@ -11,7 +11,8 @@ from tallyword.operators.partitioning import fits_broadcast
 
 HOT_KEY_ROWS = 20_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
-_MAX_SALTED_KEYS = 1_000
+# Below this many of the hottest keys per task, no key can hold more than a quarter of a task's fair share.
+_SALTED_KEYS_PER_TASK = 4
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -24,6 +25,18 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`rows` less those that can be seen, without shuffling them, not to have one of the keys of `wanted`.
+
+    Keys under the session's broadcast threshold filter exactly. Of more, only their range is used, which reaches the
+    scan at run time. Either way the caller still has to join.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", **salting
 ) -> DataFrame:
@@ -57,12 +70,13 @@ def join_salted(
         fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows)
         sample = rows.select(*keys).sample(fraction, seed=0)
         rows_per_key = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
-    hottest = rows_per_key.where(F.col("count") >= hot_key_rows).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = rows_per_key.where(F.col("count") >= hot_key_rows)
+    hottest = hot.orderBy(F.desc("count")).limit(_SALTED_KEYS_PER_TASK * salts)
     hot_hashes = [key_hash for (key_hash,) in hottest.select(F.xxhash64(*keys)).collect()]
     if not hot_hashes and how == "inner":
         return rows.join(lookup, keys)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(hot_hashes) | F.isnull(keys[0])
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

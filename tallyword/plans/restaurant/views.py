@@ -1,7 +1,7 @@
 """The twenty analytics views. `data_dir` holds either the input tables or the raw tables loaded from them."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,16 @@ from tallyword.operators.partitioning import side_by_side
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.sources.restaurant import read_restaurant
 
+_ORDERS_AND_MENU = ("orders", "order_items", "menu_items", "categories")
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_restaurant(spark, data_dir, name) for name in names]
 
 
-def _orders_lines_and_menu(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return _tables(spark, data_dir, "orders", "order_items", "menu_items", "categories")
+def _recent(spark: SparkSession, data_dir: str, as_of: date, months: int, *names: str) -> list[DataFrame]:
+    """Tables for a view that looks back `months` months at most. Earlier stored months are not opened."""
+    return [read_restaurant(spark, data_dir, name, as_of - timedelta(days=31 * months)) for name in names]
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,22 +37,22 @@ def food_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_items(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Last month's dishes by revenue, with units, cost and gross profit."""
-    return menu.top_items(*_orders_lines_and_menu(spark, data_dir), as_of)
+    return menu.top_items(*_recent(spark, data_dir, as_of, 1, *_ORDERS_AND_MENU), as_of)
 
 
 def slow_moving_items(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Candidates to drop from the menu: under ten units sold in three months."""
-    return menu.slow_moving_items(*_orders_lines_and_menu(spark, data_dir), as_of)
+    return menu.slow_moving_items(*_recent(spark, data_dir, as_of, 3, *_ORDERS_AND_MENU), as_of)
 
 
 def peak_hours(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """When each restaurant was busy in the last 30 days, by hour."""
-    return sales.peak_hours(read_restaurant(spark, data_dir, "orders"), as_of)
+    return sales.peak_hours(*_recent(spark, data_dir, as_of, 1, "orders"), as_of)
 
 
 def day_of_week_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """When each restaurant was busy in the last 90 days, by weekday."""
-    return sales.day_of_week_performance(read_restaurant(spark, data_dir, "orders"), as_of)
+    return sales.day_of_week_performance(*_recent(spark, data_dir, as_of, 3, "orders"), as_of)
 
 
 def labor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def prime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_type_mix(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Last month's shares of dine-in, takeout, delivery and catering, per restaurant."""
-    return sales.order_type_mix(read_restaurant(spark, data_dir, "orders"), as_of)
+    return sales.order_type_mix(*_recent(spark, data_dir, as_of, 1, "orders"), as_of)
 
 
 def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Restaurants side by side for the last month: orders, revenue per trading day and customers."""
-    return trends.location_performance(*_tables(spark, data_dir, "orders", "locations"), as_of)
+    return trends.location_performance(*_recent(spark, data_dir, as_of, 1, "orders", "locations"), as_of)
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,22 +92,22 @@ def same_store_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Last month's menu categories by revenue, with profit and margin."""
-    return menu.category_performance(*_orders_lines_and_menu(spark, data_dir), as_of)
+    return menu.category_performance(*_recent(spark, data_dir, as_of, 1, *_ORDERS_AND_MENU), as_of)
 
 
 def payment_methods(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How last month's orders were paid."""
-    return sales.payment_methods(*_tables(spark, data_dir, "orders", "payment_types"), as_of)
+    return sales.payment_methods(*_recent(spark, data_dir, as_of, 1, "orders", "payment_types"), as_of)
 
 
 def review_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Three months of ratings and sentiment labels per restaurant."""
-    return customers.review_summary(*_tables(spark, data_dir, "customer_reviews", "locations"), as_of)
+    return customers.review_summary(*_recent(spark, data_dir, as_of, 3, "customer_reviews", "locations"), as_of)
 
 
 def table_turnover(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Sittings and mean bill per dining table and day, for the last 30 days."""
-    return sales.table_turnover(read_restaurant(spark, data_dir, "orders"), as_of)
+    return sales.table_turnover(*_recent(spark, data_dir, as_of, 1, "orders"), as_of)
 
 
 def cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +122,8 @@ def inventory_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_dashboard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The month-to-date scorecard of every active restaurant: revenue, costs, customers and reviews."""
-    tables = _tables(spark, data_dir, "locations", "orders", "order_items", "employee_schedules", "customer_reviews")
-    return dashboard.executive_dashboard(*tables, as_of)
+    names = "locations", "orders", "order_items", "employee_schedules", "customer_reviews"
+    return dashboard.executive_dashboard(*_recent(spark, data_dir, as_of, 3, *names), as_of)
 
 
 ALL_TIME_VIEWS = (
