@@ -10,6 +10,7 @@ from tallyword.functions.text import count_terms, tally, terms
 from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.partitioning import spread
 from tallyword.operators.ranking import first_per_group, top_per_group
+from tallyword.sources.keyed_log import KeyedLog
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize
 
@@ -21,15 +22,16 @@ _MAX_PUSHED_DOWN_TERMS = 1_000
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Three tables in `folder`: versions of documents, the postings of their terms, and the versions since retired.
+    """Two tables in `folder`: the versions of documents, and the postings of their terms.
 
     A change has the columns named by `key`, `version` (higher is newer) and `text`, and `is_deleted`. Its other columns
     are stored as attributes to filter by and to return. Deleted documents stay as markers, so that an older change
     cannot revive them.
 
-    An update only adds to the tables, so what it writes is as small as its batch. After `updates_per_compaction`
-    of them, what is retired is cleared out. Postings are committed last and name the versions of the other two
-    tables that they belong to, so readers never see half a change.
+    An update only adds to the tables, and each new version names the one that it `replaces`. It looks those up once,
+    in the buckets of its keys. Replaced versions are cleared out when the documents are due for compaction; see
+    KeyedLog for that and the last two settings. Postings are committed last and name the version of the documents
+    that they belong to, so readers never see half a change.
     """
 
     spark: SparkSession
@@ -37,7 +39,8 @@ class SearchIndex:
     key: str
     version: str
     text: str
-    updates_per_compaction: int = 200
+    bucket_bytes: int = KeyedLog.bucket_bytes
+    patience: float = KeyedLog.patience
 
     def exists(self) -> bool:
         """Whether anything was ever indexed."""
@@ -45,37 +48,25 @@ class SearchIndex:
 
     def rebuild(self, changes: DataFrame) -> None:
         """Replace the whole index with one over the latest change of each document."""
-        documents = self._table("documents").replace(self._measured(spread(self._latest(changes))))
-        self._table("retired").create(documents.select(self._versioned).schema)
-        self._table("postings").replace(self._postings_of(documents), **self._companions())
+        latest = spread(first_per_group(changes, [self.key], [F.desc(self.version)]))
+        documents = self._table("documents").replace(self._measured(self._replacing_nothing(latest)))
+        self._table("postings").replace(self._postings_of(documents), **self._companion())
 
     def update(self, changes: DataFrame, load_id: str) -> None:
         """Apply a batch of changes, which may be late or repeated. Only documents that it changes are indexed."""
-        documents, postings = self._table("documents"), self._table("postings")
-        newer = self._latest(changes)
-        if documents.exists():
-            known = documents.read().join(changes.select(self.key).distinct(), self.key, "left_semi")
-            highest = known.groupBy(self.key).agg(F.max(self.version).alias("_known"))
-            is_newer = F.isnull("_known") | (F.col(self.version) > F.col("_known"))
-            newer = newer.join(highest, self.key, "left").where(is_newer).drop("_known")
-        added = documents.append(self._measured(newer), load_id)
-
-        successors = added.select(self.key, F.col(self.version).alias("_successor"))
-        replaced = documents.read().join(successors, self.key).where(F.col(self.version) < F.col("_successor"))
-        self._table("retired").append(self._latest(replaced.select(self._versioned)), load_id)
-        postings.append(self._postings_of(added), load_id, **self._companions())
-        if len(postings.version().paths) > self.updates_per_compaction:
+        added = self._table("documents").append(self._measured(self._log.newer(changes, self.version)), load_id)
+        self._table("postings").append(self._postings_of(added), load_id, **self._companion())
+        if self._log.compaction_is_due():
             self.compact()
 
     def compact(self) -> None:
-        """Drop the retired versions and their postings, and put each term's postings together."""
+        """Drop the replaced versions and their postings, and put each term's postings together."""
         if self._table("documents").version().loads.keys() != self._table("postings").version().loads.keys():
             raise RuntimeError("an update was stopped halfway; repeat it before compacting")
         documents, postings = self._snapshot()
-        self._table("documents").rewrite(lambda _: documents)
+        self._log.compact(self._replacing_nothing(documents))
         by_term = postings.repartitionByRange("term", self.key).sortWithinPartitions("term")
-        self._table("postings").rewrite(lambda _: by_term, **self._companions())
-        self._table("retired").rewrite(lambda retired: retired.limit(0))
+        self._table("postings").rewrite(lambda _: by_term, **self._companion())
 
     def documents(self) -> DataFrame:
         """The live documents, each with its `length` in terms."""
@@ -111,21 +102,27 @@ class SearchIndex:
     def _versioned(self) -> list[str]:
         return [self.key, self.version]
 
+    @property
+    def _log(self) -> KeyedLog:
+        return KeyedLog(self._table("documents"), self.key, self.bucket_bytes, self.patience)
+
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def _companions(self) -> dict[str, int]:
-        return {name: self._table(name).version().number for name in ("documents", "retired")}
+    def _companion(self) -> dict[str, int]:
+        return {"documents": self._table("documents").version().number}
 
     def _snapshot(self) -> list[DataFrame]:
-        """The documents and the postings as of the last complete change, less those of retired versions."""
+        """The documents and the postings as of the last complete change, less those of replaced versions."""
         committed = self._table("postings").version()
         postings = self._table("postings").read(committed.number or None)
-        documents, retired = (self._table(name).read(committed.notes[name]) for name in ("documents", "retired"))
+        documents = self._table("documents").read(committed.notes["documents"]).drop("replaces")
+        successors = self._log.recent(committed.notes["documents"]).dropna(subset=["replaces"])
+        retired = successors.select(self.key, F.col("replaces").alias(self.version))
         return [rows.join(retired, self._versioned, "left_anti").select(rows.columns) for rows in (documents, postings)]
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, [self.key], [F.desc(self.version)])
+    def _replacing_nothing(self, documents: DataFrame) -> DataFrame:
+        return documents.withColumn("replaces", F.lit(None).cast(documents.schema[self.version].dataType))
 
     def _measured(self, documents: DataFrame) -> DataFrame:
         return documents.withColumn("length", count_terms(self.text))

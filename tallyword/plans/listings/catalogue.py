@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.operators.ranking import first_per_group
 from tallyword.operators.search import SearchIndex
 from tallyword.sources.inputs import read_input, read_list
+from tallyword.sources.keyed_log import KeyedLog
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
@@ -30,18 +32,30 @@ def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_list(spark, data_dir, "search", **columns)
 
 
-def merge_changes(listings: Table, changes: DataFrame, load_id: str | None = None) -> None:
-    """Apply a batch of changes. Deletes are kept as markers, so that a late older change cannot undo them."""
-    listings.upsert(changes, ["listing_id"], newest_by="change_id", load_id=load_id)
+def listing_log(spark: SparkSession, out_dir: str) -> KeyedLog:
+    """The stored versions of the listings in a job's folder."""
+    return KeyedLog(Table(spark, f"{out_dir}/listing_versions"), "listing_id")
+
+
+def latest_versions(listings: KeyedLog) -> DataFrame:
+    """Each listing as it stands. Deleted ones are kept as markers, so that a late older change cannot revive them."""
+    return first_per_group(listings.table.read(), ["listing_id"], [F.desc("change_id")])
+
+
+def merge_changes(listings: KeyedLog, changes: DataFrame) -> None:
+    """Store those of a batch of changes that are newer than their listing. No earlier file is written again for it."""
+    listings.table.append(listings.newer(changes, "change_id").drop("replaces"))
+    if listings.compaction_is_due():
+        listings.compact(latest_versions(listings))
 
 
 def listings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the feed into the stored listings batch by batch, in no particular order, and return the live ones."""
-    listings = Table(spark, f"{out_dir or new_folder(spark, 'listings')}/listings")
+    listings = listing_log(spark, out_dir or new_folder(spark, "listings"))
     changes = read_input(spark, data_dir, "listing_changes")
     for batch in range(batches):
         merge_changes(listings, changes.where(F.pmod(F.xxhash64("change_id"), F.lit(batches)) == batch))
-    live = listings.read().where(~F.col("is_deleted"))
+    live = latest_versions(listings).where(~F.col("is_deleted"))
     return live.select("listing_id", *live.drop("listing_id", "is_deleted").columns)
 
 

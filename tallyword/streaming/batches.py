@@ -28,14 +28,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
 
 
-def state_on_disk(spark: SparkSession) -> dict[str, object]:
+def state_on_disk(spark: SparkSession, stores: int | None = None) -> dict[str, object]:
     """Settings under which a new query's state may outgrow memory. The query keeps them for good.
 
-    Every shuffle partition gets a store of its own. Unless the session says how many, there is one per core.
+    The state is shared between `stores` stores: by default the session's shuffle partitions, or else one per core.
     """
     partitions = "spark.sql.shuffle.partitions"
     return {
-        partitions: spark.conf.get(partitions, None) or spark.sparkContext.defaultParallelism,
+        partitions: stores or spark.conf.get(partitions, None) or spark.sparkContext.defaultParallelism,
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     }

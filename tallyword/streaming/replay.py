@@ -1,6 +1,7 @@
 """Delivering a table to an inbox in waves. Rows are dealt out by hash, so many arrive late or out of order."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ WAVES = 3
 
 
 def deliver_rows(rows: DataFrame, inbox: str, waves: int = WAVES) -> Iterator[int]:
-    """Put `rows` into `inbox` as Parquet files, one more wave at each step of the iteration, unless it is there."""
+    """Put those of `rows` that `inbox` lacks into it as Parquet files, one more wave at each step of the iteration."""
     spark = rows.sparkSession
+    if storage.last_match(spark, f"{inbox}/wave-*"):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
     waiting = new_folder(spark, "waves")
     dealt = spread(rows, bytes_per_core=2 << 20).withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
     dealt.write.partitionBy("wave").parquet(waiting)
     storage.make_folder(spark, inbox)
     for wave in range(waves):
-        source, destination = f"{waiting}/wave={wave}", f"{inbox}/wave-{wave}"
-        if storage.exists(spark, source) and not storage.exists(spark, destination):
-            storage.move(spark, source, destination)
+        if storage.exists(spark, source := f"{waiting}/wave={wave}"):
+            storage.move(spark, source, f"{inbox}/wave-{uuid4().hex}")
         yield wave
 
 

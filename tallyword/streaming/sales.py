@@ -13,6 +13,7 @@ from tallyword.functions.dates import month_of
 from tallyword.kpi import costs, sales
 from tallyword.sources.files import watch_rows
 from tallyword.sources.inputs import read_input
+from tallyword.sources.keyed_log import KeyedLog
 from tallyword.sources.restaurant_schema import ORDER_ITEMS, ORDERS
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize, new_folder
@@ -25,11 +26,12 @@ _LINE_COLUMNS = ("order_id", "quantity", "unit_cost", "line_total")
 
 
 def start_daily_revenue(
-    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None
+    spark: SparkSession, inbox: str, out_dir: str, every: timedelta | None = None, state_stores: int | None = None
 ) -> StreamingQuery:
     """Keep the table `daily_revenue` current from the orders in `inbox`, by upserting the days that a batch changes.
 
-    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again.
+    The ids seen and the running totals are streaming state, so a batch never reads earlier orders again. The number
+    of `state_stores` is fixed at the first start, so choose it for the size that the stream will grow to.
     """
     revenue = Table(spark, f"{out_dir}/daily_revenue")
     day = ["location_id", "order_date"]
@@ -42,19 +44,26 @@ def start_daily_revenue(
         # Computing a batch is what advances the state, so that has to happen exactly once, even on a replay.
         revenue.upsert(materialize(changed, "changed-days"), ["transaction_date", "location_id"], load_id=load_id)
 
-    return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, state_on_disk(spark))
+    return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, state_on_disk(spark, state_stores))
 
 
 def start_food_cost(
-    spark: SparkSession, order_inbox: str, line_inbox: str, out_dir: str, every: timedelta | None = None
+    spark: SparkSession,
+    order_inbox: str,
+    line_inbox: str,
+    out_dir: str,
+    every: timedelta | None = None,
+    bucket_bytes: int = KeyedLog.bucket_bytes,
 ) -> StreamingQuery:
     """Keep the table `food_cost` current from orders and lines that arrive separately, in either order.
 
     A stream-to-stream join would emit every pair of an order and a line, which a much-repeated id makes quadratic.
     Instead each batch is reduced per order id into a ledger. Its orders then meet all lines so far, and its lines
-    the earlier orders, so a pair is counted once, when the later of the two arrives.
+    the earlier orders, so a pair is counted once, when the later of the two arrives. Of the ledger, a batch reads only
+    the recent entries and the buckets of its own ids.
     """
-    ledger, food_cost = Table(spark, f"{out_dir}/food_cost_ledger"), Table(spark, f"{out_dir}/food_cost")
+    ledger = KeyedLog(Table(spark, f"{out_dir}/food_cost_ledger"), "order_id", bucket_bytes)
+    food_cost = Table(spark, f"{out_dir}/food_cost")
     month = ["month", "location_id"]
 
     def matches(with_orders: DataFrame, with_lines: DataFrame) -> DataFrame:
@@ -64,10 +73,12 @@ def start_food_cost(
     def store(arrivals: DataFrame, load_id: str) -> None:
         per_id = arrivals.groupBy("is_order", "order_id", *month)
         reduced = per_id.agg(F.count_if("is_order").alias("order_rows"), *costs.line_sums())
-        new = ledger.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
-        so_far = ledger.read()
+        new = ledger.table.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
+        so_far = ledger.rows_for(new)
         added = matches(new, so_far).union(matches(so_far.where(F.col("load_id") != load_id), new))
         food_cost.upsert(_added_to_stored(costs.matched_totals(added), food_cost), month, load_id=load_id)
+        if ledger.compaction_is_due():
+            ledger.compact(ledger.table.read())
 
     orders = sales.completed(watch_rows(spark, order_inbox, ORDERS.columns)).select(
         "order_id", "location_id", month_of("order_date").alias("month"), F.lit(True).alias("is_order")

@@ -31,11 +31,12 @@ def feed(spark, rows):
 
 
 def test_late_changes_neither_overwrite_nor_revive(spark, tmp_path):
-    listings = Table(spark, str(tmp_path))
+    listings = catalogue.listing_log(spark, str(tmp_path))
     for batch in [*BATCHES, BATCHES[0]]:
         catalogue.merge_changes(listings, feed(spark, batch))
-    live = listings.read().where("NOT is_deleted")
+    live = catalogue.latest_versions(listings).where("NOT is_deleted")
     assert rows_of(live, "listing_id", "summary") == [(1, "loft loft"), (3, "Loft"), (4, None)]
+    assert listings.table.read().count() == 7
 
 
 def test_an_updated_index_equals_a_rebuild_before_and_after_compaction(spark, tmp_path):
@@ -51,7 +52,7 @@ def test_an_updated_index_equals_a_rebuild_before_and_after_compaction(spark, tm
 
 
 def test_an_update_writes_only_what_changed_until_it_is_time_to_compact(spark, tmp_path):
-    index = replace(catalogue.listing_index(spark, str(tmp_path)), updates_per_compaction=2)
+    index = replace(catalogue.listing_index(spark, str(tmp_path)), patience=1)
     stored = Table(spark, f"{index.folder}/documents")
     index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old"), change(2, 2, "at rest")])))
     files = set(stored.read().inputFiles())
@@ -61,7 +62,7 @@ def test_an_update_writes_only_what_changed_until_it_is_time_to_compact(spark, t
     assert rows_of(stored.read(), "change_id") == [(2,), (4,)] and rows_of(index.documents(), "listing_id") == [(2,)]
 
 
-@pytest.mark.parametrize("stops_at", ["retired", "postings"])
+@pytest.mark.parametrize("stops_at", ["documents", "postings"])
 def test_half_an_update_is_invisible_and_can_be_finished(spark, tmp_path, monkeypatch, stops_at):
     index = catalogue.listing_index(spark, str(tmp_path))
     index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old")])))
@@ -77,8 +78,9 @@ def test_half_an_update_is_invisible_and_can_be_finished(spark, tmp_path, monkey
         patch.setattr(Table, "append", append_or_stop)
         index.update(newer, "batch")
     assert rows_of(index.postings()) == before
-    with pytest.raises(RuntimeError, match="halfway"):
-        index.compact()
+    if stops_at == "postings":
+        with pytest.raises(RuntimeError, match="halfway"):
+            index.compact()
     index.update(newer, "batch")
     assert rows_of(index.postings(), "term") == [("description",), ("new",), ("space",), ("summary",)]
 
