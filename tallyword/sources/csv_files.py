@@ -3,37 +3,53 @@
 Files are comma-separated UTF-8 with one header record. Records end in LF or CRLF, and double quotes may enclose
 commas, line breaks and doubled quotes. Fields bind by position, empty ones are null, and nothing is trimmed.
 
-Records are cut with regular expressions instead of Spark's CSV source. In multi-line mode that source also gives
-each file to one task, but it rewrites line breaks inside quotes and miscounts records when line ends are mixed.
+Each file is streamed through one task, record by record, so it may be of any size. Spark's multi-line CSV source
+also gives a file to one task, but it rewrites line breaks inside quotes and miscounts records when line ends are mixed.
 """
 
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from tallyword.functions.parsing import parse_decimal, parse_iso_date
 from tallyword.operators.partitioning import cached, spread
+from tallyword.session import ship_package
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
+from tallyword.sources.task_files import locate
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORDS = pa.schema(
+    {
+        "source_file": pa.string(),
+        "record_number": pa.int64(),
+        "_fields": pa.list_(pa.string()),
+        "raw_record": pa.string(),
+    }
+)
+_CHARACTERS_PER_BATCH = 4 << 20
+# The reader would end a record at a lone carriage return. A surrogate stands in for it, which no decoded text has.
+_LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
 
 
 def parse_csv(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per record of `files` (relative_path, content).
+    """One row per record of `files`, which have a relative_path and either a file_url or their content.
 
     Columns: source_file, record_number (from 1), those of `spec`, and, for a bad record, reject_reason and raw_record.
     """
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    records = files.select(
-        F.col("relative_path").alias("source_file"),
-        F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_number", "raw_record"),
-    ).where(F.col("record_number") > 0)
-    fields = F.regexp_extract_all(F.concat("raw_record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    # Coming from a generator, the fields are cut once; a plain column would be inlined into every later filter.
-    texts = spread(records).withColumn("_fields", F.explode(F.array(fields))).withColumns(
-        {column.name: _unquote(F.get("_fields", position)) for position, column in enumerate(spec.schema)}
+    ship_package(files.sparkSession)
+    listed = "file_url" in files.columns
+    sources = files.select("relative_path", "file_url") if listed else spread(files.select("relative_path", "content"))
+    texts = sources.mapInArrow(_read_records, from_arrow_schema(_RECORDS)).withColumns(
+        {column.name: F.nullif(F.get("_fields", place), F.lit("")) for place, column in enumerate(spec.schema)}
     )
     return texts.withColumn("reject_reason", _problem(spec)).select(
         "source_file",
@@ -49,10 +65,10 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("reject_reason").isNull()).drop("record_number", "reject_reason", "raw_record")
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The bad records, as they stood in their files and with what is wrong with them."""
+def rejected(records: DataFrame, *further: str) -> DataFrame:
+    """The bad records, as they stood in their files and with what is wrong with them, and any `further` columns."""
     bad = records.where(F.col("reject_reason").isNotNull())
-    return bad.select("source_file", "record_number", "reject_reason", "raw_record")
+    return bad.select("source_file", "record_number", "reject_reason", "raw_record", *further)
 
 
 def load_csv(files: DataFrame, spec: TableSpec, folder: str, id_column: str | None = None) -> DataFrame:
@@ -68,10 +84,48 @@ def load_csv(files: DataFrame, spec: TableSpec, folder: str, id_column: str | No
         return Table(spark, f"{folder}/{spec.name}").replace(numbered)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(quoted, inner).otherwise(field)
+def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for path, source in (file for batch in batches for file in zip(*batch.to_pydict().values())):
+        with _opened(source) as stream:
+            for number, (fields, raw) in enumerate(_records_in(stream)):
+                if number:
+                    held.append((path, number, fields, raw))
+                    size += len(raw)
+                if size > _CHARACTERS_PER_BATCH:
+                    yield _as_batch(held)
+                    held, size = [], 0
+    if held:
+        yield _as_batch(held)
+
+
+def _opened(source: str | bytes) -> BinaryIO:
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    file_system, path = locate(source)
+    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def _records_in(stream: BinaryIO) -> Iterator[tuple[list[str], str]]:
+    """The fields of each record, and its text. Empty lines are passed over."""
+    taken = []
+
+    def lines() -> Iterator[str]:
+        for line in io.TextIOWrapper(stream, "utf-8", "replace", newline="\n"):
+            taken.append(line)
+            yield _LONE_RETURN.sub(_STAND_IN, line)
+
+    csv.field_size_limit(sys.maxsize)
+    for fields in csv.reader(lines()):
+        raw = "".join(taken)
+        taken.clear()
+        if fields:
+            line_end = "\r\n" if raw.endswith("\r\n") else "\n"
+            yield [field.replace(_STAND_IN, "\r") for field in fields], raw.removesuffix(line_end)
+
+
+def _as_batch(records: Iterable[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*records)), schema=_RECORDS)
 
 
 def _convert(text: Column, kind: DataType) -> Column:
