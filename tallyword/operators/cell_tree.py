@@ -5,7 +5,8 @@ Routed vectors are packed, and have `cells`: the numbers of the cells they go to
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,15 +17,92 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tallyword.functions.draws import Draws
 from tallyword.functions.vectors import EMBEDDING, id_columns, packed, packed_schema, repacked, to_list_array, unpacked
-from tallyword.operators.cells import SAMPLE_ROWS, fit_centres, nearest_centres, scorable_pieces
+from tallyword.operators.cells import (
+    SAMPLE_ROWS,
+    centre_table,
+    fit_centres,
+    nearest_centres,
+    scorable_pieces,
+    seed_centres,
+)
+from tallyword.operators.joins import join_lookup
+from tallyword.operators.ranking import top_per_group
 from tallyword.operators.tiles import compare_in_tiles
 from tallyword.session import ship_package
+from tallyword.sources.table import Table
+from tallyword.sources.workspace import materialize
 
 # The most cells at the top, and the most parts that a cell is split into.
 FAN_OUT = 256
 
 # Parts come out uneven, so a cell is split into this many times as many as would just do.
 _HEADROOM = 4
+# Cells that are still crowded after this many splits are searched whole, in tiles.
+_MAX_SPLITS = 5
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """A corpus in cells: the top `centres`, the rows that stay at each level, and the `parts` that lead to the next."""
+
+    centres: np.ndarray
+    members: list[DataFrame]
+    parts: list[DataFrame]
+    block_rows: int
+
+    @classmethod
+    def of(
+        cls, corpus: DataFrame, width: int, copies: int, cell_rows: int, block_rows: int, folder: str | None = None
+    ) -> "CellTree":
+        """Split cells of more than `cell_rows` rows, keeping the first `copies` of equal vectors in them.
+
+        With a `folder`, every step is stored there, and is read back instead of being taken again.
+        """
+        spark = corpus.sparkSession
+
+        def step(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+            if not folder:
+                return materialize(rows(), name)
+            table = Table(spark, f"{folder}/{name}")
+            return table.read() if table.exists() else table.replace(rows())
+
+        if folder:
+            stored = step("centres", lambda: centre_table(spark, _top_centres(corpus, width)))
+            centres = np.array([centre for _, centre in sorted(stored.collect())])
+        else:
+            centres = _top_centres(corpus, width)
+        tree = cls(centres, [], [], block_rows)
+        if not len(centres):
+            return tree
+
+        placed = step("level-0", partial(with_nearest_cells, corpus, centres, 1))
+        for level in range(1, _MAX_SPLITS + 1):
+            members = placed.withColumn("cell", F.col("cells")[0])
+            crowded = materialize(members.groupBy("cell").count().where(F.col("count") > cell_rows), "crowded-cells")
+            if crowded.isEmpty():
+                break
+            sized = join_lookup(members, crowded, "cell", "left", rows_per_key=crowded)
+            moving = sized.where(F.isnotnull("count"))
+            tree.members.append(sized.where(F.isnull("count")).select(placed.columns))
+            tree.parts.append(step(f"parts-{level}", partial(split_cells, moving, width, cell_rows)))
+            distinct = moving.select(placed.columns)
+            if level == 1:
+                distinct = _first_copies(distinct, copies)
+            placed = step(f"level-{level}", partial(descend, distinct, tree.parts[-1], 1, width, block_rows))
+        tree.members.append(placed)
+        return tree
+
+    def route(self, questions: DataFrame, probes: int) -> list[tuple[DataFrame, DataFrame]]:
+        """For each level, the questions routed to its cells, and its members."""
+        asked = [materialize(with_nearest_cells(questions, self.centres, probes), "cells")]
+        for parts in self.parts:
+            further = descend(asked[-1], parts, _per_split(probes), self.centres.shape[1], self.block_rows)
+            asked.append(materialize(further, "cells"))
+        return list(zip(asked, self.members))
+
+    def is_exhausted_by(self, probes: int) -> bool:
+        """Whether that many probes take every question to every cell."""
+        return _per_split(probes) >= FAN_OUT if self.parts else probes >= len(self.centres)
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -65,7 +143,30 @@ def descend(routed: DataFrame, parts: DataFrame, count: int, width: int, block_r
     return compare_in_tiles(routed, parts, route_on, routed.schema, max(block_rows, FAN_OUT))
 
 
+def _top_centres(corpus: DataFrame, width: int) -> np.ndarray:
+    rows = corpus.where(F.array_size(EMBEDDING) == width).count()
+    return seed_centres(corpus, width, max(1, min(math.isqrt(rows), FAN_OUT)), rows=rows)
+
+
+def _per_split(probes: int) -> int:
+    """Probes multiply from level to level, so a split gets fewer than the top."""
+    return math.ceil(0.75 * probes)
+
+
+def _first_copies(routed: DataFrame, copies: int) -> DataFrame:
+    """Equal vectors cannot be split up, but since ties go to the lower id, only the first few can ever be hits.
+
+    They are found on digests and ids alone.
+    """
+    ids = id_columns(routed)
+    digested = routed.withColumn("_digest", F.xxhash64(EMBEDDING))
+    numbered = top_per_group(digested.select("_digest", *ids), ["_digest"], ids, copies, "_copy")
+    last = numbered.where(F.col("_copy") == copies).select("_digest", F.struct(*ids).alias("_last"))
+    bounded = join_lookup(digested, materialize(last, "last-copies"), "_digest", "left")
+    return bounded.where(F.isnull("_last") | (F.struct(*ids) <= F.col("_last"))).select(routed.columns)
+
+
 def _route(centres: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, matrix in scorable_pieces(batches, centres):
-        cells = to_list_array(nearest_centres(matrix, centres, count))
-        yield repacked(rows, centres.shape[1]).append_column("cells", cells)
+        closest = to_list_array(nearest_centres(matrix, centres, count))
+        yield repacked(rows, centres.shape[1]).append_column("cells", closest)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyword.functions.draws import DEFAULT_SEED, Draws
-from tallyword.functions.vectors import EMBEDDING, to_list_array, to_unit_length, unit_vectors
+from tallyword.functions.draws import DEFAULT_SEED
+from tallyword.functions.vectors import EMBEDDING, id_columns, to_list_array, to_unit_length, unit_vectors
+from tallyword.operators.sampling import sample_of_size
 from tallyword.session import ship_package
 
 # All centres travel to every task, so their number times their width is limited: 2^24 values are 128 MB.
@@ -27,15 +28,15 @@ _FIXED_POINT = 1 << 24
 _VALUES_AT_ONCE = 1 << 20
 
 
-def seed_centres(vectors: DataFrame, width: int, cells: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """Up to `cells` unit centres, fitted to a sample of fixed size."""
+def seed_centres(
+    vectors: DataFrame, width: int, cells: int, seed: int = DEFAULT_SEED, rows: int | None = None
+) -> np.ndarray:
+    """Up to `cells` unit centres, fitted to a sample of fixed size. Give `rows`, those of that width, if known."""
     if cells * width > MAX_CENTRE_VALUES:
         raise ValueError(f"{cells} centres of width {width} are too many to send to every task")
-    size = max(SAMPLE_ROWS, cells)
     present = vectors.where(F.array_size(EMBEDDING) == width)
-    draw = Draws(vectors.drop(EMBEDDING).columns, seed).fraction("seeds")
-    thinned = present.where(draw * present.count() < 2 * size)
-    _, sample = unit_vectors(thinned.orderBy(draw).limit(size).select(EMBEDDING).toArrow(), width)
+    drawn = sample_of_size(present, id_columns(vectors), max(SAMPLE_ROWS, cells), rows, seed)
+    _, sample = unit_vectors(drawn.select(EMBEDDING).toArrow(), width)
     return fit_centres(sample, cells) if len(sample) else sample
 
 
@@ -53,22 +54,22 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
 
 
 def settle_cells(
-    vectors: DataFrame, seeds: np.ndarray, settled_share: float = 0.99, tolerance: float = 0.001, max_passes: int = 100
+    vectors: DataFrame, seeds: np.ndarray, settled_share: float = 0.99, tolerance: float = 0.001
 ) -> tuple[DataFrame, np.ndarray]:
     """Refine `seeds` over all vectors, one scan per pass, and return the vectors with their cell, and the centres.
 
     A centre is the mean of its cell's unit vectors, and `similarity` a vector's cosine to it. The cells have settled
-    once, for `settled_share` of the vectors, no other centre is closer by more than `tolerance`.
+    once, for `settled_share` of the vectors, no other centre is closer by more than `tolerance`. Until then every pass
+    raises the mean cosine by a fixed amount at least, so that point is always reached.
     """
     dividing = seeds
     centres, _ = _scan(vectors, dividing, dividing, tolerance)
-    for _ in range(max_passes):
+    while True:
         next_centres, unsettled = _scan(vectors, dividing, to_unit_length(centres), tolerance)
         if unsettled <= 1 - settled_share:
             place = partial(_place, dividing, to_unit_length(centres))
             return vectors.mapInArrow(place, _extended(vectors, "cell int, similarity double")), centres
         dividing, centres = to_unit_length(centres), next_centres
-    raise RuntimeError(f"the cells did not settle in {max_passes} passes")
 
 
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:

@@ -7,8 +7,8 @@ hit_rank, the corpus's columns and similarity. They are ranked by cosine rounded
 Scores are matrix products inside tasks, which emit only their best `k` per question. Pairs never become rows.
 """
 
-import math
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,40 +20,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyword.functions.vectors import EMBEDDING, id_columns, packed_schema, repacked, unit_vectors, unpacked
-from tallyword.operators.cell_tree import FAN_OUT, descend, split_cells, with_nearest_cells
-from tallyword.operators.cells import seed_centres
-from tallyword.operators.joins import join_lookup, union_all
+from tallyword.operators.cell_tree import CellTree, with_nearest_cells
+from tallyword.operators.joins import union_all
 from tallyword.operators.partitioning import side_by_side
 from tallyword.operators.ranking import top_per_group
+from tallyword.operators.sampling import sample_of_size
 from tallyword.operators.tiles import compare_in_tiles
 from tallyword.session import ship_package
+from tallyword.sources.task_files import SharedRows
 from tallyword.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+# Some questions, and their unit vectors.
+_Questions = tuple[pa.Table | pa.RecordBatch, np.ndarray]
+
 # The most vector values that are broadcast, or that one side of a tile is meant to hold: 32 MB.
 BLOCK_VALUES = 1 << 23
 # A cell with more corpus rows than this is split into smaller ones.
 CELL_ROWS = 4_096
 
-_MAX_SPLITS = 5
-_PROBES_PER_SPLIT = 3
+_MEASURED_QUESTIONS = 400
 _VALUES_AT_ONCE = 1 << 21
 
 
 def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES) -> DataFrame:
     """The exact `k` nearest corpus rows of each question.
 
-    Questions that fit in one block are broadcast, and the corpus is scanned once without a shuffle. With more of
-    them, both sides are cut into blocks that meet in tiles of bounded size.
+    The corpus is scanned once and never shuffled. Questions that fit in one block are broadcast. More of them are
+    stored, and each task reads them block by block.
     """
     spark = corpus.sparkSession
     ship_package(spark)
     block_rows = max(1, block_values // width)
     first_block = questions.limit(block_rows + 1).toArrow()
-    if first_block.num_rows > block_rows:
-        in_one_cell = [side.withColumn("cells", F.lit([0])) for side in (questions, corpus)]
-        return nearest_within(*in_one_cell, k, width, block_values)
-    search = partial(_search_batches, spark.sparkContext.broadcast(first_block), k, width)
-    return _ranked(corpus.mapInArrow(search, _candidate_columns(questions, corpus)), questions, corpus, k)
+    if first_block.num_rows <= block_rows:
+        blocks = partial(_broadcast_block, spark.sparkContext.broadcast(first_block), width)
+    else:
+        blocks = partial(_stored_blocks, SharedRows.of(_packed(questions, width), "questions"), width, block_rows)
+    candidates = corpus.mapInArrow(partial(_search_batches, blocks, k, width), _candidate_columns(questions, corpus))
+    return _ranked(candidates, questions, corpus, k)
 
 
 def nearest_within(
@@ -83,40 +89,36 @@ def approximately_nearest(
     k: int,
     width: int,
     probes: int = 4,
+    min_share: float = 0.93,
+    index_dir: str | None = None,
     cell_rows: int = CELL_ROWS,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """`k` near corpus rows of each question, with their true cosines, when both sides are too large for `nearest`.
 
     The corpus is grouped into cells of similar vectors, and a question goes only to its `probes` nearest. A cell of
-    more than `cell_rows` rows is split in the same way, and its questions go on to their three nearest parts. So
-    a corpus 256 times as large costs each question about three times the work.
+    more than `cell_rows` rows is split in the same way, and its questions go on to some of its nearest parts.
+
+    The hits of a sample of the questions are measured against an exact search. While they reach less than `min_share`
+    of the best possible similarity, the probes are doubled, at worst until every cell is searched.
 
     No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
-    times, so pass stored vectors.
+    times, so pass stored vectors. Its cells are kept in `index_dir`, which must be given again only for the same one.
     """
-    centres = seed_centres(corpus, width, max(1, min(math.isqrt(corpus.count()), FAN_OUT)))
-    if not len(centres):
+    tree = CellTree.of(corpus, width, k, cell_rows, block_values // width, index_dir)
+    if not len(tree.centres):
         return nearest(questions.limit(0), corpus, k, width)
-    asked, placed = _stored(
-        with_nearest_cells(questions, centres, max(probes, k)), _first_copies(with_nearest_cells(corpus, centres, 1), k)
-    )
-    candidates = []
-    for _ in range(_MAX_SPLITS):
-        members = placed.withColumn("cell", F.col("cells")[0])
-        crowded = materialize(members.groupBy("cell").count().where(F.col("count") > cell_rows), "crowded-cells")
-        if crowded.isEmpty():
-            break
-        sized = join_lookup(members, crowded, "cell", "left", rows_per_key=crowded)
-        roomy = sized.where(F.isnull("count")).select(placed.columns)
-        candidates.append(_search_cells(asked, roomy, k, width, block_values))
-        parts = materialize(split_cells(sized.where(F.isnotnull("count")), width, cell_rows), "cell-parts")
-        asked, placed = _stored(
-            descend(asked, parts, _PROBES_PER_SPLIT, width, block_values // width),
-            descend(placed, parts, 1, width, block_values // width),
-        )
-    candidates.append(_search_cells(asked, placed, k, width, block_values))
-    return _ranked(union_all(candidates), questions, corpus, k)
+    probes, sample = max(probes, k), None
+    while True:
+        routes = tree.route(questions, probes)
+        candidates = union_all(_search_cells(asked, members, k, width, block_values) for asked, members in routes)
+        sample = sample or _sample(questions, routes[0][0])
+        hits = materialize(_ranked(candidates, questions, corpus, k), "hits")
+        share = share_of_best(hits, sample, corpus, k, width)
+        logger.info("%d probes reach %.3f of the best possible similarity", probes, share)
+        if share >= min_share or tree.is_exhausted_by(probes):
+            return hits
+        probes *= 2
 
 
 def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: int, width: int) -> float:
@@ -126,8 +128,22 @@ def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: i
     """
     found = hits.join(questions, id_columns(questions), "left_semi")
     best = nearest(questions, corpus, k, width)
-    reached, possible = (rows.agg(F.sum("similarity")).first()[0] or 0.0 for rows in (found, best))
-    return reached / possible if possible else 1.0
+    totals = side_by_side(hits.sparkSession, [rows.agg(F.sum("similarity")).first for rows in (found, best)])
+    reached, possible = (total or 0.0 for (total,) in totals)
+    return 1 - (possible - reached) / abs(possible) if possible else 1.0
+
+
+def _sample(questions: DataFrame, routed: DataFrame) -> DataFrame:
+    """Some of the questions, taken from their stored form, so that they need not be embedded again."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [np.frombuffer(vector, np.float32) for vector in batch[EMBEDDING].to_pylist()]
+            yield batch.drop_columns(EMBEDDING).append_column(EMBEDDING, pa.array(vectors, pa.list_(pa.float32())))
+
+    ids = id_columns(questions)
+    drawn = sample_of_size(routed.select(*ids, EMBEDDING), ids, _MEASURED_QUESTIONS)
+    return drawn.mapInArrow(unpack, questions.select(*ids, F.col(EMBEDDING).cast("array<float>")).schema)
 
 
 def _packed(vectors: DataFrame, width: int) -> DataFrame:
@@ -142,12 +158,6 @@ def _stored(*sides: DataFrame) -> list[DataFrame]:
     return side_by_side(sides[0].sparkSession, [partial(materialize, side, "cells") for side in sides])
 
 
-def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Equal vectors cannot be split up, but since ties go to the lower id, only the first `k` can ever be hits."""
-    digested = corpus.withColumn("_digest", F.xxhash64(EMBEDDING))
-    return top_per_group(digested, ["_digest"], id_columns(corpus), k, "_copy").select(corpus.columns)
-
-
 def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int) -> DataFrame:
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         block = _Block(stored, unpacked(stored, width))
@@ -158,15 +168,23 @@ def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, b
     return compare_in_tiles(questions, corpus, search_tile, _candidate_columns(questions, corpus), block_rows)
 
 
+def _broadcast_block(questions: Broadcast, width: int) -> Iterator[_Questions]:
+    yield unit_vectors(questions.value, width)
+
+
+def _stored_blocks(questions: SharedRows, width: int, block_rows: int) -> Iterator[_Questions]:
+    return ((asked, unpacked(asked, width)) for asked in questions.blocks(block_rows))
+
+
 def _search_batches(
-    questions: Broadcast, k: int, width: int, batches: Iterator[pa.RecordBatch]
+    question_blocks: Callable[[], Iterator[_Questions]], k: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    asked, vectors = unit_vectors(questions.value, width)
     for batch in batches:
         block = _Block(*unit_vectors(pa.table(batch), width))
-        for start in range(0, len(vectors), block.questions_at_once):
-            piece = slice(start, start + block.questions_at_once)
-            yield from block.best_matches(asked[piece], vectors[piece], k).to_batches()
+        for asked, vectors in question_blocks():
+            for start in range(0, len(vectors), block.questions_at_once):
+                piece = slice(start, start + block.questions_at_once)
+                yield from block.best_matches(asked[piece], vectors[piece], k).to_batches()
 
 
 class _Block:

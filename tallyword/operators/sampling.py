@@ -19,6 +19,14 @@ def sample_by_key(rows: DataFrame, keys: Sequence[str], rate: Column | float, se
     return rows.where(Draws(keys, seed).fraction("sample") < rate)
 
 
+def sample_of_size(
+    rows: DataFrame, keys: Sequence[str], size: int, total: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Up to `size` of the `total` rows, in random order. They are thinned out first, so that only few are sorted."""
+    draw = Draws(keys, seed).fraction("seeds")
+    return rows.where(draw * (rows.count() if total is None else total) < 2 * size).orderBy(draw).limit(size)
+
+
 def train_or_eval(keys: Sequence[ColumnOrName], eval_share: float = 0.2, seed: int = DEFAULT_SEED) -> Column:
     """'train' or 'eval'. Rows with equal keys fall on the same side, so none leaks into the evaluation."""
     return Draws(keys, seed).choice("split", {"train": 1 - eval_share, "eval": eval_share})

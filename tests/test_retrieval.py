@@ -12,7 +12,7 @@ from tallyword.plans.corpus import books, texts
 from tallyword.plans.statements import statement
 from tallyword.sources.inputs import read_input, read_list
 from tallyword.sources.table import Table
-from tests.helpers import best_by_brute_force, frame, hashed, rows_of, run_sql, stage, write_inputs
+from tests.helpers import best_by_brute_force, frame, hashed, plan_of, rows_of, run_sql, stage, write_inputs
 
 UNUSABLE = [None, [], [1.0], [0.0] * 4, [1.0, None, 0.0, 0.0], [1.0, float("nan"), 0.0, 0.0], [float("inf"), 0, 0, 0]]
 
@@ -26,7 +26,7 @@ def book_pages(data_dir):
     return {(page["doc_path"], page["page_num"]): page["chunk_text"] for page in pages}
 
 
-@pytest.mark.parametrize("block_values", [1 << 20, 4 * 7], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("block_values", [1 << 20, 4 * 7], ids=["broadcast", "stored"])
 def test_nearest_vectors_are_exact_with_ties_to_the_lower_id(spark, block_values):
     chance = np.random.default_rng(4)
     stored, asked = (chance.choice([-1.0, 1.0, 2.0], (rows, 4)) for rows in (60, 20))
@@ -41,6 +41,12 @@ def test_nearest_vectors_are_exact_with_ties_to_the_lower_id(spark, block_values
     assert rows_of(found) == expected
 
 
+def test_many_blocks_of_questions_do_not_shuffle_the_corpus(spark, tiny_data):
+    questions = vector_frame(spark, "question", np.random.default_rng(3).normal(size=(9, 64)).tolist())
+    plan = plan_of(nearest(questions, read_input(spark, tiny_data, "embeddings"), 2, 64, block_values=128))
+    assert "Exchange" not in plan[plan.index("MapInArrow") :] and "Join" not in plan
+
+
 @pytest.mark.parametrize("search", [nearest, approximately_nearest])
 @pytest.mark.parametrize("usable", [0, 2])
 def test_hits_run_out_only_with_the_corpus(spark, search, usable):
@@ -71,6 +77,20 @@ def test_crowded_cells_are_split_again_and_again_without_losing_the_close_rows(s
     assert sum(hit[-1] for hit in hits) > 0.999 * np.sort(cosines)[:, -3:].sum()
 
 
+def test_the_search_widens_by_itself_until_it_is_good_enough(spark, tmp_path):
+    stored, asked = (np.random.default_rng(rows).normal(size=(rows, 300)) for rows in (3_000, 150))
+    corpus, questions = vector_frame(spark, "row", stored.tolist()), vector_frame(spark, "question", asked.tolist())
+    cosines = asked @ stored.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
+
+    def share(**options):
+        hits = approximately_nearest(questions, corpus, 3, 300, probes=3, index_dir=str(tmp_path), **options).collect()
+        return sum(hit.similarity for hit in hits) / np.sort(cosines)[:, -3:].sum()
+
+    assert share(min_share=0) < 0.9
+    index = sorted(tmp_path.rglob("*"))
+    assert 0.93 <= share() < 1 and sorted(tmp_path.rglob("*")) == index
+
+
 def test_hits_are_measured_against_the_best_for_the_given_questions_only(spark):
     corpus = vector_frame(spark, "row", [[1.0, 0.0], [3.0, 4.0]])
     hits = frame(spark, "question int, row int, similarity double", [(0, 1, 0.6), (1, 0, 1.0)])
