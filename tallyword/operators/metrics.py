@@ -9,19 +9,29 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL aggregate, the lower-case phrases by which people ask for it, and its value over no rows."""
+    """A SQL aggregate, the lower-case phrases by which people ask for it, and its value over no rows.
+
+    `of_sums` is the same over groups of rows, each with its records, amounts (those not null), total, least and most.
+    """
 
     aggregate: str
+    of_sums: str
     phrases: tuple[str, ...]
     of_nothing: float | None = None
 
 
 @dataclass(frozen=True)
 class Metrics:
-    """What can be asked of a table. `dimensions` maps its text columns to the phrases that name them."""
+    """What can be asked of a table.
+
+    `dimensions` maps its text columns to the phrases that name them. `amount` is the column that measures sum up and
+    that questions may compare with a number, by one of the `amount_phrases`.
+    """
 
     dimensions: Mapping[str, tuple[str, ...]]
     measures: Mapping[str, Measure]
+    amount: str
+    amount_phrases: tuple[str, ...]
 
     def by_dimension(
         self, rows: DataFrame, dimensions: Sequence[str], measures: Sequence[str], where: Column | str | None = None

@@ -1,137 +1,102 @@
 """Answering a table of plain-language questions about metrics, such as "What is the average salary in Sales?".
 
-There is no grammar. The phrases of each question are joined to the names of measures and dimensions and to the
-table's own values, and what they ask for is then joined to a cube of the table.
+`question_reading` turns each question into a measure, conditions and a breakdown. The table is then summed once for
+each combination of columns that the questions use, and the questions are joined to those sums.
 """
 
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import constant, constant_rows
-from tallyword.functions.text import terms
+from tallyword.functions.columns import constant
 from tallyword.operators.joins import join_lookup
-from tallyword.operators.metrics import Metrics, per_dimension
+from tallyword.operators.metrics import Metrics
+from tallyword.operators.question_reading import as_phrase, read_questions
 from tallyword.operators.ranking import first_per_group
 from tallyword.sources.workspace import materialize
 
-# Words that ask for the one group with the highest or the lowest figure.
-_EXTREMES = {
-    "highest": ("highest", "largest", "biggest", "most", "top"),
-    "lowest": ("lowest", "smallest", "fewest", "least"),
-}
+NO_MATCH = "no record meets the conditions"
 
 
 def answer_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> DataFrame:
-    """Answer each distinct `question` from `rows`.
+    """Answer each row's `question` from `rows`, rightly or not at all.
 
-    Columns: question, how it was understood (measure, conditions, dimension), dimension_value and answer. A question
-    that asks for a breakdown gets a row per group. One that names no measure gets a null answer.
+    Adds how it was understood (measure, conditions, dimension), dimension_value, answer and reason. A question that
+    asks for a breakdown gets a row per group. One that is not wholly understood gets only a reason. A record that
+    lacks a value is in no named department or place, and so does meet a condition such as "not in Sales".
     """
-    questions = materialize(questions.select("question").dropna().distinct(), "questions")
-    asked = _interpret(_phrases_found(questions, materialize(_vocabulary(rows, metrics), "vocabulary")), metrics)
-    of_nothing = constant({name: m.of_nothing for name, m in metrics.measures.items()}, "map<string, double>")
-    answer = F.try_element_at(F.coalesce("figures", of_nothing), F.col("measure"))
-    answers = asked.join(_cube(rows, metrics), "lookup", "left").withColumn("answer", answer).drop("lookup", "figures")
-    answers = materialize(answers, "answers")
-
+    read = materialize(read_questions(questions, rows, metrics), "questions")
+    answers = materialize(_figures(read.where("reason IS NULL"), rows, metrics), "answers")
     merit = F.when(F.col("extreme") == "lowest", -F.col("answer")).otherwise(F.col("answer"))
-    winners = first_per_group(answers.where(F.isnotnull("extreme")), ["question"], [merit.desc(), "dimension_value"])
-    kept = answers.where(F.isnull("extreme")).unionByName(winners)
-    return questions.join(kept.drop("extreme"), "question", "left")
-
-
-def _vocabulary(rows: DataFrame, metrics: Metrics) -> DataFrame:
-    """Every phrase that means something, with its kind and the name of what it stands for or is a value of."""
-    named = {
-        "measure": {name: measure.phrases for name, measure in metrics.measures.items()},
-        "dimension": metrics.dimensions,
-        "extreme": _EXTREMES,
-    }
-    entries = [(kind, name, phrase) for kind in named for name, phrases in named[kind].items() for phrase in phrases]
-    values = per_dimension(rows, metrics.dimensions).select("dimension", "dimension_value").distinct()
-    return constant_rows(rows.sparkSession, entries, "kind string, name string, phrase string").union(
-        values.select(F.lit("value"), "dimension", _as_phrase("dimension_value"))
-    )
-
+    winners = first_per_group(answers.where(F.isnotnull("extreme")), ["asked"], [merit.desc(), "dimension_value"])
+    kept = answers.where(F.isnull("extreme")).unionByName(winners).drop("extreme").withColumn("is_met", F.lit(True))
 
-def _phrases_found(questions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per question, the array `found` of its known phrases in order. Of overlapping phrases the longest stays."""
-    start, length, words = F.col("start"), F.col("length"), F.split("phrase", " ")
-    # Only those stretches of a question are spelled out that begin like a phrase and are as long.
-    openings = vocabulary.select(words[0].alias("first_term"), F.size(words).alias("length")).distinct()
-    worded = questions.withColumn("terms", terms("question"))
-    places = worded.select("*", F.posexplode("terms").alias("start", "first_term"))
-    phrases = (
-        join_lookup(places, openings, "first_term")
-        .where(start + length <= F.size("terms"))
-        .select("question", start, length, F.array_join(F.slice("terms", start + 1, length), " ").alias("phrase"))
+    unmet = F.isnull("reason") & F.isnull("is_met")
+    of_nothing = constant({name: m.of_nothing for name, m in metrics.measures.items()}, "map<string, double>")
+    outcomes = read.join(kept, "asked", "left").select(
+        "asked",
+        *(F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("measure", "conditions", "dimension")),
+        "dimension_value",
+        F.when(unmet, F.try_element_at(of_nothing, F.col("measure"))).otherwise(F.col("answer")).alias("answer"),
+        F.when(unmet, NO_MATCH).otherwise(F.col("reason")).alias("reason"),
     )
-    found = F.sort_array(F.collect_set(F.struct("start", "length", "kind", "name", "phrase")))
-
-    def is_covered(match: Column) -> Column:
-        return F.exists(
-            "found",
-            lambda other: (other["length"] > match["length"])
-            & (other["start"] < match["start"] + match["length"])
-            & (match["start"] < other["start"] + other["length"]),
-        )
-
-    matches = join_lookup(phrases, vocabulary, "phrase").groupBy("question").agg(found.alias("found"))
-    return matches.withColumn("found", F.filter("found", lambda match: ~is_covered(match)))
-
+    return questions.withColumn("asked", F.coalesce("question", F.lit(""))).join(outcomes, "asked").drop("asked")
 
-def _interpret(questions: DataFrame, metrics: Metrics) -> DataFrame:
-    """A value that is named is a condition. A dimension that is named without a value asks for a breakdown."""
 
-    def first(kind: str, names: Column | None = None) -> Column:
-        matches = F.filter("found", lambda match: match["kind"] == kind)
-        if names is not None:
-            matches = F.filter(matches, lambda match: F.array_contains(names, match["name"]))
-        return F.get(matches, 0)
+def _figures(read: DataFrame, rows: DataFrame, metrics: Metrics) -> DataFrame:
+    """The answer of each question that some record meets, per group."""
+    names = list(metrics.dimensions)
+    used = [(F.size(f"{name}_in") + F.size(f"{name}_out") > 0) | F.col("dimension").eqNullSafe(name) for name in names]
+    listed = [F.when(F.size(f"{name}_in") > 0, name) for name in names]
+    # A question joins the sums of the columns it uses, on the values of the first column for which it lists any.
+    shaped = read.withColumns({"uses": F.array(*used, F.size("bounds") > 0), "anchor": F.coalesce(*listed, F.lit(""))})
+    anchors = F.coalesce(_chosen_by("anchor", names, lambda name: F.col(f"{name}_in")), F.lit([""]))
+    cells = _cells(rows, metrics, [shape.asDict() for shape in shaped.select("uses", "anchor").distinct().collect()])
+
+    met = join_lookup(cells, shaped.withColumn("anchored", F.explode(anchors)), ["uses", "anchor", "anchored"])
+    within_bounds = F.forall("bounds", lambda bound: _compares(F.col("amount"), bound))
+    answer = _chosen_by("measure", metrics.measures, lambda name: F.expr(metrics.measures[name].of_sums).cast("double"))
+    return (
+        met.where(reduce(and_, map(_is_allowed, names), within_bounds))
+        .groupBy("asked", "measure", "extreme", _chosen_by("dimension", names, F.col).alias("dimension_value"))
+        .agg(answer.alias("answer"))
+        .drop("measure")
+    )
 
-    given = {name: first("value", F.lit([name]))["phrase"] for name in metrics.dimensions}
-    unconditioned = F.array(*(F.when(value.isNull(), name) for name, value in given.items()))
-    return questions.select(
-        "question",
-        first("measure")["name"].alias("measure"),
-        _conditions(given).alias("conditions"),
-        first("dimension", unconditioned)["name"].alias("dimension"),
-        first("extreme")["name"].alias("extreme"),
-    ).withColumn("lookup", F.concat_ws(" | ", "conditions", "dimension"))
 
+def _cells(rows: DataFrame, metrics: Metrics, shapes: list[dict]) -> DataFrame:
+    """For each shape of question, the sums that measures are made of, by the columns that it uses."""
+    amount = F.col(metrics.amount)
+    columns = {name: F.col(name) for name in metrics.dimensions} | {"amount": amount}
+    keys = [F.when(F.col("uses")[place], column).alias(name) for place, (name, column) in enumerate(columns.items())]
+    cells = (
+        rows.select("*", F.inline(constant(shapes, "array<struct<uses: array<boolean>, anchor: string>>")))
+        .groupBy("uses", "anchor", *keys)
+        .agg(
+            F.count("*").alias("records"),
+            F.count(amount).alias("amounts"),
+            F.sum(amount).alias("total"),
+            F.min(amount).alias("least"),
+            F.max(amount).alias("most"),
+        )
+        .withColumns({f"{name}_phrase": as_phrase(name) for name in metrics.dimensions})
+    )
+    anchored = _chosen_by("anchor", metrics.dimensions, lambda name: F.col(f"{name}_phrase"))
+    return materialize(cells.withColumn("anchored", F.coalesce(anchored, F.lit(""))), "sums")
 
-def _cube(rows: DataFrame, metrics: Metrics) -> DataFrame:
-    """All measures, as `figures`, for every set of conditions, with and without a breakdown by another dimension."""
-    names = list(metrics.dimensions)
 
-    def cell(conditioned: tuple[str, ...], breakdown: str | None) -> Column:
-        conditions = _conditions({name: F.col(f"_{name}") for name in conditioned})
-        value = F.col(breakdown) if breakdown else F.lit(None).cast("string")
-        lookup = F.concat_ws(" | ", conditions, F.lit(breakdown))
-        return F.struct(lookup.alias("lookup"), value.alias("dimension_value"))
-
-    cells = [
-        cell(conditioned, breakdown)
-        for size in range(len(names) + 1)
-        for conditioned in combinations(names, size)
-        for breakdown in (None, *(name for name in names if name not in conditioned))
-    ]
-    figures = F.array(*(F.expr(measure.aggregate).cast("double") for measure in metrics.measures.values()))
-    return (
-        rows.withColumns({f"_{name}": _as_phrase(name) for name in names})
-        .select("*", F.inline(F.array(*cells)))
-        .groupBy("lookup", "dimension_value")
-        .agg(F.map_from_arrays(F.lit(list(metrics.measures)), figures).alias("figures"))
-    )
+def _chosen_by(column: str, names: Iterable[str], value: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) == name, value(name)) for name in names))
 
 
-def _as_phrase(value: str) -> Column:
-    """A value as a question would have it: its terms, joined by spaces. Null becomes '', which no question has."""
-    return F.concat_ws(" ", terms(value))
+def _is_allowed(dimension: str) -> Column:
+    value, listed = F.col(f"{dimension}_phrase"), F.col(f"{dimension}_in")
+    return ((F.size(listed) == 0) | F.array_contains(listed, value)) & ~F.array_contains(f"{dimension}_out", value)
 
 
-def _conditions(values: Mapping[str, Column]) -> Column:
-    return F.concat_ws(", ", *(F.concat(F.lit(f"{name} = "), value) for name, value in values.items()))
+def _compares(amount: Column, bound: Column) -> Column:
+    sign = F.when(amount < bound["limit"], "<").when(amount == bound["limit"], "=").when(amount > bound["limit"], ">")
+    return bound["signs"].contains(sign)

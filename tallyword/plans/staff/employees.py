@@ -13,6 +13,7 @@ from tallyword.operators.partitioning import cached
 from tallyword.operators.questions import answer_questions
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import staged_files
+from tallyword.sources.inputs import read_input
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize, new_folder
@@ -28,22 +29,24 @@ STAFF_RECORDS = TableSpec(
 STAFF_METRICS = Metrics(
     dimensions={
         "department": ("department", "departments", "team", "teams"),
-        "location": ("location", "locations", "office", "offices", "where"),
+        "location": ("location", "locations", "office", "offices"),
         "job_title": ("job title", "job titles", "job", "jobs", "role", "roles"),
     },
     measures={
-        "head_count": Measure("count(*)", ("how many", "head count", "headcount", "number of"), of_nothing=0),
-        "total_salary": Measure("CAST(sum(salary) AS decimal(38,2))", ("total salary", "total pay", "salary cost")),
-        "avg_salary": Measure("try_divide(double(sum(salary)), count(salary))", ("average", "mean", "typical")),
-        "min_salary": Measure("min(salary)", ("lowest salary", "minimum salary", "lowest pay")),
-        "max_salary": Measure("max(salary)", ("highest salary", "maximum salary", "top salary", "highest pay")),
+        "head_count": Measure("count(*)", "sum(records)", ("how many", "head count", "headcount", "number of"), 0),
+        "total_salary": Measure(
+            "CAST(sum(salary) AS decimal(38,2))", "sum(total)", ("total salary", "total pay", "salary cost")
+        ),
+        "avg_salary": Measure(
+            "try_divide(double(sum(salary)), count(salary))",
+            "try_divide(double(sum(total)), sum(amounts))",
+            ("average salary", "mean salary", "average pay", "mean pay"),
+        ),
+        "min_salary": Measure("min(salary)", "min(least)", ("lowest salary", "minimum salary", "lowest pay")),
+        "max_salary": Measure("max(salary)", "max(most)", ("highest salary", "maximum salary", "highest pay")),
     },
-)
-
-USUAL_QUESTIONS = (
-    "How many people work in each department?",
-    "Which location has the highest average salary?",
-    "What is the total salary by job title?",
+    amount="salary",
+    amount_phrases=("salary", "pay", "paid", "earn", "earns", "earning", "make", "makes"),
 )
 
 
@@ -57,18 +60,24 @@ def staff_load(
 ) -> DataFrame:
     """Append the older and then the newer staff files to the employee table, giving each new row the next id.
 
-    Stored ids never change, a finished load is not repeated, and bad records go to a quarantine.
+    Stored ids never change, and bad records go to a quarantine. Each row keeps a digest of its file's name, its
+    place there and its values. Records that are stored already are known by that, so only new ones are added.
     """
     out_dir = out_dir or new_folder(spark, "staff")
     employees, quarantine = Table(spark, f"{out_dir}/staff"), Table(spark, f"{out_dir}/staff_quarantine")
+
+    def unstored(rows: DataFrame, table: Table) -> DataFrame:
+        return rows.join(table.read(), "record_digest", "anti").select(rows.columns) if table.exists() else rows
+
     files = staged_files(spark, data_dir, STAFF, ".csv")
     is_older = F.col("last_modified") < F.lit(second_load_from).cast("timestamp_ntz")
+    digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
     for number, load in enumerate([files.where(is_older), files.where(~is_older)], start=1):
-        with cached(parse_csv(load, STAFF_RECORDS)) as records:
-            quarantine.append(rejected(records), f"load {number}")
-            rows = accepted(records).select(F.lit(number).alias("load_number"), *STAFF_RECORDS.schema.names)
-            append_with_ids(employees, rows, "employee_id", f"load {number}")
-    return employees.read()
+        with cached(parse_csv(load, STAFF_RECORDS).withColumn("record_digest", digest)) as records:
+            quarantine.append(unstored(rejected(records, "record_digest"), quarantine))
+            new = unstored(accepted(records).drop("source_file"), employees)
+            append_with_ids(employees, new.select(F.lit(number).alias("load_number"), "*"), "employee_id")
+    return employees.read().drop("record_digest")
 
 
 def staff_salary_metrics(
@@ -86,12 +95,16 @@ def staff_salary_metrics(
 
 
 def staff_question_answers(
-    spark: SparkSession, data_dir: str, questions: DataFrame | Sequence[str] = USUAL_QUESTIONS
+    spark: SparkSession, data_dir: str, questions: DataFrame | Sequence[str] | None = None
 ) -> DataFrame:
-    """Answer plain-language questions about head count and salaries, and show how each was understood.
+    """Answer plain-language questions about head count and salaries, or say why one cannot be answered.
 
-    `questions` are a few texts, or a table of any size with the column `question`.
+    `questions` are a few texts, or a table with the column `question`; by default the input `staff_questions`.
+    A question may list or exclude departments, locations and job titles, set limits to the salary and ask for one
+    breakdown. The answer shows how it was understood.
     """
-    if not isinstance(questions, DataFrame):
+    if questions is None:
+        questions = read_input(spark, data_dir, "staff_questions")
+    elif not isinstance(questions, DataFrame):
         questions = constant_rows(spark, [(question,) for question in questions], "question string")
     return answer_questions(questions, materialize(read_staff(spark, data_dir), "staff"), STAFF_METRICS)

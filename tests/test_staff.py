@@ -1,13 +1,17 @@
 """Staff loads, metrics and questions. The people and questions here are made up for the tests."""
 
+import re
+from collections import defaultdict
 from decimal import Decimal
 
+import duckdb
 import pytest
 
-from tallyword.operators.questions import answer_questions
+from tallyword.operators.questions import NO_MATCH, answer_questions
 from tallyword.plans.staff.employees import STAFF_METRICS, staff_load, staff_question_answers, staff_salary_metrics
+from tallyword.plans.statements import statement
 from tallyword.sources.table import Table
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, run_sql, stage, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +36,18 @@ def test_later_loads_get_higher_ids_and_are_not_repeated(spark, small_data, tmp_
     assert Table(spark, f"{tmp_path}/staff_quarantine").read().count() == quarantined > 0
 
 
+def test_a_later_delivery_adds_its_new_files_and_records(spark, tmp_path):
+    def load(files):
+        records = {path: "header\n" + "".join(f"{name},,,,,,,\n" for name in names) for path, names in files.items()}
+        loaded = staff_load(spark, write_inputs(tmp_path, stage_files=stage(records)), f"{tmp_path}/out")
+        return dict(rows_of(loaded, "employee_id", "first_name"))
+
+    first = load({"staff/a.csv": "AAB"})
+    second = load({"staff/a.csv": "AABC", "staff/b.csv": "AD"})
+    assert first.items() < second.items() and sorted(second.values()) == list("AAABCD")
+    assert list(second) == [1, 2, 3, 4, 5, 6]
+
+
 def test_metrics_can_be_chosen_and_filtered(staff):
     figures = STAFF_METRICS.by_dimension(staff, ["department"], ["head_count", "max_salary"], "location = 'South Bay'")
     assert rows_of(figures.drop("dimension")) == [("Guest Care", 1, 40), ("Payroll", 1, None), (None, 1, 20)]
@@ -64,10 +80,64 @@ def test_plain_questions_are_answered(spark, staff):
         "How many work in each department in South Bay?": [("Guest Care", 1), ("Payroll", 1), (None, 1)],
         "Which office has the lowest average salary?": [("South Bay", 30)],
         "How many people work in Guest Care at Northby?": [(None, 0)],
-        "Who runs Payroll?": [(None, None)],
-        "???": [(None, None)],
+        "How many people are not in Payroll?": [(None, 2)],
+        "How many people earn more than 30?": [(None, 2)],
+        "How many people earn at least 30 and less than 1,000.50?": [(None, 3)],
+        "How many people work in Payroll and Guest Care?": [(None, 4)],
+        "How many people are not in Payroll or Guest Care and work in South Bay?": [(None, 1)],
+        "Lowest salary of people who work as Clerk and earn more than 35 by location": [("South Bay", 40)],
     }
-    questions = frame(spark, "question string", [(question,) for question in [*expected, "???", None]])
+    questions = frame(spark, "question string", [(question,) for question in expected])
     answers = answer_questions(questions, staff, STAFF_METRICS)
     found = rows_of(answers, "question", "dimension_value", "answer")
     assert found == [(question, *row) for question in sorted(expected) for row in expected[question]]
+
+
+def test_a_question_that_is_not_wholly_understood_gets_a_reason_and_no_figure(spark, staff):
+    expected = {
+        "How many people work in Atlantis?": "unknown words: atlantis",
+        "What is the average age?": "unknown words: average age",
+        "Who runs Payroll?": "unknown words: runs",
+        "How many people earn lses than 30?": "unknown words: lses than",
+        "How many people earn > 30?": "unknown words: >",
+        "How many departments are there?": "no use for: departments",
+        "How many people work in Payroll or Northby?": "no use for: or",
+        "How many people work in Payroll or earn more than 30?": "no use for: or",
+        "How many people do not earn more than 30?": "no use for: not",
+        "Total salary by location by department": "it asks for several figures or breakdowns",
+        "Lowest salary of people who earn more than 90": NO_MATCH,
+        "???": "it names no figure",
+        None: "it names no figure",
+    }
+    questions = frame(spark, "question string", [(question,) for question in [*expected, "???"]])
+    answers = answer_questions(questions, staff, STAFF_METRICS).collect()
+    assert {row.question: row.reason for row in answers} == expected and len(answers) == len(expected) + 1
+    assert all(row.answer is None for row in answers)
+
+
+def test_the_table_of_questions_gets_the_figures_that_sql_gives(spark, small_data):
+    records = run_sql(statement("staff_records"), small_data)
+    column_of = {str(value).lower(): name for name in STAFF_METRICS.dimensions for value in records[name].drop_null()}
+    value = "|".join(sorted(column_of, key=len, reverse=True))
+    condition = rf"earn (more|less) than (\d+)|(work in|work as|are not in) ((?:(?: or | and )?(?:{value}))+)"
+    aggregates = {"how many": "count(*)", "total": "sum", "average": "avg", "lowest": "min", "highest": "max"}
+
+    def as_sql(question):
+        conditions = ["true"]
+        for direction, limit, verb, values in re.findall(condition, question):
+            names = re.findall(value, values)
+            listed = names and f"(lower({column_of[names[0]]}) IN {names}) IS {'NOT' * ('not' in verb)} TRUE"
+            conditions.append(listed or f"salary {'>' if direction == 'more' else '<'} {limit}")
+        aggregate = aggregates[re.search("|".join(aggregates), question)[0]]
+        figure = aggregate if "(" in aggregate else f"{aggregate}(salary)"
+        group = question.partition(" by ")[2].strip("?").replace(" ", "_") or "NULL"
+        return f"SELECT {group}, {figure}::DOUBLE FROM records WHERE {' AND '.join(conditions)} GROUP BY 1"
+
+    answers = defaultdict(dict)
+    for row in staff_question_answers(spark, small_data).where("measure IS NOT NULL").collect():
+        answers[" ".join(row.question.lower().split())] |= {} if row.reason else {row.dimension_value: row.answer}
+    assert len(answers) > 350
+    with duckdb.connect() as connection:
+        connection.register("records", records)
+        for question, figures in answers.items():
+            assert figures == pytest.approx(dict(connection.sql(as_sql(question)).fetchall())), question
