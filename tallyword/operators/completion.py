@@ -6,6 +6,7 @@ Delivery is at least once, since a retried task repeats its calls.
 """
 
 import json
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -20,18 +21,14 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, as_column, constant
 from tallyword.functions.word_batch import as_strings
-from tallyword.models.chat import ROLES, ChatModel, Message, Options
+from tallyword.models.chat import ChatModel, Message, Options
 from tallyword.models.guard import Guard, word_guard
 from tallyword.models.stand_ins import STAND_IN_MODELS
 from tallyword.operators.joins import join_lookup
 from tallyword.session import ship_package
 from tallyword.sources.table import Table
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import materialize, new_folder
 
-# A history is one model input and one row. This is far beyond what a model reads, and well within what a task holds.
-MAX_HISTORY_BYTES = 512 << 20
-
-_BYTES_AROUND_A_TURN = 64
 _OUTCOME_COLUMNS = "_request binary, _call string, count bigint, response string, error string, flagged boolean"
 
 
@@ -52,7 +49,9 @@ class Call:
         return json.dumps(asdict(self), sort_keys=True)
 
 
-class _Outcome(NamedTuple):
+class Outcome(NamedTuple):
+    """What came of one call."""
+
     response: str | None = None
     error: str | None = None
     flagged: bool = False
@@ -66,27 +65,13 @@ def chat(user: ColumnOrName, system: str | None = None) -> Column:
     return F.when(user.isNotNull(), F.array(*messages))
 
 
-def chat_histories(turns: DataFrame, key: str, max_bytes: int = MAX_HISTORY_BYTES) -> DataFrame:
-    """One row of ordered `messages` per conversation, from rows of turn, role and text.
-
-    Rows without text or with an unknown role are left out, and unnumbered turns come last. Conversations are measured
-    before any is gathered. One that exceeds `max_bytes` cannot be sent whole, and raises ValueError.
-    """
-    usable = F.col("role").isin(*ROLES) & F.col("text").isNotNull()
-    sizes = turns.where(usable).groupBy(key).agg(F.sum(F.octet_length("text") + _BYTES_AROUND_A_TURN).alias("bytes"))
-    if too_long := sizes.where(F.col("bytes") > max_bytes).orderBy(F.desc("bytes")).first():
-        raise ValueError(f"conversation {too_long[key]!r} takes {too_long.bytes} bytes; the limit is {max_bytes}")
-    in_order = F.sort_array(F.collect_list(F.when(usable, F.struct(F.isnull("turn"), "turn", "role", "text"))))
-    messages = F.transform(in_order, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
-    return turns.groupBy(key).agg(messages.alias("messages"))
-
-
 @dataclass(frozen=True)
 class Completer:
     """The models that can be asked for by name, and how hard to drive them.
 
     `batch_size` chats go to a model at once, from at most `concurrency` tasks. When a call has guardrails on, a
-    reply that `guard` flags is replaced by `refusal` before it leaves the worker.
+    reply that `guard` flags is replaced by `refusal` before it leaves the worker. Replies that are kept are stored
+    in steps of about `calls_per_commit`, which is the most that a stop can lose.
     """
 
     models: Mapping[str, ChatModel] = field(default_factory=STAND_IN_MODELS.copy)
@@ -94,6 +79,7 @@ class Completer:
     refusal: str = "Reply withheld."
     batch_size: int = 256
     concurrency: int | None = None
+    calls_per_commit: int = 20_000
 
     def complete(self, rows: DataFrame, messages: Column, call: Call, **settings) -> DataFrame:
         """`complete_each` for a single call."""
@@ -108,7 +94,6 @@ class Completer:
         store: str | None = None,
         row_key: Sequence[str] = (),
         strict: bool = True,
-        commits: int = 1,
     ) -> DataFrame:
         """Every row once per call, with the call's key in `label` and `completion`: struct(response, error, flagged).
 
@@ -118,9 +103,11 @@ class Completer:
         row_key: columns that tell rows apart, so that equal prompts get separate calls at a temperature above 0.
         strict: raise CompletionError on a failure, after storing the replies that did come. Otherwise a failed
             row gets an error, and is tried again by the next run.
-        commits: store the replies in this many steps, so that a stop loses at most one step's calls.
         """
-        self._check(calls, row_key, strict)
+        if strict:
+            self.check(calls.values())
+        if not row_key and any(call.options.samples for call in calls.values()):
+            raise ValueError("a temperature above 0 needs a row_key")
         spark = rows.sparkSession
         replies = Table(spark, store or new_folder(spark, "replies"))
         run, resuming = uuid4().hex, replies.exists()
@@ -134,10 +121,10 @@ class Completer:
         pending = _with_requests(prompts, {call.signature: call for call in calls.values()}, "_call")
         if resuming:
             pending = pending.join(replies.read().where(F.col("error").isNull()), "_request", "left_anti")
-        for part in _in_parts(pending, commits):
-            stored = replies.append(self._send(part, calls.values()).withColumn("run", F.lit(run)))
-            if strict and (failure := stored.where(F.isnotnull("error")).select("error").orderBy("error").first()):
-                raise CompletionError(failure.error)
+        if store:
+            pending = materialize(pending, "requests")
+        for part in in_steps(pending, self.steps_for(pending) if store else 1):
+            store_outcomes(replies, self._send(part, calls.values()).withColumn("run", F.lit(run)), strict)
 
         outcomes = replies.read().where(F.col("error").isNull() | (F.col("run") == run))
         known = outcomes.select("_request", F.struct("response", "error", "flagged").alias("completion"))
@@ -147,28 +134,32 @@ class Completer:
         answered = join_lookup(asked, known, "_request", "left", rows_per_key=None if resuming else outcomes)
         return answered.drop("_request").withColumn("completion", F.coalesce("completion", not_sent))
 
-    def reply(self, model: str, messages: list[Message], options: Options) -> str:
-        """Ask about one chat, here and now. Raises CompletionError if the call fails."""
-        [outcome] = self._ask(Call(model, options), [messages])
-        if outcome.error:
-            raise CompletionError(outcome.error)
-        return outcome.response
-
-    def _check(self, calls: Mapping[str, Call], row_key: Sequence[str], strict: bool) -> None:
-        for call in calls.values():
-            if strict and call.model not in self.models:
+    def check(self, calls: Iterable[Call]) -> None:
+        """Raise CompletionError if a call names an unknown model."""
+        for call in calls:
+            if call.model not in self.models:
                 raise CompletionError(f"unknown model {call.model!r}; choose from {sorted(self.models)}")
-            if call.options.samples and not row_key:
-                raise ValueError("a temperature above 0 needs a row_key")
+
+    def for_calls(self, calls: Iterable[Call]) -> "Completer":
+        """A completer with only the models of these calls, to be sent to the executors."""
+        needed = {call.model for call in calls}
+        return replace(self, models={name: model for name, model in self.models.items() if name in needed})
+
+    def steps_for(self, requests: DataFrame) -> int:
+        """In how many steps the replies to these requests are stored."""
+        return max(1, math.ceil(requests.count() / self.calls_per_commit))
+
+    def ask(self, call: Call, chats: Sequence[Sequence[Message]]) -> list[Outcome]:
+        """Ask about some chats, here and now. A failure is an outcome like any other."""
+        groups = (chats[start : start + self.batch_size] for start in range(0, len(chats), self.batch_size))
+        return [outcome for group in groups for outcome in self._ask_at_once(call, group)]
 
     def _send(self, requests: DataFrame, calls: Iterable[Call]) -> DataFrame:
         ship_package(requests.sparkSession)
         if self.concurrency:
             requests = requests.repartition(self.concurrency, "_request")
         routes = {call.signature: call for call in calls}
-        needed = {call.model for call in routes.values()}
-        sender = replace(self, models={name: model for name, model in self.models.items() if name in needed})
-        return requests.mapInArrow(partial(sender._ask_batches, routes), _OUTCOME_COLUMNS)
+        return requests.mapInArrow(partial(self.for_calls(routes.values())._ask_batches, routes), _OUTCOME_COLUMNS)
 
     def _ask_batches(self, routes: Mapping[str, Call], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +167,7 @@ class Completer:
                 requests = batch.filter(pc.equal(batch["_call"], signature))
                 for start in range(0, requests.num_rows, self.batch_size):
                     group = requests.slice(start, self.batch_size)
-                    responses, errors, flags = zip(*self._ask(call, _chats(group["_messages"])))
+                    responses, errors, flags = zip(*self.ask(call, _chats(group["_messages"])))
                     yield pa.record_batch(
                         {
                             "_request": group["_request"],
@@ -188,10 +179,10 @@ class Completer:
                         }
                     )
 
-    def _ask(self, call: Call, chats: list[list[Message]]) -> list[_Outcome]:
+    def _ask_at_once(self, call: Call, chats: Sequence[Sequence[Message]]) -> list[Outcome]:
         """If a batch fails as a whole, its chats are sent one by one, so that only the guilty ones are lost."""
         if call.model not in self.models:
-            return [_Outcome(error=f"unknown model {call.model!r}")] * len(chats)
+            return [Outcome(error=f"unknown model {call.model!r}")] * len(chats)
         model = self.models[call.model]
         try:
             replies = [reply for _, reply in zip(chats, model.reply_to_all(chats, call.options), strict=True)]
@@ -199,12 +190,12 @@ class Completer:
             replies = [model.attempt(messages, call.options) for messages in chats]
         return [self._outcome(call, reply) for reply in replies]
 
-    def _outcome(self, call: Call, reply: str | Exception) -> _Outcome:
+    def _outcome(self, call: Call, reply: str | Exception) -> Outcome:
         if not isinstance(reply, str):
-            return _Outcome(error=f"{call.model}: {reply!r}")
+            return Outcome(error=f"{call.model}: {reply!r}")
         if call.options.guardrails and self.guard(reply):
-            return _Outcome(self.refusal, flagged=True)
-        return _Outcome(reply)
+            return Outcome(self.refusal, flagged=True)
+        return Outcome(reply)
 
 
 STAND_INS = Completer()
@@ -215,6 +206,25 @@ def reply_store(out_dir: str | None) -> str | None:
     return out_dir and f"{out_dir}/replies"
 
 
+def in_steps(requests: DataFrame, steps: int) -> list[DataFrame]:
+    """Cut rows by their `_request` into parts that can each be read without computing the others."""
+    if steps == 1:
+        return [requests]
+    folder = new_folder(requests.sparkSession, "requests")
+    numbered = requests.withColumn("step", F.pmod(F.xxhash64("_request"), F.lit(steps)))
+    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
+    stored = requests.sparkSession.read.schema(numbered.schema).parquet(folder)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return [stored.where(F.col("step") == step).drop("step").repartition(cores, "_request") for step in range(steps)]
+
+
+def store_outcomes(replies: Table, outcomes: DataFrame, strict: bool = True) -> None:
+    """Append outcomes to the table of replies. If `strict`, raise CompletionError afterwards for a failure."""
+    stored = replies.append(outcomes)
+    if strict and (failure := stored.where(F.isnotnull("error")).select("error").orderBy("error").first()):
+        raise CompletionError(failure.error)
+
+
 def _with_prompts(rows: DataFrame, messages: Column, calls: Mapping[str, Call], row_key: Sequence[str]) -> DataFrame:
     """Add `_messages` and their digest `_prompt`. For calls that sample, a row comes again with its key added to it."""
     framed = F.transform("_messages", lambda m: F.concat_ws(" ", m["role"], F.octet_length(m["content"]), m["content"]))
@@ -242,17 +252,6 @@ def _with_requests(prompted: DataFrame, calls: Mapping[str, Call], label: str) -
     )
 
 
-def _in_parts(requests: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut the requests into parts that can each be read without computing the others."""
-    if parts <= 1:
-        return [requests]
-    folder = new_folder(requests.sparkSession, "requests")
-    numbered = requests.withColumn("part", F.pmod(F.xxhash64("_request"), F.lit(parts)))
-    numbered.write.partitionBy("part").parquet(folder)
-    stored = requests.sparkSession.read.schema(numbered.schema).parquet(folder)
-    return [stored.where(F.col("part") == part).drop("part") for part in range(parts)]
-
-
 def _chats(messages: pa.ListArray) -> list[list[Message]]:
     """Converts column by column, which is several times faster than `to_pylist` on nested values."""
     roles, contents = map(as_strings, messages.flatten().flatten())

@@ -13,7 +13,8 @@ from tallyword.functions.columns import fields_of
 from tallyword.functions.semi_structured import string_members
 from tallyword.models.call_notes import CallNotes
 from tallyword.models.chat import Options
-from tallyword.operators.completion import STAND_INS, Call, Completer, chat, chat_histories, reply_store
+from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
+from tallyword.operators.conversations import complete_conversations
 from tallyword.sources.inputs import read_input
 from tallyword.sources.workspace import materialize
 
@@ -135,11 +136,5 @@ def complete_chat(
     completer: Completer = STAND_INS,
 ) -> DataFrame:
     """Send each conversation's whole history and get the next reply. One in which no user spoke is not sent."""
-    histories = chat_histories(read_input(spark, data_dir, "conversations"), "conv_id")
-    sendable = F.when(F.array_contains("messages.role", "user"), F.col("messages"))
-    return completer.complete(histories, sendable, Call(model), store=reply_store(out_dir)).select(
-        "conv_id",
-        F.size("messages").alias("message_count"),
-        F.array_join("messages.role", ",").alias("roles"),
-        F.col("completion.response").alias("reply"),
-    )
+    turns = read_input(spark, data_dir, "conversations")
+    return complete_conversations(turns, "conv_id", completer, Call(model), out_dir and f"{out_dir}/chat_replies")

@@ -6,7 +6,8 @@ from uuid import uuid4
 import pytest
 
 from tallyword.models.chat import ChatModel, Options
-from tallyword.operators.completion import Call, Completer, CompletionError, chat, chat_histories
+from tallyword.operators.completion import Call, Completer, CompletionError, chat
+from tallyword.operators.conversations import complete_conversations
 from tallyword.plans.support import completions, tickets
 from tallyword.sources.table import Table
 from tests.helpers import assert_count_near, frame, rows_of, write_inputs
@@ -39,9 +40,10 @@ def recorder(tmp_path):
     return Recorder
 
 
-def ask(spark, model, prompts, options=Options(), **settings):
+def ask(spark, model, prompts, options=Options(), calls_per_commit=100, **settings):
     rows = frame(spark, "id int, prompt string", list(enumerate(prompts)))
-    answered = Completer({"m": model}).complete(rows, chat("prompt"), Call("m", options), **settings)
+    completer = Completer({"m": model}, calls_per_commit=calls_per_commit)
+    answered = completer.complete(rows, chat("prompt"), Call("m", options), **settings)
     return [row.completion for row in answered.orderBy("id").collect()]
 
 
@@ -51,15 +53,32 @@ def test_equal_prompts_share_a_call_and_null_is_not_sent(spark, recorder):
     assert recorder.prompts() == ["", "a", "b"]
 
 
-@pytest.mark.parametrize("commits", [1, 4])
-def test_a_failure_stops_the_job_and_a_rerun_sends_only_what_is_missing(spark, recorder, tmp_path, commits):
-    prompts, settings = list("abcdefgh"), {"store": str(tmp_path / "replies"), "commits": commits}
+@pytest.mark.parametrize("step", [100, 2])
+def test_a_failure_stops_the_job_and_a_rerun_sends_only_what_is_missing(spark, recorder, tmp_path, step):
+    prompts, settings = list("abcdefgh"), {"store": str(tmp_path / "replies"), "calls_per_commit": step}
     with pytest.raises(CompletionError, match="no answer"):
         ask(spark, recorder(fails_on="d"), prompts, **settings)
     assert [completion.response for completion in ask(spark, recorder(), prompts, **settings)] == list("ABCDEFGH")
     assert recorder.prompts() == list("abcddefgh")
 
 
+def test_a_job_that_dies_halfway_loses_only_one_step_of_calls(spark, recorder, tmp_path, monkeypatch):
+    prompts, settings = list("abcdefghijklmnop"), {"store": str(tmp_path / "replies"), "calls_per_commit": 4}
+    commit = Table._commit
+
+    def commit_twice(table, *arguments):
+        if table.version().number == 2:
+            raise InterruptedError
+        commit(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_commit", commit_twice)
+        ask(spark, recorder(), prompts, **settings)
+    saved = [reply.lower() for (reply,) in rows_of(Table(spark, settings["store"]).read(), "response")]
+    assert [completion.response.lower() for completion in ask(spark, recorder(), prompts, **settings)] == prompts
+    assert saved and all(recorder.prompts().count(prompt) == 1 for prompt in saved)
+
+
 def test_other_options_are_never_served_from_stored_replies(spark, recorder, tmp_path):
     for options in (Options(max_tokens=1), Options(top_p=0.5), Options(max_tokens=1)):
         ask(spark, recorder(), ["a"], options, store=str(tmp_path / "replies"))
@@ -107,19 +126,34 @@ def test_an_unknown_model_fails_a_strict_job(spark, tiny_data):
         completions.flag_followups(spark, tiny_data, model="nope")
 
 
-def test_histories_are_ordered_and_leave_out_unusable_turns(spark):
-    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", "z"), (1, 2, "user", "b")]
-    turns += [(1, 0, "system", "first"), (1, 1, "User", "odd role"), (2, 0, "user", None)]
-    histories = dict(chat_histories(frame(spark, "id int, turn int, role string, text string", turns), "id").collect())
-    assert [message.content for message in histories[1]] == ["first", "z", "b", "b", "last"]
-    assert histories[2] == []
+def converse(spark, model, turns, store=None, **settings):
+    rows = frame(spark, "id int, turn int, role string, text string", turns)
+    return rows_of(complete_conversations(rows, "id", Completer({"m": model}, **settings), Call("m"), store))
 
 
-def test_a_history_too_long_to_send_is_named_and_never_gathered(spark):
-    turns = [(1, 0, "user", "short"), *((2, turn, "user", "long " * 20) for turn in range(10))]
-    rows = frame(spark, "id int, turn int, role string, text string", turns)
-    with pytest.raises(ValueError, match="conversation 2 takes"):
-        chat_histories(rows, "id", max_bytes=1_000)
+def test_histories_are_ordered_and_leave_out_unusable_turns(spark, recorder):
+    turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", "z"), (1, 2, "user", "b")]
+    turns += [(1, 0, "system", "first"), (1, 1, "User", "odd role"), (2, 0, "user", None), (3, 0, "system", "alone")]
+    expected = [(1, 5, "system,assistant,user,user,user", "LAST"), (2, 0, "", None), (3, 1, "system", None)]
+    assert converse(spark, recorder(), turns) == expected
+    [call] = recorder.calls()
+    assert [message["content"] for message in call["messages"]] == ["first", "z", "b", "b", "last"]
+
+
+def test_a_history_longer_than_many_batches_is_sent_whole(spark, recorder):
+    turns = [(1, 0, "user", "short"), *((2, turn, "user", str(turn)) for turn in range(35_000))]
+    assert [(count, reply) for _, count, _, reply in converse(spark, recorder(), turns)] == [
+        (1, "SHORT"),
+        (35_000, "34999"),
+    ]
+    assert sorted(len(call["messages"]) for call in recorder.calls()) == [1, 35_000]
+
+
+def test_only_conversations_that_went_on_are_sent_again(spark, recorder, tmp_path):
+    turns, store = [(1, 0, "user", "a"), (2, 0, "user", "b"), (3, 0, "user", "c")], str(tmp_path / "replies")
+    converse(spark, recorder(), turns, store, calls_per_commit=2)
+    replies = [reply for *_, reply in converse(spark, recorder(), [*turns, (2, 1, "user", "more")], store)]
+    assert replies == ["A", "MORE", "C"] and recorder.prompts() == ["a", "b", "c", "more"]
 
 
 def test_two_names_for_the_same_call_share_its_replies(spark, recorder):
