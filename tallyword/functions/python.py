@@ -1,6 +1,6 @@
 """Running small Python helpers over Arrow batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -32,17 +32,41 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
     return _shipped_udf(apply, return_type)
 
 
-def value_udf(function: Callable, return_type: str) -> Callable[..., Column]:
-    """A column function from a function of one row's values, which is never given null. Structs are tuples."""
+def batch_udf(function: Callable[..., Sequence], return_type: str, varying: int = 0) -> Callable[..., Column]:
+    """A column function from a function of a list of values, followed by the settings that they share.
+
+    The values come from the argument at position `varying`, without repeats. The other arguments are the settings,
+    usually constants. A row with a null argument gives null. Structs are dicts.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([None if None in values else function(*values) for values in rows], arrow_type)
+        values, settings = columns[varying].to_pylist(), [*columns[:varying], *columns[varying + 1 :]]
+        results = [None] * len(values)
+        for shared, rows in _rows_by_settings(settings, len(values)):
+            keys = {row: _key(values[row]) for row in rows if values[row] is not None and None not in shared}
+            distinct = {key: values[row] for row, key in keys.items()}
+            outcomes = dict(zip(distinct, function(list(distinct.values()), *shared), strict=True)) if keys else {}
+            for row, key in keys.items():
+                results[row] = outcomes[key]
+        return pa.array(results, arrow_type)
 
     return _shipped_udf(apply, return_type)
 
 
+def _rows_by_settings(settings: Sequence[pa.Array], rows: int) -> Iterable[tuple[Sequence, Sequence[int]]]:
+    if rows and all(column[1:].equals(column[:-1]) for column in settings):
+        return [([column[0].as_py() for column in settings], range(rows))]
+    groups = {}
+    for row, shared in enumerate(zip(*(column.to_pylist() for column in settings))):
+        groups.setdefault(_key(shared), (shared, []))[1].append(row)
+    return groups.values()
+
+
+def _key(value: object) -> str | bytes:
+    return value if isinstance(value, (str, bytes)) else repr(value)
+
+
 def _shipped_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     ship_package(SparkSession.active())
     return F.arrow_udf(function, return_type)

@@ -30,6 +30,11 @@ def words(text: ColumnOrName) -> Column:
     return _lowered_matches(text, WORD)
 
 
+def words_sql(text: str) -> str:
+    """`words` in SQL, for a text given in SQL."""
+    return f"transform(regexp_extract_all({text}, r'{WORD}', 0), word -> lower(word))"
+
+
 def terms(text: ColumnOrName) -> Column:
     """The terms of a text, in order."""
     return _lowered_matches(text, TERM)
@@ -45,19 +50,9 @@ def count_spaces(text: ColumnOrName) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
 
-def only_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
-    """The elements of an array that are in `vocabulary`, repeats included."""
-    return F.filter(tokens, lambda token: token.isin(*vocabulary))
-
-
 def count_among(tokens: Column, vocabulary: Iterable[str]) -> Column:
     """How many elements of an array are in `vocabulary`, repeats included."""
-    return F.array_size(only_among(tokens, vocabulary))
-
-
-def negated_phrases(text: ColumnOrName) -> Column:
-    """The parts of an English text that are negated, such as "not very good"."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(NEGATED_PHRASE), 0), " ")
+    return F.array_size(F.filter(tokens, lambda token: token.isin(*vocabulary)))
 
 
 def without_negated_phrases(text: ColumnOrName) -> Column:

@@ -7,25 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyword.functions.columns import ColumnOrName
+from tallyword.functions.sql_expression import SqlExpression
 
 EMBEDDING = "embedding"
 
+_DOT = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, product) -> total + product)"
+
+# The cosine of two vectors of a row; null if either is all zeros. Different widths fail the query.
+cosine_similarity = SqlExpression(
+    "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>",
+    f"""if(array_size(a) <> array_size(b), raise_error('vectors differ in width'),
+        try_divide({_DOT.format("a", "b")}, sqrt({_DOT.format("a", "a")} * {_DOT.format("b", "b")})))""",
+)
+
 
 def id_columns(vectors: DataFrame) -> list[str]:
     """The columns that identify a row in a table of vectors."""
     return [name for name in vectors.columns if name not in (EMBEDDING, "cells")]
 
 
-def cosine_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The cosine of two vectors of a row; null if either is all zeros. Different widths fail the query."""
-
-    def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
-        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    cosine = F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
-    return F.when(F.array_size(left) != F.array_size(right), F.raise_error("vectors differ in width")).otherwise(cosine)
+def describe_embedding() -> list[Column]:
+    """filled_slots, the number of non-zero values, and top_slot, the place of the first greatest one or null."""
+    filled = F.array_size(F.array_remove(EMBEDDING, F.lit(0).cast("float")))
+    top = F.array_position(EMBEDDING, F.array_max(EMBEDDING)) - 1
+    return [F.coalesce(filled, F.lit(0)).alias("filled_slots"), top.cast("int").alias("top_slot")]
 
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[pa.Table | pa.RecordBatch, np.ndarray]:

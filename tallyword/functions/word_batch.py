@@ -5,7 +5,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ASCII = np.arange(256, dtype=np.uint32).clip(max=127).view("U1")
-_NOTHING, _SPACE = pa.array(["", " "], pa.large_string())
 
 
 class WordBatch:
@@ -16,37 +15,18 @@ class WordBatch:
 
     def __init__(self, texts: pa.Array, digits: bool = False):
         belongs_to_word = np.strings.isalnum if digits else np.strings.isalpha
-        self._pieces, self._is_word, self._text_starts = _cut(texts, belongs_to_word)
-        as_written = self._pieces.filter(self._is_word).dictionary_encode()
+        pieces, is_word, text_starts = _cut(texts, belongs_to_word)
+        as_written = pieces.filter(is_word).dictionary_encode()
         lowered = _lower(as_written.dictionary).dictionary_encode()
         self.vocabulary = lowered.dictionary
         self.codes = lowered.indices.to_numpy().astype(np.int64)[as_written.indices]
-        self.rows = np.arange(len(texts)).repeat(np.diff(self._text_starts))[self._is_word]
+        self.rows = np.arange(len(texts)).repeat(np.diff(text_starts))[is_word]
 
     def frequencies(self, groups: np.ndarray) -> np.ndarray:
         """For each word, how often it occurs in its group of texts. `groups` has a number for each text."""
         same = pa.array(groups[self.rows] * len(self.vocabulary) + self.codes).dictionary_encode().indices.to_numpy()
         return np.bincount(same)[same]
 
-    def find(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Which text has which of some `phrases` of one or two words: their numbers, in order and without repeats."""
-        size = len(self.vocabulary)
-        adjacent = np.flatnonzero(self.rows[:-1] == self.rows[1:])
-        pairs = pa.array(self.codes[adjacent] * size + self.codes[adjacent + 1]).dictionary_encode()
-        spelled = pc.binary_join_element_wise(*map(self.vocabulary.take, np.divmod(pairs.dictionary, size)), _SPACE)
-        numbers = pc.index_in(pa.concat_arrays([self.vocabulary, spelled]), phrases).fill_null(-1).to_numpy()
-        found = numbers[np.concatenate([self.codes, pairs.indices.to_numpy() + size])]
-        rows = np.concatenate([self.rows, self.rows[adjacent]])
-        return np.divmod(np.sort(pc.unique((rows * len(phrases) + found)[found >= 0])), len(phrases))
-
-    def replaced(self, replacements: pa.Array) -> pa.Array:
-        """The texts with each word replaced as `replacements` says for its place in the vocabulary; null keeps it."""
-        changed = replacements.is_valid().to_numpy(zero_copy_only=False)[self.codes]
-        sources = np.arange(len(self._pieces))
-        sources[np.flatnonzero(self._is_word)[changed]] = len(self._pieces) + self.codes[changed]
-        pieces = pa.concat_arrays([self._pieces, replacements.cast(pa.large_string())]).take(sources)
-        return pc.binary_join(pa.LargeListArray.from_arrays(self._text_starts, pieces), _NOTHING)
-
 
 def as_strings(texts: pa.Array) -> list[str]:
     """The same as `to_pylist`, and ten times as fast."""

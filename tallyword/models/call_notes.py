@@ -4,65 +4,74 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.word_batch import as_strings
+from tallyword.functions.text import terms
 from tallyword.models.chat import ChatModel, Message, Options, last_user_message
-from tallyword.models.summary import pick_key_sentences
+from tallyword.models.summary import summaries_of
+from tallyword.sources.task_files import SharedRows
 
 _CALLER_LINE = re.compile(r"^[ \t]*customer:(.*)", re.IGNORECASE | re.MULTILINE)
 _TERM = re.compile(r"[^\W_]+")
 
 
+@dataclass(frozen=True)
 class CallNotes(ChatModel):
-    """Names the known product and defect that a call mentions, and quotes the caller's key sentences."""
+    """Names the known product and defect that a call mentions, and quotes the caller's key sentences.
 
-    def __init__(self, products: Sequence[str], defects: Sequence[str], max_summary_words: int = 199):
-        self.products_by_first_term = defaultdict(list)
-        for product in products:
-            if first := _TERM.search(product.lower()):
-                self.products_by_first_term[first[0]].append(product)
-        self.defect_terms = {defect: set(_TERM.findall(defect.lower())) for defect in defects}
-        self.max_summary_words = max_summary_words
+    The `names` stay in a stored table, by term. A batch of calls reads only the rows of its own terms.
+    """
 
-    @classmethod
-    def learn(cls, calls: DataFrame, max_products: int = 100_000, max_defects: int = 1_000) -> "CallNotes":
-        """A model whose vocabulary is the products and damage types that agents logged most often."""
-
-        def most_logged(column: str, limit: int) -> list[str]:
-            counts = calls.dropna(subset=[column]).groupBy(column).count()
-            return [row[column] for row in counts.orderBy(F.desc("count"), column).limit(limit).collect()]
+    names: SharedRows
+    max_summary_words: int = 199
 
-        return cls(most_logged("product", max_products), most_logged("damage_type", max_defects))
+    @classmethod
+    def learn(cls, calls: DataFrame) -> "CallNotes":
+        """A model that knows every product and damage type that an agent has logged."""
+        logged = calls.unpivot([], ["product", "damage_type"], "kind", "name").groupBy("kind", "name").count()
+        worded = logged.withColumn("terms", F.array_distinct(terms("name")))
+        found_by = F.when(F.col("kind") == "product", F.slice("terms", 1, 1)).otherwise(F.col("terms"))
+        return cls(SharedRows.of(worded.withColumn("term", F.explode(found_by)).sortWithinPartitions("term"), "names"))
 
     def reply(self, messages: Sequence[Message], options: Options) -> str:
         return self.reply_to_all([messages], options)[0]
 
     def reply_to_all(self, chats: Sequence[Sequence[Message]], options: Options) -> list[str]:
         calls = [last_user_message(messages) for messages in chats]
-        summaries = pick_key_sentences(pa.array(map(_callers_part, calls), pa.large_string())).field("summary")
-        return [self._notes(call.lower(), summary) for call, summary in zip(calls, as_strings(summaries))]
-
-    def _notes(self, lowered: str, summary: str) -> str:
-        mentioned = set(_TERM.findall(lowered))
-        notes = {
-            "product_name": self._product(lowered, mentioned),
-            "defect": self._defect(mentioned),
-            "summary": " ".join(summary.split()[: self.max_summary_words]),
-        }
-        return json.dumps({name: value for name, value in notes.items() if value}, ensure_ascii=False)
-
-    def _product(self, lowered: str, mentioned: set[str]) -> str | None:
-        candidates = (name for term in mentioned for name in self.products_by_first_term.get(term, ()))
-        return max(sorted(name for name in candidates if name.lower() in lowered), key=len, default=None)
-
-    def _defect(self, mentioned: set[str]) -> str | None:
-        covered = {name: len(own & mentioned) / len(own) for name, own in self.defect_terms.items() if own & mentioned}
-        best = max(covered, key=covered.get, default=None)
-        return best if best and covered[best] > 0.5 else None
+        mentioned = [set(_TERM.findall(call.lower())) for call in calls]
+        by_term = defaultdict(list)
+        for entry in self.names.matching("term", set().union(*mentioned)):
+            by_term[entry["term"]].append(entry)
+
+        replies = []
+        for call, said, summary in zip(calls, mentioned, summaries_of(list(map(_callers_part, calls)))):
+            candidates = [entry for term in said & by_term.keys() for entry in by_term[term]]
+            notes = {
+                "product_name": _product(call.lower(), candidates),
+                "defect": _defect(said, candidates),
+                "summary": " ".join(summary.split()[: self.max_summary_words]),
+            }
+            replies.append(json.dumps({name: value for name, value in notes.items() if value}, ensure_ascii=False))
+        return replies
+
+
+def _product(lowered: str, candidates: list[dict]) -> str | None:
+    """The longest product name that the call has in full."""
+    named = (entry["name"] for entry in candidates if entry["kind"] == "product" and entry["name"].lower() in lowered)
+    return max(sorted(named), key=len, default=None)
+
+
+def _defect(said: set[str], candidates: list[dict]) -> str | None:
+    """The damage type with the largest share of its terms in the call, if over half. Ties go to the more common."""
+    ranked = [
+        (-len(said.intersection(entry["terms"])) / len(entry["terms"]), -entry["count"], entry["name"])
+        for entry in candidates
+        if entry["kind"] == "damage_type"
+    ]
+    return min(ranked)[-1] if ranked and min(ranked)[0] < -0.5 else None
 
 
 def _callers_part(call: str) -> str:

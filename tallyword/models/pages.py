@@ -4,13 +4,12 @@ To read PDFs or scans, wrap a PDF or OCR library with `python_extractor`.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyword.functions.parsing import decode_utf8
-from tallyword.functions.python import value_udf
+from tallyword.functions.python import batch_udf
 
 PageExtractor = Callable[[Column], Column]
 
@@ -22,7 +21,11 @@ def form_feed_pages(content: Column) -> Column:
 
 def python_extractor(read_pages: Callable[[bytes], list[str]]) -> PageExtractor:
     """An extractor from a function of one file's bytes. A file on which it raises counts as unreadable."""
-    return lambda content: value_udf(partial(_pages_or_none, read_pages), "array<string>")(content)
+
+    def read_all(contents: list[bytes]) -> list[list[str] | None]:
+        return [_pages_or_none(read_pages, content) for content in contents]
+
+    return lambda content: batch_udf(read_all, "array<string>")(content)
 
 
 def _pages_or_none(read_pages: Callable[[bytes], list[str]], content: bytes) -> list[str] | None:

@@ -1,12 +1,11 @@
 """Sentiment models: functions from a text column to a score from -1 to 1."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tallyword.functions.columns import let
-from tallyword.functions.text import count_among, negated_phrases, only_among, words
+from tallyword.functions.sql_expression import SqlExpression, let
+from tallyword.functions.text import NEGATED_PHRASE, words_sql
 
 SentimentModel = Callable[[Column], Column]
 
@@ -25,14 +24,33 @@ NEGATIVE_WORDS = """
 """.split()
 
 
-def lexicon_sentiment(text: Column) -> Column:
-    """The stand-in model: praise minus complaints over their number plus one. Negated words count the other way."""
+def word_balance(positive: Sequence[str], negative: Sequence[str]) -> SqlExpression:
+    """A model that counts lower-case words: the positive less the negative, over their number; 0 without any."""
+    score = f"{_balance('found', positive)} / greatest(array_size(found), 1)"
+    return SqlExpression("text STRING", let("found", _found("text", [*positive, *negative]), score))
 
-    def opinions(passage: Column) -> Column:
-        return only_among(words(passage), POSITIVE_WORDS + NEGATIVE_WORDS)
 
-    def balance(found: Column) -> Column:
-        return 2 * count_among(found, POSITIVE_WORDS) - F.size(found)
+def _lexicon_model() -> SqlExpression:
+    opinions = POSITIVE_WORDS + NEGATIVE_WORDS
+    phrases = f"""array_join(regexp_extract_all(text, r"{NEGATED_PHRASE}", 0), ' ')"""
+    negated = let("negated", _found(phrases, opinions), _balance("negated", POSITIVE_WORDS))
+    score = f"({_balance('found', POSITIVE_WORDS)} - 2 * {negated}) / (array_size(found) + 1)"
+    return SqlExpression("text STRING", let("found", _found("text", opinions), score))
 
-    negated = let(opinions(negated_phrases(text)), balance)
-    return let(opinions(text), lambda found: (balance(found) - 2 * negated) / (F.size(found) + 1))
+
+def _among(words: str, vocabulary: Sequence[str]) -> str:
+    if not all(map(str.isalpha, vocabulary)):
+        raise ValueError("a word consists of letters only")
+    return f"filter({words}, word -> word IN ({', '.join(map(repr, vocabulary))}))"
+
+
+def _found(text: str, vocabulary: Sequence[str]) -> str:
+    return _among(words_sql(text), vocabulary)
+
+
+def _balance(found: str, positive: Sequence[str]) -> str:
+    return f"(2 * array_size({_among(found, positive)}) - array_size({found}))"
+
+
+# The stand-in model: praise minus complaints over their number plus one. Negated words count the other way.
+lexicon_sentiment = _lexicon_model()

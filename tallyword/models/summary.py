@@ -1,6 +1,6 @@
 """Summarizers: functions from a text column to struct(sentence_count, summary)."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tallyword.functions.python import text_udf
-from tallyword.functions.word_batch import WordBatch
+from tallyword.functions.word_batch import WordBatch, as_strings
 
 Summarizer = Callable[[Column], Column]
 
@@ -19,6 +19,11 @@ def key_sentences(text: Column, limit: int = 3) -> Column:
     return text_udf(partial(pick_key_sentences, limit=limit), "struct<sentence_count: int, summary: string>")(text)
 
 
+def summaries_of(texts: Sequence[str]) -> list[str]:
+    """The summaries alone, for a list of texts."""
+    return as_strings(pick_key_sentences(pa.array(texts, pa.large_string())).field("summary"))
+
+
 def pick_key_sentences(texts: pa.Array, limit: int = 3) -> pa.StructArray:
     """Per text, the number of sentences and those whose words are on average most frequent in it (Luhn, 1958).
 

@@ -2,12 +2,12 @@
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column
 
-from tallyword.functions.python import value_udf
+from tallyword.functions.python import batch_udf
 
 # Public vocabularies, and the file that holds each.
 VOCABULARY_FILES = {
@@ -26,12 +26,12 @@ def count_tokens(text: Column, vocabulary: str, folder: str | None = None) -> Co
     `folder` holds the vocabulary files on every executor; it defaults to their TOKENIZER_DIR.
     """
     _file_of(vocabulary)
-    return value_udf(partial(tokens_in, vocabulary, folder=folder), "bigint")(text)
+    return batch_udf(partial(tokens_in, vocabulary=vocabulary, folder=folder), "bigint")(text)
 
 
-def tokens_in(vocabulary: str, text: str, folder: str | None = None) -> int:
-    """The number of tokens in one text."""
-    return len(_encoder(_file_of(vocabulary), folder)(text))
+def tokens_in(texts: Sequence[str], vocabulary: str, folder: str | None = None) -> list[int]:
+    """The number of tokens in each of some texts."""
+    return list(map(len, map(_encoder(_file_of(vocabulary), folder), texts)))
 
 
 def _file_of(vocabulary: str) -> str:

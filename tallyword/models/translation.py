@@ -1,24 +1,32 @@
 """Translators, and a stand-in that works word for word from a glossary."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import let
-from tallyword.functions.python import text_udf
+from tallyword.functions.sql_expression import let
 from tallyword.functions.text import words
-from tallyword.functions.word_batch import WordBatch, as_strings
-from tallyword.operators.joins import join_lookup, join_salted
+from tallyword.operators.joins import join_lookup
+from tallyword.operators.partitioning import spread
+from tallyword.sources.workspace import materialize
 
 ENGLISH = "en"
 
 
+def replace_words_sql(text: str, entries: str) -> str:
+    """SQL for a text with each word replaced by its entry in a map, as struct(text, words_replaced)."""
+    # No function here reads a variable of an outer one. Spark cannot pass such an expression to a Python function.
+    pieces = rf"""transform(regexp_extract_all({text}, r'\p{{L}}+|\P{{L}}+', 0),
+        old -> named_struct('old', old, 'new', if(old = ' ', NULL, try_element_at({entries}, lower(old)))))"""
+    joined = """named_struct(
+        'text', array_join(transform(pieces, piece -> coalesce(piece.new, piece.old)), ''),
+        'words_replaced', size(array_compact(pieces.new)))"""
+    return f"""CASE WHEN cardinality({entries}) > 0 THEN {let("pieces", pieces, joined)}
+        WHEN {text} IS NOT NULL THEN named_struct('text', {text}, 'words_replaced', 0) END"""
+
+
 class Translator(Protocol):
     """Adds the column `output`, a struct(text, words_replaced). A `source` of None means any language."""
 
@@ -30,32 +38,29 @@ class GlossaryTranslator:
     """Replaces each word that the glossary has, once, and leaves everything else as it is.
 
     `glossary` has the columns code, word, english and language. Of several entries for a word, the lowest code wins.
-    A dictionary of up to `max_shipped_words` words is sent to the executors; a larger one is joined.
+    The glossary may be of any size: each distinct text is joined to it and gets a map of just its own words.
     """
 
     glossary: DataFrame
-    max_shipped_words: int = 100_000
 
     def __call__(self, rows: DataFrame, text: str, output: str, source: str | None, target: str) -> DataFrame:
-        dictionary = self.dictionary(source, target)
-        entries = dictionary.limit(self.max_shipped_words + 1).collect()
-        if len(entries) > self.max_shipped_words:
-            return _translate_by_join(rows, text, output, dictionary)
-        translate = text_udf(partial(_replace_words, dict(entries)), "struct<text: string, words_replaced: int>")
-        return rows.withColumn(output, translate(F.col(text)))
-
-    def as_function(self) -> Callable[[str, str, str], str]:
-        """A plain function of (text, source or '', target), for use in SQL. The glossary has to be small."""
-        if self.glossary.count() > self.max_shipped_words:
-            raise ValueError("the glossary is too large for a SQL function; call the translator on a DataFrame")
-        languages = [name for (name,) in self.glossary.select("language").dropna().distinct().collect()]
-        directions = [(name, ENGLISH) for name in ("", *languages)] + [(ENGLISH, name) for name in languages]
-        dictionaries = {direction: dict(self.dictionary(*direction).collect()) for direction in directions}
-
-        def translate(text: str, source: str, target: str) -> str:
-            return _replace_words(dictionaries[source, target], pa.array([text]))[0]["text"].as_py()
-
-        return translate
+        keyed = rows.withColumn("_digest", F.unhex(F.md5(text)))
+        distinct = spread(keyed.select("_digest", text).dropDuplicates(["_digest"]))
+        used = distinct.select("_digest", F.explode(F.array_distinct(words(text))).alias("word"))
+        entries = F.map_from_entries(F.collect_list(F.struct("word", "replacement"))).alias("_entries")
+        own = join_lookup(used, self.dictionary(source, target), "word").groupBy("_digest").agg(entries)
+        matched = join_lookup(keyed, materialize(own, "glossary-entries"), "_digest", "left")
+        translated = F.expr(replace_words_sql(f"`{text}`", "_entries"))
+        return matched.withColumn(output, translated).drop("_digest", "_entries")
+
+    def directions(self) -> DataFrame:
+        """The dictionaries into and from English in one table: source ('' for any), target, word and replacement."""
+        stacked = self.glossary.dropna(subset=["word", "english"]).selectExpr(
+            "code",
+            f"""stack(3, '', '{ENGLISH}', word, english, language, '{ENGLISH}', word, english,
+                '{ENGLISH}', language, english, word) AS (source, target, word, replacement)""",
+        )
+        return stacked.groupBy("source", "target", "word").agg(F.min_by("replacement", "code").alias("replacement"))
 
     def dictionary(self, source: str | None, target: str) -> DataFrame:
         """One row per `word` with its `replacement`. Two foreign languages are bridged through English."""
@@ -73,34 +78,3 @@ class GlossaryTranslator:
         if language:
             entries = entries.where(F.col("language") == language)
         return entries.groupBy(word).agg(F.min_by(replacement, "code")).toDF("word", "replacement")
-
-
-def _replace_words(dictionary: dict[str, str], texts: pa.Array) -> pa.StructArray:
-    said = WordBatch(texts)
-    replacements = pa.array(map(dictionary.get, as_strings(said.vocabulary)), pa.string())
-    replaced = replacements.is_valid().to_numpy(zero_copy_only=False)[said.codes]
-    counts = np.bincount(said.rows[replaced], minlength=len(texts))
-    return pa.StructArray.from_arrays([said.replaced(replacements), counts], ["text", "words_replaced"])
-
-
-def _translate_by_join(rows: DataFrame, text: str, output: str, dictionary: DataFrame) -> DataFrame:
-    """Give each distinct text a map of just its own words, then replace them within the row."""
-    keyed = rows.withColumn("_digest", F.sha2(text, 256))
-    used = keyed.dropDuplicates(["_digest"]).select("_digest", F.explode(F.array_distinct(words(text))).alias("word"))
-    own_words = (
-        join_lookup(used, dictionary, "word")
-        .groupBy("_digest")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "replacement"))).alias("_own"))
-    )
-
-    def replacement(piece):
-        return F.try_element_at("_own", F.lower(piece))
-
-    def translated(pieces):
-        return F.struct(
-            F.array_join(F.transform(pieces, lambda piece: F.coalesce(replacement(piece), piece)), "").alias("text"),
-            F.size(F.filter(pieces, lambda piece: replacement(piece).isNotNull())).alias("words_replaced"),
-        )
-
-    result = F.when(F.col(text).isNotNull(), let(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), translated))
-    return join_salted(keyed, own_words, "_digest", "left").withColumn(output, result).drop("_digest", "_own")

@@ -1,62 +1,107 @@
-"""Fitting the small next-word model to pairs of prompt and completion, by counting word triples."""
+"""A small language model that is fitted to pairs of prompt and completion by counting what follows a few words.
 
-from pyspark.sql import DataFrame
+All counts stay in a table. To complete prompts, the distinct ones are joined to it.
+"""
+
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.numbers import or_zero, ratio
-from tallyword.models.next_word import ANY_PROMPT, BOUNDARY, NextWordModel
+from tallyword.operators.joins import join_lookup
 from tallyword.operators.partitioning import spread
-from tallyword.operators.ranking import top_per_group, top_rows
+from tallyword.operators.ranking import first_per_group, top_per_group
+from tallyword.session import ship_package
 from tallyword.sources.model_store import ModelStore
+from tallyword.sources.workspace import materialize
 
-_CONTEXT = ["prompt_key", "before_last", "last"]
-_CHOICES_PER_CONTEXT = 3
+# No word is empty, so the empty string can mark the start and the end of a reply, and stand for any prompt.
+_BOUNDARY = _ANY_PROMPT = ""
+_CONTEXT = ["prompt_key", "context"]
+_COUNTS = "prompt_key string, context string, word string, count bigint"
 
 
-def fine_tune(train: DataFrame, held_out: DataFrame, store: ModelStore, name: str, contexts: int = 200_000) -> None:
-    """Fit a model to `train`, and save it under `name` with its next-word accuracy on `held_out`.
+def fine_tune(train: DataFrame, held_out: DataFrame, store: ModelStore, name: str, memory: int = 2, **details) -> None:
+    """Fit a model to `train`, and save it under `name` with any `details` and its next-word accuracy on `held_out`.
 
-    `contexts` is the size of the model: all pairs are counted, and that many of the commonest contexts are kept.
+    It chooses a word by the prompt and the last `memory` words.
     """
-    counted = _word_triples(train)
+    counted = _continuations(train, memory)
     with_backoff = (
-        counted.withColumn("prompt_key", F.explode(F.array("prompt_key", F.lit(ANY_PROMPT))))
+        counted.withColumn("prompt_key", F.explode(F.array("prompt_key", F.lit(_ANY_PROMPT))))
         .groupBy(*_CONTEXT, "word")
         .agg(F.sum("count").alias("count"))
     )
-    likeliest = top_per_group(with_backoff, _CONTEXT, [F.desc("count"), "word"], _CHOICES_PER_CONTEXT, "choice")
-    weights = likeliest.groupBy(*_CONTEXT).agg(
-        F.sort_array(F.collect_list(F.struct("choice", "word")))["word"].alias("successors"),
-        F.sum("count").alias("support"),
-    )
     path = store.new_path()
-    top_rows(weights, [F.desc("support"), *_CONTEXT], contexts).write.parquet(path)
-    saved = store.spark.read.schema(weights.schema).parquet(path)
-    store.register(name, {"path": path}, _evaluate(saved, held_out))
+    with_backoff.write.parquet(path)
+    store.save(name, {"path": path, "memory": memory, **details})
+    store.record(name, _evaluate(store.spark.read.schema(_COUNTS).parquet(path), _continuations(held_out, memory)))
+
+
+def with_completion(rows: DataFrame, store: ModelStore, name: str, output: str, max_words: int = 100) -> DataFrame:
+    """Add what the model last saved under `name` says to the column `prompt`; null where that is null.
+
+    Replies are built greedily. No step is taken twice, which keeps them from going in circles. A prompt that was not
+    seen in training gets what was learned from all prompts together. `rows` is read twice.
+    """
+    ship_package(rows.sparkSession)
+    details = store.details(name)
+    counts, memory = store.spark.read.schema(_COUNTS).parquet(details["path"]), details["memory"]
+    keyed = rows.withColumn("_prompt", F.md5("prompt"))
+    seen = counts.where(F.col("word") == _BOUNDARY).select("prompt_key").distinct()
+    asked = keyed.select("_prompt").dropna().distinct().join(seen, F.col("_prompt") == F.col("prompt_key"), "left")
+    asked = asked.fillna(_ANY_PROMPT, ["prompt_key"])
 
+    def generate(choices: pa.Table) -> pa.Table:
+        return pa.table({"prompt_key": choices["prompt_key"][:1], output: [_greedy_reply(choices, memory, max_words)]})
 
-def load_fine_tuned(store: ModelStore, name: str) -> NextWordModel:
-    """The model last saved under `name`, ready to be given to a Completer."""
-    weights = store.spark.read.parquet(store.details(name)["path"]).select(*_CONTEXT, "successors")
-    return NextWordModel({tuple(context): successors for *context, successors in weights.collect()})
+    # A reply cannot leave one context more often than it has words, so later choices can never be reached.
+    wanted = counts.join(asked, "prompt_key", "semi")
+    reachable = top_per_group(wanted, _CONTEXT, _likeliest_first(), max_words, "choice")
+    replies = reachable.groupBy("prompt_key").applyInArrow(generate, f"prompt_key string, {output} string")
+    answered = materialize(asked.join(replies, "prompt_key").drop("prompt_key"), "replies")
+    return join_lookup(keyed, answered, "_prompt", "left").drop("_prompt")
 
 
-def _word_triples(pairs: DataFrame) -> DataFrame:
-    """How often each word, or the end, follows each two words in the completions of each prompt."""
+def _greedy_reply(choices: pa.Table, memory: int, max_words: int) -> str:
+    said, visits = [_BOUNDARY] * memory, Counter()
+    while len(said) < memory + max_words:
+        context = " ".join(said[-memory:])
+        visits[context] += 1
+        step = choices.filter(pc.equal(choices["context"], context))
+        [word] = step["word"].filter(pc.equal(step["choice"], visits[context])).to_pylist() or [_BOUNDARY]
+        if word == _BOUNDARY:
+            break
+        said.append(word)
+    return " ".join(said[memory:])
+
+
+def _likeliest_first() -> list[Column]:
+    return [F.desc("count"), F.asc("word")]
+
+
+def _continuations(pairs: DataFrame, memory: int) -> DataFrame:
+    """How often each word, or the end, follows each `memory` words in the completions of each prompt."""
     said = F.regexp_extract_all("completion", F.lit(r"\S+"), 0)
-    padded = F.concat(F.lit([BOUNDARY, BOUNDARY]), said, F.lit([BOUNDARY]))
-    names = ("before_last", "last", "word")
-    shifted = [F.slice("said", start, F.size("said") - 2).alias(name) for start, name in enumerate(names, start=1)]
+    padded = F.concat(F.lit([_BOUNDARY] * memory), said, F.lit([_BOUNDARY]))
+
+    def step(word: Column, place: Column) -> Column:
+        return F.struct(F.array_join(F.slice("said", place + 1, memory), " ").alias("context"), word.alias("word"))
+
     completions = spread(pairs).select(F.md5("prompt").alias("prompt_key"), padded.alias("said"))
-    return completions.select("prompt_key", F.inline(F.arrays_zip(*shifted))).groupBy(*_CONTEXT, "word").count()
+    steps = F.transform(F.slice("said", memory + 1, F.size("said")), step)
+    return completions.select("prompt_key", F.inline(steps)).groupBy(*_CONTEXT, "word").count()
 
 
-def _evaluate(weights: DataFrame, held_out: DataFrame) -> DataFrame:
+def _evaluate(counts: DataFrame, held_out: DataFrame) -> DataFrame:
     """The share of held-out words that were the model's first choice, and the share of the commonest word."""
-    guessed = F.when(F.col("word") == F.get("successors", 0), F.col("count")).otherwise(0)
+    guesses = first_per_group(counts, _CONTEXT, _likeliest_first()).select(*_CONTEXT, F.col("word").alias("guess"))
+    guessed = F.when(F.col("word") == F.col("guess"), F.col("count")).otherwise(0)
     per_word = (
-        _word_triples(held_out)
-        .join(weights, _CONTEXT, "left")
+        held_out.join(guesses, _CONTEXT, "left")
         .groupBy("word")
         .agg(F.sum("count").alias("count"), F.sum(guessed).alias("guessed"))
     )

@@ -1,46 +1,37 @@
 """Teaching a small model the labels that people, or a large model, gave to some of a table's texts."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import constant
 from tallyword.functions.draws import DEFAULT_SEED
 from tallyword.functions.numbers import ratio
-from tallyword.functions.python import text_udf
-from tallyword.functions.text import has_letter, with_pairs, words
-from tallyword.functions.word_batch import WordBatch
+from tallyword.functions.text import has_letter
+from tallyword.operators.cue_scores import ALWAYS, cues_of, with_best_label
+from tallyword.operators.joins import join_lookup
 from tallyword.operators.partitioning import spread
-from tallyword.operators.ranking import top_rows
 from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.sources.model_store import ModelStore
+from tallyword.sources.workspace import materialize
 
-# A model travels to every task that predicts, so its size is limited. It has one weight per cue and label.
-MAX_WEIGHTS = 500_000
-MAX_LABELS = 500
-
-# A cue is kept if its chi-squared statistic is this many times what chance alone would give.
+# A cue counts if its chi-squared statistic is this many times what chance alone would give.
 _MIN_EVIDENCE = 3
 # Every cue is treated as if it had also been seen this often with labels in their overall proportions.
 _PRIOR_SIGHTINGS = 3
-_WEIGHT_COLUMNS = "cue string, weights array<double>"
+_WEIGHT_COLUMNS = "cue string, label string, weight bigint, prior bigint, precedence bigint"
 
 
 @dataclass(frozen=True)
 class TextClassifier:
     """Naive Bayes over cues: the words and word pairs that tell labels apart (Yang and Pedersen, 1997).
 
-    `shares` has each label's share of the training examples, the most common first. `weights` has, per cue and
-    label, the log of how much likelier the label becomes when the cue is present.
+    The table at `path` has a row for each cue and each label that it was seen with: the log of how much likelier the
+    cue makes that label than one it was never seen with. Texts are joined to it, so there may be any number of both.
     """
 
-    shares: dict[str, float]
-    weights: DataFrame
+    spark: SparkSession
+    path: str
 
     @classmethod
     def train(cls, examples: DataFrame, text: str, label: str, path: str) -> "TextClassifier":
@@ -50,45 +41,35 @@ class TextClassifier:
         """
         weight = (1 + F.floor(F.log2(F.count("*")))).alias("weight")
         distinct = examples.groupBy(F.col(text).alias("text"), F.col(label).alias("label")).agg(weight)
-        totals = distinct.groupBy("label").agg(F.sum("weight").alias("weight"))
-        by_label = dict(totals.orderBy(F.desc("weight"), "label").limit(MAX_LABELS + 1).collect())
-        if len(by_label) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} different values")
-        shares = {name: total / sum(by_label.values()) for name, total in by_label.items()}
-        _cue_weights(spread(distinct), shares).write.parquet(path)
-        return cls(shares, examples.sparkSession.read.schema(_WEIGHT_COLUMNS).parquet(path))
+        sightings = spread(distinct).withColumn("cue", F.explode(F.array_append(cues_of("text"), ALWAYS)))
+        counts = sightings.groupBy("cue", "label").agg(F.sum("weight").alias("seen"))
+        _cue_weights(materialize(counts, "cue-counts")).write.parquet(path)
+        return cls(examples.sparkSession, path)
 
     @classmethod
     def load(cls, store: ModelStore, name: str) -> "TextClassifier":
-        """The classifier last registered under `name`."""
-        details = store.details(name)
-        return cls(details["shares"], store.spark.read.schema(_WEIGHT_COLUMNS).parquet(details["path"]))
-
-    def predict(self, text: str) -> Column:
-        """The likeliest label of each text; null if there was nothing to learn from."""
-        if not self.shares:
-            return F.lit(None).cast("string")
-        priors = np.log(list(self.shares.values()))
-        return text_udf(partial(_likeliest, list(self.shares), priors, *self._cues_and_weights), "string")(text)
-
-    def evaluate(self, examples: DataFrame, text: str, label: str) -> DataFrame:
-        """One row: the accuracy on `examples`, beside that of always answering the most common label."""
-        outcomes = spread(examples).select(
-            (F.col(label) == self.predict(text)).cast("int").alias("model"),
-            (F.col(label) == next(iter(self.shares), None)).cast("int").alias("baseline"),
-        )
-        return outcomes.agg(
+        """The classifier last saved under `name`."""
+        return cls(store.spark, store.details(name)["path"])
+
+    @property
+    def weights(self) -> DataFrame:
+        """The model, as `with_best_label` takes it."""
+        return self.spark.read.schema(_WEIGHT_COLUMNS).parquet(self.path)
+
+    def predict(self, rows: DataFrame, text: str, output: str) -> DataFrame:
+        """Add the likeliest label of each text; null if there was nothing to learn from."""
+        return with_best_label(rows, F.col(text), self.weights, output)
+
+    def evaluate(self, outcomes: DataFrame, label: str, predicted: str) -> DataFrame:
+        """One row: the accuracy of some predictions, beside that of always answering the most common label."""
+        most_common = self.weights.where(F.col("cue") == ALWAYS).select("label").scalar()
+        hits = [(F.col(label) == guess).cast("int") for guess in (F.col(predicted), most_common)]
+        return outcomes.select(hits).toDF("model", "baseline").agg(
             F.count("*").alias("eval_rows"),
             F.avg("model").alias("accuracy"),
             F.avg("baseline").alias("baseline_accuracy"),
         )
 
-    @cached_property
-    def _cues_and_weights(self) -> tuple[pa.Array, np.ndarray]:
-        """The model in memory, which MAX_WEIGHTS keeps small."""
-        cues, weights = (column.combine_chunks() for column in self.weights.toArrow().sort_by("cue").columns)
-        return cues, weights.flatten().to_numpy().reshape(-1, len(self.shares))
-
 
 def learn_labels(
     rows: DataFrame, text: str, label: str, output: str, name: str, folder: str, seed: int = DEFAULT_SEED
@@ -101,12 +82,13 @@ def learn_labels(
     spark = rows.sparkSession
     split = F.when(F.col(label).isNull(), "unlabeled").otherwise(train_or_eval([text], seed=seed))
     rows = rows.where(has_letter(text)).withColumn("split", split)
-    train, held_out = store_split(rows, folder)
+    train, _ = store_split(rows, folder)
     store = ModelStore(spark, f"{folder}/models")
-    path = store.new_path()
-    classifier = TextClassifier.train(train, text, label, path)
-    store.register(name, {"shares": classifier.shares, "path": path}, classifier.evaluate(held_out, text, label))
-    return spread(rows).withColumn(output, TextClassifier.load(store, name).predict(text))
+    store.save(name, {"path": TextClassifier.train(train, text, label, store.new_path()).path})
+    classifier = TextClassifier.load(store, name)
+    predicted = classifier.predict(rows, text, output)
+    store.record(name, classifier.evaluate(predicted.where(F.col("split") == "eval"), label, output))
+    return predicted
 
 
 def label_scores(outcomes: DataFrame, given: str, predicted: str) -> DataFrame:
@@ -126,35 +108,21 @@ def label_scores(outcomes: DataFrame, given: str, predicted: str) -> DataFrame:
     )
 
 
-def _cue_weights(examples: DataFrame, shares: Mapping[str, float]) -> DataFrame:
-    """The most telling cues of `examples` (text, label, weight), each with one weight per label."""
-    cues = F.explode(F.array_distinct(with_pairs(words("text"))))
-    sightings = (
-        examples.select(cues.alias("cue"), "label", "weight")
-        .groupBy("cue", "label")
-        .agg(F.sum("weight").alias("seen"))
-        .groupBy("cue")
-        .agg(F.sum("seen").alias("total"), F.map_from_entries(F.collect_list(F.struct("label", "seen"))).alias("seen"))
-    )
-    labels = F.map_entries(constant(shares, "map<string, double>"))
-
-    def seen(label: Column) -> Column:
-        return F.coalesce(F.try_element_at("seen", label["key"]), F.lit(0))
-
-    def add_evidence(so_far: Column, label: Column) -> Column:
-        expected = F.col("total") * label["value"]
-        return so_far + (seen(label) - expected) ** 2 / expected
-
-    def log_lift(label: Column) -> Column:
-        return F.log((seen(label) / label["value"] + _PRIOR_SIGHTINGS) / (F.col("total") + _PRIOR_SIGHTINGS))
-
-    weighed = sightings.withColumn("evidence", F.aggregate(labels, F.lit(0.0), add_evidence))
-    telling = weighed.where(F.col("evidence") > _MIN_EVIDENCE * (len(shares) - 1))
-    kept = top_rows(telling, [F.desc("evidence"), "cue"], MAX_WEIGHTS // max(len(shares), 1))
-    return kept.select("cue", F.transform(labels, log_lift).alias("weights"))
-
-
-def _likeliest(labels: list[str], priors: np.ndarray, cues: pa.Array, weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows, found = WordBatch(texts).find(cues)
-    evidence = np.column_stack([np.bincount(rows, of_label[found], len(texts)) for of_label in weights.T])
-    return pa.array(labels).take((priors + evidence).argmax(axis=1))
+def _cue_weights(counts: DataFrame) -> DataFrame:
+    """From how often each cue was `seen` with each label, the weights of all telling cues, in millionths."""
+    labels = counts.where(F.col("cue") == ALWAYS)
+    label_count, examples = labels.agg(F.count("*"), F.sum("seen")).first()
+    shares = labels.select("label", (F.col("seen") / examples).alias("share"))
+    seen, share, same_cue = F.col("seen"), F.col("share"), Window.partitionBy("cue")
+    total = F.sum(seen).over(same_cue)
+    evidence = F.sum(seen / share * seen).over(same_cue) / total - total
+    weighed = join_lookup(counts, shares, "label").withColumn("evidence", F.round(evidence, 6))
+    telling = weighed.where(F.col("evidence") > _MIN_EVIDENCE * (label_count - 1))
+    most_common = shares.orderBy(F.desc("share"), "label").limit(1)
+
+    def millionths(value: Column) -> Column:
+        return F.round(value * 1e6).cast("bigint")
+
+    lifts = telling.select("cue", "label", millionths(F.log1p(seen / share / _PRIOR_SIGHTINGS)).alias("weight"), share)
+    rows = lifts.union(most_common.select(F.lit(ALWAYS), "label", F.lit(0), share))
+    return rows.withColumns({"prior": millionths(F.log(share)), "precedence": millionths(-F.log(share))}).drop("share")

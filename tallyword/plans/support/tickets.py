@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.draws import DEFAULT_SEED
-from tallyword.functions.text import count_spaces
+from tallyword.functions.text import count_spaces, has_letter
 from tallyword.models.classification import Classifier, by_label_words, classify
 from tallyword.models.stand_ins import END_OF_INSTRUCTION
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
-from tallyword.operators.fine_tuning import fine_tune, load_fine_tuned
 from tallyword.operators.partitioning import spread
+from tallyword.operators.responder import train_responder, with_response
 from tallyword.operators.sampling import store_split, train_or_eval
 from tallyword.operators.text_classifier import label_scores, learn_labels
 from tallyword.sources.inputs import read_input
@@ -42,7 +42,7 @@ def fits_channel(response: str = "response", channel: str = "contact_preference"
 
 
 def training_prompt() -> Column:
-    """The short prompt that a tuned model is trained on and later given."""
+    """The short prompt of a training pair."""
     opening = F.lit(f"{TRAINING_INSTRUCTION} Contact preference: ")
     return F.concat(opening, "contact_preference", F.lit(" "), "ticket_category")
 
@@ -130,25 +130,25 @@ def finetune_response_model(
     data_dir: str,
     out_dir: str | None = None,
     name: str = "ticket-responder",
-    teacher: str = "continuation",
-    classifier: Classifier = by_label_words,
-    completer: Completer = STAND_INS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a small next-word model to a training set, then answer all tickets with it by name.
+    """Fit a small model to a teacher's replies to past requests, then answer all tickets with it by name.
 
-    The training set is the one that `finetune_dataset` left in `out_dir`. If there is none, it is built first.
+    It learns from those of `reply_examples` that fit their channel, which are stored as `responder/train` and
+    `responder/eval`, and reads each ticket's request. A customer who has not asked for a text message gets an email.
+    A ticket without a request gets no response.
     """
     out_dir = out_dir or new_folder(spark, "finetune")
-    categorized = categorize(read_input(spark, data_dir, "support_tickets"), TICKET_CATEGORIES, classifier)
-    train, held_out = Table(spark, f"{out_dir}/train"), Table(spark, f"{out_dir}/eval")
-    if not (train.exists() and held_out.exists()):
-        taught = respond(_teachable(categorized), RESPONSE_INSTRUCTION, teacher, completer, reply_store(out_dir))
-        store_training_set(taught, out_dir)
+    wants_text = F.lower(F.trim("contact_preference")) == TEXT_MESSAGE.lower()
+    channel = F.when(wants_text, TEXT_MESSAGE).otherwise(EMAIL).alias("channel")
+    examples = read_input(spark, data_dir, "reply_examples").withColumnRenamed("reply", "completion")
+    pairs = examples.select("request", channel, "completion", train_or_eval(["request"], seed=seed).alias("split"))
+    usable = pairs.where(has_letter("request") & has_letter("completion") & fits_channel("completion", "channel"))
     store = ModelStore(spark, f"{out_dir}/models")
-    fine_tune(train.read(), held_out.read(), store, name)
+    train_responder(*store_split(usable, f"{out_dir}/responder"), [TEXT_MESSAGE, EMAIL], store, name)
 
-    tuned = Completer({name: load_fine_tuned(store, name)})
-    return _responses(tuned.complete(categorized, chat(training_prompt()), Call(name)))
+    tickets = read_input(spark, data_dir, "support_tickets")
+    return with_response(tickets.select("ticket_id", "request", "contact_preference", channel), store, name, "response")
 
 
 def distill_ticket_classifier(

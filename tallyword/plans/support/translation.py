@@ -1,6 +1,6 @@
 """Calls in English, whatever language they were held in, and what can be learned from them then."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from tallyword.models.classification import Classifier, Label, by_examples, clas
 from tallyword.models.sentiment import SentimentModel, lexicon_sentiment
 from tallyword.models.summary import Summarizer, key_sentences
 from tallyword.models.translation import ENGLISH, GlossaryTranslator, Translator
+from tallyword.operators.cue_scores import classify_by_examples
 from tallyword.operators.partitioning import spread
+from tallyword.sources.deliveries import follow_input
 from tallyword.sources.inputs import read_input, read_list
 from tallyword.sources.table import Table
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import materialize, new_folder
 
 INTENTS = (
     Label("refund", "money back", ("repay", "reimburse", "return payment", "full amount")),
@@ -23,9 +25,6 @@ INTENTS = (
 )
 INTENT_TASK = "Say how the caller wants the complaint to be settled."
 
-# Descriptions and examples are part of every classifier call, so there can only be so many.
-MAX_INTENT_EXAMPLES = 10_000
-
 
 def glossary_translator(spark: SparkSession, data_dir: str) -> GlossaryTranslator:
     """The stand-in translator, over the hand-kept glossary."""
@@ -67,12 +66,17 @@ def enrich_transcripts(
     """Add English text, sentiment, intent and a summary to the stored calls.
 
     Each stage is a new version of the table, so a restart with the same `out_dir` goes on after the last finished one.
+    Calls that were added to the input since, or changed there, are the only ones that the models see again.
     """
     calls = _translated_table(spark, data_dir, out_dir, translator)
     readable = F.when(has_letter("en_transcript"), F.col("en_transcript"))
-    intent = classify(readable, INTENTS, classifier, INTENT_TASK)["label"]
-    calls.rewrite(lambda rows: rows.withColumns({"sentiment": sentiment(readable), "intent": intent}), "scored")
-    calls.rewrite(lambda rows: rows.withColumn("en_call_summary", summarizer(readable)["summary"]), "summarized")
+
+    def score(rows: DataFrame) -> DataFrame:
+        intent = classify(readable, INTENTS, classifier, INTENT_TASK)["label"]
+        return rows.withColumns({"sentiment": sentiment(readable), "intent": intent})
+
+    _run_stage(calls, 2, score)
+    _run_stage(calls, 3, lambda rows: rows.withColumn("en_call_summary", summarizer(readable)["summary"]))
     return calls.read().select("call_id", "en_transcript", "sentiment", "intent", "en_call_summary")
 
 
@@ -114,24 +118,34 @@ def classify_few_shot(
     data_dir: str,
     labels: Sequence[Label] | None = None,
     task: str = INTENT_TASK,
-    classifier: Classifier = by_examples,
+    classifier: Classifier | None = None,
     translator: Translator | None = None,
 ) -> DataFrame:
-    """Classify each call's English text from descriptions and a few examples, by default the hand-kept ones."""
-    labels = intent_labels(spark, data_dir) if labels is None else labels
+    """Classify each call's English text from descriptions and a few examples, by default the hand-kept ones.
+
+    Those are joined to the calls, however many there are. A caller's `classifier` is handed them with every call.
+    """
     calls = read_input(spark, data_dir, "call_transcripts")
+    english = in_english(calls, translator or glossary_translator(spark, data_dir)).select("call_id", "en_transcript")
     readable = F.when(has_letter("en_transcript"), F.col("en_transcript"))
-    return in_english(calls, translator or glossary_translator(spark, data_dir)).select(
-        "call_id", classify(readable, labels, classifier, task)["label"].alias("label")
-    )
+    if labels is None and classifier is None:
+        examples = read_intent_examples(spark, data_dir)
+        labelled = classify_by_examples(materialize(english, "calls"), readable, examples, "label")
+    else:
+        labels = intent_labels(spark, data_dir) if labels is None else labels
+        labelled = english.withColumn("label", classify(readable, labels, classifier or by_examples, task)["label"])
+    return labelled.select("call_id", "label")
+
+
+def read_intent_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept list of intents: label, text, its kind (description or example) and precedence."""
+    listed = read_list(spark, data_dir, "intent_example", precedence="code", text="name", label="detail", kind="extra")
+    return listed.dropna(subset=["label"])
 
 
 def intent_labels(spark: SparkSession, data_dir: str) -> list[Label]:
     """The labels of the hand-kept list of intents, in the order in which it first names them."""
-    listed = read_list(spark, data_dir, "intent_example", code="code", text="name", label="detail", kind="extra")
-    entries = listed.dropna(subset=["label"]).orderBy("code").limit(MAX_INTENT_EXAMPLES + 1).collect()
-    if len(entries) > MAX_INTENT_EXAMPLES:
-        raise ValueError(f"more than {MAX_INTENT_EXAMPLES} examples: train a TextClassifier on them instead")
+    entries = read_intent_examples(spark, data_dir).orderBy("precedence").collect()
     material = {entry.label: ([], []) for entry in entries}
     for entry in entries:
         descriptions, examples = material[entry.label]
@@ -141,8 +155,25 @@ def intent_labels(spark: SparkSession, data_dir: str) -> list[Label]:
 
 
 def _translated_table(spark: SparkSession, data_dir: str, out_dir: str | None, translator: Translator | None) -> Table:
+    """The stored calls after stage 1. They follow the input, unless another job has put them there."""
     calls = Table(spark, f"{out_dir or new_folder(spark, 'calls')}/call_transcripts")
     if not calls.exists():
-        calls.replace(read_input(spark, data_dir, "call_transcripts"))
-    calls.rewrite(lambda rows: in_english(rows, translator or glossary_translator(spark, data_dir)), "translated")
+        calls.replace(read_input(spark, data_dir, "call_transcripts"), follows_input=True)
+    elif calls.version().notes.get("follows_input"):
+        follow_input(calls, read_input(spark, data_dir, "call_transcripts"), "call_id", lambda new: new, stages_done=0)
+    _run_stage(calls, 1, lambda rows: in_english(rows, translator or glossary_translator(spark, data_dir)))
     return calls
+
+
+def _run_stage(calls: Table, stage: int, step: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply `step` to the calls that have not been through `stage`. The table notes how far all of them are."""
+    noted = calls.version().notes
+
+    def advance(rows: DataFrame) -> DataFrame:
+        if noted.get("furthest_stage", 0) < stage:
+            return step(rows.withColumn("stages_done", F.lit(stage)))
+        is_done = F.coalesce(F.col("stages_done") >= stage, F.lit(False))
+        return rows.where(is_done).unionByName(step(rows.where(~is_done).withColumn("stages_done", F.lit(stage))))
+
+    if noted.get("stages_done", 0) < stage:
+        calls.rewrite(advance, stages_done=stage, furthest_stage=max(stage, noted.get("furthest_stage", 0)))

@@ -17,17 +17,19 @@ class ModelStore:
         self._records = Table(spark, f"{folder}/records")
 
     def new_path(self) -> str:
-        """Where to write a model's files. They count only once they are registered."""
+        """Where to write a model's files. They count only once the model is saved."""
         return f"{self.folder}/files/{uuid4().hex}"
 
-    def register(self, name: str, details: dict, evaluation: DataFrame) -> None:
-        """Make `name` stand for a model. `evaluation` is one row of eval_rows, accuracy and baseline_accuracy."""
-        record = evaluation.select(F.lit(name).alias("name"), F.localtimestamp().alias("trained_at"), "*")
-        models = self._records.version().notes.get("models", {})
-        self._records.append(record, models={**models, name: details})
+    def save(self, name: str, details: dict) -> None:
+        """Make `name` stand for the model that `details` describe."""
+        self._records.note(models={**self._records.version().notes.get("models", {}), name: details})
+
+    def record(self, name: str, evaluation: DataFrame) -> None:
+        """Add to the history. `evaluation` is one row of eval_rows, accuracy and baseline_accuracy."""
+        self._records.append(evaluation.select(F.lit(name).alias("name"), F.localtimestamp().alias("trained_at"), "*"))
 
     def details(self, name: str) -> dict:
-        """What was registered under `name`."""
+        """What was saved under `name`."""
         models = self._records.version().notes.get("models", {})
         if name not in models:
             raise LookupError(f"no model named {name!r}; there are {sorted(models)}")

@@ -104,14 +104,6 @@ def test_a_batch_is_cut_like_each_of_its_texts(texts, digits):
     assert found == [(row, word) for row, words in enumerate(expected) for word in words]
     assert list(batch.frequencies(np.arange(len(texts)))) == [words.count(w) for words in expected for w in words]
 
-    replaced = as_strings(batch.replaced(pa.array(["<>" if word == "a" else None for word in vocabulary], pa.string())))
-    assert replaced == [regex.sub(pattern, lambda m: "<>" if m[0].lower() == "a" else m[0], t) for t in texts]
-
-    phrases = ["a b", "b", "a a"]
-    spaced = [f" {' '.join(words)} " for words in expected]
-    having = [(row, at) for row, said in enumerate(spaced) for at, cue in enumerate(phrases) if f" {cue} " in said]
-    assert list(zip(*batch.find(pa.array(phrases)))) == having
-
 
 def test_only_whole_json_objects_are_parsed(spark):
     objects = ['{"a": "x"}', ' \n{"a": "x", "b": [1]} ']

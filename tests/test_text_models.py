@@ -8,15 +8,16 @@ from statistics import mean
 import pytest
 import regex
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyword.models.chat import Options
 from tallyword.models.classification import Label, by_examples, by_label_words, classify
 from tallyword.models.sentiment import lexicon_sentiment
 from tallyword.models.summary import key_sentences
 from tallyword.models.translation import GlossaryTranslator
-from tallyword.operators.fine_tuning import fine_tune, load_fine_tuned
-from tallyword.operators.text_classifier import label_scores, learn_labels
+from tallyword.operators.cue_scores import classify_by_examples
+from tallyword.operators.fine_tuning import fine_tune, with_completion
+from tallyword.operators.text_classifier import TextClassifier, label_scores, learn_labels
 from tallyword.plans.support import completions, labels, tickets, translation
 from tallyword.sources.inputs import read_input
 from tallyword.sources.model_store import ModelStore
@@ -37,14 +38,18 @@ def is_readable(text):
     return bool(regex.search(r"\p{L}", text or ""))
 
 
+def spelled(number):
+    """A made-up word of its own for each number."""
+    return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 def with_calls(spark, data_dir, result):
     return result.join(read_input(spark, data_dir, "call_transcripts"), "call_id").collect()
 
 
-@pytest.mark.parametrize("max_shipped_words", [100, 0], ids=["shipped", "joined"])
-def test_words_are_translated_once_and_the_rest_stays(spark, max_shipped_words):
+def test_words_are_translated_once_and_the_rest_stays(spark):
     glossary = frame(spark, "code string, word string, english string, language string", GLOSSARY)
-    translator = GlossaryTranslator(glossary, max_shipped_words)
+    translator = GlossaryTranslator(glossary)
 
     def translate(texts, source, target):
         rows = translator(frame(spark, "id int, text string", list(enumerate(texts))), "text", "out", source, target)
@@ -77,6 +82,19 @@ def test_examples_guide_the_classifier(spark):
     assert found == ["Shipping", "Shipping", "Billing"]
 
 
+def test_the_last_of_very_many_examples_still_counts(spark):
+    examples = [("Billing", f"charged {spelled(number)}", number) for number in range(20_000)]
+    examples = frame(spark, "label string, text string, precedence int", [*examples, ("Shipping", "parcel", 20_000)])
+    texts = frame(spark, "text string", [("my parcel",), ("no idea",), (None,)])
+    labelled = classify_by_examples(texts, F.col("text"), examples, "label")
+    assert rows_of(labelled) == [("my parcel", "Shipping"), ("no idea", "Billing"), (None, None)]
+
+
+def test_examples_give_the_same_labels_whether_joined_or_handed_over(spark, tiny_data):
+    handed_over = translation.classify_few_shot(spark, tiny_data, classifier=by_examples)
+    assert rows_of(translation.classify_few_shot(spark, tiny_data)) == rows_of(handed_over)
+
+
 def test_summaries_keep_the_best_sentences_in_their_order(spark):
     texts = ["Odd one.\n  Tea time. 42! Tea? Rare words here. Time for tea", "a.b c", "?! 1", None]
     assert apply(spark, key_sentences, texts) == [(5, "Tea time. Tea? Time for tea"), (1, "a.b c"), (0, ""), None]
@@ -161,6 +179,20 @@ def test_call_notes_name_the_product(spark, any_data):
     assert mean(call.product_name == call.product for call in named) > 0.95
 
 
+def test_the_rarest_of_very_many_products_and_defects_is_still_named(spark, tmp_path):
+    calls = [{"call_id": n, "product": f"p{n // 2}", "damage_type": f"d{n // 2}"} for n in range(240_000)]
+    calls.append({"call_id": -1, "product": "Zinc Tent", "damage_type": "zip", "transcript": "My zinc tent has no zip"})
+    notes = completions.structured_summary(spark, write_inputs(tmp_path, call_transcripts=calls))
+    assert rows_of(notes.where("call_id = -1"), "product_name", "defect") == [("Zinc Tent", "zip")]
+
+
+def test_a_classifier_tells_very_many_labels_apart_by_their_rare_cues(spark, tmp_path):
+    rows = [(f"{opening} x{spelled(number)}", str(number)) for number in range(700) for opening in "mnopq"]
+    classifier = TextClassifier.train(frame(spark, "text string, label string", rows), "text", "label", f"{tmp_path}/m")
+    unseen = frame(spark, "text string, label string", [(f"x{spelled(n)} it is", str(n)) for n in range(700)])
+    assert classifier.predict(unseen, "text", "guess").where("guess = label").count() == 700
+
+
 @pytest.mark.parametrize("job", [labels.damage_type_model, tickets.distill_ticket_classifier])
 def test_learned_labels_hold_on_unseen_texts(spark, any_data, tmp_path, job):
     outcomes = [row[-3:] for row in job(spark, any_data, str(tmp_path)).collect()]
@@ -203,17 +235,38 @@ def test_a_tuned_model_answers_as_it_was_taught(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     fine_tune(frame(spark, columns, pairs), frame(spark, columns, [("greet", "good day to them")]), store, "polite")
 
-    model = load_fine_tuned(store, "polite")
-    replies = [model.reply([{"role": "user", "content": p}], Options()) for p in ("greet", "part", "unseen", "loop")]
-    assert replies == ["good day to you", "good bye", "good day to you", "la la la"]
+    prompts = frame(spark, "prompt string", [("greet",), ("loop",), ("part",), ("unseen",), (None,)])
+    replies = [reply for _, reply in rows_of(with_completion(prompts, store, "polite", "reply"))]
+    assert replies == ["good day to you", "la la la", "good bye", "good day to you", None]
     assert rows_of(store.history(), "name", "eval_rows", "accuracy") == [("polite", 5, 0.6)]
     with pytest.raises(LookupError, match="polite"):
-        load_fine_tuned(store, "rude")
-
-
-def test_the_tuned_responder_answers_every_complete_ticket(spark, small_data, tmp_path):
-    responses = tickets.finetune_response_model(spark, small_data, str(tmp_path)).collect()
-    assert len(responses) == read_input(spark, small_data, "support_tickets").count()
-    assert all(bool(r.response) == (None not in (r.ticket_category, r.contact_preference)) for r in responses)
+        with_completion(prompts, store, "rude", "reply")
+
+
+def test_two_requests_of_one_category_and_channel_get_their_own_replies(spark, tmp_path):
+    taught = {"My phone was stolen": "We barred the handset.", "My phone fell into water": "A new one ships today."}
+    examples = [
+        (number, f"{request} in {spelled(number)}", "Text Message", f"Hi! {reply} Bye.")
+        for number in range(20)
+        for request, reply in taught.items()
+    ]
+    asked = [{"request": text, "contact_preference": "Text message"} for text in ("A stolen phone!", "Phone in water")]
+    data_dir = write_inputs(tmp_path, reply_examples=examples, support_tickets=asked)
+    responses = [row[-1] for row in rows_of(tickets.finetune_response_model(spark, data_dir))]
+    assert responses == [f"Hi! {reply} Bye." for reply in taught.values()]
+
+
+def test_the_tuned_responder_answers_every_request_for_its_channel(spark, small_data, tmp_path):
+    responses = tickets.finetune_response_model(spark, small_data, str(tmp_path))
+    rows = responses.withColumn("fits", tickets.fits_channel(channel="channel")).collect()
+    assert len(rows) == read_input(spark, small_data, "support_tickets").count()
+    assert all(bool(row.response) == (row.request is not None) for row in rows)
+    assert mean(row.fits for row in rows if row.response) > 0.9 and len({row.response for row in rows}) > 25
+
+    # The model never saw the tickets' subjects, yet most tickets that get one reply are on the same subject.
+    subjects = read_input(spark, small_data, "support_tickets").select("request", "teacher_label").dropna().distinct()
+    together = subjects.join(responses.select("request", "response").distinct(), "request")
+    counts = together.groupBy("response", "teacher_label").count().groupBy("response").max("count")
+    assert counts.groupBy().sum().first()[0] > 0.75 * together.count()
     record = ModelStore(spark, f"{tmp_path}/models").history().first()
     assert record.accuracy > 0.5 > record.baseline_accuracy
