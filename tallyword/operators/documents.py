@@ -1,5 +1,7 @@
 """From files to parsed documents, and from those to pages and blocks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from tallyword.functions.columns import fields_of, let
 from tallyword.models.pages import PageExtractor
 
 
-def parse_files(files: DataFrame, extractor: PageExtractor) -> DataFrame:
-    """doc_path and `parsed`, the nested value {pages: [{index, content}, ...]}; null for an unreadable file."""
+def parse_files(files: DataFrame, extractor: PageExtractor, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_path, the `keep` columns and `parsed`: {pages: [{index, content}, ...]}, or null for an unreadable file."""
     numbered = F.transform("pages", lambda content, index: F.struct(index.alias("index"), content.alias("content")))
     parsed = F.when(F.isnotnull("pages"), F.struct(numbered.alias("pages")))
-    extracted = files.select("relative_path", fields_of(F.struct(extractor(F.col("content")).alias("pages"))))
-    return extracted.select(F.col("relative_path").alias("doc_path"), parsed.alias("parsed"))
+    extracted = files.select("relative_path", *keep, fields_of(F.struct(extractor(F.col("content")).alias("pages"))))
+    return extracted.select(F.col("relative_path").alias("doc_path"), *keep, parsed.alias("parsed"))
 
 
 def describe_parsed(documents: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.functions.vectors import EMBEDDING
+from tallyword.functions.vectors import EMBEDDING, describe_embedding
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.models.pages import PageExtractor, form_feed_pages
+from tallyword.operators.book_corpus import BookCorpus
 from tallyword.operators.completion import STAND_INS, Completer, reply_store
-from tallyword.operators.documents import chunk_pages, describe_parsed, layout_blocks, parse_files
+from tallyword.operators.documents import describe_parsed, layout_blocks, parse_files
 from tallyword.operators.nearest import approximately_nearest
 from tallyword.operators.partitioning import spread
-from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, answer_in_context, with_embedding
+from tallyword.operators.retrieval import Passages, PromptTemplate, answer_in_context, with_embedding
 from tallyword.plans.corpus import ANSWER_TEMPLATE
-from tallyword.sources.files import read_files, staged_files, unpack_stage
-from tallyword.sources.inputs import read_input, read_list
-from tallyword.sources.table import Table
+from tallyword.sources import storage
+from tallyword.sources.files import as_listed, read_files, staged_files, unpack_stage
+from tallyword.sources.inputs import input_path, read_input, read_list
 from tallyword.sources.workspace import new_folder
 
 BOOKS = "books/"
@@ -40,12 +41,12 @@ def parse_documents(
 ) -> DataFrame:
     """Parse every book file into a stored value of numbered pages, and describe what was stored."""
     files = read_files(spark, unpack_stage(spark, data_dir, BOOKS), name_filter)
-    parsed = _parsed_table(spark, out_dir or new_folder(spark, "books"))
-    return describe_parsed(parsed.replace(parse_files(files, extractor)))
+    corpus = BookCorpus(spark, out_dir or new_folder(spark, "books"))
+    return describe_parsed(corpus.parse_all(files, extractor, follows_input=not name_filter))
 
 
-def parse_scanned_documents(spark: SparkSession, data_dir: str, scan_reader: PageExtractor | None = None) -> DataFrame:
-    """Break books and invoices down into pages and layout blocks: headings, tables, fields and paragraphs.
+def parse_text_layout(spark: SparkSession, data_dir: str, scan_reader: PageExtractor | None = None) -> DataFrame:
+    """Break text files of books and invoices into pages and layout blocks: headings, tables, fields and paragraphs.
 
     Files that are not text go to `scan_reader`, such as a PDF or OCR library. None is bundled, so by default each
     of them gets one row of type 'unreadable'.
@@ -64,10 +65,30 @@ def page_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Those are the books that `parse_documents` left in `out_dir`, or else all that are plain text.
     """
-    out_dir = out_dir or new_folder(spark, "books")
-    stored = _parsed_table(spark, out_dir)
-    parsed = stored.read() if stored.exists() else parse_files(staged_files(spark, data_dir, BOOKS), form_feed_pages)
-    return chunk_table(spark, out_dir).replace(chunk_pages(parsed))
+    corpus = BookCorpus(spark, out_dir or new_folder(spark, "books"))
+    if corpus.parsed.exists():
+        _follow_stage(corpus, data_dir)
+    else:
+        corpus.parse_all(as_listed(staged_files(spark, data_dir, BOOKS)), form_feed_pages, follows_input=True)
+    return corpus.chunk_all()
+
+
+def sync_books(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    extractor: PageExtractor = form_feed_pages,
+    embedder: Embedder = HASHING_EMBEDDER,
+) -> DataFrame:
+    """Bring the parsed books, chunks and embeddings in `out_dir` up to date with the files in `folder`.
+
+    Only new and changed files are processed, and nothing is left of removed ones. Returns the stored chunks, with a
+    description of their embeddings and the number of the run that parsed their file.
+    """
+    corpus = BookCorpus(spark, out_dir)
+    corpus.sync(folder, extractor, embedder)
+    described = corpus.chunks.read().select("doc_path", "page_num", "chunk_text", *describe_embedding())
+    return described.join(corpus.parsed.read().select("doc_path", "parsed_in_run"), "doc_path")
 
 
 def rag_book_answer(
@@ -110,33 +131,38 @@ def ticket_page_retrieval_approx(
     out_dir: str | None = None,
     hits: int = 3,
     probes: int = 4,
+    min_share: float = 0.93,
     embedder: Embedder = HASHING_EMBEDDER,
 ) -> DataFrame:
-    """Helpful book pages for every distinct support request. More `probes` cost more and miss less."""
+    """Helpful book pages for every distinct support request.
+
+    The search starts with `probes` cells per request, and widens until a sample of the requests gets `min_share` of
+    the similarity of its best pages. With an `out_dir`, the cells are kept until the pages change.
+    """
     pages = book_library(spark, data_dir, out_dir, embedder)
     requests = read_input(spark, data_dir, "support_tickets").select("request").distinct()
     corpus = pages.table.read().select(*pages.ids, EMBEDDING)
-    return approximately_nearest(with_embedding(requests, "request", embedder), corpus, hits, embedder.width, probes)
+    index_dir = out_dir and f"{out_dir}/page_cells/version-{pages.table.version().number}-hits-{hits}"
+    asked = with_embedding(requests, "request", embedder)
+    return approximately_nearest(asked, corpus, hits, embedder.width, probes, min_share, index_dir)
 
 
 def book_library(spark: SparkSession, data_dir: str, out_dir: str | None, embedder: Embedder) -> Passages:
     """The embedded pages in `out_dir`. Books are parsed, chunked and embedded only as far as that is still to do."""
-    out_dir = out_dir or new_folder(spark, "books")
-    parsed, chunks = _parsed_table(spark, out_dir), chunk_table(spark, out_dir)
-    if not chunks.exists():
-        if not parsed.exists():
-            parsed.replace(parse_files(read_files(spark, unpack_stage(spark, data_dir, BOOKS)), form_feed_pages))
-        chunks.replace(chunk_pages(parsed.read()))
-    add_embeddings(chunks, "chunk_text", embedder)
+    corpus = BookCorpus(spark, out_dir or new_folder(spark, "books"))
+    if corpus.parsed.exists() or corpus.chunks.exists():
+        _follow_stage(corpus, data_dir)
+    else:
+        corpus.parse_all(read_files(spark, unpack_stage(spark, data_dir, BOOKS)), form_feed_pages, follows_input=True)
+    corpus.catch_up(embedder)
     source = F.concat("doc_path", F.lit("#"), "page_num")
     passage = F.concat(F.lit("Page "), "page_num", F.lit(": "), "chunk_text")
-    return Passages(chunks, embedder, ["doc_path", "page_num"], source, ";", passage)
-
-
-def chunk_table(spark: SparkSession, out_dir: str) -> Table:
-    """The table of book pages in a job's folder."""
-    return Table(spark, f"{out_dir}/book_chunks")
+    return Passages(corpus.chunks, embedder, ["doc_path", "page_num"], source, ";", passage)
 
 
-def _parsed_table(spark: SparkSession, out_dir: str) -> Table:
-    return Table(spark, f"{out_dir}/documents_parsed")
+def _follow_stage(corpus: BookCorpus, data_dir: str) -> None:
+    """Take in what has changed among the staged books, if the corpus was made of those and they are at hand."""
+    at_hand = storage.exists(corpus.spark, input_path(data_dir, "stage_files"))
+    if at_hand and corpus.parsed.version().notes.get("follows_input"):
+        files = as_listed(staged_files(corpus.spark, data_dir, BOOKS))
+        corpus.follow(files, lambda _: files, form_feed_pages)

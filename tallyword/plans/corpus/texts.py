@@ -1,6 +1,5 @@
 """Models over a whole table of documents: completion, summaries, embeddings and retrieval."""
 
-import math
 from functools import partial
 
 import numpy as np
@@ -16,14 +15,20 @@ from tallyword.operators.completion import STAND_INS, Call, Completer, chat, rep
 from tallyword.operators.json_profile import profile_keys
 from tallyword.operators.nearest import nearest, nearest_in_index
 from tallyword.operators.partitioning import side_by_side, spread
-from tallyword.operators.retrieval import Passages, PromptTemplate, add_embeddings, answer_in_context, append_embedded
+from tallyword.operators.retrieval import (
+    Passages,
+    PromptTemplate,
+    add_embeddings,
+    answer_in_context,
+    append_embedded,
+    with_embedding,
+)
 from tallyword.plans.corpus import ANSWER_TEMPLATE
+from tallyword.sources.deliveries import follow_input
 from tallyword.sources.inputs import read_input
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
-_MAX_COMMITS = 200
-
 
 def bulk_complete(
     spark: SparkSession,
@@ -32,16 +37,14 @@ def bulk_complete(
     instruction: str = "Summarize: ",
     model: str = "last-words",
     completer: Completer = STAND_INS,
-    rows_per_commit: int = 250_000,
 ) -> DataFrame:
     """Complete `instruction` plus each whole document, paying once per distinct prompt.
 
     Replies are stored step by step. Run again with the same `out_dir`, it sends only the prompts that have none.
     """
     documents = read_input(spark, data_dir, "documents")
-    commits = min(math.ceil(documents.count() / rows_per_commit), _MAX_COMMITS)
     prompt = chat(F.concat(F.lit(instruction), "text"))
-    answered = completer.complete(documents, prompt, Call(model), store=reply_store(out_dir), commits=commits)
+    answered = completer.complete(documents, prompt, Call(model), store=reply_store(out_dir))
     return answered.select("doc_id", "completion.response")
 
 
@@ -54,11 +57,16 @@ def summarize_documents(spark: SparkSession, data_dir: str, summarizer: Summariz
 def embed_corpus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder: Embedder = HASHING_EMBEDDER
 ) -> DataFrame:
-    """Store the documents, then add a column of unit-length embeddings to that table."""
+    """Store the documents, then add a column of unit-length embeddings to that table.
+
+    Run again with the same `out_dir`, it embeds only the documents that are new or changed.
+    """
     table = Table(spark, f"{out_dir or new_folder(spark, 'corpus')}/documents")
-    if not table.exists():
+    if table.exists():
+        _refresh(table, read_input(spark, data_dir, "documents"), embedder, unit_length=True)
+    else:
         table.replace(read_input(spark, data_dir, "documents"))
-    add_embeddings(table, "text", embedder, unit_length=True)
+        add_embeddings(table, "text", embedder, unit_length=True)
     return table.read().select("doc_id", count_terms("text").alias("token_count"), "embedding")
 
 
@@ -72,10 +80,10 @@ def rag_text_answer(
     model: str = "best-excerpt",
     completer: Completer = STAND_INS,
 ) -> DataFrame:
-    """Answer each question in `benchmark` from its nearest documents, which are embedded once per `out_dir`."""
+    """Answer each question in `benchmark` from its nearest documents, each embedded once per `out_dir`."""
     table = Table(spark, f"{out_dir or new_folder(spark, 'corpus')}/documents")
     if table.exists():
-        add_embeddings(table, "text", embedder)
+        _refresh(table, read_input(spark, data_dir, "documents"), embedder)
     else:
         append_embedded(table, read_input(spark, data_dir, "documents"), "text", embedder)
     passage = F.concat(F.lit("Law "), "doc_id", F.lit(" - "), "source", F.lit(": "), "text")
@@ -122,3 +130,10 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys the JSON properties of each event type have, and what they hold when read as integers."""
     events = read_input(spark, data_dir, "events")
     return profile_keys(events, "props", by=["event_type"]).withColumnRenamed("row_count", "event_count")
+
+
+def _refresh(table: Table, documents: DataFrame, embedder: Embedder, unit_length: bool = False) -> None:
+    """Bring stored documents and their embeddings up to date with the input."""
+    add_embeddings(table, "text", embedder, unit_length)
+    scaled = table.version().notes["unit_length"]
+    follow_input(table, documents, "doc_id", lambda new: with_embedding(new, "text", embedder, scaled))

@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -47,9 +48,11 @@ def list_files(spark: SparkSession, root: str, name_filter: str | None = None) -
     return _scan(spark, spark.read, root, name_filter).drop("content")
 
 
-def read_files(spark: SparkSession, root: str, name_filter: str | None = None) -> DataFrame:
-    """The listing of `root` with each file's bytes as `content`."""
-    return pack_small_files(_scan(spark, spark.read, root, name_filter))
+def read_files(
+    spark: SparkSession, root: str, name_filter: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """The listing of `root` with each file's bytes as `content`. Files older than `since` (UTC) are not opened."""
+    return pack_small_files(_scan(spark, spark.read, root, name_filter, since))
 
 
 def watch_files(
@@ -92,6 +95,17 @@ def staged_files(spark: SparkSession, data_dir: str, folder: str = "", ending: s
     return read_input(spark, data_dir, "stage_files").where(path.startswith(folder) & path.endswith(ending))
 
 
+def as_listed(staged: DataFrame) -> DataFrame:
+    """Rows of `stage_files` as `read_files` gives them once they are laid out, but for their address."""
+    seconds = F.timestamp_diff("SECOND", F.expr(UNIX_EPOCH), "last_modified")
+    return staged.where(F.length("content") > 0).select(
+        "relative_path",
+        F.length("content").cast("bigint").alias("file_size"),
+        F.timestamp_add("SECOND", seconds, F.expr(UNIX_EPOCH)).alias("last_modified"),
+        "content",
+    )
+
+
 def unpack_stage(spark: SparkSession, data_dir: str, folder: str = "") -> str:
     """Lay out one folder of the `stage_files` input as real files, and return the root they lie under."""
     root = new_folder(spark, "stage")
@@ -105,10 +119,16 @@ def _arrivals(spark: SparkSession, columns: str, files_per_batch: int) -> DataSt
 
 
 def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, name_filter: str | None
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    root: str,
+    name_filter: str | None,
+    since: datetime | None = None,
 ) -> DataFrame:
     with parallel_listing(spark):
         files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_filter or "*")
+    if since:
+        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
     on_disk = F.substr("path", F.lit(len(storage.full_path(spark, root).rstrip("/")) + 2))
     decoded = F.try_url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))
     return files.select(

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyword.functions.vectors import describe_embedding
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.models.invoice_fields import InvoiceExtractor, labelled_fields
 from tallyword.models.pages import PageExtractor, form_feed_pages
+from tallyword.operators.book_corpus import BookCorpus
 from tallyword.operators.documents import chunk_pages, parse_files
 from tallyword.operators.partitioning import cached, side_by_side
 from tallyword.operators.retrieval import append_embedded
-from tallyword.plans.corpus.books import BOOKS, chunk_table
+from tallyword.plans.corpus.books import BOOKS
 from tallyword.plans.invoices.extraction import INVOICES, invoice_headers
 from tallyword.plans.support.loads import TICKET_RECORDS, TICKETS
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
@@ -69,7 +71,7 @@ def start_book_ingest(
     embedder: Embedder = HASHING_EMBEDDER,
 ) -> StreamingQuery:
     """Append the embedded pages of each new book in `inbox` to the table that retrieval from `out_dir` reads."""
-    chunks = chunk_table(spark, out_dir)
+    chunks = BookCorpus(spark, out_dir).chunks
 
     def store(files: DataFrame, load_id: str) -> None:
         pages = chunk_pages(parse_files(pack_small_files(files), extractor))
@@ -99,14 +101,8 @@ def book_chunks_refresh(
 ) -> DataFrame:
     """Replay the staged books as arriving files, and describe each stored page and its embedding."""
     out_dir = _replay(staged_files(spark, data_dir, BOOKS), start_book_ingest, out_dir, waves)
-    filled = F.array_size(F.array_remove("embedding", F.lit(0).cast("float")))
-    return chunk_table(spark, out_dir).read().select(
-        "doc_path",
-        "page_num",
-        F.length("chunk_text").alias("chunk_length"),
-        F.coalesce(filled, F.lit(0)).alias("filled_slots"),
-        (F.array_position("embedding", F.array_max("embedding")) - 1).cast("int").alias("top_slot"),
-    )
+    chunks = BookCorpus(spark, out_dir).chunks.read()
+    return chunks.select("doc_path", "page_num", F.length("chunk_text").alias("chunk_length"), *describe_embedding())
 
 
 def _load_history(records: DataFrame) -> DataFrame:

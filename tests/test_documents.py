@@ -53,7 +53,7 @@ def test_an_extractor_that_raises_marks_the_file_and_not_the_job(spark, store):
 
 
 def test_pages_are_broken_into_layout_blocks(spark, store):
-    blocks = books.parse_scanned_documents(spark, store)
+    blocks = books.parse_text_layout(spark, store)
     assert rows_of(blocks.where(F.col("doc_path").startswith("books/"))) == [
         ("books/a.txt", 2, 0, "paragraph", "é🙂"),
         ("books/b.md", 0, 0, "heading", "# Title"),
@@ -69,12 +69,12 @@ def test_pages_are_broken_into_layout_blocks(spark, store):
 
 def test_a_book_of_very_many_pages_is_broken_down_whole(spark, tmp_path):
     data_dir = write_inputs(tmp_path, stage_files=stage({"books/long.txt": "# Title\n\nSome text.\f" * 100_000}))
-    kinds = books.parse_scanned_documents(spark, data_dir).groupBy("block_type").count()
+    kinds = books.parse_text_layout(spark, data_dir).groupBy("block_type").count()
     assert rows_of(kinds) == [("heading", 100_000), ("paragraph", 100_000)]
 
 
 def test_only_scans_go_to_the_scan_reader(spark, store):
-    blocks = books.parse_scanned_documents(spark, store, python_extractor(lambda content: ["recognized"]))
+    blocks = books.parse_text_layout(spark, store, python_extractor(lambda content: ["recognized"]))
     recognized = blocks.where(F.col("block_text") == "recognized")
     assert rows_of(recognized, "doc_path") == [("books/scan.tif",), ("invoices/scan.tif",)]
 
