@@ -1,25 +1,13 @@
-"""The tables, views and model functions for people who work in SQL.
+"""The tables, views and functions for people who work in SQL."""
 
-Model functions in SQL are called row by row, whenever Spark evaluates them. That suits exploration. For a whole table,
-use the Completer, which sends each prompt once and stores the replies.
-"""
-
-import json
-from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tallyword.functions.python import text_udf, value_udf
-from tallyword.functions.text import NEGATED_PHRASE, WORD
-from tallyword.models.chat import Message, Options
-from tallyword.models.embedding import HASHING_EMBEDDER, Embedder, embedding_udf
-from tallyword.models.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
-from tallyword.models.summary import pick_key_sentences
-from tallyword.models.tokens import tokens_in
-from tallyword.models.translation import GlossaryTranslator
-from tallyword.operators.completion import STAND_INS, Completer
+from tallyword.functions.sql_expression import SqlExpression
+from tallyword.functions.vectors import cosine_similarity
+from tallyword.models.sql_functions import SqlModels
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.plans.restaurant.views import publish_views
 from tallyword.plans.support.translation import glossary_translator
@@ -28,42 +16,24 @@ from tallyword.sources.inputs import INPUT_COLUMNS, input_path, read_input
 from tallyword.sources.restaurant_schema import RAW_TABLES
 from tallyword.sources.table import tables_in
 
-# Functions that Spark inlines into the query: name -> (parameters, body). Later ones use earlier ones.
 _EXPRESSIONS = {
-    "day_of_week": ("day DATE", "dayofweek(day) - 1"),
-    "time_from_parts": ("hours INT, minutes INT, seconds INT", "hours * 3600 + minutes * 60 + seconds"),
-    "timestamp_from_parts": ("day DATE, seconds INT", "timestampadd(SECOND, seconds, CAST(day AS TIMESTAMP_NTZ))"),
-    "dot_product": (
-        "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>",
-        """if(size(a) <> size(b), raise_error('vectors differ in width'),
-            aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, product) -> total + product))""",
-    ),
-    "cosine_similarity": (
-        "a ARRAY<DOUBLE>, b ARRAY<DOUBLE>",
-        "try_divide(dot_product(a, b), sqrt(dot_product(a, a) * dot_product(b, b)))",
-    ),
-    "words": ("text STRING", f"transform(regexp_extract_all(text, r'{WORD}', 0), word -> lower(word))"),
-    "praise": ("text STRING", f"array_size(filter(words(text), word -> word IN {tuple(POSITIVE_WORDS)}))"),
-    "complaints": ("text STRING", f"array_size(filter(words(text), word -> word IN {tuple(NEGATIVE_WORDS)}))"),
-    "negated_phrases": ("text STRING", f"""array_join(regexp_extract_all(text, r"{NEGATED_PHRASE}", 0), ' ')"""),
-    "sentiment": (
-        "text STRING",
-        """(praise(text) - complaints(text) - 2 * (praise(negated_phrases(text)) - complaints(negated_phrases(text))))
-            / (praise(text) + complaints(text) + 1)""",
-    ),
-    "closest_label": (
-        "said ARRAY<STRING>, labels ARRAY<STRING>",
-        f"""array_min(transform(labels, (label, place) -> struct(
-            -size(array_intersect(said, regexp_extract_all(lower(label), r'{WORD}', 0))), place, label))).label""",
+    "day_of_week": SqlExpression("day DATE", "dayofweek(day) - 1"),
+    "time_from_parts": SqlExpression("hours INT, minutes INT, seconds INT", "hours * 3600 + minutes * 60 + seconds"),
+    "timestamp_from_parts": SqlExpression(
+        "day DATE, seconds INT", "timestampadd(SECOND, seconds, CAST(day AS TIMESTAMP_NTZ))"
     ),
-    "classify_text": ("text STRING, labels ARRAY<STRING>", "nvl2(text, closest_label(words(text), labels), NULL)"),
+    "cosine_similarity": cosine_similarity,
 }
 
 
-def open_for_sql(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
+def open_for_sql(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, models: SqlModels = SqlModels()
+) -> None:
     """Make the tables in a folder, the restaurant views over them and all functions available to `spark.sql`.
 
-    `data_dir` may hold input tables, or be the `out_dir` in which jobs have stored theirs.
+    `data_dir` may hold input tables, or be the `out_dir` in which jobs have stored theirs. The functions are those of
+    `models`, and cosine_similarity(a, b), day_of_week(day), time_from_parts(hours, minutes, seconds) and
+    timestamp_from_parts(day, seconds).
     """
     present = [name for name in INPUT_COLUMNS if storage.exists(spark, input_path(data_dir, name))]
     stored = tables_in(spark, data_dir)
@@ -73,41 +43,8 @@ def open_for_sql(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
         table.read().createOrReplaceTempView(f"`{name}`")
     if "pos_orders" in present or RAW_TABLES.keys() <= stored.keys():
         publish_views(spark, data_dir, as_of)
-    register_functions(spark, translator=glossary_translator(spark, data_dir) if "lookups" in present else None)
-
-
-def register_functions(
-    spark: SparkSession,
-    completer: Completer = STAND_INS,
-    embedder: Embedder = HASHING_EMBEDDER,
-    translator: GlossaryTranslator | None = None,
-) -> None:
-    """Define these functions in the session. Each gives null for a null argument.
-
-    complete(model, prompt or messages [, options as JSON]) and try_complete(...), which gives null for a failure;
-    sentiment(text), summarize(text), classify_text(text, labels), count_tokens(vocabulary, text), embed_text(text);
-    translate_text(text, source or '', target), if there is a translator; cosine_similarity(a, b);
-    day_of_week(day), time_from_parts(h, m, s) and timestamp_from_parts(day, seconds).
-    """
-    for name, (parameters, body) in _EXPRESSIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
-    complete = partial(_complete, completer)
-    spark.udf.register("complete", value_udf(complete, "string"))
-    spark.udf.register("try_complete", value_udf(partial(_or_null, complete), "string"))
-    spark.udf.register("summarize", text_udf(lambda texts: pick_key_sentences(texts).field("summary"), "string"))
-    spark.udf.register("count_tokens", value_udf(tokens_in, "bigint"))
-    spark.udf.register("embed_text", embedding_udf(embedder))
-    if translator:
-        spark.udf.register("translate_text", value_udf(translator.as_function(), "string"))
-
-
-def _complete(completer: Completer, model: str, prompt: str | list[Message], options: str = "{}") -> str:
-    messages = [Message(role="user", content=prompt)] if isinstance(prompt, str) else prompt
-    return completer.reply(model, messages, Options.of(json.loads(options)))
-
-
-def _or_null(function: Callable, *arguments: object) -> object:
-    try:
-        return function(*arguments)
-    except Exception:
-        return None
+    if "lookups" in present and not models.translator:
+        models = replace(models, translator=glossary_translator(spark, data_dir))
+    models.register(spark)
+    for name, expression in _EXPRESSIONS.items():
+        expression.register(spark, name)
