@@ -6,7 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyword.kpi import load_checks, trends
+from tallyword.kpi import ledgers, load_checks, trends
 from tallyword.operators.audits import KeyCheck, audit_keys, audit_values
 from tallyword.operators.joins import union_all
 from tallyword.plans.restaurant import DEFAULT_AS_OF
@@ -60,3 +60,14 @@ def domain_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return strays.select(F.lit(delivered_name(spec.name)).alias("table_name"), "*")
 
     return union_all(findings(spec) for spec in FACTS if spec.allowed_values)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, per restaurant and month, the gap between the two revenues of the views: order and line totals."""
+    read = partial(read_restaurant, spark, data_dir)
+    return ledgers.revenue_reconciliation(read("orders"), read("order_items"))
+
+
+def inventory_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running stock of every restaurant and item, day by day, from purchases, usage, waste and adjustments."""
+    return ledgers.stock_ledger(read_restaurant(spark, data_dir, "inventory_transactions"))

@@ -11,10 +11,11 @@ from tallyword.session import start_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose JVM takes ASCII as its charset, as it does in a container without a locale."""
     jvm = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII"}
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", **jvm})
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", **warehouse, **jvm})
     session.sparkContext.setLogLevel("OFF")
     return session
 

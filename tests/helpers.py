@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 from hashlib import md5
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -62,6 +63,17 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_started_by(spark, action):
+    """How many Spark jobs an action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -6,15 +6,15 @@ from tallyword.catalog import jobs
 from tallyword.sources.inputs import INPUT_COLUMNS
 from tests.helpers import write_inputs
 
-# Reports that have a row per table, scope, view or question, whatever the data.
+# Reports that have a row per table, scope or view, whatever the data.
 FIXED_ROWS = {
     "analytics_views_publish": 20,
     "declared_key_audit": 14,
     "recent_item_coverage": 2,
     "recent_order_summary": 3,
     "recent_orders_append": 2,
+    "restaurant_catalog_build": 30,
     "restaurant_fact_load": 4,
-    "staff_question_answers": 3,
 }
 
 

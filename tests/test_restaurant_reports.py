@@ -1,9 +1,11 @@
 """Every restaurant report against its SQL statement, and the shape of its plan."""
 
+import re
+
 import pytest
 
-from tallyword.plans.restaurant import audits, loads, samples, views
-from tests.helpers import assert_matches_statement, plan_of
+from tallyword.plans.restaurant import audits, database, loads, samples, views
+from tests.helpers import assert_matches_statement, jobs_started_by, plan_of, rows_of
 
 READ_ONLY = [
     *views.ALL_TIME_VIEWS,
@@ -14,6 +16,8 @@ READ_ONLY = [
     audits.location_day_coverage,
     audits.declared_key_audit,
     audits.domain_value_audit,
+    audits.revenue_reconciliation,
+    audits.inventory_stock_ledger,
 ]
 WRITING = [
     views.analytics_views_publish,
@@ -61,3 +65,42 @@ def test_period_and_status_reach_the_scan(spark, tiny_data, settings):
     plan = plan_of(views.top_items(spark, tiny_data))
     assert "EqualTo(status,Completed)" in plan and "GreaterThanOrEqual(order_date,2024-12-20)" in plan
     assert "notes" not in plan and "modifications" not in plan
+
+
+def test_publishing_the_views_reads_no_table(spark, tiny_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert jobs_started_by(spark, lambda: views.publish_views(spark, tiny_data)) == 0
+    assert jobs_started_by(spark, spark.table("top_items").collect) > 0
+
+
+@pytest.mark.parametrize("threshold, narrowing", [("10m", "LeftSemi"), ("-1", "Subquery")])
+def test_the_dashboard_narrows_the_lines_before_it_sums_them(spark, tiny_data, settings, threshold, narrowing):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    dashboard = views.executive_dashboard(spark, tiny_data)
+    assert narrowing in re.search(r"(?s)partial_sum\(line_total.*?FileScan", plan_of(dashboard))[0]
+    assert_matches_statement(dashboard, "executive_dashboard", tiny_data)
+
+
+def test_views_of_recent_periods_open_only_the_recent_stored_months(spark, tiny_data, tmp_path):
+    loads.restaurant_schema_setup(spark, tiny_data, str(tmp_path))
+    loads.restaurant_fact_load(spark, tiny_data, str(tmp_path))
+    months = {re.search(r"=(\d+)/", file)[1] for file in views.peak_hours(spark, str(tmp_path)).inputFiles()}
+    assert min(months) == "202412"
+    for view in views.AS_OF_VIEWS:
+        assert_matches_statement(view(spark, str(tmp_path)), view.__name__, tiny_data)
+
+
+def test_a_new_session_reads_the_same_views_from_the_catalog(spark, any_data, tmp_path):
+    report = database.restaurant_catalog_build(spark, any_data, str(tmp_path / "a folder")).collect()
+    visitor = spark.newSession()
+    assert sorted(row.object_type for row in report) == ["table"] * 10 + ["view"] * 20
+    for schema, name, kind, row_count, revenue_sum in report:
+        rows = visitor.table(f"{schema}.{name}").toArrow()
+        revenues = rows["total_revenue"].drop_null().to_pylist() if "total_revenue" in rows.column_names else []
+        assert (row_count, revenue_sum) == (rows.num_rows, sum(revenues) if revenues else None)
+        if kind == "view":
+            assert_matches_statement(rows, name, any_data)
+            assert visitor.table(f"{schema}.{name}").dtypes == getattr(views, name)(spark, any_data).dtypes
+
+    visitor.sql("INSERT INTO raw_data.orders (location_id, status, total_amount) VALUES ('new', 'Completed', 5)")
+    assert rows_of(visitor.table("analytics.daily_revenue").where("location_id = 'new'"), "daily_revenue") == [(5,)]
