@@ -22,21 +22,21 @@ from tallyword.operators.ranking import first_per_group
 
 # Comparisons grow with the number of texts in a tile, so even a short one counts for something.
 _BYTES_PER_TEXT = 512
+_MISSED_PAIRS, _LONGEST_BAND = 1 / 250_000, 16
 
 
 def near_duplicate_groups(
     documents: DataFrame,
-    threshold: float = 0.85,
+    threshold: float = 0.8,
     width: int = 5,
     bands: int = 32,
-    band_size: int = 6,
     block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Each row gives doc_id, n_shingles, component_id (the smallest doc_id that links reach) and kept (it is its own).
-    Every link is confirmed on the full sets. With the defaults, a pair right at the threshold shares no band about
-    once in four million times. `block_bytes` bounds the text in a task.
+    Every link is confirmed on the full sets. The `bands` are as long as they can be while a pair right at the
+    threshold shares none of them under once in 250,000 times. `block_bytes` bounds the text in a task.
 
     Words are cut at ASCII white space and A to Z lower-cased. A text with fewer than `width` words is one shingle.
     A null or blank text has none and is linked with nothing. So is a row without a doc_id, which is kept and has no
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("member"), "text")
     sketched = map_texts(
         texts,
-        partial(_sketch, width=width, bands=bands, band_size=band_size),
+        partial(_sketch, width=width, bands=bands, band_size=_band_size(threshold, bands)),
         "n_shingles bigint, digest binary, buckets array<bigint>",
         keep=["doc_id", "member", (F.octet_length("text") + _BYTES_PER_TEXT).alias("weight")],
     )
@@ -69,6 +69,11 @@ def near_duplicate_groups(
     )
 
 
+def _band_size(threshold: float, bands: int) -> int:
+    sizes = range(1, _LONGEST_BAND + 1)
+    return max((size for size in sizes if (1 - threshold**size) ** bands < _MISSED_PAIRS), default=1)
+
+
 def _sketch(batch: pa.RecordBatch, width: int, bands: int, band_size: int) -> Columns:
     sets = ShingleSets(batch["text"], width)
     by_band = sets.sketches(bands * band_size).reshape(-1, band_size)
