@@ -64,7 +64,7 @@ def remove_repeated_spans(
 
     segments = _segments_with_shared_anchors(texts, length, buckets, crowded_segments)
     repeats = shuffle_records(
-        texts.join(segments, _DOCUMENT),
+        _in_fixed_order(texts.join(segments, _DOCUMENT)),
         partial(_emit_segments, length=length, buckets=buckets),
         buckets,
         partial(_find_repeats, length=length),
@@ -83,7 +83,7 @@ def remove_repeated_spans(
 def _segments_with_shared_anchors(texts: DataFrame, length: int, buckets: int, crowded_segments: int) -> DataFrame:
     """For each document, the list of its segments that may hold a repeated window."""
     found = shuffle_records(
-        on_all_cores(texts),
+        _in_fixed_order(on_all_cores(texts)),
         partial(_emit_anchors, length=length, buckets=buckets),
         buckets,
         _keep_shared,
@@ -97,6 +97,11 @@ def _segments_with_shared_anchors(texts: DataFrame, length: int, buckets: int, c
     return flagged.groupBy(*_DOCUMENT).agg(F.collect_list(segment).alias("segments"))
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a segment is sent depends on its batch. A task that is run again must therefore make the same batches."""
+    return texts.sortWithinPartitions(*_DOCUMENT)
+
+
 def _emit_anchors(batches: Batches, length: int, buckets: int) -> Batches:
     """Of a batch's segments with one anchor, only the first goes to that anchor's bucket. The rest go anywhere."""
     for batch in in_portions(batches, 8 * _BYTES_AT_ONCE):
@@ -129,12 +134,17 @@ def _emit_segments(batches: Batches, length: int, buckets: int) -> Batches:
         segments = pa.RecordBatch.from_struct_array(batch["segments"].flatten())
         for name in _DOCUMENT:
             segments = segments.append_column(name, batch[name].take(rows))
-        distinct, copies = _set_copies_aside(_with_bytes(segments, data, bounds[rows] + segments["start"], length))
-        yield _routed(distinct.filter(pc.invert(distinct["crowded"])), copies, buckets)
+        positions = bounds[rows] + segments["start"]
+        for some in portions(segments["windows"].to_numpy() + length, 2 * _BYTES_AT_ONCE):
+            yield from _route_segments(_with_bytes(segments[some], data, positions[some], length), length, buckets)
+
 
-        crowded = distinct.filter(distinct["crowded"])
-        for some in portions(crowded["windows"].to_numpy(), _BYTES_AT_ONCE // length):
-            yield _routed(*_set_copies_aside(_single_windows(crowded[some], length)), buckets)
+def _route_segments(segments: pa.RecordBatch, length: int, buckets: int) -> Batches:
+    distinct, copies = _set_copies_aside(segments)
+    yield _routed(distinct.filter(pc.invert(distinct["crowded"])), copies, buckets)
+    crowded = distinct.filter(distinct["crowded"])
+    for some in portions(crowded["windows"].to_numpy(), _BYTES_AT_ONCE // length):
+        yield _routed(*_set_copies_aside(_single_windows(crowded[some], length)), buckets)
 
 
 def _with_bytes(segments: pa.RecordBatch, data: np.ndarray, positions: np.ndarray, length: int) -> pa.RecordBatch:

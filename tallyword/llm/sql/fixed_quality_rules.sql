@@ -19,7 +19,9 @@ repeated_runs AS (
     QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ),
 repeats AS (
-    SELECT doc_id, count(DISTINCT place + shift) AS covered FROM repeated_runs, range(3) AS shifts(shift) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place + shift) AS covered
+    FROM repeated_runs, range(3) AS shifts(shift)
+    GROUP BY doc_id
 )
 SELECT doc_id,
        len(words) AS n_words,

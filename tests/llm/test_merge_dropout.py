@@ -67,7 +67,8 @@ def test_dropout_lengthens_and_varies_as_the_library_s_sampling_does(codec, libr
 def test_the_seed_decides_and_partitions_do_not(spark):
     documents = corpus(spark, [prose(number) for number in range(12)])
     first = rows_of(encode_pieces(documents, seed=1))
-    assert first == rows_of(encode_pieces(documents.repartition(5), seed=1)) != rows_of(encode_pieces(documents, seed=2))
+    assert first == rows_of(encode_pieces(documents.repartition(5), seed=1))
+    assert first != rows_of(encode_pieces(documents, seed=2))
 
 
 def test_odd_rows_and_no_rows_make_the_round_trip(spark):

@@ -66,7 +66,8 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     at_threshold, below = [counting(0, 104), counting(0, 89)], [counting(500, 604), counting(500, 588)]
     chain = [counting(1000 + 8 * step, 1104 + 8 * step) for step in (2, 0, 3, 1)]
     groups = near_duplicate_groups(corpus(spark, [*at_threshold, *below, *chain, "A b", "a\tB", "a b c", "É", "é"]))
-    assert [row.component_id for row in groups.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12]
+    components = [row.component_id for row in groups.orderBy("doc_id").collect()]
+    assert components == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12]
 
 
 @pytest.mark.parametrize("block_bytes", [2 << 20, 12_000])

@@ -53,7 +53,8 @@ def test_a_url_gives_a_host_and_a_section(spark):
 def test_sites_decide_when_texts_cannot_and_sparse_ones_are_shrunk(spark):
     # Host, path, documents, and how many of them are good.
     sites = [("good", "a", 60, 58), ("good", "b", 60, 57), ("good", "spam", 60, 3), ("fine", "a", 90, 85)]
-    sites += [("bad", "a", 60, 2), ("bad", "b", 60, 4), ("bad", "new", 0, 0), ("good", "new", 0, 0), ("tiny", "a", 1, 0)]
+    sites += [("bad", "a", 60, 2), ("bad", "b", 60, 4)]
+    sites += [("bad", "new", 0, 0), ("good", "new", 0, 0), ("tiny", "a", 1, 0)]
     labelled = [(host, path, int(at < good)) for host, path, size, good in sites for at in range(size)]
     rows = [(number, "The same text.", path, host) for number, (host, path, *_) in enumerate([*sites, *labelled])]
     labels = frame(spark, LABELS, [(len(sites) + at, quality) for at, (*_, quality) in enumerate(labelled)])
