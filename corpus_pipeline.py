@@ -50,9 +50,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and those that are in no group.
 
-    From here on an id names one document: of rows that repeat one, the first by text stays, and rows without one go.
+    Near duplicates share 80% of their five-word shingles. From here on an id names one document: of rows that repeat
+    one, the first by text stays, and rows without one go.
     """
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    kept = near_duplicate_groups(docs, threshold=0.8, width=5).where("kept").select("doc_id")
     return first_per_group(docs.select(*COLUMNS).join(kept, "doc_id", "semi"), ["doc_id"], COLUMNS[1:])
 
 
