@@ -14,13 +14,14 @@ from pyspark import SparkFiles
 
 from tallyword.llm.arrays import changes, codes_of, first_appearances, hash_columns, runs
 from tallyword.llm.texts import list_array
+from tallyword.sources.task_files import locate
 
 _OPEN_SHARDS = 16_384
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Maps keys to rows of `width` counts. `folder` is a URI that all executors can reach.
+    """Maps keys to rows of `width` counts. `folder` is a full path that all executors can reach.
 
     Few rows are distinct, so a shard holds each of them once, and beside each key only the number of its row.
     """
@@ -37,7 +38,7 @@ class HashArrays:
         arrays = {"keys": keys, "codes": _narrowed(codes), "rows": _narrowed(distinct)}
         content = pa.record_batch({name: list_array(values, [len(values)]) for name, values in arrays.items()})
 
-        files, path = _locate(f"{self.folder}/{shard}.arrow")
+        files, path = locate(f"{self.folder}/{shard}.arrow")
         files.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid4().hex}.draft"
         with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, content.schema) as writer:
@@ -79,17 +80,13 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 @lru_cache(_OPEN_SHARDS)
-def _mapped(uri: str) -> list[np.ndarray]:
+def _mapped(file: str) -> list[np.ndarray]:
     """A shard's arrays, or none. The workers of a machine share their pages."""
-    files, path = _locate(uri)
+    files, path = locate(file)
     if files.get_file_info(path).type == fs.FileType.NotFound:
         if files.get_file_info(path.rpartition("/")[0]).type == fs.FileType.NotFound:
-            raise FileNotFoundError(f"this executor cannot see the folder of {uri}")
+            raise FileNotFoundError(f"this executor cannot see the folder of {file}")
         return []
     if not isinstance(files, fs.LocalFileSystem):
         path = _fetched(files, path)

@@ -52,7 +52,7 @@ def train_ngram_model(
         storage.make_folder(spark, f"{folder}/{name}")
         busy = min(spark.sparkContext.defaultParallelism, 16 * entries // shard_entries)
         shards = max(1, busy, math.ceil(entries / shard_entries))
-        return HashArrays(storage.uri(spark, f"{folder}/{name}"), shards, width)
+        return HashArrays(storage.full_path(spark, f"{folder}/{name}"), shards, width)
 
     source = on_all_cores(documents.select("text"))
     vocabulary = _count_vocabulary(source, new_table, hot_count=max(1, shard_entries // 8))

@@ -109,7 +109,7 @@ def test_a_model_is_never_written_over(spark, tmp_path):
 
 def test_shards_in_a_remote_store_are_fetched_once_and_mapped(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(hash_arrays, "_locate", lambda uri: (store, uri.removeprefix("store://")))
+    monkeypatch.setattr(hash_arrays, "locate", lambda path: (store, path.removeprefix("store://")))
     monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
     table = hash_arrays.HashArrays("store://counts", shards=2, width=1)
     table.write(0, np.array([2, 8], np.uint64), [np.array([70_000, 1])])
