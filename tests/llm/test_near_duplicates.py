@@ -21,11 +21,11 @@ def shingles_of(text):
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
-def by_all_pairs(rows):
+def by_all_pairs(rows, percent=80):
     sets = [(row[0], shingles_of(row[1])) for row in rows]
     group = {doc_id: doc_id for doc_id, _ in sets}
     for (one, first), (other, second) in combinations(sets, 2):
-        if None not in (one, other) and first and 100 * len(first & second) >= 85 * len(first | second):
+        if None not in (one, other) and first and 100 * len(first & second) >= percent * len(first | second):
             merged = group[one], group[other]
             group = {doc_id: min(merged) if own in merged else own for doc_id, own in group.items()}
     return bag([(doc_id, len(shingles), group[doc_id], group[doc_id] == doc_id) for doc_id, shingles in sets])
@@ -65,18 +65,20 @@ def test_agreeing_bins_concentrate_around_the_similarity(size):
 def test_the_threshold_is_exact_and_links_chain(spark):
     at_threshold, below = [counting(0, 104), counting(0, 89)], [counting(500, 604), counting(500, 588)]
     chain = [counting(1000 + 8 * step, 1104 + 8 * step) for step in (2, 0, 3, 1)]
-    groups = near_duplicate_groups(corpus(spark, [*at_threshold, *below, *chain, "A b", "a\tB", "a b c", "É", "é"]))
+    texts = [*at_threshold, *below, *chain, "A b", "a\tB", "a b c", "É", "é"]
+    groups = near_duplicate_groups(corpus(spark, texts), threshold=0.85)
     components = [row.component_id for row in groups.orderBy("doc_id").collect()]
     assert components == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8, 10, 11, 12]
 
 
-@pytest.mark.parametrize("block_bytes", [2 << 20, 12_000])
-def test_large_groups_lose_no_link_when_they_are_tiled(spark, block_bytes):
+@pytest.mark.parametrize("percent, block_bytes", [(85, 2 << 20), (85, 12_000), (80, 12_000)])
+def test_large_groups_lose_no_link_when_they_are_tiled(spark, percent, block_bytes):
     draw, original, footer = random.Random(0), prose("original", 150), prose("footer", 90)
     texts = [edited(original, draw.randint(0, 4), draw) for _ in range(150)]
     texts += [f"{prose(number % 50, 20)} {footer} {number}" for number in range(60)]
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
-    assert bag(near_duplicate_groups(corpus(spark, rows), block_bytes=block_bytes)) == by_all_pairs(rows)
+    groups = near_duplicate_groups(corpus(spark, rows), percent / 100, block_bytes=block_bytes)
+    assert bag(groups) == by_all_pairs(rows, percent)
 
 
 def test_odd_rows_and_no_rows(spark):
