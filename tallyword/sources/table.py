@@ -10,6 +10,7 @@ A change may be split into parts, such as months, each in a subfolder. Readers c
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -59,15 +60,12 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the latest. A table that was never written is at version 0."""
-        if number is None:
-            record = storage.last_match(self.spark, f"{self.path}/versions/*.json")
-        else:
-            record = self._record_path(number)
-        return Version(**json.loads(storage.read_file(self.spark, record))) if record else Version()
+        number = number or self._latest_number()
+        return Version(**json.loads(storage.read_file(self.spark, self._record_path(number)))) if number else Version()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self.version().number > 0
+        return storage.exists(self.spark, self._record_path(1))
 
     def holds(self, load_id: str) -> bool:
         """Whether the load or rewrite of this id is part of the table."""
@@ -126,32 +124,25 @@ class Table:
         """Leave notes without changing a row."""
         self._commit(self.version(), None, notes)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], newest_by: str | None = None, load_id: str | None = None
-    ) -> None:
-        """Insert `rows`, replacing stored rows that have the same keys. Null is a key like any other.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
+        """Insert `rows`, whose keys must be unique, replacing stored rows of those keys. Null is a key like any other.
 
-        Without `newest_by`, the keys of `rows` must be unique. With it, each key keeps the row whose value in that
-        column is highest, and the stored row on a tie. Only the files that hold one of the keys are rewritten, in
-        key order, so that ranges of keys that no longer change come to rest in files of their own.
+        Only the files that hold one of the keys are rewritten, in key order, so that ranges of keys that no longer
+        change come to rest in files of their own. That suits summaries by date; for scattered keys there is KeyedLog.
         """
         current = self.version()
         if load_id in current.loads:
             return
         schema = current.schema or rows.schema.jsonValue()
         incoming = _in_table_order(rows, schema)
-        touched, untouched = self._split_files(self._scan(schema, current.paths), incoming.select(*keys).distinct())
-        precedence = [F.desc("_incoming")]
-        if newest_by:
-            incoming = first_per_group(incoming, keys, [F.desc(newest_by)])
-            precedence = [F.desc(newest_by), F.asc("_incoming")]
+        touched, untouched = self._split_files(self._scan(schema, current.paths), incoming.select(*keys))
         candidates = (
             self._scan(schema, touched)
             .withColumn("_incoming", F.lit(False))
             .unionByName(incoming.withColumn("_incoming", F.lit(True)))
             .repartitionByRange(*keys)
         )
-        merged = first_per_group(candidates, keys, precedence).drop("_incoming")
+        merged = first_per_group(candidates, keys, [F.desc("_incoming")]).drop("_incoming")
         self._commit(replace(current, schema=schema, paths=[*untouched, *self._write(merged)]), load_id)
 
     def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
@@ -191,6 +182,17 @@ class Table:
         storage.move(self.spark, draft, self._record_path(successor.number))
         logger.info("%s is at version %d (load %r)", self.path, successor.number, load_id)
 
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing the many that a stream leaves."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(self.spark, self._record_path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+
     def _record_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

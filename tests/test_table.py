@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyword.session import temporary_settings
+from tallyword.sources.keyed_log import KeyedLog
 from tallyword.sources.restaurant_schema import CATEGORIES
 from tallyword.sources.table import STREAM_BATCH, Table
 from tallyword.sources.workspace import materialize, new_folder, shared_root
@@ -56,6 +57,12 @@ def test_the_folders_of_replaced_versions_are_reported_as_unused(spark, table):
     assert [folder.split("/")[-1] for folder in table.unused_folders()] == [old_file.split("/")[-2]]
 
 
+def test_the_latest_of_many_versions_is_found(table):
+    for number in range(20):
+        assert table.version().number == number
+        table.note(reached=number)
+
+
 def test_appends_match_columns_by_name_and_type(spark, table):
     table.append(frame(spark, "a int, b string", [(1, "x")]))
     table.append(frame(spark, "b string, a int", [("y", 2)]))
@@ -72,15 +79,25 @@ def test_truncating_keeps_the_columns_and_forgets_the_loads(spark, table):
     assert table.read().dtypes == [("id", "bigint")] and table.read().isEmpty() and not table.holds("load")
 
 
-def test_upserts_keep_the_newest_row_of_each_key(spark, table):
-    chance, newest = random.Random(2), {}
+def test_upserts_keep_the_last_row_of_each_key(spark, table):
+    chance, last = random.Random(2), {}
+    for batch in range(3):
+        rows = [(key, batch, "any") for key in chance.sample([None, *range(20)], 15)]
+        table.upsert(frame(spark, COLUMNS, rows), ["key"])
+        last |= {row[0]: row for row in rows}
+    assert rows_of(table.read()) == ordered(last.values())
+
+
+def test_a_log_takes_only_newer_versions_before_and_after_compaction(spark, table):
+    chance, newest, log = random.Random(2), {}, KeyedLog(table, "key", bucket_bytes=200)
     for batch in range(3):
-        versions = [(chance.choice([None, *range(20)]), chance.randrange(9)) for _ in range(40)]
-        rows = [(key, version, f"batch {batch}") for key, version in versions]
-        table.upsert(frame(spark, COLUMNS, rows), ["key"], newest_by="version")
+        rows = [(chance.randrange(20), chance.randrange(9), f"batch {batch}") for _ in range(40)]
+        table.append(log.newer(frame(spark, COLUMNS, rows), "version").drop("replaces"))
+        if batch == 1:
+            log.compact(table.read())
         for row in rows:
             newest[row[0]] = max(newest.get(row[0], row), row, key=lambda candidate: candidate[1])
-    assert rows_of(table.read()) == ordered(newest.values())
+    assert {row[0]: row for row in rows_of(table.read())} == newest
 
 
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
