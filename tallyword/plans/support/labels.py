@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.functions.dates import month_of
 from tallyword.functions.draws import DEFAULT_SEED
 from tallyword.functions.text import has_letter
 from tallyword.models import tokens
@@ -65,6 +66,39 @@ def count_tokens(
     return calls.select("call_id", F.inline(F.array(*counts)))
 
 
+def token_budget(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str = "byte_bpe_50k",
+    context_window: int = 2_048,
+    vocabulary_dir: str | None = None,
+) -> DataFrame:
+    """What sending each month's calls to a model would take, when equal transcripts are paid for once.
+
+    Per month: calls with a transcript, their tokens, the billed_calls and billed_tokens of transcripts that first
+    occur then, the longest call, and how many exceed `context_window`. Each distinct transcript is tokenized once.
+    """
+    calls = read_input(spark, data_dir, "call_transcripts").dropna(subset=["transcript"])
+    uses = calls.groupBy("transcript", month_of("date_created").alias("month")).count()
+    # Undated calls come last.
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("month").alias("is_undated"), "month", "count")))
+    distinct = spread(uses.groupBy("transcript").agg(in_order.alias("uses")))
+    sized = distinct.select("uses", tokens.count_tokens(F.col("transcript"), vocabulary, vocabulary_dir).alias("size"))
+    count, size, is_first = F.col("use.count"), F.col("size"), F.col("place") == 0
+    return (
+        sized.select("size", F.posexplode("uses").alias("place", "use"))
+        .groupBy("use.month")
+        .agg(
+            F.sum(count).alias("calls"),
+            F.sum(count * size).alias("tokens"),
+            F.count_if(is_first).alias("billed_calls"),
+            F.sum(F.when(is_first, size).otherwise(0)).alias("billed_tokens"),
+            F.max(size).alias("longest_call"),
+            F.sum(F.when(size > context_window, count).otherwise(0)).alias("overlong_calls"),
+        )
+    )
+
+
 def random_permutation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random position from 1 to n for every call, such as the order in which to label them."""
     calls = read_input(spark, data_dir, "call_transcripts").select("call_id")

@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from datetime import date
 from statistics import mean
 
 import pytest
@@ -116,6 +117,14 @@ def test_token_counts_match_other_tokenizer_libraries(spark, tmp_path, tiny_data
         labels.count_tokens(spark, tiny_data, ["nope"])
 
 
+def test_a_repeated_transcript_is_billed_in_its_first_month(spark, tmp_path):
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    said = [(may, "one two three"), (june, "one two three"), (june, "one"), (june, "one"), (None, "one"), (may, None)]
+    calls = [{"call_id": number, "date_created": day, "transcript": text} for number, (day, text) in enumerate(said)]
+    budget = labels.token_budget(spark, write_inputs(tmp_path, call_transcripts=calls), context_window=2)
+    assert rows_of(budget) == [(may, 1, 3, 1, 3, 3, 1), (june, 3, 5, 1, 1, 3, 1), (None, 1, 1, 0, 0, 1, 0)]
+
+
 def test_languages_are_recognized(spark, any_data):
     calls = with_calls(spark, any_data, labels.detect_language(spark, any_data))
     assert all(bool(call.detected_language) == is_readable(call.transcript) for call in calls)
