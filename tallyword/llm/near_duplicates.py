@@ -22,6 +22,8 @@ from tallyword.operators.ranking import first_per_group
 
 # Comparisons grow with the number of texts in a tile, so even a short one counts for something.
 _BYTES_PER_TEXT = 512
+# One task copies a founder into its blocks. Links that it would have made in others are found across blocks.
+_FOUNDER_BLOCKS = 4096
 _MISSED_PAIRS, _LONGEST_BAND = 1 / 250_000, 16
 
 
@@ -45,21 +47,16 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     verifier = _Verifier(Fraction(threshold).limit_denominator(10_000), width, block_bytes)
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("member"), "text")
-    sketched = map_texts(
-        texts,
-        partial(_sketch, width=width, bands=bands, band_size=_band_size(threshold, bands)),
-        "n_shingles bigint, digest binary, buckets array<bigint>",
-        keep=["doc_id", "member", (F.octet_length("text") + _BYTES_PER_TEXT).alias("weight")],
-    )
-    sketches = stored(sketched, "sketches")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    sketch = partial(_sketch, width=width, bands=bands, band_size=_band_size(threshold, bands))
+    sketches = stored(map_texts(texts, sketch, "n_shingles bigint, digest binary, buckets array<bigint>"), "sketches")
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct = stored(first_per_group(linkable, ["digest"], ["doc_id", "member"]), "distinct-sets")
+    distinct = stored(first_per_group(linkable, ["digest"], ["doc_id"]), "distinct-sets")
     originals = distinct.select("digest", F.col("doc_id").alias("original"))
     copies = join_lookup(linkable.select("digest", "doc_id"), originals, "digest").select("doc_id", "original")
 
-    members = stored(texts.join(_neighbourhoods(distinct, block_bytes), "member"), "neighbourhoods")
+    members = _with_texts(_neighbourhoods(distinct), texts, block_bytes)
     parents = connected_components(copies.union(verifier.links_within_blocks(members)))
     if (further := verifier.links_across_blocks(members.where("blocks > 1"), parents)) is not None:
         parents = connected_components(parents.union(further))
@@ -85,8 +82,8 @@ def _sketch(batch: pa.RecordBatch, width: int, bands: int, band_size: int) -> Co
     }
 
 
-def _neighbourhoods(sketches: DataFrame, block_bytes: int) -> DataFrame:
-    """(neighbourhood, member, weight, blocks), such that all members of a bucket share a neighbourhood.
+def _neighbourhoods(sketches: DataFrame) -> DataFrame:
+    """(neighbourhood, doc_id), such that all members of a bucket share a neighbourhood.
 
     Each bucket is led by its smallest id, and goes to the smallest leader of any bucket that its leader is in.
     Similar documents share many buckets, which thus come together, so a text is seldom needed in two places.
@@ -96,8 +93,13 @@ def _neighbourhoods(sketches: DataFrame, block_bytes: int) -> DataFrame:
     leaders = stored(spans.where("leader < last").drop("last"), "bucket-leaders")
     followers = stored(join_lookup(entries, leaders, "bucket").select("leader", "doc_id").distinct(), "followers")
     homes = followers.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "neighbourhood")
-    placed = join_lookup(followers, stored(homes, "homes"), "leader").select("neighbourhood", "doc_id").distinct()
-    members = stored(placed.join(sketches.select("doc_id", "member", "weight"), "doc_id").drop("doc_id"), "members")
+    return join_lookup(followers, stored(homes, "homes"), "leader").select("neighbourhood", "doc_id").distinct()
+
+
+def _with_texts(placed: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the text, a `member` hash of id and text, its weight, and the number of blocks in the neighbourhood."""
+    described = {"member": F.xxhash64("doc_id", "text"), "weight": F.octet_length("text") + _BYTES_PER_TEXT}
+    members = stored(texts.dropna().join(placed, "doc_id").withColumns(described), "neighbourhoods")
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     return join_lookup(members, stored(sizes, "neighbourhood-sizes"), "neighbourhood")
 
@@ -120,10 +122,11 @@ class _Verifier:
     def links_within_blocks(self, members: DataFrame) -> DataFrame:
         """All links of the neighbourhoods that fit one block, and enough to connect the bulk of a larger one.
 
-        That is dealt into blocks twice over, so that the blocks overlap, and its founder joins every block.
+        That is dealt into blocks twice over, so that the blocks overlap, and its founder joins many of them.
         """
+        visited = F.sequence(F.lit(0), F.least("blocks", F.lit(_FOUNDER_BLOCKS)) - 1)
         tiles = (
-            F.when(F.col("doc_id") == F.col("neighbourhood"), F.sequence(F.lit(0), F.col("blocks") - 1))
+            F.when(F.col("doc_id") == F.col("neighbourhood"), visited)
             .when(F.col("blocks") > 1, F.array(_block("blocks"), F.col("blocks") + _block("blocks", dealing=1)))
             .otherwise(F.array(F.lit(0)))
         )
