@@ -16,7 +16,7 @@ def reject_outliers(
     max_repeat_percent: int = 50,
     false_alarm_rate: float = 1e-4,
     min_group_rows: int = 50,
-    block_rows: int = 10_000,
+    block_rows: int = RobustCovariance.block_rows,
 ) -> DataFrame:
     """Judge documents (doc_id, text, lang, source) by two fixed rules and by robust Mahalanobis distance.
 

@@ -53,7 +53,7 @@ class RobustCovariance:
     floors: tuple[float, ...]
     support: float = 0.75
     min_rows: int = 50
-    block_rows: int = 10_000
+    block_rows: int = 1_500
 
     def fit(self, points: DataFrame) -> DataFrame:
         """(group, centre, whitening) from stored rows (group, salt, point); salts should differ from row to row.
