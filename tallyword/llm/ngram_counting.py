@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyword.llm.arrays import changes, offsets_of, runs, sums
 from tallyword.llm.blocks import Batches, buffered, from_block, shuffle_records, to_block
 from tallyword.llm.hash_arrays import HashArrays
-from tallyword.llm.ngram_model import TEXT_BYTES_AT_ONCE, Level, NgramModel, Vocabulary, ngrams_of, token_hashes
+from tallyword.llm.ngram_model import Level, NgramModel, Vocabulary, ngrams_of, token_hashes
 from tallyword.llm.steps import Columns, map_batches, map_groups, on_all_cores, stored
 from tallyword.llm.texts import in_portions
 from tallyword.sources import storage
@@ -30,6 +30,7 @@ FALLBACK_DISCOUNTS = 0.5, 1.0, 1.5
 _FOLLOWERS = "total", "once", "twice", "more"
 _REPORT = """histogram array<bigint>, suffixes binary,
     split_contexts array<struct<key: bigint, total: bigint, once: bigint, twice: bigint, more: bigint>>"""
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _SUFFIXES_PER_BLOCK = 1 << 14
 
 
@@ -81,7 +82,7 @@ def estimate_discounts(histogram: Sequence[int]) -> tuple[float, float, float]:
 
 def _count_vocabulary(texts: DataFrame, new_table: Callable[[str, int, int], HashArrays], hot_count: int) -> Vocabulary:
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in in_portions(batches, 4 * TEXT_BYTES_AT_ONCE):
+        for batch in in_portions(batches, _TEXT_BYTES_AT_ONCE):
             keys, counts = pc.value_counts(token_hashes(batch["text"])[0].view(np.int64)).flatten()
             yield {"key": keys, "n": counts}
 
@@ -131,7 +132,7 @@ class _Counter:
     table: HashArrays
 
     def from_texts(self, batches: Batches) -> Batches:
-        for batch in in_portions(batches, 2 * TEXT_BYTES_AT_ONCE):
+        for batch in in_portions(batches, _TEXT_BYTES_AT_ONCE):
             hashes, lengths = token_hashes(batch["text"])
             grams = ngrams_of(self.vocabulary.table.get(hashes)[:, 0], lengths, self.order)
             yield self._routed(self._records(grams, np.ones(len(hashes), np.int64)))

@@ -13,13 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyword.llm.arrays import hash_columns, mix, offsets_of, ranges, sums
+from tallyword.llm.arrays import codes_of, first_appearances, hash_columns, mix, offsets_of, ranges, sums
 from tallyword.llm.hash_arrays import HashArrays
 from tallyword.llm.steps import Columns, map_texts
 from tallyword.llm.texts import Words
 
-TEXT_BYTES_AT_ONCE = 2 << 20
-
 _END_HASH = 0
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
 
@@ -109,22 +107,26 @@ class NgramModel:
         an end. Every row is scored alone, so repeats and null ids make no difference. If the model has seen nothing,
         everything is that one unknown word, and both scores are 0.
         """
-        return map_texts(documents, self._score, _SCORES, keep, TEXT_BYTES_AT_ONCE)
+        return map_texts(documents, self._score, _SCORES, keep)
 
     def _score(self, batch: pa.RecordBatch) -> Columns:
         hashes, lengths = token_hashes(batch["text"])
-        tokens, counts = np.ascontiguousarray(self.vocabulary.table.get(hashes).T)
-        grams = ngrams_of(tokens, lengths, len(self.levels))
-        probabilities = np.full(len(tokens), 1 / (self.vocabulary.size + 1))
-        for order, level in enumerate(self.levels, start=1):
+        codes = codes_of(hashes)
+        tokens, counts = np.ascontiguousarray(self.vocabulary.table.get(hashes[first_appearances(codes)]).T)
+        add_one = np.log10((counts + 1) / (self.vocabulary.total + self.vocabulary.size + 1))
+        uniform = np.full(len(tokens), 1 / (self.vocabulary.size + 1))
+        probabilities = self.levels[0].interpolate([tokens], uniform, self.vocabulary)[codes]
+
+        grams = ngrams_of(tokens[codes], lengths, len(self.levels))
+        for order, level in enumerate(self.levels[1:], start=2):
             probabilities = level.interpolate(grams[-order:], probabilities, self.vocabulary)
 
         offsets = offsets_of(lengths)
         scores = sums(np.log10(probabilities), offsets)
         return {
             "n_tokens": lengths,
-            "n_known": sums(counts > 0, offsets),
-            "base_score": sums(np.log10((counts + 1) / (self.vocabulary.total + self.vocabulary.size + 1)), offsets),
+            "n_known": sums((counts > 0)[codes], offsets),
+            "base_score": sums(add_one[codes], offsets),
             "score": scores,
             "perplexity": 10 ** (-scores / lengths),
         }
