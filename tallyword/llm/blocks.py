@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BLOCKS = "target int, block binary"
 _BUFFER_BYTES = 16 << 20
+_RECORDS_PER_ROW = 1 << 14
 
 
 def shuffle_records(
@@ -50,8 +51,17 @@ def shuffle_records(
     return _by_target(blocks, buckets, consume, columns)
 
 
-def to_block(records: pa.RecordBatch) -> bytes:
-    """Records as a small Parquet file."""
+def to_blocks(records: pa.RecordBatch) -> list[bytes]:
+    """Records as a few small values for a column `block`, in which they can be stored or passed on."""
+    return [_to_block(records.slice(start, _RECORDS_PER_ROW)) for start in range(0, len(records), _RECORDS_PER_ROW)]
+
+
+def from_blocks(batches: Batches) -> Batches:
+    """The records in the column `block`."""
+    return _unpacked(block for batch in batches for block in batch["block"])
+
+
+def _to_block(records: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     pq.write_table(
         pa.Table.from_batches([records]),
@@ -65,12 +75,12 @@ def to_block(records: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def from_block(block: bytes | pa.Buffer) -> list[pa.RecordBatch]:
-    """The inverse of `to_block`."""
-    return pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False).to_batches()
+def _unpacked(blocks: Iterable[pa.BinaryScalar]) -> Batches:
+    files = (pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in blocks)
+    return _buffered(batch for file in files for batch in file.read(use_threads=False).to_batches())
 
 
-def buffered(batches: Iterable[pa.RecordBatch]) -> Batches:
+def _buffered(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same records in batches of a useful size, none of them empty."""
     held, size = [], 0
     for batch in filter(len, batches):
@@ -85,12 +95,12 @@ def buffered(batches: Iterable[pa.RecordBatch]) -> Batches:
 
 def _packed(records: Batches, stride: int, lane: int) -> Iterator[Columns]:
     """Each `stride` neighbouring buckets share a block, and `lane` says which of them passes it on."""
-    for batch in buffered(records):
+    for batch in _buffered(records):
         targets = batch["bucket"].to_numpy().astype(np.int64) // stride * stride + lane % stride
         order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
         ordered, targets = batch.take(order), targets[order]
         starts, lengths = runs(changes(targets))
-        yield {"target": targets[starts], "block": [to_block(ordered.slice(*run)) for run in zip(starts, lengths)]}
+        yield {"target": targets[starts], "block": [_to_block(ordered.slice(*run)) for run in zip(starts, lengths)]}
 
 
 def _by_target(
@@ -99,7 +109,7 @@ def _by_target(
     def apply(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(batch["target"].to_pylist(), batch["block"]))
         for target, own in groupby(rows, itemgetter(0)):
-            yield from consume(target, buffered(part for _, block in own for part in from_block(block.as_buffer())))
+            yield from consume(target, _unpacked(block for _, block in own))
 
     tasks = min(buckets, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return map_batches(blocks.repartitionById(tasks, "target").sortWithinPartitions("target"), apply, columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.llm.arrays import changes, offsets_of, runs, sums
-from tallyword.llm.blocks import Batches, buffered, from_block, shuffle_records, to_block
+from tallyword.llm.blocks import Batches, from_blocks, shuffle_records, to_blocks
 from tallyword.llm.hash_arrays import HashArrays
 from tallyword.llm.ngram_model import Level, NgramModel, Vocabulary, ngrams_of, token_hashes
 from tallyword.llm.steps import Columns, map_batches, map_groups, on_all_cores, stored
@@ -28,10 +28,9 @@ from tallyword.sources.workspace import new_folder
 FALLBACK_DISCOUNTS = 0.5, 1.0, 1.5
 
 _FOLLOWERS = "total", "once", "twice", "more"
-_REPORT = """histogram array<bigint>, suffixes binary,
+_REPORT = """histogram array<bigint>, block binary,
     split_contexts array<struct<key: bigint, total: bigint, once: bigint, twice: bigint, more: bigint>>"""
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_SUFFIXES_PER_BLOCK = 1 << 14
 
 
 def train_ngram_model(
@@ -57,7 +56,7 @@ def train_ngram_model(
 
     source = on_all_cores(documents.select("text"))
     vocabulary = _count_vocabulary(source, new_table, hot_count=max(1, shard_entries // 8))
-    levels, entries = [], vocabulary.total
+    levels, entries, ngrams = [], vocabulary.total, 0
     for length in range(order, 0, -1):
         counter = _Counter(vocabulary, length, new_table(f"{length}-grams", entries, 1 + len(_FOLLOWERS)))
         emit = counter.from_texts if length == order else counter.from_suffixes
@@ -67,8 +66,9 @@ def train_ngram_model(
         partial_sums = reports.select(F.inline("split_contexts"))
         _store_rows(partial_sums.groupBy("key").sum(*_FOLLOWERS), split_contexts, lambda _, columns: columns)
         levels.insert(0, Level(counter.table, split_contexts, estimate_discounts(histogram)))
-        source, entries = reports.select("suffixes").dropna(), sum(histogram)
-    return NgramModel(vocabulary, tuple(levels))
+        source, entries = reports.select("block").dropna(), sum(histogram)
+        ngrams += entries
+    return NgramModel(vocabulary, tuple(levels), ngrams)
 
 
 def estimate_discounts(histogram: Sequence[int]) -> tuple[float, float, float]:
@@ -138,8 +138,7 @@ class _Counter:
             yield self._routed(self._records(grams, np.ones(len(hashes), np.int64)))
 
     def from_suffixes(self, batches: Batches) -> Batches:
-        blocks = (block.as_buffer() for batch in batches for block in batch["suffixes"])
-        return map(self._routed, buffered(part for block in blocks for part in from_block(block)))
+        return map(self._routed, from_blocks(batches))
 
     def store(self, shard: int, batches: Batches) -> Iterator[Columns]:
         """Write a shard, and report what the discounts, the split contexts and the next lower order need of it."""
@@ -156,14 +155,12 @@ class _Counter:
         split = [column[is_split] for column in (contexts[firsts].view(np.int64), *followers)]
         yield {
             "histogram": [np.bincount(counts.clip(max=5), minlength=6)[1:]],
-            "suffixes": [None],
+            "block": [None],
             "split_contexts": [list(zip(*(column.tolist() for column in split)))],
         }
         if self.order > 1:
-            suffixes = self._suffixes(grams, counts)
-            starts = range(0, len(suffixes), _SUFFIXES_PER_BLOCK)
-            blocks = [to_block(suffixes.slice(start, _SUFFIXES_PER_BLOCK)) for start in starts]
-            yield {"histogram": [None] * len(blocks), "suffixes": blocks, "split_contexts": [None] * len(blocks)}
+            blocks = to_blocks(self._suffixes(grams, counts))
+            yield {"histogram": [None] * len(blocks), "block": blocks, "split_contexts": [None] * len(blocks)}
 
     def _suffixes(self, grams: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
         """An n-gram counts once for its suffix. One that opens a text has no left extensions, and keeps its count."""

@@ -1,25 +1,34 @@
 """Scoring texts with an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-The model lies in sorted hash arrays that workers map into memory, so scoring shuffles nothing. It holds exact counts;
-probabilities are worked out as they are needed. `ngram_counting` builds it.
+The model lies in sorted hash arrays that workers map into memory. It holds exact counts; probabilities are worked out
+as they are needed. `ngram_counting` builds it. While it is small enough for every worker to map all of it, scoring
+shuffles nothing. Beyond that, the n-grams travel to their shards, so that a task maps only the shards it is dealt.
 
 The tokens of a text are its words, with A to Z lower-cased, and one end. Ends also fill the context of its first words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyword.llm.arrays import codes_of, first_appearances, hash_columns, mix, offsets_of, ranges, sums
+from tallyword.llm.blocks import Batches, from_blocks, shuffle_records, to_blocks
 from tallyword.llm.hash_arrays import HashArrays
-from tallyword.llm.steps import Columns, map_texts
-from tallyword.llm.texts import Words
+from tallyword.llm.steps import Columns, map_texts, stored
+from tallyword.llm.texts import Words, in_portions
+from tallyword.operators.joins import join_lookup
 
 _END_HASH = 0
-_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_UNIGRAM_SCORES = "n_tokens bigint, n_known bigint, base_score double"
+_TEXT_KEY = ["_text_hash", "_text_check"]
+# How many tasks share the lookups of a frequent n-gram.
+_LANES = 32
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,39 +103,93 @@ class Level:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model, with its levels from unigrams up. It is a small description of files, and can be pickled."""
+    """A model of `ngrams` entries, with its levels from unigrams up. It only names files, and can be pickled."""
 
     vocabulary: Vocabulary
     levels: tuple[Level, ...]
+    ngrams: int
 
-    def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",), max_mapped: int = 2 << 30) -> DataFrame:
         """The `keep` columns of every row, and the figures of its whole text.
 
         These are n_tokens, n_known (seen in training), score (log10 probability), perplexity and, for comparison,
         base_score under add-one unigrams. All unknown words together are one more word. A null or blank text is just
         an end. Every row is scored alone, so repeats and null ids make no difference. If the model has seen nothing,
         everything is that one unknown word, and both scores are 0.
-        """
-        return map_texts(documents, self._score, _SCORES, keep)
 
-    def _score(self, batch: pa.RecordBatch) -> Columns:
-        hashes, lengths = token_hashes(batch["text"])
-        codes = codes_of(hashes)
+        Every worker maps a model of up to `max_mapped` n-grams, at ten bytes each, and of a larger one the words only.
+        The scores are the same either way.
+        """
+        if self.ngrams <= max_mapped or len(self.levels) == 1:
+            columns = f"{_UNIGRAM_SCORES}, score double"
+            scored = map_texts(documents, self._score_in_place, columns, keep, _TEXT_BYTES_AT_ONCE)
+        else:
+            scored = self._score_by_shard(documents, keep)
+        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+
+    def _unigrams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, Columns]:
+        """The n-gram that ends in each token, that token's probability alone, and the figures that need no more."""
+        hashes, lengths = token_hashes(texts)
+        codes, offsets = codes_of(hashes), offsets_of(lengths)
         tokens, counts = np.ascontiguousarray(self.vocabulary.table.get(hashes[first_appearances(codes)]).T)
         add_one = np.log10((counts + 1) / (self.vocabulary.total + self.vocabulary.size + 1))
         uniform = np.full(len(tokens), 1 / (self.vocabulary.size + 1))
-        probabilities = self.levels[0].interpolate([tokens], uniform, self.vocabulary)[codes]
-
-        grams = ngrams_of(tokens[codes], lengths, len(self.levels))
-        for order, level in enumerate(self.levels[1:], start=2):
-            probabilities = level.interpolate(grams[-order:], probabilities, self.vocabulary)
-
-        offsets = offsets_of(lengths)
-        scores = sums(np.log10(probabilities), offsets)
-        return {
+        figures = {
             "n_tokens": lengths,
             "n_known": sums((counts > 0)[codes], offsets),
             "base_score": sums(add_one[codes], offsets),
-            "score": scores,
-            "perplexity": 10 ** (-scores / lengths),
         }
+        alone = self.levels[0].interpolate([tokens], uniform, self.vocabulary)
+        return ngrams_of(tokens[codes], lengths, len(self.levels)), alone[codes], figures
+
+    def _score_in_place(self, batch: pa.RecordBatch) -> Columns:
+        grams, probabilities, figures = self._unigrams(batch["text"])
+        for order, level in enumerate(self.levels[1:], start=2):
+            probabilities = level.interpolate(grams[-order:], probabilities, self.vocabulary)
+        return {**figures, "score": sums(np.log10(probabilities), offsets_of(figures["n_tokens"]))}
+
+    def _score_by_shard(self, documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The tokens of the distinct texts visit their shard of each order, taking their probability along."""
+        key = [digest("text").alias(name) for digest, name in zip((F.xxhash64, F.hash), _TEXT_KEY)]
+        rows, emit = documents.select(*key, "text").dropDuplicates(_TEXT_KEY), self._depart
+        for order, level in enumerate(self.levels[1:-1], start=2):
+            pass_on = partial(self._pass_on, order)
+            rows, emit = shuffle_records(rows, emit, _LANES * level.grams.shards, pass_on, "block binary"), from_blocks
+        columns = f"{_TEXT_KEY[0]} bigint, {_TEXT_KEY[1]} int, score_sum double"
+        parts = shuffle_records(rows, emit, _LANES * self.levels[-1].grams.shards, self._add_up, columns)
+        totals = stored(parts.groupBy(_TEXT_KEY).agg(F.sum("score_sum").alias("score")), "scores")
+        figures = map_texts(documents, lambda batch: self._unigrams(batch["text"])[-1], _UNIGRAM_SCORES, [*keep, *key])
+        return join_lookup(stored(figures.drop("score"), "unigram-scores"), totals, _TEXT_KEY).drop(*_TEXT_KEY)
+
+    def _depart(self, batches: Batches) -> Batches:
+        for batch in in_portions(batches, _TEXT_BYTES_AT_ONCE):
+            grams, probabilities, figures = self._unigrams(batch["text"])
+            owners = batch.select(_TEXT_KEY).take(np.arange(len(batch)).repeat(figures["n_tokens"]))
+            yield self._routed(2, owners, grams, probabilities)
+
+    def _pass_on(self, order: int, _: int, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"block": to_blocks(self._routed(order + 1, batch, *self._visit(order, batch)))}
+
+    def _add_up(self, _: int, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            scores = np.log10(self._visit(len(self.levels), batch)[-1])
+            tokens = pa.table(batch.select(_TEXT_KEY).append_column("score", pa.array(scores)))
+            yield from tokens.group_by(_TEXT_KEY, use_threads=False).aggregate([("score", "sum")]).to_batches()
+
+    def _visit(self, order: int, records: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+        grams = [records[f"token{place}"].to_numpy() for place in range(len(self.levels))]
+        lower = records["probability"].to_numpy()
+        return grams, self.levels[order - 1].interpolate(grams[-order:], lower, self.vocabulary)
+
+    def _routed(
+        self, order: int, owners: pa.RecordBatch, grams: list[np.ndarray], probabilities: np.ndarray
+    ) -> pa.RecordBatch:
+        """Tokens on their way to the shards of one order. N-grams that recur among them are dealt into lanes."""
+        shards = self.levels[order - 1].grams.shards
+        contexts, keys = self.vocabulary.keys(grams[-order:])
+        codes = codes_of(keys)
+        lanes = owners[_TEXT_KEY[0]].to_numpy() % _LANES * (np.bincount(codes)[codes] > 1)
+        buckets = lanes * shards + self.vocabulary.shards(grams[-order:], contexts, shards)
+        columns = {name: owners[name] for name in _TEXT_KEY} | {f"token{at}": own for at, own in enumerate(grams)}
+        return pa.record_batch(columns | {"probability": probabilities, "bucket": buckets})

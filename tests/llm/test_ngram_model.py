@@ -54,7 +54,11 @@ class PlainModel:
 
 
 def assert_scores_match(model, plain, documents):
-    for row in model.score(documents, keep=["text"]).collect():
+    """Whether every worker maps the whole model or the n-grams travel to their shards."""
+    in_place, by_shard = (model.score(documents, ["text"], max_mapped).collect() for max_mapped in (model.ngrams, 0))
+    assert bag([row[:4] for row in in_place]) == bag([row[:4] for row in by_shard])
+    assert len(in_place) == documents.count()
+    for row in in_place + by_shard:
         assert row.score == pytest.approx(plain.score(row.text), rel=1e-9)
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
@@ -107,6 +111,15 @@ def test_a_model_is_never_written_over(spark, tmp_path):
         train_ngram_model(corpus(spark, TRAINING), model_dir=str(tmp_path))
 
 
+@pytest.mark.parametrize("size", [1, 127, 128, 129, 1000])
+def test_every_key_is_found_and_none_beside_it(tmp_path, size):
+    table = hash_arrays.HashArrays(f"file:{tmp_path}", shards=1, width=1)
+    keys = 2 + 2 * np.arange(size, dtype=np.uint64)
+    table.write(0, keys, [keys])
+    asked = np.arange(2 * size + 5, dtype=np.uint64)
+    assert table.get(asked).ravel().tolist() == (asked * np.isin(asked, keys)).tolist()
+
+
 def test_shards_in_a_remote_store_are_fetched_once_and_mapped(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(hash_arrays, "locate", lambda path: (store, path.removeprefix("store://")))
