@@ -17,6 +17,8 @@ from tallyword.llm.texts import list_array
 from tallyword.sources.task_files import locate
 
 _OPEN_SHARDS = 16_384
+# One key in this many is stored again as a fence. The fences stay in the processor's cache, which the keys cannot.
+_KEYS_PER_FENCE = 128
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,12 @@ class HashArrays:
         codes = codes_of(hash_columns(columns, len(keys)))
         firsts = np.flatnonzero(first_appearances(codes))
         distinct = np.column_stack([column[firsts] for column in columns]).ravel()
-        arrays = {"keys": keys, "codes": _narrowed(codes), "rows": _narrowed(distinct)}
+        arrays = {
+            "fences": keys[::_KEYS_PER_FENCE],
+            "keys": keys,
+            "codes": _narrowed(codes),
+            "rows": _narrowed(distinct),
+        }
         content = pa.record_batch({name: list_array(values, [len(values)]) for name, values in arrays.items()})
 
         files, path = locate(f"{self.folder}/{shard}.arrow")
@@ -57,8 +64,8 @@ class HashArrays:
         rows = np.zeros((len(keys), self.width), np.int64)
         for first, count in zip(*runs(changes(shards))):
             if arrays := _mapped(f"{self.folder}/{shards[first]}.arrow"):
-                (stored, codes, distinct), own = arrays, slice(first, first + count)
-                above = np.searchsorted(stored, keys[own])
+                (fences, stored, codes, distinct), own = arrays, slice(first, first + count)
+                above = _search(fences, stored, keys[own])
                 higher, lower = (stored.take(at, mode="clip") ^ keys[own] for at in (above, above - 1))
                 differences[own] = np.minimum(higher, lower)
                 found = codes.take(above - (lower < higher), mode="clip")
@@ -76,6 +83,15 @@ class HashArrays:
         return rows.take(codes, axis=0)
 
 
+def _search(fences: np.ndarray, stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key would be inserted. All bisect between their fences together, so their waits for memory overlap."""
+    below = (np.searchsorted(fences, keys) - 1) * _KEYS_PER_FENCE
+    step = _KEYS_PER_FENCE
+    while step := step // 2:
+        below += step * (stored.take(below + step, mode="clip") < keys)
+    return (below + 1).clip(0, len(stored))
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
