@@ -5,6 +5,8 @@ of `documents`; any others are dropped. The result of each is written to the sha
 so a lost executor never costs more than a part of one stage. No documents in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tallyword.llm.quality_classifier import classify_quality
 from tallyword.llm.repeated_spans import remove_repeated_spans
 from tallyword.llm.steps import stored
 from tallyword.operators.ranking import first_per_group
+from tallyword.session import start_session
 from tallyword.sources.inputs import read_input
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -90,3 +93,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    given = parser.parse_args(arguments)
+    run(start_session(), given.data_dir).write.parquet(given.out_dir)
+
+
+if __name__ == "__main__":
+    main()
