@@ -38,8 +38,9 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tiny_data, name, stage):
     assert stage(spark, corpus(spark, []), tiny_data).isEmpty()
 
 
-def test_the_pipeline_packs_good_documents_and_no_bad_ones(spark, tiny_data):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, tiny_data).select("doc_id").collect()}
+def test_the_pipeline_packs_good_documents_and_no_bad_ones(spark, tiny_data, tmp_path):
+    corpus_pipeline.main([tiny_data, f"{tmp_path}/pieces"])
+    packed = {row.doc_id for row in spark.read.parquet(f"{tmp_path}/pieces").select("doc_id").collect()}
     quality = dict(read_labels(spark, tiny_data).collect())
     assert all(quality.get(doc_id, 1) for doc_id in packed)
     assert len(packed) > 130
