@@ -42,7 +42,13 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields arrays by name. They are cast to the declared `columns`."""
     schema, as_batch = _conversion(rows, columns)
-    return rows.mapInArrow(lambda batches: map(as_batch, function(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, function(batches))
+        # The worker lives on, and would sit on this task's memory while the JVM needs it for the next stage.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
