@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyword.llm.arrays import hash_columns
 from tallyword.llm.components import connected_components
+from tallyword.llm.repeated_rows import each_row_once
 from tallyword.llm.shingles import ShingleSets
 from tallyword.llm.steps import Columns, map_groups, map_texts, stored
 from tallyword.llm.texts import list_array
@@ -99,7 +100,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 def _with_texts(placed: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Add the text, a `member` hash of id and text, its weight, and the number of blocks in the neighbourhood."""
     described = {"member": F.xxhash64("doc_id", "text"), "weight": F.octet_length("text") + _BYTES_PER_TEXT}
-    members = stored(texts.dropna().join(placed, "doc_id").withColumns(described), "neighbourhoods")
+    distinct = each_row_once(texts.where("doc_id IS NOT NULL")).dropna()
+    members = stored(distinct.join(placed, "doc_id").withColumns(described), "neighbourhoods")
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     return join_lookup(members, stored(sizes, "neighbourhood-sizes"), "neighbourhood")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.llm.arrays import offsets_of
+from tallyword.llm.repeated_rows import with_copy_numbers
 from tallyword.llm.steps import Columns, map_groups, text_bytes
 from tallyword.llm.texts import binary_array
 from tallyword.llm.token_ids import encoder_for
@@ -78,7 +79,8 @@ def pack_sequences(
             "ids": binary_array(ids.view(np.uint8), 4 * offsets_of(pieces.length)),
         }
 
-    pooled = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).alias("pool"), "doc_id", "text")
+    rows = with_copy_numbers(documents.select("doc_id", "text"))
+    pooled = rows.select(F.pmod(F.xxhash64(*rows.columns), F.lit(pools)).alias("pool"), "doc_id", "text")
     return map_groups(pooled, ["pool"], pack, _PIECES)
 
 

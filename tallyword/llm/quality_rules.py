@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.draws import Draws
+from tallyword.llm.repeated_rows import with_copy_numbers
 from tallyword.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from tallyword.llm.steps import stored
 from tallyword.llm.text_statistics import STATISTICS, share, text_statistics
@@ -37,9 +38,8 @@ def reject_outliers(
     measured = stored(text_statistics(documents, ["doc_id", *groups]), "text-statistics")
     rows = measured.withColumns({"base_failed": failed, "point": F.array(*coordinates)})
 
-    points = rows.where("NOT base_failed").select(
-        F.explode(F.array("own", "wider")).alias("group"), F.xxhash64("doc_id", *STATISTICS).alias("salt"), "point"
-    )
+    passed, salt = with_copy_numbers(rows.where("NOT base_failed")), F.xxhash64("doc_id", *STATISTICS, "copy")
+    points = passed.select(F.explode(F.array("own", "wider")).alias("group"), salt.alias("salt"), "point")
     estimates = estimator.fit(points)
     has_own = join_lookup(rows, estimates.select(F.col("group").alias("own"), "group"), "own", "left")
     placed = join_lookup(has_own.withColumn("group", F.coalesce("group", "wider")), estimates, "group", "left")

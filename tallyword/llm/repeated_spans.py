@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyword.llm.anchors import MAX_WINDOW_BYTES, segments_of
 from tallyword.llm.arrays import changes, codes_of, first_appearances, mix, offsets_of, portions, ranges, runs, sums
 from tallyword.llm.blocks import Batches, shuffle_records
+from tallyword.llm.repeated_rows import each_row_once
 from tallyword.llm.steps import Columns, map_texts, on_all_cores, stored, text_bytes
 from tallyword.llm.suffix_sorting import sort_suffixes
 from tallyword.llm.texts import binary_array, hash_slices, in_portions, list_array, utf8_of
@@ -59,7 +60,7 @@ def remove_repeated_spans(
     if not 0 < length <= MAX_WINDOW_BYTES:
         raise ValueError(f"length must be from 1 to {MAX_WINDOW_BYTES}")
     identity = F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("variant")
-    texts = documents.select(*identity, "text").where(F.col("doc_id").isNotNull())
+    texts = each_row_once(documents.select(*identity, "text").where(F.col("doc_id").isNotNull()))
     buckets = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes(texts) / bucket_bytes))
 
     segments = _segments_with_shared_anchors(texts, length, buckets, crowded_segments)
