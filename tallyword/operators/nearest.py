@@ -99,7 +99,7 @@ def approximately_nearest(
     The corpus is grouped into cells of similar vectors, and a question goes only to its `probes` nearest. A cell of
     more than `cell_rows` rows is split in the same way, and its questions go on to some of its nearest parts.
 
-    The hits of a sample of the questions are measured against an exact search. While they reach less than `min_share`
+    The hits of a sample of the questions are measured against one exact search. While they reach less than `min_share`
     of the best possible similarity, the probes are doubled, at worst until every cell is searched.
 
     No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
@@ -108,17 +108,24 @@ def approximately_nearest(
     tree = CellTree.of(corpus, width, k, cell_rows, block_values // width, index_dir)
     if not len(tree.centres):
         return nearest(questions.limit(0), corpus, k, width)
-    probes, sample = max(probes, k), None
-    while True:
-        routes = tree.route(questions, probes)
+
+    def search(routes: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
         candidates = union_all(_search_cells(asked, members, k, width, block_values) for asked, members in routes)
-        sample = sample or _sample(questions, routes[0][0])
-        hits = materialize(_ranked(candidates, questions, corpus, k), "hits")
-        share = share_of_best(hits, sample, corpus, k, width)
+        return materialize(_ranked(candidates, questions, corpus, k), "hits")
+
+    def search_sample(routes: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+        return materialize(nearest(_sample(questions, routes[0][0]), corpus, k, width), "best-hits")
+
+    probes = max(probes, k)
+    first_routes = tree.route(questions, probes)
+    hits, best = side_by_side(corpus.sparkSession, [partial(way, first_routes) for way in (search, search_sample)])
+    while True:
+        share = _share(hits.join(best, id_columns(questions), "left_semi"), best)
         logger.info("%d probes reach %.3f of the best possible similarity", probes, share)
         if share >= min_share or tree.is_exhausted_by(probes):
             return hits
         probes *= 2
+        hits = search(tree.route(questions, probes))
 
 
 def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: int, width: int) -> float:
@@ -126,9 +133,11 @@ def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: i
 
     It costs one exact search, so pass a sample. The share falls as the corpus grows, and more probes raise it.
     """
-    found = hits.join(questions, id_columns(questions), "left_semi")
-    best = nearest(questions, corpus, k, width)
-    totals = side_by_side(hits.sparkSession, [rows.agg(F.sum("similarity")).first for rows in (found, best)])
+    return _share(hits.join(questions, id_columns(questions), "left_semi"), nearest(questions, corpus, k, width))
+
+
+def _share(found: DataFrame, best: DataFrame) -> float:
+    totals = side_by_side(found.sparkSession, [rows.agg(F.sum("similarity")).first for rows in (found, best)])
     reached, possible = (total or 0.0 for (total,) in totals)
     return 1 - (possible - reached) / abs(possible) if possible else 1.0
 
