@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallyword.catalog import jobs, required_arguments, streams
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.session import start_session
+from tallyword.sources.workspace import WorkingData
 from tallyword.sql import open_for_sql
 
 # How a value is read, by the type of its parameter. Any other type is read as JSON.
@@ -46,7 +47,8 @@ def _list(given: argparse.Namespace) -> None:
 def _run(given: argparse.Namespace) -> None:
     job = jobs()[given.job]
     settings = _settings(job, given.settings, supplied=("spark", "data_dir"))
-    _deliver(job(start_session(given.master), given.data_dir, **settings), given)
+    with WorkingData():
+        _deliver(job(start_session(given.master), given.data_dir, **settings), given)
 
 
 def _follow(given: argparse.Namespace) -> None:

@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that is in it. One that is not there is no error."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in order."""
     file_system, target = _locate(spark, pattern)

@@ -1,10 +1,15 @@
 """Working folders that every executor can reach."""
 
 import tempfile
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyword.sources import storage
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -27,8 +32,64 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared root and read them back.
 
     The result is the same however often it is read and whichever executors are lost, which a cache cannot promise.
+    Inside a `WorkingData` block it lasts until that block ends; outside one it is never removed.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _Folder(spark, new_folder(spark, purpose))
+    _track(folder)
+    rows.write.parquet(folder.path)
+    folder.rows = spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.rows
+
+
+class WorkingData:
+    """A block that removes, as it ends or fails, what `materialize` has written inside it on the same thread.
+
+    It knows only the folders that were made for those calls, so it never touches an input, an output or another run.
+    """
+
+    def __enter__(self) -> Self:
+        self._made, self._kept = [], []
+        self._entered = _tracked.set(self._made)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _tracked.reset(self._entered)
+        for folder in self._kept:
+            _track(folder)
+        self.discard()
+
+    def discard(self, sparing: DataFrame | None = None) -> None:
+        """Remove what has been written so far, except `sparing`, a result of `materialize` in this block."""
+        spared = None if sparing is None else self._folder_of(sparing)
+        for folder in [folder for folder in self._made if folder is not spared]:
+            storage.remove_folder(folder.spark, folder.path)
+            self._made.remove(folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let a result of `materialize` outlive this block. It passes to the enclosing block, if there is one."""
+        folder = self._folder_of(rows)
+        self._made.remove(folder)
+        self._kept.append(folder)
+        return rows
+
+    def _folder_of(self, rows: DataFrame) -> "_Folder":
+        for folder in self._made:
+            if folder.rows is rows:
+                return folder
+        raise ValueError("these rows were not materialized in this block")
+
+
+@dataclass(eq=False)
+class _Folder:
+    spark: SparkSession
+    path: str
+    rows: DataFrame | None = None
+
+
+_tracked: ContextVar[list[_Folder] | None] = ContextVar("working_folders", default=None)
+
+
+def _track(folder: _Folder) -> None:
+    if (made := _tracked.get()) is not None:
+        made.append(folder)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyword.session import temporary_settings
 from tallyword.sources import storage
 from tallyword.sources.table import STREAM_BATCH
+from tallyword.sources.workspace import WorkingData
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,15 +53,21 @@ def start_batches(
 
     Of an aggregation, a batch has the groups that changed. If nothing has ever arrived by the time of returning, an
     empty batch is stored, so that the tables are there to be read. `settings` apply to this query alone.
+    What `store` materializes is removed after each batch, so a stream's working data does not grow with its age.
     """
+
+    def store_batch(batch: DataFrame, load_id: str) -> None:
+        with WorkingData():
+            store(batch, load_id)
+
     spark = stream.sparkSession
     trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"{STREAM_BATCH}{number}"))
+    writer = stream.writeStream.foreachBatch(lambda batch, number: store_batch(batch, f"{STREAM_BATCH}{number}"))
     with temporary_settings(spark, settings or {}):
         query = writer.trigger(**trigger).start(outputMode="update", checkpointLocation=progress_dir)
     if every:
         return query
     query.awaitTermination()
     if not storage.last_match(spark, f"{progress_dir}/commits/*"):
-        store(spark.createDataFrame([], stream.schema), "nothing yet")
+        store_batch(spark.createDataFrame([], stream.schema), "nothing yet")
     return query
