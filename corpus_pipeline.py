@@ -15,11 +15,12 @@ from tallyword.llm.language_id import UNDETERMINED, train_language_identifier
 from tallyword.llm.near_duplicates import near_duplicate_groups
 from tallyword.llm.packing import pack_sequences
 from tallyword.llm.quality_classifier import classify_quality
+from tallyword.llm.repeated_rows import each_id_once
 from tallyword.llm.repeated_spans import remove_repeated_spans
 from tallyword.llm.steps import stored
-from tallyword.operators.ranking import first_per_group
 from tallyword.session import start_session
 from tallyword.sources.inputs import read_input
+from tallyword.sources.workspace import WorkingData
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.65
@@ -47,7 +48,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     verdicts = classify_quality(docs, read_labels(spark, sf_dir), host="source", path="lang")
     rejected = verdicts.where("NOT kept").select(F.col("doc_id").alias("rejected_id"), "text_hash")
     is_rejected = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.select(*COLUMNS).join(stored(rejected, "rejected"), is_rejected, "anti")
+    return docs.select(*COLUMNS).join(stored(rejected.distinct(), "rejected"), is_rejected, "anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Near duplicates share 80% of their five-word shingles. From here on an id names one document: of rows that repeat
     one, the first by text stays, and rows without one go.
     """
-    kept = near_duplicate_groups(docs, threshold=0.8, width=5).where("kept").select("doc_id")
-    return first_per_group(docs.select(*COLUMNS).join(kept, "doc_id", "semi"), ["doc_id"], COLUMNS[1:])
+    duplicates = near_duplicate_groups(docs, threshold=0.8, width=5).where("NOT kept").select("doc_id").distinct()
+    named = each_id_once(docs.select(*COLUMNS).where("doc_id IS NOT NULL"))
+    return named.join(stored(duplicates, "duplicates"), "doc_id", "anti")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,11 +90,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`, and return the packed pieces."""
+    """Apply all stages to the table `documents` in `sf_dir`, and return the packed pieces.
+
+    Once a stage's result is written, its working data and its predecessor's result are removed. The shared folder thus
+    holds two stages' results at most, and in the end only the pieces.
+    """
     docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with WorkingData() as work:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
+            work.discard(sparing=docs)
+        return work.keep(docs)
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -101,7 +109,8 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="the folder with the tables documents and labels")
     parser.add_argument("out_dir", help="a new folder for the packed pieces")
     given = parser.parse_args(arguments)
-    run(start_session(), given.data_dir).write.parquet(given.out_dir)
+    with WorkingData():
+        run(start_session(), given.data_dir).write.parquet(given.out_dir)
 
 
 if __name__ == "__main__":

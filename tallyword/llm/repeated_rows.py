@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyword.llm.steps import stored
 from tallyword.operators.joins import join_lookup
+from tallyword.operators.ranking import first_per_group
 
 
 def each_row_once(rows: DataFrame) -> DataFrame:
@@ -18,6 +19,11 @@ def each_row_once(rows: DataFrame) -> DataFrame:
     return _where_ids_recur(rows, DataFrame.distinct)
 
 
+def each_id_once(rows: DataFrame) -> DataFrame:
+    """Of the rows with one doc_id, the one that sorts first by its columns in their order, nulls first."""
+    return _where_ids_recur(rows, lambda recurring: first_per_group(recurring, ["doc_id"], rows.columns))
+
+
 def with_copy_numbers(rows: DataFrame) -> DataFrame:
     """All rows, with a column `copy` that tells equal ones apart: null for the first of them, then 1, 2 and so on.
 

@@ -6,8 +6,11 @@ import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
 from tallyword.llm.jobs import read_labels
 from tallyword.llm.steps import stored
+from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
-from tests.llm.corpora import corpus, odd_corpus, prose
+from tallyword.sources.workspace import shared_root
+from tests.helpers import plan_of
+from tests.llm.corpora import bag, corpus, odd_corpus, prose
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_clean(spark, tiny_data):
@@ -38,8 +41,26 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, tiny_data, name, stage):
     assert stage(spark, corpus(spark, []), tiny_data).isEmpty()
 
 
+def test_a_repeated_id_keeps_its_first_text(spark, tiny_data):
+    rows = [*[(1, "b")] * 500, (1, "a"), (2, "a"), (2, "a"), (3, None), (3, None), (None, "c")]
+    left = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, rows), tiny_data)
+    assert bag(left, "doc_id", "text") == bag([(1, "a"), (3, None)])
+
+
+def test_dropping_a_few_duplicates_shuffles_no_text(spark, tiny_data):
+    docs = stored(corpus(spark, [prose("same"), prose("same"), prose("other")]), "documents")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, tiny_data)
+    assert "hashpartitioning" not in plan_of(left)
+    assert bag(left, "doc_id") == bag([(0,), (2,)])
+
+
 def test_the_pipeline_packs_good_documents_and_no_bad_ones(spark, tiny_data, tmp_path):
+    def working_tables():
+        return storage.matches(spark, f"{shared_root(spark)}/tallyword/*/_SUCCESS")
+
+    before = working_tables()
     corpus_pipeline.main([tiny_data, f"{tmp_path}/pieces"])
+    assert working_tables() == before
     packed = {row.doc_id for row in spark.read.parquet(f"{tmp_path}/pieces").select("doc_id").collect()}
     quality = dict(read_labels(spark, tiny_data).collect())
     assert all(quality.get(doc_id, 1) for doc_id in packed)
