@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _LATTICE_CELLS = 1 << 18
+_REMEMBERED_BYTES = 16 << 20
 # The weight of all languages' pieces, and of a uniform choice, in each language's probabilities.
 _POOLED_SHARE, _UNIFORM_SHARE = 0.01, 0.001
 
@@ -47,19 +48,18 @@ class LanguageIdentifier:
         to the language that sorts first. Texts of any length are read whole.
         """
         model = documents.sparkSession.sparkContext.broadcast(self)
+        scores = _WordScores(len(self.languages))
 
         def identify(batch: pa.RecordBatch) -> Columns:
-            return model.value._identify(batch["text"])
+            return model.value._identify(batch["text"], scores)
 
         return map_texts(documents, identify, "lang_pred string, score double", keep, _TEXT_BYTES_AT_ONCE)
 
-    def _identify(self, texts: pa.Array) -> Columns:
+    def _identify(self, texts: pa.Array, scores: "_WordScores") -> Columns:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = WordBatch(texts.fill_null(""))
-        by_word = np.zeros((len(self.languages), len(words.vocabulary)))
-        for some, lattice in _lattices(words.vocabulary, self.trie, len(self.languages)):
-            by_word[:, some] = lattice.log_likelihoods(self.log_probabilities).T
+        by_word = scores.of(words.vocabulary, self)
         by_text = np.column_stack([np.bincount(words.rows, own[words.codes], len(texts)) for own in by_word])
         joint = by_text + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
@@ -68,6 +68,27 @@ class LanguageIdentifier:
         return {"lang_pred": names.take((joint.argmax(axis=1) + 1) * has_letter), "score": posterior * has_letter}
 
 
+class _WordScores:
+    """Remembers the scores of the first words that a task meets, as far as there is room. Common ones come early."""
+
+    def __init__(self, languages: int):
+        self._words, self._scores = pa.array([], pa.large_string()), np.empty((languages, 0))
+
+    def of(self, words: pa.Array, model: LanguageIdentifier) -> np.ndarray:
+        """The log-likelihoods of distinct words, with a row per language."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(places >= 0)
+        scores, is_new = np.empty((len(model.languages), len(words))), np.ones(len(words), bool)
+        scores[:, places[remembered]], is_new[places[remembered]] = self._scores[:, remembered], False
+        new = np.flatnonzero(is_new)
+        for some, lattice in _lattices(words.take(new), model.trie, len(model.languages)):
+            scores[:, new[some]] = lattice.log_likelihoods(model.log_probabilities).T
+        if self._words.nbytes + self._scores.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._scores = np.hstack([self._scores, scores[:, new]])
+        return scores
+
+
 def train_language_identifier(
     labelled: DataFrame, model_path: str | None = None, iterations: int = 4
 ) -> LanguageIdentifier:

@@ -81,16 +81,22 @@ class Lattice:
 def _forward(
     starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, is_cut: np.ndarray, log_probabilities: np.ndarray
 ) -> np.ndarray:
-    """For each position, the log of the summed probability of all paths to it from the cut before it."""
+    """For each position, the log of the summed probability of all paths to it from the cut before it.
+
+    The edges must come in order of length. Those of one length all end in different places, and so are added at once.
+    """
     positions = np.arange(len(is_cut))
     steps = ends - np.maximum.accumulate(positions * is_cut)[starts]
-    order = np.argsort(steps * len(positions) + ends)
+    # Narrow integers get a radix sort.
+    order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
+    starts, ends, pieces = starts[order], ends[order], pieces[order]
     # Position 0 keeps the value 0, which is what a path has as it leaves a cut.
-    sources, ends, pieces = (positions * ~is_cut)[starts[order]], ends[order], pieces[order]
+    sources, lengths = (positions * ~is_cut)[starts], ends - starts
     forward = np.zeros((len(positions), log_probabilities.shape[1]))
-    for first, count in zip(*runs(changes(steps[order]))):
-        step = slice(first, first + count)
-        terms = forward.take(sources[step], axis=0) + log_probabilities.take(pieces[step], axis=0)
-        arrivals = np.flatnonzero(changes(ends[step]))
-        forward[ends[step][arrivals]] = np.logaddexp.reduceat(terms, arrivals)
+    for first, count in zip(*runs(changes(steps[order], lengths))):
+        edges = slice(first, first + count)
+        paths = forward.take(sources[edges], axis=0) + log_probabilities.take(pieces[edges], axis=0)
+        if lengths[first] > 1:
+            np.logaddexp(paths, forward.take(ends[edges], axis=0), out=paths)
+        forward[ends[edges]] = paths
     return forward

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyword.llm import language_id
 from tallyword.llm.jobs import document_languages
 from tallyword.llm.language_id import train_language_identifier
 from tallyword.llm.piece_lattice import Lattice, PieceTrie
@@ -48,6 +49,25 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert np.allclose(lattice.expected_counts(LOG_PROBABILITIES[:, 0], counts), uses)
 
 
+def test_a_long_word_without_a_cut_does_not_underflow():
+    text = b" " + b"a" * 700
+    forward = [0.0]
+    for end in range(1, len(text) + 1):
+        last = [(number, len(piece)) for number, piece in enumerate(TRIE.pieces) if text.endswith(piece, 0, end)]
+        forward.append(np.logaddexp.reduce([forward[end - size] + LOG_PROBABILITIES[number] for number, size in last]))
+    assert np.allclose(Lattice(pa.array(["a" * 700]), TRIE).log_likelihoods(LOG_PROBABILITIES), forward[-1])
+
+
+@pytest.mark.parametrize("room", [0, 60, 1 << 20])
+def test_remembering_words_changes_no_score(monkeypatch, room):
+    monkeypatch.setattr(language_id, "_REMEMBERED_BYTES", room)
+    model = language_id.LanguageIdentifier(["one", "two"], np.zeros(2), LOG_PROBABILITIES, TRIE)
+    scores = language_id._WordScores(2)
+    for batch in ("ab bé aaaaa", "z aaaaa ba ab", "ba z", "bé"):
+        words = pa.array(batch.split(), pa.large_string())
+        assert np.allclose(scores.of(words, model).T, Lattice(words, TRIE).log_likelihoods(LOG_PROBABILITIES))
+
+
 def test_unseen_texts_are_told_apart_in_either_case(spark, identifier):
     rows = [(0, case(prose("unseen", 8, lang)), lang) for lang in SYLLABLES for case in (str.lower, str.upper)]
     predicted = identifier.predict(corpus(spark, rows), keep=["lang"]).collect()
