@@ -16,12 +16,19 @@ from tallyword.llm.texts import binary_array, list_array, utf8_of
 _REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL, _BYTES_PER_STRING = 1 << 17, 1 << 10
 
+# The steps by which a tokenizer lower-cases a text and drops its white space.
+_LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+_PLAIN_BYTES = bytes.maketrans(b"\t\n\r", b"   ").lower()
+_SEPARATOR = "\x01"
+
 
 class TextEncoder:
     """Gives the same ids as the tokenizer does, with no special tokens added or recognized.
 
-    A plain byte-level tokenizer never merges across the space before a word. Texts are then cut at those spaces, and
-    only the words that this worker does not remember are encoded.
+    A plain byte-level tokenizer never merges across the space before a word, nor does one that drops white space.
+    Texts are then cut at those spaces, and only the words that this worker does not remember are encoded.
     """
 
     def __init__(self, definition: bytes):
@@ -29,9 +36,12 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(self._tokenizer.to_str()))
+        described = json.loads(self._tokenizer.to_str())
+        self._drops_spaces = _drops_white_space(described)
+        self._by_word = self._drops_spaces or _is_plain_byte_level(described)
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
@@ -40,9 +50,7 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_whole(texts.fill_null(""))
         data, bounds = utf8_of(texts)
-        visible = data - ord("!") <= ord("~") - ord("!")
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        data, is_cut = _cut_after_letters(data) if self._drops_spaces else _cut_before_words(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -57,7 +65,8 @@ class TextEncoder:
         # Words that have a space before and a visible character at their end can be strung together in any order.
         chains = pc.match_substring_regex(words, r"(?s)^ .*[!-~]$").to_numpy(zero_copy_only=False)
         chained, single = np.flatnonzero(is_new & chains), np.flatnonzero(is_new & ~chains)
-        fresh = [self._encode_chained(words.take(chained)), list_array(*self._encode_whole(words.take(single)))]
+        encode = self._encode_separated if self._drops_spaces else self._encode_chained
+        fresh = [encode(words.take(chained)), list_array(*self._encode_whole(words.take(single)))]
         ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *fresh])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, words.take(chained), words.take(single)])
@@ -65,10 +74,23 @@ class TextEncoder:
         return ids.take(np.argsort(np.concatenate([known, chained, single])))
 
     def _encode_chained(self, words: pa.Array) -> pa.Array:
+        ids = self._encode_end_to_end(words)
+        return list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_of(words)[1])))
+
+    def _encode_separated(self, words: pa.Array) -> pa.Array:
+        """Where tokens do not add up to the text, a separator after each word shows where its ids end."""
+        [separator], _ = self._encode_whole(pa.array([_SEPARATOR]))
+        ending, glue = pa.scalar(_SEPARATOR, words.type), pa.scalar(" ", words.type)
+        ids = self._encode_end_to_end(pc.binary_join_element_wise(words, ending, glue))
+        ends = np.flatnonzero(ids == separator)
+        if len(ends) != len(words):
+            return list_array(*self._encode_whole(words))
+        return list_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _encode_end_to_end(self, words: pa.Array) -> np.ndarray:
         data, bounds = utf8_of(words)
         firsts = [some.start for some in portions(np.diff(bounds), _BYTES_PER_STRING)]
-        ids, _ = self._encode_whole(binary_array(data, bounds[[*firsts, len(words)]]))
-        return list_array(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)))
+        return self._encode_whole(binary_array(data, bounds[[*firsts, len(words)]]))[0]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], []
@@ -86,6 +108,24 @@ def encoder_for(definition: bytes) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def _cut_before_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    visible = data - ord("!") <= ord("~") - ord("!")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    return data, is_cut
+
+
+def _cut_after_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spares each spelling of a word its own entry. A capital stays if an accent may follow, as NFC minds its case."""
+    plain = np.frombuffer(data.tobytes().translate(_PLAIN_BYTES), np.uint8).copy()
+    is_letter, before_ascii = plain - ord("a") < 26, data[1:] < 0x80
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (plain[1:] == ord(" ")) | (is_letter[:-1] & ~is_letter[1:] & before_ascii)
+    accented = np.flatnonzero(is_letter[:-1] & ~before_ascii)
+    plain[accented] = data[accented]
+    return plain, is_cut
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     model = definition["model"]
@@ -95,3 +135,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and all(token["special"] for token in definition["added_tokens"])
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     )
+
+
+def _drops_white_space(definition: dict) -> bool:
+    split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    wanted = [split, {"type": "ByteLevel", "add_prefix_space": False}]
+    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        len(steps) == len(wanted)
+        and all(part.items() <= step.items() for part, step in zip(wanted, steps))
+        and definition["normalizer"] == {"type": "Sequence", "normalizers": _LOWERING}
+        and all(token["special"] for token in definition["added_tokens"])
+        and not definition["model"].get("dropout")
+    )

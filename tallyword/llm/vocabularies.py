@@ -5,6 +5,7 @@ from pathlib import Path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
