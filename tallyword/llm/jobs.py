@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyword.llm.hamming_search import nearest_codes, sign_code
 from tallyword.llm.hilbert_sharding import shard_along_curve
 from tallyword.llm.language_id import train_language_identifier
+from tallyword.llm.lexical_search import search_documents
 from tallyword.llm.merge_dropout import encode_pieces
+from tallyword.llm.merkle_manifest import Manifest
 from tallyword.llm.near_duplicates import near_duplicate_groups
 from tallyword.llm.ngram_counting import train_ngram_model
 from tallyword.llm.packing import pack_sequences
@@ -14,6 +16,7 @@ from tallyword.llm.quality_classifier import classify_quality
 from tallyword.llm.quality_rules import reject_outliers
 from tallyword.llm.repeated_spans import remove_repeated_spans
 from tallyword.llm.steps import stored
+from tallyword.llm.token_store import TokenStore
 from tallyword.sources.inputs import input_path, read_input
 
 
@@ -123,6 +126,30 @@ def curve_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFr
     )
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """For every benchmark item, the `k` documents that match its words best, as places where it may have leaked."""
+    items = read_input(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return search_documents(read_input(spark, data_dir, "documents"), items, k).withColumnRenamed("query_id", "item_id")
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one hash, and give each one's proof, checked against that hash."""
+    documents = read_input(spark, data_dir, "documents")
+    return audit_report(Manifest.build(documents).audit(documents))
+
+
+def audit_report(audited: DataFrame) -> DataFrame:
+    """The result of an audit with a digest in place of each proof."""
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as compressed files, and report what is read back of each document."""
+    store = TokenStore.write(read_input(spark, data_dir, "documents"), out_dir)
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _is_held_out(folds: int) -> Column:
     """Whether a document is in the one fold that no model learns from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)

@@ -15,7 +15,8 @@ SYLLABLES = {
 }
 # Names that the operators give to their results and working columns.
 CLASHING_NAMES = """score kept own variant member weight count group point shard slot index rank cell pool ids key host
-    path label n_words lang_pred component_id start length offset spans covered distance""".split()
+    path label n_words lang_pred component_id start length offset spans covered distance n m terms counts origin band
+    section digest row tree position number name checksum part""".split()
 
 
 def prose(seed, words=80, lang="en"):
