@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from tallyword.sources import storage
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import working_folder
 
 _STORE_AND_PATH = re.compile(r"([\w+.-]+:(?://[^/]*)?)(.*)", re.DOTALL)
 
@@ -31,7 +31,7 @@ class SharedRows:
     @classmethod
     def of(cls, rows: DataFrame, purpose: str) -> "SharedRows":
         """Write `rows`. Order them by the column they are looked up by, so that a lookup can skip most of them."""
-        folder = new_folder(rows.sparkSession, purpose)
+        folder = working_folder(rows.sparkSession, purpose)
         rows.write.parquet(folder)
         return cls(storage.full_path(rows.sparkSession, folder))
 

@@ -28,6 +28,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tallyword/{purpose}-{uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as a result of `materialize` does."""
+    folder = _Folder(spark, new_folder(spark, purpose))
+    _track(folder)
+    return folder.path
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared root and read them back.
 
@@ -43,7 +50,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class WorkingData:
-    """A block that removes, as it ends or fails, what `materialize` has written inside it on the same thread.
+    """A block that removes, as it ends or fails, what `materialize` has written in it, `side_by_side` included.
 
     It knows only the folders that were made for those calls, so it never touches an input, an output or another run.
     """

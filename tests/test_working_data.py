@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from tallyword.operators.partitioning import side_by_side
 from tallyword.sources import storage
 from tallyword.sources.table import Table
+from tallyword.sources.task_files import SharedRows
 from tallyword.sources.workspace import WorkingData, materialize, new_folder, shared_root
 from tallyword.streaming.batches import start_batches
 
@@ -25,6 +27,14 @@ def test_a_block_removes_only_what_it_materialized(spark):
     assert [rows.count() for rows in (earlier, output, other_thread)] == [1, 2, 3]
 
 
+def test_a_block_also_removes_what_was_written_side_by_side_or_shared_with_tasks(spark):
+    rows = spark.range(1)
+    with WorkingData():
+        side_by_side(spark, [lambda: materialize(rows, "aside"), lambda: SharedRows.of(rows, "aside")])
+        assert folders(spark, "aside") == 2
+    assert folders(spark, "aside") == 0
+
+
 def test_a_chain_of_steps_holds_one_result_and_hands_it_on(spark):
     with WorkingData():
         with WorkingData() as work:
