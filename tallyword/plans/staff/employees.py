@@ -73,7 +73,7 @@ def staff_load(
     is_older = F.col("last_modified") < F.lit(second_load_from).cast("timestamp_ntz")
     digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
     for number, load in enumerate([files.where(is_older), files.where(~is_older)], start=1):
-        with cached(parse_csv(load, STAFF_RECORDS).withColumn("record_digest", digest)) as records:
+        with cached(parse_csv(load, STAFF_RECORDS).drop("start_line").withColumn("record_digest", digest)) as records:
             quarantine.append(unstored(rejected(records, "record_digest"), quarantine))
             new = unstored(accepted(records).drop("source_file"), employees)
             append_with_ids(employees, new.select(F.lit(number).alias("load_number"), "*"), "employee_id")

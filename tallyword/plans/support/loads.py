@@ -1,9 +1,10 @@
 """Loading the CSV exports of calls and tickets. The other support jobs can read the `out_dir` as their data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyword.sources.csv_files import load_csv
-from tallyword.sources.files import read_files, unpack_stage
+from tallyword.sources.csv_files import PLACE, SPLIT_BYTES, load_csv
+from tallyword.sources.files import list_files, read_files, unpack_stage
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.workspace import new_folder
 
@@ -29,10 +30,26 @@ TICKET_RECORDS = TableSpec(
 def transcripts_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored calls with the good records of the staged CSV files; bad records go to a quarantine."""
     files = read_files(spark, unpack_stage(spark, data_dir, CALLS), "*.csv")
-    return load_csv(files, CALL_RECORDS, out_dir or new_folder(spark, "calls"), id_column="call_id").drop("call_id")
+    calls, _ = load_csv(files, CALL_RECORDS, out_dir or new_folder(spark, "calls"), id_column="call_id")
+    return calls.drop("call_id")
+
+
+def load_call_archive(
+    spark: SparkSession, path: str, out_dir: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Replace the stored calls with those of one CSV file of any size, which many tasks read together.
+
+    Returns every record as it was stored or quarantined: its record_number, its start_line, whether it was accepted,
+    and if so its fields.
+    """
+    archive = list_files(spark, path).withColumn("relative_path", F.substring_index("file_url", "/", -1))
+    folder = out_dir or new_folder(spark, "calls")
+    good, bad = load_csv(archive, CALL_RECORDS, folder, "call_id", traced=True, split_bytes=split_bytes)
+    calls = good.select(*PLACE, F.lit(True).alias("accepted"), *CALL_RECORDS.schema.names)
+    return calls.unionByName(bad.select(*PLACE, F.lit(False).alias("accepted")), allowMissingColumns=True)
 
 
 def tickets_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the stored tickets with the good records of the staged CSV files; bad records go to a quarantine."""
     files = read_files(spark, unpack_stage(spark, data_dir, TICKETS), "*.csv")
-    return load_csv(files, TICKET_RECORDS, out_dir or new_folder(spark, "tickets"))
+    return load_csv(files, TICKET_RECORDS, out_dir or new_folder(spark, "tickets"))[0]

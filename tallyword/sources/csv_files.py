@@ -3,66 +3,60 @@
 Files are comma-separated UTF-8 with one header record. Records end in LF or CRLF, and double quotes may enclose
 commas, line breaks and doubled quotes. Fields bind by position, empty ones are null, and nothing is trimmed.
 
-Each file is streamed through one task, record by record, so it may be of any size. Spark's multi-line CSV source
-also gives a file to one task, but it rewrites line breaks inside quotes and miscounts records when line ends are mixed.
+A large file is read by many tasks, each a range of whole records, so it may be of any size. Spark's multi-line CSV
+source gives a file to one task, rewrites line breaks inside quotes and miscounts records when line ends are mixed.
 """
 
-import csv
-import io
-import re
-import sys
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from tallyword.functions.parsing import parse_decimal, parse_iso_date
 from tallyword.operators.partitioning import cached, spread
 from tallyword.session import ship_package
+from tallyword.sources.csv_ranges import read_range, record_ranges
+from tallyword.sources.csv_records import Lines
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
-from tallyword.sources.task_files import locate
-
-_RECORDS = pa.schema(
-    {
-        "source_file": pa.string(),
-        "record_number": pa.int64(),
-        "_fields": pa.list_(pa.string()),
-        "raw_record": pa.string(),
-    }
-)
-_CHARACTERS_PER_BATCH = 4 << 20
-# The reader would end a record at a lone carriage return. A surrogate stands in for it, which no decoded text has.
-_LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+
+# About how much of a large file is read at a time.
+SPLIT_BYTES = 16 << 20
+# Where a record stands in its file: its number after the header, and the line on which it begins. Both count from 1.
+PLACE = ("record_number", "start_line")
+
+_RECORDS = "source_file string, record_number bigint, start_line bigint, _fields array<binary>, raw_record binary"
+_BYTES_PER_BATCH = 4 << 20
 
 
-def parse_csv(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per record of `files`, which have a relative_path and either a file_url or their content.
+def parse_csv(files: DataFrame, spec: TableSpec, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per record of `files`, which are a listing, or rows of relative_path and content.
 
-    Columns: source_file, record_number (from 1), those of `spec`, and, for a bad record, reject_reason and raw_record.
+    Columns: source_file, its PLACE, those of `spec`, and, for a bad record, reject_reason and raw_record. Listed files
+    are divided about every `split_bytes`, which changes no row. Bytes that are not UTF-8 become U+FFFD.
     """
     ship_package(files.sparkSession)
     listed = "file_url" in files.columns
-    sources = files.select("relative_path", "file_url") if listed else spread(files.select("relative_path", "content"))
-    texts = sources.mapInArrow(_read_records, from_arrow_schema(_RECORDS)).withColumns(
-        {column.name: F.nullif(F.get("_fields", place), F.lit("")) for place, column in enumerate(spec.schema)}
-    )
+    sources = record_ranges(files, split_bytes) if listed else spread(files.select("relative_path", "content"))
+    fields = {column.name: _text(F.get("_fields", place)) for place, column in enumerate(spec.schema)}
+    texts = sources.mapInArrow(_read_records, _RECORDS).withColumns(fields)
+    texts = texts.withColumns({name: F.nullif(name, F.lit("")) for name in fields})
     return texts.withColumn("reject_reason", _problem(spec)).select(
         "source_file",
-        "record_number",
+        *PLACE,
         *(_convert(F.col(column.name), column.dataType).alias(column.name) for column in spec.schema),
         "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("raw_record")).alias("raw_record"),
+        F.when(F.col("reject_reason").isNotNull(), _text(F.col("raw_record"))).alias("raw_record"),
     )
 
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The good records: source_file and the declared columns."""
-    return records.where(F.col("reject_reason").isNull()).drop("record_number", "reject_reason", "raw_record")
+def accepted(records: DataFrame, traced: bool = False) -> DataFrame:
+    """The good records: source_file, their PLACE if they are `traced`, and the declared columns."""
+    good = records.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_record")
+    return good if traced else good.drop(*PLACE)
 
 
 def rejected(records: DataFrame, *further: str) -> DataFrame:
@@ -71,61 +65,57 @@ def rejected(records: DataFrame, *further: str) -> DataFrame:
     return bad.select("source_file", "record_number", "reject_reason", "raw_record", *further)
 
 
-def load_csv(files: DataFrame, spec: TableSpec, folder: str, id_column: str | None = None) -> DataFrame:
-    """Replace the tables `<name>` and `<name>_quarantine` in `folder` with the records of `files`; return the first.
+def load_csv(
+    files: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    id_column: str | None = None,
+    traced: bool = False,
+    split_bytes: int = SPLIT_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the tables `<name>` and `<name>_quarantine` in `folder` with the records of `files`, and return both.
 
-    With `id_column`, each good record gets a number that is unique within the table.
+    With `id_column`, each good record gets a number that is unique within the table. If `traced`, it keeps its PLACE,
+    as a bad one always does.
     """
     spark = files.sparkSession
-    with cached(parse_csv(files, spec)) as records:
-        Table(spark, f"{folder}/{spec.name}_quarantine").replace(rejected(records))
-        good = accepted(records)
+    with cached(parse_csv(files, spec, split_bytes)) as records:
+        bad = Table(spark, f"{folder}/{spec.name}_quarantine").replace(rejected(records, "start_line"))
+        good = accepted(records, traced)
         numbered = good.withColumn(id_column, F.monotonically_increasing_id()) if id_column else good
-        return Table(spark, f"{folder}/{spec.name}").replace(numbered)
+        return Table(spark, f"{folder}/{spec.name}").replace(numbered), bad
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of many small files share a batch."""
     held, size = [], 0
-    for path, source in (file for batch in batches for file in zip(*batch.to_pydict().values())):
-        with _opened(source) as stream:
-            for number, (fields, raw) in enumerate(_records_in(stream)):
-                if number:
-                    held.append((path, number, fields, raw))
-                    size += len(raw)
-                if size > _CHARACTERS_PER_BATCH:
-                    yield _as_batch(held)
-                    held, size = [], 0
+    for source in (row for batch in batches for row in batch.to_pylist()):
+        held.append(_records_of(source))
+        size += held[-1].nbytes
+        if size > _BYTES_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, size = [], 0
     if held:
-        yield _as_batch(held)
-
-
-def _opened(source: str | bytes) -> BinaryIO:
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    file_system, path = locate(source)
-    return file_system.open_input_stream(path, compression=None, buffer_size=1 << 20)
-
-
-def _records_in(stream: BinaryIO) -> Iterator[tuple[list[str], str]]:
-    """The fields of each record, and its text. Empty lines are passed over."""
-    taken = []
-
-    def lines() -> Iterator[str]:
-        for line in io.TextIOWrapper(stream, "utf-8", "replace", newline="\n"):
-            taken.append(line)
-            yield _LONE_RETURN.sub(_STAND_IN, line)
-
-    csv.field_size_limit(sys.maxsize)
-    for fields in csv.reader(lines()):
-        raw = "".join(taken)
-        taken.clear()
-        if fields:
-            line_end = "\r\n" if raw.endswith("\r\n") else "\n"
-            yield [field.replace(_STAND_IN, "\r") for field in fields], raw.removesuffix(line_end)
+        yield pa.concat_batches(held)
+
+
+def _records_of(source: dict) -> pa.RecordBatch:
+    is_range = "file_url" in source
+    lines = Lines(read_range(source["file_url"], source["start"], source["end"]) if is_range else source["content"])
+    raw, first = lines.raw_records(), source.get("records_before", 0)
+    records = {
+        "source_file": pa.repeat(source["relative_path"], len(raw)),
+        "record_number": first + np.arange(len(raw)),
+        "start_line": 1 + source.get("feeds_before", 0) + lines.feeds_before_records(),
+        "_fields": lines.fields(),
+        "raw_record": raw,
+    }
+    # Record 0 is the header.
+    return pa.record_batch(records).slice(min(len(raw), first == 0))
 
 
-def _as_batch(records: Iterable[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*records)), schema=_RECORDS)
+def _text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def _convert(text: Column, kind: DataType) -> Column:
