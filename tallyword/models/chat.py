@@ -2,12 +2,24 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from typing import TypedDict
 
 ROLES = ("system", "user", "assistant")
 
 
+class Throttled(Exception):
+    """The provider is busy or out of reach just now. The call is tried again, in `retry_after` seconds or more."""
+
+    def __init__(self, message: str = "", retry_after: float = 0):
+        super().__init__(message)
+        self.retry_after = retry_after
+
+
+class Rejected(Exception):
+    """The provider will never answer this prompt, so it is not sent again, not even by a later run."""
+
+
 class Message(TypedDict):
     """One turn of a chat."""
 
@@ -17,12 +29,16 @@ class Message(TypedDict):
 
 @dataclass(frozen=True)
 class Options:
-    """Settings for a model call. Those left at None are up to the model."""
+    """Settings for a model call. Those left at None are up to the model.
+
+    `attempt` is no setting: it tells the model how often this prompt has been sent, this time included, in all runs.
+    """
 
     temperature: float | None = None
     top_p: float | None = None
     max_tokens: int | None = None
     guardrails: bool = False
+    attempt: int = field(default=1, compare=False)
 
     def __post_init__(self):
         for name in ("temperature", "top_p"):
@@ -37,10 +53,15 @@ class Options:
     @classmethod
     def of(cls, settings: Mapping[str, object]) -> "Options":
         """Options from a plain mapping, such as one read from a configuration file."""
-        if unknown := set(settings) - {option.name for option in fields(cls)}:
+        if unknown := set(settings) - set(cls().settings):
             raise ValueError(f"unknown options: {sorted(unknown)}")
         return cls(**settings)
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """All that decides a reply, by name."""
+        return {option.name: getattr(self, option.name) for option in fields(self) if option.compare}
+
     @property
     def samples(self) -> bool:
         """Whether equal prompts are meant to get different replies."""
@@ -52,7 +73,7 @@ class ChatModel(ABC):
 
     @abstractmethod
     def reply(self, messages: Sequence[Message], options: Options) -> str:
-        """The next turn of a chat. Raise to report a failed call."""
+        """The next turn of a chat. Raise Throttled, Rejected or any other exception to report a failed call."""
 
     def reply_to_all(self, chats: Sequence[Sequence[Message]], options: Options) -> list[str | Exception]:
         """A reply or an exception for each chat. Override this to batch or overlap the calls."""

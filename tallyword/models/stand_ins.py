@@ -3,9 +3,15 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import md5
+
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyword.functions.text import words_in
-from tallyword.models.chat import ChatModel, Message, Options, last_user_message
+from tallyword.functions.word_batch import as_strings
+from tallyword.models.chat import ChatModel, Message, Options, Rejected, Throttled, last_user_message
+from tallyword.models.summary import best_sentences
 
 # Separates an instruction from the material it applies to.
 END_OF_INSTRUCTION = "\n---\n"
@@ -49,6 +55,33 @@ class LimitedContext(FirstWords):
         return reply
 
 
+@dataclass(frozen=True)
+class BusyProvider(FirstWords):
+    """Like FirstWords, but rejects a blank message, and throttles about one in seven for its first few attempts."""
+
+    def reply(self, messages: Sequence[Message], options: Options) -> str:
+        if not (reply := super().reply(messages, options)):
+            raise Rejected("the message has no words")
+        refusals = md5(last_user_message(messages).encode(), usedforsecurity=False).digest()[0] % 64
+        if options.attempt <= refusals < 10:
+            raise Throttled("too many requests")
+        return reply
+
+
+@dataclass(frozen=True)
+class KeySentences(ChatModel):
+    """Replies with those `limit` lines of the user's message whose words are on average most frequent in it."""
+
+    limit: int
+
+    def reply(self, messages: Sequence[Message], options: Options) -> str:
+        return self.reply_to_all([messages], options)[0]
+
+    def reply_to_all(self, chats: Sequence[Sequence[Message]], options: Options) -> list[str]:
+        lines = pc.split_pattern(pa.array(map(last_user_message, chats), pa.string()), "\n")
+        return as_strings(pc.binary_join(best_sentences(lines, self.limit, count_wordless=True)[1], "\n"))
+
+
 class Echo(ChatModel):
     """Replies with the user's message."""
 
@@ -92,6 +125,8 @@ STAND_IN_MODELS = {
     "tuned": FirstWords(32),
     "large": FirstWords(100),
     "stand-in": LimitedContext(10),
+    "busy": BusyProvider(10),
+    "key-sentences": KeySentences(3),
     "echo": Echo(),
     "continuation": Continuation(),
     "follow-up-rules": FollowUpRules(),

@@ -32,17 +32,23 @@ def pick_key_sentences(texts: pa.Array, limit: int = 3) -> pa.StructArray:
     for mark in ".!?":
         texts = pc.replace_substring(texts, f"{mark} ", f"{mark}\n")
     lines = pc.split_pattern(texts, "\n")
-    pieces = pc.ascii_trim_whitespace(lines.flatten())
+    trimmed = pa.ListArray.from_arrays(lines.offsets, pc.ascii_trim_whitespace(lines.flatten()))
+    counts, chosen = best_sentences(trimmed, limit, count_wordless=False)
+    joined = pc.binary_join(chosen, pa.scalar(" ", texts.type))
+    return pa.StructArray.from_arrays([counts, joined], ["sentence_count", "summary"])
+
+
+def best_sentences(texts: pa.ListArray, limit: int, count_wordless: bool) -> tuple[np.ndarray, pa.ListArray]:
+    """From lists of sentences, how many each has and the best in their order. One without words scores 0 or is none."""
+    pieces, text_of_piece = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
     words = WordBatch(pieces)
-    sentences, lengths = np.unique(words.rows, return_counts=True)
-    text_of_piece = pc.list_parent_indices(lines).to_numpy()
-    scores = np.bincount(words.rows, words.frequencies(text_of_piece))[sentences] / lengths
+    lengths = np.bincount(words.rows, minlength=len(pieces))
+    sentences = np.flatnonzero((lengths > 0) | count_wordless)
+    scores = np.bincount(words.rows, words.frequencies(text_of_piece), len(pieces)) / lengths.clip(min=1)
 
     owners = text_of_piece[sentences]
-    best_first = np.lexsort((-scores, owners))
+    best_first = np.lexsort((-scores[sentences], owners))
     places = np.arange(len(owners)) - np.searchsorted(owners, owners)
     chosen = np.sort(sentences[best_first[places < limit]])
     counts = np.bincount(owners, minlength=len(texts))
-    summaries = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts.clip(max=limit))), pieces.take(chosen))
-    joined = pc.binary_join(summaries, pa.scalar(" ", pieces.type))
-    return pa.StructArray.from_arrays([counts, joined], ["sentence_count", "summary"])
+    return counts, pa.ListArray.from_arrays(np.append(0, np.cumsum(counts.clip(max=limit))), pieces.take(chosen))

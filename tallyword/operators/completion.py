@@ -2,34 +2,38 @@
 
 Model calls are slow and paid for, and Spark may evaluate a UDF more than once. So calls are a job of their own:
 the distinct requests that have no stored reply are sent, the replies are stored, and the rows are joined to them.
-Delivery is at least once, since a retried task repeats its calls.
+Delivery is at least once, since a retried task repeats the calls that it has not stored.
 """
 
 import json
-import math
+import random
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
-from itertools import islice
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from itertools import groupby, islice
 from typing import NamedTuple
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, as_column, constant
 from tallyword.functions.word_batch import as_strings
-from tallyword.models.chat import ChatModel, Message, Options
+from tallyword.models.chat import ChatModel, Message, Options, Rejected, Throttled
 from tallyword.models.guard import Guard, word_guard
 from tallyword.models.stand_ins import STAND_IN_MODELS
 from tallyword.operators.joins import join_lookup
+from tallyword.operators.partitioning import spread
+from tallyword.operators.rate_limit import TokenBucket, lanes_for
 from tallyword.session import ship_package
-from tallyword.sources.table import Table
-from tallyword.sources.workspace import materialize, new_folder
+from tallyword.sources.reply_log import ANSWERED, FAILED, OUTCOME_COLUMNS, REJECTED, THROTTLED, ReplyLog
+from tallyword.sources.workspace import materialize
 
-_OUTCOME_COLUMNS = "_request binary, _call string, count bigint, response string, error string, flagged boolean"
+_OUTCOME_TYPES = {"response": "string", "error": "string", "flagged": "bool", "status": "string", "attempts": "int32"}
+# A task sends this many batches before it goes back to the prompts that were throttled.
+_BATCHES_PER_RETRY = 8
 
 
 class CompletionError(RuntimeError):
@@ -46,15 +50,18 @@ class Call:
     @property
     def signature(self) -> str:
         """Replies are reused only for calls of the same signature."""
-        return json.dumps(asdict(self), sort_keys=True)
+        return json.dumps({"model": self.model, "options": self.options.settings}, sort_keys=True)
 
 
 class Outcome(NamedTuple):
-    """What came of one call."""
+    """What came of the last of some `attempts` at a prompt."""
 
+    status: str
+    attempts: int
     response: str | None = None
     error: str | None = None
     flagged: bool = False
+    retry_after: float = 0
 
 
 def chat(user: ColumnOrName, system: str | None = None) -> Column:
@@ -70,8 +77,14 @@ class Completer:
     """The models that can be asked for by name, and how hard to drive them.
 
     `batch_size` chats go to a model at once, from at most `concurrency` tasks. When a call has guardrails on, a
-    reply that `guard` flags is replaced by `refusal` before it leaves the worker. Replies that are kept are stored
-    in steps of about `calls_per_commit`, which is the most that a stop can lose.
+    reply that `guard` flags is replaced by `refusal` before it leaves the worker.
+
+    All tasks together send at most `calls_per_second` chats, each task its own share. A chat that is throttled is
+    tried `max_attempts` times in a run. The wait before an attempt doubles from `first_wait` up to `longest_wait`
+    seconds, and is stretched at random, so that tasks do not come back together.
+
+    Where replies are kept, a task stores them after `calls_per_commit` calls or `seconds_per_commit`, whichever comes
+    first. That is the most that it can lose in a stop.
     """
 
     models: Mapping[str, ChatModel] = field(default_factory=STAND_IN_MODELS.copy)
@@ -79,7 +92,16 @@ class Completer:
     refusal: str = "Reply withheld."
     batch_size: int = 256
     concurrency: int | None = None
-    calls_per_commit: int = 20_000
+    calls_per_second: float | None = None
+    max_attempts: int = 4
+    first_wait: float = 1
+    longest_wait: float = 120
+    calls_per_commit: int = ReplyLog.calls_per_commit
+    seconds_per_commit: float = ReplyLog.seconds_per_commit
+
+    def __post_init__(self):
+        if self.max_attempts < 1 or not (self.calls_per_second is None or self.calls_per_second > 0):
+            raise ValueError("max_attempts and calls_per_second must be positive")
 
     def complete(self, rows: DataFrame, messages: Column, call: Call, **settings) -> DataFrame:
         """`complete_each` for a single call."""
@@ -95,43 +117,35 @@ class Completer:
         row_key: Sequence[str] = (),
         strict: bool = True,
     ) -> DataFrame:
-        """Every row once per call, with the call's key in `label` and `completion`: struct(response, error, flagged).
+        """Every row once per call, with the call's key in `label` and `completion`.
 
+        That is a struct of response, error, flagged, status, attempts and the run that made the last of them.
         Rows whose `messages` are null are not sent. `rows` is read twice, so it must give the same rows both times.
 
-        store: path of the table of replies. Give the same one again to pay only for what is new.
+        store: folder of the log of replies. Give the same one again to pay only for what is new.
         row_key: columns that tell rows apart, so that equal prompts get separate calls at a temperature above 0.
         strict: raise CompletionError on a failure, after storing the replies that did come. Otherwise a failed
-            row gets an error, and is tried again by the next run.
+            row gets an error, and is tried again by the next run unless it was rejected.
         """
         if strict:
             self.check(calls.values())
         if not row_key and any(call.options.samples for call in calls.values()):
             raise ValueError("a temperature above 0 needs a row_key")
-        spark = rows.sparkSession
-        replies = Table(spark, store or new_folder(spark, "replies"))
-        run, resuming = uuid4().hex, replies.exists()
         prompted = _with_prompts(rows, messages, calls, row_key)
-
         prompts = (
             prompted.where(F.col("_messages").isNotNull())
             .groupBy("_prompt", "_samples")
             .agg(F.first("_messages").alias("_messages"), F.count("*").alias("count"))
         )
-        pending = _with_requests(prompts, {call.signature: call for call in calls.values()}, "_call")
-        if resuming:
-            pending = pending.join(replies.read().where(F.col("error").isNull()), "_request", "left_anti")
-        if store:
-            pending = materialize(pending, "requests")
-        for part in in_steps(pending, self.steps_for(pending) if store else 1):
-            store_outcomes(replies, self._send(part, calls.values()).withColumn("run", F.lit(run)), strict)
-
-        outcomes = replies.read().where(F.col("error").isNull() | (F.col("run") == run))
-        known = outcomes.select("_request", F.struct("response", "error", "flagged").alias("completion"))
-        not_sent = constant({"flagged": False}, "struct<response: string, error: string, flagged: boolean>")
+        routes = {call.signature: call for call in calls.values()}
+        outcomes = materialize(self._send(_with_requests(prompts, routes, "_call"), routes, store), "replies")
+        if strict:
+            raise_on_failure(outcomes)
+
+        known = outcomes.select("_request", F.struct(*_OUTCOME_TYPES, "run").alias("completion"))
+        not_sent = constant({"flagged": False, "attempts": 0}, known.schema["completion"].dataType.simpleString())
         asked = _with_requests(prompted.drop("_messages"), calls, label)
-        # The counts that earlier runs stored say nothing about which prompts are common among these rows.
-        answered = join_lookup(asked, known, "_request", "left", rows_per_key=None if resuming else outcomes)
+        answered = join_lookup(asked, known, "_request", "left", rows_per_key=outcomes)
         return answered.drop("_request").withColumn("completion", F.coalesce("completion", not_sent))
 
     def check(self, calls: Iterable[Call]) -> None:
@@ -145,57 +159,101 @@ class Completer:
         needed = {call.model for call in calls}
         return replace(self, models={name: model for name, model in self.models.items() if name in needed})
 
-    def steps_for(self, requests: DataFrame) -> int:
-        """In how many steps the replies to these requests are stored."""
-        return max(1, math.ceil(requests.count() / self.calls_per_commit))
+    def shared_by(self, tasks: int) -> "Completer":
+        """The completer for each of that many tasks that run at once."""
+        return replace(self, calls_per_second=self.calls_per_second and self.calls_per_second / tasks)
+
+    def lanes(self, spark: SparkSession) -> int | None:
+        """How many tasks are to make the calls of a job, if that matters."""
+        if self.calls_per_second:
+            return lanes_for(self.calls_per_second, self.concurrency or spark.sparkContext.defaultParallelism)
+        return self.concurrency
+
+    def log_at(self, spark: SparkSession, store: str, columns: str = OUTCOME_COLUMNS) -> ReplyLog:
+        """The log of replies in a folder."""
+        return ReplyLog(spark, store, columns, self.calls_per_commit, self.seconds_per_commit)
+
+    def ask(self, call: Call, chats: Sequence[Sequence[Message]], attempts: Sequence[int] = ()) -> list[Outcome]:
+        """Ask about some chats, here and now, after so many earlier `attempts`. A failure is an outcome as well."""
+        outcomes = [Outcome(THROTTLED, made) for made in attempts or [0] * len(chats)]
+        for retry in range(self.max_attempts):
+            waiting = sorted((own.attempts + 1, at) for at, own in enumerate(outcomes) if own.status == THROTTLED)
+            if waiting and retry:
+                time.sleep(max(self._wait_after(outcomes[at]) for _, at in waiting) * random.uniform(1, 1.5))
+            for attempt, own in groupby(waiting, lambda entry: entry[0]):
+                while places := [at for _, at in islice(own, self._chats_at_once)]:
+                    for at, outcome in zip(places, self._ask_at_once(call, [chats[at] for at in places], attempt)):
+                        outcomes[at] = outcome
+        return outcomes
+
+    @cached_property
+    def _bucket(self) -> TokenBucket | None:
+        return self.calls_per_second and TokenBucket(self.calls_per_second)
 
-    def ask(self, call: Call, chats: Sequence[Sequence[Message]]) -> list[Outcome]:
-        """Ask about some chats, here and now. A failure is an outcome like any other."""
-        groups = (chats[start : start + self.batch_size] for start in range(0, len(chats), self.batch_size))
-        return [outcome for group in groups for outcome in self._ask_at_once(call, group)]
+    @property
+    def _chats_at_once(self) -> int:
+        return min(self.batch_size, self._bucket.capacity) if self._bucket else self.batch_size
+
+    def _wait_after(self, outcome: Outcome) -> float:
+        return max(outcome.retry_after, min(self.longest_wait, self.first_wait * 2 ** min(outcome.attempts - 1, 64)))
+
+    def _send(self, requests: DataFrame, routes: Mapping[str, Call], store: str | None) -> DataFrame:
+        """The outcome of each request, with its count."""
+        spark = requests.sparkSession
+        ship_package(spark)
+        lanes = self.lanes(spark)
+        ask = partial(self.for_calls(routes.values()).shared_by(lanes or 1)._ask_batches, routes)
 
-    def _send(self, requests: DataFrame, calls: Iterable[Call]) -> DataFrame:
-        ship_package(requests.sparkSession)
-        if self.concurrency:
-            requests = requests.repartition(self.concurrency, "_request")
-        routes = {call.signature: call for call in calls}
-        return requests.mapInArrow(partial(self.for_calls(routes.values())._ask_batches, routes), _OUTCOME_COLUMNS)
+        def dealt(pending: DataFrame) -> DataFrame:
+            return pending.repartition(lanes, "_request") if lanes else pending
+
+        if not store:
+            columns = f"_request binary, count bigint, {OUTCOME_COLUMNS}"
+            return dealt(requests.withColumn("attempts", F.lit(0))).mapInArrow(ask, columns).withColumn("run", F.lit(1))
+        log, requests = self.log_at(spark, store), materialize(requests, "requests")
+        log.record(dealt(log.unfinished(spread(requests))), ask)
+        return requests.select("_request", "count").join(log.latest(), "_request")
 
     def _ask_batches(self, routes: Mapping[str, Call], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = min(self.calls_per_commit, _BATCHES_PER_RETRY * self._chats_at_once)
         for batch in batches:
             for signature, call in routes.items():
                 requests = batch.filter(pc.equal(batch["_call"], signature))
-                for start in range(0, requests.num_rows, self.batch_size):
-                    group = requests.slice(start, self.batch_size)
-                    responses, errors, flags = zip(*self.ask(call, _chats(group["_messages"])))
-                    yield pa.record_batch(
-                        {
-                            "_request": group["_request"],
-                            "_call": group["_call"],
-                            "count": group["count"],
-                            "response": pa.array(responses, pa.string()),
-                            "error": pa.array(errors, pa.string()),
-                            "flagged": pa.array(flags, pa.bool_()),
-                        }
-                    )
-
-    def _ask_at_once(self, call: Call, chats: Sequence[Sequence[Message]]) -> list[Outcome]:
+                for start in range(0, requests.num_rows, size):
+                    group = requests.slice(start, size)
+                    outcomes = self.ask(call, _chats(group["_messages"]), group["attempts"].to_numpy().tolist())
+                    yield as_batch(outcomes, _request=group["_request"], count=group["count"])
+
+    def _ask_at_once(self, call: Call, chats: Sequence[Sequence[Message]], attempt: int) -> list[Outcome]:
         """If a batch fails as a whole, its chats are sent one by one, so that only the guilty ones are lost."""
         if call.model not in self.models:
-            return [Outcome(error=f"unknown model {call.model!r}")] * len(chats)
-        model = self.models[call.model]
+            return [Outcome(FAILED, attempt, error=f"unknown model {call.model!r}")] * len(chats)
+        model, options = self.models[call.model], replace(call.options, attempt=attempt)
         try:
-            replies = [reply for _, reply in zip(chats, model.reply_to_all(chats, call.options), strict=True)]
+            self._wait_for_turn(len(chats))
+            replies = [reply for _, reply in zip(chats, model.reply_to_all(chats, options), strict=True)]
+        except Throttled as refusal:
+            replies = [refusal] * len(chats)
         except Exception:
-            replies = [model.attempt(messages, call.options) for messages in chats]
-        return [self._outcome(call, reply) for reply in replies]
-
-    def _outcome(self, call: Call, reply: str | Exception) -> Outcome:
+            replies = []
+            for messages in chats:
+                self._wait_for_turn(1)
+                replies.append(model.attempt(messages, options))
+        return [self._outcome(call, reply, attempt) for reply in replies]
+
+    def _wait_for_turn(self, calls: int) -> None:
+        if self._bucket:
+            self._bucket.take(calls)
+
+    def _outcome(self, call: Call, reply: str | Exception, attempt: int) -> Outcome:
+        if isinstance(reply, Throttled):
+            return Outcome(THROTTLED, attempt, error=f"{call.model}: {reply!r}", retry_after=reply.retry_after)
         if not isinstance(reply, str):
-            return Outcome(error=f"{call.model}: {reply!r}")
+            status = REJECTED if isinstance(reply, Rejected) else FAILED
+            return Outcome(status, attempt, error=f"{call.model}: {reply!r}")
         if call.options.guardrails and self.guard(reply):
-            return Outcome(self.refusal, flagged=True)
-        return Outcome(reply)
+            return Outcome(ANSWERED, attempt, self.refusal, flagged=True)
+        return Outcome(ANSWERED, attempt, reply)
 
 
 STAND_INS = Completer()
@@ -206,22 +264,15 @@ def reply_store(out_dir: str | None) -> str | None:
     return out_dir and f"{out_dir}/replies"
 
 
-def in_steps(requests: DataFrame, steps: int) -> list[DataFrame]:
-    """Cut rows by their `_request` into parts that can each be read without computing the others."""
-    if steps == 1:
-        return [requests]
-    folder = new_folder(requests.sparkSession, "requests")
-    numbered = requests.withColumn("step", F.pmod(F.xxhash64("_request"), F.lit(steps)))
-    numbered.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
-    stored = requests.sparkSession.read.schema(numbered.schema).parquet(folder)
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    return [stored.where(F.col("step") == step).drop("step").repartition(cores, "_request") for step in range(steps)]
+def as_batch(outcomes: Sequence[Outcome], **leading: pa.Array) -> pa.RecordBatch:
+    """Some `leading` columns, and the outcomes in OUTCOME_COLUMNS."""
+    columns = dict(zip(Outcome._fields, zip(*outcomes)))
+    return pa.record_batch(leading | {name: pa.array(columns[name], kind) for name, kind in _OUTCOME_TYPES.items()})
 
 
-def store_outcomes(replies: Table, outcomes: DataFrame, strict: bool = True) -> None:
-    """Append outcomes to the table of replies. If `strict`, raise CompletionError afterwards for a failure."""
-    stored = replies.append(outcomes)
-    if strict and (failure := stored.where(F.isnotnull("error")).select("error").orderBy("error").first()):
+def raise_on_failure(outcomes: DataFrame) -> None:
+    """Raise CompletionError if one of some stored outcomes is an error."""
+    if failure := outcomes.where(F.isnotnull("error")).select("error").orderBy("error").first():
         raise CompletionError(failure.error)
 
 

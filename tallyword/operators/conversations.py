@@ -12,18 +12,17 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyword.functions.draws import Draws
 from tallyword.functions.word_batch import as_strings
 from tallyword.models.chat import ROLES, Message
-from tallyword.operators.completion import Call, Completer, in_steps, store_outcomes
+from tallyword.operators.completion import Call, Completer, Outcome, as_batch, raise_on_failure
 from tallyword.operators.joins import join_lookup
 from tallyword.session import ship_package
-from tallyword.sources.table import Table
-from tallyword.sources.workspace import materialize, new_folder
+from tallyword.sources.reply_log import ANSWERED, OUTCOME_COLUMNS
+from tallyword.sources.workspace import materialize
 
-_OUTCOMES = pa.schema(dict.fromkeys(["_request", "roles", "response", "error"], pa.string()) | {"flagged": pa.bool_()})
+_COLUMNS = f"roles string, {OUTCOME_COLUMNS}"
 _CHARACTERS_PER_CALL = 16 << 20
 
 
@@ -33,52 +32,56 @@ def complete_conversations(
     """One row of `key`, message_count, roles and reply per conversation, from rows of `key`, turn, role and text.
 
     Rows without text or with an unknown role are left out, and unnumbered turns come last. A conversation in which no
-    user spoke is not sent, and has a null reply. Nor is one sent again whose reply is in the table at `store`, unless
+    user spoke is not sent, and has a null reply. Nor is one sent again whose reply is in the log at `store`, unless
     its turns have changed. A failed call raises CompletionError, after the other replies have been stored.
     """
     spark = turns.sparkSession
     ship_package(spark)
     completer.check([call])
-    replies = Table(spark, store or new_folder(spark, "replies"))
     usable = F.col("role").isin(*ROLES) & F.col("text").isNotNull()
 
     # The turns decide their own order, so a sum of their hashes stands for the history, and needs no sorting.
     turn_hash = F.when(usable, Draws(["turn", "role", "text"]).bits("turn").cast("decimal(28)"))
     counted = turns.groupBy(key).agg(F.count_if(usable).alias("message_count"), F.sum(turn_hash).alias("turns"))
-    request = F.sha2(F.to_json(F.struct("*", F.lit(call.signature))), 256).alias("_request")
+    request = F.unhex(F.sha2(F.to_json(F.struct("*", F.lit(call.signature))), 256)).alias("_request")
     conversations = materialize(counted.select(key, F.col("message_count").cast("int"), request), "conversations")
 
-    pending = conversations.select(key, "_request")
-    if replies.exists():
-        pending = pending.join(replies.read().where("error IS NULL"), "_request", "anti")
-    ask = partial(_ask_histories, completer.for_calls([call]), call)
-    for part in in_steps(join_lookup(turns.where(usable), pending, key), completer.steps_for(pending) if store else 1):
-        dealt = part.repartition(completer.concurrency, key) if completer.concurrency else part.repartition(key)
-        ordered = dealt.sortWithinPartitions(key, F.asc_nulls_last("turn"), "role", "text")
-        outcomes = ordered.select("_request", "role", "text").mapInArrow(ask, from_arrow_schema(_OUTCOMES))
-        store_outcomes(replies, outcomes)
+    log, requests = store and completer.log_at(spark, store, _COLUMNS), conversations.select(key, "_request")
+    pending = materialize(log.unfinished(requests), "requests") if log else requests.withColumn("attempts", F.lit(0))
+    lanes, unsent = completer.lanes(spark), join_lookup(turns.where(usable), pending, key)
+    dealt = unsent.repartition(lanes, key) if lanes else unsent.repartition(key)
+    ordered = dealt.sortWithinPartitions(key, F.asc_nulls_last("turn"), "role", "text")
+    ordered = ordered.select("_request", "attempts", "role", "text")
+    ask = partial(_ask_histories, completer.for_calls([call]).shared_by(lanes or 1), call)
+    if log:
+        log.record(ordered, ask)
+    outcomes = log.latest() if log else ordered.mapInArrow(ask, f"_request binary, {_COLUMNS}")
 
-    answered = conversations.join(replies.read().where("error IS NULL"), "_request", "left").fillna("", ["roles"])
-    return answered.select(key, "message_count", "roles", F.col("response").alias("reply"))
+    answered = materialize(conversations.join(outcomes, "_request", "left"), "replies")
+    raise_on_failure(answered)
+    return answered.fillna("", ["roles"]).select(key, "message_count", "roles", F.col("response").alias("reply"))
 
 
 def _ask_histories(completer: Completer, call: Call, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     turns = (turn for batch in batches for turn in zip(*map(as_strings, batch.columns)))
     held, characters = {}, 0
-    for request, own in groupby(turns, itemgetter(0)):
-        held[request] = [Message(role=role, content=text) for _, role, text in own]
+    for request, own in groupby(turns, itemgetter(0, 1)):
+        held[request] = [Message(role=role, content=text) for *_, role, text in own]
         characters += sum(len(message["content"]) for message in held[request])
-        if len(held) >= completer.batch_size or characters > _CHARACTERS_PER_CALL:
+        if len(held) >= min(completer.batch_size, completer.calls_per_commit) or characters > _CHARACTERS_PER_CALL:
             yield _outcomes(completer, call, held)
             held, characters = {}, 0
     if held:
         yield _outcomes(completer, call, held)
 
 
-def _outcomes(completer: Completer, call: Call, histories: dict[str, list[Message]]) -> pa.RecordBatch:
+def _outcomes(completer: Completer, call: Call, histories: dict[tuple[bytes, int], list[Message]]) -> pa.RecordBatch:
+    """`histories` are keyed by their request and the attempts made at it so far."""
     roles = {request: [message["role"] for message in messages] for request, messages in histories.items()}
     sent = [request for request in histories if "user" in roles[request]]
-    outcomes = completer.ask(call, [histories[request] for request in sent])
-    fields = {request: outcome._asdict() for request, outcome in zip(sent, outcomes)}
-    rows = [{"_request": request, "roles": ",".join(own), **fields.get(request, {})} for request, own in roles.items()]
-    return pa.RecordBatch.from_pylist(rows, _OUTCOMES)
+    outcomes = dict(zip(sent, completer.ask(call, [histories[own] for own in sent], [made for _, made in sent])))
+    return as_batch(
+        [outcomes.get(request, Outcome(ANSWERED, 0)) for request in histories],
+        _request=pa.array([request for request, _ in histories]),
+        roles=pa.array(map(",".join, roles.values())),
+    )

@@ -5,6 +5,7 @@ and later runs pay only for new prompts.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from tallyword.models.chat import Options
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
 from tallyword.operators.conversations import complete_conversations
 from tallyword.sources.inputs import read_input
-from tallyword.sources.workspace import materialize
+from tallyword.sources.reply_log import ANSWERED, REJECTED
+from tallyword.sources.table import Table
+from tallyword.sources.workspace import materialize, new_folder
 
 FOLLOW_UP_INSTRUCTION = "Read this support call. Does anyone still have to get back to the caller? Say YES or NO."
 NOTES_INSTRUCTION = (
@@ -29,6 +32,8 @@ SAMPLING_SETTINGS = {
     "short": {"temperature": 0.7, "max_tokens": 10},
     "single": {"max_tokens": 1},
 }
+# The stand-in provider's refusals pass with the attempts, not with time, so there is no use in waiting long.
+_IMPATIENT = Completer(first_wait=0.002)
 
 
 def flag_followups(
@@ -105,6 +110,36 @@ def try_complete(
     return answered.select("call_id", "model", "completion.response", failed.alias("failed"), "completion.error")
 
 
+def throttled_completion_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    calls_per_second: float = 20_000,
+    runs: int = 2,
+    model: str = "busy",
+    completer: Completer = _IMPATIENT,
+) -> DataFrame:
+    """Complete every distinct support request through a provider that throttles, at no more than `calls_per_second`.
+
+    A lower limit of the completer's own holds as well. Each of the `runs`, like any later one with the same `out_dir`,
+    sends only what is still 'pending', and retries it with ever longer waits. The rest are 'answered' or 'rejected'.
+    The table `request_states` is replaced after each run, and also has the last error of those without a response.
+    """
+    if runs < 1:
+        raise ValueError("there must be at least one run")
+    out_dir = out_dir or new_folder(spark, "completions")
+    limited = replace(completer, calls_per_second=min(calls_per_second, completer.calls_per_second or calls_per_second))
+    tickets = read_input(spark, data_dir, "support_tickets").where(F.isnotnull("request"))
+    requests = materialize(tickets.groupBy("request").agg(F.count("*").alias("ticket_count")), "requests")
+    status = F.when(F.col("status").isin(ANSWERED, REJECTED), F.col("status")).otherwise("pending").alias("status")
+    states = Table(spark, f"{out_dir}/request_states")
+    for _ in range(runs):
+        tried = limited.complete(requests, chat("request"), Call(model), store=reply_store(out_dir), strict=False)
+        flat = tried.select(*requests.columns, "completion.*").withColumnRenamed("run", "last_run")
+        states.replace(flat.select(*requests.columns, status, "attempts", "last_run", "response", "error"))
+    return states.read().drop("error")
+
+
 def model_trial_rows(
     spark: SparkSession, data_dir: str, rows: int = 10, model: str = "brief", completer: Completer = STAND_INS
 ) -> DataFrame:

@@ -44,6 +44,13 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder. One that is not there is empty."""
+    file_system, target = _locate(spark, folder)
+    found = file_system.listStatus(target) if file_system.exists(target) else ()
+    return [status.getPath().getName() for status in found]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob, or None if there is none."""
     file_system, target = _locate(spark, pattern)

@@ -1,12 +1,15 @@
 """Fixtures shared by all tests."""
 
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import cache
+from uuid import uuid4
 
 import pytest
 
+from tallyword.models.chat import ChatModel
 from tallyword.session import start_session, temporary_settings
 
 
@@ -57,3 +60,30 @@ def settings(spark):
     """Change session settings for one test."""
     with ExitStack() as changes:
         yield lambda values: changes.enter_context(temporary_settings(spark, values))
+
+
+@pytest.fixture
+def recorder(tmp_path):
+    """A model class that notes every call in a file. Being local, it is pickled to the workers by value."""
+    folder = tmp_path / "calls"
+    folder.mkdir()
+
+    class Recorder(ChatModel):
+        def __init__(self, answer=str.upper, fails_on=None):
+            self.answer, self.fails_on = answer, fails_on
+
+        def reply(self, messages, options):
+            (folder / uuid4().hex).write_text(json.dumps({"messages": messages, **vars(options)}))
+            if messages[-1]["content"] == self.fails_on:
+                raise ConnectionError("no answer")
+            return self.answer(messages[-1]["content"])
+
+        @staticmethod
+        def calls():
+            return [json.loads(file.read_text()) for file in folder.iterdir()]
+
+        @classmethod
+        def prompts(cls):
+            return sorted(call["messages"][-1]["content"] for call in cls.calls())
+
+    return Recorder

@@ -1,45 +1,18 @@
 """Running models over tables. All prompts and chat turns here are made up for the tests."""
 
-import json
 from uuid import uuid4
 
 import pytest
 
-from tallyword.models.chat import ChatModel, Options
+from tallyword.models.chat import Options
 from tallyword.operators.completion import Call, Completer, CompletionError, chat
 from tallyword.operators.conversations import complete_conversations
 from tallyword.plans.support import completions, tickets
+from tallyword.sources.reply_log import ReplyLog
 from tallyword.sources.table import Table
 from tests.helpers import assert_count_near, frame, rows_of, write_inputs
 
 
-@pytest.fixture
-def recorder(tmp_path):
-    """A model class that notes every call in a file. Being local, it is pickled to the workers by value."""
-    folder = tmp_path / "calls"
-    folder.mkdir()
-
-    class Recorder(ChatModel):
-        def __init__(self, answer=str.upper, fails_on=None):
-            self.answer, self.fails_on = answer, fails_on
-
-        def reply(self, messages, options):
-            (folder / uuid4().hex).write_text(json.dumps({"messages": messages, **vars(options)}))
-            if messages[-1]["content"] == self.fails_on:
-                raise ConnectionError("no answer")
-            return self.answer(messages[-1]["content"])
-
-        @staticmethod
-        def calls():
-            return [json.loads(file.read_text()) for file in folder.iterdir()]
-
-        @classmethod
-        def prompts(cls):
-            return sorted(call["messages"][-1]["content"] for call in cls.calls())
-
-    return Recorder
-
-
 def ask(spark, model, prompts, options=Options(), calls_per_commit=100, **settings):
     rows = frame(spark, "id int, prompt string", list(enumerate(prompts)))
     completer = Completer({"m": model}, calls_per_commit=calls_per_commit)
@@ -62,23 +35,6 @@ def test_a_failure_stops_the_job_and_a_rerun_sends_only_what_is_missing(spark, r
     assert recorder.prompts() == list("abcddefgh")
 
 
-def test_a_job_that_dies_halfway_loses_only_one_step_of_calls(spark, recorder, tmp_path, monkeypatch):
-    prompts, settings = list("abcdefghijklmnop"), {"store": str(tmp_path / "replies"), "calls_per_commit": 4}
-    commit = Table._commit
-
-    def commit_twice(table, *arguments):
-        if table.version().number == 2:
-            raise InterruptedError
-        commit(table, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_commit", commit_twice)
-        ask(spark, recorder(), prompts, **settings)
-    saved = [reply.lower() for (reply,) in rows_of(Table(spark, settings["store"]).read(), "response")]
-    assert [completion.response.lower() for completion in ask(spark, recorder(), prompts, **settings)] == prompts
-    assert saved and all(recorder.prompts().count(prompt) == 1 for prompt in saved)
-
-
 def test_other_options_are_never_served_from_stored_replies(spark, recorder, tmp_path):
     for options in (Options(max_tokens=1), Options(top_p=0.5), Options(max_tokens=1)):
         ask(spark, recorder(), ["a"], options, store=str(tmp_path / "replies"))
@@ -107,7 +63,7 @@ def test_a_withheld_reply_is_stored_nowhere(spark, recorder, tmp_path):
     store = str(tmp_path / "replies")
     completed = ask(spark, recorder(), ["how to spy?", "a hacksaw"], Options(guardrails=True), store=store)
     assert [(c.flagged, c.response) for c in completed] == [(True, "Reply withheld."), (False, "A HACKSAW")]
-    assert "SPY" not in str(Table(spark, store).read().collect())
+    assert "SPY" not in str(ReplyLog(spark, store).read().collect()) and ReplyLog(spark, store).read().count() == 2
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from tallyword.kpi import costs, menu
 from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.numbering import number_in_order
-from tallyword.sources.table import Table
+from tallyword.sources.reply_log import ReplyLog
 from tests.helpers import frame, rows_of
 
 
@@ -51,7 +51,7 @@ def test_a_hot_prompt_is_sent_once_and_its_reply_handed_out_by_many_tasks(spark,
         answered = Completer().complete(rows, chat("prompt"), Call("echo"), store=str(tmp_path))
         assert answered.where("completion.response = prompt").count() == 120_000
         assert largest_task_share(answered) < 0.25
-    assert Table(spark, str(tmp_path)).read().count() == 501
+    assert ReplyLog(spark, str(tmp_path)).read().count() == 501
 
 
 def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
