@@ -35,6 +35,8 @@ def describe_embedding() -> list[Column]:
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[pa.Table | pa.RecordBatch, np.ndarray]:
     """The rows whose embedding has `width` finite values, not all zero, and those embeddings at unit length."""
+    if pa.types.is_binary(rows[EMBEDDING].type):
+        return rows, unpacked(rows, width)
     rows = _keep(rows, pc.fill_null(pc.equal(pc.list_value_length(rows[EMBEDDING]), width), False))
     matrix = pc.list_flatten(rows[EMBEDDING]).to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
@@ -53,6 +55,8 @@ def packed(matrix: np.ndarray) -> pa.Array:
 
 def repacked(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """Rows of usable vectors, with each embedding packed as it is."""
+    if pa.types.is_binary(rows[EMBEDDING].type):
+        return rows
     matrix = rows[EMBEDDING].flatten().to_numpy().reshape(-1, width)
     return rows.set_column(rows.column_names.index(EMBEDDING), EMBEDDING, packed(matrix))
 

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -43,39 +43,39 @@ _MAX_SPLITS = 5
 
 @dataclass(frozen=True)
 class CellTree:
-    """A corpus in cells: the top `centres`, the rows that stay at each level, and the `parts` that lead to the next."""
+    """A corpus in cells: the top `centres`, all rows `placed` in those, and for each level the `members` that stay
+    there and the `parts` that lead to the next.
+    """
 
     centres: np.ndarray
+    placed: DataFrame
     members: list[DataFrame]
     parts: list[DataFrame]
     block_rows: int
 
     @classmethod
     def of(
-        cls, corpus: DataFrame, width: int, copies: int, cell_rows: int, block_rows: int, folder: str | None = None
+        cls,
+        corpus: DataFrame,
+        width: int,
+        copies: int,
+        cell_rows: int,
+        block_rows: int,
+        folder: str | None = None,
+        group: str | None = None,
     ) -> "CellTree":
         """Split cells of more than `cell_rows` rows, keeping the first `copies` of equal vectors in them.
 
-        With a `folder`, every step is stored there, and is read back instead of being taken again.
+        That many remain even without the rows of any one value in the column `group`. With a `folder`, every step is
+        stored there, and is read back instead of being taken again.
         """
-        spark = corpus.sparkSession
-
-        def step(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
-            if not folder:
-                return materialize(rows(), name)
-            table = Table(spark, f"{folder}/{name}")
-            return table.read() if table.exists() else table.replace(rows())
-
-        if folder:
-            stored = step("centres", lambda: centre_table(spark, _top_centres(corpus, width)))
-            centres = np.array([centre for _, centre in sorted(stored.collect())])
-        else:
-            centres = _top_centres(corpus, width)
-        tree = cls(centres, [], [], block_rows)
+        step = partial(kept_rows, corpus.sparkSession, folder)
+        centres = kept_matrix(corpus.sparkSession, folder, "centres", partial(_top_centres, corpus, width))
         if not len(centres):
-            return tree
+            return cls(centres, corpus.limit(0), [], [], block_rows)
 
         placed = step("level-0", partial(with_nearest_cells, corpus, centres, 1))
+        tree = cls(centres, placed, [], [], block_rows)
         for level in range(1, _MAX_SPLITS + 1):
             members = placed.withColumn("cell", F.col("cells")[0])
             crowded = materialize(members.groupBy("cell").count().where(F.col("count") > cell_rows), "crowded-cells")
@@ -87,22 +87,34 @@ class CellTree:
             tree.parts.append(step(f"parts-{level}", partial(split_cells, moving, width, cell_rows)))
             distinct = moving.select(placed.columns)
             if level == 1:
-                distinct = _first_copies(distinct, copies)
+                distinct = _first_copies(distinct, copies, group)
             placed = step(f"level-{level}", partial(descend, distinct, tree.parts[-1], 1, width, block_rows))
         tree.members.append(placed)
         return tree
 
-    def route(self, questions: DataFrame, probes: int) -> list[tuple[DataFrame, DataFrame]]:
-        """For each level, the questions routed to its cells, and its members."""
+    def route(self, questions: DataFrame, probes: int) -> list[DataFrame]:
+        """For each level, the questions routed to its cells."""
         asked = [materialize(with_nearest_cells(questions, self.centres, probes), "cells")]
         for parts in self.parts:
             further = descend(asked[-1], parts, _per_split(probes), self.centres.shape[1], self.block_rows)
             asked.append(materialize(further, "cells"))
-        return list(zip(asked, self.members))
+        return asked
+
+
+def kept_rows(spark: SparkSession, folder: str | None, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """Store `rows`, unless the `folder` of an index has them already."""
+    if not folder:
+        return materialize(rows(), name)
+    table = Table(spark, f"{folder}/{name}")
+    return table.read() if table.exists() else table.replace(rows())
+
 
-    def is_exhausted_by(self, probes: int) -> bool:
-        """Whether that many probes take every question to every cell."""
-        return _per_split(probes) >= FAN_OUT if self.parts else probes >= len(self.centres)
+def kept_matrix(spark: SparkSession, folder: str | None, name: str, matrix: Callable[[], np.ndarray]) -> np.ndarray:
+    """`kept_rows` for a small matrix."""
+    if not folder:
+        return matrix()
+    stored = kept_rows(spark, folder, name, lambda: centre_table(spark, matrix()))
+    return np.array([row for _, row in sorted(stored.collect())])
 
 
 def with_nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -140,7 +152,7 @@ def descend(routed: DataFrame, parts: DataFrame, count: int, width: int, block_r
         return rows.append_column("cells", to_list_array(centres["part"].to_numpy()[closest]))
 
     # A block has to hold all parts of a cell.
-    return compare_in_tiles(routed, parts, route_on, routed.schema, max(block_rows, FAN_OUT))
+    return compare_in_tiles(routed, parts, route_on, routed.schema, block_rows, FAN_OUT)
 
 
 def _top_centres(corpus: DataFrame, width: int) -> np.ndarray:
@@ -153,14 +165,17 @@ def _per_split(probes: int) -> int:
     return math.ceil(0.75 * probes)
 
 
-def _first_copies(routed: DataFrame, copies: int) -> DataFrame:
+def _first_copies(routed: DataFrame, copies: int, group: str | None) -> DataFrame:
     """Equal vectors cannot be split up, but since ties go to the lower id, only the first few can ever be hits.
 
     They are found on digests and ids alone.
     """
     ids = id_columns(routed)
     digested = routed.withColumn("_digest", F.xxhash64(EMBEDDING))
-    numbered = top_per_group(digested.select("_digest", *ids), ["_digest"], ids, copies, "_copy")
+    listed = digested.select("_digest", *ids)
+    if group:
+        listed, copies = top_per_group(listed, ["_digest", group], ids, copies, "_copy"), 2 * copies
+    numbered = top_per_group(listed, ["_digest"], ids, copies, "_copy")
     last = numbered.where(F.col("_copy") == copies).select("_digest", F.struct(*ids).alias("_last"))
     bounded = join_lookup(digested, materialize(last, "last-copies"), "_digest", "left")
     return bounded.where(F.isnull("_last") | (F.struct(*ids) <= F.col("_last"))).select(routed.columns)

@@ -7,9 +7,9 @@ hit_rank, the corpus's columns and similarity. They are ranked by cosine rounded
 Scores are matrix products inside tasks, which emit only their best `k` per question. Pairs never become rows.
 """
 
-import logging
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyword.functions.vectors import EMBEDDING, id_columns, packed_schema, repacked, unit_vectors, unpacked
-from tallyword.operators.cell_tree import CellTree, with_nearest_cells
-from tallyword.operators.joins import union_all
+from tallyword.operators.cell_tree import with_nearest_cells
 from tallyword.operators.partitioning import side_by_side
 from tallyword.operators.ranking import top_per_group
-from tallyword.operators.sampling import sample_of_size
 from tallyword.operators.tiles import compare_in_tiles
 from tallyword.session import ship_package
 from tallyword.sources.task_files import SharedRows
 from tallyword.sources.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
 # Some questions, and their unit vectors.
 _Questions = tuple[pa.Table | pa.RecordBatch, np.ndarray]
 
 # The most vector values that are broadcast, or that one side of a tile is meant to hold: 32 MB.
 BLOCK_VALUES = 1 << 23
-# A cell with more corpus rows than this is split into smaller ones.
-CELL_ROWS = 4_096
 
-_MEASURED_QUESTIONS = 400
 _VALUES_AT_ONCE = 1 << 21
 
 
-def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES) -> DataFrame:
+class Apart(NamedTuple):
+    """A column of the questions and one of the corpus. Rows that are equal in them, and not null, never match."""
+
+    questions: str
+    corpus: str
+
+    @staticmethod
+    def group_numbers(of_rows: pa.ChunkedArray, of_questions: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of both columns as numbers, which are equal only for rows and questions that must stay apart."""
+        groups = pc.unique(of_rows).drop_null()
+        rows, questions = (pc.index_in(values, groups) for values in (of_rows, of_questions))
+        return rows.fill_null(-1).to_numpy(), questions.fill_null(-2).to_numpy()
+
+
+def nearest(
+    questions: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    width: int,
+    block_values: int = BLOCK_VALUES,
+    apart: Apart | None = None,
+) -> DataFrame:
     """The exact `k` nearest corpus rows of each question.
 
     The corpus is scanned once and never shuffled. Questions that fit in one block are broadcast. More of them are
@@ -57,17 +71,18 @@ def nearest(questions: DataFrame, corpus: DataFrame, k: int, width: int, block_v
     if first_block.num_rows <= block_rows:
         blocks = partial(_broadcast_block, spark.sparkContext.broadcast(first_block), width)
     else:
-        blocks = partial(_stored_blocks, SharedRows.of(_packed(questions, width), "questions"), width, block_rows)
-    candidates = corpus.mapInArrow(partial(_search_batches, blocks, k, width), _candidate_columns(questions, corpus))
-    return _ranked(candidates, questions, corpus, k)
+        stored = SharedRows.of(packed_vectors(questions, width), "questions")
+        blocks = partial(_stored_blocks, stored, width, block_rows)
+    search = partial(_search_batches, blocks, k, width, apart)
+    return ranked(corpus.mapInArrow(search, candidate_columns(questions, corpus)), questions, corpus, k)
 
 
 def nearest_within(
     questions: DataFrame, corpus: DataFrame, k: int, width: int, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The exact `k` nearest among the corpus rows whose `cells`, an array of numbers, hold the question's one cell."""
-    sides = _stored(_packed(questions, width), _packed(corpus, width))
-    return _ranked(_search_cells(*sides, k, width, block_values), questions, corpus, k)
+    sides = _stored(packed_vectors(questions, width), packed_vectors(corpus, width))
+    return ranked(_search_cells(*sides, k, width, block_values), questions, corpus, k)
 
 
 def nearest_in_index(questions: DataFrame, corpus: DataFrame, centres: np.ndarray, k: int, probes: int) -> DataFrame:
@@ -79,88 +94,38 @@ def nearest_in_index(questions: DataFrame, corpus: DataFrame, centres: np.ndarra
     asked = materialize(with_nearest_cells(questions, centres, probes), "cells")
     probed = [cell for (cell,) in asked.select(F.explode("cells")).distinct().collect()]
     members = corpus.where(F.col("cell").isin(probed)).withColumn("cells", F.array("cell")).drop("cell")
-    placed = materialize(_packed(members, width), "cells")
-    return _ranked(_search_cells(asked, placed, k, width, BLOCK_VALUES), questions, members, k)
-
-
-def approximately_nearest(
-    questions: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    width: int,
-    probes: int = 4,
-    min_share: float = 0.93,
-    index_dir: str | None = None,
-    cell_rows: int = CELL_ROWS,
-    block_values: int = BLOCK_VALUES,
-) -> DataFrame:
-    """`k` near corpus rows of each question, with their true cosines, when both sides are too large for `nearest`.
-
-    The corpus is grouped into cells of similar vectors, and a question goes only to its `probes` nearest. A cell of
-    more than `cell_rows` rows is split in the same way, and its questions go on to some of its nearest parts.
-
-    The hits of a sample of the questions are measured against one exact search. While they reach less than `min_share`
-    of the best possible similarity, the probes are doubled, at worst until every cell is searched.
-
-    No cell is empty and at least `k` are probed, so hits run out only if the corpus does. The corpus is read several
-    times, so pass stored vectors. Its cells are kept in `index_dir`, which must be given again only for the same one.
-    """
-    tree = CellTree.of(corpus, width, k, cell_rows, block_values // width, index_dir)
-    if not len(tree.centres):
-        return nearest(questions.limit(0), corpus, k, width)
-
-    def search(routes: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-        candidates = union_all(_search_cells(asked, members, k, width, block_values) for asked, members in routes)
-        return materialize(_ranked(candidates, questions, corpus, k), "hits")
-
-    def search_sample(routes: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-        return materialize(nearest(_sample(questions, routes[0][0]), corpus, k, width), "best-hits")
-
-    probes = max(probes, k)
-    first_routes = tree.route(questions, probes)
-    hits, best = side_by_side(corpus.sparkSession, [partial(way, first_routes) for way in (search, search_sample)])
-    while True:
-        share = _share(hits.join(best, id_columns(questions), "left_semi"), best)
-        logger.info("%d probes reach %.3f of the best possible similarity", probes, share)
-        if share >= min_share or tree.is_exhausted_by(probes):
-            return hits
-        probes *= 2
-        hits = search(tree.route(questions, probes))
+    placed = materialize(packed_vectors(members, width), "cells")
+    return ranked(_search_cells(asked, placed, k, width, BLOCK_VALUES), questions, members, k)
 
 
-def share_of_best(hits: DataFrame, questions: DataFrame, corpus: DataFrame, k: int, width: int) -> float:
-    """How much of the best possible similarity approximate `hits` reach for some of their `questions`.
+def packed_vectors(vectors: DataFrame, width: int) -> DataFrame:
+    """The usable vectors, packed. Every search takes them in that form as well."""
 
-    It costs one exact search, so pass a sample. The share falls as the corpus grows, and more probes raise it.
-    """
-    return _share(hits.join(questions, id_columns(questions), "left_semi"), nearest(questions, corpus, k, width))
-
-
-def _share(found: DataFrame, best: DataFrame) -> float:
-    totals = side_by_side(found.sparkSession, [rows.agg(F.sum("similarity")).first for rows in (found, best)])
-    reached, possible = (total or 0.0 for (total,) in totals)
-    return 1 - (possible - reached) / abs(possible) if possible else 1.0
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)
 
+    ship_package(vectors.sparkSession)
+    return vectors.mapInArrow(pack, packed_schema(vectors))
 
-def _sample(questions: DataFrame, routed: DataFrame) -> DataFrame:
-    """Some of the questions, taken from their stored form, so that they need not be embedded again."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = [np.frombuffer(vector, np.float32) for vector in batch[EMBEDDING].to_pylist()]
-            yield batch.drop_columns(EMBEDDING).append_column(EMBEDDING, pa.array(vectors, pa.list_(pa.float32())))
+def as_candidates(asking: pa.Table | pa.RecordBatch, found: pa.Table, similarity: np.ndarray) -> pa.Table:
+    """Within a task, the ids of some questions beside those of corpus rows, with their cosines."""
+    return pa.table(
+        [*asking.columns, *found.columns, similarity, _millionths(similarity)],
+        [*asking.column_names, *found.column_names, "similarity", "_rounded"],
+    )
 
-    ids = id_columns(questions)
-    drawn = sample_of_size(routed.select(*ids, EMBEDDING), ids, _MEASURED_QUESTIONS)
-    return drawn.mapInArrow(unpack, questions.select(*ids, F.col(EMBEDDING).cast("array<float>")).schema)
 
+def ranked(candidates: DataFrame, questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """The best `k` candidates of each question, as hits."""
+    best = top_per_group(candidates, id_columns(questions), [F.desc("_rounded"), *id_columns(corpus)], k, "hit_rank")
+    return best.select(*id_columns(questions), "hit_rank", *id_columns(corpus), "similarity")
 
-def _packed(vectors: DataFrame, width: int) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (repacked(unit_vectors(batch, width)[0], width) for batch in batches)
 
-    ship_package(vectors.sparkSession)
-    return vectors.mapInArrow(pack, packed_schema(vectors))
+def candidate_columns(questions: DataFrame, corpus: DataFrame) -> StructType:
+    """The columns of candidates for these two tables."""
+    ids = [side.schema[name] for side in (questions, corpus) for name in id_columns(side)]
+    return StructType([*ids, *StructType.fromDDL("similarity double, _rounded double")])
 
 
 def _stored(*sides: DataFrame) -> list[DataFrame]:
@@ -173,8 +138,8 @@ def _search_cells(questions: DataFrame, corpus: DataFrame, k: int, width: int, b
         pieces = asked.to_batches(block.questions_at_once)
         return pa.concat_tables([block.best_matches(piece, unpacked(piece, width), k) for piece in pieces or [asked]])
 
-    block_rows = max(1, block_values // width)
-    return compare_in_tiles(questions, corpus, search_tile, _candidate_columns(questions, corpus), block_rows)
+    rows = max(1, block_values // width)
+    return compare_in_tiles(questions, corpus, search_tile, candidate_columns(questions, corpus), rows, rows)
 
 
 def _broadcast_block(questions: Broadcast, width: int) -> Iterator[_Questions]:
@@ -186,14 +151,18 @@ def _stored_blocks(questions: SharedRows, width: int, block_rows: int) -> Iterat
 
 
 def _search_batches(
-    question_blocks: Callable[[], Iterator[_Questions]], k: int, width: int, batches: Iterator[pa.RecordBatch]
+    question_blocks: Callable[[], Iterator[_Questions]],
+    k: int,
+    width: int,
+    apart: Apart | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         block = _Block(*unit_vectors(pa.table(batch), width))
         for asked, vectors in question_blocks():
             for start in range(0, len(vectors), block.questions_at_once):
                 piece = slice(start, start + block.questions_at_once)
-                yield from block.best_matches(asked[piece], vectors[piece], k).to_batches()
+                yield from block.best_matches(asked[piece], vectors[piece], k, apart).to_batches()
 
 
 class _Block:
@@ -205,32 +174,25 @@ class _Block:
         self.ids, self.vectors = ids.take(order), vectors[order]
         self.questions_at_once = max(1, _VALUES_AT_ONCE // sum(vectors.shape))
 
-    def best_matches(self, questions: pa.Table | pa.RecordBatch, vectors: np.ndarray, k: int) -> pa.Table:
+    def best_matches(
+        self, questions: pa.Table | pa.RecordBatch, vectors: np.ndarray, k: int, apart: Apart | None = None
+    ) -> pa.Table:
         """The best `k` rows for each of some questions, given their unit vectors."""
         cosines = vectors @ self.vectors.T
         scores = _millionths(cosines)
-        best = np.empty((len(vectors), min(k, len(self.vectors))), np.int64)
-        for rank in range(best.shape[1]):
-            best[:, rank] = scores.argmax(axis=1)
-            np.put_along_axis(scores, best[:, [rank]], -np.inf, axis=1)
-        asking = questions.drop_columns(EMBEDDING).take(np.arange(len(vectors)).repeat(best.shape[1]))
-        found, similarity = self.ids.take(best.ravel()), np.take_along_axis(cosines, best, axis=1).ravel()
-        return pa.table(
-            [*asking.columns, *found.columns, similarity, _millionths(similarity)],
-            [*asking.column_names, *found.column_names, "similarity", "_rounded"],
-        )
+        if apart:
+            of_rows, of_questions = Apart.group_numbers(self.ids[apart.corpus], questions[apart.questions])
+            scores[of_questions[:, None] == of_rows] = -np.inf
+        everyone, is_hit = np.arange(len(vectors)), np.zeros(scores.shape, bool)
+        for _ in range(min(k, len(self.vectors))):
+            best = scores.argmax(axis=1)
+            is_hit[everyone, best] |= scores[everyone, best] > -np.inf
+            scores[everyone, best] = -np.inf
+        asking, found = np.unravel_index(np.flatnonzero(is_hit), is_hit.shape)
+        asked = questions.drop_columns(EMBEDDING).take(asking)
+        return as_candidates(asked, self.ids.take(found), cosines[asking, found])
 
 
 def _millionths(cosines: np.ndarray) -> np.ndarray:
     scaled = cosines * 1e6 + 0.5
     return np.floor(scaled, out=scaled)
-
-
-def _ranked(candidates: DataFrame, questions: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(candidates, id_columns(questions), [F.desc("_rounded"), *id_columns(corpus)], k, "hit_rank")
-    return best.select(*id_columns(questions), "hit_rank", *id_columns(corpus), "similarity")
-
-
-def _candidate_columns(questions: DataFrame, corpus: DataFrame) -> StructType:
-    ids = [side.schema[name] for side in (questions, corpus) for name in id_columns(side)]
-    return StructType([*ids, *StructType.fromDDL("similarity double, _rounded double")])

@@ -18,25 +18,27 @@ def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,
     compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-    block_rows: int,
+    schema: StructType | str,
+    left_rows: int,
+    right_rows: int,
 ) -> DataFrame:
     """Call `compare` on the rows of both sides that share one of their `cells`. Both sides are read twice.
 
-    Within a cell, each side is dealt into blocks of about `block_rows` at most, and each two blocks make a tile. So
-    however crowded a cell is, it is shared between tasks and none of its rows is passed over.
+    Within a cell, the sides are dealt into blocks of about `left_rows` and `right_rows` at most, and each two blocks
+    make a tile. So however crowded a cell is, it is shared between tasks and none of its rows is passed over.
     """
+    block_rows = {"left_block": left_rows, "right_block": right_rows}
 
     def by_cell(side: DataFrame) -> DataFrame:
         return side.withColumn("cell", F.explode(F.col("cells").cast("array<bigint>"))).drop("cells")
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return by_cell(side).groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
+        return by_cell(side).groupBy("cell").agg(F.ceil(F.count("*") / block_rows[name]).alias(f"{name}s"))
 
     grid = materialize(blocks(left, "left_block").join(blocks(right, "right_block"), "cell"), "tiles")
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        sizes = grid.withColumn("count", F.col(f"{own}s") * block_rows)
+        sizes = grid.withColumn("count", F.col(f"{own}s") * block_rows[own])
         return (
             join_lookup(by_cell(side), grid, "cell", rows_per_key=sizes)
             .withColumn(own, F.pmod(F.xxhash64(*id_columns(side)), F.col(f"{own}s")))

@@ -3,19 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyword.functions.parsing import decode_utf8
 from tallyword.functions.vectors import EMBEDDING, describe_embedding
 from tallyword.models.embedding import HASHING_EMBEDDER, Embedder
 from tallyword.models.pages import PageExtractor, form_feed_pages
+from tallyword.operators.approximate import approximately_nearest
 from tallyword.operators.book_corpus import BookCorpus
-from tallyword.operators.completion import STAND_INS, Completer, reply_store
+from tallyword.operators.completion import STAND_INS, Call, Completer, reply_store
 from tallyword.operators.documents import describe_parsed, layout_blocks, parse_files
-from tallyword.operators.nearest import approximately_nearest
+from tallyword.operators.long_summaries import summarize_in_rounds
+from tallyword.operators.nearest import Apart
 from tallyword.operators.partitioning import spread
 from tallyword.operators.retrieval import Passages, PromptTemplate, answer_in_context, with_embedding
 from tallyword.plans.corpus import ANSWER_TEMPLATE
 from tallyword.sources import storage
 from tallyword.sources.files import as_listed, read_files, staged_files, unpack_stage
 from tallyword.sources.inputs import input_path, read_input, read_list
+from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
 
 BOOKS = "books/"
@@ -130,21 +134,66 @@ def ticket_page_retrieval_approx(
     data_dir: str,
     out_dir: str | None = None,
     hits: int = 3,
-    probes: int = 4,
-    min_share: float = 0.93,
+    min_recall: float = 0.9,
     embedder: Embedder = HASHING_EMBEDDER,
 ) -> DataFrame:
-    """Helpful book pages for every distinct support request.
+    """Helpful book pages for every distinct support request, `min_recall` of them among its truly nearest.
 
-    The search starts with `probes` cells per request, and widens until a sample of the requests gets `min_share` of
-    the similarity of its best pages. With an `out_dir`, the cells are kept until the pages change.
+    The measured recall goes to the table `request_page_recall`. With an `out_dir`, the index of the pages is kept
+    until they change.
     """
-    pages = book_library(spark, data_dir, out_dir, embedder)
+    folder = out_dir or new_folder(spark, "books")
+    pages = book_library(spark, data_dir, folder, embedder)
     requests = read_input(spark, data_dir, "support_tickets").select("request").distinct()
-    corpus = pages.table.read().select(*pages.ids, EMBEDDING)
+    asked, corpus = with_embedding(requests, "request", embedder), pages.table.read().select(*pages.ids, EMBEDDING)
     index_dir = out_dir and f"{out_dir}/page_cells/version-{pages.table.version().number}-hits-{hits}"
-    asked = with_embedding(requests, "request", embedder)
-    return approximately_nearest(asked, corpus, hits, embedder.width, probes, min_share, index_dir)
+    found = approximately_nearest(asked, corpus, hits, embedder.width, min_recall, index_dir=index_dir)
+    Table(spark, f"{folder}/request_page_recall").replace(found.report())
+    return found.hits
+
+
+def related_book_pages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    hits: int = 3,
+    min_recall: float = 0.9,
+    embedder: Embedder = HASHING_EMBEDDER,
+) -> DataFrame:
+    """Link every book page to its nearest pages in other books, `min_recall` of the links being the best there are.
+
+    Replaces the table `related_pages`, and `related_page_recall` with what was measured. Links need not be mutual.
+    """
+    folder = out_dir or new_folder(spark, "books")
+    library = book_library(spark, data_dir, folder, embedder).table
+    pages = library.read().select("doc_path", "page_num", EMBEDDING)
+    others, apart = pages.toDF("related_path", "related_page", EMBEDDING), Apart("doc_path", "related_path")
+    index_dir = out_dir and f"{out_dir}/related_page_cells/version-{library.version().number}-hits-{hits}"
+    found = approximately_nearest(pages, others, hits, embedder.width, min_recall, apart, index_dir)
+    links = Table(spark, f"{folder}/related_pages").replace(found.hits)
+    Table(spark, f"{folder}/related_page_recall").replace(found.report())
+    return links
+
+
+def book_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    context: int = 2_000,
+    instruction: str | None = None,
+    model: str = "key-sentences",
+    completer: Completer = STAND_INS,
+) -> DataFrame:
+    """Summarize every book, however far it exceeds a model's `context` in code points, by summarizing summaries.
+
+    Replaces the table `book_summaries`. A general model needs an `instruction`, such as to reply with three sentences.
+    Run again with the same `out_dir`, it sends only the chunks that have changed.
+    """
+    files = staged_files(spark, data_dir, BOOKS)
+    texts = files.select(F.col("relative_path").alias("doc_path"), decode_utf8(F.col("content")).alias("text"))
+    readable, store = texts.where(F.col("text") != ""), reply_store(out_dir)
+    summaries = summarize_in_rounds(readable, "doc_path", "text", context, completer, Call(model), instruction, store)
+    return Table(spark, f"{out_dir or new_folder(spark, 'books')}/book_summaries").replace(summaries)
 
 
 def book_library(spark: SparkSession, data_dir: str, out_dir: str | None, embedder: Embedder) -> Passages:

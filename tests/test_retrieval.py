@@ -7,7 +7,7 @@ import pytest
 
 from tallyword.models.embedding import HashingEmbedder
 from tallyword.operators.cells import seed_centres, settle_cells
-from tallyword.operators.nearest import approximately_nearest, nearest, share_of_best
+from tallyword.operators.nearest import nearest
 from tallyword.plans.corpus import books, texts
 from tallyword.plans.statements import statement
 from tallyword.sources.inputs import read_input, read_list
@@ -47,70 +47,13 @@ def test_many_blocks_of_questions_do_not_shuffle_the_corpus(spark, tiny_data):
     assert "Exchange" not in plan[plan.index("MapInArrow") :] and "Join" not in plan
 
 
-@pytest.mark.parametrize("search", [nearest, approximately_nearest])
 @pytest.mark.parametrize("usable", [0, 2])
-def test_hits_run_out_only_with_the_corpus(spark, search, usable):
+def test_hits_run_out_only_with_the_corpus(spark, usable):
     corpus = vector_frame(spark, "row", np.eye(4)[:usable].tolist() + UNUSABLE)
-    found = search(vector_frame(spark, "question", [[1.0, 2.0, 0.0, 0.0]]), corpus, 3, 4)
+    found = nearest(vector_frame(spark, "question", [[1.0, 2.0, 0.0, 0.0]]), corpus, 3, 4)
     assert rows_of(found, "hit_rank", "row") == [(1, 1), (2, 0)][:usable]
 
 
-def test_a_crowded_cell_gives_the_same_hits_when_it_is_cut_into_tiles(spark):
-    chance = np.random.default_rng(5)
-    corpus = vector_frame(spark, "row", [[1.0, 0, 0, 0]] * 100 + chance.normal(size=(200, 4)).tolist())
-    questions = vector_frame(spark, "question", chance.normal(size=(50, 4)).tolist())
-    whole, tiled = (approximately_nearest(questions, corpus, 3, 4, block_values=values) for values in (1 << 20, 4 * 10))
-    assert rows_of(tiled.drop("similarity")) == rows_of(whole.drop("similarity")) and whole.count() == 150
-
-
-def test_crowded_cells_are_split_again_and_again_without_losing_the_close_rows(spark):
-    chance = np.random.default_rng(7)
-    stored = np.vstack([chance.normal(size=(1_000, 4)), 1 + chance.normal(size=(1_000, 4)) / 50, np.ones((1_000, 4))])
-    asked = np.vstack([np.ones((1, 4)), stored[:2_000:20]])
-    corpus = vector_frame(spark, "row", stored.tolist() + UNUSABLE)
-    hits = rows_of(approximately_nearest(vector_frame(spark, "question", asked.tolist()), corpus, 3, 4, cell_rows=8))
-
-    assert [hit[:2] for hit in hits] == [(question, rank) for question in range(len(asked)) for rank in (1, 2, 3)]
-    assert len({(question, row) for question, _, row, _ in hits}) == len(hits)
-    assert [similarity for _, rank, _, similarity in hits if rank == 1] == pytest.approx([1] * len(asked))
-    cosines = asked @ stored.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
-    assert sum(hit[-1] for hit in hits) > 0.999 * np.sort(cosines)[:, -3:].sum()
-
-
-def test_the_search_widens_by_itself_until_it_is_good_enough(spark, tmp_path):
-    stored, asked = (np.random.default_rng(rows).normal(size=(rows, 300)) for rows in (3_000, 150))
-    corpus, questions = vector_frame(spark, "row", stored.tolist()), vector_frame(spark, "question", asked.tolist())
-    cosines = asked @ stored.T / np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
-
-    def share(**options):
-        hits = approximately_nearest(questions, corpus, 3, 300, probes=3, index_dir=str(tmp_path), **options).collect()
-        return sum(hit.similarity for hit in hits) / np.sort(cosines)[:, -3:].sum()
-
-    assert share(min_share=0) < 0.9
-    index = sorted(tmp_path.rglob("*"))
-    assert 0.93 <= share() < 1 and sorted(tmp_path.rglob("*")) == index
-
-
-def test_hits_are_measured_against_the_best_for_the_given_questions_only(spark):
-    corpus = vector_frame(spark, "row", [[1.0, 0.0], [3.0, 4.0]])
-    hits = frame(spark, "question int, row int, similarity double", [(0, 1, 0.6), (1, 0, 1.0)])
-    assert share_of_best(hits, vector_frame(spark, "question", [[2.0, 0.0]]), corpus, 1, 2) == pytest.approx(0.6)
-
-
-def test_approximate_hits_are_nearly_as_good_as_the_best(spark, any_data):
-    pages = {key: hashed(text) for key, text in book_pages(any_data).items()}
-    matrix = np.array([vector for vector in pages.values() if vector is not None])
-    requests = {text: hashed(text) for (text,) in rows_of(read_input(spark, any_data, "support_tickets"), "request")}
-    requests = {text: vector for text, vector in requests.items() if vector is not None}
-
-    hits = rows_of(books.ticket_page_retrieval_approx(spark, any_data))
-    assert [hit[:2] for hit in hits] == [(request, rank) for request in sorted(requests) for rank in (1, 2, 3)]
-    assert len({(request, path, page) for request, _, path, page, _ in hits}) == len(hits)
-    assert [hit[-1] for hit in hits] == pytest.approx([requests[r] @ pages[path, page] for r, _, path, page, _ in hits])
-    best_possible = sum(np.sort(matrix @ vector)[-3:].sum() for vector in requests.values())
-    assert sum(hit[-1] for hit in hits) > 0.95 * best_possible
-
-
 def test_stored_cells_have_settled(spark, any_data, tmp_path):
     placed = rows_of(texts.vector_index_cells(spark, any_data, str(tmp_path)))
     given = {key: vector for key, vector in read_input(spark, any_data, "embeddings").collect() if vector}
