@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.text import count_terms, tally, terms
 from tallyword.operators.joins import join_lookup, join_salted
-from tallyword.operators.partitioning import spread
-from tallyword.operators.ranking import first_per_group, top_per_group
+from tallyword.operators.max_score import WeightedDocuments
+from tallyword.operators.partitioning import side_by_side, spread
+from tallyword.operators.ranking import first_per_group
 from tallyword.sources.keyed_log import KeyedLog
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize
@@ -29,8 +30,8 @@ class SearchIndex:
     cannot revive them.
 
     An update only adds to the tables, and each new version names the one that it `replaces`. It looks those up once,
-    in the buckets of its keys. Replaced versions are cleared out when the documents are due for compaction; see
-    KeyedLog for that and the last two settings. Postings are committed last and name the version of the documents
+    in the buckets of its keys. Replaced versions are cleared out by `compact`, which no update waits for; see
+    KeyedLog for the last two settings. Postings are committed last and name the version of the documents
     that they belong to, so readers never see half a change.
     """
 
@@ -56,12 +57,16 @@ class SearchIndex:
         """Apply a batch of changes, which may be late or repeated. Only documents that it changes are indexed."""
         added = self._table("documents").append(self._measured(self._log.newer(changes, self.version)), load_id)
         self._table("postings").append(self._postings_of(added), load_id, **self._companion())
-        if self._log.compaction_is_due():
+
+    def compact_if_due(self) -> bool:
+        """Compact, if that has become cheaper than going on without and no update is half done. Says whether it did."""
+        if is_due := self.exists() and self._is_whole() and self._log.compaction_is_due():
             self.compact()
+        return is_due
 
     def compact(self) -> None:
         """Drop the replaced versions and their postings, and put each term's postings together."""
-        if self._table("documents").version().loads.keys() != self._table("postings").version().loads.keys():
+        if not self._is_whole():
             raise RuntimeError("an update was stopped halfway; repeat it before compacting")
         documents, postings = self._snapshot()
         self._log.compact(self._replacing_nothing(documents))
@@ -81,22 +86,30 @@ class SearchIndex:
 
         `where` may compare attributes with further columns of `searches`. It narrows the hits, but not the collection
         from which the weights come. Scores are ranked to six places, ties to the lower key.
+
+        The postings of the wanted terms are read once, however many searches want them. A document is paired with a
+        search only if a bound says that it might be among its best; see `max_score`.
         """
         documents, postings = self._snapshot()
         attributes = _live(documents).drop(*self._versioned, self.text, "length").columns
-        wanted = searches.withColumn("term", F.explode(F.array_distinct(terms("search_text")))).drop("search_text")
-        matches = join_lookup(self._annotated(documents, _with_terms_of(wanted, postings), attributes), wanted, "term")
-        if where is not None:
-            matches = matches.where(where)
+        columns = {"_search": F.monotonically_increasing_id(), "terms": F.array_distinct(terms("search_text"))}
+        asking, (size, mean_length) = side_by_side(
+            self.spark,
+            [
+                lambda: materialize(searches.withColumns(columns).drop("search_text"), "searches"),
+                _live(documents).where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first,
+            ],
+        )
 
-        size, mean_length = _live(documents).where(F.col("length") > 0).agg(F.count("*"), F.avg("length")).first()
         holding, occurrences = F.col("documents_with_term"), F.col("term_count")
         rarity = F.log(1 + (size - holding + 0.5) / (holding + 0.5))
         weight = (K1 + 1) * occurrences / (occurrences + K1 * (1 - B + B * F.col("length") / mean_length))
-        # With the version among its keys, the sum can stay in the partitions in which postings met their documents.
-        scores = matches.groupBy("search_id", *self._versioned, *attributes).agg(F.sum(rarity * weight).alias("score"))
-        best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), self.key], limit, "hit_rank")
-        return best.select("search_id", "hit_rank", self.key, "score", *attributes)
+        wanted = _with_terms_of(asking.select(F.explode("terms").alias("term")), postings)
+        weights = F.map_from_entries(F.collect_list(F.struct("term", weight))).alias("weights")
+        rows = wanted.groupBy(self._versioned).agg(weights).join(documents, self._versioned, "left")
+        stored = materialize(rows.select(self.key, *attributes, "weights"), "weights")
+        condition = F.lit(True) if where is None else where
+        return WeightedDocuments(stored, self.key, attributes, rarity).best(asking, condition, limit)
 
     @property
     def _versioned(self) -> list[str]:
@@ -109,6 +122,9 @@ class SearchIndex:
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def _is_whole(self) -> bool:
+        return self._table("documents").version().loads.keys() == self._table("postings").version().loads.keys()
+
     def _companion(self) -> dict[str, int]:
         return {"documents": self._table("documents").version().number}
 

@@ -21,10 +21,14 @@ def start_index_refresh(
 
     The inbox is checked at half that interval, which leaves the other half for applying a batch. With None, the
     changes that have arrived are applied and the query stops.
+
+    No batch waits for compaction. That is done here, before the stream starts, if it is due; so restart a stream that
+    runs for long now and then.
     """
+    index = listing_index(spark, out_dir)
+    index.compact_if_due()
     changes = searchable(watch_rows(spark, inbox, INPUT_COLUMNS["listing_changes"]))
-    update = listing_index(spark, out_dir).update
-    return start_batches(changes, f"{out_dir}/search_index_progress", update, target_lag and target_lag / 2)
+    return start_batches(changes, f"{out_dir}/search_index_progress", index.update, target_lag and target_lag / 2)
 
 
 def search_index_refresh(

@@ -1,10 +1,12 @@
 """The listing table and its search index under late, repeated and deleting changes."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from tallyword.operators import search
+from tallyword.operators.max_score import WeightedDocuments
 from tallyword.plans.listings import catalogue
 from tallyword.plans.listings.hybrid import listing_hybrid_search
 from tallyword.sources.inputs import INPUT_COLUMNS
@@ -51,7 +53,7 @@ def test_an_updated_index_equals_a_rebuild_before_and_after_compaction(spark, tm
     assert rows_of(index.postings()) == updated
 
 
-def test_an_update_writes_only_what_changed_until_it_is_time_to_compact(spark, tmp_path):
+def test_an_update_writes_only_what_changed_and_leaves_compaction_for_later(spark, tmp_path):
     index = replace(catalogue.listing_index(spark, str(tmp_path)), patience=1)
     stored = Table(spark, f"{index.folder}/documents")
     index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old"), change(2, 2, "at rest")])))
@@ -59,6 +61,7 @@ def test_an_update_writes_only_what_changed_until_it_is_time_to_compact(spark, t
     index.update(catalogue.searchable(feed(spark, [change(3, 1, "new"), change(0, 2, "late")])), "first")
     assert files < set(stored.read().inputFiles()) and rows_of(stored.read(), "change_id") == [(1,), (2,), (3,)]
     index.update(catalogue.searchable(feed(spark, [change(4, 1, deleted=True)])), "second")
+    assert stored.read().count() == 4 and index.compact_if_due() and not index.compact_if_due()
     assert rows_of(stored.read(), "change_id") == [(2,), (4,)] and rows_of(index.documents(), "listing_id") == [(2,)]
 
 
@@ -102,6 +105,34 @@ def test_filters_narrow_the_hits_but_not_the_weights(spark, tmp_path, monkeypatc
     assert_matches_statement(hits, "listing_search", data_dir)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_term_that_every_listing_has_pairs_few_of_them_with_a_search(
+    spark, tmp_path, monkeypatch, settings, broadcast_bytes
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    chance, count = random.Random(0), 6_000
+    texts = [" ".join([f"w{key % 97}"] * chance.randint(1, 3) + ["x"] * chance.randrange(200)) for key in range(count)]
+    listings = [change(key, key, text, room_type="Bunk" if key % 3 else "Loft") for key, text in enumerate(texts)]
+    searches = [(f"s{n}", "search", f"space w{n} summary", "Loft" if n % 2 else None) for n in range(20)]
+    searches.append(("common", "search", "space"))
+    scored, paired = WeightedDocuments.scored, []
+
+    def counted(documents, blocks, *others):
+        paired.extend(size for (size,) in blocks.select("size").collect())
+        return scored(documents, blocks, *others)
+
+    monkeypatch.setattr(WeightedDocuments, "scored", counted)
+    data_dir = write_inputs(tmp_path, listing_changes=listings, lookups=searches)
+    assert_matches_statement(catalogue.listing_search(spark, data_dir), "listing_search", data_dir)
+    assert sum(paired) < 0.05 * count * len(searches)
+
+
+def test_a_filter_that_few_listings_pass_finds_them_however_low_they_score(spark, tmp_path):
+    listings = [change(key, key, "x " * (key // 100), room_type=str(key // 11_997)) for key in range(12_000)]
+    data_dir = write_inputs(tmp_path, listing_changes=listings, lookups=[("rare", "search", "space", "1")])
+    assert rows_of(catalogue.listing_search(spark, data_dir), "listing_id") == [(11_997,), (11_998,), (11_999,)]
+
+
 def test_hybrid_search_merges_two_exact_filtered_rankings(spark, any_data, tmp_path):
     hits = listing_hybrid_search(spark, any_data, str(tmp_path)).orderBy("hit_rank").collect()
     by_keyword = [hit[:3] for hit in rows_of(catalogue.listing_search(spark, any_data, str(tmp_path)))]
