@@ -7,12 +7,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.operators.partitioning import fits_broadcast
+from tallyword.operators.bloom import possibly_among
+from tallyword.operators.partitioning import estimated_bytes, fits_broadcast
 
 HOT_KEY_ROWS = 20_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Below this many of the hottest keys per task, no key can hold more than a quarter of a task's fair share.
 _SALTED_KEYS_PER_TASK = 4
+_MIN_FILTER_BYTES = 64 << 10
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,16 +27,18 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, max_filter_bytes: int = 128 << 20) -> DataFrame:
     """`rows` less those that can be seen, without shuffling them, not to have one of the keys of `wanted`.
 
-    Keys under the session's broadcast threshold filter exactly. Of more, only their range is used, which reaches the
-    scan at run time. Either way the caller still has to join.
+    Keys under the session's broadcast threshold filter exactly. More of them go into a Bloom filter as large as their
+    files, up to `max_filter_bytes`; by default that holds back 97% of the other rows for 130 million keys, and less
+    beyond. Their range reaches the scan as well. The caller still has to join.
     """
     keys = wanted.select(key)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
-    return rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
+    in_range = rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
+    return possibly_among(in_range, keys, key, min(max_filter_bytes, max(_MIN_FILTER_BYTES, estimated_bytes(keys))))
 
 
 def join_lookup(
