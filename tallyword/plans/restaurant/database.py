@@ -1,27 +1,29 @@
 """The restaurant database in the session's catalog, for people and tools that know only SQL."""
 
+import math
 from datetime import date
 from functools import partial
 from pathlib import Path
 from string import Template
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant_rows
 from tallyword.functions.numbers import MONEY, money_sum
-from tallyword.operators.partitioning import side_by_side
+from tallyword.operators.partitioning import estimated_bytes, side_by_side
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.plans.restaurant.views import ALL_TIME_VIEWS, AS_OF_VIEWS
 from tallyword.sources import storage
 from tallyword.sources.restaurant import read_restaurant
-from tallyword.sources.restaurant_schema import DIMENSIONS, FACTS
+from tallyword.sources.restaurant_schema import DIMENSIONS, FACTS, ORDER_ITEMS, ORDERS
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.workspace import new_folder
 
 RAW, ANALYTICS = "raw_data", "analytics"
 
+_FEWEST_BUCKETS = 8
 _OBJECTS = {
     RAW: [spec.name for spec in (*FACTS, *DIMENSIONS)],
     ANALYTICS: [view.__name__ for view in (*ALL_TIME_VIEWS, *AS_OF_VIEWS)],
@@ -30,26 +32,36 @@ _REPORT = f"schema_name string, object_name string, object_type string, row_coun
 
 
 def restaurant_catalog_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    bucket_bytes: int = 512 << 20,
 ) -> DataFrame:
     """Create the raw tables and the twenty views in the catalog, and report what a new session reads from each.
 
     The tables go to the schema `raw_data`, each as a plain Parquet folder below `out_dir`, and the views to
     `analytics`. They last as long as the catalog does, and need none of this library's code. A view shows rows that
     are added to its tables later. Building again points the tables at new folders and leaves the old ones.
+
+    A dated table is partitioned by a further column such as order_month, 202501 for January 2025, so a view of a
+    period opens only its months. A row that is added without its month is read by every view. Orders and lines are
+    bucketed alike by order_id, at about `bucket_bytes` of lines each, and so are joined without a shuffle.
     """
     out_dir = storage.full_path(spark, out_dir or new_folder(spark, "database"))
     for schema in _OBJECTS:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=f"{out_dir}/{schema}")
 
+    line_bytes = estimated_bytes(read_restaurant(spark, data_dir, ORDER_ITEMS.name))
+    buckets = max(min(spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS), math.ceil(line_bytes / bucket_bytes))
+
     def load(spec: TableSpec) -> None:
         rows = spec.conform(read_restaurant(spark, data_dir, spec.name))
-        # In order of date, a file's row groups can be skipped by the views of recent periods.
-        ordered = rows.sortWithinPartitions(spec.dated_by) if spec.dated_by else rows
-        folder = f"{out_dir}/{RAW}/{spec.name}-{uuid4().hex}"
-        ordered.write.parquet(folder)
-        spark.sql(f"DROP TABLE IF EXISTS {RAW}.{spec.name}")
-        spark.catalog.createTable(f"{RAW}.{spec.name}", folder, "parquet", rows.schema)
+        table, version = f"{RAW}.{spec.name}", uuid4().hex
+        writer = _laid_out(rows, spec, buckets if spec in (ORDERS, ORDER_ITEMS) else None)
+        writer.saveAsTable(f"{table}_{version}", "parquet", path=f"{out_dir}/{RAW}/{spec.name}-{version}")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {table}_{version} RENAME TO {table}")
 
     side_by_side(spark, [partial(load, spec) for spec in (*FACTS, *DIMENSIONS)])
     for definition in _view_definitions(as_of):
@@ -57,13 +69,29 @@ def restaurant_catalog_build(
     return constant_rows(spark, _read_back(spark.newSession()), _REPORT)
 
 
+def _laid_out(rows: DataFrame, spec: TableSpec, buckets: int | None) -> DataFrameWriter:
+    """Rebalancing gathers a small bucket or month into one file, and shares a large one between tasks."""
+    months = {spec.dated_by.replace("date", "month"): spec.month()} if spec.dated_by else {}
+    layout = months | ({"_bucket": F.pmod(F.hash("order_id"), F.lit(buckets))} if buckets else {})
+    writer = rows.withColumns(layout).hint("rebalance", *layout).drop("_bucket").write if layout else rows.write
+    writer = writer.partitionBy(*months) if months else writer
+    return writer.bucketBy(buckets, "order_id") if buckets else writer
+
+
 def _view_definitions(as_of: date) -> list[str]:
     def script(name: str, **values: object) -> str:
         text = (Path(__file__).parent / "ddl" / f"{name}.sql").read_text(encoding="utf-8")
         return Template(text).substitute(as_of=f"DATE '{as_of.isoformat()}'", **values)
 
-    one_month, three_months = (script("recent_sales", months=months) for months in (1, 3))
-    return script("analytics", sales_of_one_month=one_month, sales_of_three_months=three_months).split(";\n")[:-1]
+    first_day = f"DATE '{as_of.replace(day=1).isoformat()}'"
+    this_month = f"analytics.is_since(order_date, order_month, {first_day}) AND order_date <= last_day({first_day})"
+    return script(
+        "analytics",
+        sales_of_one_month=script("recent_sales", months=1),
+        sales_of_three_months=script("recent_sales", months=3),
+        totals_of_all_time=script("line_totals", period="true"),
+        totals_of_this_month=script("line_totals", period=this_month),
+    ).split(";\n")[:-1]
 
 
 def _read_back(visitor: SparkSession) -> list[tuple]:

@@ -6,6 +6,11 @@ CREATE OR REPLACE FUNCTION analytics.rounded_ratio(dividend DECIMAL(38,2), divis
 RETURNS DECIMAL(38,2)
 RETURN round((1000 * dividend DIV nullif(divisor, 0)) * 0.001, 2);
 
+-- Whether a row is dated `first` or later. Its month lets Spark skip partitions; a row without one is still found.
+CREATE OR REPLACE FUNCTION analytics.is_since(dated DATE, stored_month INT, first DATE)
+RETURNS BOOLEAN
+RETURN dated >= first AND (stored_month IS NULL OR stored_month >= 100 * year(first) + month(first));
+
 CREATE OR REPLACE VIEW analytics.daily_revenue AS
 SELECT location_id, order_date AS transaction_date, count(DISTINCT order_id) AS num_orders,
     sum(total_amount)::DECIMAL(38,2) AS daily_revenue,
@@ -17,22 +22,7 @@ WHERE status = 'Completed'
 GROUP BY location_id, order_date;
 
 CREATE OR REPLACE VIEW analytics.food_cost_summary AS
-WITH placed AS (
-    SELECT order_id, location_id, trunc(order_date, 'month') AS month, count(*) AS order_rows
-    FROM raw_data.orders
-    WHERE status = 'Completed'
-    GROUP BY ALL
-), sold AS (
-    SELECT order_id, sum(line_total) AS revenue, sum(quantity * unit_cost) AS cogs
-    FROM raw_data.order_items
-    GROUP BY order_id
-), totals AS (
-    SELECT location_id, month, sum(revenue * order_rows)::DECIMAL(38,2) AS total_revenue,
-        sum(cogs * order_rows)::DECIMAL(38,2) AS total_cogs
-    FROM placed JOIN sold USING (order_id)
-    GROUP BY location_id, month
-)
-SELECT *, analytics.rounded_ratio(100 * total_cogs, total_revenue) AS food_cost_percentage FROM totals;
+SELECT *, analytics.rounded_ratio(100 * total_cogs, total_revenue) AS food_cost_percentage FROM ($totals_of_all_time);
 
 CREATE OR REPLACE VIEW analytics.top_items AS
 SELECT item_name, category_id, category_name, sum(units) AS total_sold, sum(revenue) AS total_revenue,
@@ -66,7 +56,7 @@ SELECT int(order_time / 3600) AS hour_of_day, location_id, count(*) AS order_cou
     sum(total_amount)::DECIMAL(38,2) AS hourly_revenue,
     try_divide(double(sum(total_amount)), count(total_amount)) AS avg_order_value
 FROM raw_data.orders
-WHERE status = 'Completed' AND order_date >= $as_of - 30
+WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, $as_of - 30)
 GROUP BY ALL
 ORDER BY hour_of_day NULLS LAST, location_id;
 
@@ -75,7 +65,7 @@ SELECT dayofweek(order_date) - 1 AS day_of_week, date_format(order_date, 'EEEE')
     count(*) AS order_count, sum(total_amount)::DECIMAL(38,2) AS total_revenue,
     try_divide(double(sum(total_amount)), count(total_amount)) AS avg_order_value
 FROM raw_data.orders
-WHERE status = 'Completed' AND order_date >= $as_of - 90
+WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, $as_of - 90)
 GROUP BY ALL
 ORDER BY day_of_week, location_id;
 
@@ -110,7 +100,7 @@ WITH totals AS (
     SELECT location_id, order_type, count(*) AS order_count, sum(total_amount)::DECIMAL(38,2) AS total_revenue,
         count(total_amount) AS amounts, sum(count(*)) OVER (PARTITION BY location_id) AS all_orders
     FROM raw_data.orders
-    WHERE status = 'Completed' AND order_date >= add_months($as_of, -1)
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, add_months($as_of, -1))
     GROUP BY location_id, order_type
 )
 SELECT location_id, order_type, order_count, total_revenue,
@@ -136,7 +126,7 @@ WITH totals AS (
         try_divide(double(sum(total_amount)), count(DISTINCT order_date)) AS avg_daily_revenue,
         count(DISTINCT customer_phone) AS unique_customers
     FROM raw_data.orders
-    WHERE status = 'Completed' AND order_date >= add_months($as_of, -1)
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, add_months($as_of, -1))
     GROUP BY location_id
 )
 SELECT location_id, location_name, city, state, total_orders, total_revenue, avg_order_value, avg_daily_revenue,
@@ -170,7 +160,7 @@ WITH totals AS (
         sum(total_amount)::DECIMAL(38,2) AS total_amount,
         try_divide(double(sum(total_amount)), count(total_amount)) AS avg_transaction_value
     FROM raw_data.orders JOIN raw_data.payment_types USING (payment_type_id)
-    WHERE status = 'Completed' AND order_date >= add_months($as_of, -1)
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, add_months($as_of, -1))
     GROUP BY payment_type_id, payment_type_name
 )
 SELECT * EXCEPT (all_transactions),
@@ -183,7 +173,7 @@ WITH totals AS (
         count_if(sentiment = 'Positive') AS positive_reviews, count_if(sentiment = 'Negative') AS negative_reviews,
         count_if(sentiment = 'Neutral') AS neutral_reviews
     FROM raw_data.customer_reviews
-    WHERE review_date >= add_months($as_of, -3)
+    WHERE analytics.is_since(review_date, review_month, add_months($as_of, -3))
     GROUP BY location_id
 )
 SELECT location_id, location_name, total_reviews, avg_rating, positive_reviews, negative_reviews, neutral_reviews,
@@ -194,7 +184,8 @@ CREATE OR REPLACE VIEW analytics.table_turnover AS
 SELECT location_id, table_number, order_date AS date, count(*) AS times_used,
     try_divide(double(sum(total_amount)), count(total_amount)) AS avg_revenue_per_use
 FROM raw_data.orders
-WHERE status = 'Completed' AND order_type = 'Dine-in' AND table_number IS NOT NULL AND order_date >= $as_of - 30
+WHERE status = 'Completed' AND order_type = 'Dine-in' AND table_number IS NOT NULL
+    AND analytics.is_since(order_date, order_month, $as_of - 30)
 GROUP BY location_id, table_number, order_date;
 
 CREATE OR REPLACE VIEW analytics.cancelled_orders AS
@@ -225,25 +216,38 @@ WITH sales AS (
         try_divide(double(sum(total_amount)), count(total_amount)) AS mean_order,
         count(DISTINCT customer_phone) AS customers
     FROM raw_data.orders
-    WHERE status = 'Completed' AND order_date >= trunc($as_of, 'month')
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, trunc($as_of, 'month'))
     GROUP BY location_id
-), costs AS (
-    SELECT * FROM analytics.prime_cost WHERE month = trunc($as_of, 'month')
+), daily_sales AS (
+    SELECT location_id, order_date AS shift_date, sum(total_amount) AS takings
+    FROM raw_data.orders
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, trunc($as_of, 'month'))
+    GROUP BY location_id, order_date
+), daily_wages AS (
+    SELECT location_id, shift_date, sum(labor_cost) AS wages
+    FROM raw_data.employee_schedules
+    WHERE analytics.is_since(shift_date, shift_month, trunc($as_of, 'month'))
+    GROUP BY location_id, shift_date
+), days AS (
+    SELECT *, if(takings > 0, analytics.rounded_ratio(100 * wages, takings), 0) AS share
+    FROM daily_wages LEFT JOIN daily_sales USING (location_id, shift_date)
 ), labor AS (
-    SELECT location_id, try_divide(double(sum(labor_cost_percentage)), count(labor_cost_percentage)) AS mean_share
-    FROM analytics.labor_analysis
-    WHERE date >= trunc($as_of, 'month')
+    SELECT location_id, try_divide(double(sum(share)), count(share)) AS mean_share,
+        sum(if(shift_date <= last_day($as_of), wages, NULL)) AS wages_of_month
+    FROM days
     GROUP BY location_id
 )
 SELECT location_id, locations.location_name, city, coalesce(revenue, 0) AS mtd_revenue,
     coalesce(orders, 0) AS mtd_orders, coalesce(mean_order, 0) AS avg_order_value,
-    coalesce(food_cost_percentage, 0) AS food_cost_pct, coalesce(mean_share, 0) AS labor_cost_pct,
-    coalesce(prime_cost_percentage, 0) AS prime_cost_pct, coalesce(customers, 0) AS unique_customers,
+    coalesce(analytics.rounded_ratio(100 * total_cogs, total_revenue), 0) AS food_cost_pct,
+    coalesce(mean_share, 0) AS labor_cost_pct,
+    coalesce(analytics.rounded_ratio(100 * (total_cogs + wages_of_month), total_revenue), 0) AS prime_cost_pct,
+    coalesce(customers, 0) AS unique_customers,
     coalesce(avg_rating, 0) AS avg_rating, coalesce(positive_percentage, 0) AS positive_review_pct,
     datediff($as_of, opened_date) AS days_open
 FROM raw_data.locations
 LEFT JOIN sales USING (location_id)
-LEFT JOIN costs USING (location_id)
+LEFT JOIN ($totals_of_this_month) AS costs USING (location_id)
 LEFT JOIN labor USING (location_id)
 LEFT JOIN analytics.review_summary USING (location_id)
 WHERE is_active;

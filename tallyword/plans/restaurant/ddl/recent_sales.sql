@@ -1,16 +1,12 @@
--- The lines of the last months' completed orders, summed per order id and item. Three views build on this.
+-- The lines of the last months' completed orders, each counted for every order that bears its id. Three views build on
+-- this. Orders and lines lie in the same buckets, so they meet without a shuffle, and no other line goes further.
 WITH placed AS (
     SELECT order_id, count(*) AS order_rows, min(order_date) AS first_date, max(order_date) AS last_date
     FROM raw_data.orders
-    WHERE status = 'Completed' AND order_date >= add_months($as_of, -$months)
+    WHERE status = 'Completed' AND analytics.is_since(order_date, order_month, add_months($as_of, -$months))
     GROUP BY order_id
-), sold AS (
-    SELECT order_id, item_id, item_name, sum(quantity) AS units, sum(line_total) AS revenue,
-        sum(quantity * unit_cost) AS cogs, sum(unit_price) AS prices, count(unit_price) AS priced_lines
-    FROM raw_data.order_items
-    GROUP BY order_id, item_id, item_name
 )
-SELECT order_id, sold.item_name, category_id, first_date, last_date, units * order_rows AS units,
-    revenue * order_rows AS revenue, cogs * order_rows AS cogs, prices * order_rows AS prices,
-    priced_lines * order_rows AS priced_lines
-FROM sold JOIN placed USING (order_id) LEFT JOIN raw_data.menu_items USING (item_id)
+SELECT /*+ SHUFFLE_HASH(placed) */ order_id, sold.item_name, category_id, first_date, last_date,
+    quantity * order_rows AS units, line_total * order_rows AS revenue, quantity * unit_cost * order_rows AS cogs,
+    unit_price * order_rows AS prices, if(unit_price IS NULL, 0, order_rows) AS priced_lines
+FROM raw_data.order_items AS sold JOIN placed USING (order_id) LEFT JOIN raw_data.menu_items USING (item_id)
