@@ -96,10 +96,10 @@ def _parse(files: DataFrame, extractor: PageExtractor, run: int) -> DataFrame:
 
 
 def _apply(table: Table, new: DataFrame | None, outdated: DataFrame | None, **notes) -> None:
-    """Drop the `outdated` paths and add the `new` rows in one step. Stored rows are written again only for a drop."""
+    """Drop the `outdated` paths and add the `new` rows in one step. Only the files of those paths are rewritten."""
     if outdated:
-        kept = table.read().join(outdated, "doc_path", "anti")
-        table.rewrite(lambda _: kept.unionByName(new) if new else kept, **notes)
+        added = materialize(new, "new-rows") if new else table.read().limit(0)
+        table.upsert(added, outdated.select("doc_path"), **notes)
     elif new:
         table.append(new, **notes)
     else:

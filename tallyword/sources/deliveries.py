@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.draws import Draws
+from tallyword.operators.joins import same_keys
 from tallyword.sources import storage
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
@@ -61,7 +62,7 @@ class Delivery:
 def follow_input(table: Table, rows: DataFrame, key: str, derive: Callable[[DataFrame], DataFrame], **notes) -> None:
     """Bring a stored copy of `rows` up to date. Only new and changed rows go through `derive`, which adds columns.
 
-    If nothing was changed or removed they are appended; otherwise the table is rewritten. Columns that `derive` does
+    Of the stored files, only those that hold a changed or removed row are written again. Columns that `derive` does
     not give are null in the new rows. `notes` are left only if there is a change.
     """
     identity = [key, "_content"]
@@ -71,9 +72,6 @@ def follow_input(table: Table, rows: DataFrame, key: str, derive: Callable[[Data
     differences = materialize(sides.groupBy(*identity).agg(F.sum("side").alias("side")).where("side != 0"), "changes")
     if differences.isEmpty():
         return
-    new = derive(given.join(differences, identity, "left_semi").select(rows.columns))
-    kept = stored.join(differences, identity, "left_anti").select(table.read().columns)
-    if differences.where("side < 0").isEmpty():
-        table.append(kept.limit(0).unionByName(new, allowMissingColumns=True), **notes)
-    else:
-        table.rewrite(lambda _: kept.unionByName(new, allowMissingColumns=True), **notes)
+    keys, stored = differences.select(key).distinct(), table.read()
+    new = derive(rows.alias("given").join(keys.alias("changed"), same_keys("given", "changed", [key]), "left_semi"))
+    table.upsert(materialize(stored.limit(0).unionByName(new, allowMissingColumns=True), "new-rows"), keys, **notes)

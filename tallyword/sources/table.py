@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyword.operators.joins import same_keys
-from tallyword.operators.ranking import first_per_group
 from tallyword.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -124,26 +123,21 @@ class Table:
         """Leave notes without changing a row."""
         self._commit(self.version(), None, notes)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str | None = None) -> None:
-        """Insert `rows`, whose keys must be unique, replacing stored rows of those keys. Null is a key like any other.
+    def upsert(self, rows: DataFrame, keys: DataFrame, load_id: str | None = None, **notes) -> None:
+        """Drop the stored rows that have one of `keys`, null being a key like any other, and insert `rows`.
 
         Only the files that hold one of the keys are rewritten, in key order, so that ranges of keys that no longer
-        change come to rest in files of their own. That suits summaries by date; for scattered keys there is KeyedLog.
+        change come to rest in files of their own. For a steady flow of scattered keys there is KeyedLog.
         """
         current = self.version()
         if load_id in current.loads:
             return
         schema = current.schema or rows.schema.jsonValue()
-        incoming = _in_table_order(rows, schema)
-        touched, untouched = self._split_files(self._scan(schema, current.paths), incoming.select(*keys))
-        candidates = (
-            self._scan(schema, touched)
-            .withColumn("_incoming", F.lit(False))
-            .unionByName(incoming.withColumn("_incoming", F.lit(True)))
-            .repartitionByRange(*keys)
-        )
-        merged = first_per_group(candidates, keys, [F.desc("_incoming")]).drop("_incoming")
-        self._commit(replace(current, schema=schema, paths=[*untouched, *self._write(merged)]), load_id)
+        touched, untouched = self._split_files(self._scan(schema, current.paths), keys)
+        stored, is_dropped = self._scan(schema, touched).alias("stored"), same_keys("stored", "dropped", keys.columns)
+        merged = stored.join(keys.alias("dropped"), is_dropped, "anti").unionByName(_in_table_order(rows, schema))
+        paths = [*untouched, *self._write(merged.repartitionByRange(*keys.columns))]
+        self._commit(replace(current, schema=schema, paths=paths), load_id, notes)
 
     def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The files of `stored` that hold one of `keys`, and the others."""

@@ -42,7 +42,8 @@ def start_daily_revenue(
 
     def store(changed: DataFrame, load_id: str) -> None:
         # Computing a batch is what advances the state, so that has to happen exactly once, even on a replay.
-        revenue.upsert(materialize(changed, "changed-days"), ["transaction_date", "location_id"], load_id=load_id)
+        days = materialize(changed, "changed-days")
+        revenue.upsert(days, days.select("transaction_date", "location_id"), load_id)
 
     return start_batches(totals, f"{out_dir}/daily_revenue_progress", store, every, state_on_disk(spark, state_stores))
 
@@ -76,7 +77,8 @@ def start_food_cost(
         new = ledger.table.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
         so_far = ledger.rows_for(new)
         added = matches(new, so_far).union(matches(so_far.where(F.col("load_id") != load_id), new))
-        food_cost.upsert(_added_to_stored(costs.matched_totals(added), food_cost), month, load_id=load_id)
+        totals = _added_to_stored(costs.matched_totals(added), food_cost)
+        food_cost.upsert(totals, totals.select(month), load_id)
         if ledger.compaction_is_due():
             ledger.compact(ledger.table.read())
 

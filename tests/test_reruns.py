@@ -150,3 +150,19 @@ def test_a_backfill_takes_in_orders_that_were_added_since(spark, tmp_path, out_d
     for orders in [order], [order, order, {**order, "order_id": "b"}]:
         revenue = sales.daily_revenue_stream(spark, write_inputs(tmp_path, pos_orders=orders), out_dir, waves=1)
     assert rows_of(revenue, "num_orders", "daily_revenue") == [(2, 15)]
+
+
+def test_changing_one_document_and_removing_another_rewrites_only_their_files(spark, small_data, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in (tmp_path / "out").rglob("*.parquet"))
+
+    documents, table = rows_of(read_input(spark, small_data, "documents")), Table(spark, f"{tmp_path}/out/documents")
+    texts.embed_corpus(spark, write_inputs(tmp_path, documents=documents), f"{tmp_path}/out")
+    before = stored_bytes()
+    table.rewrite(lambda rows: rows.repartition(20, "doc_id"))
+    files, table_bytes, before = set(table.read().inputFiles()), stored_bytes() - before, stored_bytes()
+
+    changed = [(documents[0][0], "Changed twice"), *documents[2:]]
+    embedded = texts.embed_corpus(spark, write_inputs(tmp_path, documents=changed), f"{tmp_path}/out")
+    assert len(files - set(table.read().inputFiles())) <= 2 and stored_bytes() - before < 0.15 * table_bytes
+    assert rows_of(embedded) == rows_of(texts.embed_corpus(spark, str(tmp_path)))

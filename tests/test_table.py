@@ -83,7 +83,7 @@ def test_upserts_keep_the_last_row_of_each_key(spark, table):
     chance, last = random.Random(2), {}
     for batch in range(3):
         rows = [(key, batch, "any") for key in chance.sample([None, *range(20)], 15)]
-        table.upsert(frame(spark, COLUMNS, rows), ["key"])
+        table.upsert(frame(spark, COLUMNS, rows), frame(spark, COLUMNS, rows).select("key"))
         last |= {row[0]: row for row in rows}
     assert rows_of(table.read()) == ordered(last.values())
 
@@ -104,7 +104,8 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, table):
     table.append(frame(spark, COLUMNS, [(1, 0, "at rest")]).coalesce(1))
     at_rest = set(table.read().inputFiles())
     table.append(frame(spark, COLUMNS, [(None, 0, "old"), (3, 0, "beside it")]).coalesce(1))
-    table.upsert(frame(spark, COLUMNS, [(None, 0, "new"), (4, 0, "added")]), ["key"])
+    incoming = frame(spark, COLUMNS, [(None, 0, "new"), (4, 0, "added")])
+    table.upsert(incoming, incoming.select("key"))
     assert rows_of(table.read(), "key", "value") == [(1, "at rest"), (3, "beside it"), (4, "added"), (None, "new")]
     assert at_rest < set(table.read().inputFiles())
 
