@@ -25,13 +25,15 @@ class Metrics:
     """What can be asked of a table.
 
     `dimensions` maps its text columns to the phrases that name them. `amount` is the column that measures sum up and
-    that questions may compare with a number, by one of the `amount_phrases`.
+    that questions may compare with a number, by one of the `amount_phrases`. One works "as" a value of the dimension
+    `role`, and "in" or "at" those of the others.
     """
 
     dimensions: Mapping[str, tuple[str, ...]]
     measures: Mapping[str, Measure]
     amount: str
     amount_phrases: tuple[str, ...]
+    role: str = ""
 
     def by_dimension(
         self, rows: DataFrame, dimensions: Sequence[str], measures: Sequence[str], where: Column | str | None = None

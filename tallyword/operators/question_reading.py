@@ -10,18 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.functions.columns import ColumnOrName, constant_rows
+from tallyword.functions.columns import ColumnOrName, constant, constant_rows
 from tallyword.operators.joins import join_lookup
 from tallyword.operators.metrics import Metrics, per_dimension
 from tallyword.sources.workspace import materialize
 
 _NUMBER = r"-?\d{1,3}(?:,?\d{3}){0,5}(?:\.\d{1,6})?"
-# Numbers, words, and the signs whose loss would change the meaning.
-_TERM = rf"(?<![\p{{L}}\p{{N}}]){_NUMBER}(?![\p{{L}}\p{{N}}])|[\p{{L}}\p{{N}}]+|[<>=≤≥≠%]"
+# Numbers, words, the signs whose loss would change the meaning, and a comma that shows a slip of the keys.
+_TERM = rf"(?<![\p{{L}}\p{{N}}]){_NUMBER}(?![\p{{L}}\p{{N}}])|[\p{{L}}\p{{N}}]+|[<>=≤≥≠%]|(?<=\s),(?=\S)"
 
 # Everyday English phrases, by their kind and what they stand for.
 _PHRASES = {
-    "extreme": {"highest": "highest, largest, biggest, most, top", "lowest": "lowest, smallest, fewest, least"},
+    "extreme": {
+        "highest": "highest, largest, biggest, most, top, maximum",
+        "lowest": "lowest, smallest, fewest, least, minimum",
+    },
     "comparison": {
         ">": "more than, greater than, higher than, above, over",
         ">=": "at least, no less than",
@@ -30,12 +33,12 @@ _PHRASES = {
         "=": "exactly",
     },
     "scope": {
-        "in": "in, at, as, of, for",
+        "in": "in, at, as, of, for, work in, work at, work as",
         "out": "not, not in, not at, not as, not work in, not work at, not work as, outside, outside of, except, "
         "except in, except for, other than",
     },
     "link": {"and": "and", "but": "but", "or": "or, nor"},
-    "grouping": {"by": "by, per, each, every, which"},
+    "grouping": {"by": "by, per, each, every", "which": "which"},
     "filler": {
         "": "what, what s, is, are, there, the, a, an, who, that, with, do, does, has, have, we, our, all, work, "
         "works, working, people, employees, staff, show, me, tell, please"
@@ -53,14 +56,22 @@ def read_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> D
 
     It has a `reason` if it is not understood. Otherwise: measure; dimension, for a breakdown; extreme, for only the
     highest or lowest group; `<dimension>_in` and `<dimension>_out`, the values to keep to and to leave out; `bounds`
-    on the amount; and `conditions`, which says all that in words. Values of one dimension are alternatives.
+    on the amount; and `conditions`, which says all that in words. Values that are listed together are alternatives.
     """
     worded = questions.select(F.coalesce("question", F.lit("")).alias("asked")).distinct()
     found = materialize(_phrases_found(worded.withColumn("terms", _terms("asked")), rows, metrics), "phrases")
 
     def values(dimension: str, scope: str) -> Column:
         own = _matches("value", lambda match: (match["name"] == dimension) & (match["scope"] == scope))
-        return F.sort_array(F.array_distinct(own["phrase"]))
+        named = F.sort_array(F.array_distinct(own["phrase"]))
+
+        def is_in_every_list(phrase: Column) -> Column:
+            naming = F.filter(own, lambda match: match["phrase"] == phrase)
+            return F.size(F.array_except(own["condition"], naming["condition"])) == 0
+
+        # A value that another condition rules out becomes one that no record has.
+        possible = F.transform(named, lambda phrase: F.when(is_in_every_list(phrase), phrase).otherwise("?"))
+        return named if scope == "out" else F.array_distinct(possible)
 
     def bound(match: Column) -> Column:
         limit = F.replace(match["after"]["phrase"], F.lit(",")).try_cast("decimal(24,6)")
@@ -76,10 +87,10 @@ def read_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> D
     )
     return found.select(
         "asked",
-        _reason().alias("reason"),
+        _reason(metrics).alias("reason"),
         F.get(_matches("measure")["name"], 0).alias("measure"),
         F.get(_breakdowns(), 0).alias("dimension"),
-        F.get(_matches("extreme")["name"], 0).alias("extreme"),
+        _extreme().alias("extreme"),
         *(own.alias(f"{name}_{scope}") for (name, scope), own in lists.items()),
         F.transform(_matches("comparison"), bound).alias("bounds"),
         F.concat_ws(", ", *described, limits).alias("conditions"),
@@ -87,7 +98,7 @@ def read_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> D
 
 
 def _terms(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("?")), F.lit(_TERM), 0)
 
 
 def _vocabulary(rows: DataFrame, metrics: Metrics) -> DataFrame:
@@ -133,9 +144,15 @@ def _phrases_found(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> D
     def with_neighbours(match: Column, place: Column) -> Column:
         # A "not" covers the list of values that follows it.
         earlier = F.filter(F.slice("found", 1, place), lambda own: ~own["kind"].isin("value", "link", "dimension"))
-        scope = F.when(F.try_element_at(earlier, F.lit(-1))["name"] == "out", "out").otherwise("in").alias("scope")
-        neighbours = F.get("found", place - 1).alias("before"), F.get("found", place + 1).alias("after")
-        return F.struct(*(match[name].alias(name) for name in ("kind", "name", "phrase")), scope, *neighbours)
+        governing = F.try_element_at(earlier, F.lit(-1))
+        return F.struct(
+            *(match[name].alias(name) for name in ("kind", "name", "phrase")),
+            F.when(governing["name"] == "out", "out").otherwise("in").alias("scope"),
+            governing["kind"].eqNullSafe("scope").alias("is_scoped"),
+            F.size(F.filter(earlier, lambda own: own["phrase"].startswith("work "))).alias("condition"),
+            F.get("found", place - 1).alias("before"),
+            F.get("found", place + 1).alias("after"),
+        )
 
     unknown = F.filter("terms", lambda _, place: ~F.exists("longest", lambda match: overlaps(match, place, 1)))
     return (
@@ -163,7 +180,19 @@ def _breakdowns() -> Column:
     return F.array_distinct(_matches("dimension", lambda match: _beside(match, "before", "grouping"))["name"])
 
 
-def _has_use(match: Column) -> Column:
+def _asks_which() -> Column:
+    return F.array_contains(_matches("grouping")["name"], "which")
+
+
+def _extreme() -> Column:
+    """The end that a "which" asks for. It is named by itself, or by the first word of a figure such as "lowest pay"."""
+    ends = {word: end for end, words in _PHRASES["extreme"].items() for word in words.split(", ")}
+    named = F.get(F.concat(_matches("extreme"), _matches("measure")), 0)["phrase"]
+    end = F.try_element_at(constant(ends, "map<string, string>"), F.substring_index(named, " ", 1))
+    return F.when(_asks_which(), end)
+
+
+def _has_use(match: Column, role: str) -> Column:
     """Whether a phrase stands next to what it needs."""
 
     def names_value(side: str) -> Column:
@@ -171,22 +200,26 @@ def _has_use(match: Column) -> Column:
 
     joins_values = _beside(match, "before", "value") & _beside(match, "after", "value")
     lists_values = (match["name"] != "but") & (match["before"]["name"] == match["after"]["name"])
+    preposition, names_role = F.substring_index(match["phrase"], " ", -1), match["after"]["name"] == role
+    suits_value = F.when(preposition == "as", names_role).otherwise(~names_role | ~preposition.isin("in", "at"))
     needs = {
         "link": F.when(joins_values, lists_values).otherwise(match["name"] != "or"),
-        "scope": (match["name"] == "in") | _beside(match, "after", "value"),
+        "scope": F.when(_beside(match, "after", "value"), suits_value).otherwise(match["name"] == "in"),
         "amount": _beside(match, "after", "comparison"),
         "comparison": _beside(match, "after", "number") & _beside(match, "before", "amount", "link"),
         "number": _beside(match, "before", "comparison") & (F.size(_matches("amount")) > 0),
-        "grouping": _beside(match, "after", "dimension"),
-        "dimension": _beside(match, "before", "grouping") | names_value("before") | names_value("after"),
-        "extreme": _beside(match, "after", "measure") & (F.size(_breakdowns()) > 0),
+        "grouping": _beside(match, "after", "dimension") & ((match["name"] == "which") == _extreme().isNotNull()),
+        "dimension": _beside(match, "before", "grouping")
+        | (match["is_scoped"] & (names_value("before") | names_value("after"))),
+        "extreme": _beside(match, "after", "measure") & _asks_which(),
+        "measure": _asks_which() | ~F.substring_index(match["phrase"], " ", 1).isin("most", "fewest"),
     }
     return F.coalesce(*(F.when(match["kind"] == kind, is_met) for kind, is_met in needs.items()), F.lit(True))
 
 
-def _reason() -> Column:
+def _reason(metrics: Metrics) -> Column:
     """Why a question is not understood, or null."""
-    idle, measures = F.filter("found", lambda match: ~_has_use(match)), F.size(_matches("measure"))
+    idle, measures = F.filter("found", lambda match: ~_has_use(match, metrics.role)), F.size(_matches("measure"))
     return (
         F.when(F.size("unknown") > 0, F.concat(F.lit("unknown words: "), F.array_join("unknown", " ")))
         .when(F.col("is_ambiguous"), "a name in it has several meanings")

@@ -8,42 +8,46 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant
 from tallyword.operators.joins import join_lookup
 from tallyword.operators.metrics import Metrics
 from tallyword.operators.question_reading import as_phrase, read_questions
-from tallyword.operators.ranking import first_per_group
 from tallyword.sources.workspace import materialize
 
-NO_MATCH = "no record meets the conditions"
+UNDERSTANDING = ("measure", "conditions", "dimension")
 
 
 def answer_questions(questions: DataFrame, rows: DataFrame, metrics: Metrics) -> DataFrame:
     """Answer each row's `question` from `rows`, rightly or not at all.
 
-    Adds how it was understood (measure, conditions, dimension), dimension_value, answer and reason. A question that
-    asks for a breakdown gets a row per group. One that is not wholly understood gets only a reason. A record that
-    lacks a value is in no named department or place, and so does meet a condition such as "not in Sales".
+    Adds status, group_value, answer, reason, and how it was understood: measure, conditions and dimension. The status
+    is 'answered', 'nobody' if no record meets the conditions, or 'not_understood', which alone has a reason.
+
+    A breakdown gets a row per lower-cased value, null included. Asking which group is highest or lowest gives all that
+    tie for it, null excluded. A record that lacks a value meets no condition on it, not even "not in Sales".
     """
     read = materialize(read_questions(questions, rows, metrics), "questions")
     answers = materialize(_figures(read.where("reason IS NULL"), rows, metrics), "answers")
-    merit = F.when(F.col("extreme") == "lowest", -F.col("answer")).otherwise(F.col("answer"))
-    winners = first_per_group(answers.where(F.isnotnull("extreme")), ["asked"], [merit.desc(), "dimension_value"])
+    merit = F.round(F.when(F.col("extreme") == "lowest", -F.col("answer")).otherwise(F.col("answer")), 8)
+    place = F.rank().over(Window.partitionBy("asked").orderBy(merit.desc()))
+    winners = answers.dropna().withColumn("place", place).where("place = 1").drop("place")
     kept = answers.where(F.isnull("extreme")).unionByName(winners).drop("extreme").withColumn("is_met", F.lit(True))
 
     unmet = F.isnull("reason") & F.isnull("is_met")
     of_nothing = constant({name: m.of_nothing for name, m in metrics.measures.items()}, "map<string, double>")
     outcomes = read.join(kept, "asked", "left").select(
         "asked",
-        *(F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("measure", "conditions", "dimension")),
-        "dimension_value",
+        F.when(F.col("is_met"), "answered").when(unmet, "nobody").otherwise("not_understood").alias("status"),
+        "group_value",
         F.when(unmet, F.try_element_at(of_nothing, F.col("measure"))).otherwise(F.col("answer")).alias("answer"),
-        F.when(unmet, NO_MATCH).otherwise(F.col("reason")).alias("reason"),
+        "reason",
+        *(F.when(F.isnull("reason"), F.col(name)).alias(name) for name in UNDERSTANDING),
     )
-    return questions.withColumn("asked", F.coalesce("question", F.lit(""))).join(outcomes, "asked").drop("asked")
+    asking = questions.withColumn("asked", F.coalesce("question", F.lit("")))
+    return join_lookup(asking, materialize(outcomes, "outcomes"), "asked").drop("asked")
 
 
 def _figures(read: DataFrame, rows: DataFrame, metrics: Metrics) -> DataFrame:
@@ -61,7 +65,7 @@ def _figures(read: DataFrame, rows: DataFrame, metrics: Metrics) -> DataFrame:
     answer = _chosen_by("measure", metrics.measures, lambda name: F.expr(metrics.measures[name].of_sums).cast("double"))
     return (
         met.where(reduce(and_, map(_is_allowed, names), within_bounds))
-        .groupBy("asked", "measure", "extreme", _chosen_by("dimension", names, F.col).alias("dimension_value"))
+        .groupBy("asked", "measure", "extreme", F.lower(_chosen_by("dimension", names, F.col)).alias("group_value"))
         .agg(answer.alias("answer"))
         .drop("measure")
     )
@@ -93,8 +97,9 @@ def _chosen_by(column: str, names: Iterable[str], value: Callable[[str], Column]
 
 
 def _is_allowed(dimension: str) -> Column:
-    value, listed = F.col(f"{dimension}_phrase"), F.col(f"{dimension}_in")
-    return ((F.size(listed) == 0) | F.array_contains(listed, value)) & ~F.array_contains(f"{dimension}_out", value)
+    value, listed, excluded = (F.col(f"{dimension}_{part}") for part in ("phrase", "in", "out"))
+    is_outside = F.isnotnull(dimension) & ~F.array_contains(excluded, value)
+    return ((F.size(listed) == 0) | F.array_contains(listed, value)) & ((F.size(excluded) == 0) | is_outside)
 
 
 def _compares(amount: Column, bound: Column) -> Column:

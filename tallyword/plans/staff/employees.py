@@ -10,7 +10,7 @@ from tallyword.functions.columns import constant_rows
 from tallyword.operators.metrics import Measure, Metrics
 from tallyword.operators.numbering import append_with_ids
 from tallyword.operators.partitioning import cached
-from tallyword.operators.questions import answer_questions
+from tallyword.operators.questions import UNDERSTANDING, answer_questions
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import staged_files
 from tallyword.sources.inputs import read_input
@@ -33,7 +33,13 @@ STAFF_METRICS = Metrics(
         "job_title": ("job title", "job titles", "job", "jobs", "role", "roles"),
     },
     measures={
-        "head_count": Measure("count(*)", "sum(records)", ("how many", "head count", "headcount", "number of"), 0),
+        "head_count": Measure(
+            "count(*)",
+            "sum(records)",
+            ("how many", "head count", "headcount", "number of")
+            + ("most people", "most employees", "most staff", "fewest people", "fewest employees", "fewest staff"),
+            of_nothing=0,
+        ),
         "total_salary": Measure(
             "CAST(sum(salary) AS decimal(38,2))", "sum(total)", ("total salary", "total pay", "salary cost")
         ),
@@ -47,6 +53,7 @@ STAFF_METRICS = Metrics(
     },
     amount="salary",
     amount_phrases=("salary", "pay", "paid", "earn", "earns", "earning", "make", "makes"),
+    role="job_title",
 )
 
 
@@ -95,16 +102,18 @@ def staff_salary_metrics(
 
 
 def staff_question_answers(
-    spark: SparkSession, data_dir: str, questions: DataFrame | Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, questions: DataFrame | Sequence[str] | None = None, explain: bool = False
 ) -> DataFrame:
     """Answer plain-language questions about head count and salaries, or say why one cannot be answered.
 
     `questions` are a few texts, or a table with the column `question`; by default the input `staff_questions`.
     A question may list or exclude departments, locations and job titles, set limits to the salary and ask for one
-    breakdown. The answer shows how it was understood.
+    breakdown, or for the group that is highest or lowest. With `explain`, each answer shows how it was understood.
     """
     if questions is None:
         questions = read_input(spark, data_dir, "staff_questions")
     elif not isinstance(questions, DataFrame):
         questions = constant_rows(spark, [(question,) for question in questions], "question string")
-    return answer_questions(questions, materialize(read_staff(spark, data_dir), "staff"), STAFF_METRICS)
+    answers = answer_questions(questions, materialize(read_staff(spark, data_dir), "staff"), STAFF_METRICS)
+    wording = ["question"] if "question_id" in questions.columns else []
+    return answers if explain else answers.drop(*wording, *UNDERSTANDING)

@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tallyword.operators.questions import NO_MATCH, answer_questions
+from tallyword.operators.questions import answer_questions
 from tallyword.plans.staff.employees import STAFF_METRICS, staff_load, staff_question_answers, staff_salary_metrics
 from tallyword.plans.statements import statement
 from tallyword.sources.table import Table
@@ -58,7 +59,8 @@ def test_metrics_can_be_chosen_and_filtered(staff):
 def test_a_question_gets_the_figures_of_the_report(spark, tiny_data):
     answers = staff_question_answers(spark, tiny_data, ["Head count by office"])
     report = staff_salary_metrics(spark, tiny_data, ["location"], ["head_count"])
-    assert rows_of(answers, "dimension_value", "answer") == rows_of(report, "dimension_value", "head_count") != []
+    lowered = report.groupBy(F.lower("dimension_value")).sum("head_count")
+    assert rows_of(answers, "group_value", "answer") == rows_of(lowered) != []
 
 
 def test_a_very_long_value_is_still_found_in_a_question(spark):
@@ -76,21 +78,32 @@ def test_plain_questions_are_answered(spark, staff):
         "What is the AVERAGE salary in the payroll department?": [(None, 60)],
         "What's the highest salary of a Payroll Head?": [(None, 90)],
         "Head count of Guest Care at South Bay": [(None, 1)],
-        "Total salary by location?": [("Northby", 120), ("South Bay", 60)],
-        "How many work in each department in South Bay?": [("Guest Care", 1), ("Payroll", 1), (None, 1)],
-        "Which office has the lowest average salary?": [("South Bay", 30)],
+        "Total salary by location?": [("northby", 120), ("south bay", 60)],
+        "How many work in each department in South Bay?": [("guest care", 1), ("payroll", 1), (None, 1)],
+        "Which office has the lowest average salary?": [("south bay", 30)],
+        "Which department has the lowest average salary?": [("guest care", 40)],
+        "Which department has the highest salary?": [("payroll", 90)],
+        "Which department has the lowest salary?": [("payroll", 30)],
+        "Which team has the most people in South Bay?": [("guest care", 1), ("payroll", 1)],
+        "How many people work in Payroll or Guest Care and work in Payroll?": [(None, 3)],
+        "How many people work in Guest Care and work in Payroll?": [(None, 0)],
+        "Lowest salary of people who earn more than 90 by location": [(None, None)],
         "How many people work in Guest Care at Northby?": [(None, 0)],
-        "How many people are not in Payroll?": [(None, 2)],
+        "How many people are not in Payroll?": [(None, 1)],
         "How many people earn more than 30?": [(None, 2)],
         "How many people earn at least 30 and less than 1,000.50?": [(None, 3)],
         "How many people work in Payroll and Guest Care?": [(None, 4)],
-        "How many people are not in Payroll or Guest Care and work in South Bay?": [(None, 1)],
-        "Lowest salary of people who work as Clerk and earn more than 35 by location": [("South Bay", 40)],
+        "How many people are not in Payroll or Guest Care and work in South Bay?": [(None, 0)],
+        "Lowest salary of people who work as Clerk and earn more than 35 by location": [("south bay", 40)],
     }
     questions = frame(spark, "question string", [(question,) for question in expected])
     answers = answer_questions(questions, staff, STAFF_METRICS)
-    found = rows_of(answers, "question", "dimension_value", "answer")
-    assert found == [(question, *row) for question in sorted(expected) for row in expected[question]]
+    found = rows_of(answers, "question", "group_value", "answer", "status", "reason")
+    assert found == [
+        (question, group, answer, "answered" if answer else "nobody", None)
+        for question in sorted(expected)
+        for group, answer in expected[question]
+    ]
 
 
 def test_a_question_that_is_not_wholly_understood_gets_a_reason_and_no_figure(spark, staff):
@@ -105,14 +118,18 @@ def test_a_question_that_is_not_wholly_understood_gets_a_reason_and_no_figure(sp
         "How many people work in Payroll or earn more than 30?": "no use for: or",
         "How many people do not earn more than 30?": "no use for: not",
         "Total salary by location by department": "it asks for several figures or breakdowns",
-        "Lowest salary of people who earn more than 90": NO_MATCH,
+        "How many Payroll teams are there?": "no use for: teams",
+        "Which department has the average salary?": "no use for: which",
+        "Highest average salary by department": "no use for: highest",
+        "Most people by department": "no use for: most people",
+        "How many people work as Payroll?": "no use for: work as",
         "???": "it names no figure",
         None: "it names no figure",
     }
     questions = frame(spark, "question string", [(question,) for question in [*expected, "???"]])
     answers = answer_questions(questions, staff, STAFF_METRICS).collect()
     assert {row.question: row.reason for row in answers} == expected and len(answers) == len(expected) + 1
-    assert all(row.answer is None for row in answers)
+    assert all(row.answer is None and row.status == "not_understood" for row in answers)
 
 
 def test_the_table_of_questions_gets_the_figures_that_sql_gives(spark, small_data):
@@ -126,16 +143,17 @@ def test_the_table_of_questions_gets_the_figures_that_sql_gives(spark, small_dat
         conditions = ["true"]
         for direction, limit, verb, values in re.findall(condition, question):
             names = re.findall(value, values)
-            listed = names and f"(lower({column_of[names[0]]}) IN {names}) IS {'NOT' * ('not' in verb)} TRUE"
+            listed = names and f"{'NOT' * ('not' in verb)} lower({column_of[names[0]]}) IN {names}"
             conditions.append(listed or f"salary {'>' if direction == 'more' else '<'} {limit}")
         aggregate = aggregates[re.search("|".join(aggregates), question)[0]]
         figure = aggregate if "(" in aggregate else f"{aggregate}(salary)"
         group = question.partition(" by ")[2].strip("?").replace(" ", "_") or "NULL"
-        return f"SELECT {group}, {figure}::DOUBLE FROM records WHERE {' AND '.join(conditions)} GROUP BY 1"
+        return f"SELECT lower({group}), {figure}::DOUBLE FROM records WHERE {' AND '.join(conditions)} GROUP BY 1"
 
     answers = defaultdict(dict)
-    for row in staff_question_answers(spark, small_data).where("measure IS NOT NULL").collect():
-        answers[" ".join(row.question.lower().split())] |= {} if row.reason else {row.dimension_value: row.answer}
+    for row in staff_question_answers(spark, small_data, explain=True).where("measure IS NOT NULL").collect():
+        figures = {row.group_value: row.answer} if row.status == "answered" else {}
+        answers[" ".join(row.question.lower().split())] |= figures
     assert len(answers) > 350
     with duckdb.connect() as connection:
         connection.register("records", records)
