@@ -25,11 +25,18 @@ def html_blocks(html: ColumnOrName) -> Column:
     Tags that only style or link words vanish, line breaks and cells become spaces, and all others end a block.
     The section is the text of the latest heading.
     """
-    marked = F.array_join(F.transform(F.regexp_extract_all(html, F.lit(_TOKEN), 0), _simplified), "")
+    tokens = F.regexp_extract_all(_without_unfinished_tags(html), F.lit(_TOKEN), 0)
+    marked = F.array_join(F.transform(tokens, _simplified), "")
     blocks = F.transform(F.split(F.concat(F.lit("paragraph>"), marked), "<"), _block)
     return let(F.filter(blocks, lambda block: block["block_text"] != ""), _with_sections)
 
 
+def _without_unfinished_tags(html: ColumnOrName) -> Column:
+    """After the last `>`, only a comment can begin. Every other `<` there would cost a vain search to the end."""
+    tail = F.substring_index(html, ">", -1)
+    return F.concat(F.left(html, F.length(html) - F.length(tail)), F.regexp_replace(tail, "<(?!!--)", "&lt;"))
+
+
 def _simplified(token: Column) -> Column:
     """Text with `<` escaped, or `<kind>` where a block of that kind begins."""
     result = F.when(token == "<", "&lt;").when(~token.startswith("<"), token)

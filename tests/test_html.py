@@ -1,6 +1,7 @@
 """Layout blocks of web pages. The broken markup here is made up for the tests."""
 
 import re
+import time
 from html.parser import HTMLParser
 
 from tallyword.operators.html import html_blocks
@@ -78,6 +79,13 @@ def test_broken_markup_and_entities(spark):
     assert found == list(expected.values())
 
 
+def test_megabytes_of_unclosed_tags_take_seconds(spark):
+    unclosed, started = "a<b " * 1_250_000, time.monotonic()
+    pages = [f"<h1>x</h1>{unclosed}<!-- never closed", f"x<script>{'</script ' * 500_000}"]
+    assert apply(spark, lambda html: html_blocks(html)["block_text"], pages) == [["x", unclosed.strip()], ["x"]]
+    assert time.monotonic() - started < 30
+
+
 def test_whole_pages_match_the_standard_parser(spark, any_data):
     pages = read_input(spark, any_data, "pages").where("endswith(html, '</html>')")
     expected = [(key, at, *block) for key, _, html in rows_of(pages) for at, block in enumerate(Blocks(html))]
