@@ -1,6 +1,6 @@
 """Running small Python helpers over Arrow batches."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -40,31 +40,38 @@ def batch_udf(function: Callable[..., Sequence], return_type: str, varying: int
     """
     arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
+    def apply_alike(values: pa.Array, settings: Sequence) -> pa.Array:
+        distinct, places = _distinct(values)
+        if None in settings or not distinct:
+            return pa.nulls(len(values), arrow_type)
+        results = pa.array(function(distinct, *settings), arrow_type)
+        if len(results) != len(distinct):
+            raise ValueError(f"{len(distinct)} values gave {len(results)} results")
+        return results.take(places)
+
     def apply(*columns: pa.Array) -> pa.Array:
-        values, settings = columns[varying].to_pylist(), [*columns[:varying], *columns[varying + 1 :]]
-        results = [None] * len(values)
-        for shared, rows in _rows_by_settings(settings, len(values)):
-            keys = {row: _key(values[row]) for row in rows if values[row] is not None and None not in shared}
-            distinct = {key: values[row] for row, key in keys.items()}
-            outcomes = dict(zip(distinct, function(list(distinct.values()), *shared), strict=True)) if keys else {}
-            for row, key in keys.items():
-                results[row] = outcomes[key]
-        return pa.array(results, arrow_type)
+        values, settings = columns[varying], [*columns[:varying], *columns[varying + 1 :]]
+        if len(values) and all(column[1:].equals(column[:-1]) for column in settings):
+            return apply_alike(values, [column[0].as_py() for column in settings])
+        groups = {}
+        for row, shared in enumerate(zip(*(column.to_pylist() for column in settings))):
+            groups.setdefault(repr(shared), (shared, []))[1].append(row)
+        results = [apply_alike(values.take(rows), shared) for shared, rows in groups.values()]
+        order = np.argsort([row for _, rows in groups.values() for row in rows])
+        return pa.chunked_array(results, arrow_type).combine_chunks().take(order)
 
     return _shipped_udf(apply, return_type)
 
 
-def _rows_by_settings(settings: Sequence[pa.Array], rows: int) -> Iterable[tuple[Sequence, Sequence[int]]]:
-    if rows and all(column[1:].equals(column[:-1]) for column in settings):
-        return [([column[0].as_py() for column in settings], range(rows))]
-    groups = {}
-    for row, shared in enumerate(zip(*(column.to_pylist() for column in settings))):
-        groups.setdefault(_key(shared), (shared, []))[1].append(row)
-    return groups.values()
-
-
-def _key(value: object) -> str | bytes:
-    return value if isinstance(value, (str, bytes)) else repr(value)
+def _distinct(values: pa.Array) -> tuple[list, pa.Array]:
+    """The values that are not null, once each, and each row's place among them. Arrow cannot hash nested ones."""
+    if not pa.types.is_nested(values.type):
+        encoded = values.dictionary_encode()
+        return encoded.dictionary.drop_null().to_numpy(zero_copy_only=False).tolist(), encoded.indices
+    given = values.to_pylist()
+    keys = [None if value is None else repr(value) for value in given]
+    by_key, (distinct, places) = dict(zip(keys, given)), _distinct(pa.array(keys, pa.large_string()))
+    return [by_key[key] for key in distinct], places
 
 
 def _shipped_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:

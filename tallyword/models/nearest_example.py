@@ -2,25 +2,46 @@
 
 from collections.abc import Callable, Sequence
 
-from tallyword.functions.text import words_in
+import numpy as np
+import pyarrow as pa
+
+from tallyword.functions.word_batch import WordBatch
 from tallyword.models.classification import Label
 
 # (texts, labels, task description) -> the name of a label for each text.
 BatchClassifier = Callable[[Sequence[str], Sequence[Label], str | None], Sequence[str | None]]
 
+_PAIRS_AT_ONCE = 1 << 22
+
 
 def by_shared_words(texts: Sequence[str], labels: Sequence[Label], task: str | None = None) -> list[str]:
     """The label whose name, description or example shares most distinct words with the text, ties to the earlier."""
     entries = [(label.name, entry) for label in labels for entry in (label.name, label.description, *label.examples)]
-    return _nearest(texts, entries, lambda said, own: len(said & own))
+    return _nearest(texts, entries, lambda shared, either: shared)
 
 
 def by_jaccard(texts: Sequence[str], labels: Sequence[Label], task: str | None = None) -> list[str]:
     """The label of the description or example with the highest Jaccard similarity of words, ties to the lowest name."""
     entries = sorted((label.name, entry) for label in labels for entry in (label.description, *label.examples))
-    return _nearest(texts, entries, lambda said, own: len(said & own) / max(1, len(said | own)))
-
-
-def _nearest(texts: Sequence[str], entries: list[tuple[str, str]], likeness: Callable[[set, set], float]) -> list[str]:
-    worded = [(name, set(words_in(entry))) for name, entry in entries]
-    return [max(worded, key=lambda entry: likeness(said, entry[1]))[0] for said in map(set, map(words_in, texts))]
+    return _nearest(texts, entries, lambda shared, either: shared / either.clip(min=1))
+
+
+def _nearest(
+    texts: Sequence[str], entries: list[tuple[str, str]], likeness: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> list[str]:
+    """`likeness` gets, for each text and entry, how many distinct words they share and how many either has."""
+    names, material = zip(*entries)
+    words = WordBatch(pa.array([*material, *texts], pa.large_string()))
+    rows, codes = np.divmod(np.unique(words.rows << 32 | words.codes), 1 << 32)
+    sizes = np.bincount(rows, minlength=len(names) + len(texts))
+    pairs = pa.table({"row": rows, "word": codes})
+    known = pairs.filter(rows < len(names)).rename_columns(["entry", "word"])
+
+    best, step = [], max(1, _PAIRS_AT_ONCE // (len(names) + len(known)))
+    for first in range(len(names), len(sizes), step):
+        own = sizes[first : first + step]
+        met = pairs[slice(*np.searchsorted(rows, [first, first + step]))].join(known, "word", join_type="inner")
+        cells = (met["row"].to_numpy() - first) * len(names) + met["entry"].to_numpy()
+        shared = np.bincount(cells, minlength=len(own) * len(names)).reshape(len(own), -1)
+        best.extend(likeness(shared, own[:, None] + sizes[: len(names)] - shared).argmax(axis=1))
+    return [names[entry] for entry in best]

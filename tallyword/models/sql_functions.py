@@ -5,12 +5,14 @@ suits exploration and cheap models. For a paid model over a whole table, use the
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyword.functions.python import batch_udf, text_udf
 from tallyword.functions.sql_expression import SqlExpression
@@ -35,7 +37,12 @@ BatchTranslator = Callable[[Sequence[str], str, str], Sequence[str]]
 
 @dataclass(frozen=True)
 class SqlModels:
-    """The model behind each SQL function. Without a translator there is no translate_text."""
+    """The model behind each SQL function. Without a translator there is no translate_text.
+
+    `label_sets` are tables of label, text and is_description, which classify_text takes by their name. Each is stored
+    and read once by a worker, rather than sent with every row. A limit on the completer's calls is shared out evenly
+    among all cores.
+    """
 
     completer: Completer = STAND_INS
     embedder: Embedder = HASHING_EMBEDDER
@@ -43,19 +50,25 @@ class SqlModels:
     sentiment: TextModel = lexicon_sentiment
     summarizer: TextModel = summaries_of
     classifier: BatchClassifier = by_shared_words
+    label_sets: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def register(self, spark: SparkSession) -> None:
         """Define these functions in the session. Each gives null for a null argument.
 
         complete(model, prompt or messages [, options as JSON]), and try_complete(...), which gives null for a failure;
-        classify_text(text, labels [, task]), where a label is a name or a struct(label, description, examples);
+        classify_text(text, label set or labels [, task]), each label a name or struct(label, description, examples);
         translate_text(text, source or '', target), sentiment(text), summarize(text), embed_text(text) and
         count_tokens(vocabulary, text).
         """
+        label_sets = {
+            name: SharedRows.of(rows.select("label", "text", "is_description").dropna(), "labels")
+            for name, rows in self.label_sets.items()
+        }
+        completer = self.completer.shared_by(spark.sparkContext.defaultParallelism)
         functions = {
-            "complete": batch_udf(partial(_complete, self.completer, True), "string", varying=1),
-            "try_complete": batch_udf(partial(_complete, self.completer, False), "string", varying=1),
-            "classify_text": batch_udf(partial(_classify, self.classifier), "string"),
+            "complete": batch_udf(partial(_complete, completer, True), "string", varying=1),
+            "try_complete": batch_udf(partial(_complete, completer, False), "string", varying=1),
+            "classify_text": batch_udf(partial(_classify, self.classifier, label_sets), "string"),
             "sentiment": _text_function(self.sentiment, "double"),
             "summarize": _text_function(self.summarizer, "string"),
             "embed_text": embedding_udf(self.embedder),
@@ -96,17 +109,39 @@ def _complete(
     return [next(responses) if whole else None for whole in is_whole]
 
 
-def _classify(classifier: BatchClassifier, texts: list[str], labels: list, task: str | None = None) -> Sequence:
+def _classify(
+    classifier: BatchClassifier,
+    label_sets: Mapping[str, SharedRows],
+    texts: list[str],
+    labels: str | list,
+    task: str | None = None,
+) -> Sequence:
     def as_label(given: str | dict | None) -> Label:
         if not isinstance(given, dict):
             return Label(given)
         examples = tuple(example for example in given.get("examples") or () if example is not None)
         return Label(given["label"], given.get("description") or "", examples)
 
-    named = [label for label in map(as_label, labels) if label.name is not None]
+    if not isinstance(labels, str):
+        named = [label for label in map(as_label, labels) if label.name is not None]
+    elif labels in label_sets:
+        named = _labels_in(label_sets[labels])
+    else:
+        raise ValueError(f"unknown label set {labels!r}; choose from {sorted(label_sets)}")
     return classifier(texts, named, task) if named else [None] * len(texts)
 
 
+@lru_cache(4)
+def _labels_in(entries: SharedRows) -> list[Label]:
+    """In order of name. Of several descriptions of a label, all but the lowest count as examples."""
+    rows = (row for block in entries.blocks(1 << 14) for row in block.to_pylist())
+    ordered, labels = sorted((row["label"], not row["is_description"], row["text"]) for row in rows), []
+    for name, own in groupby(ordered, itemgetter(0)):
+        _, are_examples, texts = zip(*own)
+        labels.append(Label(name, "", texts) if are_examples[0] else Label(name, texts[0], texts[1:]))
+    return labels
+
+
 def _glossary_functions(translator: GlossaryTranslator) -> dict[str, Callable]:
     """A function cannot join, so each batch looks up its own words in the stored glossary."""
     entries = SharedRows.of(translator.directions().sortWithinPartitions("word"), "glossary")

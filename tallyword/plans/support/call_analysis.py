@@ -9,7 +9,7 @@ from tallyword.models.sentiment import word_balance
 from tallyword.models.sql_functions import SqlModels
 from tallyword.operators.partitioning import spread
 from tallyword.plans.support.translation import INTENT_TASK, glossary_translator
-from tallyword.sources.inputs import read_input
+from tallyword.sources.inputs import read_input, read_list
 
 # The support team's own models: the words that show a caller's mood, and intent by the most similar example.
 CALL_MODELS = SqlModels(
@@ -18,23 +18,13 @@ CALL_MODELS = SqlModels(
 )
 
 CALL_ANALYSIS = """
-WITH entries AS (
-    SELECT detail AS label,
-        sort_array(collect_list(struct(extra IS DISTINCT FROM 'description' AS is_example, name))) AS own
-    FROM {lookups}
-    WHERE list_name = 'intent_example' AND detail IS NOT NULL AND name IS NOT NULL
-    GROUP BY detail
-), intents AS (
-    SELECT label, if(own[0].is_example, NULL, own[0].name) AS description,
-        slice(own.name, if(own[0].is_example, 1, 2), size(own)) AS examples
-    FROM entries
-), english AS (
+WITH english AS (
     SELECT call_id, translate_text(transcript, '', 'en') AS en_transcript FROM {calls}
 )
 SELECT call_id, en_transcript,
     summarize(en_transcript) AS summary,
     sentiment(en_transcript) AS sentiment,
-    classify_text(en_transcript, (SELECT sort_array(collect_list(struct(*))) FROM intents), :task) AS intent,
+    classify_text(en_transcript, 'intents', :task) AS intent,
     try_complete(:model, array(named_struct('role', 'user', 'content', en_transcript)), :options) AS reply
 FROM english
 """
@@ -46,12 +36,14 @@ def call_analysis_sql(
     """Translate, summarize, score, classify and complete every call in SQL, with `models` behind the functions.
 
     The functions stay defined in the session. Without a translator of its own, `models` gets the hand-kept glossary.
-    A completion that fails gives a null reply.
+    The hand-kept examples of intents become the label set 'intents'. A completion that fails gives a null reply.
     """
-    replace(models, translator=models.translator or glossary_translator(spark, data_dir)).register(spark)
+    entries = read_list(spark, data_dir, "intent_example", label="detail", text="name", kind="extra")
+    intents = entries.selectExpr("label", "text", "kind <=> 'description' AS is_description")
+    translator = models.translator or glossary_translator(spark, data_dir)
+    replace(models, translator=translator, label_sets={"intents": intents, **models.label_sets}).register(spark)
     return spark.sql(
         CALL_ANALYSIS,
         args={"task": INTENT_TASK, "model": model, "options": '{"max_tokens": 10}'},
         calls=spread(read_input(spark, data_dir, "call_transcripts")),
-        lookups=read_input(spark, data_dir, "lookups"),
     )

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -13,6 +14,7 @@ from tallyword.sources import storage
 from tallyword.sources.workspace import working_folder
 
 _STORE_AND_PATH = re.compile(r"([\w+.-]+:(?://[^/]*)?)(.*)", re.DOTALL)
+_REMEMBERED_TEXTS = 1 << 18
 
 
 def locate(full_path: str) -> tuple[fs.FileSystem, str]:
@@ -36,8 +38,15 @@ class SharedRows:
         return cls(storage.full_path(rows.sparkSession, folder))
 
     def matching(self, column: str, texts: Iterable[str]) -> list[dict]:
-        """The rows that have one of `texts` in `column`."""
-        return self._dataset().to_table(filter=ds.field(column).isin(pa.array(texts, pa.string()))).to_pylist()
+        """The rows that have one of `texts` in `column`. A worker reads only those that it does not remember."""
+        texts, known = sorted(set(texts)), _remembered(self.path, column)
+        if len(known) > _REMEMBERED_TEXTS:
+            known.clear()
+        if found := {text: [] for text in texts if text not in known}:
+            for row in self._dataset().to_table(filter=ds.field(column).isin(list(found))).to_pylist():
+                found[row[column]].append(row)
+        known |= found
+        return [row for text in texts for row in known[text]]
 
     def blocks(self, max_rows: int) -> Iterator[pa.RecordBatch]:
         """All rows, a few at a time."""
@@ -46,3 +55,8 @@ class SharedRows:
     def _dataset(self) -> ds.Dataset:
         file_system, path = locate(self.path)
         return ds.dataset(path, format="parquet", filesystem=file_system)
+
+
+@lru_cache(4)
+def _remembered(path: str, column: str) -> dict[str, list[dict]]:
+    return {}

@@ -1,5 +1,6 @@
 """The models in SQL, over the calls. The calls and models of the second test are made up for it."""
 
+import pytest
 import regex
 
 from tallyword.models.chat import ChatModel
@@ -8,7 +9,7 @@ from tallyword.operators.completion import Completer
 from tallyword.plans.statements import statement
 from tallyword.plans.support.call_analysis import call_analysis_sql
 from tallyword.plans.support.translation import INTENT_TASK, read_intent_examples
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_inputs
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, write_inputs
 
 
 def words_of(text):
@@ -69,3 +70,10 @@ def test_every_model_can_be_replaced_and_gets_whole_batches(spark, tmp_path):
         (2, "A in en", "A", 0.2, intent, "2 10"),
         (3, None, None, None, None, None),
     ]
+
+
+def test_examples_reach_the_classifier_by_name_and_not_with_each_row(spark, tiny_data):
+    session = spark.newSession()
+    assert "lookups" not in plan_of(call_analysis_sql(session, tiny_data))
+    with pytest.raises(Exception, match="unknown label set 'moods'"):
+        session.sql("SELECT classify_text('fine', 'moods')").collect()
