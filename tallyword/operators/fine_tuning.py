@@ -4,6 +4,8 @@ All counts stay in a table. To complete prompts, the distinct ones are joined to
 """
 
 from collections import Counter
+from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.numbers import or_zero, ratio
+from tallyword.functions.text import words
 from tallyword.operators.joins import join_lookup
-from tallyword.operators.partitioning import spread
-from tallyword.operators.ranking import first_per_group, top_per_group
+from tallyword.operators.partitioning import side_by_side, spread
+from tallyword.operators.ranking import first_per_group
 from tallyword.session import ship_package
 from tallyword.sources.model_store import ModelStore
 from tallyword.sources.workspace import materialize
@@ -24,59 +27,79 @@ _CONTEXT = ["prompt_key", "context"]
 _COUNTS = "prompt_key string, context string, word string, count bigint"
 
 
-def fine_tune(train: DataFrame, held_out: DataFrame, store: ModelStore, name: str, memory: int = 2, **details) -> None:
-    """Fit a model to `train`, and save it under `name` with any `details` and its next-word accuracy on `held_out`.
-
-    It chooses a word by the prompt and the last `memory` words.
+def fine_tune(
+    train: DataFrame,
+    held_out: DataFrame,
+    store: ModelStore,
+    name: str,
+    memories: Sequence[int] = (2,),
+    per: str = "prompt",
+    **details,
+) -> None:
+    """Fit a version of the model for each of `memories`, and save under `name` the one that does best on `held_out`.
+
+    A version chooses a word by the prompt and that many words before it. Its score is the F1 between the words of its
+    reply and of the completion, averaged `per` value of a column and then overall; ties go to the earlier version.
+    All scores are saved as eval_f1 with any further `details`, and the winner's next-word accuracy is recorded.
     """
-    counted = _continuations(train, memory)
-    with_backoff = (
-        counted.withColumn("prompt_key", F.explode(F.array("prompt_key", F.lit(_ANY_PROMPT))))
-        .groupBy(*_CONTEXT, "word")
-        .agg(F.sum("count").alias("count"))
-    )
-    path = store.new_path()
-    with_backoff.write.parquet(path)
-    store.save(name, {"path": path, "memory": memory, **details})
+
+    def version(memory: int) -> tuple[float, str]:
+        counted, path = _continuations(train, memory), store.new_path()
+        with_backoff = counted.withColumn("prompt_key", F.explode(F.array("prompt_key", F.lit(_ANY_PROMPT))))
+        with_backoff.groupBy(*_CONTEXT, "word").agg(F.sum("count").alias("count")).write.parquet(path)
+        return word_f1(_completed(held_out, path, memory, "reply"), "reply", "completion", per), path
+
+    scores, paths = zip(*side_by_side(store.spark, [partial(version, memory) for memory in memories]))
+    path, memory = (values[scores.index(max(scores))] for values in (paths, memories))
+    store.save(name, {"path": path, "memory": memory, "eval_f1": dict(zip(map(str, memories), scores)), **details})
     store.record(name, _evaluate(store.spark.read.schema(_COUNTS).parquet(path), _continuations(held_out, memory)))
 
 
-def with_completion(rows: DataFrame, store: ModelStore, name: str, output: str, max_words: int = 100) -> DataFrame:
+def word_f1(rows: DataFrame, said: str, wanted: str, per: str) -> float:
+    """The F1 between the sets of words of two columns, averaged `per` value of a third and then overall."""
+    own, other = (F.array_distinct(words(F.coalesce(text, F.lit("")))) for text in (said, wanted))
+    f1 = or_zero(ratio(2 * F.size(F.array_intersect(own, other)), F.size(own) + F.size(other)))
+    return round(rows.groupBy(per).agg(F.avg(f1).alias("f1")).agg(F.avg("f1")).first()[0] or 0.0, 9)
+
+
+def with_completion(rows: DataFrame, store: ModelStore, name: str, output: str) -> DataFrame:
     """Add what the model last saved under `name` says to the column `prompt`; null where that is null.
 
-    Replies are built greedily. No step is taken twice, which keeps them from going in circles. A prompt that was not
-    seen in training gets what was learned from all prompts together. `rows` is read twice.
+    Replies are built greedily, and never cut. No step is taken twice, which keeps them from going in circles. A prompt
+    that was not seen in training gets what was learned from all prompts together. `rows` is read twice.
     """
-    ship_package(rows.sparkSession)
     details = store.details(name)
-    counts, memory = store.spark.read.schema(_COUNTS).parquet(details["path"]), details["memory"]
+    return _completed(rows, details["path"], details["memory"], output)
+
+
+def _completed(rows: DataFrame, path: str, memory: int, output: str) -> DataFrame:
+    ship_package(rows.sparkSession)
+    counts = rows.sparkSession.read.schema(_COUNTS).parquet(path)
     keyed = rows.withColumn("_prompt", F.md5("prompt"))
     seen = counts.where(F.col("word") == _BOUNDARY).select("prompt_key").distinct()
     asked = keyed.select("_prompt").dropna().distinct().join(seen, F.col("_prompt") == F.col("prompt_key"), "left")
     asked = asked.fillna(_ANY_PROMPT, ["prompt_key"])
 
     def generate(choices: pa.Table) -> pa.Table:
-        return pa.table({"prompt_key": choices["prompt_key"][:1], output: [_greedy_reply(choices, memory, max_words)]})
+        return pa.table({"prompt_key": choices["prompt_key"][:1], output: [_greedy_reply(choices, memory)]})
 
-    # A reply cannot leave one context more often than it has words, so later choices can never be reached.
     wanted = counts.join(asked, "prompt_key", "semi")
-    reachable = top_per_group(wanted, _CONTEXT, _likeliest_first(), max_words, "choice")
-    replies = reachable.groupBy("prompt_key").applyInArrow(generate, f"prompt_key string, {output} string")
+    replies = wanted.groupBy("prompt_key").applyInArrow(generate, f"prompt_key string, {output} string")
     answered = materialize(asked.join(replies, "prompt_key").drop("prompt_key"), "replies")
     return join_lookup(keyed, answered, "_prompt", "left").drop("_prompt")
 
 
-def _greedy_reply(choices: pa.Table, memory: int, max_words: int) -> str:
+def _greedy_reply(choices: pa.Table, memory: int) -> str:
+    choices = choices.sort_by([("count", "descending"), ("word", "ascending")])
     said, visits = [_BOUNDARY] * memory, Counter()
-    while len(said) < memory + max_words:
+    while True:
         context = " ".join(said[-memory:])
+        untried = choices["word"].filter(pc.equal(choices["context"], context)).slice(visits[context], 1)
         visits[context] += 1
-        step = choices.filter(pc.equal(choices["context"], context))
-        [word] = step["word"].filter(pc.equal(step["choice"], visits[context])).to_pylist() or [_BOUNDARY]
+        [word] = untried.to_pylist() or [_BOUNDARY]
         if word == _BOUNDARY:
-            break
+            return " ".join(said[memory:])
         said.append(word)
-    return " ".join(said[memory:])
 
 
 def _likeliest_first() -> list[Column]:

@@ -19,8 +19,8 @@ from tallyword.sources.model_store import ModelStore
 from tallyword.sources.workspace import materialize
 
 _PAIR = ["request", "channel", "completion"]
-# With fewer words in mind, the model slips from one sentence into another at a phrase such as "of the".
-_MEMORY = 4
+# How many words the versions keep in mind. Too few, and a reply slips into another sentence at "of the".
+_MEMORIES = (4, 3, 6)
 
 
 def train_responder(
@@ -28,7 +28,7 @@ def train_responder(
 ) -> None:
     """Fit the models to rows of request, channel and completion, and save them under one name.
 
-    The recorded accuracy is that of the held-out replies' words, given only their request and channel.
+    Versions are scored on the held-out replies, given only their request and channel, and the best is kept.
     """
     prompt = F.concat("channel", F.lit(": "), "gist")
     taught = materialize(_with_gist(train.select(_PAIR).distinct()).withColumn("prompt", prompt), "gists")
@@ -38,11 +38,15 @@ def train_responder(
         return TextClassifier.train(own, "request", "prompt", store.new_path()).path
 
     paths = dict(zip(channels, side_by_side(store.spark, [partial(classifier_path, channel) for channel in channels])))
-    fine_tune(taught, _with_prompt(held_out, paths), store, name, _MEMORY, classifiers=paths)
+    prompted = materialize(_with_prompt(held_out.select(_PAIR), paths), "eval-prompts")
+    fine_tune(taught, prompted, store, name, _MEMORIES, per="request", classifiers=paths)
 
 
 def with_response(requests: DataFrame, store: ModelStore, name: str, output: str) -> DataFrame:
-    """Add the named responder's reply to each row's request. It is null without a request or a known channel."""
+    """Add the named responder's reply to each row's request. It is null without a request or a known channel.
+
+    On a channel that had no examples, the reply is what was learned from the others.
+    """
     prompted = _with_prompt(requests, store.details(name)["classifiers"])
     return with_completion(prompted, store, name, output).drop("prompt")
 
@@ -54,7 +58,9 @@ def _with_prompt(requests: DataFrame, classifiers: Mapping[str, str]) -> DataFra
         for name, path in classifiers.items()
     ]
     others = requests.where(channel.isNull() | ~channel.isin(*classifiers)).withColumn("prompt", F.lit(None))
-    return union_all([*side_by_side(spark, predictions), others])
+    untaught = F.when(F.isnotnull("request"), channel)
+    predicted = union_all(side_by_side(spark, predictions)).withColumn("prompt", F.coalesce("prompt", untaught))
+    return predicted.unionByName(others)
 
 
 def _with_gist(pairs: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def train_or_eval(keys: Sequence[ColumnOrName], eval_share: float = 0.2, seed: i
     return Draws(keys, seed).choice("split", {"train": 1 - eval_share, "eval": eval_share})
 
 
+def distinct_examples(examples: DataFrame, text: str, label: str) -> DataFrame:
+    """text, label and weight. Copies of a text weigh only logarithmically, so that a mass mailing cannot dominate."""
+    weight = (1 + F.floor(F.log2(F.count("*")))).alias("weight")
+    return examples.groupBy(F.col(text).alias("text"), F.col(label).alias("label")).agg(weight)
+
+
 def store_split(rows: DataFrame, folder: str) -> list[DataFrame]:
     """Replace the tables `train` and `eval` in `folder` with the rows of that `split`, and return both as stored."""
 

@@ -10,8 +10,9 @@ from tallyword.functions.numbers import ratio
 from tallyword.functions.text import has_letter
 from tallyword.operators.cue_scores import ALWAYS, cues_of, with_best_label
 from tallyword.operators.joins import join_lookup
+from tallyword.operators.label_pipeline import LabelPipeline
 from tallyword.operators.partitioning import spread
-from tallyword.operators.sampling import store_split, train_or_eval
+from tallyword.operators.sampling import distinct_examples, store_split, train_or_eval
 from tallyword.sources.model_store import ModelStore
 from tallyword.sources.workspace import materialize
 
@@ -35,21 +36,17 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, text: str, label: str, path: str) -> "TextClassifier":
-        """Learn from labelled rows and write the weights to `path`.
-
-        Copies of a text weigh only logarithmically, so that a mass mailing cannot dominate.
-        """
-        weight = (1 + F.floor(F.log2(F.count("*")))).alias("weight")
-        distinct = examples.groupBy(F.col(text).alias("text"), F.col(label).alias("label")).agg(weight)
-        sightings = spread(distinct).withColumn("cue", F.explode(F.array_append(cues_of("text"), ALWAYS)))
+        """Learn from labelled rows and write the weights to `path`."""
+        distinct = spread(distinct_examples(examples, text, label))
+        sightings = distinct.withColumn("cue", F.explode(F.array_append(cues_of("text"), ALWAYS)))
         counts = sightings.groupBy("cue", "label").agg(F.sum("weight").alias("seen"))
         _cue_weights(materialize(counts, "cue-counts")).write.parquet(path)
         return cls(examples.sparkSession, path)
 
-    @classmethod
-    def load(cls, store: ModelStore, name: str) -> "TextClassifier":
-        """The classifier last saved under `name`."""
-        return cls(store.spark, store.details(name)["path"])
+    @property
+    def most_common(self) -> Column:
+        """The label that most training rows have."""
+        return self.weights.where(F.col("cue") == ALWAYS).select("label").scalar()
 
     @property
     def weights(self) -> DataFrame:
@@ -60,34 +57,37 @@ class TextClassifier:
         """Add the likeliest label of each text; null if there was nothing to learn from."""
         return with_best_label(rows, F.col(text), self.weights, output)
 
-    def evaluate(self, outcomes: DataFrame, label: str, predicted: str) -> DataFrame:
-        """One row: the accuracy of some predictions, beside that of always answering the most common label."""
-        most_common = self.weights.where(F.col("cue") == ALWAYS).select("label").scalar()
-        hits = [(F.col(label) == guess).cast("int") for guess in (F.col(predicted), most_common)]
-        return outcomes.select(hits).toDF("model", "baseline").agg(
-            F.count("*").alias("eval_rows"),
-            F.avg("model").alias("accuracy"),
-            F.avg("baseline").alias("baseline_accuracy"),
-        )
-
 
 def learn_labels(
-    rows: DataFrame, text: str, label: str, output: str, name: str, folder: str, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    text: str,
+    label: str,
+    output: str,
+    name: str,
+    folder: str,
+    seed: int = DEFAULT_SEED,
+    kind: type[TextClassifier | LabelPipeline] = TextClassifier,
 ) -> DataFrame:
     """Train on four fifths of the labelled rows, evaluate on the rest, and predict for every row with a readable text.
 
     Adds `split` (train, eval or unlabeled) and `output`. Equal texts fall on the same side of the split. Below
     `folder` go the tables `train` and `eval` and the store `models`, from which the model is loaded to predict.
+    The store records its accuracy beside that of always answering the most common label.
     """
     spark = rows.sparkSession
     split = F.when(F.col(label).isNull(), "unlabeled").otherwise(train_or_eval([text], seed=seed))
     rows = rows.where(has_letter(text)).withColumn("split", split)
     train, _ = store_split(rows, folder)
     store = ModelStore(spark, f"{folder}/models")
-    store.save(name, {"path": TextClassifier.train(train, text, label, store.new_path()).path})
-    classifier = TextClassifier.load(store, name)
+    trained = kind.train(train, text, label, store.new_path())
+    store.save(name, {detail: value for detail, value in vars(trained).items() if detail != "spark"})
+    classifier = kind(spark, **store.details(name))
     predicted = classifier.predict(rows, text, output)
-    store.record(name, classifier.evaluate(predicted.where(F.col("split") == "eval"), label, output))
+
+    hits = [(F.col(label) == guess).cast("int") for guess in (F.col(output), classifier.most_common)]
+    held_out = predicted.where(F.col("split") == "eval").select(hits).toDF("accuracy", "baseline_accuracy")
+    means = (F.avg(column).alias(column) for column in held_out.columns)
+    store.record(name, held_out.agg(F.count("*").alias("eval_rows"), *means))
     return predicted
 
 

@@ -10,6 +10,7 @@ from tallyword.functions.text import count_spaces, has_letter
 from tallyword.models.classification import Classifier, by_label_words, classify
 from tallyword.models.stand_ins import END_OF_INSTRUCTION
 from tallyword.operators.completion import STAND_INS, Call, Completer, chat, reply_store
+from tallyword.operators.label_pipeline import LabelPipeline
 from tallyword.operators.partitioning import spread
 from tallyword.operators.responder import train_responder, with_response
 from tallyword.operators.sampling import store_split, train_or_eval
@@ -134,21 +135,27 @@ def finetune_response_model(
 ) -> DataFrame:
     """Fit a small model to a teacher's replies to past requests, then answer all tickets with it by name.
 
-    It learns from those of `reply_examples` that fit their channel, which are stored as `responder/train` and
-    `responder/eval`, and reads each ticket's request. A customer who has not asked for a text message gets an email.
-    A ticket without a request gets no response.
+    Pairs are those of `reply_examples` whose reply fits its channel. They are stored as `responder/train` and
+    `responder/eval`, equal requests on one side. Of several versions, the one that scores best on eval is saved.
+
+    One row per pair and ticket, with its split: train, eval or ticket. The last two get the model's whole response,
+    unless they lack a request or a preference. A customer who has not asked for a text message gets an email.
     """
     out_dir = out_dir or new_folder(spark, "finetune")
     wants_text = F.lower(F.trim("contact_preference")) == TEXT_MESSAGE.lower()
-    channel = F.when(wants_text, TEXT_MESSAGE).otherwise(EMAIL).alias("channel")
+    channel = F.when(wants_text, TEXT_MESSAGE).when(~wants_text, EMAIL)
     examples = read_input(spark, data_dir, "reply_examples").withColumnRenamed("reply", "completion")
-    pairs = examples.select("request", channel, "completion", train_or_eval(["request"], seed=seed).alias("split"))
-    usable = pairs.where(has_letter("request") & has_letter("completion") & fits_channel("completion", "channel"))
+    pairs = examples.where(has_letter("request") & has_letter("completion") & fits_channel("completion"))
+    pairs = pairs.withColumns({"channel": channel, "split": train_or_eval(["request"], seed=seed)})
+    train, held_out = store_split(pairs, f"{out_dir}/responder")
     store = ModelStore(spark, f"{out_dir}/models")
-    train_responder(*store_split(usable, f"{out_dir}/responder"), [TEXT_MESSAGE, EMAIL], store, name)
+    train_responder(train, held_out, [TEXT_MESSAGE, EMAIL], store, name)
 
-    tickets = read_input(spark, data_dir, "support_tickets")
-    return with_response(tickets.select("ticket_id", "request", "contact_preference", channel), store, name, "response")
+    tickets = read_input(spark, data_dir, "support_tickets").withColumns({"channel": channel, "split": F.lit("ticket")})
+    answered = with_response(held_out.unionByName(tickets, allowMissingColumns=True), store, name, "response")
+    category = classify(F.col("request"), TICKET_CATEGORIES, by_label_words)["label"].alias("ticket_category")
+    rows = train.unionByName(answered, allowMissingColumns=True)
+    return rows.select("split", "example_id", "ticket_id", "request", "contact_preference", category, "response")
 
 
 def distill_ticket_classifier(
@@ -158,10 +165,13 @@ def distill_ticket_classifier(
     name: str = "ticket-categories",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Teach a small classifier the categories that a teacher gave to some tickets, and apply it to all of them."""
+    """Teach a small classifier the categories that a teacher gave to some tickets, and apply it to all of them.
+
+    It is a Spark ML pipeline, whose smoothing is chosen on a part of the training rows.
+    """
     tickets = read_input(spark, data_dir, "support_tickets").select("ticket_id", "request", "teacher_label")
     folder = out_dir or new_folder(spark, "distillation")
-    return learn_labels(tickets, "request", "teacher_label", "predicted_label", name, folder, seed)
+    return learn_labels(tickets, "request", "teacher_label", "predicted_label", name, folder, seed, LabelPipeline)
 
 
 def ticket_classifier_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 import regex
 import sentencepiece
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,12 +19,13 @@ from tallyword.models.summary import key_sentences
 from tallyword.models.translation import GlossaryTranslator
 from tallyword.operators.cue_scores import classify_by_examples
 from tallyword.operators.fine_tuning import fine_tune, with_completion
+from tallyword.operators.label_pipeline import LabelPipeline
 from tallyword.operators.text_classifier import TextClassifier, label_scores, learn_labels
 from tallyword.plans.support import completions, labels, tickets, translation
 from tallyword.sources.inputs import read_input
 from tallyword.sources.model_store import ModelStore
 from tallyword.sources.table import Table
-from tests.helpers import apply, frame, rows_of, write_inputs
+from tests.helpers import apply, frame, plan_of, rows_of, write_inputs
 
 GLOSSARY = [
     ("1", "gut", None, "de"),
@@ -217,10 +219,21 @@ def test_learned_labels_hold_on_unseen_texts(spark, any_data, tmp_path, job):
     assert record.accuracy > 0.8 > record.baseline_accuracy
 
 
+def test_the_distilled_model_is_a_plain_pipeline_that_predicts_without_a_shuffle(spark, small_data, tmp_path):
+    predicted = tickets.distill_ticket_classifier(spark, small_data, str(tmp_path))
+    assert "Exchange" not in plan_of(predicted)
+    details = ModelStore(spark, f"{tmp_path}/models").details("ticket-categories")
+    model = PipelineModel.load(details["path"])
+    assert str(model.stages[2].getSmoothing()) == max(details["validation"], key=details["validation"].get)
+    again = model.transform(predicted.select(F.col("request").alias("text")))
+    assert rows_of(again, "text", "predicted_label") == rows_of(predicted, "request", "predicted_label")
+
+
+@pytest.mark.parametrize("kind", [TextClassifier, LabelPipeline])
 @pytest.mark.parametrize("label, predicted", [(None, None), ("only", "only")])
-def test_learning_from_no_label_or_one(spark, tmp_path, label, predicted):
+def test_learning_from_no_label_or_one(spark, tmp_path, label, predicted, kind):
     rows = frame(spark, "text string, label string", [(text, label) for text in [*"abcdefgh", "?", None]])
-    result = learn_labels(rows, "text", "label", "guess", "any", str(tmp_path))
+    result = learn_labels(rows, "text", "label", "guess", "any", str(tmp_path), kind=kind)
     assert rows_of(result, "text", "guess") == [(text, predicted) for text in "abcdefgh"]
 
 
@@ -252,6 +265,15 @@ def test_a_tuned_model_answers_as_it_was_taught(spark, tmp_path):
         with_completion(prompts, store, "rude", "reply")
 
 
+def test_the_version_that_does_best_on_eval_is_kept_and_its_reply_is_never_cut(spark, tmp_path):
+    reply = "we say of the " + " ".join(map(spelled, range(300))) + " of the"
+    pairs, store = frame(spark, "prompt string, completion string", [("long", reply)]), ModelStore(spark, str(tmp_path))
+    fine_tune(pairs, pairs, store, "best", memories=(2, 3))
+    details = store.details("best")
+    assert details["memory"] == 3 and details["eval_f1"]["2"] < details["eval_f1"]["3"] == 1
+    assert with_completion(pairs, store, "best", "reply").first().reply == reply
+
+
 def test_two_requests_of_one_category_and_channel_get_their_own_replies(spark, tmp_path):
     taught = {"My phone was stolen": "We barred the handset.", "My phone fell into water": "A new one ships today."}
     examples = [
@@ -260,17 +282,28 @@ def test_two_requests_of_one_category_and_channel_get_their_own_replies(spark, t
         for request, reply in taught.items()
     ]
     asked = [{"request": text, "contact_preference": "Text message"} for text in ("A stolen phone!", "Phone in water")]
+    asked.append({"request": "Write to me", "contact_preference": "Email"})
     data_dir = write_inputs(tmp_path, reply_examples=examples, support_tickets=asked)
-    responses = [row[-1] for row in rows_of(tickets.finetune_response_model(spark, data_dir))]
-    assert responses == [f"Hi! {reply} Bye." for reply in taught.values()]
+    answered = tickets.finetune_response_model(spark, data_dir).where("split = 'ticket'")
+    *responses, untaught = [row[-1] for row in rows_of(answered)]
+    assert responses == [f"Hi! {reply} Bye." for reply in taught.values()] and untaught in responses
 
 
 def test_the_tuned_responder_answers_every_request_for_its_channel(spark, small_data, tmp_path):
     responses = tickets.finetune_response_model(spark, small_data, str(tmp_path))
-    rows = responses.withColumn("fits", tickets.fits_channel(channel="channel")).collect()
-    assert len(rows) == read_input(spark, small_data, "support_tickets").count()
-    assert all(bool(row.response) == (row.request is not None) for row in rows)
-    assert mean(row.fits for row in rows if row.response) > 0.9 and len({row.response for row in rows}) > 25
+    rows = responses.withColumn("fits", tickets.fits_channel()).collect()
+    assert sum(row.split == "ticket" for row in rows) == read_input(spark, small_data, "support_tickets").count()
+    assert all(bool(row.response) == (row.split != "train" and None not in row[3:6]) for row in rows)
+    asked = [row for row in rows if row.response and row.contact_preference in ("Text Message", "Email")]
+    assert mean(row.fits for row in asked) > 0.9 and len({row.response for row in rows}) > 25
+
+    replies, scores = dict(rows_of(read_input(spark, small_data, "reply_examples"), "example_id", "reply")), {}
+    for row in (row for row in rows if row.split == "eval"):
+        said, wanted = (set(regex.findall(r"\p{L}+", text.lower())) for text in (row.response, replies[row.example_id]))
+        scores.setdefault(row.request, []).append(2 * len(said & wanted) / (len(said) + len(wanted)))
+    saved = ModelStore(spark, f"{tmp_path}/models").details("ticket-responder")["eval_f1"]
+    assert 0.55 <= mean(map(mean, scores.values())) == pytest.approx(max(saved.values()))
+    assert scores.keys().isdisjoint(row.request for row in rows if row.split == "train")
 
     # The model never saw the tickets' subjects, yet most tickets that get one reply are on the same subject.
     subjects = read_input(spark, small_data, "support_tickets").select("request", "teacher_label").dropna().distinct()
