@@ -77,7 +77,7 @@ def start_food_cost(
         new = ledger.table.append(reduced.withColumn("load_id", F.lit(load_id)), load_id)
         so_far = ledger.rows_for(new)
         added = matches(new, so_far).union(matches(so_far.where(F.col("load_id") != load_id), new))
-        totals = _added_to_stored(costs.matched_totals(added), food_cost)
+        totals = materialize(_added_to_stored(costs.matched_totals(added), food_cost), "changed-months")
         food_cost.upsert(totals, totals.select(month), load_id)
         if ledger.compaction_is_due():
             ledger.compact(ledger.table.read())
