@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.draws import Draws
 from tallyword.llm.repeated_rows import with_copy_numbers
-from tallyword.llm.robust_covariance import RobustCovariance, chi_squared_quantile
+from tallyword.llm.robust_covariance import RobustCovariance, chi_squared_quantile, shrunk_estimates
 from tallyword.llm.steps import stored
 from tallyword.llm.text_statistics import STATISTICS, share, text_statistics
 from tallyword.operators.joins import join_lookup
 
+# The groups that a document is part of, from the widest on.
+_LEVELS = {"corpus": [], "language": ["lang"], "own": ["lang", "source"]}
+_LEAST_DEVIATION = 1e-3
+
 
 def reject_outliers(
     documents: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     false_alarm_rate: float = 1e-4,
-    min_group_rows: int = 50,
+    prior_rows: float = 100,
+    ridge: float = 0.1,
     block_rows: int = RobustCovariance.block_rows,
 ) -> DataFrame:
     """Judge documents (doc_id, text, lang, source) by two fixed rules and by robust Mahalanobis distance.
@@ -25,38 +30,46 @@ def reject_outliers(
     and kept. The centre and covariance of a language and source are estimated on all its documents that pass the
     fixed rules. A normally distributed document would be rejected with probability `false_alarm_rate`.
 
-    A source with under `min_group_rows` such documents is held to the estimate for its whole language. If that is
-    too small as well, distance is null and the fixed rules decide. A null language or source is a group like any
-    other. A null text has no words, and so fails. Repeated rows count each time; equal texts of one group get
-    equal verdicts, with or without a doc_id. No task holds much more than `block_rows` rows of a group.
+    One rule holds for groups of every size. The estimate of n documents is drawn toward that of their language with
+    the weight `prior_rows` / (n + `prior_rows`), and a language's likewise toward the corpus's. The share `ridge` of a
+    statistic's variance in the corpus is added to its variance in every group. For a statistic that most documents
+    lack, such as repeated lines, that variance is spread over only those that have it.
+
+    A null language or source is a group like any other. A null or empty text has no words, and so fails; a very long
+    one is measured whole. Distances are null only if no document passes the fixed rules, and an empty table gives no
+    rows. Repeated rows count each time; equal texts of one group get equal verdicts, with or without a doc_id. Other
+    columns are ignored. No task holds much more than `block_rows` rows of a group.
     """
-    coordinates, floors = zip(*_coordinates())
-    estimator = RobustCovariance(floors, min_rows=min_group_rows, block_rows=block_rows)
-    groups = Draws(["lang", "source"]).bits("source").alias("own"), Draws(["lang"]).bits("language").alias("wider")
-    words = F.col("n_words")
+    if prior_rows <= 0 or ridge < 0:
+        raise ValueError("prior_rows must be positive and ridge not negative")
+    groups = [Draws(columns).bits(level).alias(level) for level, columns in _LEVELS.items()]
+    words, coordinates = F.col("n_words"), _coordinates()
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     measured = stored(text_statistics(documents, ["doc_id", *groups]), "text-statistics")
     rows = measured.withColumns({"base_failed": failed, "point": F.array(*coordinates)})
+    spreads = (F.try_divide(F.var_pop(value), F.avg((value != 0).cast("int"))) for value in coordinates)
+    count, *variances = rows.where("NOT base_failed").agg(F.count("*"), *map(F.zeroifnull, spreads)).first()
+    floors = tuple(max(_LEAST_DEVIATION, round((ridge * variance) ** 0.5, 9)) for variance in variances)
+    estimator = RobustCovariance(floors, block_rows=block_rows)
 
     passed, salt = with_copy_numbers(rows.where("NOT base_failed")), F.xxhash64("doc_id", *STATISTICS, "copy")
-    points = passed.select(F.explode(F.array("own", "wider")).alias("group"), salt.alias("salt"), "point")
-    estimates = estimator.fit(points)
-    has_own = join_lookup(rows, estimates.select(F.col("group").alias("own"), "group"), "own", "left")
-    placed = join_lookup(has_own.withColumn("group", F.coalesce("group", "wider")), estimates, "group", "left")
+    points = passed.select(F.explode(F.array(*_LEVELS)).alias("group"), salt.alias("salt"), "point")
+    present = measured.select(*_LEVELS).where(F.lit(count > 0)).distinct()
+    placed = join_lookup(rows, shrunk_estimates(present, estimator.fit(points), prior_rows), "own", "left")
 
     cutoff = chi_squared_quantile(1 - false_alarm_rate, len(floors)) ** 0.5
     judged = placed.select("doc_id", *STATISTICS, "base_failed", F.sqrt(estimator.squared_distance()).alias("distance"))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
 
 
-def _coordinates() -> list[tuple[Column, float]]:
-    """Statistics made roughly normal, each with the deviation that is too small to mean anything."""
+def _coordinates() -> list[Column]:
+    """Statistics made roughly normal."""
     return [
-        (F.log1p("n_words"), 0.5),
-        (F.log1p(share("word_chars", "n_words")), 0.05),
-        (share("n_short_words", "n_words"), 0.03),
-        (F.sqrt(share("n_symbols", "word_chars")), 0.03),
-        (F.sqrt(share("n_capitals", "word_chars")), 0.04),
-        (F.sqrt(share("n_repeat_words", "n_words")), 0.12),
-        (F.sqrt(share("n_dup_lines", "n_lines")), 0.15),
+        F.log1p("n_words"),
+        F.log1p(share("word_chars", "n_words")),
+        share("n_short_words", "n_words"),
+        F.sqrt(share("n_symbols", "word_chars")),
+        F.sqrt(share("n_capitals", "word_chars")),
+        share("n_distinct_words", "n_words"),
+        F.sqrt(share("n_dup_lines", "n_lines")),
     ]

@@ -1,11 +1,12 @@
 """Minimum-covariance-determinant estimates for many groups at once (Rousseeuw and Van Driessen, 1999).
 
 A group is dealt into random blocks, each of which searches its own rows from many starts. The best start is then
-concentrated on all rows of the group by aggregation, so no task ever holds a large group. A floor is added to
-every variance (Boudt et al., 2020), since a statistic may be constant in most of a group.
+concentrated on all rows of the group by aggregation, so no task ever holds a large group. A ridge is added to
+every variance (Boudt et al., 2020), since a statistic may be constant in most of a group, or the group be tiny.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyword.llm.steps import Columns, map_groups, stored
+from tallyword.llm.steps import Columns, map_batches, map_groups, stored
 from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.ranking import first_per_group
 
@@ -47,20 +48,19 @@ class Estimate:
 class RobustCovariance:
     """Looks for the `support` share of a group that has the smallest covariance determinant.
 
-    `floors` holds the least standard deviation of each coordinate. Groups of under `min_rows` get no estimate.
+    `floors` holds the least standard deviation of each coordinate.
     """
 
     floors: tuple[float, ...]
     support: float = 0.75
-    min_rows: int = 50
     block_rows: int = 1_500
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """(group, centre, whitening) from stored rows (group, salt, point); salts should differ from row to row.
+        """(group, count, centre, whitening) from stored rows (group, salt, point). Salts should all differ.
 
         The raw estimate is reweighted: what is returned is that of all rows that the raw one finds unremarkable.
         """
-        sizes = stored(points.groupBy("group").count().where(F.col("count") >= self.min_rows), "group-sizes")
+        sizes = stored(points.groupBy("group").count(), "group-sizes")
         block = F.pmod("salt", F.ceil(F.col("count") / self.block_rows))
         dealt = join_lookup(points, sizes, "group").select("group", block.alias("block"), "point")
         starts = map_groups(dealt, ["group", "block"], self._start, _ESTIMATE)
@@ -68,7 +68,8 @@ class RobustCovariance:
         while not (moving := steps[-1].where("NOT settled")).isEmpty():
             shells = self._shells(join_lookup(points, moving, "group"))
             steps.append(stored(map_groups(shells, ["group"], self._concentrate_shells, _ESTIMATE), "estimates"))
-        return stored(union_all(steps).where("settled").select("group", "centre", "whitening"), "estimates")
+        settled = union_all(steps).where("settled").select("group", "centre", "whitening")
+        return stored(sizes.join(settled, "group"), "estimates")
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance, from the columns point, centre and whitening."""
@@ -140,6 +141,35 @@ class RobustCovariance:
         return Estimate(centre, np.tril(np.linalg.inv(np.linalg.cholesky(floored))))
 
 
+def shrunk_estimates(groups: DataFrame, estimates: DataFrame, prior_rows: float) -> DataFrame:
+    """Draw each group's estimate toward those of the wider groups that it is part of.
+
+    The columns of `groups` name them from the widest on, which must be among the stored `estimates`. The result has
+    the last of those columns, centre and whitening. Each level counts for its rows, and all above it for `prior_rows`:
+    the update of a normal-inverse-Wishart prior. So no group is too small, and nothing jumps as one grows.
+    """
+    levels = groups.columns
+    for number, level in enumerate(levels):
+        known = estimates.select(F.col("group").alias(level), F.struct("*").alias(f"estimate{number}"))
+        groups = join_lookup(groups, known, level, "left")
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            centres, covariances = _moments(batch["estimate0"])
+            for own in (batch[f"estimate{number}"] for number in range(1, len(levels))):
+                if len(rows := np.flatnonzero(own.is_valid())):
+                    (centre, covariance), counts = _moments(own.take(rows)), own.take(rows).field("count").to_numpy()
+                    weight, shift = (counts / (counts + prior_rows))[:, None, None], centre - centres[rows]
+                    between = (1 - weight) * shift[:, :, None] * shift[:, None]
+                    centres[rows] += weight[:, 0] * shift
+                    covariances[rows] += weight * (covariance + between - covariances[rows])
+            whitenings = np.linalg.inv(np.linalg.cholesky(covariances)).reshape(len(batch), -1)
+            yield {levels[-1]: batch[levels[-1]], "centre": list(centres), "whitening": list(whitenings)}
+
+    columns = f"{levels[-1]} bigint, centre array<double>, whitening array<double>"
+    return stored(map_batches(groups, shrink, columns), "estimates")
+
+
 @cache
 def chi_squared_quantile(share: float, degrees: int) -> float:
     """The value that a chi-squared variable stays below with probability `share`."""
@@ -165,6 +195,12 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _moments(estimates: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    centres = _matrix(estimates.field("centre")).copy()
+    roots = np.linalg.inv(_matrix(estimates.field("whitening")).reshape(*centres.shape, -1))
+    return centres, roots @ roots.mT
+
+
 def _as_row(group: pa.RecordBatch, estimate: Estimate, settled: bool) -> Columns:
     return {
         "group": group["group"][:1],

@@ -1,20 +1,17 @@
-"""Text statistics, the hierarchical classifier and the robust outlier rule. The junk texts are made up."""
+"""Text statistics and the hierarchical classifier. The junk texts and the web addresses are made up."""
 
 import re
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyword.llm.jobs import document_quality, read_labels, statistical_outliers
+from tallyword.llm.jobs import document_quality, read_labels
 from tallyword.llm.quality_classifier import classify_quality, site_of
-from tallyword.llm.quality_rules import reject_outliers
-from tallyword.llm.robust_covariance import RobustCovariance, chi_squared_quantile
 from tallyword.llm.text_statistics import text_statistics
 from tallyword.sources.inputs import read_input
-from tests.helpers import apply, assert_matches_statement, frame
+from tests.helpers import apply, frame
 from tests.llm.corpora import ODD_ROWS, bag, corpus, odd_corpus, prose
 
 LABELS = "doc_id bigint, quality int"
@@ -50,6 +47,59 @@ def test_a_url_gives_a_host_and_a_section(spark):
     assert sites == [["blog.example.org", "news"], ["example.org", ""], [None, None], [None, None]]
 
 
+def text_log_odds_by_hand(texts, labels):
+    words, chars, *marks, lines, repeated_lines, short, distinct, repeated = np.array(list(map(statistics_of, texts))).T
+    shares = [*(mark / chars for mark in marks), *(own / words for own in (short, distinct, repeated, lines))]
+    shares.append(repeated_lines / lines)
+    features = np.column_stack([np.log1p(words), np.log1p(chars / words), *shares, *np.sqrt(shares)])
+    known, truth = list(labels), np.array(list(labels.values()))
+    features = (features - features[known].mean(axis=0)) / features[known].std(axis=0).clip(min=0.01)
+    features, weights = np.column_stack([np.ones(len(texts)), features]), np.zeros(21)
+    for _ in range(20_000):
+        errors = truth - 1 / (1 + np.exp(-features[known] @ weights))
+        weights += 0.002 * (features[known].T @ errors - weights)
+    return features @ weights
+
+
+def site_rates_by_hand(sites, good):
+    """For each document, the shrunk share of good ones under its host's other paths, and among the rest of its own."""
+
+    def strength(groups):
+        excess = sum((good[own] - rate).sum() ** 2 / (rate * (1 - rate)) - own.sum() for own, rate in groups)
+        return np.clip(sum(own.sum() * (own.sum() - 1) for own, _ in groups) / max(excess, 1e-9) - 1, 2, 1e6)
+
+    def shrunk(own, prior, weight):
+        return (good[own].sum() + weight * prior) / (own.sum() + weight)
+
+    overall = (good.sum() + 1) / (len(good) + 2)
+    hosts = {host: np.array([other[0] == host for other in sites]) for host, _ in sites}
+    paths = {site: np.array([other == site for other in sites]) for site in sites}
+    host_weight = strength([(own, overall) for own in hosts.values()])
+    priors = {site: shrunk(hosts[site[0]] & ~own, overall, host_weight) for site, own in paths.items()}
+    path_weight, others = strength([(paths[site], priors[site]) for site in paths]), ~np.eye(len(good), dtype=bool)
+    rates = [(priors[site], shrunk(paths[site] & rest, priors[site], path_weight)) for site, rest in zip(sites, others)]
+    return np.array(rates).T
+
+
+def test_the_posteriors_of_pages_with_addresses_are_those_worked_out_by_hand(spark):
+    draw = np.random.default_rng(0)
+    sites = list(zip(draw.zipf(1.6, 300) % 9, draw.choice(["", "news", "shop"], 300)))
+    is_good = [draw.random() < 0.15 + 0.5 * (host % 2) + 0.3 * (path == "news") for host, path in sites]
+    texts = [prose(at, 40 + at % 50) + " $" * draw.integers(4 if good else 7) for at, good in enumerate(is_good)]
+    urls = [f"https://Site{host}.example/{path}{'/' * bool(path)}page.html?from=/a/b/" for host, path in sites]
+    labels = {at: int(good) for at, good in enumerate(is_good) if at % 3}
+    pages = frame(spark, "doc_id bigint, text string, url string", list(zip(range(300), texts, urls)))
+    judged = classify_quality(pages, frame(spark, LABELS, list(labels.items())), *site_of("url")).orderBy("doc_id")
+
+    odds = np.exp(text_log_odds_by_hand(texts, labels))
+    good = np.array([labels.get(at, own / (1 + own)) for at, own in enumerate(odds)])
+    (host, path), positives = site_rates_by_hand(sites, good), sum(labels.values())
+    posterior = odds * (len(labels) - positives + 1) / (positives + 1) * path / (1 - path)
+    expected = np.column_stack([odds / (1 + odds), host, path, posterior / (1 + posterior), posterior >= 1])
+    assert np.allclose(judged.drop("doc_id", "text_hash").collect(), expected, atol=1e-5)
+    assert np.mean((posterior >= 1) != (odds >= 1)) > 0.05
+
+
 def test_sites_decide_when_texts_cannot_and_sparse_ones_are_shrunk(spark):
     # Host, path, documents, and how many of them are good.
     sites = [("good", "a", 60, 58), ("good", "b", 60, 57), ("good", "spam", 60, 3), ("fine", "a", 90, 85)]
@@ -89,52 +139,3 @@ def test_the_classifier_on_odd_rows(spark, labels):
 
 def test_no_rows(spark):
     assert classify_quality(corpus(spark, []), frame(spark, LABELS, [(1, 1)]), "source", "lang").isEmpty()
-    assert reject_outliers(corpus(spark, [])).isEmpty()
-
-
-def test_chi_squared_quantiles_match_the_tables():
-    assert chi_squared_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
-    assert chi_squared_quantile(0.975, 7) == pytest.approx(16.013, abs=1e-3)
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_the_search_finds_the_subset_of_least_determinant(seed):
-    points = np.random.default_rng(seed).normal(size=(12, 2)) + 6 * (np.arange(12) < 2)[:, None]
-    best = min(map(np.array, combinations(points, 9)), key=lambda subset: np.linalg.det(np.cov(subset.T)))
-    assert np.allclose(RobustCovariance((1e-6, 1e-6)).search(points).centre, best.mean(axis=0))
-
-
-def test_a_group_split_into_blocks_recovers_its_covariance_despite_a_cluster_of_outliers(spark):
-    draw, covariance = np.random.default_rng(0), np.array([[1.0, 0.9], [0.9, 1.0]])
-    points = np.vstack([draw.multivariate_normal([5, -5], covariance, 4000), draw.normal([7, -7], 0.2, (800, 2))])
-    rows = [(1, salt, point) for salt, point in enumerate(points.tolist())] + [(2, 0, [0.0, 0.0])]
-    estimator = RobustCovariance((1e-3, 1e-3), block_rows=500)
-    [estimate] = estimator.fit(frame(spark, "group bigint, salt bigint, point array<double>", rows)).collect()
-    whitening = np.reshape(estimate.whitening, (2, 2))
-    assert np.allclose(estimate.centre, [5, -5], atol=0.08)
-    assert np.allclose(np.linalg.inv(whitening.T @ whitening), covariance, atol=0.12)
-
-
-def test_what_is_odd_depends_on_the_source(spark):
-    usual = [(number, prose(number, 70 + number), "en", "books") for number in range(60)]
-    usual += [(100 + number, prose(-number, 70 + number).upper(), "en", "telegrams") for number in range(15)]
-    sources = "books", "telegrams", "too small"
-    probes = [(900 + at, prose("probe").upper(), "en", source) for at, source in enumerate(sources)]
-    probes += [(903, prose("probe"), "en", "too small"), (904, prose("probe").upper(), "rare", "books")]
-    kept = dict(reject_outliers(corpus(spark, usual + probes), min_group_rows=15).select("doc_id", "kept").collect())
-    assert [doc_id for doc_id in sorted(kept) if not kept[doc_id]] == [900, 902]
-
-
-def test_the_rules_on_odd_rows_and_on_nothing_but_copies(spark):
-    long_enough = [(row[0], len(re.findall(WORD, row[1] or "")) >= 50) for row in ODD_ROWS]
-    assert bag(reject_outliers(odd_corpus(spark)), "doc_id", "kept") == bag(long_enough)
-    copies = reject_outliers(corpus(spark, [(None, prose(0), None, None)] * 60)).collect()
-    assert all(row.kept and row.distance < 1e-3 for row in copies)
-
-
-def test_the_rules_keep_good_documents_and_reject_junk(spark, any_data):
-    judged = statistical_outliers(spark, any_data)
-    assert_matches_statement(judged, "fixed_quality_rules", any_data)
-    labelled = judged.where("NOT base_failed").join(read_labels(spark, any_data), "doc_id")
-    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.15
