@@ -29,8 +29,10 @@ def encode_pieces(
     `lossless` says that the ids were decoded again and gave the text. Without dropout the ids are those of the
     SentencePiece library, except that a literal `▁` is spelled in bytes, so as not to come back as a space.
 
-    A null text has null ids and an empty one none. A text of any length is encoded whole. The skips depend on the
-    seed, the doc_id and the place in the text, so repeated rows agree; a null id is an id like any other.
+    A null text has null ids and an empty one none. A long text is merged slice by slice, which changes no id, so that
+    a worker needs only some twenty bytes per character. The skips depend on the seed, the doc_id and the place in the
+    text, so repeated rows agree; a null id is an id like any other. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")

@@ -20,6 +20,7 @@ _NOTHING = np.iinfo(np.int64).max
 _POSITION = (1 << 32) - 1
 # Beyond this many steps, the few stretches that are left go on one by one, with a heap for their agenda.
 _STEPS_TOGETHER = 48
+_CHARACTERS_AT_ONCE = 1 << 19
 _PROBE = "  The ﬁrst\tÜbung,  2½ 語\n"
 
 
@@ -70,19 +71,24 @@ class PieceCodec:
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, lengths = utf8_of(spaced)[0], pc.utf8_length(spaced).to_numpy().astype(np.int64)
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-        symbols, offsets = self._symbols.take(points, mode="clip"), offsets_of(lengths)
-        begins = np.ones(len(symbols) + 1, bool)
-        begins[1:-1] = self._bridges[self.pair(symbols[:-1], symbols[1:])] < 0
-        begins[offsets] = True
-        _Agenda(self, symbols, begins, mix(ranges(mix(keys).view(np.int64), lengths)), dropout).work_off()
-
-        standing = np.flatnonzero(symbols >= 0)
-        ids, widths = symbols[standing], np.ones(len(standing), np.int64)
-        unknown = points[standing[ids == self.size]]
-        widths[ids == self.size] = np.searchsorted([0, 0x80, 0x800, 0x10000], unknown, "right")
-        ids = ids.repeat(widths)
-        ids[ids == self.size] = self._byte_ids[np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)]
-        return list_array(ids.astype(np.int32), sums(widths, np.searchsorted(standing, offsets)))
+        offsets, salts = offsets_of(lengths), mix(keys).view(np.int64)
+        ids, counts, start, size = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64), 0, _CHARACTERS_AT_ONCE
+        while start < len(points):
+            symbols = self._symbols.take(points[start : start + size], mode="clip")
+            begins = np.ones(len(symbols) + 1, bool)
+            begins[1:-1] = self._bridges[self.pair(symbols[:-1], symbols[1:])] < 0
+            begins[(offsets - start).clip(0, len(symbols))] = True
+            # A slice ends where no piece can bridge. If it has no such place, a longer one is taken.
+            length = len(symbols) if start + size >= len(points) else np.flatnonzero(begins[:-1])[-1]
+            if length:
+                symbols, bounds = symbols[:length], offsets.clip(start, start + length)
+                places = ranges(salts + bounds[:-1] - offsets[:-1], np.diff(bounds))
+                _Agenda(self, symbols, begins[: length + 1], mix(places), dropout).work_off()
+                own, widths = self._with_byte_fallback(symbols, points[start : start + length])
+                ids.append(own)
+                counts += sums(widths, bounds - start)
+            start, size = start + length, _CHARACTERS_AT_ONCE if length else 2 * size
+        return list_array(np.concatenate(ids), counts)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells. Control ids, nulls and ids outside the model spell nothing."""
@@ -92,6 +98,14 @@ class PieceCodec:
         spaced = binary_array(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
         return pc.if_else(pc.starts_with(spaced, " "), pc.binary_replace_slice(spaced, 0, 1, ""), spaced)
 
+    def _with_byte_fallback(self, symbols: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of merged symbols, with characters that the model lacks in bytes, and how many each place gives."""
+        unknown, widths = points[symbols == self.size], (symbols >= 0).astype(np.int64)
+        widths[symbols == self.size] = np.searchsorted([0, 0x80, 0x800, 0x10000], unknown, "right")
+        ids = symbols.astype(np.int32).repeat(widths)
+        ids[ids == self.size] = self._byte_ids[np.frombuffer(unknown.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, widths
+
 
 class _Agenda:
     """Merges `symbols` in place. A merged symbol stands where its first character did; the others become -1."""

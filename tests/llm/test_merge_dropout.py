@@ -1,10 +1,13 @@
 """Merging against the SentencePiece library, and round trips under dropout."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyword.llm import piece_merging
@@ -47,6 +50,57 @@ def test_any_segmentation_decodes_to_its_text(codec, texts, dropout):
     assert codec.decode(encoded(codec, texts, dropout)).to_pylist() == [text.encode() for text in texts]
 
 
+def scrambled(value):
+    """One step of SplitMix64."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def encode_by_hand(library, pieces, text, key, dropout):
+    """Again and again, merge the best of all neighbours that spell a piece and are not skipped."""
+    symbols, salt = list(enumerate(f" {text}" if text else "")), scrambled(key)
+    while True:
+        agenda = [
+            (-library.get_score(pieces[left + right]), at)
+            for at, ((place, left), (_, right)) in enumerate(zip(symbols, symbols[1:]))
+            if left + right in pieces and left in pieces and right in pieces
+            if scrambled(scrambled(salt + place) + pieces[left] * 32_001 + pieces[right]) >> 32 >= dropout * 2**32
+        ]
+        if not agenda:
+            break
+        at = min(agenda)[1]
+        symbols[at : at + 2] = [(symbols[at][0], symbols[at][1] + symbols[at + 1][1])]
+    spelled = ([own] if own in pieces else [f"<0x{byte:02X}>" for byte in own.encode()] for _, own in symbols)
+    return [pieces[piece] for own in spelled for piece in own]
+
+
+def test_with_dropout_the_ids_are_those_of_merging_one_pair_at_a_time(spark, tiny_data, library):
+    pieces = {library.id_to_piece(number).replace("▁", " "): number for number in range(len(library))}
+    short = read_input(spark, tiny_data, "documents").where("length(text) < 700")
+    rows = sampled_pieces(spark, tiny_data).join(short, "doc_id").select("text", F.xxhash64(F.lit(0), "doc_id"), "ids")
+    texts, keys, ids = zip(*rows.collect())
+    assert [encode_by_hand(library, pieces, *own, 0.1) for own in zip(texts, keys)] == list(ids) and len(ids) > 20
+
+
+@pytest.mark.parametrize("characters", [1, 5, 64])
+def test_slices_change_no_id(codec, monkeypatch, characters):
+    texts = [prose(1, 60), "", None, "😀① " + "ab" * 100, "x", ""]
+    whole = encoded(codec, texts, 0.2)
+    monkeypatch.setattr(piece_merging, "_CHARACTERS_AT_ONCE", characters)
+    assert encoded(codec, texts, 0.2) == whole
+
+
+def test_a_text_of_many_megabytes_takes_little_memory_beyond_itself(codec):
+    text = prose("long", 20_000) * 80
+    tracemalloc.start()
+    ids = encoded(codec, [text], 0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(text) > 9e6 and peak < 15 * len(text) and codec.decode(ids)[0].as_py() == text.encode()
+
+
 def test_the_heap_and_the_joint_steps_make_the_same_merges(codec, monkeypatch):
     texts, results = [prose(1, 300), "ab" * 200 + " " * 150 + "nation" * 50], []
     for steps in 0, 3, 10_000:
