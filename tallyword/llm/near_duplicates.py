@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.llm.arrays import hash_columns
@@ -18,7 +18,7 @@ from tallyword.llm.repeated_rows import each_row_once
 from tallyword.llm.shingles import ShingleSets
 from tallyword.llm.steps import Columns, map_groups, map_texts, stored
 from tallyword.llm.texts import list_array
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, narrowed_to
 from tallyword.operators.ranking import first_per_group
 
 # Comparisons grow with the number of texts in a tile, so even a short one counts for something.
@@ -44,6 +44,7 @@ def near_duplicate_groups(
     Words are cut at ASCII white space and A to Z lower-cased. A text with fewer than `width` words is one shingle.
     A null or blank text has none and is linked with nothing. So is a row without a doc_id, which is kept and has no
     component_id. Rows that repeat an id each get a result, and count as one document with the links of all of them.
+    Texts are read whole, however long. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -57,7 +58,8 @@ def near_duplicate_groups(
     originals = distinct.select("digest", F.col("doc_id").alias("original"))
     copies = join_lookup(linkable.select("digest", "doc_id"), originals, "digest").select("doc_id", "original")
 
-    members = _with_texts(_neighbourhoods(distinct), texts, block_bytes)
+    placed = _neighbourhoods(distinct.select(F.explode("buckets").alias("bucket"), "doc_id"))
+    members = _with_texts(placed, texts, block_bytes)
     parents = connected_components(copies.union(verifier.links_within_blocks(members)))
     if (further := verifier.links_across_blocks(members.where("blocks > 1"), parents)) is not None:
         parents = connected_components(parents.union(further))
@@ -83,24 +85,24 @@ def _sketch(batch: pa.RecordBatch, width: int, bands: int, band_size: int) -> Co
     }
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """(neighbourhood, doc_id), such that all members of a bucket share a neighbourhood.
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """From (bucket, doc_id), stored (neighbourhood, doc_id) such that all members of a bucket share a neighbourhood.
 
     Each bucket is led by its smallest id, and goes to the smallest leader of any bucket that its leader is in.
     Similar documents share many buckets, which thus come together, so a text is seldom needed in two places.
     """
-    entries = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
     spans = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     leaders = stored(spans.where("leader < last").drop("last"), "bucket-leaders")
     followers = stored(join_lookup(entries, leaders, "bucket").select("leader", "doc_id").distinct(), "followers")
     homes = followers.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "neighbourhood")
-    return join_lookup(followers, stored(homes, "homes"), "leader").select("neighbourhood", "doc_id").distinct()
+    placed = join_lookup(followers, stored(homes, "homes"), "leader").select("neighbourhood", "doc_id")
+    return stored(placed.distinct(), "candidates")
 
 
 def _with_texts(placed: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Add the text, a `member` hash of id and text, its weight, and the number of blocks in the neighbourhood."""
     described = {"member": F.xxhash64("doc_id", "text"), "weight": F.octet_length("text") + _BYTES_PER_TEXT}
-    distinct = each_row_once(texts.where("doc_id IS NOT NULL")).dropna()
+    distinct = each_row_once(narrowed_to(texts, placed, "doc_id")).dropna()
     members = stored(distinct.join(placed, "doc_id").withColumns(described), "neighbourhoods")
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     return join_lookup(members, stored(sizes, "neighbourhood-sizes"), "neighbourhood")
@@ -111,6 +113,10 @@ def _with_component(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _is_divided() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("is_divided")
+
+
 def _block(among: str, dealing: int = 0) -> Column:
     return F.pmod(F.xxhash64("member", F.lit(dealing)), F.col(among))
 
@@ -137,45 +143,65 @@ class _Verifier:
     def links_across_blocks(self, members: DataFrame, parents: DataFrame) -> DataFrame | None:
         """The remaining links of large neighbourhoods, or None if there can be none.
 
-        Each of them has an end outside its neighbourhood's largest component. So every block of such outsiders meets
-        every block, but the blocks of that component never meet each other.
+        Their members are gathered anew by their rarest shingles, which parts those that only share a template. In what
+        is left, two kinds of members need not meet their own kind: the largest component, and those that can only be
+        the larger of a pair. The blocks of the heavier kind meet only the blocks of the others, which meet all.
         """
         if members.isEmpty():
             return None
-        labelled = _with_component(members.join(self._loners(members), ["neighbourhood", "member"], "anti"), parents)
-        labelled = stored(labelled, "large-neighbourhoods")
-        weights = labelled.groupBy("neighbourhood", "component_id").agg(F.sum("weight").alias("weight"))
+        labelled = _with_component(members, parents)
+        divided = labelled.groupBy("neighbourhood").agg(_is_divided()).where("is_divided")
+        if (divided := stored(divided, "divided-neighbourhoods")).isEmpty():
+            return None
+        unsettled = join_lookup(labelled, divided, "neighbourhood").drop("neighbourhood", "blocks", "is_divided")
+        unsettled = stored(unsettled.dropDuplicates(["member"]), "unsettled-members")
+        entries = self._prefix_entries(unsettled)
+        if entries.isEmpty():
+            return None
+
+        kinds = entries.groupBy("doc_id").agg(F.bool_or("may_be_smaller").alias("may_be_smaller"))
+        labelled = stored(unsettled.join(_neighbourhoods(entries).join(kinds, "doc_id"), "doc_id"), "regrouped")
+        weights = labelled.groupBy("neighbourhood", "component_id").agg(
+            F.sum("weight").alias("weight"), F.expr("sum(if(may_be_smaller, 0, weight))").alias("larger")
+        )
+        inner_weight = F.greatest(F.max("weight"), F.sum("larger"))
         plans = weights.groupBy("neighbourhood").agg(
-            F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.block_bytes).alias("outer_blocks"),
-            F.ceil(F.max("weight") / self.block_bytes).alias("inner_blocks"),
+            F.when(F.max("weight") == inner_weight, F.max_by("component_id", "weight")).alias("largest"),
+            F.ceil((F.sum("weight") - inner_weight) / self.block_bytes).alias("outer_blocks"),
+            F.ceil(inner_weight / self.block_bytes).alias("inner_blocks"),
         )
         plans = stored(plans.where("outer_blocks > 0"), "tilings")
-        if plans.isEmpty():
-            return None
 
-        inside = F.col("component_id") == F.col("largest")
+        inside = F.coalesce(F.col("component_id") == F.col("largest"), ~F.col("may_be_smaller"))
         own = F.when(inside, F.col("outer_blocks") + _block("inner_blocks")).otherwise(_block("outer_blocks"))
         partners = F.sequence(F.lit(0), F.col("outer_blocks") + F.when(inside, 0).otherwise(F.col("inner_blocks")) - 1)
         tiles = F.transform(partners, lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other))
         return self._links(join_lookup(labelled, plans, "neighbourhood"), tiles)
 
-    def _loners(self, members: DataFrame) -> DataFrame:
-        """The members with so many shingles of their own that none can be similar, as when they share a footer."""
+    def _prefix_entries(self, members: DataFrame) -> DataFrame:
+        """Stored (bucket, doc_id) in which any two similar members of different components meet (Xiao et al., 2008).
+
+        A bucket is a shingle. If it is the rarest that two sets share, they share no more than it and the commoner
+        ones. For the smaller set that must be nearly all it has, which is what `may_be_smaller` says.
+        """
 
         def shingles(batch: pa.RecordBatch) -> Columns:
             sets = ShingleSets(batch["text"], self.width)
             return {"size": sets.sizes, "shingles": list_array(sets.hashes.view(np.int64), sets.sizes)}
 
-        sets = map_texts(members, shingles, "size bigint, shingles array<bigint>", keep=["neighbourhood", "member"])
-        holders = (
-            sets.select("neighbourhood", "member", "size", F.explode("shingles").alias("shingle"))
-            .groupBy("neighbourhood", "shingle")
-            .agg(F.count("*").alias("holders"), F.min("member").alias("member"), F.min("size").alias("size"))
-        )
-        unshared = holders.where("holders = 1").groupBy("neighbourhood", "member", "size").count()
-        shared = F.col("size") - F.col("count")
-        return unshared.where(self.threshold.denominator * shared < self.threshold.numerator * F.col("size"))
+        sets = map_texts(members, shingles, "size bigint, shingles array<bigint>", ["doc_id", "member", "component_id"])
+        held = sets.withColumn("bucket", F.explode("shingles")).drop("shingles")
+        shared = stored(held.groupBy("bucket").count().where("count > 1"), "shared-shingles")
+        at_most = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("count"), "bucket"))
+        ranked = join_lookup(held, shared, "bucket", rows_per_key=shared).withColumn("common", at_most)
+
+        (part, whole), common, size = self.threshold.as_integer_ratio(), F.col("common").cast("long"), F.col("size")
+        may_be_smaller = (whole * common >= part * (2 * size - common)).alias("may_be_smaller")
+        prefixes = ranked.where(whole * common >= part * size)
+        prefixes = stored(prefixes.select("bucket", "doc_id", "component_id", may_be_smaller), "prefixes")
+        buckets = prefixes.groupBy("bucket").agg(_is_divided(), F.bool_or("may_be_smaller").alias("has_smaller"))
+        useful = stored(buckets.where("is_divided AND has_smaller").select("bucket"), "prefix-buckets")
+        return stored(join_lookup(prefixes, useful, "bucket").drop("component_id"), "prefix-entries")
 
     def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
         def connect(tile: pa.RecordBatch) -> Columns:

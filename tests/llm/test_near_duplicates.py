@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyword.llm import steps
 from tallyword.llm.arrays import mix
 from tallyword.llm.jobs import near_duplicates
 from tallyword.llm.near_duplicates import near_duplicate_groups
@@ -81,6 +82,23 @@ def test_large_groups_lose_no_link_when_they_are_tiled(spark, percent, block_byt
     assert bag(groups) == by_all_pairs(rows, percent)
 
 
+def test_pages_of_one_template_just_under_the_threshold_are_not_all_compared(spark, monkeypatch):
+    def texts_sent(pages):
+        sent, template = [], counting(0, 100)
+        rows = [(page, f"{template} {counting(1_000 * page, 1_000 * page + 14)}") for page in range(1, pages)]
+        rows += [(pages, f"{template} {counting(-11, 0)}"), (pages + 1, f"{rows[7][1]} and more")]
+
+        def counted(tiles, *others):
+            sent.append(tiles.count())
+            return steps.map_groups(tiles, *others)
+
+        monkeypatch.setattr("tallyword.llm.near_duplicates.map_groups", counted)
+        assert bag(near_duplicate_groups(corpus(spark, rows), block_bytes=10_000)) == by_all_pairs(rows)
+        return sum(sent)
+
+    assert texts_sent(400) < 5 * texts_sent(100)
+
+
 def test_odd_rows_and_no_rows(spark):
     assert bag(near_duplicate_groups(odd_corpus(spark))) == by_all_pairs(ODD_ROWS)
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
