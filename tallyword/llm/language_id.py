@@ -45,7 +45,8 @@ class LanguageIdentifier:
         """The `keep` columns of every row, lang_pred and its posterior probability as score. Only the text decides.
 
         A null text or one without a letter gets `und` and 0, as does every text if no language was learned. Ties go
-        to the language that sorts first. Texts of any length are read whole.
+        to the language that sorts first. Texts of any length are read whole. A kept column gives way to a new one of
+        the same name, and an empty table gives no rows.
         """
         model = documents.sparkSession.sparkContext.broadcast(self)
         scores = _WordScores(len(self.languages))
@@ -96,6 +97,7 @@ def train_language_identifier(
 
     `model_path` names the SentencePiece model that lends its pieces. The texts are read once; every iteration then
     works on the distinct words of each language. The result has a value per piece and language, whatever the corpus.
+    From an empty table no language is learned. Other columns are ignored.
     """
     trie = PieceTrie.of_model(read_vocabulary(model_path, PIECE_MODEL))
     examples = on_all_cores(labelled.select("lang", "text").dropna())

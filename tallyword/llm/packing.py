@@ -59,6 +59,7 @@ def pack_sequences(
 
     A null or empty text is just the end. Every row is packed, also if it is repeated or has no doc_id. Ties go by id
     and then text, so the result does not depend on the order or partitioning of the input. Sequence ids can have gaps.
+    A very long text is tokenized whole by one task. Other columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or slack < 0:
         raise ValueError("capacity must be positive and slack not negative")

@@ -45,7 +45,8 @@ def classify_quality(
 
     A null text is empty, and a text without words is never kept. A null host or path is a site like any other. Null
     labels are ignored, and several for one id averaged. Without labels every score is 0.5. Repeated rows count each
-    time, and rows without a doc_id are judged like the rest.
+    time, and rows without a doc_id are judged like the rest. A text is measured whole, however long. Other columns are
+    ignored, and an empty table gives no rows.
     """
     site = [Draws([host]).bits("host").alias("host"), Draws([host, path]).bits("path").alias("path")]
     measured = text_statistics(documents, ["doc_id", F.xxhash64("text").alias("text_hash"), *site])

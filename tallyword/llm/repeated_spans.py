@@ -52,7 +52,8 @@ def remove_repeated_spans(
 
     A null text is empty, and a text shorter than `length` loses nothing. A row without a doc_id has no place in the
     order: it is left whole and makes nothing a repeat. Rows equal in id and text are one document, and each gets
-    its result. Different texts under one id are ordered by their hash.
+    its result. Different texts under one id are ordered by their hash. A very long text is searched whole, and its
+    segments go to many tasks. Columns outside `keep` are ignored, and an empty table gives no rows.
 
     A task sorts the suffixes from about `bucket_bytes` of text, and anchors with more than `crowded_segments`
     segments are split. Neither setting changes the result.

@@ -6,11 +6,13 @@ import corpus_pipeline
 from corpus_pipeline import COLUMNS, STAGES
 from tallyword.llm.jobs import read_labels
 from tallyword.llm.steps import stored
+from tallyword.llm.vocabularies import BYTE_TOKENIZER, read_vocabulary
 from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
 from tallyword.sources.workspace import shared_root
 from tests.helpers import plan_of
-from tests.llm.corpora import bag, corpus, odd_corpus, prose
+from tests.llm.corpora import ODD_ROWS, bag, corpus, odd_corpus, prose
+from tests.llm.test_packing import library_encoder
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_clean(spark, tiny_data):
@@ -37,7 +39,21 @@ def test_each_stage_removes_what_it_is_for_and_nothing_clean(spark, tiny_data):
 
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, tiny_data, name, stage):
-    assert stage(spark, odd_corpus(spark), tiny_data).where("doc_id = 5").count() > 0
+    given, left = [row[:2] for row in ODD_ROWS], stage(spark, odd_corpus(spark), tiny_data)
+    wordless, later_copy = [row for row in given if not (row[1] or "").split()], (2**63 - 1, prose("twice"))
+    dropped = {
+        "language_id": [*wordless, (4, "12 345 !?")],
+        "quality_classifier": wordless,
+        "near_duplicates": [later_copy, given[4], max(given[6:8]), *(row for row in given if row[0] is None)],
+        "repeated_passages": [later_copy, (9, "x" * 5_000)],
+    }
+    if name == "packing":
+        ids_of = library_encoder(read_vocabulary(None, BYTE_TOKENIZER))
+        sizes = [(doc_id, len(ids_of(text)) + 1) for doc_id, text in given]
+        assert bag(left.where("start = 0"), "doc_id", "doc_tokens") == bag(sizes)
+    else:
+        shortened = [(9, "x")] if name == "repeated_passages" else []
+        assert bag(left, "doc_id", "text") == bag(given) - bag(dropped[name]) + bag(shortened)
     assert stage(spark, corpus(spark, []), tiny_data).isEmpty()
 
 

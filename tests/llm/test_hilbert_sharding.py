@@ -1,5 +1,7 @@
 """The curve, the cuts along it and the files that a reader can skip."""
 
+import zlib
+from bisect import bisect_left
 from collections import Counter
 from itertools import pairwise, product
 
@@ -65,3 +67,34 @@ def test_the_documents_are_sharded_without_python(spark, tiny_data):
     sizes = [(row.doc_id, len(row.text.encode()) + 1) for row in read_input(spark, tiny_data, "documents").collect()]
     assert bag(sharded, "doc_id", "size") == bag(sizes)
     assert not any(word in plan_of(sharded) for word in ("Python", "Arrow", "RDD"))
+
+
+def point_at(index, axes=3, bits=10):
+    """The cell at a place on the curve: the opposite way from the one that the library goes."""
+    gray = f"{index ^ index >> 1:0{axes * bits}b}"
+    point = [int(gray[axis::axes], 2) for axis in range(axes)]
+    for bit, axis in product(range(1, bits), reversed(range(axes))):
+        lower = (1 << bit) - 1
+        if point[axis] >> bit & 1:
+            point[0] ^= lower
+        else:
+            differing = (point[0] ^ point[axis]) & lower
+            point[0], point[axis] = point[0] ^ differing, point[axis] ^ differing
+    return point
+
+
+def test_the_shards_are_those_of_quantising_sorting_and_cutting_by_hand(spark, any_data):
+    documents = {row.doc_id: row for row in read_input(spark, any_data, "documents").collect()}
+    contents = {key: (row.text or "").encode() for key, row in documents.items()}
+    values = {key: (row.lang, row.source, len(contents[key]) + 1) for key, row in documents.items()}
+    nulls_first = {key: [(value is not None, value) for value in own] for key, own in values.items()}
+    axes = [sorted(axis) for axis in zip(*nulls_first.values())]
+
+    sharded = sorted(curve_shards(spark, any_data).collect(), key=lambda row: (row.curve_index, row.doc_id))
+    shards = [16 * rank // len(documents) for rank in range(len(documents))]
+    assert sorted(row.doc_id for row in sharded) == sorted(documents)
+    for rank, (key, *row, index) in enumerate(sharded):
+        cells = [1024 * bisect_left(axis, value) // len(documents) for axis, value in zip(axes, nulls_first[key])]
+        assert point_at(index) == cells
+        slot = rank - shards.index(shards[rank])
+        assert row == [values[key][2], zlib.crc32(contents[key]), "rows", shards[rank], slot, None]

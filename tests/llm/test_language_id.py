@@ -104,3 +104,31 @@ def test_held_out_accuracy_on_the_documents(spark, small_data):
     truth = read_input(spark, small_data, "documents")
     held_out = document_languages(spark, small_data).where("held_out").join(truth, "doc_id")
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.99
+
+
+def test_training_and_scores_are_those_of_listing_every_segmentation(spark):
+    taught = {"de": "der und der ein das ü", "en": "the and the then an"}
+    model = train_language_identifier(corpus(spark, [(1, text, lang) for lang, text in taught.items()]))
+    numbers = {piece: number for number, piece in enumerate(model.trie.pieces)}
+
+    def ways(rest):
+        heads = [rest[:end] for end in range(1, len(rest) + 1) if rest[:end] in numbers]
+        return [[numbers[head], *way] for head in heads for way in ways(rest[len(head) :])] if rest else [[]]
+
+    chances = np.full((2, len(numbers)), 1 / len(numbers))
+    for _ in range(4):
+        uses = np.zeros_like(chances)
+        for language, text in enumerate(taught.values()):
+            for listed in (ways(f" {word}".encode()) for word in text.split()):
+                weights = np.array([chances[language, way].prod() for way in listed])
+                for way, weight in zip(listed, weights / weights.sum()):
+                    np.add.at(uses[language], way, weight)
+        uses /= uses.sum(axis=1, keepdims=True)
+        chances = 0.989 * uses + 0.01 * uses.mean(axis=0) + 0.001 / len(numbers)
+
+    texts, expected = ["den", "the und", "an ein", "x", "ü then"], []
+    for doc_id, text in enumerate(texts):
+        by_word = [sum(chances[:, way].prod(axis=1) for way in ways(f" {word}".encode())) for word in text.split()]
+        joint = np.prod(by_word, axis=0) * [6, 5]
+        expected.append((doc_id, list(taught)[joint.argmax()], pytest.approx(joint.max() / joint.sum())))
+    assert sorted(map(tuple, model.predict(corpus(spark, texts)).collect())) == expected

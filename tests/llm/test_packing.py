@@ -1,6 +1,7 @@
 """Packing keeps every id once, fills its sequences and evens out their cost."""
 
 import json
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -112,3 +113,34 @@ def test_the_documents_are_packed_whole_with_little_padding(spark, small_data, i
     assert assert_gapless(piece[:3] for piece in pieces) == {doc_id: len(own) for doc_id, own in ids.items()}
     filled = assert_gapless((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     assert max(filled.values()) <= 2048 and filled.total() > 0.985 * 2048 * len(filled)
+
+
+def pack_by_hand(lengths, capacity=2048):
+    """(document, start, length, sequence, offset), by looking through all sequences for every piece."""
+    whole = [(key, start) for key, length in lengths.items() for start in range(0, length - capacity + 1, capacity)]
+    pieces = [(key, start, capacity, sequence, 0) for sequence, (key, start) in enumerate(whole)]
+    rests = {key: length % capacity for key, length in lengths.items()}
+    needed = sum(rests.values()) / capacity
+    sequences = [[] for _ in range(max(math.ceil(needed), int(1.01 * needed)))]
+
+    def cost(number):
+        return sum(length * (6 * 1024 + length) for length in sequences[number])
+
+    while rest := rests[key := max(rests, key=rests.get)]:
+        numbers = range(len(sequences))
+        emptiest = min(numbers, key=lambda number: (sum(sequences[number]), cost(number)))
+        chosen = min((own for own in numbers if sum(sequences[own]) + rest <= capacity), key=cost, default=emptiest)
+        used = sum(sequences[chosen])
+        sequences[chosen].append(min(rest, capacity - used))
+        pieces.append((key, lengths[key] - rest, sequences[chosen][-1], len(whole) + chosen, used))
+        rests[key] -= sequences[chosen][-1]
+    return pieces
+
+
+def test_the_pieces_are_those_of_a_plain_greedy_packer(spark, tiny_data, ids_of):
+    ids = {row[0]: [*ids_of(row[1]), 1] for row in sorted(read_input(spark, tiny_data, "documents").collect())}
+    expected = [
+        (key, start, length, zlib.crc32(np.array(ids[key][start : start + length], "<u4")), len(ids[key]), *place)
+        for key, start, length, *place in pack_by_hand({key: len(own) for key, own in ids.items()})
+    ]
+    assert bag(packed_pieces(spark, tiny_data).drop("cost")) == bag(expected)
