@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 _BLOCKS = "target int, block binary"
 _BUFFER_BYTES = 16 << 20
 _RECORDS_PER_ROW = 1 << 14
+_BUCKETS_PER_TASK = 16
 
 
 def shuffle_records(
@@ -111,5 +112,6 @@ def _by_target(
         for target, own in groupby(rows, itemgetter(0)):
             yield from consume(target, _unpacked(block for _, block in own))
 
-    tasks = min(buckets, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(buckets, usual), math.ceil(buckets / _BUCKETS_PER_TASK))
     return map_batches(blocks.repartitionById(tasks, "target").sortWithinPartitions("target"), apply, columns)

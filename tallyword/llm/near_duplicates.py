@@ -20,6 +20,7 @@ from tallyword.llm.steps import Columns, map_groups, map_texts, stored
 from tallyword.llm.texts import list_array
 from tallyword.operators.joins import join_lookup, narrowed_to
 from tallyword.operators.ranking import first_per_group
+from tallyword.sources.workspace import WorkingData
 
 # Comparisons grow with the number of texts in a tile, so even a short one counts for something.
 _BYTES_PER_TEXT = 512
@@ -51,15 +52,19 @@ def near_duplicate_groups(
     verifier = _Verifier(Fraction(threshold).limit_denominator(10_000), width, block_bytes)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     sketch = partial(_sketch, width=width, bands=bands, band_size=_band_size(threshold, bands))
-    sketches = stored(map_texts(texts, sketch, "n_shingles bigint, digest binary, buckets array<bigint>"), "sketches")
+    with WorkingData() as working:
+        sketches = map_texts(texts, sketch, "n_shingles bigint, digest binary, buckets array<bigint>")
+        return working.keep(stored(_groups(stored(sketches, "sketches"), texts, verifier), "duplicate-groups"))
 
+
+def _groups(sketches: DataFrame, texts: DataFrame, verifier: "_Verifier") -> DataFrame:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = stored(first_per_group(linkable, ["digest"], ["doc_id"]), "distinct-sets")
     originals = distinct.select("digest", F.col("doc_id").alias("original"))
     copies = join_lookup(linkable.select("digest", "doc_id"), originals, "digest").select("doc_id", "original")
 
     placed = _neighbourhoods(distinct.select(F.explode("buckets").alias("bucket"), "doc_id"))
-    members = _with_texts(placed, texts, block_bytes)
+    members = _with_texts(placed, texts, verifier.block_bytes)
     parents = connected_components(copies.union(verifier.links_within_blocks(members)))
     if (further := verifier.links_across_blocks(members.where("blocks > 1"), parents)) is not None:
         parents = connected_components(parents.union(further))

@@ -22,7 +22,7 @@ from tallyword.llm.ngram_model import Level, NgramModel, Vocabulary, ngrams_of,
 from tallyword.llm.steps import Columns, map_batches, map_groups, on_all_cores, stored
 from tallyword.llm.texts import in_portions
 from tallyword.sources import storage
-from tallyword.sources.workspace import new_folder
+from tallyword.sources.workspace import working_folder
 
 # The discounts of counts 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = 0.5, 1.0, 1.5
@@ -38,13 +38,13 @@ def train_ngram_model(
 ) -> NgramModel:
     """Count all n-grams up to `order` in the column `text`. Null is an empty text, and a repeated row counts again.
 
-    The files go to `model_dir`, which must be new and shared by all executors; by default it is below the checkpoint
-    folder. A shard has about `shard_entries` n-grams at most, which does not change any score.
+    The files go to `model_dir`, which must be new and shared by all executors; by default they are working
+    data. A shard has about `shard_entries` n-grams at most, which does not change any score.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = documents.sparkSession
-    folder = model_dir or new_folder(spark, "ngram-model")
+    folder = model_dir or working_folder(spark, "ngram-model")
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
 
