@@ -24,6 +24,7 @@ from tallyword.sources.workspace import new_folder
 RAW, ANALYTICS = "raw_data", "analytics"
 
 _FEWEST_BUCKETS = 8
+_ONLY_PLACED_LINES = "SEMI JOIN (SELECT /*+ SHUFFLE_HASH */ order_id FROM placed) USING (order_id)"
 _OBJECTS = {
     RAW: [spec.name for spec in (*FACTS, *DIMENSIONS)],
     ANALYTICS: [view.__name__ for view in (*ALL_TIME_VIEWS, *AS_OF_VIEWS)],
@@ -36,7 +37,7 @@ def restaurant_catalog_build(
     data_dir: str,
     out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    bucket_bytes: int = 512 << 20,
+    bucket_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Create the raw tables and the twenty views in the catalog, and report what a new session reads from each.
 
@@ -54,6 +55,7 @@ def restaurant_catalog_build(
 
     line_bytes = estimated_bytes(read_restaurant(spark, data_dir, ORDER_ITEMS.name))
     buckets = max(min(spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS), math.ceil(line_bytes / bucket_bytes))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     def load(spec: TableSpec) -> None:
         rows = spec.conform(read_restaurant(spark, data_dir, spec.name))
@@ -89,8 +91,8 @@ def _view_definitions(as_of: date) -> list[str]:
         "analytics",
         sales_of_one_month=script("recent_sales", months=1),
         sales_of_three_months=script("recent_sales", months=3),
-        totals_of_all_time=script("line_totals", period="true"),
-        totals_of_this_month=script("line_totals", period=this_month),
+        totals_of_all_time=script("line_totals", period="true", narrowing=""),
+        totals_of_this_month=script("line_totals", period=this_month, narrowing=_ONLY_PLACED_LINES),
     ).split(";\n")[:-1]
 
 

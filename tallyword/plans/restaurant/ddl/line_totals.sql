@@ -5,8 +5,8 @@ WITH placed AS (
     WHERE status = 'Completed' AND $period
     GROUP BY ALL
 ), sold AS (
-    SELECT /*+ SHUFFLE_HASH(placed) */ order_id, sum(line_total) AS revenue, sum(quantity * unit_cost) AS cogs
-    FROM raw_data.order_items SEMI JOIN placed USING (order_id)
+    SELECT order_id, sum(line_total) AS revenue, sum(quantity * unit_cost) AS cogs
+    FROM raw_data.order_items $narrowing
     GROUP BY order_id
 )
 SELECT location_id, month, sum(revenue * order_rows)::DECIMAL(38,2) AS total_revenue,
