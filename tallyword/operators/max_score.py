@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.operators.joins import join_lookup, join_salted, union_all
-from tallyword.operators.partitioning import side_by_side
 from tallyword.operators.ranking import top_per_group
 from tallyword.sources.workspace import materialize
 
@@ -42,15 +41,8 @@ class WeightedDocuments:
 
         `where` compares attributes with further columns of the searches. Ties go to the lower key.
         """
-        blocks = materialize(self._blocks(), "term-blocks")
-        ordered = materialize(_ordered_terms(searches, blocks), "search-terms")
-        asking, waiting = side_by_side(
-            searches.sparkSession,
-            [
-                lambda: materialize(_with_term_lists(searches, ordered), "searches"),
-                lambda: materialize(_bounded_blocks(ordered, blocks), "search-blocks"),
-            ],
-        )
+        plans = materialize(_plans(searches, self._blocks()), "search-plans")
+        asking, waiting = plans.drop("blocks"), plans.select("_search", F.inline("blocks"))
         hits, depth = [], _FIRST_ROWS_PER_HIT * limit
         while True:
             is_next = F.col("rows_before") < depth
@@ -59,9 +51,8 @@ class WeightedDocuments:
             order = [F.round("score", PLACES).desc(), self.key]
             hits = [materialize(top_per_group(merged, ["_search"], order, limit, "hit_rank"), "hits")]
             waiting, depth = waiting.where(~is_next), depth * _GROWTH
-            if not waiting.isEmpty():
-                waiting = materialize(_still_in_reach(waiting, hits[0].where(F.col("hit_rank") == limit)), "blocks")
-            if waiting.isEmpty():
+            last_hits = hits[0].where(F.col("hit_rank") == limit)
+            if waiting.isEmpty() or (waiting := materialize(_still_in_reach(waiting, last_hits), "blocks")).isEmpty():
                 return hits[0].select("search_id", "hit_rank", self.key, "score", *self.attributes)
 
     def scored(self, blocks: DataFrame, searches: DataFrame, where: Column) -> DataFrame:
@@ -78,34 +69,36 @@ class WeightedDocuments:
         return postings.withColumn("block", F.floor(F.col("weight") * _BLOCKS_PER_UNIT))
 
     def _blocks(self) -> DataFrame:
-        """Per term and block: its size, the most that it adds to a score, and the term's rarity."""
-        figures = F.count("*").alias("size"), F.max("weight").alias("most")
+        """Per term and block: its size, the `most` that it adds to a score, and the term's rarity and `top`."""
+        figures, same_term = (F.count("*").alias("size"), F.max("weight").alias("most")), Window.partitionBy("term")
         blocks = self._postings().groupBy("term", "block").agg(*figures)
-        counted = blocks.withColumn("documents_with_term", F.sum("size").over(Window.partitionBy("term")))
-        weighed = counted.withColumn("rarity", self.rarity)
-        return weighed.select("term", "block", "size", (F.col("most") * F.col("rarity")).alias("most"), "rarity")
-
-
-def _ordered_terms(searches: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each search's known terms: their place, and the most that all `later` ones can add."""
-    terms = blocks.groupBy("term", "rarity").agg(F.max("most").alias("most"))
-    wanted = join_salted(searches.select("_search", F.explode("terms").alias("term")), terms, "term")
-    in_order = Window.partitionBy("_search").orderBy(F.desc("most"), "term")
-    later = F.sum("most").over(Window.partitionBy("_search")) - F.sum("most").over(in_order)
-    return wanted.withColumns({"place": F.row_number().over(in_order), "later": later}).drop("most")
+        counted = blocks.withColumn("documents_with_term", F.sum("size").over(same_term))
+        weighed = counted.withColumns({"rarity": self.rarity, "top": F.max("most").over(same_term)})
+        return weighed.selectExpr("term", "block", "size", "rarity", "most * rarity AS most", "top * rarity AS top")
 
 
-def _with_term_lists(searches: DataFrame, ordered: DataFrame) -> DataFrame:
-    lists = ordered.groupBy("_search").agg(F.sort_array(F.collect_list(F.struct("place", "term", "rarity"))))
-    return searches.drop("terms").join(lists.toDF("_search", "terms"), "_search")
+def _plans(searches: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each search with its known `terms` in order, and their `blocks`.
 
-
-def _bounded_blocks(ordered: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each search's blocks with the `bound` on their scores, and how many rows its more promising blocks hold."""
-    bounded = join_lookup(ordered, blocks.drop("rarity"), "term").withColumn("bound", F.col("most") + F.col("later"))
-    best_first = Window.partitionBy("_search").orderBy(F.desc("bound"), "term", "block")
-    rows_before = F.sum("size").over(best_first) - F.col("size")
-    return bounded.select("_search", "term", "block", "size", "bound", rows_before.alias("rows_before"))
+    A block has the bound on its scores, and the number of rows in the search's more promising ones.
+    """
+    own = F.struct(*searches.drop("_search", "terms").columns).alias("own")
+    wanted = join_salted(searches.select("_search", own, F.explode("terms").alias("term")), blocks, "term")
+    is_top, search = F.col("most") == F.col("top"), Window.partitionBy("_search")
+    tops = F.sum(F.when(is_top, F.col("top")))
+    later_terms = tops.over(search) - tops.over(search.orderBy(F.desc("top"), "term"))
+    rows_before = F.sum("size").over(search.orderBy(F.desc("bound"), "term", "block")) - F.col("size")
+    return (
+        wanted.withColumn("bound", F.col("most") + later_terms)
+        .withColumn("rows_before", rows_before)
+        .groupBy("_search")
+        .agg(
+            F.first("own").alias("own"),
+            F.sort_array(F.collect_set(F.struct(-F.col("top"), "term", "rarity"))).alias("terms"),
+            F.collect_list(F.struct("term", "block", "size", "bound", "rows_before")).alias("blocks"),
+        )
+        .select("_search", "own.*", "terms", "blocks")
+    )
 
 
 def _still_in_reach(blocks: DataFrame, last_hits: DataFrame) -> DataFrame:
