@@ -1,4 +1,4 @@
-"""A classifier for a few labels as a Spark ML pipeline: hashed words and word pairs, and naive Bayes.
+"""A classifier for a few labels as a Spark ML pipeline: hashed words and naive Bayes.
 
 Its size does not depend on the data, so it travels to the tasks, and predicting shuffles nothing. What is saved is a
 plain PipelineModel from the column `text` to `predicted_label`, which any Spark program can load.
@@ -10,7 +10,7 @@ from functools import cached_property, partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +24,6 @@ MAX_LABELS, FEATURES = 256, 1 << 16
 
 _SMOOTHINGS = (1.0, 0.3, 0.05)
 _VALIDATION_SEED = 1
-_CUES = rf"""
-SELECT *, concat(words, transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))) AS cues
-FROM (SELECT *, regexp_extract_all(lower(coalesce(text, '')), r'{WORD}', 0) AS words FROM __THIS__)
-"""
 
 
 @dataclass(frozen=True)
@@ -45,7 +41,7 @@ class LabelPipeline:
 
         Raises ValueError for more than MAX_LABELS labels, for which there is TextClassifier.
         """
-        spark = examples.sparkSession
+        spark, examples = examples.sparkSession, examples.dropna(subset=[text, label])
         counted = examples.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS + 1)
         labels = [name for name, _ in counted.collect()]
         if len(labels) > MAX_LABELS:
@@ -56,9 +52,9 @@ class LabelPipeline:
         number = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1.0
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
         rows = distinct_examples(examples, text, label).withColumn("label", number).withMetadata("label", classes)
-        hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=FEATURES, binary=True)
-        featurizing = [SQLTransformer(statement=_CUES), hashing]
-        with cached(PipelineModel(featurizing).transform(spread(rows)).drop("words", "cues")) as hashed:
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+        featurizing = [RegexTokenizer(inputCol="text", outputCol="words", pattern=WORD, gaps=False), hashing]
+        with cached(PipelineModel(featurizing).transform(spread(rows)).drop("words")) as hashed:
             scores = side_by_side(spark, [partial(_validation_accuracy, hashed, value) for value in _SMOOTHINGS])
             naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
             fitted = Pipeline(stages=[_bayes(_SMOOTHINGS[scores.index(max(scores))]), naming]).fit(hashed)
@@ -74,8 +70,9 @@ class LabelPipeline:
         """Add the likeliest label of each text; null for null, or if there was nothing to learn from."""
         if not self.labels:
             return rows.withColumn(output, self.most_common)
-        predicted = self._model.transform(rows.select(F.struct("*").alias("row"), F.col(text).alias("text")))
-        return predicted.select("row.*", F.when(F.isnotnull("text"), F.col("predicted_label")).alias(output))
+        texts = rows.select(F.struct("*").alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+        predicted = F.when(F.col("row")[text].isNotNull(), F.col("predicted_label"))
+        return self._model.transform(texts).select("row.*", predicted.alias(output))
 
     @cached_property
     def _model(self) -> PipelineModel:
