@@ -85,10 +85,8 @@ def approximately_nearest(
     given again only for the same corpus, `k` and `apart`.
     """
     spark, block_rows = corpus.sparkSession, max(1, block_values // width)
-
-    def indexed() -> CodedIndex | None:
-        tree = CellTree.of(corpus, width, k, cell_rows, block_rows, index_dir, apart and apart.corpus)
-        return CodedIndex.of(tree, apart, index_dir) if len(tree.centres) else None
+    indexed = partial(CodedIndex.of, corpus, width, k, cell_rows, block_rows, apart, index_dir)
+    search_exactly = partial(nearest, corpus=corpus, k=k, width=width, block_values=block_values, apart=apart)
 
     def sampled() -> tuple[DataFrame, int, DataFrame, DataFrame]:
         everyone = materialize(packed_vectors(questions, width), "questions")
@@ -96,7 +94,6 @@ def approximately_nearest(
         some = materialize(sample_of_size(everyone, id_columns(questions), measured_questions, count), "questions")
         return everyone, count, some, materialize(search_exactly(some), "best-hits")
 
-    search_exactly = partial(nearest, corpus=corpus, k=k, width=width, block_values=block_values, apart=apart)
     index, (everyone, total, sample, best) = side_by_side(spark, [indexed, sampled])
     probes = index and _probes_for(index.tree, sample, best, (1 + min_recall) / 2)
     if not probes:

@@ -17,14 +17,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tallyword.functions.draws import Draws
 from tallyword.functions.vectors import EMBEDDING, id_columns, packed, packed_schema, repacked, to_list_array, unpacked
-from tallyword.operators.cells import (
-    SAMPLE_ROWS,
-    centre_table,
-    fit_centres,
-    nearest_centres,
-    scorable_pieces,
-    seed_centres,
-)
+from tallyword.operators.cells import SAMPLE_ROWS, centre_table, fit_centres, nearest_centres, scorable_pieces
 from tallyword.operators.joins import join_lookup
 from tallyword.operators.ranking import top_per_group
 from tallyword.operators.tiles import compare_in_tiles
@@ -57,7 +50,7 @@ class CellTree:
     def of(
         cls,
         corpus: DataFrame,
-        width: int,
+        centres: np.ndarray,
         copies: int,
         cell_rows: int,
         block_rows: int,
@@ -69,11 +62,7 @@ class CellTree:
         That many remain even without the rows of any one value in the column `group`. With a `folder`, every step is
         stored there, and is read back instead of being taken again.
         """
-        step = partial(kept_rows, corpus.sparkSession, folder)
-        centres = kept_matrix(corpus.sparkSession, folder, "centres", partial(_top_centres, corpus, width))
-        if not len(centres):
-            return cls(centres, corpus.limit(0), [], [], block_rows)
-
+        step, width = partial(kept_rows, corpus.sparkSession, folder), centres.shape[1]
         placed = step("level-0", partial(with_nearest_cells, corpus, centres, 1))
         tree = cls(centres, placed, [], [], block_rows)
         for level in range(1, _MAX_SPLITS + 1):
@@ -101,6 +90,11 @@ class CellTree:
         return asked
 
 
+def top_centres(sample: np.ndarray, rows: int) -> np.ndarray:
+    """The centres for a corpus of that many rows, from some of its unit vectors in random order."""
+    return fit_centres(sample, min(math.isqrt(rows), FAN_OUT)) if len(sample) else sample
+
+
 def kept_rows(spark: SparkSession, folder: str | None, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
     """Store `rows`, unless the `folder` of an index has them already."""
     if not folder:
@@ -155,11 +149,6 @@ def descend(routed: DataFrame, parts: DataFrame, count: int, width: int, block_r
     return compare_in_tiles(routed, parts, route_on, routed.schema, block_rows, FAN_OUT)
 
 
-def _top_centres(corpus: DataFrame, width: int) -> np.ndarray:
-    rows = corpus.where(F.array_size(EMBEDDING) == width).count()
-    return seed_centres(corpus, width, max(1, min(math.isqrt(rows), FAN_OUT)), rows=rows)
-
-
 def _per_split(probes: int) -> int:
     """Probes multiply from level to level, so a split gets fewer than the top."""
     return math.ceil(0.75 * probes)

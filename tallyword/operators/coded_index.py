@@ -7,7 +7,7 @@ A question travels there once, however many of those parts it probes. Only its s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.functions.draws import Draws
-from tallyword.functions.vectors import EMBEDDING, id_columns, unpacked
-from tallyword.operators.cell_tree import FAN_OUT, CellTree, kept_matrix, kept_rows
+from tallyword.functions.vectors import EMBEDDING, id_columns, unit_vectors, unpacked
+from tallyword.operators.cell_tree import FAN_OUT, CellTree, kept_matrix, kept_rows, top_centres
 from tallyword.operators.cells import SAMPLE_ROWS
 from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.nearest import Apart, as_candidates, candidate_columns, ranked
+from tallyword.operators.partitioning import in_groups, side_by_side
 from tallyword.operators.product_codes import ProductQuantizer, part_width
 from tallyword.operators.ranking import top_per_group
 from tallyword.operators.sampling import sample_of_size
@@ -35,7 +36,7 @@ _FEWEST_QUESTIONS_IN_A_TILE = 256
 
 @dataclass(frozen=True)
 class CodedIndex:
-    """A `tree` that is not empty, and for each of its levels the `codes` of the rows that stay there."""
+    """A `tree` of cells, and for each of its levels the `codes` of the rows that stay there."""
 
     tree: CellTree
     quantizer: ProductQuantizer
@@ -43,17 +44,39 @@ class CodedIndex:
     apart: Apart | None
 
     @classmethod
-    def of(cls, tree: CellTree, apart: Apart | None = None, folder: str | None = None) -> "CodedIndex":
-        """Fit the codebooks to a sample of fixed size, and code every row. Both are kept in any `folder`."""
-        spark, width = tree.placed.sparkSession, tree.centres.shape[1]
-
-        def fitted() -> np.ndarray:
-            sample = sample_of_size(tree.placed, id_columns(tree.placed), SAMPLE_ROWS).select(EMBEDDING).toArrow()
-            codebooks = ProductQuantizer.fit(unpacked(sample, width)).codebooks
+    def of(
+        cls,
+        corpus: DataFrame,
+        width: int,
+        k: int,
+        cell_rows: int,
+        block_rows: int,
+        apart: Apart | None = None,
+        folder: str | None = None,
+    ) -> "CodedIndex | None":
+        """Fit centres and codebooks to one sample of fixed size, then place and code every row; None without rows.
+
+        With a `folder`, every step is stored there, and is read back instead of being taken again.
+        """
+        spark = corpus.sparkSession
+
+        @cache
+        def sample() -> tuple[np.ndarray, int]:
+            present = corpus.where(F.array_size(EMBEDDING) == width)
+            rows = present.count()
+            drawn = sample_of_size(present, id_columns(corpus), SAMPLE_ROWS, rows)
+            return unit_vectors(drawn.select(EMBEDDING).toArrow(), width)[1], rows
+
+        def fit_codebooks() -> np.ndarray:
+            codebooks = ProductQuantizer.fit(sample()[0]).codebooks
             return codebooks.reshape(len(codebooks), -1)
 
-        words = kept_matrix(spark, folder, "codebooks", fitted).astype(np.float32)
-        quantizer = ProductQuantizer(words.reshape(len(words), -1, part_width(width)))
+        centres = kept_matrix(spark, folder, "centres", lambda: top_centres(*sample()))
+        if not len(centres):
+            return None
+        place = partial(CellTree.of, corpus, centres, k, cell_rows, block_rows, folder, apart and apart.corpus)
+        tree, words = side_by_side(spark, [place, partial(kept_matrix, spark, folder, "codebooks", fit_codebooks)])
+        quantizer = ProductQuantizer(words.astype(np.float32).reshape(len(words), -1, part_width(width)))
 
         def coded(members: DataFrame) -> DataFrame:
             rows = members.select(_key(members, "_row"), *_tile_columns(apart and apart.corpus), EMBEDDING)
@@ -87,7 +110,7 @@ class CodedIndex:
         wanted = pairs.groupBy(batch.alias("_batch"), "_row").agg(F.collect_list("_question").alias("_questions"))
         fetched = join_lookup(corpus.select("*", _key(corpus, "_row")), materialize(wanted, "shortlists"), "_row")
         asking = questions.select("*", _key(questions, "_question")).withColumn("_batch", batch)
-        together = asking.groupBy("_batch").cogroup(fetched.drop("_row").groupBy("_batch"))
+        together = in_groups(asking, "_batch").cogroup(in_groups(fetched.drop("_row"), "_batch"))
         columns = candidate_columns(questions, corpus)
         candidates = together.applyInArrow(lambda asked, rows: _cosines(asked, rows, width), columns)
         return ranked(candidates, questions, corpus, k)

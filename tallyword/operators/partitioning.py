@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 _MIN_BYTES_PER_TASK = 32 << 10
 
@@ -38,6 +38,11 @@ def spread(rows: DataFrame, bytes_per_core: int = 64 << 20) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)))
 
 
+def in_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for work that is out of all proportion to their bytes, by which Spark would merge their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of one block. Lost partitions are recomputed."""

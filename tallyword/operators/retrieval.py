@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.vectors import EMBEDDING
 from tallyword.models.embedding import Embedder, embedding_udf
+from tallyword.operators.approximate import approximately_nearest
 from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_salted
 from tallyword.operators.nearest import nearest
@@ -71,13 +72,17 @@ class Passages:
     source_separator: str
     passage: Column
 
-    def retrieve(self, questions: DataFrame, key: str, hits: int) -> DataFrame:
-        """`questions` (`key`, question) with the `sources` and `context` of their nearest rows; '' without any."""
+    def retrieve(self, questions: DataFrame, key: str, hits: int, min_recall: float | None = None) -> DataFrame:
+        """`questions` (`key`, question) with the `sources` and `context` of their nearest rows; '' without any.
+
+        Every question is compared with every row, unless `min_recall` says what share of the hits must be the nearest.
+        """
         _require_embedder(self.table, self.embedder)
         corpus = self.table.read()
         asked = questions.select(key, embedding_udf(self.embedder)("question").alias(EMBEDDING))
+        search = asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width
         # Stored hits have a known size, which lets Spark fetch their texts without shuffling the corpus.
-        found = materialize(nearest(asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width), "hits")
+        found = approximately_nearest(*search, min_recall).hits if min_recall else materialize(nearest(*search), "hits")
         texts = corpus.select(*self.ids, self.source.alias("source"), self.passage.alias("passage"))
         in_rank_order = F.sort_array(F.collect_list(F.struct("hit_rank", "source", "passage")))
         contexts = join_salted(found, texts, self.ids).groupBy(key).agg(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyword.functions.vectors import id_columns
 from tallyword.operators.joins import join_lookup
+from tallyword.operators.partitioning import in_groups
 from tallyword.sources.workspace import materialize
 
 _TILE = ["cell", "left_block", "right_block"]
@@ -39,13 +40,12 @@ def compare_in_tiles(
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         sizes = grid.withColumn("count", F.col(f"{own}s") * block_rows[own])
-        return (
+        dealt = (
             join_lookup(by_cell(side), grid, "cell", rows_per_key=sizes)
             .withColumn(own, F.pmod(F.xxhash64(*id_columns(side)), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*side.drop("cells").columns, *_TILE)
-            .groupBy(*_TILE)
         )
+        return in_groups(dealt.select(*side.drop("cells").columns, *_TILE), *_TILE)
 
     def compare_tile(from_left: pa.Table, from_right: pa.Table) -> pa.Table:
         return compare(from_left.drop_columns(_TILE), from_right.drop_columns(_TILE))

@@ -105,11 +105,15 @@ def rag_book_answer(
     embedder: Embedder = HASHING_EMBEDDER,
     model: str = "best-excerpt",
     completer: Completer = STAND_INS,
+    min_recall: float | None = None,
 ) -> DataFrame:
-    """Answer `questions` (question_id, question), by default the hand-kept ones, from their nearest book pages."""
+    """Answer `questions` (question_id, question), by default the hand-kept ones, from their nearest book pages.
+
+    For more questions than can be compared with every page, give the `min_recall` that their pages must reach.
+    """
     if questions is None:
         questions = read_list(spark, data_dir, "question", question_id="code", question="name")
-    retrieved = book_library(spark, data_dir, out_dir, embedder).retrieve(questions, "question_id", hits)
+    retrieved = book_library(spark, data_dir, out_dir, embedder).retrieve(questions, "question_id", hits, min_recall)
     return answer_in_context(retrieved, template, model, completer, reply_store(out_dir))
 
 

@@ -134,3 +134,9 @@ def test_a_page_gets_as_many_links_as_other_books_have_pages(spark, tmp_path):
     files = {"books/long.txt": "\f".join(f"page w{number}" for number in range(200)), "books/short.txt": "one\f?\ftwo"}
     links = books.related_book_pages(spark, write_inputs(tmp_path, stage_files=stage(files)))
     assert rows_of(links.groupBy("doc_path").count()) == [("books/long.txt", 200 * 2), ("books/short.txt", 2 * 3)]
+
+
+def test_questions_can_be_answered_from_approximately_nearest_pages(spark, small_data, tmp_path):
+    exact, rough = (books.rag_book_answer(spark, small_data, str(tmp_path), min_recall=least) for least in (None, 0.9))
+    pairs = zip(rows_of(exact, "question_id", "sources"), rows_of(rough, "question_id", "sources"), strict=True)
+    assert np.mean([page in found.split(";") for (_, best), (_, found) in pairs for page in best.split(";")]) >= 0.9
