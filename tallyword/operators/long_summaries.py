@@ -48,22 +48,26 @@ def summarize_in_rounds(
     texts = spread(rows.select(key, text)).select(key, F.explode(F.array(sentences)).alias("sentences"))
     counts = F.size("sentences").alias("sentence_count"), F.lit(0).alias("rounds"), F.lit(0).alias("chunk_count")
     unread = F.when(F.size("sentences") > 0, F.array_join("sentences", "\n")).alias("unread")
-    states = [materialize(texts.select(key, *counts, F.lit("").alias("summary"), unread), "sentences")]
+    states = [_stored(texts.select(key, *counts, F.lit("").alias("summary"), unread))]
 
     for number in count(1):
         unfinished = states[-1].where(F.isnotnull("unread"))
         if unfinished.isEmpty():
-            return union_all(states).where(F.isnull("unread")).drop("unread")
+            return union_all(states).where(F.isnull("unread")).drop("unread", "length")
         with WorkingData() as working:
             # The longest run of whole lines that fits, if each takes its length and one more.
             packed = F.regexp_extract_all("unread", F.lit(rf"(?s)(.{{1,{room - 1}}})(?:\n|\z)"), 1)
-            sized = unfinished.withColumn("length", F.length("unread"))
-            chunks = sized.select(key, "sentence_count", "chunk_count", "length", F.posexplode(packed))
+            chunks = unfinished.select(key, "sentence_count", "chunk_count", "length", F.posexplode(packed))
             answered = completer.complete(materialize(chunks, "chunks"), chat("col", instruction), call, store=store)
-            state = working.keep(materialize(_gathered(answered, key, number, longest), "summaries"))
-        if stuck := state.where(F.length("unread") >= F.col("length")).select(key).first():
+            state = working.keep(_stored(_gathered(answered, key, number, longest)))
+        if stuck := state.where(F.col("length") >= F.col("length_before")).select(key).first():
             raise CompletionError(f"the summaries of {stuck[key]!r} are no shorter than what they summarize")
-        states.append(state.drop("length"))
+        states.append(state.drop("length_before"))
+
+
+def _stored(texts: DataFrame) -> DataFrame:
+    """The length is stored too, or Spark might count a text's characters again for each of its chunks."""
+    return materialize(texts.withColumn("length", F.length("unread")), "summaries")
 
 
 def _cut(sentences: Column, longest: int) -> Column:
@@ -80,13 +84,14 @@ def _gathered(answered: DataFrame, key: str, number: int, longest: int) -> DataF
     texts = answered.groupBy(key, "sentence_count", "chunk_count", "length").agg(
         F.count("*").alias("chunks"), F.array_join(in_order, "\n").alias("kept")
     )
-    is_done = F.col("chunks") == 1
+    is_done, on_one_line = F.col("chunks") == 1, F.array_join(F.array_remove(F.split("kept", "\n"), ""), " ")
+    unread = F.array_join(_cut(F.split("kept", _SENTENCE_BREAK), longest), "\n")
     return texts.select(
         key,
         "sentence_count",
         F.lit(number).alias("rounds"),
         (F.col("chunk_count") + F.col("chunks")).cast("int").alias("chunk_count"),
-        F.when(is_done, F.array_join(F.array_remove(F.split("kept", "\n"), ""), " ")).alias("summary"),
-        F.when(~is_done, F.array_join(_cut(F.split("kept", _SENTENCE_BREAK), longest), "\n")).alias("unread"),
-        "length",
-    ).withColumns({"summary": F.coalesce("summary", F.lit("")), "unread": F.nullif("unread", F.lit(""))})
+        F.when(is_done, on_one_line).otherwise("").alias("summary"),
+        F.when(~is_done, F.nullif(unread, F.lit(""))).alias("unread"),
+        F.col("length").alias("length_before"),
+    )
