@@ -4,6 +4,10 @@ All bits of a key lie in one 64-bit word (Putze et al., 2007), so adding keys is
 testing one is a single lookup.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +15,23 @@ _BITS_PER_KEY = 4
 _WORDS_PER_ROW = 16
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str, filter_bytes: int) -> DataFrame:
+def possibly_among(
+    rows: DataFrame, keys: DataFrame, key: str, filter_bytes: int, ranges: Sequence[tuple] = ()
+) -> DataFrame:
     """All `rows` whose `key` is among the `keys`, and some others. Neither a job is run nor `rows` shuffled.
 
     What is broadcast holds `filter_bytes` of bits, however many keys there are. Of the other rows, about 0.5% pass at
-    two bytes per key, 3% at one and 18% at a half.
+    two bytes per key, 3% at one and 18% at a half. All keys within the `ranges`, each a first and a last key, count as
+    a single one. So they take up no room, and the other rows there pass with them.
     """
     filter_rows = max(1, filter_bytes // (8 * _WORDS_PER_ROW))
+    value = F.col(key).cast(rows.schema[key].dataType)
+    in_a_range = reduce(or_, (value.between(first, last) for first, last in ranges), F.lit(False))
 
     def hashed(table: DataFrame) -> DataFrame:
         bits = (f"shiftleft(1L, int(shiftright(_hash, {6 * number}) & 63))" for number in range(_BITS_PER_KEY))
         place = f"shiftrightunsigned(_hash, {6 * _BITS_PER_KEY})"
-        return table.withColumn("_hash", F.xxhash64(F.col(key).cast(rows.schema[key].dataType))).selectExpr(
+        return table.withColumn("_hash", F.when(in_a_range, 0).otherwise(F.xxhash64(value))).selectExpr(
             "*",
             f"{place} DIV {_WORDS_PER_ROW} % {filter_rows} AS _row",
             f"int({place} % {_WORDS_PER_ROW}) AS _word",

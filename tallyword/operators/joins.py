@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyword.operators.bloom import possibly_among
+from tallyword.operators.key_ranges import dense_ranges
 from tallyword.operators.partitioning import estimated_bytes, fits_broadcast
 
 HOT_KEY_ROWS = 20_000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 # Below this many of the hottest keys per task, no key can hold more than a quarter of a task's fair share.
 _SALTED_KEYS_PER_TASK = 4
-_MIN_FILTER_BYTES = 64 << 10
+_MIN_FILTER_BYTES, _FILTER_BYTES_PER_KEY = 64 << 10, 2
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -31,14 +32,18 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, max_filter_bytes:
     """`rows` less those that can be seen, without shuffling them, not to have one of the keys of `wanted`.
 
     Keys under the session's broadcast threshold filter exactly. More of them go into a Bloom filter as large as their
-    files, up to `max_filter_bytes`; by default that holds back 97% of the other rows for 130 million keys, and less
-    beyond. Their range reaches the scan as well. The caller still has to join.
+    files, up to `max_filter_bytes`. If they are too many even for that, the stretches in which most rows are wanted
+    pass whole, and the filter holds only the keys outside those. The range of all keys reaches the scan as well. The
+    caller still has to join.
     """
     keys = wanted.select(key)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
     in_range = rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
-    return possibly_among(in_range, keys, key, min(max_filter_bytes, max(_MIN_FILTER_BYTES, estimated_bytes(keys))))
+    filter_bytes = max(_MIN_FILTER_BYTES, estimated_bytes(keys))
+    is_overfull = filter_bytes > max_filter_bytes and _FILTER_BYTES_PER_KEY * keys.count() > max_filter_bytes
+    ranges = dense_ranges(rows, keys, key) if is_overfull else []
+    return possibly_among(in_range, keys, key, min(filter_bytes, max_filter_bytes), ranges)
 
 
 def join_lookup(

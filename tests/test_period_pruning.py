@@ -1,10 +1,13 @@
 """Views of a recent period read and shuffle little else, however many orders that period has."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyword.kpi import menu
+from tallyword.operators import key_ranges
 from tallyword.operators.bloom import possibly_among
 from tallyword.operators.joins import narrowed_to
 from tallyword.plans.restaurant import database, views
@@ -39,6 +42,19 @@ def metric(step, name):
     return step.metrics().apply(name).value()
 
 
+def lines_of_period(period, data_dir):
+    orders = f"SELECT order_id FROM pos_orders WHERE status = 'Completed' AND {period}"
+    return run_sql(f"FROM order_items WHERE order_id IN ({orders})", data_dir).num_rows
+
+
+def lines_let_through(view):
+    """How many lines have passed the filter of a view that has run. That must come before their first shuffle."""
+    [chain] = scans_of(view, "line_total")
+    names = [step.nodeName() for step in chain]
+    assert names.index("BroadcastHashJoin") < names.index("Exchange")
+    return metric(chain[names.index("BroadcastHashJoin")], "numOutputRows")
+
+
 @pytest.mark.parametrize("bytes_per_key, false_share", [(2, 0.008), (1, 0.04), (0.001, 1)])
 def test_a_bloom_filter_loses_no_key_and_passes_few_others(spark, bytes_per_key, false_share):
     rows = spark.range(200_000).select(F.format_string("order %d", "id").alias("key"), "id")
@@ -56,12 +72,32 @@ def test_narrowing_runs_no_job_and_no_keys_let_nothing_pass(spark):
 def test_little_more_than_the_period_s_lines_reach_the_shuffle(spark, small_data, name, period):
     view = getattr(views, name)(spark, small_data)
     assert_matches_statement(view, name, small_data)
-    orders = f"SELECT order_id FROM pos_orders WHERE status = 'Completed' AND {period}"
-    matching = run_sql(f"FROM order_items WHERE order_id IN ({orders})", small_data).num_rows
-    [chain] = scans_of(view, "line_total")
-    names = [step.nodeName() for step in chain]
-    assert names.index("BroadcastHashJoin") < names.index("Exchange")
-    assert matching <= metric(chain[names.index("BroadcastHashJoin")], "numOutputRows") < 1.1 * matching
+    assert 1 <= lines_let_through(view) / lines_of_period(period, small_data) < 1.1
+
+
+def test_an_overfull_filter_holds_only_the_keys_outside_dense_stretches(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_SAMPLE_ROWS", 20_000)
+    key = F.when(F.col("id") < 200_000, F.format_string("order %06d", "id")).when(F.col("id") % 9 > 0, "order 1 hot")
+    rows = spark.range(320_000).select(key.alias("key"), "id")
+    in_a_stretch = "(id BETWEEN 50000 AND 59999 OR id >= 170000) AND id % 20 > 0"
+    is_wanted = F.expr(f"id < 200000 AND ({in_a_stretch} OR id % 150 = 1)")
+    passed = dict(narrowed_to(rows, rows.where(is_wanted), "key", 4_096).groupBy(is_wanted).count().collect())
+    assert passed[True] == rows.where(is_wanted).count() and passed[False] < 0.1 * passed[True]
+    assert possibly_among(rows, rows.where(is_wanted), "key", 4_096).count() > 4 * passed[True]
+
+
+def test_scattered_keys_and_empty_tables_have_no_dense_stretch(spark):
+    rows = spark.range(5_000)
+    assert key_ranges.dense_ranges(rows, rows.where("id BETWEEN 64 AND 1023"), "id") == [(64, 1023)]
+    for own, keys in (rows, rows.where("id % 5 = 0")), (rows, rows.limit(0)), (rows.limit(0), rows):
+        assert key_ranges.dense_ranges(own, keys, "id") == []
+
+
+def test_a_view_is_pruned_when_its_orders_are_ten_times_too_many_for_the_filter(spark, small_data, monkeypatch):
+    monkeypatch.setattr(menu, "narrowed_to", partial(narrowed_to, max_filter_bytes=256))
+    view = views.top_items(spark, small_data)
+    assert_matches_statement(view, "top_items", small_data)
+    assert 1 <= lines_let_through(view) / lines_of_period(PERIODS["top_items"], small_data) < 1.25
 
 
 def test_catalog_views_open_only_their_months_and_join_lines_where_they_lie(spark, small_data):
