@@ -30,9 +30,9 @@ class SearchIndex:
     cannot revive them.
 
     An update only adds to the tables, and each new version names the one that it `replaces`. It looks those up once,
-    in the buckets of its keys. Replaced versions are cleared out by `compact`, which no update waits for; see
-    KeyedLog for the last two settings. Postings are committed last and name the version of the documents
-    that they belong to, so readers never see half a change.
+    in the buckets of its keys. Replaced versions are cleared out by `compact`, which an update waits for only if it
+    was stopped halfway; see KeyedLog for the last two settings. Postings are committed last and name the version of
+    the documents that they belong to, so readers never see half a change.
     """
 
     spark: SparkSession
@@ -55,12 +55,18 @@ class SearchIndex:
 
     def update(self, changes: DataFrame, load_id: str) -> None:
         """Apply a batch of changes, which may be late or repeated. Only documents that it changes are indexed."""
+        if self._is_half_compacted():
+            self.compact()
         added = self._table("documents").append(self._measured(self._log.newer(changes, self.version)), load_id)
         self._table("postings").append(self._postings_of(added), load_id, **self._companion())
 
     def compact_if_due(self) -> bool:
-        """Compact, if that has become cheaper than going on without and no update is half done. Says whether it did."""
-        if is_due := self.exists() and self._is_whole() and self._log.compaction_is_due():
+        """Compact, if that was begun or has become cheaper than going on without, and say whether it did.
+
+        It does not while an update is half done.
+        """
+        is_worth_it = self.exists() and self._is_whole() and self._log.compaction_is_due()
+        if is_due := is_worth_it or self._is_half_compacted():
             self.compact()
         return is_due
 
@@ -81,6 +87,12 @@ class SearchIndex:
         """Per term and live document: term, key, version, term_count, length, documents_with_term and `attributes`."""
         return self._annotated(*self._snapshot(), attributes)
 
+    def stored_versions(self) -> DataFrame:
+        """What takes up room, replaced or not. Per version: key, version, is_deleted and its `stored_postings`."""
+        counts = self._table("postings").read().groupBy(self._versioned).agg(F.count("*").alias("stored_postings"))
+        versions = self._table("documents").read().select(*self._versioned, "is_deleted")
+        return versions.join(counts, self._versioned, "full").fillna({"stored_postings": 0})
+
     def search(self, searches: DataFrame, where: Column | None = None, limit: int = 10) -> DataFrame:
         """The best documents for each of `searches` (search_id, search_text), with hit_rank, score and attributes.
 
@@ -125,6 +137,12 @@ class SearchIndex:
     def _is_whole(self) -> bool:
         return self._table("documents").version().loads.keys() == self._table("postings").version().loads.keys()
 
+    def _is_half_compacted(self) -> bool:
+        """The documents then no longer say which postings were replaced, so an update would bring those back."""
+        if not (self.exists() and self._is_whole()):
+            return False
+        return self._table("postings").version().notes["documents"] != self._table("documents").version().number
+
     def _companion(self) -> dict[str, int]:
         return {"documents": self._table("documents").version().number}
 

@@ -52,9 +52,8 @@ def merge_changes(listings: KeyedLog, changes: DataFrame) -> None:
 def listings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the feed into the stored listings batch by batch, in no particular order, and return the live ones."""
     listings = listing_log(spark, out_dir or new_folder(spark, "listings"))
-    changes = read_input(spark, data_dir, "listing_changes")
-    for batch in range(batches):
-        merge_changes(listings, changes.where(F.pmod(F.xxhash64("change_id"), F.lit(batches)) == batch))
+    for changes in _feed_in_batches(spark, data_dir, batches):
+        merge_changes(listings, changes)
     live = latest_versions(listings).where(~F.col("is_deleted"))
     return live.select("listing_id", *live.drop("listing_id", "is_deleted").columns)
 
@@ -72,6 +71,22 @@ def listing_search_index(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def search_index_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Clear the replaced versions out of the search index in `out_dir`, and list what stays stored of each listing.
+
+    Run it between two runs of the index's stream. No hit changes, and a deleted listing stays as a marker without
+    postings. Without an `out_dir`, it works on a new index, to which the feed is first applied in `batches`.
+    """
+    index = listing_index(spark, out_dir or new_folder(spark, "listings"))
+    if not out_dir:
+        for number, changes in enumerate(_feed_in_batches(spark, data_dir, batches)):
+            index.update(searchable(changes), f"batch {number}")
+    index.compact()
+    return index.stored_versions()
+
+
 def listing_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, searches: DataFrame | None = None, limit: int = 10
 ) -> DataFrame:
@@ -86,3 +101,8 @@ def listing_search(
     right_room = F.isnull("wanted_room_type") | (F.col("room_type") == F.col("wanted_room_type"))
     equipped = F.isnull("wanted_amenity") | F.array_contains("amenities", F.col("wanted_amenity"))
     return index.search(searches, right_room & equipped, limit).drop("amenities")
+
+
+def _feed_in_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+    changes = read_input(spark, data_dir, "listing_changes")
+    return [changes.where(F.pmod(F.xxhash64("change_id"), F.lit(batches)) == batch) for batch in range(batches)]

@@ -23,7 +23,7 @@ def start_index_refresh(
     changes that have arrived are applied and the query stops.
 
     No batch waits for compaction. That is done here, before the stream starts, if it is due; so restart a stream that
-    runs for long now and then.
+    runs for long now and then. To choose the time yourself, stop the stream and run `search_index_compaction`.
     """
     index = listing_index(spark, out_dir)
     index.compact_if_due()

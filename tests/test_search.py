@@ -88,6 +88,32 @@ def test_half_an_update_is_invisible_and_can_be_finished(spark, tmp_path, monkey
     assert rows_of(index.postings(), "term") == [("description",), ("new",), ("space",), ("summary",)]
 
 
+def test_an_update_after_half_a_compaction_brings_no_replaced_posting_back(spark, tmp_path, monkeypatch):
+    index, rewrite = catalogue.listing_index(spark, str(tmp_path)), Table.rewrite
+    index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old")])))
+    index.update(catalogue.searchable(feed(spark, [change(2, 1, "new")])), "first")
+
+    def rewrite_or_stop(table, *arguments, **notes):
+        if table.path.endswith("postings"):
+            raise InterruptedError
+        rewrite(table, *arguments, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rewrite", rewrite_or_stop)
+        index.compact()
+    index.update(catalogue.searchable(feed(spark, [change(3, 2, deleted=True)])), "second")
+    assert rows_of(index.postings(), "term") == [("description",), ("new",), ("space",), ("summary",)]
+
+
+def test_the_compaction_job_works_on_the_stored_index_alone(spark, tmp_path):
+    index = catalogue.listing_index(spark, str(tmp_path))
+    index.rebuild(catalogue.searchable(feed(spark, [change(1, 1, "old"), change(2, 2, "barn")])))
+    index.update(catalogue.searchable(feed(spark, [change(3, 1, "new loft"), change(4, 2, deleted=True)])), "batch")
+    current = [(1, 3, False, 5), (2, 4, True, 0)]
+    assert rows_of(index.stored_versions()) == sorted([(1, 1, False, 4), (2, 2, False, 4), *current])
+    assert rows_of(catalogue.search_index_compaction(spark, str(tmp_path / "no feed"), str(tmp_path))) == current
+
+
 @pytest.mark.parametrize("pushed_down_terms", [1_000, 0], ids=["filtered", "joined"])
 def test_filters_narrow_the_hits_but_not_the_weights(spark, tmp_path, monkeypatch, pushed_down_terms):
     monkeypatch.setattr(search, "_MAX_PUSHED_DOWN_TERMS", pushed_down_terms)

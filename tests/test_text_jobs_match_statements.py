@@ -30,6 +30,7 @@ SAME_NAME = [
     review.invoice_review_queue,
     catalogue.listing_search_index,
     catalogue.listing_search,
+    catalogue.search_index_compaction,
     texts.bulk_complete,
     texts.summarize_documents,
     texts.json_key_profile,
