@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallyword.functions.columns import ColumnOrName, as_column
 from tallyword.llm.midstates import FAN_OUT, Subtree, fold, height, path_from_proof
 from tallyword.llm.steps import Columns, map_groups, on_all_cores, stored
-from tallyword.operators.joins import join_lookup
+from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.numbering import number_in_order
 from tallyword.session import ship_package
 from tallyword.sources import storage
@@ -151,6 +151,37 @@ class Manifest:
         recorded = self._tier(0).select("doc_id", "digest")
         return _hashed(copy, self.fields).exceptAll(recorded).withColumnRenamed("digest", "leaf")
 
+    def prove(self, chosen: DataFrame) -> DataFrame:
+        """doc_id, leaf, slots and siblings of each leaf whose doc_id is in `chosen`, as `verify_proof` takes them.
+
+        No text is needed, and of the leaves only those in their tiles are hashed. Null is an id like any other, a
+        repeated one counts once, and an unknown one gives no row.
+        """
+        ids = chosen.select(_framed(F.col("doc_id").cast("bigint")).alias("id"), F.lit(True).alias("is_chosen"))
+        leaves = _in_tiles(self._tier(0), self.tile_levels).withColumn("id", _framed("doc_id"))
+        marked = join_lookup(leaves, stored(ids.distinct(), "chosen-ids"), "id", "left")
+        tiles = stored(marked.where("is_chosen").select(_TILE).distinct(), "chosen-tiles")
+        near = join_lookup(marked, tiles, _TILE).drop("id", "tile").withColumn("replacement", _no_digest())
+        proved = self._descend(near, join_lookup(self._proofs(1), tiles, _TILE)).where("is_chosen")
+        return proved.select("doc_id", F.col("digest").alias("leaf"), "slots", "siblings")
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """How this dataset differs from an `earlier` one: doc_id, leaf and rows_added, negative for rows that went.
+
+        An altered row is one that went and one that was added. No text is needed, and tiles with the same hash in both
+        manifests cancel out before any leaf is compared. An insertion shifts the later tiles of its section only.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("the two manifests hash different fields")
+        sides = {1: self, -1: earlier}.items()
+        tops = (own._tier(1).select(F.lit(side).alias("side"), *own._tile_below(1), "digest") for side, own in sides)
+        leaves = (_in_tiles(own._tier(0), own.tile_levels).withColumn("side", F.lit(side)) for side, own in sides)
+        figures = F.sum("side").alias("surplus"), F.min(F.struct("side", *_TILE)).alias("first")
+        unmatched = union_all(tops).groupBy("digest").agg(*figures).where("surplus != 0").select("first.*", "surplus")
+        differing = join_lookup(union_all(leaves), stored(unmatched, "changed-tiles"), ["side", *_TILE])
+        net = differing.groupBy("doc_id", F.col("digest").alias("leaf")).agg(F.sum("surplus").alias("rows_added"))
+        return net.where("rows_added != 0")
+
     def _tier(self, number: int) -> DataFrame:
         columns = _NODE if number else f"{_NODE}, doc_id bigint, section string"
         return self.spark.read.schema(columns).parquet(f"{self.folder}/tier-{number}")
@@ -161,10 +192,13 @@ class Manifest:
         if tier == self.tiers - 1:
             proofs = nodes.selectExpr("*", "array()::ARRAY<TINYINT> AS slots", "array()::ARRAY<STRING> AS siblings")
         else:
-            proofs = self._descend(nodes.withColumn("replacement", F.lit(None).cast("string")), self._proofs(tier + 1))
+            proofs = self._descend(nodes.withColumn("replacement", _no_digest()), self._proofs(tier + 1))
+        return proofs.select(*self._tile_below(tier), "slots", "siblings")
+
+    def _tile_below(self, tier: int) -> list[Column]:
         # A subroot's position in the top tree, which is tree 0, is the number of its own tree.
         tree, tile = ("position", "tree") if tier == self.section_tiers else ("tree", "position")
-        return proofs.select(F.col(tree).alias("tree"), F.col(tile).alias("tile"), "slots", "siblings")
+        return [F.col(tree).alias("tree"), F.col(tile).alias("tile")]
 
     def _descend(self, nodes: DataFrame, above: DataFrame, inherited: Sequence[str] = ()) -> DataFrame:
         """The part of a proof that lies above a tile travels once to that tile, not once with each of its nodes."""
@@ -180,6 +214,10 @@ def _framed(field: ColumnOrName) -> Column:
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
+def _no_digest() -> Column:
+    return F.lit(None).cast("string")
+
+
 def _hashed(documents: DataFrame, fields: Sequence[str], *further: Column) -> DataFrame:
     rows = on_all_cores(documents.select(F.col("doc_id").cast("bigint"), *further, F.struct(*fields).alias("row")))
     return rows.withColumn("digest", leaf_hash([F.col("row")[field] for field in fields])).drop("row")

@@ -1,5 +1,6 @@
 """The manifest against a tree that is hashed level by level in memory. Altered rows are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -99,6 +100,36 @@ def test_a_stored_manifest_finds_what_was_changed_removed_and_added(spark, tmp_p
     assert not verify_proof(audited[1].leaf, audited[0].slots, audited[0].siblings, root)
 
 
+RELEASE = [
+    *((number, f"text {number}", "en" if number % 4 else None, "web", 6) for number in range(80)),
+    *[(7, "copied", "de", "web", 6)] * 24,
+    (None, None, None, None, None),
+]
+
+
+@pytest.fixture(scope="module")
+def release(spark):
+    return Manifest.build(corpus(spark, RELEASE), tile_levels=1)
+
+
+def test_chosen_rows_get_proofs_that_lead_to_the_root(spark, release):
+    proofs = release.prove(corpus(spark, [(doc_id, "") for doc_id in (7, 7, 79, None, 1_000)])).collect()
+    expected = [(row[0], leaf_of(row)) for row in RELEASE if row[0] in (7, 79, None)]
+    assert bag([row[:2] for row in proofs]) == bag(expected)
+    assert all(verify_proof(row.leaf, row.slots, row.siblings, release.root) for row in proofs)
+    assert release.prove(corpus(spark, [])).isEmpty()
+
+
+def test_two_manifests_show_the_rows_that_came_and_went(spark, release):
+    rows = [*RELEASE[:40], (41, "altered", "en", "web", 6), *RELEASE[42:88], (99, "added", "fr", "web", 5)]
+    net = Counter((row[0], leaf_of(row)) for row in rows)
+    net.subtract((row[0], leaf_of(row)) for row in RELEASE)
+    for tile_levels in 1, 2:
+        changes = Manifest.build(corpus(spark, rows), tile_levels=tile_levels).changes_since(release)
+        assert bag(changes) == bag([(*leaf, count) for leaf, count in net.items() if count])
+    assert release.changes_since(release).isEmpty()
+
+
 def test_folding_hashes_only_the_replacement_and_what_lies_to_its_right(monkeypatch):
     hashed = []
 
