@@ -4,7 +4,7 @@ The folder holds the files, in the format of `token_files`, and the Parquet tabl
 table is written last and names only complete files, so what a lost task leaves behind is never read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -31,7 +31,7 @@ from tallyword.sources.workspace import WorkingData, new_folder
 
 _INDEX = """file string, start bigint, n_tokens bigint, n_documents bigint, first_doc_id bigint, last_doc_id bigint,
     file_bytes bigint"""
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE, _IDS_AT_ONCE = 4 << 20, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,10 +88,20 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """Decode the files: doc_id, start (the ids of all documents before it), n_tokens and ids, as uint32 bytes."""
-        files = self.files()
-        one_each = files.repartitionByRange(max(1, files.count()), "start")
-        columns = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-        return map_batches(one_each, partial(_read_files, storage.full_path(self.spark, self.folder)), columns)
+        return self._map_files(_documents_in, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+
+    def sequences(self, length: int) -> DataFrame:
+        """All ids cut into runs of `length`, across documents and files: sequence_id from 0, and ids as uint32 bytes.
+
+        Only the last may be shorter. The sequences within a file are decoded in place; just the loose ends of the
+        files, reached through their checkpoints, are shuffled and joined.
+        """
+        if length < 1:
+            raise ValueError("a sequence must hold at least one id")
+        whole = self._map_files(partial(_whole_sequences, length), "sequence_id bigint, ids binary")
+        ends = self._map_files(partial(_loose_ends, length), "sequence_id bigint, start bigint, ids binary")
+        joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY start)").alias("ids")
+        return whole.unionByName(ends.groupBy("sequence_id").agg(joined))
 
     def window(self, start: int, length: int) -> np.ndarray:
         """`length` ids from number `start` on, or as many as there are, across documents and files.
@@ -107,6 +117,11 @@ class TokenStore:
                 pieces.append(file.ids(max(start, file.start), min(end, file.end)))
         return np.concatenate(pieces)
 
+    def _map_files(self, read: Callable[[TokenFile], Iterator[Columns]], columns: str) -> DataFrame:
+        files = self.files()
+        one_each = files.repartitionByRange(max(1, files.count()), "start")
+        return map_batches(one_each, partial(_read_files, storage.full_path(self.spark, self.folder), read), columns)
+
 
 def _in_order(documents: DataFrame) -> DataFrame:
     """Equal rows are ranged by the partition they came from, so that a much-repeated one fills no single task."""
@@ -196,18 +211,44 @@ def _write_files(
         }
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _read_files(
+    folder: str, read: Callable[[TokenFile], Iterator[Columns]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         with _opened(folder, name) as source:
-            file = TokenFile(source)
-            for some, ids in file.read_documents():
-                n_tokens = file.documents["n_tokens"][some].astype(np.int64)
-                yield {
-                    "doc_id": _doc_ids(file.documents[some]),
-                    "start": file.starts[some],
-                    "n_tokens": n_tokens,
-                    "ids": binary_array(ids, ids.itemsize * offsets_of(n_tokens)),
-                }
+            yield from read(TokenFile(source))
+
+
+def _documents_in(file: TokenFile) -> Iterator[Columns]:
+    for some, ids in file.read_documents():
+        n_tokens = file.documents["n_tokens"][some].astype(np.int64)
+        yield {
+            "doc_id": _doc_ids(file.documents[some]),
+            "start": file.starts[some],
+            "n_tokens": n_tokens,
+            "ids": binary_array(ids, ids.itemsize * offsets_of(n_tokens)),
+        }
+
+
+def _whole_span(length: int, file: TokenFile) -> tuple[int, int]:
+    """Where the sequences that lie wholly within a file begin and end."""
+    first = min(-(-file.start // length) * length, file.end)
+    return first, max(first, file.end // length * length)
+
+
+def _whole_sequences(length: int, file: TokenFile) -> Iterator[Columns]:
+    (first, last), step = _whole_span(length, file), length * max(1, _IDS_AT_ONCE // length)
+    for start in range(first, last, step):
+        ids = file.ids(start, min(start + step, last))
+        bounds = np.arange(0, len(ids) + 1, length)
+        yield {"sequence_id": (start + bounds[:-1]) // length, "ids": binary_array(ids, ids.itemsize * bounds)}
+
+
+def _loose_ends(length: int, file: TokenFile) -> Iterator[Columns]:
+    first, last = _whole_span(length, file)
+    for start, end in (file.start, first), (last, file.end):
+        if start < end:
+            yield {"sequence_id": [start // length], "start": [start], "ids": [file.ids(start, end).tobytes()]}
 
 
 def _opened(folder: str, name: str) -> pa.NativeFile:

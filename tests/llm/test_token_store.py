@@ -146,3 +146,14 @@ def test_many_files_share_one_code_near_the_entropy_and_ignore_leftovers(spark,
     assert len(paths) > 10 and entropy <= np.frombuffer(lengths, np.uint8)[stream].mean() < entropy + 0.1
     with pytest.raises(FileExistsError):
         TokenStore.write(corpus(spark, rows), str(tmp_path))
+
+
+def test_sequences_run_on_across_documents_and_files(spark, ids_of):
+    rows = [(number, prose(number, words=number % 7 * 9) or None) for number in range(30)]
+    stream = b"".join(row[3] for row in store_by_hand(rows, ids_of))
+    store = TokenStore.write(corpus(spark, rows), block_tokens=16, file_tokens=300)
+    assert store.files().count() > 4
+    for length in 1, 50, 1_000:
+        runs = [stream[start : start + 4 * length] for start in range(0, len(stream), 4 * length)]
+        assert bag(store.sequences(length)) == bag(list(enumerate(runs)))
+    assert TokenStore.write(corpus(spark, [])).sequences(8).isEmpty()
