@@ -18,7 +18,7 @@ from tallyword.llm.repeated_rows import each_row_once
 from tallyword.llm.shingles import ShingleSets
 from tallyword.llm.steps import Columns, map_groups, map_texts, stored
 from tallyword.llm.texts import list_array
-from tallyword.operators.joins import join_lookup, narrowed_to
+from tallyword.operators.joins import join_lookup, narrowed_to, union_all
 from tallyword.operators.ranking import first_per_group
 from tallyword.sources.workspace import WorkingData
 
@@ -26,6 +26,8 @@ from tallyword.sources.workspace import WorkingData
 _BYTES_PER_TEXT = 512
 # One task copies a founder into its blocks. Links that it would have made in others are found across blocks.
 _FOUNDER_BLOCKS = 4096
+# Sending a text to this many tiles costs less than counting and ranking its shingles.
+_FEW_BLOCKS = 4
 _MISSED_PAIRS, _LONGEST_BAND = 1 / 250_000, 16
 
 
@@ -66,8 +68,8 @@ def _groups(sketches: DataFrame, texts: DataFrame, verifier: "_Verifier") -> Dat
     placed = _neighbourhoods(distinct.select(F.explode("buckets").alias("bucket"), "doc_id"))
     members = _with_texts(placed, texts, verifier.block_bytes)
     parents = connected_components(copies.union(verifier.links_within_blocks(members)))
-    if (further := verifier.links_across_blocks(members.where("blocks > 1"), parents)) is not None:
-        parents = connected_components(parents.union(further))
+    if further := verifier.links_across_blocks(members.where("blocks > 1"), parents):
+        parents = connected_components(union_all([parents, *further]))
 
     return _with_component(sketches.select("doc_id", "n_shingles"), parents).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -145,27 +147,45 @@ class _Verifier:
         )
         return self._links(members.withColumn("component_id", F.col("doc_id")), tiles)
 
-    def links_across_blocks(self, members: DataFrame, parents: DataFrame) -> DataFrame | None:
-        """The remaining links of large neighbourhoods, or None if there can be none.
+    def links_across_blocks(self, members: DataFrame, parents: DataFrame) -> list[DataFrame]:
+        """The remaining links of large neighbourhoods, in up to two tables.
 
-        Their members are gathered anew by their rarest shingles, which parts those that only share a template. In what
-        is left, two kinds of members need not meet their own kind: the largest component, and those that can only be
-        the larger of a pair. The blocks of the heavier kind meet only the blocks of the others, which meet all.
+        Each has a stray at one end: a member outside the largest component. A few blocks of strays simply meet all
+        members, at a cost in proportion to those. More would make it quadratic, so their members are regrouped first.
         """
         if members.isEmpty():
-            return None
-        labelled = _with_component(members, parents)
-        divided = labelled.groupBy("neighbourhood").agg(_is_divided()).where("is_divided")
-        if (divided := stored(divided, "divided-neighbourhoods")).isEmpty():
-            return None
-        unsettled = join_lookup(labelled, divided, "neighbourhood").drop("neighbourhood", "blocks", "is_divided")
-        unsettled = stored(unsettled.dropDuplicates(["member"]), "unsettled-members")
+            return []
+        labelled = _with_component(members, parents).drop("blocks")
+        weights = labelled.groupBy("neighbourhood", "component_id").agg(F.sum("weight").alias("weight"))
+        strays = weights.groupBy("neighbourhood").agg((F.sum("weight") - F.max("weight")).alias("strays"))
+        divided, few = stored(strays.where("strays > 0"), "divided-neighbourhoods"), _FEW_BLOCKS * self.block_bytes
+
+        def members_of(chosen: DataFrame) -> DataFrame:
+            return join_lookup(labelled, chosen.select("neighbourhood"), "neighbourhood")
+
+        links = []
+        if not (nearly_whole := divided.where(F.col("strays") <= few)).isEmpty():
+            links.append(self._links_between(members_of(nearly_whole).withColumn("may_be_smaller", F.lit(True))))
+        if not (scattered := divided.where(F.col("strays") > few)).isEmpty():
+            if (regrouped := self._regrouped(members_of(scattered))) is not None:
+                links.append(self._links_between(regrouped))
+        return links
+
+    def _regrouped(self, members: DataFrame) -> DataFrame | None:
+        """New neighbourhoods by the rarest shingles, which part members that only share a template; None if all are."""
+        unsettled = stored(members.drop("neighbourhood").dropDuplicates(["member"]), "unsettled-members")
         entries = self._prefix_entries(unsettled)
         if entries.isEmpty():
             return None
-
         kinds = entries.groupBy("doc_id").agg(F.bool_or("may_be_smaller").alias("may_be_smaller"))
-        labelled = stored(unsettled.join(_neighbourhoods(entries).join(kinds, "doc_id"), "doc_id"), "regrouped")
+        return stored(unsettled.join(_neighbourhoods(entries).join(kinds, "doc_id"), "doc_id"), "regrouped")
+
+    def _links_between(self, labelled: DataFrame) -> DataFrame:
+        """The links between the components of each neighbourhood.
+
+        Two kinds of members need not meet their own kind: the largest component, and those that can only be the larger
+        of a pair. The blocks of the heavier kind meet only the blocks of the others, which meet all.
+        """
         weights = labelled.groupBy("neighbourhood", "component_id").agg(
             F.sum("weight").alias("weight"), F.expr("sum(if(may_be_smaller, 0, weight))").alias("larger")
         )

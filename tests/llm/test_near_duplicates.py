@@ -99,6 +99,17 @@ def test_pages_of_one_template_just_under_the_threshold_are_not_all_compared(spa
     assert texts_sent(400) < 5 * texts_sent(100)
 
 
+def test_a_few_strays_meet_a_large_group_without_its_shingles_being_ranked(spark, monkeypatch):
+    monkeypatch.delattr("tallyword.llm.near_duplicates._Verifier._prefix_entries")
+    copies = [f"{counting(0, 104)} {counting(1_000 * number, 1_000 * number + 5)}" for number in range(1, 201)]
+    # Each of these is similar to a single one of the copies, which mostly lies in another block.
+    strays = [f"{copies[number]} {counting(-100 * number, 25 - 100 * number)}" for number in range(10, 200, 20)]
+    rows = list(enumerate([*copies, *strays, f"{counting(0, 104)} {counting(500, 524)}"]))
+    expected = by_all_pairs(rows)
+    assert {component for _, _, component, _ in expected} == {0, len(rows) - 1}
+    assert bag(near_duplicate_groups(corpus(spark, rows), block_bytes=10_000)) == expected
+
+
 def test_odd_rows_and_no_rows(spark):
     assert bag(near_duplicate_groups(odd_corpus(spark))) == by_all_pairs(ODD_ROWS)
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
