@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyword.llm.arrays import changes, runs
-from tallyword.llm.steps import Columns, map_batches
+from tallyword.llm.steps import Columns, map_batches, release_memory
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -78,7 +78,10 @@ def _to_block(records: pa.RecordBatch) -> bytes:
 
 def _unpacked(blocks: Iterable[pa.BinaryScalar]) -> Batches:
     files = (pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in blocks)
-    return _buffered(batch for file in files for batch in file.read(use_threads=False).to_batches())
+    for records in _buffered(batch for file in files for batch in file.read(use_threads=False).to_batches()):
+        release_memory()
+        yield records
+    release_memory()
 
 
 def _buffered(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -91,7 +94,8 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Batches:
             joined, held, size = pa.concat_batches(held), [], 0
             yield joined
     if held:
-        yield pa.concat_batches(held)
+        joined, held = pa.concat_batches(held), []
+        yield joined
 
 
 def _packed(records: Batches, stride: int, lane: int) -> Iterator[Columns]:

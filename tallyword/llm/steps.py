@@ -1,5 +1,7 @@
 """The Spark steps that the operators share: mapping batches of texts, and storing what later steps read."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -19,6 +21,7 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # A corpus with fewer bytes than this for each core is read by too few tasks, and is dealt out first.
 _BYTES_PER_CORE = 4 << 20
+_LARGE_GROUP_BYTES = 1 << 20
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,6 +40,16 @@ def text_bytes(documents: DataFrame, per_row: int = 0) -> int:
     return documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + per_row)).first()[0] or 0
 
 
+def release_memory() -> None:
+    """Give back what Arrow's and the C library's allocators keep of freed memory.
+
+    A worker outlives its task, and would sit on that memory while the JVM or another worker needs it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], columns: str | StructType
 ) -> DataFrame:
@@ -45,8 +58,7 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, function(batches))
-        # The worker lives on, and would sit on this task's memory while the JVM needs it for the next stage.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -58,7 +70,10 @@ def map_groups(
     schema, as_batch = _conversion(rows, columns)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(function(pa.concat_batches(group.to_batches())))])
+        result = as_batch(function(pa.concat_batches(group.to_batches())))
+        if group.nbytes >= _LARGE_GROUP_BYTES:
+            release_memory()
+        return pa.Table.from_batches([result])
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
