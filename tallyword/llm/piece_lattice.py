@@ -1,6 +1,8 @@
 """All the ways to cut words into the pieces of a vocabulary, and sums of probabilities over those ways."""
 
+import math
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,9 @@ from sentencepiece import SentencePieceProcessor
 from tallyword.llm.arrays import LookupTable, changes, runs, sums
 from tallyword.llm.texts import utf8_of
 
+# Beyond this many bytes without a cut, which is more than any piece has, a stretch is summed in blocks.
+_STEPS_IN_A_ROW = 1024
+
 
 class PieceTrie:
     """A byte trie of pieces, in which a space marks the start of a word. Every single byte is a piece as well."""
@@ -78,25 +83,70 @@ class Lattice:
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
 
+class _Edges(NamedTuple):
+    """Edges in order of length: the slots that they read and write, their pieces, and the step that adds each."""
+
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+    lengths: np.ndarray
+    steps: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Edges":
+        return _Edges(*(column[chosen] for column in self))
+
+
 def _forward(
     starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, is_cut: np.ndarray, log_probabilities: np.ndarray
 ) -> np.ndarray:
     """For each position, the log of the summed probability of all paths to it from the cut before it.
 
-    The edges must come in order of length. Those of one length all end in different places, and so are added at once.
+    The edges must come in order of length.
     """
     positions = np.arange(len(is_cut))
     steps = ends - np.maximum.accumulate(positions * is_cut)[starts]
-    # Narrow integers get a radix sort.
-    order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
-    starts, ends, pieces = starts[order], ends[order], pieces[order]
     # Position 0 keeps the value 0, which is what a path has as it leaves a cut.
-    sources, lengths = (positions * ~is_cut)[starts], ends - starts
+    edges = _Edges((positions * ~is_cut)[starts], ends, pieces, ends - starts, steps)
     forward = np.zeros((len(positions), log_probabilities.shape[1]))
-    for first, count in zip(*runs(changes(steps[order], lengths))):
-        edges = slice(first, first + count)
-        paths = forward.take(sources[edges], axis=0) + log_probabilities.take(pieces[edges], axis=0)
-        if lengths[first] > 1:
-            np.logaddexp(paths, forward.take(ends[edges], axis=0), out=paths)
-        forward[ends[edges]] = paths
+    if (is_far := steps > _STEPS_IN_A_ROW).any():
+        _sweep(forward, edges.take(~is_far), log_probabilities)
+        edges = _in_blocks(forward, edges.take(is_far), log_probabilities)
+    _sweep(forward, edges, log_probabilities)
     return forward
+
+
+def _sweep(values: np.ndarray, edges: _Edges, log_probabilities: np.ndarray) -> None:
+    """Add the edges step by step. Those of one step and length all end in different slots, and so are added at once."""
+    # Narrow integers get a radix sort.
+    edges = edges.take(np.argsort(edges.steps.astype(np.min_scalar_type(edges.steps.max())), kind="stable"))
+    for first, count in zip(*runs(changes(edges.steps, edges.lengths))):
+        some = slice(first, first + count)
+        paths = values.take(edges.sources[some], axis=0) + log_probabilities.take(edges.pieces[some], axis=0)
+        if edges.lengths[first] > 1:
+            np.logaddexp(paths, values.take(edges.targets[some], axis=0), out=paths)
+        values[edges.targets[some]] = paths
+
+
+def _in_blocks(forward: np.ndarray, edges: _Edges, log_probabilities: np.ndarray) -> _Edges:
+    """Cut the far parts of long stretches into blocks that can be swept side by side, and number their steps anew.
+
+    A block's last values are a linear map of those just before it. The maps of all blocks are found at once, and
+    chaining them fills in `forward` before every block. So n positions take some square roots of n steps.
+    """
+    longest, languages = int(edges.lengths.max()), forward.shape[1]
+    size, ring, back = max(2 * longest, math.isqrt(edges.steps.max())), longest + 1, np.arange(-longest, 0)
+    depths, steps = np.divmod(edges.steps - _STEPS_IN_A_ROW - 1, size)
+    opening = np.flatnonzero((steps == 0) & (edges.lengths == 1))
+    opening = opening[np.argsort(edges.targets[opening])]
+    firsts, depths = edges.targets[opening], depths[opening]
+
+    maps = np.full((len(firsts), ring, longest, languages), -np.inf)
+    maps[:, back % ring, np.arange(longest)] = 0
+    rings = ring * np.searchsorted(firsts, edges.targets - steps)
+    in_rings = edges._replace(sources=rings + (steps - edges.lengths) % ring, targets=rings + steps % ring, steps=steps)
+    _sweep(maps.reshape(-1, longest, languages), in_rings, log_probabilities[:, None])
+    for depth in range(1, depths.max() + 1):
+        blocks = np.flatnonzero(depths == depth)
+        paths = maps[blocks - 1][:, (size + back) % ring] + forward[firsts[blocks - 1, None] + back][:, None]
+        forward[firsts[blocks, None] + back] = np.logaddexp.reduce(paths, axis=2)
+    return edges._replace(steps=steps)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyword.llm import language_id
+from tallyword.llm import language_id, piece_lattice
 from tallyword.llm.jobs import document_languages
 from tallyword.llm.language_id import train_language_identifier
 from tallyword.llm.piece_lattice import Lattice, PieceTrie
@@ -58,6 +58,32 @@ def test_a_long_word_without_a_cut_does_not_underflow():
     assert np.allclose(Lattice(pa.array(["a" * 700]), TRIE).log_likelihoods(LOG_PROBABILITIES), forward[-1])
 
 
+@settings(deadline=None, max_examples=50)
+@given(st.lists(st.lists(st.sampled_from(["ab", "aaaaa", "abababab", "bé"]), min_size=1, max_size=30), min_size=1))
+def test_summing_in_blocks_changes_no_figure(words):
+    lattice, counts = Lattice(pa.array(map("".join, words)), TRIE), np.arange(1, len(words) + 1)
+
+    def figures():
+        return lattice.log_likelihoods(LOG_PROBABILITIES), lattice.expected_counts(LOG_PROBABILITIES[:, 0], counts)
+
+    step_by_step = figures()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(piece_lattice, "_STEPS_IN_A_ROW", 5)
+        assert all(map(np.allclose, figures(), step_by_step))
+
+
+def test_a_very_long_word_takes_few_steps_and_its_pieces_cover_it(monkeypatch):
+    sweep, steps = piece_lattice._sweep, []
+
+    def counted(values, edges, log_probabilities):
+        steps.append(edges.steps.max())
+        sweep(values, edges, log_probabilities)
+
+    monkeypatch.setattr(piece_lattice, "_sweep", counted)
+    uses = Lattice(pa.array(["ab" * 100_000]), TRIE).expected_counts(LOG_PROBABILITIES[:, 0], np.ones(1))
+    assert uses @ list(map(len, TRIE.pieces)) == pytest.approx(200_001) and sum(steps) < 5_000
+
+
 @pytest.mark.parametrize("room", [0, 60, 1 << 20])
 def test_remembering_words_changes_no_score(monkeypatch, room):
     monkeypatch.setattr(language_id, "_REMEMBERED_BYTES", room)
