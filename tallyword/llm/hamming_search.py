@@ -1,29 +1,33 @@
-"""Exact nearest binary codes by incremental multi-index hashing (Norouzi, Punjani and Fleet, 2012).
+"""Exact nearest binary codes by incremental multi-index hashing, with the tables partitioned by value.
 
-A code is cut into m segments, each with a table of its own. Step s probes table s mod m at radius s div m. A code that
-steps 0 to s have not found differs in more than s bits, so a query is finished once its k-th verified distance is at
-most s. Shards of the corpus meet blocks of queries in tasks of bounded size, which return k hits per query.
+The first bits of a segment name a cell of its table, and a task holds one cell. Each round takes the radius one bit
+further. Only the queries that are not yet proven travel, only to the cells within that radius, and with their k-th
+distance so far, beyond which no cell returns a hit. Tables that fit one task whole need no exchange between rounds.
 """
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, as_column
-from tallyword.llm.arrays import changes, codes_of, offsets_of, portions, ranges, runs
-from tallyword.llm.steps import Columns, map_groups, stored
-from tallyword.llm.texts import utf8_of
+from tallyword.llm.arrays import codes_of, portions, ranges
+from tallyword.llm.multi_index import PROBES_AT_ONCE, Layout, MultiIndex, bit_masks
+from tallyword.llm.steps import Columns, map_batches, map_groups, stored
+from tallyword.llm.texts import list_array, utf8_of
+from tallyword.operators.joins import join_lookup, union_all
 from tallyword.operators.ranking import top_per_group
+from tallyword.operators.tiles import compare_in_tiles
 
-_PROBES_AT_ONCE = 1 << 18
-_NO_HIT = np.iinfo(np.int64).max
+_IN_CELLS = "id bigint, code binary, cells array<bigint>"
+_HITS = "query_id bigint, id bigint, distance int"
+_HIT_FIELDS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "distance": pa.int32()})
 
 
 def sign_code(vector: ColumnOrName, dimensions: int) -> Column:
@@ -48,7 +52,10 @@ def nearest_codes(
 
     Gives query_id, rank (from 1), id and distance. Ties go to the lower id, and a query that is in the corpus finds
     itself. Rows with a null id or a null or empty code take no part; all other codes must be equally long. Repeated
-    rows count once. A query id with several codes gets the best hits of them all. With under `k` rows, all are hits.
+    rows count once. A query id with several codes gets the best hits of them all. With under `k` rows, all are hits,
+    and an empty table gives none. Other columns are ignored.
+
+    A task holds about `shard_rows` of the corpus and `block_rows` queries at most. Neither changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -57,103 +64,91 @@ def nearest_codes(
         for rows, is_query in ((corpus, False), (queries, True))
     ]
     codes = stored(sides[0].union(sides[1]).where("id IS NOT NULL AND length(code) > 0").distinct(), "codes")
-    n_rows, n_queries, uneven = codes.selectExpr(
-        "count_if(NOT is_query)", "count_if(is_query)", "min(length(code)) < max(length(code))"
+    n_rows, n_queries, shortest, longest = codes.selectExpr(
+        "count_if(NOT is_query)", "count_if(is_query)", "min(length(code))", "max(length(code))"
     ).first()
-    if uneven:
+    if shortest != longest:
         raise ValueError("the codes differ in length")
 
-    shards = max(1, math.ceil(n_rows / shard_rows))
-    busy = min(codes.sparkSession.sparkContext.defaultParallelism // shards, n_queries // 64)
-    blocks = max(1, busy, math.ceil(n_queries / block_rows))
+    if n_rows > shard_rows:
+        layout = Layout.of(8 * longest, n_rows, math.ceil(n_rows / shard_rows))
+        hits = _search_cells(codes, layout, k, shard_rows, block_rows)
+    else:
+        busy = min(codes.sparkSession.sparkContext.defaultParallelism, n_queries // 64)
+        hits = _search_whole_tables(codes, k, max(1, busy, math.ceil(n_queries / block_rows)))
+    return hits.select("query_id", "rank", "id", "distance")
+
+
+def _search_cells(codes: DataFrame, layout: Layout, k: int, shard_rows: int, block_rows: int) -> DataFrame:
+    """A round shuffles each row once per table. A cell that is crowded with rows or queries is cut into tiles."""
+    # Of the rows with one code, only the k with the lowest ids can be hits.
+    contenders = top_per_group(codes.where("NOT is_query"), ["code"], ["id"], k, "copy").select("id", "code")
+    placed = stored(map_batches(contenders, partial(_place, layout), f"{_IN_CELLS}, segment int"), "segment-tables")
+    no_bar = sum(layout.widths)
+    searching, held, proven = codes.where("is_query").select("id", "code", F.lit(no_bar).alias("bar")), [], []
+    last_distance = F.max(F.when(F.col("rank") == k, F.col("distance"))).over(Window.partitionBy("query_id"))
+    for radius in count():
+        routing, probing = partial(_route, layout, radius), partial(_search_cell, layout, radius, k)
+        routed = map_batches(searching, routing, f"{_IN_CELLS}, bar int")
+        found = compare_in_tiles(routed, placed, probing, _HITS, block_rows, shard_rows)
+        best = _ranked(union_all([found, *held]), k).withColumn("bar", F.coalesce(last_distance, F.lit(no_bar)))
+        best, is_open = stored(best, "hits"), F.col("bar") >= (radius + 1) * layout.tables
+        proven.append(best.where(~is_open))
+        held = [best.where(is_open).select(found.columns)]
+        bars = best.where("rank = 1").select(F.col("query_id").alias("id"), "bar")
+        searching = join_lookup(searching.drop("bar"), bars, "id", "left").fillna({"bar": no_bar})
+        if (searching := stored(searching.where(is_open), "open-queries")).isEmpty():
+            return union_all(proven)
+
+
+def _place(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in filter(len, batches):
+        ones = np.ones(len(batch), np.int32)
+        for table, cells in enumerate(layout.cells(_as_matrix(batch["code"])).T):
+            yield {"id": batch["id"], "code": batch["code"], "segment": table * ones, "cells": list_array(cells, ones)}
+
+
+def _route(layout: Layout, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    masks = np.concatenate([bit_masks(layout.prefix, bits) for bits in range(radius + 1)])
+    for batch in batches:
+        visits = np.full(len(batch), layout.tables * len(masks))
+        for some in portions(visits, PROBES_AT_ONCE):
+            cells = layout.cells(_as_matrix(batch["code"][some]))[:, :, None] ^ masks
+            own = {name: batch[name][some] for name in batch.column_names}
+            yield own | {"cells": list_array(cells.ravel(), visits[some])}
+
+
+def _search_cell(layout: Layout, radius: int, k: int, queries: pa.Table, corpus: pa.Table) -> pa.Table:
+    if not len(queries) or not len(corpus):
+        return _HIT_FIELDS.empty_table()
+    queries, corpus = (pa.concat_batches(side.to_batches()) for side in (queries, corpus.sort_by("id")))
+    index, table = MultiIndex(_as_matrix(corpus["code"]), layout), corpus["segment"][0].as_py()
+    asked, rows, distances = index.found_at(_as_matrix(queries["code"]), k, table, radius, queries["bar"].to_numpy())
+    return pa.table([queries["id"].take(asked), corpus["id"].take(rows), distances], schema=_HIT_FIELDS)
 
-    def own_or_all(dealt: Column, parts: int) -> Column:
-        own = F.array(F.pmod(F.xxhash64("id", "code"), F.lit(parts)))
-        return F.explode(F.when(dealt, own).otherwise(F.sequence(F.lit(0), F.lit(parts - 1))))
 
-    tiles = codes.withColumn("shard", own_or_all(~F.col("is_query"), shards))
-    tiles = tiles.withColumn("block", own_or_all(F.col("is_query"), blocks))
-    hits = map_groups(tiles, ["shard", "block"], partial(_search_tile, k=k), "query_id bigint, id bigint, distance int")
-    return top_per_group(hits, ["query_id"], ["distance", "id"], k, "rank").select("query_id", "rank", "id", "distance")
+def _search_whole_tables(codes: DataFrame, k: int, blocks: int) -> DataFrame:
+    """Each block of queries gets a copy of a corpus that fits one task."""
+    own, every = F.array(F.pmod(F.xxhash64("id", "code"), F.lit(blocks))), F.sequence(F.lit(0), F.lit(blocks - 1))
+    dealt = codes.withColumn("block", F.explode(F.when(F.col("is_query"), own).otherwise(every)))
+    return _ranked(map_groups(dealt, ["block"], partial(_search_block, k=k), _HITS), k)
 
 
-def _search_tile(tile: pa.RecordBatch, k: int) -> Columns:
-    queries, corpus = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("id")
+def _search_block(block: pa.RecordBatch, k: int) -> Columns:
+    queries, corpus = block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"])).sort_by("id")
     if not len(queries) or not len(corpus):
         return {"query_id": [], "id": [], "distance": []}
-    # Of the rows with one code, only the k with the lowest ids can be hits.
     same = codes_of(corpus["code"])
     order = np.argsort(same, kind="stable")
-    corpus = corpus.take(np.sort(order[ranges(0, np.bincount(same)) < k]))
+    contenders = corpus.take(np.sort(order[ranges(0, np.bincount(same)) < k]))
 
-    asked, rows, distances = MultiIndex(_as_matrix(corpus["code"])).nearest(_as_matrix(queries["code"]), k)
-    return {"query_id": queries["id"].take(asked), "id": corpus["id"].take(rows), "distance": distances}
+    asked, rows, distances = MultiIndex(_as_matrix(contenders["code"])).nearest(_as_matrix(queries["code"]), k)
+    return {"query_id": queries["id"].take(asked), "id": contenders["id"].take(rows), "distance": distances}
 
 
-def _as_matrix(codes: pa.Array) -> np.ndarray:
-    return utf8_of(codes)[0].reshape(len(codes), -1)
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    return top_per_group(hits, ["query_id"], ["distance", "id"], k, "rank")
 
 
-class MultiIndex:
-    """Tables over the segments of some codes, given as rows of bytes. A segment has about log2(rows) bits."""
-
-    def __init__(self, codes: np.ndarray):
-        self.size, bits = len(codes), 8 * codes.shape[1]
-        self._bits = np.array_split(np.arange(bits), math.ceil(bits / min(20, max(4, self.size.bit_length()))))
-        self._segments = self._cut(codes)
-        self._rows = np.argsort(self._segments, axis=1)
-        self._offsets = [
-            offsets_of(np.bincount(values, minlength=1 << len(own))) for values, own in zip(self._segments, self._bits)
-        ]
-        self.verified = 0
-
-    def nearest(self, codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each hit, the number of its query, its row and its distance. Ties go to the lower row."""
-        queries = self._cut(codes)
-        best = np.full((len(codes), min(k, self.size)), _NO_HIT)
-        searching = np.arange(len(codes))
-        for step in count():
-            for asked, rows in self._probe(queries, searching, step):
-                self._verify(queries, asked, rows, step, best)
-            searching = searching[best[searching, -1] >> 32 > step]
-            if not len(searching):
-                return np.arange(len(codes)).repeat(best.shape[1]), best.ravel() & 0xFFFFFFFF, best.ravel() >> 32
-
-    def _cut(self, codes: np.ndarray) -> np.ndarray:
-        segments = np.zeros((len(self._bits), len(codes)), np.int32)
-        for values, own in zip(segments, self._bits):
-            for bit in own.tolist():
-                values[:] = values << 1 | codes[:, bit // 8] >> bit % 8 & 1
-        return segments
-
-    def _probe(self, queries: np.ndarray, searching: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Queries and rows whose segment in this step's table differs by exactly this step's radius."""
-        radius, table = divmod(step, len(self._bits))
-        masks, offsets = _masks(len(self._bits[table]), radius), self._offsets[table]
-        for some in portions(np.full(len(searching), len(masks)), _PROBES_AT_ONCE):
-            cells = (queries[table, searching[some], None] ^ masks).ravel()
-            sizes = offsets[cells + 1] - offsets[cells]
-            filled = np.flatnonzero(sizes)
-            for part in portions(sizes[filled], _PROBES_AT_ONCE):
-                probes = filled[part]
-                asked = searching[some][probes // len(masks)].repeat(sizes[probes])
-                yield asked, self._rows[table][ranges(offsets[cells[probes]], sizes[probes])]
-
-    def _verify(self, queries: np.ndarray, asked: np.ndarray, rows: np.ndarray, step: int, best: np.ndarray) -> None:
-        """Measure whole distances, and merge the rows that no earlier step has found into the `best` hits."""
-        self.verified += len(rows)
-        apart = np.bitwise_count(queries.take(asked, axis=1) ^ self._segments.take(rows, axis=1))
-        hits = apart.sum(axis=0, dtype=np.int64) << 32 | rows
-        better = np.flatnonzero(hits < best[asked, -1])
-        found_at = apart[:, better].astype(np.int64) * len(apart) + np.arange(len(apart))[:, None]
-        fresh = better[found_at.min(axis=0) == step]
-
-        changed, k = np.unique(asked[fresh]), best.shape[1]
-        owners, hits = np.append(changed.repeat(k), asked[fresh]), np.append(best[changed], hits[fresh])
-        order = np.lexsort([hits, owners])
-        best[changed] = hits[order][runs(changes(owners[order]))[0][:, None] + np.arange(k)]
-
-
-@cache
-def _masks(width: int, bits_set: int) -> np.ndarray:
-    return np.flatnonzero(np.bitwise_count(np.arange(1 << width)) == bits_set)
+def _as_matrix(codes: pa.Array) -> np.ndarray:
+    return utf8_of(codes)[0].reshape(len(codes), -1)

@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyword.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from tallyword.llm.hamming_search import nearest_codes, sign_code
 from tallyword.llm.jobs import nearest_sign_codes
+from tallyword.llm.multi_index import Layout, MultiIndex
+from tallyword.operators import tiles
 from tests.helpers import apply, assert_matches_statement, frame, rows_of
 
 CODES = "id bigint, code binary, distance string"
@@ -35,6 +37,54 @@ def test_close_neighbours_are_proven_without_looking_at_most_codes():
     assert index.verified < 0.01 * 50 * len(codes)
 
 
+@settings(deadline=None, max_examples=25)
+@given(st.integers(1, 5), st.sampled_from([(40, 1), (40, 4), (40, 999), (1 << 20, 1 << 12)]), st.integers(0, 99))
+def test_the_cells_give_each_row_within_the_bar_once_and_in_time(width, rows_and_cells, seed):
+    draw, layout = np.random.default_rng(seed), Layout.of(8 * width, *rows_and_cells)
+    codes, bars, found = draw.integers(256, size=(20, width), dtype=np.uint8), draw.integers(8 * width + 1, size=1), []
+    for table, cells in enumerate(layout.cells(codes).T):
+        for members in (np.flatnonzero(cells == cell) for cell in np.unique(cells)):
+            index = MultiIndex(codes[members], layout)
+            for radius in range(bars[0] // layout.tables + 1):
+                _, rows, distances = index.found_at(codes[:1], len(codes), table, radius, bars)
+                assert all(distances >= radius * layout.tables)
+                found.extend(zip(distances, members[rows]))
+    scanned = by_full_scan(enumerate(map(bytes, codes)), bytes(codes[0]), len(codes))
+    assert sorted(found) == [hit for hit in scanned if hit[0] <= bars[0]]
+
+
+def test_the_segments_of_billions_of_rows_keep_all_their_bits():
+    layout, all_set = Layout.of(64, 10**10, 20_000), np.full((1, 8), 255, np.uint8)
+    assert layout == Layout((32, 32), 15) and layout.cut(all_set).tolist() == [[2**32 - 1]] * 2
+    assert layout.cells(all_set).tolist() == [[2**15 - 1, 2**16 - 1]]
+
+
+def test_four_times_the_rows_and_queries_shuffle_about_four_times_as_much(spark, monkeypatch):
+    in_groups, shuffled = tiles.in_groups, {}
+
+    def counted(rows, *keys):
+        shuffled[size] = shuffled.get(size, 0) + rows.count()
+        return in_groups(rows, *keys)
+
+    monkeypatch.setattr(tiles, "in_groups", counted)
+    for size in (2_000, 8_000):
+        draw = np.random.default_rng(size)
+        codes = draw.integers(1 << 62, size=size // 5).repeat(5) ^ 1 << draw.integers(62, size=size)
+        corpus = [(key, int(code).to_bytes(8)) for key, code in enumerate(codes)]
+        sides = frame(spark, CODES, corpus), frame(spark, CODES, corpus[::20])
+        hits = rows_of(nearest_codes(*sides, 5, shard_rows=250, block_rows=50))
+        nearest = np.argsort(np.bitwise_count(codes[::20, None] ^ codes), kind="stable")[:, :5]
+        assert [key for _, _, key, _ in hits] == nearest.ravel().tolist()
+    assert shuffled[8_000] < 5 * shuffled[2_000]
+
+
+def test_cells_give_all_rows_when_there_are_under_k_and_the_best_of_a_query_s_codes(spark):
+    corpus = frame(spark, CODES, [(2, b"\x0f"), (2, b"\x0f"), (1, b"\xf0"), (None, b"\x0f"), (3, None)])
+    queries = frame(spark, CODES, [(7, b"\x0f"), (8, b"\x0e"), (8, b"\xf3"), (9, b"")])
+    hits = [(7, 1, 2, 0), (7, 2, 1, 8), (8, 1, 2, 1), (8, 2, 1, 2), (8, 3, 2, 6)]
+    assert [rows_of(nearest_codes(corpus, queries, 3, shard_rows)) for shard_rows in (1, 9)] == [hits, hits]
+
+
 def test_shards_blocks_and_a_code_that_a_third_of_the_rows_have(spark):
     draw = np.random.default_rng(1)
     corpus = [(key, b"hot" if key % 3 == 0 else draw.bytes(3)) for key in range(600)]
