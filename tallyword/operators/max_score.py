@@ -5,6 +5,9 @@ terms by the most that each can add, and a document is scored under the first of
 no more than its block's highest weight for that term, plus the most that the later terms can add. Blocks are taken best
 first, in ever larger steps, and those that cannot reach a search's last hit so far are dropped. So a term that every
 document has is looked up for documents that were found otherwise, and is not paired with them all.
+
+A filter that hardly any document passes leaves no last hit to prune by. A block is therefore tested once per distinct
+filter, and only the documents that pass meet the searches that have it.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,7 @@ from tallyword.sources.workspace import materialize
 # Scores are ranked to this many places, so a bound must come within two units of the last to rule out a tie.
 PLACES = 6
 
+_FILTERED_BLOCK = ["term", "block", "_filter"]
 _BLOCKS_PER_UNIT = 32
 _FIRST_ROWS_PER_HIT, _GROWTH = 16, 64
 
@@ -39,10 +43,13 @@ class WeightedDocuments:
     def best(self, searches: DataFrame, where: Column, limit: int) -> DataFrame:
         """search_id, hit_rank, key, score and attributes, for stored `searches` with a unique `_search` and `terms`.
 
-        `where` compares attributes with further columns of the searches. Ties go to the lower key.
+        `where` compares attributes with further columns of the searches, which are no maps. Ties go to the lower key.
         """
         plans = materialize(_plans(searches, self._blocks()), "search-plans")
-        asking, waiting = plans.drop("blocks"), plans.select("_search", F.inline("blocks"))
+        asking = plans.select("_search", "search_id", "terms")
+        # Parquet stores no struct without a field.
+        own_filter = F.struct(F.lit(0).alias("_any"), *searches.drop(*asking.columns).columns).alias("_filter")
+        waiting = plans.select("_search", own_filter, F.inline("blocks"))
         hits, depth = [], _FIRST_ROWS_PER_HIT * limit
         while True:
             is_next = F.col("rows_before") < depth
@@ -57,9 +64,11 @@ class WeightedDocuments:
 
     def scored(self, blocks: DataFrame, searches: DataFrame, where: Column) -> DataFrame:
         """The exact score of each document in some blocks of some searches. Few blocks make this a plain scan."""
-        met = join_lookup(self._postings(), blocks.select("term", "block", "_search"), ["term", "block"])
+        tested = join_lookup(self._postings(), blocks.select(_FILTERED_BLOCK).distinct(), ["term", "block"])
+        passing = tested.select("*", "_filter.*").where(where).select(*self.rows.columns, *_FILTERED_BLOCK)
+        met = join_lookup(passing, blocks.select(*_FILTERED_BLOCK, "_search"), _FILTERED_BLOCK)
         held = F.filter("terms", lambda own: F.map_contains_key("weights", own["term"]))
-        pairs = join_lookup(met, searches, "_search").where(where).withColumn("held", held)
+        pairs = join_lookup(met, searches, "_search").withColumn("held", held)
         score = F.expr("aggregate(held, 0D, (total, own) -> total + own.rarity * weights[own.term])")
         leading = pairs.where(F.get("held", 0)["term"] == F.col("term"))
         return leading.select("_search", "search_id", self.key, score.alias("score"), *self.attributes)

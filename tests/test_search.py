@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from tallyword.operators import search
+from tallyword.operators import max_score, search
 from tallyword.operators.max_score import WeightedDocuments
 from tallyword.plans.listings import catalogue
 from tallyword.plans.listings.hybrid import listing_hybrid_search
@@ -159,6 +159,29 @@ def test_a_filter_that_few_listings_pass_finds_them_however_low_they_score(spark
     assert rows_of(catalogue.listing_search(spark, data_dir), "listing_id") == [(11_997,), (11_998,), (11_999,)]
 
 
+def test_searches_that_share_a_rare_filter_have_each_listing_tested_once(spark, tmp_path, monkeypatch):
+    count, join_lookup, joined = 3_000, max_score.join_lookup, []
+    listings = [change(key, key, "x " * (key // 100), room_type=str(key // (count - 3))) for key in range(count)]
+    searches = [(f"s{number}", "search", f"space unknown{number}", "1") for number in range(40)]
+
+    def counted(*arguments):
+        rows = join_lookup(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(max_score, "join_lookup", counted)
+    data_dir = write_inputs(tmp_path, listing_changes=listings, lookups=searches)
+    assert_matches_statement(catalogue.listing_search(spark, data_dir), "listing_search", data_dir)
+    assert count < sum(joined) < 1.1 * count
+
+
+def test_searches_need_no_filter(spark, tmp_path):
+    index = catalogue.listing_index(spark, str(tmp_path))
+    index.rebuild(catalogue.searchable(feed(spark, ALL_CHANGES)))
+    hits = index.search(frame(spark, "search_id string, search_text string", [("any", "loft")]))
+    assert rows_of(hits, "hit_rank", "listing_id") == [(1, 1), (2, 3)]
+
+
 def test_hybrid_search_merges_two_exact_filtered_rankings(spark, any_data, tmp_path):
     hits = listing_hybrid_search(spark, any_data, str(tmp_path)).orderBy("hit_rank").collect()
     by_keyword = [hit[:3] for hit in rows_of(catalogue.listing_search(spark, any_data, str(tmp_path)))]
