@@ -48,9 +48,18 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[pa.Table
 
 
 def packed(matrix: np.ndarray) -> pa.Array:
-    """Each row as the bytes of its floats. Spark stores and shuffles those many times faster than an array."""
-    values = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
-    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, values]).cast(pa.binary())
+    """Each row as the bytes of its floats. Spark stores and shuffles those many times faster than an array.
+
+    Where that is shorter, a row is instead a mask of one bit per value, followed by the values that are not zero.
+    """
+    words, width = np.ascontiguousarray(matrix, np.float32).view(np.uint32), matrix.shape[1]
+    filled = words != 0
+    masks = np.packbits(np.pad(filled, [(0, 0), (0, -width % 32)]), axis=1).view(np.uint32)
+    is_sparse = masks.shape[1] + filled.sum(axis=1, keepdims=True) < width
+    kept = np.hstack([np.broadcast_to(is_sparse, masks.shape), filled | ~is_sparse])
+    offsets = 4 * np.concatenate([[0], kept.sum(axis=1).cumsum()])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.hstack([masks, words])[kept])]
+    return pa.Array.from_buffers(pa.large_binary(), len(matrix), buffers).cast(pa.binary())
 
 
 def repacked(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -68,8 +77,10 @@ def packed_schema(vectors: DataFrame) -> StructType:
 
 def unpacked(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     """The unit vectors of rows whose embeddings are packed."""
-    values = b"".join(rows[EMBEDDING].to_numpy(zero_copy_only=False))
-    return to_unit_length(np.frombuffer(values, np.float32).reshape(-1, width))
+    words = np.frombuffer(b"".join(rows[EMBEDDING].to_numpy(zero_copy_only=False)), np.uint32)
+    if len(words) < len(rows) * width:
+        words = _with_zeros(words, np.asarray(pc.binary_length(rows[EMBEDDING])) // 4, width)
+    return to_unit_length(words.view(np.float32).reshape(-1, width))
 
 
 def to_unit_length(matrix: np.ndarray) -> np.ndarray:
@@ -87,5 +98,16 @@ def to_list_array(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.L
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel(), mask=pa.array(~present))
 
 
+def _with_zeros(words: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Packed rows of these `lengths` at their full width."""
+    is_sparse = lengths < width
+    in_masks = (lengths.cumsum() - lengths)[is_sparse, None] + np.arange((width + 31) // 32)
+    filled = np.ones((len(lengths), width), bool)
+    filled[is_sparse] = np.unpackbits(words[in_masks].view(np.uint8), axis=1, count=width).view(bool)
+    matrix = np.zeros(filled.size, np.uint32)
+    matrix[np.flatnonzero(filled)] = np.delete(words, in_masks.ravel())
+    return matrix
+
+
 def _keep(rows: pa.Table | pa.RecordBatch, mask: pa.Array) -> pa.Table | pa.RecordBatch:
     return rows if pc.all(mask).as_py() else rows.filter(mask)

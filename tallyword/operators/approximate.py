@@ -7,7 +7,7 @@ the question's true k-th best row, so ties count. Recall is the share of right h
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow.compute as pc
@@ -21,6 +21,7 @@ from tallyword.operators.coded_index import CodedIndex
 from tallyword.operators.joins import same_keys
 from tallyword.operators.nearest import BLOCK_VALUES, Apart, nearest, packed_vectors
 from tallyword.operators.partitioning import side_by_side
+from tallyword.operators.question_cells import QuestionCells
 from tallyword.operators.sampling import sample_of_size
 from tallyword.sources.workspace import materialize
 
@@ -28,12 +29,16 @@ logger = logging.getLogger(__name__)
 
 # A cell with more corpus rows than this is split into smaller ones.
 CELL_ROWS = 4_096
+# With more pairs of a question and a corpus row than this, it pays to try cells of questions.
+MANY_PAIRS = 1 << 30
 
 _TIE = 1e-6
 _STANDARD_ERRORS = 3
 _SHORTLIST_PER_HIT, _LONGEST_SHORTLIST_PER_HIT = 4, 256
 # A trial on the sample is worth its time only if the questions are this many times as many.
 _QUESTIONS_PER_TRIAL_QUESTION = 16
+# Cells of questions are given up if each would need more than this share of the corpus.
+_WIDEST_REACH = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,7 @@ def approximately_nearest(
     measured_questions: int = 1_000,
     cell_rows: int = CELL_ROWS,
     block_values: int = BLOCK_VALUES,
+    many_pairs: int = MANY_PAIRS,
 ) -> ApproximateHits:
     """`k` near corpus rows of each question, at least `min_recall` of them right. Hits run out only if the rows do.
 
@@ -81,6 +87,10 @@ def approximately_nearest(
     enough; if six doublings fall short, the search is exact. Where the questions are many, that is settled on the
     sample alone, and they are then searched once.
 
+    Beyond `many_pairs` of a question and a row, and without `apart`, it is first the questions that are put in cells.
+    Each then probes its own cell, whose shortlist is the rows nearest to the centre, as many as the same measure of
+    recall calls for. Only if that is a large share of the corpus are the corpus's own cells made and searched.
+
     The corpus is read several times, so pass stored vectors. Its cells and codes are kept in `index_dir`, which must be
     given again only for the same corpus, `k` and `apart`.
     """
@@ -88,13 +98,30 @@ def approximately_nearest(
     indexed = partial(CodedIndex.of, corpus, width, k, cell_rows, block_rows, apart, index_dir)
     search_exactly = partial(nearest, corpus=corpus, k=k, width=width, block_values=block_values, apart=apart)
 
-    def sampled() -> tuple[DataFrame, int, DataFrame, DataFrame]:
-        everyone = materialize(packed_vectors(questions, width), "questions")
-        count = everyone.count()
-        some = materialize(sample_of_size(everyone, id_columns(questions), measured_questions, count), "questions")
-        return everyone, count, some, materialize(search_exactly(some), "best-hits")
+    everyone = materialize(packed_vectors(questions, width), "questions")
+    total = everyone.count()
+
+    @cache
+    def sampled() -> tuple[DataFrame, DataFrame]:
+        some = materialize(sample_of_size(everyone, id_columns(questions), measured_questions, total), "questions")
+        return some, materialize(search_exactly(some), "best-hits")
+
+    if not apart and total > measured_questions and total * corpus.count() > many_pairs:
+        grouped = partial(QuestionCells.of, everyone, total, corpus, width, k, index_dir)
+        cells, (sample, best) = side_by_side(spark, [grouped, sampled])
+        reach = cells.reach_for(sample, best, (1 + 2 * min_recall) / 3)
+        while reach and reach <= _WIDEST_REACH * cells.full_reach:
+            hits = materialize(cells.search(everyone, k, reach, block_values), "hits")
+            if hits.count() < k * total:
+                hits = materialize(_completed(hits, everyone, k, search_exactly), "hits")
+            recall = measure_recall(hits, best, id_columns(questions), total)
+            shortlist = math.ceil(cells.rows.count() * reach / cells.full_reach)
+            logger.info("%s cells of questions with about %s rows each give %s", len(cells.centres), shortlist, recall)
+            if recall.floor >= min_recall:
+                return ApproximateHits(hits, recall, 1, shortlist)
+            reach *= 2
 
-    index, (everyone, total, sample, best) = side_by_side(spark, [indexed, sampled])
+    index, (sample, best) = side_by_side(spark, [indexed, sampled])
     probes = index and _probes_for(index.tree, sample, best, (1 + min_recall) / 2)
     if not probes:
         return ApproximateHits(materialize(search_exactly(everyone), "hits"), Recall(1.0, 1.0, 0), None, None)

@@ -29,7 +29,7 @@ from tallyword.sources.workspace import materialize
 FAN_OUT = 256
 
 # Parts come out uneven, so a cell is split into this many times as many as would just do.
-_HEADROOM = 4
+HEADROOM = 4
 # Cells that are still crowded after this many splits are searched whole, in tiles.
 _MAX_SPLITS = 5
 
@@ -76,7 +76,7 @@ class CellTree:
             tree.parts.append(step(f"parts-{level}", partial(split_cells, moving, width, cell_rows)))
             distinct = moving.select(placed.columns)
             if level == 1:
-                distinct = _first_copies(distinct, copies, group)
+                distinct = first_copies(distinct, copies, group)
             placed = step(f"level-{level}", partial(descend, distinct, tree.parts[-1], 1, width, block_rows))
         tree.members.append(placed)
         return tree
@@ -129,7 +129,7 @@ def split_cells(members: DataFrame, width: int, cell_rows: int) -> DataFrame:
 
     def fit(rows: pa.Table) -> pa.Table:
         cell, size = rows["cell"][0].as_py(), rows["count"][0].as_py()
-        wanted = min(FAN_OUT, math.ceil(_HEADROOM * size / cell_rows))
+        wanted = min(FAN_OUT, math.ceil(HEADROOM * size / cell_rows))
         centres = fit_centres(unpacked(rows.sort_by("draw"), width), wanted)
         numbers = cell * FAN_OUT + np.arange(len(centres))
         return pa.table({"part": numbers, EMBEDDING: packed(centres), "cells": [[cell]] * len(centres)})
@@ -154,7 +154,7 @@ def _per_split(probes: int) -> int:
     return math.ceil(0.75 * probes)
 
 
-def _first_copies(routed: DataFrame, copies: int, group: str | None) -> DataFrame:
+def first_copies(routed: DataFrame, copies: int, group: str | None) -> DataFrame:
     """Equal vectors cannot be split up, but since ties go to the lower id, only the first few can ever be hits.
 
     They are found on digests and ids alone.

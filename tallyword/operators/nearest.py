@@ -8,7 +8,7 @@ Scores are matrix products inside tasks, which emit only their best `k` per ques
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -178,19 +178,37 @@ class _Block:
         self, questions: pa.Table | pa.RecordBatch, vectors: np.ndarray, k: int, apart: Apart | None = None
     ) -> pa.Table:
         """The best `k` rows for each of some questions, given their unit vectors."""
-        cosines = vectors @ self.vectors.T
+        contenders = slice(None) if apart else self._contenders(vectors, k)
+        cosines = vectors @ self.vectors[contenders].T
         scores = _millionths(cosines)
         if apart:
             of_rows, of_questions = Apart.group_numbers(self.ids[apart.corpus], questions[apart.questions])
             scores[of_questions[:, None] == of_rows] = -np.inf
         everyone, is_hit = np.arange(len(vectors)), np.zeros(scores.shape, bool)
-        for _ in range(min(k, len(self.vectors))):
+        for _ in range(min(k, scores.shape[1])):
             best = scores.argmax(axis=1)
             is_hit[everyone, best] |= scores[everyone, best] > -np.inf
             scores[everyone, best] = -np.inf
         asking, found = np.unravel_index(np.flatnonzero(is_hit), is_hit.shape)
         asked = questions.drop_columns(EMBEDDING).take(asking)
-        return as_candidates(asked, self.ids.take(found), cosines[asking, found])
+        return as_candidates(asked, self.ids.take(np.arange(len(self.ids))[contenders][found]), cosines[asking, found])
+
+    def _contenders(self, vectors: np.ndarray, k: int) -> np.ndarray | slice:
+        """The rows that may be among some question's best `k`, judged in single precision with room for its error."""
+        if len(self.vectors) <= k * len(vectors):
+            return slice(None)
+        rough, everyone = vectors.astype(np.float32) @ self._rough.T, np.arange(len(vectors))
+        contends = np.zeros(len(self.vectors), bool)
+        for _ in range(k):
+            best = rough.argmax(axis=1)
+            bars = rough[everyone, best]
+            contends[best], rough[everyone, best] = True, -np.inf
+        error = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps + 1e-6
+        return contends | (rough >= bars[:, None] - error).any(axis=0) if k > 0 else contends
+
+    @cached_property
+    def _rough(self) -> np.ndarray:
+        return self.vectors.astype(np.float32)
 
 
 def _millionths(cosines: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 """Approximate nearest vectors against a full scan."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyword.functions.vectors import packed, to_unit_length, unpacked
 from tallyword.operators.approximate import Recall, approximately_nearest, measure_recall
 from tallyword.operators.coded_index import CodedIndex
 from tallyword.operators.nearest import Apart
@@ -85,6 +87,34 @@ def test_the_search_widens_on_a_sample_and_then_takes_all_questions_once(spark,
     assert searched[-3:] == [100, 100, 1_700]
 
 
+@pytest.mark.parametrize("width", [3, 33, 768])
+def test_packing_leaves_out_zeros_and_loses_nothing(width):
+    chance = np.random.default_rng(width)
+    matrix = np.tril(chance.normal(size=(width + 1, width)), -1).astype(np.float32)
+    rows = pa.table({"embedding": packed(matrix)})
+    assert len(rows["embedding"][1].as_py()) <= width / 8 + 8 and len(rows["embedding"][-1].as_py()) == 4 * width
+    for part in slice(None), slice(2, None), slice(0):
+        assert np.array_equal(unpacked(rows[part], width), to_unit_length(matrix[part]))
+
+
+def test_many_questions_unlike_the_corpus_meet_only_a_small_share_of_it(spark, monkeypatch):
+    chance = np.random.default_rng(11)
+    stored = chance.normal(size=(4_000, 64))
+    asked = chance.normal(size=(20, 64)).repeat(100, axis=0) + chance.normal(size=(2_000, 64)) / 2
+    stored[-500:] = asked[0]
+    corpus = vector_frame(spark, "row", stored.tolist() + UNUSABLE)
+    questions = vector_frame(spark, "question", asked.tolist() + UNUSABLE)
+    monkeypatch.delattr(CodedIndex, "search")
+
+    found = approximately_nearest(questions, corpus, 3, 64, many_pairs=1 << 20)
+    hits, cosines = rows_of(found.hits), unit(asked) @ unit(stored).T
+    assert [hit[:2] for hit in hits] == [(question, rank) for question in range(len(asked)) for rank in (1, 2, 3)]
+    assert [hit[-1] for hit in hits] == pytest.approx([cosines[question, row] for question, _, row, _ in hits])
+    assert [row for _, _, row, _ in hits[:3]] == [3_500, 3_501, 3_502]
+    assert 0.9 <= recall_of([hit[-1] for hit in hits], cosines) == pytest.approx(found.recall.share, abs=0.02)
+    assert found.shortlist < len(stored) / 20
+
+
 def test_recall_counts_ties_and_only_the_sampled_questions(spark):
     columns = "question int, similarity double"
     best = frame(spark, columns, [(0, 0.9), (0, 0.8), (None, 0.5), (None, 0.5)])
