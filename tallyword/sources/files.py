@@ -20,10 +20,10 @@ from tallyword.operators.partitioning import estimated_bytes, spread
 from tallyword.session import ship_package, temporary_settings
 from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
+from tallyword.sources.listing import CONTENT_BYTES_PER_TASK, listing_columns
 from tallyword.sources.workspace import new_folder
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_SMALL_FILE_BYTES_PER_TASK = 4 << 20
 
 # Spark skips names that start with "." or "_" or end in "._COPYING_", Hadoop refuses colons, and "..", "//" or an
 # outer "/" would lead somewhere else. Such characters are percent-encoded on disk and decoded again in listings.
@@ -70,7 +70,7 @@ def watch_rows(spark: SparkSession, root: str, columns: str, files_per_batch: in
 def pack_small_files(files: DataFrame) -> DataFrame:
     """Give each task a useful amount of content; left alone, Spark starts a task for every few dozen files."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(estimated_bytes(files) / _SMALL_FILE_BYTES_PER_TASK)
+    tasks = math.ceil(estimated_bytes(files) / CONTENT_BYTES_PER_TASK)
     return files.coalesce(min(max(cores, tasks), 2**31 - 1))
 
 
@@ -129,15 +129,7 @@ def _scan(
         files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_filter or "*")
     if since:
         files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
-    on_disk = F.substr("path", F.lit(len(storage.full_path(spark, root).rstrip("/")) + 2))
-    decoded = F.try_url_decode(F.replace(on_disk, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.coalesce(decoded, on_disk).alias("relative_path"),
-        F.col("length").alias("file_size"),
-        F.timestamp_add("SECOND", F.unix_seconds("modificationTime"), F.expr(UNIX_EPOCH)).alias("last_modified"),
-        F.col("path").alias("file_url"),
-        "content",
-    )
+    return files.select(*listing_columns(spark, root), "content")
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,11 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that a glob matches."""
+    return rf"(?s)\A(?:{getattr(spark._jvm, 'org.apache.hadoop.fs.GlobPattern').compile(pattern).pattern()})\z"
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder. One that is not there is empty."""
     file_system, target = _locate(spark, folder)

@@ -20,10 +20,10 @@ from tallyword.plans.corpus.books import BOOKS
 from tallyword.plans.invoices.extraction import INVOICES, invoice_headers
 from tallyword.plans.support.loads import TICKET_RECORDS, TICKETS
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
-from tallyword.sources.files import pack_small_files, parallel_listing, staged_files, watch_files
+from tallyword.sources.files import parallel_listing, staged_files
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import new_folder
-from tallyword.streaming.batches import start_batches
+from tallyword.streaming.arrivals import start_file_batches
 from tallyword.streaming.replay import WAVES, deliver_files
 
 
@@ -39,9 +39,9 @@ def start_invoice_ingest(
     invoices = Table(spark, f"{out_dir}/invoices")
 
     def store(files: DataFrame, load_id: str) -> None:
-        invoices.append(invoice_headers(pack_small_files(files), extractor, version), load_id)
+        invoices.append(invoice_headers(files, extractor, version), load_id)
 
-    return start_batches(watch_files(spark, inbox), f"{out_dir}/invoices_progress", store, every)
+    return start_file_batches(spark, inbox, f"{out_dir}/invoices_progress", store, every)
 
 
 def start_ticket_ingest(
@@ -52,14 +52,14 @@ def start_ticket_ingest(
     outputs = {name: accepted, f"{name}_quarantine": rejected, "load_history": _load_history}
 
     def store(files: DataFrame, load_id: str) -> None:
-        with cached(parse_csv(pack_small_files(files), TICKET_RECORDS)) as records:
+        with cached(parse_csv(files, TICKET_RECORDS)) as records:
             appends = [
                 partial(Table(spark, f"{out_dir}/{table}").append, part_of(records), load_id)
                 for table, part_of in outputs.items()
             ]
             side_by_side(spark, appends)
 
-    return start_batches(watch_files(spark, inbox, "*.csv"), f"{out_dir}/{name}_progress", store, every)
+    return start_file_batches(spark, inbox, f"{out_dir}/{name}_progress", store, every, "*.csv")
 
 
 def start_book_ingest(
@@ -74,10 +74,10 @@ def start_book_ingest(
     chunks = BookCorpus(spark, out_dir).chunks
 
     def store(files: DataFrame, load_id: str) -> None:
-        pages = chunk_pages(parse_files(pack_small_files(files), extractor))
+        pages = chunk_pages(parse_files(files, extractor))
         append_embedded(chunks, pages, "chunk_text", embedder, load_id)
 
-    return start_batches(watch_files(spark, inbox), f"{out_dir}/book_chunks_progress", store, every)
+    return start_file_batches(spark, inbox, f"{out_dir}/book_chunks_progress", store, every)
 
 
 def invoice_stream_ingest(

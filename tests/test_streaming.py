@@ -1,6 +1,7 @@
 """Streams that are stopped in the middle of a batch, restarted, and fed late data."""
 
 import os
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 from uuid import uuid4
@@ -13,7 +14,7 @@ from tallyword.plans.corpus.books import rag_book_answer
 from tallyword.plans.listings.catalogue import listing_index
 from tallyword.sources.inputs import INPUT_COLUMNS
 from tallyword.sources.table import Table
-from tallyword.streaming import ingest, sales, search
+from tallyword.streaming import arrivals, ingest, sales, search
 from tests.helpers import arrow_table, assert_matches_statement, frame, rows_of
 
 
@@ -113,6 +114,31 @@ def test_invoices_are_read_once_however_old_they_are(spark, inbox, out_dir, cras
     assert rows_of(invoices, "file_name", "invoice_number") == [("new.txt", "1"), ("very old.txt", "2")]
 
 
+def test_a_running_stream_takes_in_files_without_spark_tracking_each_of_them(spark, inbox, out_dir, tmp_path):
+    invoices, deadline = Table(spark, f"{out_dir}/invoices"), time.monotonic() + 120
+    (inbox / "early.txt").write_text("Invoice No: 1")
+    query = ingest.start_invoice_ingest(spark, str(inbox), out_dir, every=timedelta(seconds=1))
+    try:
+        (inbox / "late.txt").write_text("Invoice No: 2")
+        while not (invoices.exists() and invoices.read().count() >= 2) and time.monotonic() < deadline:
+            query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert rows_of(invoices.read(), "file_name", "invoice_number") == [("early.txt", "1"), ("late.txt", "2")]
+    tracked = [log.read_text() for log in tmp_path.glob("out/invoices_progress/sources/0/[0-9]*")]
+    assert tracked and not any(".txt" in paths for paths in tracked)
+
+
+def test_a_stream_that_spark_s_file_source_began_reads_no_file_again(spark, inbox, out_dir, monkeypatch):
+    (inbox / "early.txt").write_text("Invoice No: 1")
+    with monkeypatch.context() as patch:
+        patch.setattr(arrivals, "tasks_can_walk", lambda *_: False)
+        ingest.start_invoice_ingest(spark, str(inbox), out_dir)
+    (inbox / "late.txt").write_text("Invoice No: 2")
+    ingest.start_invoice_ingest(spark, str(inbox), out_dir)
+    assert rows_of(Table(spark, f"{out_dir}/invoices").read(), "file_name") == [("early.txt",), ("late.txt",)]
+
+
 def test_a_replayed_ticket_file_adds_no_row_anywhere(spark, inbox, out_dir, crash_and_restart):
     (inbox / "a.csv").write_text("header\n1,,,,help,Email\n2,,,,help,Email\nshort\n")
     (inbox / "notes.txt").write_text("header\nnot a ticket\n")
