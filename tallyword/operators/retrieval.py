@@ -13,6 +13,7 @@ from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_salted
 from tallyword.operators.nearest import nearest
 from tallyword.operators.partitioning import spread
+from tallyword.session import small_batches
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize
 
@@ -27,7 +28,8 @@ def add_embeddings(table: Table, text: str, embedder: Embedder, unit_length: boo
     wanted = {"embedder": embedder.name, "unit_length": unit_length}
     noted = table.version().notes
     if noted.get("embedder") != embedder.name or (unit_length and not noted.get("unit_length")):
-        table.rewrite(lambda rows: with_embedding(rows, text, embedder, unit_length), **wanted)
+        with small_batches(table.spark):
+            table.rewrite(lambda rows: with_embedding(rows, text, embedder, unit_length), **wanted)
 
 
 def append_embedded(table: Table, rows: DataFrame, text: str, embedder: Embedder, load_id: str | None = None) -> None:
@@ -80,9 +82,10 @@ class Passages:
         _require_embedder(self.table, self.embedder)
         corpus = self.table.read()
         asked = questions.select(key, embedding_udf(self.embedder)("question").alias(EMBEDDING))
-        search = asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width
+        task = asked, corpus.select(*self.ids, EMBEDDING), hits, self.embedder.width
         # Stored hits have a known size, which lets Spark fetch their texts without shuffling the corpus.
-        found = approximately_nearest(*search, min_recall).hits if min_recall else materialize(nearest(*search), "hits")
+        with small_batches(self.table.spark):
+            found = approximately_nearest(*task, min_recall).hits if min_recall else materialize(nearest(*task), "hits")
         texts = corpus.select(*self.ids, self.source.alias("source"), self.passage.alias("passage"))
         in_rank_order = F.sort_array(F.collect_list(F.struct("hit_rank", "source", "passage")))
         contexts = join_salted(found, texts, self.ids).groupBy(key).agg(

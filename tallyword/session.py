@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -23,6 +23,10 @@ _DEFAULT_SETTINGS = {
 _shipped_to = WeakSet()
 _shipping = Lock()
 
+# For each session and changed setting, its own value and then those of the open blocks.
+_held_values = {}
+_changing = Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for command-line runs and tests. The library itself works with any session."""
@@ -34,18 +38,34 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change session settings for the length of a block. The blocks of several threads may end in any order."""
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _changing:
+            for name, value in settings.items():
+                _held_values.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _changing:
+            for name in settings:
+                if block in (held := _held_values.get((spark, name), {})):
+                    del held[block]
+                    if (value := next(reversed(held.values()))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+                    if len(held) == 1:
+                        del _held_values[spark, name]
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block whose actions hand Python workers a few megabytes at a time.
+
+    By default they get up to 10,000 rows, which for files, texts and vectors is tens of megabytes in several copies.
+    """
+    arrow = "spark.sql.execution.arrow"
+    return temporary_settings(spark, {f"{arrow}.maxRecordsPerBatch": 2_048, f"{arrow}.maxBytesPerBatch": 4 << 20})
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyword.functions.dates import UNIX_EPOCH
 from tallyword.operators.partitioning import estimated_bytes, spread
-from tallyword.session import ship_package, temporary_settings
+from tallyword.session import ship_package, small_batches, temporary_settings
 from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
 from tallyword.sources.listing import CONTENT_BYTES_PER_TASK, listing_columns
@@ -86,7 +86,8 @@ def export_files(files: DataFrame, root: str) -> None:
     micros = F.timestamp_diff("MICROSECOND", F.expr(UNIX_EPOCH), "last_modified")
     rows = spread(files.select("relative_path", micros.alias("modified_micros"), "content"))
     writing = rows.mapInArrow(partial(_write_files, storage.uri(spark, root)), "unused int")
-    writing.write.format("noop").mode("append").save()
+    with small_batches(spark):
+        writing.write.format("noop").mode("append").save()
 
 
 def staged_files(spark: SparkSession, data_dir: str, folder: str = "", ending: str = "") -> DataFrame:
