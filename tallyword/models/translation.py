@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.sql_expression import let
 from tallyword.functions.text import words
-from tallyword.operators.joins import join_lookup
-from tallyword.operators.partitioning import spread
+from tallyword.operators.joins import join_lookup, join_salted
+from tallyword.operators.partitioning import broadcast_threshold, fits_broadcast, spread
 from tallyword.sources.workspace import materialize
 
 ENGLISH = "en"
 
+# What an entry of a map takes in memory besides its text: two offsets, and padding.
+_ENTRY_BYTES = 24
+
 
 def replace_words_sql(text: str, entries: str) -> str:
     """SQL for a text with each word replaced by its entry in a map, as struct(text, words_replaced)."""
@@ -49,7 +52,7 @@ class GlossaryTranslator:
         used = distinct.select("_digest", F.explode(F.array_distinct(words(text))).alias("word"))
         entries = F.map_from_entries(F.collect_list(F.struct("word", "replacement"))).alias("_entries")
         own = join_lookup(used, self.dictionary(source, target), "word").groupBy("_digest").agg(entries)
-        matched = join_lookup(keyed, materialize(own, "glossary-entries"), "_digest", "left")
+        matched = _with_entries(keyed, materialize(own, "glossary-entries"))
         translated = F.expr(replace_words_sql(f"`{text}`", "_entries"))
         return matched.withColumn(output, translated).drop("_digest", "_entries")
 
@@ -78,3 +81,11 @@ class GlossaryTranslator:
         if language:
             entries = entries.where(F.col("language") == language)
         return entries.groupBy(word).agg(F.min_by(replacement, "code")).toDF("word", "replacement")
+
+
+def _with_entries(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The maps repeat the same few words, so their files are far smaller than a broadcast of them would be."""
+    in_memory = F.sum(F.octet_length(F.col("_entries").cast("string")) + _ENTRY_BYTES * F.size("_entries"))
+    if fits_broadcast(entries) and (entries.agg(in_memory).first()[0] or 0) <= broadcast_threshold(texts.sparkSession):
+        return join_lookup(texts, entries, "_digest", "left")
+    return join_salted(texts, entries.hint("merge"), "_digest", "left")

@@ -22,7 +22,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows` of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session means to broadcast for a join."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, bytes_per_core: int = 64 << 20) -> DataFrame:

@@ -91,8 +91,8 @@ def translate_to_german(
     """Translate the calls logged in `language` into `source` and from there into `target`, to check the round trip."""
     translator = translator or glossary_translator(spark, data_dir)
     calls = spread(read_input(spark, data_dir, "call_transcripts").where(F.col("language") == language))
-    there = translator(calls, "transcript", "there", None, source).withColumn("there", F.col("there.text"))
-    return translator(there, "there", "back", source, target).select(
+    there = translator(calls, "transcript", "there", None, source).select("call_id", F.col("there.text").alias("there"))
+    return translator(materialize(there, "translated-calls"), "there", "back", source, target).select(
         "call_id", F.col("there").alias(f"{source}_transcript"), F.col("back.text").alias(f"{target}_transcript")
     )
 

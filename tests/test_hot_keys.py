@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyword.kpi import costs, menu
+from tallyword.models.translation import GlossaryTranslator
 from tallyword.operators.completion import Call, Completer, chat
 from tallyword.operators.joins import join_lookup, join_salted
 from tallyword.operators.numbering import number_in_order
 from tallyword.sources.reply_log import ReplyLog
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +55,17 @@ def test_a_hot_prompt_is_sent_once_and_its_reply_handed_out_by_many_tasks(spark,
     assert ReplyLog(spark, str(tmp_path)).read().count() == 501
 
 
+def test_glossary_entries_that_are_small_only_on_disk_are_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "300k"})
+    entries = [(letter, f"wort{letter}", f"word{letter}", "de") for letter in "abcdefghijklmnopqrstuvwxyz"]
+    glossary = frame(spark, "code string, word string, english string, language string", entries)
+    german, english = (" ".join(entry[side] for entry in entries) for side in (1, 2))
+    rows = spark.range(1_000).withColumn("text", F.concat_ws(" ", F.lit(german), "id"))
+    translated = GlossaryTranslator(glossary)(rows, "text", "result", None, "en").select("id", "result.text")
+    assert rows_of(translated) == [(number, f"{english} {number}") for number in range(1_000)]
+    assert "Broadcast" not in plan_of(translated)
+
+
 def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark):
     numbered = number_in_order(skewed(spark, 7).select("key"), ["key"], "number")
     numbers, keys = zip(*rows_of(numbered, "number", "key"))
