@@ -55,6 +55,6 @@ def _embed(embedder: Embedder, unit_length: bool, texts: pa.Array) -> pa.Array:
     return to_list_array(np.asarray(to_unit_length(matrix) if unit_length else matrix, np.float32), has_direction)
 
 
-@lru_cache(maxsize=1 << 19)
+@lru_cache(maxsize=1 << 16)
 def _term_hash(term: str) -> int:
     return int.from_bytes(md5(term.encode(), usedforsecurity=False).digest()[:4])

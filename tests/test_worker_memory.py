@@ -30,6 +30,12 @@ def test_many_stored_pages_are_embedded_a_few_at_a_time(spark, tmp_path, largest
     assert largest_batch(table).rows <= 2_048 and table.read().count() == 12_000
 
 
+def test_long_documents_are_embedded_a_few_megabytes_at_a_time(spark, tmp_path, largest_batch):
+    table, documents = Table(spark, str(tmp_path)), spark.range(600).selectExpr("repeat(id || ' ', 10000) AS text")
+    retrieval.append_embedded(table, documents, "text", HASHING_EMBEDDER)
+    assert largest_batch(table).bytes < 5 << 20 and table.read().count() == 600
+
+
 def test_settings_come_back_when_blocks_end_out_of_order(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, first, second = spark.conf.get(name), *(temporary_settings(spark, {name: size}) for size in (5, 7))
