@@ -30,7 +30,7 @@ from tallyword.sources.workspace import materialize
 
 _ESTIMATES = "_question bigint, _row bigint, _distance bigint"
 _DISTANCE_SCALE, _NO_ROW = 1 << 24, np.iinfo(np.int64).max
-_VALUES_AT_ONCE = 1 << 21
+_VALUES_AT_ONCE, _ROWS_AT_ONCE = 1 << 20, 1_024
 _FEWEST_QUESTIONS_IN_A_TILE = 256
 
 
@@ -137,8 +137,11 @@ def _encode(quantizer: ProductQuantizer, width: int, batches: Iterator[pa.Record
 def _scan_codes(quantizer: ProductQuantizer, width: int, shortlist: int, asked: pa.Table, coded: pa.Table) -> pa.Table:
     """Each question's most promising rows of a tile. A cell is scored only against the questions that probe it."""
     coded = coded.sort_by("_row")
-    codes = np.frombuffer(b"".join(coded["code"].to_numpy()), np.uint8).reshape(-1, len(quantizer.codebooks))
-    questions = quantizer.as_questions(unpacked(asked, width))
+    joined = b"".join(b"".join(piece["code"].to_numpy()) for _, piece in _in_pieces(coded))
+    codes = np.frombuffer(joined, np.uint8).reshape(-1, len(quantizer.codebooks))
+    questions = np.empty((len(asked), quantizer.codebooks[:, 0].size), np.float32)
+    for place, piece in _in_pieces(asked):
+        questions[place] = quantizer.as_questions(unpacked(piece, width))
     row_groups, question_groups = Apart.group_numbers(coded["group"], asked["group"])
     homes, probed = (pc.list_flatten(side["parts"]).to_numpy() for side in (coded, asked))
     probing = pc.list_parent_indices(asked["parts"]).to_numpy()
@@ -148,8 +151,9 @@ def _scan_codes(quantizer: ProductQuantizer, width: int, shortlist: int, asked:
     for part in np.intersect1d(homes, probed):
         who, members = probing[probed == part], np.flatnonzero(homes == part)
         pieces = math.ceil(len(members) * (len(who) + width) / _VALUES_AT_ONCE)
+        asking = questions[who]
         for rows in np.array_split(members, min(len(members), pieces)):
-            distances = (2 - quantizer.estimate(questions[who], codes[rows])) * _DISTANCE_SCALE
+            distances = (2 - quantizer.estimate(asking, codes[rows])) * _DISTANCE_SCALE
             entries = distances.astype(np.int64) << 32 | rows
             entries[question_groups[who, None] == row_groups[rows]] = _NO_ROW
             best[who] = np.partition(np.hstack([best[who], entries]), shortlist - 1, axis=1)[:, :shortlist]
@@ -159,6 +163,12 @@ def _scan_codes(quantizer: ProductQuantizer, width: int, shortlist: int, asked:
     return pa.table([*keys, best[found] >> 32], ["_question", "_row", "_distance"])
 
 
+def _in_pieces(rows: pa.Table) -> Iterator[tuple[slice, pa.Table]]:
+    """Converting a whole tile at once would take many times the memory of the result."""
+    places = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
+    return ((place, rows[place]) for place in places)
+
+
 def _cosines(asked: pa.Table, fetched: pa.Table, width: int) -> pa.Table:
     asking = pc.index_in(pc.list_flatten(fetched["_questions"]), asked["_question"]).to_numpy()
     found = pc.list_parent_indices(fetched["_questions"]).to_numpy()

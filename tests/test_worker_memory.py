@@ -1,12 +1,16 @@
 """What a Python worker holds at once stays small, however many rows its task has."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyword.functions.vectors import to_list_array
+from tallyword.functions.vectors import packed, to_list_array, to_unit_length
 from tallyword.models.embedding import HASHING_EMBEDDER
-from tallyword.operators import retrieval
+from tallyword.operators import coded_index, retrieval
+from tallyword.operators.product_codes import ProductQuantizer
 from tallyword.session import temporary_settings
 from tallyword.sources.table import Table
 
@@ -36,6 +40,23 @@ def test_long_documents_are_embedded_a_few_megabytes_at_a_time(spark, tmp_path,
     assert largest_batch(table).bytes < 5 << 20 and table.read().count() == 600
 
 
+def test_a_full_tile_is_scanned_in_little_more_than_the_memory_of_its_questions():
+    vectors = to_unit_length(np.random.default_rng(0).normal(size=(10_000, 768)))
+    quantizer, keys = ProductQuantizer.fit(vectors[:200]), np.arange(len(vectors))
+    routed = pa.table({"parts": to_list_array(keys[:, None] % 20), "group": pa.nulls(len(keys), pa.int32())})
+    asked = routed.append_column("_question", [keys]).append_column("embedding", packed(vectors))
+    codes = [code.tobytes() for code in quantizer.encode(vectors[:200])]
+    coded = routed[:200].append_column("_row", [keys[:200]]).append_column("code", [codes])
+    tracemalloc.start()
+    try:
+        found = coded_index._scan_codes(quantizer, 768, 1, asked, coded)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found) == len(asked) and found["_row"][:200].to_pylist() == list(range(200))
+    assert peak < 2 * asked["embedding"].nbytes
+
+
 def test_settings_come_back_when_blocks_end_out_of_order(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, first, second = spark.conf.get(name), *(temporary_settings(spark, {name: size}) for size in (5, 7))
