@@ -11,6 +11,7 @@ from tallyword.models.embedding import Embedder
 from tallyword.models.pages import PageExtractor
 from tallyword.operators.documents import chunk_pages, parse_files
 from tallyword.operators.retrieval import add_embeddings, with_embedding
+from tallyword.session import small_batches
 from tallyword.sources.files import list_files, read_files
 from tallyword.sources.table import Table
 from tallyword.sources.workspace import materialize
@@ -84,7 +85,8 @@ class BookCorpus:
         chunked = self.chunks.read().select("doc_path").distinct()
         outdated = materialize(chunked.join(unchanged, "doc_path", "anti"), "outdated-books")
         new = None if fresh.isEmpty() else with_embedding(chunk_pages(fresh), "chunk_text", embedder)
-        _apply(self.chunks, new, None if outdated.isEmpty() else outdated, last_change=last_change)
+        with small_batches(self.spark):
+            _apply(self.chunks, new, None if outdated.isEmpty() else outdated, last_change=last_change)
 
 
 def _noted(table: Table, name: str) -> int:

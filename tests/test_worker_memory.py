@@ -11,6 +11,7 @@ from tallyword.functions.vectors import packed, to_list_array, to_unit_length
 from tallyword.models.embedding import HASHING_EMBEDDER
 from tallyword.operators import coded_index, retrieval
 from tallyword.operators.product_codes import ProductQuantizer
+from tallyword.plans.corpus.books import sync_books
 from tallyword.session import temporary_settings
 from tallyword.sources.table import Table
 
@@ -40,6 +41,15 @@ def test_long_documents_are_embedded_a_few_megabytes_at_a_time(spark, tmp_path,
     assert largest_batch(table).bytes < 5 << 20 and table.read().count() == 600
 
 
+def test_the_pages_of_a_later_sync_are_embedded_a_few_at_a_time(spark, tmp_path, largest_batch):
+    (tmp_path / "books").mkdir()
+    for name, pages in ("first.txt", 1), ("later.txt", 12_000):
+        (tmp_path / "books" / name).write_text("\f".join(f"page {number}" for number in range(pages)))
+        sync_books(spark, f"{tmp_path}/books", f"{tmp_path}/out")
+    chunks = Table(spark, f"{tmp_path}/out/book_chunks")
+    assert largest_batch(chunks).rows <= 2_048 and chunks.read().count() == 12_001
+
+
 def test_a_full_tile_is_scanned_in_little_more_than_the_memory_of_its_questions():
     vectors = to_unit_length(np.random.default_rng(0).normal(size=(10_000, 768)))
     quantizer, keys = ProductQuantizer.fit(vectors[:200]), np.arange(len(vectors))
