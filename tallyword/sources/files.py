@@ -20,7 +20,7 @@ from tallyword.operators.partitioning import estimated_bytes, spread
 from tallyword.session import ship_package, small_batches, temporary_settings
 from tallyword.sources import storage
 from tallyword.sources.inputs import read_input
-from tallyword.sources.listing import CONTENT_BYTES_PER_TASK, listing_columns
+from tallyword.sources.listing import CONTENT_BYTES_PER_TASK, listing_columns, tasks_can_walk, walk, with_content
 from tallyword.sources.workspace import new_folder
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,8 +43,11 @@ def parallel_listing(spark: SparkSession) -> AbstractContextManager:
 def list_files(spark: SparkSession, root: str, name_filter: str | None = None) -> DataFrame:
     """One row per non-empty file below `root`: relative_path, file_size, last_modified (UTC) and file_url.
 
-    `name_filter` is a glob over file names, such as `*.csv`. No file is opened.
+    `name_filter` is a glob over file names, such as `*.csv`. No file is opened. Tasks list the folder and store the
+    listing as working data, unless only Spark can open it.
     """
+    if tasks_can_walk(spark, root):
+        return walk(spark, root, name_filter).select(listing_columns(spark, root))
     return _scan(spark, spark.read, root, name_filter).drop("content")
 
 
@@ -52,6 +55,8 @@ def read_files(
     spark: SparkSession, root: str, name_filter: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """The listing of `root` with each file's bytes as `content`. Files older than `since` (UTC) are not opened."""
+    if tasks_can_walk(spark, root):
+        return with_content(_modified_since(walk(spark, root, name_filter), since).select(listing_columns(spark, root)))
     return pack_small_files(_scan(spark, spark.read, root, name_filter, since))
 
 
@@ -128,9 +133,11 @@ def _scan(
 ) -> DataFrame:
     with parallel_listing(spark):
         files = reader.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_filter or "*")
-    if since:
-        files = files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC))
-    return files.select(*listing_columns(spark, root), "content")
+    return _modified_since(files, since).select(*listing_columns(spark, root), "content")
+
+
+def _modified_since(files: DataFrame, since: datetime | None) -> DataFrame:
+    return files.where(F.col("modificationTime") >= since.replace(tzinfo=UTC)) if since else files
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from tallyword.plans.support.loads import tickets_csv_load
 from tallyword.sources.csv_files import accepted, parse_csv, rejected
 from tallyword.sources.files import export_files, list_files, read_files
 from tallyword.sources.inputs import INPUT_COLUMNS
+from tallyword.sources.listing import walk
 from tallyword.sources.spec import TableSpec
 from tallyword.sources.table import Table
 from tests.helpers import frame, ordered, rows_of, stage, write_inputs
@@ -49,6 +50,20 @@ def test_files_of_any_name_come_back_as_they_were_laid_out(spark, tmp_path, sett
     assert [path.name for path in tmp_path.iterdir()] == ["a store"]
 
 
+def test_tasks_list_what_spark_would_without_the_plan_naming_each_file(spark, tmp_path):
+    seen = ["a.txt", "x/b.csv", "x/y/z/c.txt", "w/_k=1/d.md"]
+    for name in [*seen, "_SUCCESS", ".hidden/e.txt", "x/_temporary/f.txt", "x/g.txt._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    root = str(tmp_path)
+    for files in list_files(spark, root), read_files(spark, root):
+        assert rows_of(files, "relative_path") == sorted(zip(seen))
+        assert not any(root in path for path in files.inputFiles())
+    by_spark = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!a].{txt,md}")
+    in_rounds = walk(spark, root, "[!a].{txt,md}", entries_per_task=1)
+    assert rows_of(in_rounds) == rows_of(by_spark, *in_rounds.columns) and in_rounds.count() == 2
+
+
 def test_csv_records_match_pythons_reader(spark):
     chance = random.Random(3)
     characters = ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "\t", "#", "é", "🙂", "\x00", " "]
