@@ -3,13 +3,18 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from tallyword.session import temporary_settings
+
+# About as many narrow rows as one task should have to group, sort or hash.
+TASK_ROWS = 1_000_000
+
 _MIN_BYTES_PER_TASK = 32 << 10
 
 T = TypeVar("T")
@@ -43,6 +48,23 @@ def spread(rows: DataFrame, bytes_per_core: int = 64 << 20) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share `rows`. They are counted, since compressed bytes say little about memory."""
+    return math.ceil(rows.count() / TASK_ROWS)
+
+
+def shared_between(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    """A block whose actions divide large scans and shuffles between about `tasks` tasks or more."""
+    if tasks <= 1:
+        return nullcontext()
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return temporary_settings(spark, settings)
+
+
 def in_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows for work that is out of all proportion to their bytes, by which Spark would merge their tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)

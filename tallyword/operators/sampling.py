@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import ColumnOrName, constant
 from tallyword.functions.draws import DEFAULT_SEED, Draws
-from tallyword.operators.partitioning import side_by_side
+from tallyword.operators.partitioning import shared_between, side_by_side, tasks_for
 from tallyword.operators.ranking import top_per_group
 from tallyword.sources.table import Table
+from tallyword.sources.workspace import materialize
 
 
 def sample_by_key(rows: DataFrame, keys: Sequence[str], rate: Column | float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -54,6 +55,7 @@ def sample_per_group(
 
     Every row gets a random waiting time and the earliest ones win. Equal rows are counted first, and only their
     `size` earliest times are generated: the next of n exponential times comes after an exponential time over n.
+    A large input is drawn from at once, by a number of tasks that grows with it, and the sample is stored.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     draws = Draws(rows.columns, seed)
@@ -62,7 +64,9 @@ def sample_per_group(
         for taken in range(size)
     ]
     timed = counted.withColumn("_time", F.explode(F.array(*accumulate(gaps)))).where(F.col("_time").isNotNull())
-    return top_per_group(timed.drop("_copies"), keys, ["_time", *rows.columns], size, rank).drop("_time")
+    drawn = top_per_group(timed.drop("_copies"), keys, ["_time", *rows.columns], size, rank).drop("_time")
+    with shared_between(rows.sparkSession, tasks := tasks_for(rows)):
+        return materialize(drawn, "sample") if tasks > 1 else drawn
 
 
 def sample_children(

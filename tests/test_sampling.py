@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyword.functions.draws import Draws
-from tallyword.operators import sampling
+from tallyword.operators import partitioning, sampling
 from tallyword.operators.numbering import append_with_ids, format_id, number_at_random
 from tallyword.plans.restaurant import samples
 from tallyword.plans.support.labels import random_permutation
@@ -149,3 +149,13 @@ def test_auto_increment_ids_go_on_where_they_left_off(spark, tmp_path):
     for load, size in [("a", 0), ("b", 3), ("c", 2), ("b", 3)]:
         append_with_ids(table, spark.range(size).select(F.lit(load).alias("load")), "id", load)
     assert rows_of(table.read()) == [(1, "b"), (2, "b"), (3, "b"), (4, "c"), (5, "c")]
+
+
+def test_more_rows_are_sampled_by_more_tasks_with_the_same_result(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(2_000).selectExpr("id % 300 AS group", "id % 900 AS value")
+    whole = rows_of(sampling.sample_per_group(rows, ["group"], 3, "rank"))
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 100)
+    shared = sampling.sample_per_group(rows, ["group"], 3, "rank")
+    assert rows_of(shared) == whole and len(shared.inputFiles()) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
