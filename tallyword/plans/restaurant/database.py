@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyword.functions.columns import constant_rows
 from tallyword.functions.numbers import MONEY, money_sum
-from tallyword.operators.partitioning import estimated_bytes, side_by_side
+from tallyword.operators.partitioning import estimated_bytes, shared_between, side_by_side, tasks_for
 from tallyword.plans.restaurant import DEFAULT_AS_OF
 from tallyword.plans.restaurant.views import ALL_TIME_VIEWS, AS_OF_VIEWS
 from tallyword.sources import storage
@@ -47,14 +47,17 @@ def restaurant_catalog_build(
 
     A dated table is partitioned by a further column such as order_month, 202501 for January 2025, so a view of a
     period opens only its months. A row that is added without its month is read by every view. Orders and lines are
-    bucketed alike by order_id, at about `bucket_bytes` of lines each, and so are joined without a shuffle.
+    bucketed alike by order_id, and so are joined without a shuffle. One task joins a whole bucket, which therefore
+    holds at most about a million lines, or `bucket_bytes` of them.
     """
     out_dir = storage.full_path(spark, out_dir or new_folder(spark, "database"))
     for schema in _OBJECTS:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}", folder=f"{out_dir}/{schema}")
 
-    line_bytes = estimated_bytes(read_restaurant(spark, data_dir, ORDER_ITEMS.name))
-    buckets = max(min(spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS), math.ceil(line_bytes / bucket_bytes))
+    orders, lines = (read_restaurant(spark, data_dir, spec.name) for spec in (ORDERS, ORDER_ITEMS))
+    tasks = max(tasks_for(orders), tasks_for(lines))
+    fewest = min(spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS)
+    buckets = max(fewest, tasks, math.ceil(estimated_bytes(lines) / bucket_bytes))
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     def load(spec: TableSpec) -> None:
@@ -65,10 +68,12 @@ def restaurant_catalog_build(
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"ALTER TABLE {table}_{version} RENAME TO {table}")
 
-    side_by_side(spark, [partial(load, spec) for spec in (*FACTS, *DIMENSIONS)])
+    with shared_between(spark, tasks):
+        side_by_side(spark, [partial(load, spec) for spec in (*FACTS, *DIMENSIONS)])
     for definition in _view_definitions(as_of):
         spark.sql(definition)
-    return constant_rows(spark, _read_back(spark.newSession()), _REPORT)
+    with shared_between(visitor := spark.newSession(), tasks):
+        return constant_rows(spark, _read_back(visitor), _REPORT)
 
 
 def _laid_out(rows: DataFrame, spec: TableSpec, buckets: int | None) -> DataFrameWriter:

@@ -106,3 +106,12 @@ def test_a_new_session_reads_the_same_views_from_the_catalog(spark, any_data, tm
 
     visitor.sql("INSERT INTO raw_data.orders (location_id, status, total_amount) VALUES ('new', 'Completed', 5)")
     assert rows_of(visitor.table("analytics.daily_revenue").where("location_id = 'new'"), "daily_revenue") == [(5,)]
+
+
+def test_the_catalog_s_buckets_grow_in_number_with_the_lines(spark, tiny_data, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{tiny_data}/order_items.parquet").count()
+    monkeypatch.setattr("tallyword.operators.partitioning.TASK_ROWS", lines // 10 + 1)
+    report = database.restaurant_catalog_build(spark, tiny_data, str(tmp_path))
+    assert ("order_items", lines) in rows_of(report, "object_name", "row_count")
+    for table in "orders", "order_items":
+        assert ("Num Buckets", "10") in rows_of(spark.sql(f"DESC EXTENDED raw_data.{table}"), "col_name", "data_type")
